@@ -13,6 +13,7 @@ Signed values are from the home team's side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -36,8 +37,6 @@ HIGH_DIVISOR = 3
 POINTS_PER_BOARD = 2
 MATCH_POINTS_PER_BOARD = 3
 
-LEVEL_TIER, MIDDLE_TIER, TOP_TIER = range(3)
-
 
 def score_difference(open_score: Column, closed_score: Column) -> Column:
     """Home's gain on a board, widened so that no pair of scores overflows."""
@@ -74,28 +73,28 @@ def balance_ratio(h_saldo: Column, v_saldo: Column) -> Column:
     return F.coalesce(F.try_divide(h_saldo - v_saldo, max_balance(h_saldo, v_saldo)), F.lit(0.0))
 
 
-def balance_tier(
+def by_balance_tier(
     h_saldo: Column,
     v_saldo: Column,
+    values: Sequence[Column | int | str],
     low_divisor: Column | int = LOW_DIVISOR,
     high_divisor: Column | int = HIGH_DIVISOR,
 ) -> Column:
-    """The tier of the balance gap, compared in whole numbers so that the boundaries are exact."""
-    gap, larger = F.abs(h_saldo - v_saldo), max_balance(h_saldo, v_saldo)
-    return (
-        F.when(gap * high_divisor > larger, TOP_TIER)
-        .when((gap * low_divisor >= larger) & (gap > 0), MIDDLE_TIER)
-        .otherwise(LEVEL_TIER)
-    )
+    """The first, second or third value, as the balance gap is in the top, middle or level tier.
+
+    Whole numbers are compared, so the boundaries are exact and two empty balances are simply level.
+    """
+    top, middle, level = values
+    gap, larger = F.abs(h_saldo - v_saldo), F.greatest(h_saldo, v_saldo, F.lit(1))
+    return F.when(gap * high_divisor > larger, top).when(gap * low_divisor >= larger, middle).otherwise(level)
 
 
-def balance_points(h_saldo: Column, v_saldo: Column, boards: Column, tier: Column | None = None) -> Column:
+def balance_points(h_saldo: Column, v_saldo: Column, boards: Column, **divisors: Column | int) -> Column:
     """The shift: how many of the balance points move to home from an even split.
 
     ``boards`` is the configured length of a segment, however many of its boards have been played.
     """
-    tier = balance_tier(h_saldo, v_saldo) if tier is None else tier
-    half_points = F.when(tier == TOP_TIER, boards).when(tier == MIDDLE_TIER, 2).otherwise(0)
+    half_points = by_balance_tier(h_saldo, v_saldo, (boards, 2, 0), **divisors)
     return F.signum(h_saldo - v_saldo).cast("long") * half_points / 2
 
 
@@ -121,12 +120,16 @@ class Tally(NamedTuple):
 
     @classmethod
     def of_board(cls, prefix: str = "") -> Tally:
-        """The tally of a row's ``open_score`` and ``closed_score``; all zero where both are null.
+        """The tally of a row's ``open_score`` and ``closed_score``."""
+        return cls.of_scores(F.col(f"{prefix}open_score"), F.col(f"{prefix}closed_score"))
+
+    @classmethod
+    def of_scores(cls, open_score: Column, closed_score: Column) -> Tally:
+        """The tally of one board; all zero where both scores are null.
 
         Home holds the positive scores of the open room and the negative ones of the closed room.
         """
-        open_score = F.col(f"{prefix}open_score").cast("long")
-        closed_score = F.col(f"{prefix}closed_score").cast("long")
+        open_score, closed_score = open_score.cast("long"), closed_score.cast("long")
         difference, zero = open_score - closed_score, F.lit(0)
         return cls(
             paired_boards=F.isnotnull(difference).cast("int"),

@@ -16,10 +16,12 @@ from teamscore.functions.parsing import parse_award
 from teamscore.functions.points import add_points, sum_points
 from teamscore.functions.scoring import BAM, CLOSED_ROOM, COUNTED_SEGMENT, OPEN_ROOM, POINTS_PER_BOARD
 from teamscore.keys import BOARD, MATCH, SLOT
+from teamscore.operators.boards import in_room
 from teamscore.operators.feed import replace_slots
 from teamscore.operators.matches import match_result, rescore, ruled_matches
 from teamscore.operators.settings import with_segment_size
 from teamscore.operators.uploads import ACCEPTED, BAD_VALUE, KEY_FIELDS, field_text
+from teamscore.skew.joins import restrict
 from teamscore.sources.scratch import materialize
 
 
@@ -47,7 +49,7 @@ def paper_entries(lines: DataFrame) -> DataFrame:
 
 def awarded_boards(entries: DataFrame) -> DataFrame:
     """Each board with an award, and the points that it gives either side."""
-    home, visitors = (F.max(F.when(F.col("room") == room, F.col("award"))) for room in (OPEN_ROOM, CLOSED_ROOM))
+    home, visitors = (F.max(in_room(room, "award")) for room in (OPEN_ROOM, CLOSED_ROOM))
     return (
         entries.where(F.isnotnull("award"))
         .groupBy(BOARD)
@@ -70,9 +72,12 @@ def results_with_awards(
     boards = with_segment_size(awarded_boards(entries), settings)
     # Like any board, one outside the counted segment reaches the result only in BAM mode.
     boards = materialize(boards.where((F.col("segment") == COUNTED_SEGMENT) | (F.col("scoring_mode") == BAM)))
+    awards = boards.groupBy(MATCH).agg(
+        F.count("*").alias("awarded_boards"), *(sum_points(side).alias(side) for side in ("h_awarded", "v_awarded"))
+    )
 
     def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(boards, MATCH, "left_semi")
+        return restrict(rows, awards, MATCH)
 
     corrected = replace_slots(affected(scores.select(*SLOT, "score")), affected(entries.select(*SLOT, "score")))
     played = materialize(corrected.join(boards, BOARD, "left_anti"))
@@ -83,9 +88,6 @@ def results_with_awards(
         *MATCH, "paired_boards", F.col("h_vp").alias("h_vp_without"), F.col("v_vp").alias("v_vp_without")
     )
     tied = match_result(rescore(ruled, played.unionByName(flat), ledger)).drop("paired_boards")
-    awards = boards.groupBy(MATCH).agg(
-        F.count("*").alias("awarded_boards"), *(sum_points(side).alias(side) for side in ("h_awarded", "v_awarded"))
-    )
     tie_points = F.col("awarded_boards")
     return (
         tied.join(without, MATCH)

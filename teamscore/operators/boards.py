@@ -4,6 +4,8 @@ The rooms of a board are brought together by one aggregation, not by self-joins.
 scores once, and copies of a row collapse before the shuffle however many there are.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from teamscore.functions.scoring import (
 from teamscore.keys import BOARD
 from teamscore.operators.settings import with_segment_size
 
+# Consecutive boards that are aggregated in one row. Most segments are no longer than this.
+BOARDS_PER_RUN = 4
+
 
 def recorded_scores(scores: DataFrame) -> DataFrame:
     """The scores that have been entered. Zero is a score; null is not."""
@@ -31,33 +36,57 @@ def counted_segment(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("segment") == COUNTED_SEGMENT)
 
 
-def room_pair(score: str = "score", prefix: str = "") -> list[Column]:
-    """Aggregates over a board's rows: ``open_score`` and ``closed_score`` if it pairs, else two nulls.
+def in_room(room: int, value: str = "score") -> Column:
+    """The value of a row in the given room; null in any other."""
+    return F.when(F.col("room") == room, F.col(value))
+
+
+def aggregate_boards(
+    rows: DataFrame, key: list[str], **measures: tuple[Callable[..., Column], *tuple[Column, ...]]
+) -> DataFrame:
+    """Group by a key that includes ``board``. Each measure is an aggregate function and its arguments.
 
-    A board pairs if it has exactly two entered scores, one in each room.
+    The result is that of ``groupBy(key)``, for functions that skip nulls. But a run of consecutive
+    boards crosses the shuffle as one row, with a set of measures for each. That shuffles a quarter of
+    the rows, and keeps the boards of a segment together for the next aggregation to combine.
     """
-    room, value = F.col("room"), F.col(score)
-    open_score = F.max(F.when(room == OPEN_ROOM, value))
-    closed_score = F.max(F.when(room == CLOSED_ROOM, value))
-    pairs = (F.count(value) == 2) & F.isnotnull(open_score) & F.isnotnull(closed_score)
-    return [
-        F.when(pairs, open_score).alias(f"{prefix}open_score"),
-        F.when(pairs, closed_score).alias(f"{prefix}closed_score"),
-    ]
+    others = [name for name in key if name != "board"]
+    place = F.col("_place")
+
+    def board_at(index: int) -> Column:
+        is_own = place == index
+        values = [
+            function(*(F.when(is_own, argument) for argument in arguments)).alias(name)
+            for name, (function, *arguments) in measures.items()
+        ]
+        return F.struct(F.max(F.when(is_own, F.col("board"))).alias("board"), *values)
+
+    number = F.col("board").cast("long") - 1
+    return (
+        rows.withColumn("_place", F.pmod(number, BOARDS_PER_RUN))
+        .groupBy(*others, number - place)
+        .agg(F.array(*map(board_at, range(BOARDS_PER_RUN))).alias("_boards"))
+        .select(*others, F.inline("_boards"))
+        .where(F.isnotnull("board"))
+    )
 
 
 def complete_boards(scores: DataFrame) -> DataFrame:
-    """The boards with exactly two entered scores, and those scores where the board pairs.
+    """The boards with exactly two entered scores, with ``open_score`` and ``closed_score`` if they pair.
 
-    Rows are counted, not rooms: a repeated row counts again, and two scores in the same room make a
-    board complete without pairing it.
+    Rows are counted, not rooms: a repeated row counts again. A complete board pairs if it has one score
+    in each room; otherwise both columns are null.
     """
-    return (
-        recorded_scores(scores)
-        .groupBy(BOARD)
-        .agg(F.count("score").alias("entered"), *room_pair())
-        .where(F.col("entered") == 2)
-        .drop("entered")
+    boards = aggregate_boards(
+        recorded_scores(scores),
+        BOARD,
+        entered=(F.count, F.col("score")),
+        open_score=(F.max, in_room(OPEN_ROOM)),
+        closed_score=(F.max, in_room(CLOSED_ROOM)),
+    )
+    pairs = F.isnotnull("open_score") & F.isnotnull("closed_score")
+    return boards.where(F.col("entered") == 2).select(
+        *BOARD, *(F.when(pairs, F.col(name)).alias(name) for name in ("open_score", "closed_score"))
     )
 
 

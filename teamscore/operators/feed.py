@@ -1,94 +1,89 @@
 """The feed from the table terminals, in which a higher ``seq`` amends a slot and a null withdraws it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from teamscore.functions.points import or_zero
 from teamscore.functions.scoring import Tally
-from teamscore.keys import BOARD, MATCH, SLOT
-from teamscore.operators.boards import counted_segment, recorded_scores, room_pair
+from teamscore.keys import MATCH, SLOT
+from teamscore.operators.boards import aggregate_boards, counted_segment, pair_rooms, recorded_scores
 from teamscore.operators.settings import with_segment_size
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.joins import join_lookup, restrict
+from teamscore.sources.scratch import materialize
 
 EVENT_COLUMNS = [*SLOT, "score", "mecz", "seq"]
 
 
-def latest_scores(events: DataFrame) -> DataFrame:
-    """The highest-``seq`` event of each slot. Its result can be fed in again with further events."""
-    return events.groupBy(SLOT).agg(
-        F.max_by("score", "seq").alias("score"),
-        F.max_by("mecz", "seq").alias("mecz"),
-        F.max("seq").alias("seq"),
-    )
+def latest_scores(events: DataFrame, **further_measures: tuple) -> DataFrame:
+    """The highest-``seq`` event of each slot. The result can be fed in again with further events."""
+    seq = F.col("seq")
+    latest = {"score": (F.max_by, F.col("score"), seq), "mecz": (F.max_by, F.col("mecz"), seq), "seq": (F.max, seq)}
+    return aggregate_boards(events, SLOT, **latest, **further_measures).select(*EVENT_COLUMNS, *further_measures)
 
 
 def replace_slots(scores: DataFrame, newer: DataFrame) -> DataFrame:
     """The scores with all rows of each slot in ``newer`` replaced by that slot's one row there."""
-    return join_lookup(scores, newer, SLOT, "left_anti").unionByName(newer, allowMissingColumns=True)
+    return newer.unionByName(join_lookup(scores, newer, SLOT, "left_anti"), allowMissingColumns=True)
 
 
 def merge_events(scores: DataFrame, events: DataFrame) -> DataFrame:
     """Upsert the feed into the scores. ``origin`` says whether a row was kept, updated or inserted."""
-    stored = scores.select(*SLOT, F.lit(True).alias("stored")).distinct()
-    from_feed = (
-        latest_scores(events)
-        .join(stored, SLOT, "left")
-        .select(*EVENT_COLUMNS, F.when(F.col("stored"), "updated").otherwise("inserted").alias("origin"))
-    )
-    kept = scores.join(events.select(SLOT), SLOT, "left_anti").withColumns(
-        {"seq": F.lit(None).cast("long"), "origin": F.lit("kept")}
-    )
-    return from_feed.unionByName(kept, allowMissingColumns=True)
+    slots = latest_scores(_with_stored(events, scores, F.lit(True)), stored_rows=(F.count, F.col("stored")))
+    origin = F.when(F.col("stored_rows") > 0, "updated").otherwise("inserted")
+    from_feed = slots.where(F.isnotnull("seq")).select(*EVENT_COLUMNS, origin.alias("origin"))
+    return replace_slots(scores.withColumns({"seq": F.lit(None).cast("long"), "origin": F.lit("kept")}), from_feed)
 
 
 def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
-    """The slots whose stored scores differ from the feed, in matches that use terminals."""
-    stored = (
-        join_lookup(recorded_scores(scores), events.select(MATCH).distinct(), MATCH, "left_semi")
-        .groupBy(SLOT)
-        .agg(F.sort_array(F.collect_list("score")).alias("stored_scores"))
+    """The slots whose stored scores differ from the feed, in matches that use terminals.
+
+    Slots are judged from counts. The stored scores are listed only for those that are reported.
+    """
+    scores = recorded_scores(scores)
+    stored, stored_rows = F.col("stored"), F.col("stored_rows")
+    slots = latest_scores(
+        _with_stored(events, scores, F.col("score")), stored_rows=(F.count, stored), stored=(F.max, stored)
     )
-    fed = latest_scores(events).select(*SLOT, "seq", F.col("score").alias("feed_score"))
-    stored_scores = F.coalesce("stored_scores", F.array().cast("array<int>"))
     finding = (
-        F.when(F.isnull("stored_scores"), "not_stored")
+        F.when(stored_rows == 0, "not_stored")
         .when(F.isnull("seq"), "not_in_feed")
-        .when(F.isnull("feed_score"), "withdrawn")
-        .when(F.size("stored_scores") > 1, "repeated")
+        .when(F.isnull("score"), "withdrawn")
+        .when(stored_rows > 1, "repeated")
         .otherwise("different")
     )
-    return (
-        stored.join(fed, SLOT, "full")
-        .where(~F.col("stored_scores").eqNullSafe(F.when(F.isnotnull("feed_score"), F.array("feed_score"))))
-        .select(*SLOT, "feed_score", stored_scores.alias("stored_scores"), finding.alias("finding"))
+    disagreeing = slots.where((stored_rows > 1) | ~stored.eqNullSafe(F.col("score"))).select(
+        *SLOT, F.col("score").alias("feed_score"), finding.alias("finding")
     )
-
-
-def overturned_matches(events: DataFrame, settings: DataFrame) -> DataFrame:
-    """The matches whose winner on the first entries is not the winner on the final ones.
-
-    Both versions travel side by side through one chain of aggregations.
-    """
-    slots = (
-        counted_segment(events)
+    findings = materialize(restrict(disagreeing, events.select(MATCH).distinct(), MATCH))
+    listed = (
+        restrict(scores, findings, SLOT)
         .groupBy(SLOT)
-        .agg(F.min_by("score", "seq").alias("first"), F.max_by("score", "seq").alias("final"))
+        .agg(F.sort_array(F.collect_list("score")).alias("listed"))
     )
-    boards = slots.groupBy(BOARD).agg(
-        *room_pair("first", "first_"),
-        *room_pair("final", "final_"),
-        F.count_if(~F.col("first").eqNullSafe(F.col("final"))).alias("amended_slots"),
+    stored_scores = F.coalesce("listed", F.array().cast("array<int>"))
+    return findings.join(listed, SLOT, "left").select(
+        *SLOT, "feed_score", stored_scores.alias("stored_scores"), "finding"
     )
-    matches = boards.groupBy(MATCH).agg(
-        *Tally.of_board("first_").summed("first_"),
-        *Tally.of_board("final_").summed("final_"),
-        F.sum("amended_slots").alias("amended_slots"),
-    )
-    margins = [
-        Tally.from_columns(version).margin(F.col("boardspersegment")).alias(f"{version}margin")
-        for version in ("first_", "final_")
-    ]
-    return (
-        with_segment_size(matches.where(F.col("amended_slots") > 0), settings)
-        .select(*MATCH, *margins, "amended_slots")
-        .where(F.signum("first_margin") != F.signum("final_margin"))
+
+
+def overturned_matches(events: DataFrame, settings: DataFrame) -> DataFrame:
+    """The matches whose winner on the first entries is not the winner on the final ones."""
+    score, seq = F.col("score"), F.col("seq")
+    slots = aggregate_boards(counted_segment(events), SLOT, first=(F.min_by, score, seq), final=(F.max_by, score, seq))
+    matches = with_segment_size(
+        slots.where(~F.col("first").eqNullSafe(F.col("final"))).groupBy(MATCH).agg(F.count("*").alias("amended_slots")),
+        settings,
     )
+    margins = []
+    for version in ("first", "final"):
+        boards = pair_rooms(slots.withColumnRenamed(version, "score"))
+        matches = matches.join(boards.groupBy(MATCH).agg(*Tally.of_board().summed(f"{version}_")), MATCH, "left")
+        margin = Tally.from_columns(f"{version}_").margin(F.col("boardspersegment"))
+        margins.append(or_zero(margin).alias(f"{version}_margin"))
+    return matches.select(*MATCH, *margins, "amended_slots").where(F.signum("first_margin") != F.signum("final_margin"))
+
+
+def _with_stored(events: DataFrame, scores: DataFrame, value: Column) -> DataFrame:
+    """The events, and each stored row as one without a ``seq`` that has the value in ``stored``."""
+    stored = scores.select(*SLOT, value.alias("stored"))
+    return events.select(EVENT_COLUMNS).unionByName(stored, allowMissingColumns=True)

@@ -11,7 +11,7 @@ from teamscore.functions.scoring import CLOSED_ROOM, OPEN_ROOM, Tally
 from teamscore.keys import BOARD, MATCH, SLOT
 from teamscore.operators.boards import counted_segment
 from teamscore.operators.feed import latest_scores
-from teamscore.operators.ledger import delivered_entries, full_ledger
+from teamscore.operators.ledger import full_ledger, manual_edits, with_deltas
 from teamscore.operators.matches import match_result, rescore, ruled_matches
 from teamscore.operators.settings import with_segment_size
 from teamscore.skew.histories import STRETCH_ROWS, replay, with_next, with_previous, with_running_sums
@@ -54,11 +54,13 @@ def match_timeline(events: DataFrame, settings: DataFrame, stretch_rows: int = S
         before = {name: F.col(name) - F.col(f"{name}_change") for name in changes}
         rows = rows.withColumns({**_room_scores("new_", **after), **_room_scores("old_", **before)})
         rows = with_running_sums(rows, MATCH, **Tally.of_board("new_").minus(Tally.of_board("old_")).named())
-        margin = Tally.from_columns().margin(F.col("boardspersegment"))
-        return rows.select("seq", *MATCH, "paired_boards", "h_saldo", "v_saldo", margin.alias("margin"))
+        return rows.select("seq", *MATCH, *Tally._fields)
 
-    log = with_segment_size(counted_segment(events).select(*SLOT, "seq", "score"), settings)
-    return replay(log.drop("scoring_mode"), MATCH, timeline, stretch_rows)
+    states = replay(counted_segment(events).select(*SLOT, "seq", "score"), MATCH, timeline, stretch_rows)
+    margin = Tally.from_columns().margin(F.col("boardspersegment"))
+    return with_segment_size(states, settings).select(
+        "seq", *MATCH, "paired_boards", "h_saldo", "v_saldo", margin.alias("margin")
+    )
 
 
 def ledger_history(
@@ -91,7 +93,7 @@ def ledger_history(
             balance("v"),
         )
 
-    return replay(delivered_entries(changes, settings), MATCH, statement, stretch_rows)
+    return replay(with_deltas(manual_edits(changes), settings), MATCH, statement, stretch_rows)
 
 
 def uncaptured_corrections(

@@ -48,18 +48,22 @@ def correction_deltas(changes: DataFrame) -> DataFrame:
     )
 
 
-def delivered_entries(changes: DataFrame, settings: DataFrame) -> DataFrame:
-    """The manual changes of usable tournaments with their mode's deltas, as often as they were delivered."""
-    is_bam = F.col("scoring_mode") == BAM
+def manual_edits(changes: DataFrame) -> DataFrame:
+    """The manual changes, as often as they were delivered, with only the columns that the ledger needs."""
     values = ["old_corrh", "new_corrh", "old_corrv", "new_corrv"]
-    manual = manual_changes(changes).select("seq", *MATCH, "changed_at", *values)
-    deltas = {f"{side}_delta": F.when(is_bam, bam_delta(side)).otherwise(imp_delta(side)) for side in "hv"}
-    return with_segment_size(manual, settings).withColumns(deltas).select("seq", *MATCH, "changed_at", *deltas)
+    return manual_changes(changes).select("seq", *MATCH, "changed_at", *values)
+
+
+def with_deltas(edits: DataFrame, settings: DataFrame) -> DataFrame:
+    """The edits of usable tournaments, with ``h_delta`` and ``v_delta`` by their tournament's mode."""
+    is_bam = F.col("scoring_mode") == BAM
+    deltas = [F.when(is_bam, bam_delta(side)).otherwise(imp_delta(side)).alias(f"{side}_delta") for side in "hv"]
+    return with_segment_size(edits, settings).select("seq", *MATCH, "changed_at", *deltas)
 
 
 def ledger_entries(changes: DataFrame, settings: DataFrame) -> DataFrame:
     """Each manual change of a usable tournament once, with its deltas. ``changes`` may be a stream."""
-    return delivered_entries(changes, settings).dropDuplicates(["seq"])
+    return with_deltas(manual_edits(changes).dropDuplicates(["seq"]), settings)
 
 
 def opening_amounts(opening: DataFrame) -> DataFrame:

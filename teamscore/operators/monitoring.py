@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from teamscore.functions.scoring import CLOSED_ROOM, OPEN_ROOM
 from teamscore.keys import BOARD, MATCH, TOURNAMENT
-from teamscore.operators.boards import recorded_scores
+from teamscore.operators.boards import in_room, recorded_scores
 
 # How long after one room the other may enter its score.
 ROOM_GRACE = "30 minutes"
@@ -22,15 +22,14 @@ ACTIVITY_KEY = [*TOURNAMENT, "window_start"]
 
 def room_entries(events: DataFrame) -> DataFrame:
     """Each timed score of the two rooms, with its time as ``last_at`` and as ``open_at`` or ``closed_at``."""
-    room, entered_at = F.col("room"), F.col("entered_at")
     return (
         recorded_scores(events)
-        .where(room.isin(OPEN_ROOM, CLOSED_ROOM) & F.isnotnull(entered_at))
+        .where(F.col("room").isin(OPEN_ROOM, CLOSED_ROOM) & F.isnotnull("entered_at"))
         .select(
             *BOARD,
-            F.when(room == OPEN_ROOM, entered_at).alias("open_at"),
-            F.when(room == CLOSED_ROOM, entered_at).alias("closed_at"),
-            entered_at.alias("last_at"),
+            in_room(OPEN_ROOM, "entered_at").alias("open_at"),
+            in_room(CLOSED_ROOM, "entered_at").alias("closed_at"),
+            F.col("entered_at").alias("last_at"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from teamscore.functions.points import or_zero
 from teamscore.functions.scoring import CLOSED_ROOM, COUNTED_SEGMENT, OPEN_ROOM
 from teamscore.keys import BOARD, MATCH, ROUND, SLOT, TOURNAMENT
-from teamscore.operators.boards import counted_segment, pair_rooms, recorded_scores, room_pair
+from teamscore.operators.boards import aggregate_boards, counted_segment, in_room, pair_rooms, recorded_scores
 from teamscore.operators.settings import with_segment_size
 from teamscore.skew.joins import join_lookup
 
@@ -19,13 +19,17 @@ LARGEST_SCORE = 7600
 
 def unpaired_boards(scores: DataFrame) -> DataFrame:
     """The boards that have rows but do not pair, why, and whether dropping equal copies would mend them."""
-    room, score, entered = F.col("room"), F.col("score"), F.count("score")
-    has_stray = F.bool_or(F.isnotnull(score) & ~room.isin(OPEN_ROOM, CLOSED_ROOM))
-
-    def has_one_value(number: int) -> Column:
-        in_room = F.when(room == number, score)
-        return (F.count(in_room) > 0) & (F.min(in_room) == F.max(in_room))
-
+    score, entered = F.col("score"), F.col("entered")
+    boards = aggregate_boards(
+        scores,
+        BOARD,
+        score_rows=(F.count, F.col("room")),
+        entered=(F.count, score),
+        in_rooms=(F.count, F.when(F.col("room").isin(OPEN_ROOM, CLOSED_ROOM), score)),
+        open_agrees=(_has_one_value, in_room(OPEN_ROOM)),
+        closed_agrees=(_has_one_value, in_room(CLOSED_ROOM)),
+    )
+    has_stray = F.col("in_rooms") < entered
     reason = (
         F.when(entered == 0, "not_entered")
         .when(entered == 1, "one_score")
@@ -33,16 +37,9 @@ def unpaired_boards(scores: DataFrame) -> DataFrame:
         .when(has_stray, "unknown_room")
         .otherwise("same_room")
     )
-    repairable = ~has_stray & has_one_value(OPEN_ROOM) & has_one_value(CLOSED_ROOM)
-    return (
-        scores.groupBy(BOARD)
-        .agg(
-            F.count("*").alias("score_rows"),
-            entered.alias("entered"),
-            reason.alias("reason"),
-            repairable.alias("repairable"),
-        )
-        .where(~(F.col("repairable") & (F.col("entered") == 2)))
+    repairable = ~has_stray & F.col("open_agrees") & F.col("closed_agrees")
+    return boards.where(~(repairable & (entered == 2))).select(
+        *BOARD, "score_rows", "entered", reason.alias("reason"), repairable.alias("repairable")
     )
 
 
@@ -59,15 +56,9 @@ def irregular_scores(scores: DataFrame) -> DataFrame:
         "out_of_range": ~score.between(-LARGEST_SCORE, LARGEST_SCORE),
         "not_for_match": ~F.col("mecz").eqNullSafe(1),
     }
-    flagged = recorded_scores(scores).select(*SLOT, "score", "mecz").withColumns(flags)
-    irregular = F.greatest(*flags)
-    boards = (
-        flagged.groupBy(BOARD)
-        .agg(*room_pair(), F.bool_or(irregular).alias("irregular"))
-        .where("irregular")
-        .select(*BOARD, F.isnotnull("open_score").alias("counted"))
-    )
-    return join_lookup(flagged.where(irregular), boards, BOARD)
+    flagged = recorded_scores(scores).select(*SLOT, "score", "mecz").withColumns(flags).where(F.greatest(*flags))
+    counted = pair_rooms(scores).select(*BOARD, F.lit(True).alias("counted"))
+    return join_lookup(flagged, counted, BOARD, "left").fillna({"counted": False})
 
 
 def orphan_matches(
@@ -162,3 +153,8 @@ def ignored_segments(adjustments: DataFrame) -> DataFrame:
         )
         .where(F.col("ignored_boards") > 0)
     )
+
+
+def _has_one_value(score: Column) -> Column:
+    """Aggregate: whether there is a score, and all others equal it."""
+    return F.coalesce(F.min(score) == F.max(score), F.lit(False))

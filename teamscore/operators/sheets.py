@@ -4,14 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.functions.points import or_zero
-from teamscore.functions.scoring import (
-    BAM,
-    POINTS_PER_BOARD,
-    Tally,
-    board_outcome,
-    board_tie_correction,
-    shown_points,
-)
+from teamscore.functions.scoring import BAM, POINTS_PER_BOARD, Tally
 from teamscore.keys import MATCH
 from teamscore.operators.boards import counted_segment, pair_rooms
 from teamscore.operators.settings import with_segment_size
@@ -25,36 +18,28 @@ def match_sheets(
     Each board has home's points as the tournament program shows them and as they are awarded. The
     two differ on a near tie, which is the question that directors are asked most.
     """
-    shown, awarded = F.col("shown"), F.col("awarded")
     played = (
-        with_segment_size(pair_rooms(counted_segment(scores)), settings)
-        .withColumns({"shown": shown_points(F.col("difference")), "awarded": _awarded_points()})
+        pair_rooms(counted_segment(scores))
         .groupBy(MATCH)
-        .agg(
-            F.collect_list(F.struct("board", "open_score", "closed_score", shown, awarded)).alias("boards"),
-            F.count_if(shown != awarded).alias("near_ties"),
-            F.sum(awarded).alias("h_boards"),
-            F.sum(POINTS_PER_BOARD - awarded).alias("v_boards"),
-            F.max("boardspersegment").alias("boardspersegment"),
-            *Tally.of_board().summed(),
-        )
+        .agg(F.collect_list(F.struct("board", "open_score", "closed_score")).alias("pairs"), *Tally.of_board().summed())
     )
-    boards = F.col("boardspersegment")
-    shift = Tally.from_columns().shift(boards)
+    match, boards = Tally.from_columns(), F.col("boardspersegment")
+    h_boards, shift = _awarded(match), match.shift(boards)
     return (
-        matches.select(*MATCH, "home_team_id", "visitor_team_id")
+        with_segment_size(matches.select(*MATCH, "home_team_id", "visitor_team_id"), settings)
         .join(_names(teams, "home"), "home_team_id", "left")
         .join(_names(teams, "visitor"), "visitor_team_id", "left")
         .join(played, MATCH)
         .join(ledger.select(*MATCH, "h_adj", "v_adj"), MATCH, "left")
+        .withColumn("boards", F.transform(F.sort_array("pairs"), _explained))
         .select(
             *MATCH,
             "home_name",
             "visitor_name",
-            F.sort_array("boards").alias("boards"),
-            "near_ties",
-            "h_boards",
-            "v_boards",
+            "boards",
+            F.size(F.filter("boards", lambda board: board.shown != board.awarded)).cast("long").alias("near_ties"),
+            h_boards.alias("h_boards"),
+            (match.paired_boards * POINTS_PER_BOARD - h_boards).alias("v_boards"),
             "h_saldo",
             "v_saldo",
             (boards / 2 + shift).alias("h_balance"),
@@ -65,10 +50,15 @@ def match_sheets(
     )
 
 
-def _awarded_points() -> Column:
-    difference = F.col("difference")
-    corrected = shown_points(difference) + board_tie_correction(difference)
-    return F.when(F.col("scoring_mode") == BAM, corrected).otherwise(1 + board_outcome(difference))
+def _explained(pair: Column) -> Column:
+    board = Tally.of_scores(pair.open_score, pair.closed_score)
+    return pair.withField("shown", board.h_shown).withField("awarded", _awarded(board))
+
+
+def _awarded(tally: Tally) -> Column:
+    """Home's points for the boards of a tally, under the tie rule of the row's mode."""
+    in_bam_mode = tally.h_shown + tally.tie_correction
+    return F.when(F.col("scoring_mode") == BAM, in_bam_mode).otherwise(tally.paired_boards + tally.board_lead)
 
 
 def _names(teams: DataFrame, side: str) -> DataFrame:

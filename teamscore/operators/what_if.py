@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from teamscore.functions.scoring import (
     HIGH_DIVISOR,
-    LEVEL_TIER,
     LOW_DIVISOR,
-    MIDDLE_TIER,
     POINTS_PER_BOARD,
     TIE_MARGIN,
-    TOP_TIER,
     Tally,
     balance_points,
-    balance_tier,
     board_outcome,
+    by_balance_tier,
     draw_points,
     max_balance,
 )
@@ -26,7 +23,7 @@ from teamscore.operators.settings import with_segment_size
 from teamscore.skew.joins import join_lookup
 
 RULE = ["tie_margin", "low_divisor", "high_divisor"]
-TIERS = {"top_tier": TOP_TIER, "middle_tier": MIDDLE_TIER, "level_tier": LEVEL_TIER}
+TIERS = ["top_tier", "middle_tier", "level_tier"]
 OUTCOMES = {"home_wins": 1, "draws": 0, "visitor_wins": -1}
 
 
@@ -64,6 +61,8 @@ def mode_disagreements(pairs: DataFrame, settings: DataFrame) -> DataFrame:
     v_boards = match.paired_boards * POINTS_PER_BOARD - h_boards
     return (
         with_segment_size(matches, settings)
+        # The balance points are the same in both modes, so only the board points are compared.
+        .where((match.paired_boards != boards) | (h_boards != boards + match.board_lead))
         .withColumn("shift", match.shift(boards))
         .select(
             *MATCH,
@@ -74,7 +73,6 @@ def mode_disagreements(pairs: DataFrame, settings: DataFrame) -> DataFrame:
             (boards - match.paired_boards).alias("missing_boards"),
             "small_differences",
         )
-        .where((F.col("imp_h") != F.col("bam_h")) | (F.col("imp_v") != F.col("bam_v")))
     )
 
 
@@ -95,14 +93,15 @@ def rule_sensitivity(
     rules = ", ".join(str(rule) for rule in product(tie_margins, low_divisors, high_divisors))
     each_rule = F.expr(f"inline(array({rules}))").alias(*RULE)
 
-    match, boards, tier = Tally.from_columns(), F.col("boardspersegment"), F.col("tier")
+    match, boards = Tally.from_columns(), F.col("boardspersegment")
+    divisors = {name: F.col(name) for name in ("low_divisor", "high_divisor")}
     lead = F.coalesce(*(F.when(F.col("tie_margin") == margin, F.col(f"lead_{margin}")) for margin in tie_margins))
     outcomes = (
         with_segment_size(matches, settings)
         .withColumn("actual", F.signum(match.margin(boards)))
         .select("*", each_rule)
-        .withColumn("tier", balance_tier(match.h_saldo, match.v_saldo, F.col("low_divisor"), F.col("high_divisor")))
-        .withColumn("outcome", F.signum(lead + balance_points(match.h_saldo, match.v_saldo, boards, tier)))
+        .withColumn("tier", _tier(**divisors))
+        .withColumn("outcome", F.signum(lead + balance_points(match.h_saldo, match.v_saldo, boards, **divisors)))
     )
     # A row of nulls for each rule counts as nothing and keeps the rule listed when there are no matches.
     placeholders = pairs.sparkSession.range(1).select(each_rule)
@@ -110,8 +109,8 @@ def rule_sensitivity(
         outcomes.unionByName(placeholders, allowMissingColumns=True)
         .groupBy(RULE)
         .agg(
-            *_counts(tier, TIERS),
-            *_counts(F.col("outcome"), OUTCOMES),
+            *_tier_counts(F.col("tier")),
+            *(F.count_if(F.col("outcome") == sign).alias(name) for name, sign in OUTCOMES.items()),
             F.count_if(F.col("outcome") != F.col("actual")).alias("changed"),
         )
     )
@@ -124,7 +123,7 @@ def balance_tier_summary(segments: DataFrame) -> DataFrame:
     on_boundary = (gap > 0) & larger.isin(gap * LOW_DIVISOR, gap * HIGH_DIVISOR)
     return segments.groupBy("scoring_mode", "boardspersegment").agg(
         F.count("*").alias("segments"),
-        *_counts(balance_tier(h_saldo, v_saldo), TIERS),
+        *_tier_counts(_tier()),
         F.count_if(on_boundary).alias("on_boundary"),
         F.count_if(larger == 0).alias("all_zero"),
         F.count_if((lead == 0) & (shift != 0)).alias("ties_broken"),
@@ -133,5 +132,10 @@ def balance_tier_summary(segments: DataFrame) -> DataFrame:
     )
 
 
-def _counts(column: Column, values: dict[str, int]) -> list[Column]:
-    return [F.count_if(column == value).alias(name) for name, value in values.items()]
+def _tier(**divisors: Column) -> Column:
+    """The position of a row's balance tier in :data:`TIERS`."""
+    return by_balance_tier(F.col("h_saldo"), F.col("v_saldo"), range(len(TIERS)), **divisors)
+
+
+def _tier_counts(tier: Column) -> list[Column]:
+    return [F.count_if(tier == position).alias(name) for position, name in enumerate(TIERS)]

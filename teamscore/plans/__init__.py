@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a session and an archive and returns a DataFrame.
 
 Jobs that publish tables also take an output folder, ``out``. Without one they publish to a new
-scratch folder, which lasts as long as the Spark application.
+scratch folder, which lasts as long as the Spark application. Reports that depend on manual
+penalties take ``ledger_from``, an output folder whose stored ledger they read but never change.
 """

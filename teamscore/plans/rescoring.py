@@ -18,7 +18,7 @@ from teamscore.operators.matches import STORED_VALUES, ruled_matches
 from teamscore.operators.settings import rejected_tournaments, usable_settings
 from teamscore.plans import published
 from teamscore.plans.published import Audit, open_ledger, publish_audit, publish_results, update_ledger
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.joins import restrict
 from teamscore.sources.archive import Source, Tables, load_tables
 from teamscore.sources.scratch import materialize_measuring
 from teamscore.sources.snapshots import Draft, Snapshot, publish, publishing
@@ -88,11 +88,11 @@ def rescore_incremental(
     with publishing(spark, out) as draft:
         ledger = draft.alongside(open_ledger, draft, tables.opening_ledger)
         touched = _newly_touched(draft, tables.score_events, since)
-        stored = tables.scores.select(*SLOT, "score").join(touched, MATCH, "left_semi")
-        current = replace_slots(stored, latest_scores(tables.score_events.join(touched, MATCH, "left_semi")))
+        stored = restrict(tables.scores.select(*SLOT, "score"), touched, MATCH)
+        current = replace_slots(stored, latest_scores(restrict(tables.score_events, touched, MATCH)))
         audit = draft.alongside(publish_audit, draft, current, tables.tournament_settings, touched)
 
-        ruled = ruled_matches(tables.team_matches.join(touched, MATCH, "left_semi"), tables.tournament_settings)
+        ruled = ruled_matches(restrict(tables.team_matches, touched, MATCH), tables.tournament_settings)
         without_feed = matches.rescore(ruled, stored, ledger.result())
         results = publish_results(draft, audit.result().applied_to(ruled, ledger.result()), keep_others=True)
 
@@ -111,7 +111,7 @@ def reapply_ledger(spark: SparkSession, source: Source, out: str | None = None)
     tables = load_tables(spark, source, *RESULT_TABLES)
     with publishing(spark, out) as draft:
         ledger = update_ledger(draft, tables).where(F.col("manual_changes") > 0)
-        edited = ruled_matches(tables.team_matches.join(ledger, MATCH, "left_semi"), tables.tournament_settings)
+        edited = ruled_matches(restrict(tables.team_matches, ledger, MATCH), tables.tournament_settings)
         rescored = _stored_audit(draft, tables, edited).applied_to(edited, ledger)
         publish_results(draft, rescored, keep_others=True)
 
@@ -127,33 +127,33 @@ def match_result(spark: SparkSession, source: Source, out: str | None = None) ->
     return publish(results.select(*MATCH, "scoring_mode", "paired_boards", "h_vp", "v_vp"), out, MATCH_RESULTS)
 
 
-def rescore_preview(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """A dry run: every stored match value that a rescore into ``out`` would change. Writes nothing."""
-    return matches.overwritten_values(_rescored(load_tables(spark, source, *RESULT_TABLES), out))
+def rescore_preview(spark: SparkSession, source: Source, ledger_from: str | None = None) -> DataFrame:
+    """A dry run: every stored match value that a rescore would overwrite with a different one."""
+    return matches.overwritten_values(_rescored(load_tables(spark, source, *RESULT_TABLES), ledger_from))
 
 
-def final_results(tables: Tables, out: str | None = None) -> DataFrame:
+def final_results(tables: Tables, ledger_from: str | None = None) -> DataFrame:
     """The final result of every match in a usable tournament, with its teams and manual amounts."""
-    return matches.match_result(_rescored(tables, out))
+    return matches.match_result(_rescored(tables, ledger_from))
 
 
-def ledger_in_force(tables: Tables, out: str | None = None) -> DataFrame:
-    """The ledger that a rescore into ``out`` would use: the stored one, if any, plus all further edits."""
-    if out is None:
+def ledger_in_force(tables: Tables, ledger_from: str | None = None) -> DataFrame:
+    """The ledger stored in an output folder, or else the opening one, plus all edits that it lacks."""
+    if ledger_from is None:
         return full_ledger(tables.opening_ledger, tables.match_changes, tables.tournament_settings)
-    return published.current_ledger(Snapshot(tables.match_changes.sparkSession, out), tables)
+    return published.current_ledger(Snapshot(tables.match_changes.sparkSession, ledger_from), tables)
 
 
-def _rescored(tables: Tables, out: str | None) -> DataFrame:
+def _rescored(tables: Tables, ledger_from: str | None) -> DataFrame:
     ruled = ruled_matches(tables.team_matches, tables.tournament_settings)
-    return matches.rescore(ruled, tables.scores, ledger_in_force(tables, out))
+    return matches.rescore(ruled, tables.scores, ledger_in_force(tables, ledger_from))
 
 
 def _rescore_mode(spark: SparkSession, tables: Tables, out: str | None, mode: str) -> DataFrame:
     settings = usable_settings(tables.tournament_settings).where(F.col("scoring_mode") == mode)
 
     def in_mode(table: DataFrame) -> DataFrame:
-        return join_lookup(table, settings, TOURNAMENT, "left_semi")
+        return restrict(table, settings, TOURNAMENT)
 
     with publishing(spark, out) as draft:
         audit = draft.alongside(publish_audit, draft, in_mode(tables.scores), settings)
@@ -190,5 +190,5 @@ def _stored_audit(draft: Draft, tables: Tables, ruled: DataFrame) -> Audit:
         unscored = unscored.join(draft.read(published.TEAM_MATCHES), unscored.columns, "left_anti")
     unscored, measured = materialize_measuring(unscored, matches=F.count("*"))
     if is_first_run or measured["matches"]:
-        publish_audit(draft, tables.scores.join(unscored, MATCH, "left_semi"), tables.tournament_settings, unscored)
+        publish_audit(draft, restrict(tables.scores, unscored, MATCH), tables.tournament_settings, unscored)
     return Audit(draft.read(published.SEGMENT_TALLIES), draft.read(published.ADJUSTMENTS))

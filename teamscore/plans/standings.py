@@ -29,19 +29,19 @@ def tournament_standings(spark: SparkSession, source: Source, out: str | None =
     return publish(standings.tournament_standings(final_results(tables, out), tables.teams), out, STANDINGS)
 
 
-def standings_by_round(spark: SparkSession, source: Source) -> DataFrame:
+def standings_by_round(spark: SparkSession, source: Source, ledger_from: str | None = None) -> DataFrame:
     """The standings after every round, with the places that each team gained."""
-    return standings.standings_by_round(final_results(load_tables(spark, source, *RESULT_TABLES)))
+    return standings.standings_by_round(final_results(load_tables(spark, source, *RESULT_TABLES), ledger_from))
 
 
-def penalty_impact(spark: SparkSession, source: Source) -> DataFrame:
+def penalty_impact(spark: SparkSession, source: Source, ledger_from: str | None = None) -> DataFrame:
     """How manual penalties and awards changed the totals and places of teams."""
-    return standings.penalty_impact(final_results(load_tables(spark, source, *RESULT_TABLES)))
+    return standings.penalty_impact(final_results(load_tables(spark, source, *RESULT_TABLES), ledger_from))
 
 
-def team_season_totals(spark: SparkSession, source: Source) -> DataFrame:
+def team_season_totals(spark: SparkSession, source: Source, ledger_from: str | None = None) -> DataFrame:
     """Each team's yearly record across all tournaments of the archive."""
-    return standings.season_totals(final_results(load_tables(spark, source, *RESULT_TABLES)))
+    return standings.season_totals(final_results(load_tables(spark, source, *RESULT_TABLES), ledger_from))
 
 
 def score_artificial_results(spark: SparkSession, source: Source) -> DataFrame:

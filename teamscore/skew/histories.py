@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from teamscore.skew.joins import join_lookup, restrict
 from teamscore.sources.scratch import materialize, materialize_measuring
 
 # The longest history that is left to one task, and the most stretches that longer ones are cut into.
@@ -36,8 +37,8 @@ def replay(
     if long_keys.isEmpty():
         return step(_whole(log, key))
     long_keys = materialize(long_keys)
-    ordinary = _whole(log.join(long_keys, key, "left_anti"), key)
-    stretched = _stretched(log.join(long_keys, key, "left_semi"), key, stretch_rows)
+    ordinary = _whole(join_lookup(log, long_keys, key, "left_anti"), key)
+    stretched = _stretched(restrict(log, long_keys, key), key, stretch_rows)
     return step(ordinary).unionByName(step(stretched).drop(_STRETCH))
 
 

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,3 +20,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "
         .join(lookup.withColumn(_DIGEST, digest), [*key, _DIGEST], how)
         .drop(_DIGEST)
     )
+
+
+def restrict(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, which has one row per key."""
+    return join_lookup(rows, wanted, key, "left_semi")

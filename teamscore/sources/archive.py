@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from types import SimpleNamespace
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
@@ -126,10 +127,14 @@ def _options(archive: Archive, name: str) -> dict[str, str | bool | int]:
 def _checked_schema(spark: SparkSession, archive: Archive, name: str, location: str) -> StructType:
     """The declared schema plus the unknown columns of the files, once the files are found to fit it."""
     declared = SCHEMAS[name]
-    if not spark.read.load(location, archive.format, declared).inputFiles():
-        return declared
-    found = spark.read.load(location, archive.format, **_options(archive, name)).schema
+    try:
+        found = spark.read.load(location, archive.format, **_options(archive, name)).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = StructType()
     if not found.names:
+        # A folder that has received no rows yet.
         return declared
 
     problems = []

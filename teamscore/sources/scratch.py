@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregates over the rows in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from teamscore.keys import ENTRANT, MATCH, TOURNAMENT
 from teamscore.operators.feed import EVENT_COLUMNS, latest_scores
-from teamscore.operators.ledger import accumulate_ledger, delivered_entries, opening_amounts
+from teamscore.operators.ledger import accumulate_ledger, manual_edits, opening_amounts, with_deltas
 from teamscore.operators.matches import STORED_VALUES, match_result, rescore, ruled_matches
 from teamscore.operators.standings import team_totals
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.joins import restrict
 from teamscore.skew.ranking import with_places
 from teamscore.sources.archive import Source, Tables, load_tables, stream_table
 from teamscore.sources.snapshots import Draft
@@ -61,7 +61,7 @@ def live_results_stream(
     """
     tables = load_tables(spark, source, *STATIC_TABLES)
     changes = stream_table(spark, source, "match_changes", pace.files_per_batch)
-    entries = delivered_entries(changes, tables.tournament_settings)
+    entries = with_deltas(manual_edits(changes), tables.tournament_settings)
     both = _events(spark, source, pace).unionByName(entries, allowMissingColumns=True)
     is_event = F.isnotnull("room")
 
@@ -97,7 +97,7 @@ def live_standings_stream(
         tournaments = draft.upsert(FEED_RESULTS, results, MATCH).result().select(TOURNAMENT).distinct()
 
         played = touched.narrow(draft.read(FEED_RESULTS)).where(F.col("paired_boards") > 0)
-        totals = draft.replace(FEED_TOTALS, team_totals(join_lookup(played, tournaments, TOURNAMENT, "left_semi")))
+        totals = draft.replace(FEED_TOTALS, team_totals(restrict(played, tournaments, TOURNAMENT)))
         standings = with_places(totals.result(), TOURNAMENT, place="total_vp")
         draft.upsert(
             LIVE_STANDINGS, standings.select(*ENTRANT, "appearances", "total_vp", "place"), TOURNAMENT, tournaments
@@ -123,7 +123,7 @@ class Touched:
         """The given rows, plus those that a stored table already has for the touched matches."""
         if not draft.has(name):
             return rows
-        return join_lookup(self.narrow(draft.read(name)), self._matches, MATCH, "left_semi").unionByName(rows)
+        return restrict(self.narrow(draft.read(name)), self._matches, MATCH).unionByName(rows)
 
 
 def _events(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
