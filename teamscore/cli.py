@@ -1,4 +1,4 @@
-"""The command line: ``teamscore JOB ARCHIVE OUT`` runs one job and publishes what it produces."""
+"""The command line: ``teamscore JOB ARCHIVE OUT`` runs one job, and ``teamscore export`` hands its tables on."""
 
 from __future__ import annotations
 
@@ -7,81 +7,14 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from teamscore.plans import analysis, audit, history, ingest, predictions, quality, rescoring, standings
+from teamscore.jobs import JOBS
 from teamscore.session import build_session
-from teamscore.sources.archive import FORMATS, Archive, ArchiveError
-from teamscore.sources.snapshots import Snapshot, publish
-from teamscore.streaming import ledger, monitoring, results
+from teamscore.sources.archive import FORMATS, Archive, save_table
+from teamscore.sources.snapshots import Snapshot, SnapshotError, publish
 from teamscore.streaming.runner import Pace
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    job.__name__: job
-    for job in (
-        rescoring.rescore_bam,
-        rescoring.rescore_imp,
-        rescoring.accumulate_ledger,
-        rescoring.rescore_archive,
-        rescoring.match_result,
-        rescoring.rescore_incremental,
-        rescoring.reapply_ledger,
-        rescoring.rescore_preview,
-        ingest.archive_inventory,
-        ingest.import_score_uploads,
-        ingest.merge_score_events,
-        audit.complete_boards,
-        audit.pair_rooms,
-        audit.board_scores,
-        audit.segment_balances,
-        audit.segment_adjustments,
-        audit.exclude_scores,
-        audit.draw_vp_scale,
-        audit.correction_deltas,
-        quality.pending_rescores,
-        quality.round_progress,
-        quality.unpaired_boards,
-        quality.irregular_scores,
-        quality.orphan_matches,
-        quality.reconcile_score_feed,
-        quality.uncaptured_corrections,
-        quality.voided_ledger_sides,
-        quality.ignored_segments,
-        quality.audit_sample,
-        standings.match_sheets,
-        standings.tournament_standings,
-        standings.standings_by_round,
-        standings.penalty_impact,
-        standings.team_season_totals,
-        standings.score_artificial_results,
-        history.score_versions,
-        history.ledger_history,
-        history.match_timeline,
-        history.results_as_of,
-        history.overturned_results,
-        analysis.field_comparison,
-        analysis.decisive_boards,
-        analysis.mode_disagreements,
-        analysis.rule_sensitivity,
-        analysis.balance_tier_summary,
-        analysis.team_pools,
-        analysis.balance_ratio_quantiles,
-        analysis.feed_delay_quantiles,
-        analysis.active_team_counts,
-        predictions.team_ratings,
-        predictions.amendment_risk,
-        predictions.live_win_probability,
-        predictions.match_forecast,
-        predictions.unusual_corrections,
-        ledger.ledger_stream,
-        results.rescore_stream,
-        results.live_results_stream,
-        results.live_standings_stream,
-        monitoring.overdue_rooms_stream,
-        monitoring.entry_activity_stream,
-    )
-}
-
 # The parameters that some jobs have beyond their input and output.
 OPTIONS = {
     "since": (datetime.fromisoformat, "where the first run starts to read the feed"),
@@ -93,47 +26,75 @@ OPTIONS = {
 }
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Do what the command line says. A fault in the input ends the process with a message and status 1."""
+    parser = build_parser()
+    given = parser.parse_args(arguments)
+    try:
+        given.action(build_session(given.master), given)
+    except (ValueError, SnapshotError) as error:
+        parser.exit(1, f"teamscore: {error}\n")
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by the job's docstring."""
+    """One subcommand per job, described by the job's docstring, and one to export tables."""
     parser = argparse.ArgumentParser(prog="teamscore", description="Score bridge team tournaments on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-        command.add_argument("archive", help="the folder with the input tables")
-        command.add_argument("out", help="the folder to publish to")
-        command.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the input tables")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add_command(name: str, documented: Callable[..., object]) -> argparse.ArgumentParser:
+        description = inspect.getdoc(documented)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-        command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
-        parameters = inspect.signature(job).parameters
-        for option in OPTIONS.keys() & parameters.keys():
-            parse, meaning = OPTIONS[option]
-            flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, type=parse, default=parameters[option].default, help=f"{meaning} (%(default)s)")
-        if "pace" in parameters:
+        command.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the archive")
+        return command
+
+    for name, job in JOBS.items():
+        _add_job_arguments(add_command(name, job), job)
+    export = add_command("export", _export)
+    export.set_defaults(action=_export)
+    export.add_argument("out", help="a folder that jobs have published to")
+    export.add_argument("archive", help="the folder to write the tables to")
+    export.add_argument("tables", nargs="+", metavar="table", help="the published tables to write")
+    export.add_argument("--snapshot", type=int, help="an earlier snapshot than the latest")
+    return parser
+
+
+def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    command.set_defaults(action=_run_job)
+    command.add_argument("archive", help="the folder with the input tables")
+    command.add_argument("out", help="the folder to publish to")
+    command.add_argument("--scores-from", metavar="OUT/TABLE", help="a published table to read in place of scores")
+    command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name in OPTIONS:
+            parse, meaning = OPTIONS[name]
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, type=parse, default=parameter.default, help=f"{meaning} (%(default)s)")
+        elif name == "pace":
             command.add_argument("--every", help="keep running, with a batch at an interval such as '30 seconds'")
             command.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line. A job that publishes nothing itself has its result published."""
-    parser = build_parser()
-    given = parser.parse_args(arguments)
-    job = JOBS[given.job]
+def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Run a job. One that publishes nothing itself has its result published under its name."""
+    job = JOBS[given.command]
     parameters = inspect.signature(job).parameters
     options = {name: value for name, value in vars(given).items() if name in parameters}
     if "pace" in parameters:
         options["pace"] = Pace(given.every, given.files_per_batch)
-
-    spark = build_session(given.master)
-    try:
-        result = job(spark, Archive(given.archive, given.format), **options)
-    except ArchiveError as error:
-        parser.exit(1, f"teamscore: {error}\n")
+    result = job(spark, Archive(given.archive, given.format, given.scores_from), **options)
     if "out" not in parameters:
-        result = publish(result, given.out, given.job)
+        result = publish(result, given.out, given.command)
     if given.show:
         result.show(given.show, truncate=False)
     snapshot = Snapshot(spark, given.out)
     print(f"{snapshot.out} is at snapshot {snapshot.version}: {', '.join(sorted(snapshot.folders()))}")
+
+
+def _export(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Write published tables of one snapshot as plain files, for the tournament program or any other tool."""
+    snapshot = Snapshot(spark, given.out, given.snapshot)
+    tables = {name: snapshot.read(name) for name in given.tables}
+    for name, rows in tables.items():
+        save_table(rows, Archive(given.archive, given.format), name)

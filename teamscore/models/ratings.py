@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from teamscore.functions.clock import instant
 from teamscore.functions.scoring import MATCH_POINTS_PER_BOARD
 from teamscore.keys import MATCH
-from teamscore.operators.boards import counted_segment
+from teamscore.operators.boards import counted_segment, pair_rooms
 from teamscore.operators.matches import FIXTURE
 from teamscore.operators.segments import score_segments
 from teamscore.skew.joins import join_lookup
@@ -40,7 +40,7 @@ def match_edges(matches: DataFrame, scores: DataFrame, settings: DataFrame) -> D
     """Home's ``edge`` in each played match between two different teams. Penalties play no part."""
     at_stake = F.col("boardspersegment").cast("long") * MATCH_POINTS_PER_BOARD
     edges = (
-        score_segments(counted_segment(scores), settings)
+        score_segments(pair_rooms(counted_segment(scores)), settings)
         .where(at_stake > 0)
         .select(*MATCH, (100 * (F.col("board_lead") + F.col("shift")) / at_stake).alias("edge"))
     )

@@ -50,7 +50,8 @@ def rank_for_review(changes: DataFrame, matches: DataFrame, settings: DataFrame)
         .fillna({"favour_score": 0.0})
         .withColumns({"review_score": F.round(mistake_score + favour_score, 2), "finding": finding})
     )
-    return with_places(materialize(scored), [], review_rank="review_score").select(*scored.columns, "review_rank")
+    as_one_group = scored.withColumn("archive", F.lit(0))
+    return with_places(as_one_group, ["archive"], review_rank="review_score").select(*scored.columns, "review_rank")
 
 
 def excess_evidence(hits: Column, trials: Column, expected_rate: Column) -> Column:
@@ -125,15 +126,11 @@ def _favour_evidence(amounts: DataFrame, matches: DataFrame) -> DataFrame:
         )
     )
     candidate = F.struct("evidence", "favoured_points", "favoured_matches", F.col("team_id").alias("favoured_team_id"))
-    score = F.greatest(F.col("best.evidence") - F.log("teams"), F.lit(0.0))
+    score = F.round(F.col("evidence") - F.log("teams"), 2)
     return (
         teams.groupBy(TOURNAMENT)
-        .agg(F.max(F.when(F.col("evidence") > 0, candidate)).alias("best"), F.count("*").alias("teams"))
-        .select(
-            *TOURNAMENT,
-            "best.favoured_team_id",
-            "best.favoured_matches",
-            "best.favoured_points",
-            F.round(score, 2).alias("favour_score"),
-        )
+        .agg(F.max(candidate).alias("best"), F.count("*").alias("teams"))
+        .select(*TOURNAMENT, "teams", "best.*")
+        .where(score > 0)
+        .select(*TOURNAMENT, "favoured_team_id", "favoured_matches", "favoured_points", score.alias("favour_score"))
     )

@@ -16,35 +16,25 @@ from teamscore.functions.parsing import parse_award
 from teamscore.functions.points import add_points, sum_points
 from teamscore.functions.scoring import BAM, CLOSED_ROOM, COUNTED_SEGMENT, OPEN_ROOM, POINTS_PER_BOARD
 from teamscore.keys import BOARD, MATCH, SLOT
-from teamscore.operators.boards import in_room
+from teamscore.operators.boards import in_room, recorded_scores
 from teamscore.operators.feed import replace_slots
 from teamscore.operators.matches import match_result, rescore, ruled_matches
 from teamscore.operators.settings import with_segment_size
-from teamscore.operators.uploads import ACCEPTED, BAD_VALUE, KEY_FIELDS, field_text
+from teamscore.operators.uploads import BAD_VALUE, KEY_FIELDS, field_text, last_on_paper
 from teamscore.skew.joins import restrict
 from teamscore.sources.scratch import materialize
 
 
 def paper_entries(lines: DataFrame) -> DataFrame:
-    """What the paper last said about each slot: a ``score``, or an ``award`` in percent.
-
-    A later file or line corrects an earlier one, so a table score also lifts an award.
-    """
+    """What the paper last said about each slot: a ``score``, or an ``award`` in percent that a score can lift."""
     fields = F.split("raw_line", ",")
-    order = F.struct("uploaded_at", "upload_id", "line_no").alias("order")
-    scored = lines.where((F.col("status") == ACCEPTED) & F.isnotnull("score")).select(*SLOT, "score", order)
     awarded = (
         lines.where(F.col("status") == BAD_VALUE)
         .withColumns({name: field_text(name, fields).try_cast("int") for name in KEY_FIELDS})
-        .select(*SLOT, parse_award(field_text("score", fields)).alias("award"), order)
+        .withColumn("award", parse_award(field_text("score", fields)))
         .where(F.isnotnull("award") & F.col("room").isin(OPEN_ROOM, CLOSED_ROOM))
     )
-    return (
-        scored.unionByName(awarded, allowMissingColumns=True)
-        .groupBy(SLOT)
-        .agg(F.max_by(F.struct("score", "award"), "order").alias("entry"))
-        .select(*SLOT, "entry.*")
-    )
+    return last_on_paper(recorded_scores(lines).unionByName(awarded, allowMissingColumns=True), ["score", "award"])
 
 
 def awarded_boards(entries: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from teamscore.functions.scoring import Tally
 from teamscore.keys import MATCH, SLOT
 from teamscore.operators.boards import aggregate_boards, counted_segment, pair_rooms, recorded_scores
 from teamscore.operators.settings import with_segment_size
-from teamscore.skew.joins import join_lookup, restrict
+from teamscore.operators.uploads import VALUE_FIELDS, last_on_paper
+from teamscore.skew.joins import exclude, restrict
 from teamscore.sources.scratch import materialize
 
 EVENT_COLUMNS = [*SLOT, "score", "mecz", "seq"]
@@ -23,7 +24,7 @@ def latest_scores(events: DataFrame, **further_measures: tuple) -> DataFrame:
 
 def replace_slots(scores: DataFrame, newer: DataFrame) -> DataFrame:
     """The scores with all rows of each slot in ``newer`` replaced by that slot's one row there."""
-    return newer.unionByName(join_lookup(scores, newer, SLOT, "left_anti"), allowMissingColumns=True)
+    return newer.unionByName(exclude(scores, newer, SLOT), allowMissingColumns=True)
 
 
 def merge_events(scores: DataFrame, events: DataFrame) -> DataFrame:
@@ -34,6 +35,16 @@ def merge_events(scores: DataFrame, events: DataFrame) -> DataFrame:
     return replace_slots(scores.withColumns({"seq": F.lit(None).cast("long"), "origin": F.lit("kept")}), from_feed)
 
 
+def consolidate_scores(scores: DataFrame, events: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of each slot from the most trusted ``source`` that has any: paper, then feed, then stored.
+
+    An empty score on paper says nothing, whereas a null in the feed withdraws the stored score.
+    """
+    on_paper = materialize(last_on_paper(recorded_scores(lines), VALUE_FIELDS)).withColumn("source", F.lit("paper"))
+    from_feed = latest_scores(events).drop("seq").withColumn("source", F.lit("feed"))
+    return replace_slots(scores.withColumn("source", F.lit("stored")), materialize(replace_slots(from_feed, on_paper)))
+
+
 def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
     """The slots whose stored scores differ from the feed, in matches that use terminals.
 

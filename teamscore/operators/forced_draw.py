@@ -1,6 +1,7 @@
 """Making the tournament program score every IMP-mode match as a draw.
 
 With no score counting towards a match, its margin is 0, and the scale turns that into the draw.
+A left join keeps the rows of all other tournaments as they are; an inner join leaves them out.
 """
 
 from pyspark.sql import DataFrame
@@ -14,26 +15,26 @@ from teamscore.skew.joins import join_lookup
 _DRAW = "_draw_points"
 
 
-def exclude_scores(scores: DataFrame, settings: DataFrame) -> DataFrame:
+def exclude_scores(scores: DataFrame, settings: DataFrame, how: str = "left") -> DataFrame:
     """Set ``mecz`` to 0 on every score row of an IMP-mode tournament, entered or not."""
     counts = F.when(F.isnull(_DRAW), F.col("mecz")).otherwise(0)
-    return _with_draw_points(scores, settings).withColumn("mecz", counts).drop(_DRAW)
+    return _with_draw_points(scores, settings, how).withColumn("mecz", counts).drop(_DRAW)
 
 
-def draw_vp_scale(scales: DataFrame, settings: DataFrame) -> DataFrame:
+def draw_vp_scale(scales: DataFrame, settings: DataFrame, how: str = "left") -> DataFrame:
     """Make a margin of 0 worth the draw to both sides, in the scale of every IMP-mode tournament."""
     draw = F.when(F.col("dimp") == 0, F.col(_DRAW))
     return (
-        _with_draw_points(scales, settings)
+        _with_draw_points(scales, settings, how)
         .withColumns({side: F.coalesce(draw, side) for side in ("vpns", "vpew")})
         .drop(_DRAW)
     )
 
 
-def _with_draw_points(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def _with_draw_points(rows: DataFrame, settings: DataFrame, how: str) -> DataFrame:
     draws = (
         usable_settings(settings)
         .where(F.col("scoring_mode") == IMP)
         .select(*TOURNAMENT, draw_points(F.col("boardspersegment")).alias(_DRAW))
     )
-    return join_lookup(rows, draws, TOURNAMENT, "left")
+    return join_lookup(rows, draws, TOURNAMENT, how)

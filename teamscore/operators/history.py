@@ -14,10 +14,10 @@ from teamscore.operators.feed import latest_scores
 from teamscore.operators.ledger import full_ledger, manual_edits, with_deltas
 from teamscore.operators.matches import match_result, rescore, ruled_matches
 from teamscore.operators.settings import with_segment_size
-from teamscore.skew.histories import STRETCH_ROWS, replay, with_next, with_previous, with_running_sums
+from teamscore.skew.histories import replay, with_next, with_previous, with_running_sums
 
 
-def score_versions(events: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+def score_versions(events: DataFrame) -> DataFrame:
     """Every value that a slot has held, from the event that set it to the one that replaced it."""
 
     def versions(rows: DataFrame) -> DataFrame:
@@ -35,10 +35,10 @@ def score_versions(events: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataF
             )
         )
 
-    return replay(events.select(*SLOT, "seq", "score", "entered_at"), MATCH, versions, stretch_rows)
+    return replay(events.select(*SLOT, "seq", "score", "entered_at"), MATCH, versions)
 
 
-def match_timeline(events: DataFrame, settings: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+def match_timeline(events: DataFrame, settings: DataFrame) -> DataFrame:
     """The balance and margin of a match after each event of its counted segment.
 
     No state is rebuilt from scratch. An event changes its slot, that changes the tally of its board,
@@ -56,16 +56,14 @@ def match_timeline(events: DataFrame, settings: DataFrame, stretch_rows: int = S
         rows = with_running_sums(rows, MATCH, **Tally.of_board("new_").minus(Tally.of_board("old_")).named())
         return rows.select("seq", *MATCH, *Tally._fields)
 
-    states = replay(counted_segment(events).select(*SLOT, "seq", "score"), MATCH, timeline, stretch_rows)
+    states = replay(counted_segment(events).select(*SLOT, "seq", "score"), MATCH, timeline)
     margin = Tally.from_columns().margin(F.col("boardspersegment"))
     return with_segment_size(states, settings).select(
         "seq", *MATCH, "paired_boards", "h_saldo", "v_saldo", margin.alias("margin")
     )
 
 
-def ledger_history(
-    opening: DataFrame, changes: DataFrame, settings: DataFrame, stretch_rows: int = STRETCH_ROWS
-) -> DataFrame:
+def ledger_history(opening: DataFrame, changes: DataFrame, settings: DataFrame) -> DataFrame:
     """Each manual edit with the ledger of its match as it stood afterwards."""
     start = opening.select(*MATCH, F.struct("h_adj", "v_adj").alias("opening"))
 
@@ -93,12 +91,10 @@ def ledger_history(
             balance("v"),
         )
 
-    return replay(with_deltas(manual_edits(changes), settings), MATCH, statement, stretch_rows)
+    return replay(with_deltas(manual_edits(changes), settings), MATCH, statement)
 
 
-def uncaptured_corrections(
-    opening: DataFrame, changes: DataFrame, matches: DataFrame, stretch_rows: int = STRETCH_ROWS
-) -> DataFrame:
+def uncaptured_corrections(opening: DataFrame, changes: DataFrame, matches: DataFrame) -> DataFrame:
     """The breaks in each match's chain of corrections, where an edit must have bypassed the log.
 
     The chain runs from the opening ledger through every logged change to the stored row. Each link
@@ -123,7 +119,7 @@ def uncaptured_corrections(
             .where((F.col("h_gap") != 0) | (F.col("v_gap") != 0))
         )
 
-    return replay(logged.unionByName(stored, allowMissingColumns=True), MATCH, breaks, stretch_rows)
+    return replay(logged.unionByName(stored, allowMissingColumns=True), MATCH, breaks)
 
 
 def results_as_of(

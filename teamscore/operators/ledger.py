@@ -51,7 +51,7 @@ def correction_deltas(changes: DataFrame) -> DataFrame:
 def manual_edits(changes: DataFrame) -> DataFrame:
     """The manual changes, as often as they were delivered, with only the columns that the ledger needs."""
     values = ["old_corrh", "new_corrh", "old_corrv", "new_corrv"]
-    return manual_changes(changes).select("seq", *MATCH, "changed_at", *values)
+    return manual_changes(changes).select("seq", *MATCH, "changed_at", "suppressed", *values)
 
 
 def with_deltas(edits: DataFrame, settings: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def with_deltas(edits: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def ledger_entries(changes: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each manual change of a usable tournament once, with its deltas. ``changes`` may be a stream."""
+    """Each manual change of a usable tournament once, with its deltas."""
     return with_deltas(manual_edits(changes).dropDuplicates(["seq"]), settings)
 
 
@@ -71,25 +71,16 @@ def opening_amounts(opening: DataFrame) -> DataFrame:
     return opening.select(*MATCH, "h_adj", "v_adj", F.lit(0).cast("long").alias("manual_changes"))
 
 
-def entry_amounts(entries: DataFrame) -> DataFrame:
-    """Each entry as a ledger row of its own."""
-    return entries.select(
-        *MATCH,
-        F.col("h_delta").alias("h_adj"),
-        F.col("v_delta").alias("v_adj"),
-        F.lit(1).cast("long").alias("manual_changes"),
-    )
-
+def accumulate_ledger(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add entries to a ledger.
 
-def total_amounts(amounts: DataFrame) -> DataFrame:
-    """Add up ledger rows by match. One null amount makes its side null for good."""
+    A match gets a row even if its entries change nothing. One null amount makes its side null for good.
+    """
+    amounts = entries.select(
+        *MATCH, F.col("h_delta").alias("h_adj"), F.col("v_delta").alias("v_adj"), F.lit(1).alias("manual_changes")
+    )
     sides = [F.when(~F.bool_or(F.isnull(side)), sum_points(side)).alias(side) for side in ("h_adj", "v_adj")]
-    return amounts.groupBy(MATCH).agg(*sides, F.sum("manual_changes").alias("manual_changes"))
-
-
-def accumulate_ledger(ledger: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add entries to a ledger. A match gets a row even if its entries change nothing."""
-    return total_amounts(ledger.unionByName(entry_amounts(entries)))
+    return ledger.unionByName(amounts).groupBy(MATCH).agg(*sides, F.sum("manual_changes").alias("manual_changes"))
 
 
 def full_ledger(opening: DataFrame, changes: DataFrame, settings: DataFrame) -> DataFrame:

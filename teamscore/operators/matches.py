@@ -39,21 +39,22 @@ def apply_corrections(matches: DataFrame, adjustments: DataFrame, ledger: DataFr
 
 
 def rescore(matches: DataFrame, scores: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Rescore ruled matches straight from room scores, where no audit tables are wanted.
+    """Rescore ruled matches from room scores."""
+    return rescore_boards(matches, complete_boards(scores), ledger)
+
+
+def rescore_boards(matches: DataFrame, boards: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rescore ruled matches from complete boards.
 
     Gives the same values as :func:`draw_vp_matches` and :func:`apply_corrections`, but aggregates
-    boards directly to matches: two shuffles, the second of which also serves both joins.
+    boards directly to matches, in one shuffle that also serves both joins.
     """
     board = Tally.of_board()
     counts = F.col("segment") == COUNTED_SEGMENT
-    tallies = (
-        complete_boards(scores)
-        .groupBy(MATCH)
-        .agg(
-            *Tally(*(F.when(counts, part) for part in board)).summed(),
-            F.sum(board.paired_boards).alias("all_paired_boards"),
-            F.sum(board.h_shown).alias("all_h_shown"),
-        )
+    tallies = boards.groupBy(MATCH).agg(
+        *Tally(*(F.when(counts, part) for part in board)).summed(),
+        F.sum(board.paired_boards).alias("all_paired_boards"),
+        F.sum(board.h_shown).alias("all_h_shown"),
     )
     scored = with_points(matches.join(tallies, MATCH, "left"))
     drawn = _with_draw(scored, F.isnotnull("all_paired_boards"))

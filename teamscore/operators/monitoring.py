@@ -1,7 +1,4 @@
-"""Watching score entry: how busy it is, and which rooms have fallen behind.
-
-The aggregations here work on streams as well as on tables.
-"""
+"""Watching score entry: how busy it is, and which rooms have fallen behind."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,30 +57,24 @@ def awaited_rooms(boards: DataFrame, now: Column) -> DataFrame:
     return boards.where((F.isnull("open_at") | F.isnull("closed_at")) & (now <= _deadline()))
 
 
-def entry_activity(events: DataFrame) -> DataFrame:
-    """Per tournament and window of entry time: events, active matches, withdrawals and delayed deliveries.
-
-    A stream cannot count distinct values, so the first sighting of each match in a window travels
-    as a row of its own beside the events, and is counted like them.
-    """
-    timed = events.where(F.isnotnull("entered_at")).select(
-        *MATCH,
+def timed_events(events: DataFrame) -> DataFrame:
+    """The events that have an entry time, each with its window and whether it is ``withdrawn`` or ``delayed``."""
+    return events.where(F.isnotnull("entered_at")).select(
         "seq",
+        *MATCH,
         F.window("entered_at", ACTIVITY_WINDOW).start.alias("window_start"),
         F.isnull("score").alias("withdrawn"),
         (F.col("received_at") > F.col("entered_at") + _interval(DELIVERY_GRACE)).alias("delayed"),
     )
-    each_event = timed.drop("rnd", "tabl").dropDuplicates(["seq"])
-    each_match = timed.select(*MATCH, "window_start").dropDuplicates()
-    return (
-        each_event.unionByName(each_match, allowMissingColumns=True)
-        .groupBy(ACTIVITY_KEY)
-        .agg(
-            F.count("seq").alias("event_count"),
-            F.count("tabl").alias("active_matches"),
-            F.count_if("withdrawn").alias("withdrawals"),
-            F.count_if("delayed").alias("delayed_events"),
-        )
+
+
+def entry_activity(timed: DataFrame) -> DataFrame:
+    """Per tournament and window: events, active matches, withdrawals and delays. Each event must come once."""
+    return timed.groupBy(ACTIVITY_KEY).agg(
+        F.count("*").alias("event_count"),
+        F.count_distinct("rnd", "tabl").alias("active_matches"),
+        F.count_if("withdrawn").alias("withdrawals"),
+        F.count_if("delayed").alias("delayed_events"),
     )
 
 

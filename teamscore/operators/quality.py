@@ -10,7 +10,7 @@ from teamscore.functions.scoring import CLOSED_ROOM, COUNTED_SEGMENT, OPEN_ROOM
 from teamscore.keys import BOARD, MATCH, ROUND, SLOT, TOURNAMENT
 from teamscore.operators.boards import aggregate_boards, counted_segment, in_room, pair_rooms, recorded_scores
 from teamscore.operators.settings import with_segment_size
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.joins import exclude, join_lookup
 
 # Table results are multiples of 10, and none is larger than 13 redoubled vulnerable undertricks.
 SCORE_STEP = 10
@@ -73,7 +73,7 @@ def orphan_matches(
     ]
     orphans = (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), mentions)
-        .transform(join_lookup, matches.select(MATCH), MATCH, "left_anti")
+        .transform(exclude, matches.select(MATCH), MATCH)
         .distinct()
         .groupBy(MATCH)
         .agg(
@@ -87,6 +87,30 @@ def orphan_matches(
     return join_lookup(orphans, known, TOURNAMENT, "left").fillna({"tournament_known": False})
 
 
+def schedule_conflicts(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """The teams that a round seats more than once or that are not registered. Standings credit them anyway."""
+    seats = F.col("seats")
+    meets_itself = F.col("home_team_id").eqNullSafe(F.col("visitor_team_id"))
+    seated = (
+        matches.select(*MATCH, "home_team_id", "visitor_team_id")
+        .withColumn("team_id", F.explode(F.array("home_team_id", "visitor_team_id")))
+        .where(F.isnotnull("team_id"))
+        .groupBy(*ROUND, "team_id")
+        .agg(
+            F.count("*").alias("seats"),
+            (F.min("tabl") < F.max("tabl")).alias("at_several_tables"),
+            F.bool_or(meets_itself).alias("meets_itself"),
+        )
+    )
+    registered = teams.select("team_id", F.lit(False).alias("unregistered"))
+    return (
+        join_lookup(seated, registered, ["team_id"], "left")
+        .fillna({"unregistered": True})
+        .where((seats > 1) | F.col("unregistered"))
+        .select(*seated.columns, "unregistered")
+    )
+
+
 def round_progress(matches: DataFrame, scores: DataFrame, settings: DataFrame) -> DataFrame:
     """How many matches of each round are unstarted, in progress and finished. Byes wait for nothing."""
     played = pair_rooms(counted_segment(scores)).groupBy(MATCH).count()

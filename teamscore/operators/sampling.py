@@ -1,41 +1,51 @@
 """Drawing boards to check against the paper score sheets."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teamscore.keys import BOARD, TOURNAMENT
+from teamscore.operators.boards import pair_rooms
+from teamscore.skew.groups import split_by_size
 
-# Tickets are grouped into 2^10 bins by their leading bits.
-BIN_BITS = 10
 
-
-def audit_sample(pairs: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
-    """A simple random sample of exactly one in ``one_in`` of each tournament's boards, rounded up.
+def audit_sample(scores: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
+    """A simple random sample of exactly one in ``one_in`` of each tournament's paired boards, rounded up.
 
     Every board gets a ticket, a hash of its key and the seed, and the lowest tickets are drawn. The
-    sample therefore depends on neither row order nor partitioning. No tournament is sorted whole:
-    counts per bin of tickets show which bins the draw reaches, and those are sorted one by one.
+    sample therefore depends on neither row order nor partitioning.
+    """
+    if one_in < 1:
+        raise ValueError("one_in must be at least 1")
+    to_draw = F.ceil(F.col("population") / one_in)
+    tickets = pair_rooms(scores).withColumn("ticket", F.xxhash64(F.lit(seed), *BOARD))
+    tournaments = split_by_size(tickets, TOURNAMENT, bounded_by=scores)
+
+    whole = Window.partitionBy(TOURNAMENT)
+    queue = tournaments.ordinary.withColumns({"population": F.count("*").over(whole), "turn": _turn(TOURNAMENT)})
+    if tournaments.large_rows:
+        queue = queue.unionByName(_front_of_queue(tournaments.large, tournaments.large_rows, to_draw))
+    return queue.where(F.col("turn") <= to_draw).select(*BOARD, "open_score", "closed_score", "population")
+
+
+def _front_of_queue(tickets: DataFrame, most_tickets: int, to_draw: Column) -> DataFrame:
+    """The ``population`` and ``turn`` of enough low tickets for the draw, without sorting a tournament whole.
+
+    Tickets are binned by their leading bits, into about as many bins as a bin has tickets. The counts
+    show which bins the draw reaches, and only those are sorted, each by itself.
     """
     bin_key = [*TOURNAMENT, "bin"]
-    tickets = pairs.withColumn("ticket", F.xxhash64(F.lit(seed), *BOARD)).withColumn(
-        "bin", F.shiftright("ticket", 64 - BIN_BITS)
-    )
-    tournament = Window.partitionBy(TOURNAMENT)
-    population = F.sum("count").over(tournament)
-    lower_tickets = F.sum("count").over(tournament.orderBy("bin")) - F.col("count")
+    binned = tickets.withColumn("bin", F.shiftright("ticket", 63 - most_tickets.bit_length() // 2))
+    whole, count = Window.partitionBy(TOURNAMENT), F.col("count")
+    lower_tickets = F.sum(count).over(whole.orderBy("bin")) - count
     reached = (
-        tickets.groupBy(bin_key)
+        binned.groupBy(bin_key)
         .count()
-        .select(
-            *bin_key,
-            population.alias("population"),
-            (F.ceil(population / one_in) - lower_tickets).alias("still_to_draw"),
-        )
-        .where(F.col("still_to_draw") > 0)
-    )
-    return (
-        tickets.join(reached, bin_key)
-        .withColumn("turn", F.row_number().over(Window.partitionBy(bin_key).orderBy("ticket", *BOARD)))
-        .where(F.col("turn") <= F.col("still_to_draw"))
-        .select(*BOARD, "open_score", "closed_score", "population")
+        .select(*bin_key, F.sum(count).over(whole).alias("population"), lower_tickets.alias("ahead"))
+        .where(F.col("ahead") < to_draw)
     )
+    turn = F.col("ahead") + _turn(bin_key)
+    return binned.join(reached, bin_key).select(*tickets.columns, "population", turn.alias("turn"))
+
+
+def _turn(key: list[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(key).orderBy("ticket", *BOARD))

@@ -12,13 +12,12 @@ from teamscore.functions.scoring import (
     rebase_balance_points,
 )
 from teamscore.keys import SEGMENT
-from teamscore.operators.boards import pair_rooms
 from teamscore.operators.settings import with_segment_size
 
 
-def team_balance(boards: DataFrame) -> DataFrame:
-    """One row per segment with a complete board, holding the :class:`Tally` of its paired boards."""
-    return boards.groupBy(SEGMENT).agg(*Tally.of_board().summed())
+def team_balance(pairs: DataFrame) -> DataFrame:
+    """One row per segment, holding the :class:`Tally` of its paired boards."""
+    return pairs.groupBy(SEGMENT).agg(*Tally.of_board().summed())
 
 
 def with_points(tallies: DataFrame) -> DataFrame:
@@ -42,14 +41,9 @@ def with_points(tallies: DataFrame) -> DataFrame:
     )
 
 
-def award_points(tallies: DataFrame, settings: DataFrame) -> DataFrame:
-    """Score the segments of :func:`team_balance` that have a paired board and a usable tournament."""
-    return with_points(with_segment_size(tallies.where(F.col("paired_boards") > 0), settings))
-
-
-def score_segments(scores: DataFrame, settings: DataFrame) -> DataFrame:
-    """From room scores to scored segments, each with its tally, rules and points."""
-    return award_points(team_balance(pair_rooms(scores)), settings)
+def score_segments(pairs: DataFrame, settings: DataFrame) -> DataFrame:
+    """From paired boards to the scored segments of usable tournaments, each with its tally, rules and points."""
+    return with_points(with_segment_size(team_balance(pairs), settings))
 
 
 def segment_balances(segments: DataFrame) -> DataFrame:

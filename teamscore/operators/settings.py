@@ -19,8 +19,8 @@ def settings_status(settings: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("settings_rows") > 1, "repeated_settings")
         .when(F.isnull("boardspersegment"), "null_boards")
-        .when(F.col("scoring_mode").isin(BAM, IMP), USABLE)
-        .otherwise("unknown_mode")
+        .when(F.isnull("scoring_mode"), "unknown_mode")
+        .otherwise(USABLE)
     )
     usable = F.col("status") == USABLE
     return (
@@ -32,12 +32,15 @@ def settings_status(settings: DataFrame) -> DataFrame:
 
 def usable_settings(settings: DataFrame) -> DataFrame:
     """The rules of tournaments with exactly one settings row, a number of boards and a known mode."""
-    usable = (
-        (F.col("settings_rows") == 1) & F.isnotnull("boardspersegment") & F.col("scoring_mode").isin(BAM, IMP)
-    )
+    usable = (F.col("settings_rows") == 1) & F.isnotnull("boardspersegment") & F.isnotnull("scoring_mode")
     return _per_tournament(settings).where(usable).drop("settings_rows")
 
 
+def only_mode(settings: DataFrame, mode: str) -> DataFrame:
+    """The settings with every tournament of another mode made unusable."""
+    return settings.withColumn("scoring_mode", F.when(F.col("scoring_mode") == mode, mode))
+
+
 def with_segment_size(rows: DataFrame, settings: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``boardspersegment`` and ``scoring_mode``. An inner join drops unusable tournaments."""
     return join_lookup(rows, usable_settings(settings), TOURNAMENT, how)
@@ -54,6 +57,13 @@ def rejected_tournaments(settings: DataFrame, *tables: DataFrame) -> DataFrame:
     )
 
 
+def scale_counts(scales: DataFrame) -> DataFrame:
+    """Per tournament, the rows of its victory-point scale and how many of them are for a draw."""
+    return scales.groupBy(TOURNAMENT).agg(
+        F.count("*").alias("scale_rows"), F.count_if(F.col("dimp") == 0).alias("draw_rows")
+    )
+
+
 def tournament_inventory(
     scores: DataFrame, matches: DataFrame, settings: DataFrame, ledger: DataFrame, scales: DataFrame
 ) -> DataFrame:
@@ -64,9 +74,7 @@ def tournament_inventory(
         scores.groupBy(TOURNAMENT).agg(rows.alias("score_rows"), F.count("score").alias("entered_scores")),
         matches.groupBy(TOURNAMENT).agg(rows.alias("match_rows")),
         ledger.groupBy(TOURNAMENT).agg(rows.alias("ledger_rows")),
-        scales.groupBy(TOURNAMENT).agg(
-            rows.alias("scale_rows"), F.count_if(F.col("dimp") == 0).alias("draw_rows")
-        ),
+        scale_counts(scales),
     ]
     counts = [
         "score_rows",
@@ -85,8 +93,12 @@ def tournament_inventory(
 
 
 def _per_tournament(settings: DataFrame) -> DataFrame:
+    """The number of rows, and the rules if there is just one. An unknown mode becomes null."""
+    mode = F.col("scoring_mode")
     return settings.groupBy(TOURNAMENT).agg(
-        F.count("*").alias("settings_rows"), *(F.max(rule).alias(rule) for rule in RULES)
+        F.count("*").alias("settings_rows"),
+        F.max("boardspersegment").alias("boardspersegment"),
+        F.when(F.bool_or(mode == BAM), BAM).when(F.bool_or(mode == IMP), IMP).alias("scoring_mode"),
     )
 
 

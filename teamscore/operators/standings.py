@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from teamscore.functions.clock import utc_date
 from teamscore.functions.points import from_ticks, subtract_points, sum_points, to_ticks
 from teamscore.keys import ENTRANT, MATCH, ROUND, TOURNAMENT
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.histories import replay, with_running_sums
+from teamscore.skew.joins import join_lookup, restrict
 from teamscore.skew.ranking import with_places
 from teamscore.sources.scratch import materialize
 
 SEASON = ["team_id", "season"]
-SECONDS_PER_HOUR = 3_600
 
 
 def appearances(results: DataFrame) -> DataFrame:
@@ -47,20 +47,60 @@ def team_totals(results: DataFrame) -> DataFrame:
     )
 
 
+def credits_for(results: DataFrame, sign: int = 1) -> DataFrame:
+    """What each played match adds to the ``appearances`` and ``total_vp`` of a team. Sign -1 takes it back."""
+    return appearances(results.where(F.col("paired_boards") > 0)).select(
+        *ENTRANT, F.lit(sign).alias("appearances"), (F.col("vp_for") * sign).alias("total_vp")
+    )
+
+
+def sum_credits(credits: DataFrame) -> DataFrame:
+    """Each team's total of credits. A team whose appearances were all taken back has no row."""
+    return (
+        credits.groupBy(ENTRANT)
+        .agg(F.sum("appearances").alias("appearances"), sum_points("total_vp").alias("total_vp"))
+        .where(F.col("appearances") > 0)
+    )
+
+
 def tournament_standings(results: DataFrame, teams: DataFrame) -> DataFrame:
     """The teams of each tournament with their names, records and places. Tied teams share a place."""
     return (
-        with_places(materialize(team_totals(results)), TOURNAMENT, place="total_vp")
+        with_places(team_totals(results), TOURNAMENT, place="total_vp")
         .join(teams.select("team_id", "team_name"), "team_id", "left")
         .select(*ENTRANT, "team_name", "appearances", "wins", "draws", "losses", "total_vp", "place")
     )
 
 
+def break_ties(results: DataFrame) -> DataFrame:
+    """The teams that share a place, with a ``final_place`` by their margin in the played matches among them.
+
+    Teams that this does not separate, such as two that never met, still share their final place.
+    """
+    results = materialize(results)
+    tie = [*TOURNAMENT, "place"]
+    placed = with_places(team_totals(results).select(*ENTRANT, "total_vp"), TOURNAMENT, place="total_vp")
+    ties = placed.groupBy(tie).agg(F.count("*").alias("tied_teams")).where(F.col("tied_teams") > 1)
+    tied = materialize(join_lookup(placed, ties, tie))
+
+    def tied_as(side: str) -> DataFrame:
+        return tied.select(*tie, F.col("team_id").alias(side))
+
+    meetings = results.where((F.col("paired_boards") > 0) & (F.col("home_team_id") != F.col("visitor_team_id")))
+    meetings = join_lookup(meetings, tied_as("home_team_id"), [*TOURNAMENT, "home_team_id"])
+    meetings = restrict(meetings, tied_as("visitor_team_id"), [*tie, "visitor_team_id"])
+    mutual = {"mutual_matches": F.count("*"), "mutual_margin": sum_points(F.col("vp_for") - F.col("vp_against"))}
+    records = appearances(meetings).groupBy(ENTRANT).agg(*(value.alias(name) for name, value in mutual.items()))
+    ranked = with_places(tied.join(records, ENTRANT, "left").fillna(0, list(mutual)), tie, in_tie="mutual_margin")
+    final_place = F.col("place") + F.col("in_tie") - 1
+    return ranked.select(*ENTRANT, "total_vp", "place", "tied_teams", *mutual, final_place.alias("final_place"))
+
+
 def penalty_impact(results: DataFrame) -> DataFrame:
     """The teams whose total or place would be different without manual penalties and awards."""
     totals = team_totals(results).withColumn("earned_vp", subtract_points("total_vp", "manual_vp"))
     return (
-        with_places(materialize(totals), TOURNAMENT, place="total_vp", place_without="earned_vp")
+        with_places(totals, TOURNAMENT, place="total_vp", place_without="earned_vp")
         .where((F.col("manual_vp") != 0) | (F.col("place") != F.col("place_without")))
         .select(*ENTRANT, "total_vp", "manual_vp", "place", "place_without")
     )
@@ -93,7 +133,7 @@ def standings_by_round(results: DataFrame) -> DataFrame:
     )
     totals = join_lookup(carried, calendar, [*TOURNAMENT, "turn"]).select(*ROUND, "team_id", "round_vp", "total_vp")
     gained = F.lag("place").over(by_round) - F.col("place")
-    return with_places(materialize(totals), ROUND, place="total_vp").select(
+    return with_places(totals, ROUND, place="total_vp").select(
         *totals.columns, "place", gained.alias("places_gained")
     )
 
@@ -101,54 +141,30 @@ def standings_by_round(results: DataFrame) -> DataFrame:
 def season_totals(results: DataFrame) -> DataFrame:
     """Each team's record per UTC year over its played matches, with its longest run of wins.
 
-    A busy team's season is never sorted in one piece. Each hour is summarized by itself, and only the
-    summaries, at most 8,784 to a year, are brought together.
+    The wins that follow the same number of setbacks, matches not won, form one run.
     """
     won = F.col("vp_for") > F.col("vp_against")
-    played = materialize(
-        appearances(results.where((F.col("paired_boards") > 0) & F.isnotnull("starts_at")))
-        .withColumns({"season": F.year(utc_date("starts_at")), "won": won})
-        .drop("manual_vp")
-    )
-    totals = played.groupBy(SEASON).agg(
-        F.count_distinct("tournament_id").alias("tournaments"),
-        F.count("*").alias("appearances"),
-        F.sum("paired_boards").alias("boards"),
-        sum_points("vp_for").alias("vp_for"),
-        sum_points("vp_against").alias("vp_against"),
-        F.count_if("won").alias("wins"),
-    )
-    return totals.join(_longest_streaks(played), SEASON)
-
-
-def _longest_streaks(played: DataFrame) -> DataFrame:
-    """The most consecutive wins of each team and season.
 
-    The run that ends at an appearance is its position less that of the last setback, a match not
-    won. The same rule is applied twice: to the appearances of an hour, then to the hours.
-    """
-    hour = [*SEASON, "hour"]
-    in_hour = Window.partitionBy(hour).orderBy("starts_at", *MATCH, "visiting")
-    last_setback = F.max("setback").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
-    hours = (
-        played.withColumn("hour", F.floor(F.unix_seconds("starts_at") / SECONDS_PER_HOUR))
-        .withColumn("position", F.row_number().over(in_hour))
-        .withColumn("setback", F.when(~F.col("won"), F.col("position")))
-        .withColumn("run", F.col("position") - F.coalesce(last_setback, F.lit(0)))
-        .groupBy(hour)
-        .agg(
-            F.count("*").alias("size"),
-            F.coalesce(F.min("setback") - 1, F.count("*")).alias("opening_run"),
-            F.max("run").alias("longest_run"),
-            F.max("setback").alias("setback"),
+    def records(rows: DataFrame) -> DataFrame:
+        rows = with_running_sums(rows, SEASON, setbacks=(~won).cast("int"))
+        rows = with_running_sums(rows, [*SEASON, "setbacks"], streak=won.cast("int"))
+        return rows.groupBy(SEASON).agg(
+            F.count_distinct("seq.tournament_id").alias("tournaments"),
+            F.count("*").alias("appearances"),
+            F.sum("paired_boards").alias("boards"),
+            sum_points("vp_for").alias("vp_for"),
+            sum_points("vp_against").alias("vp_against"),
+            F.count_if(won).alias("wins"),
+            F.max("streak").alias("longest_streak"),
         )
+
+    played = materialize(results.where((F.col("paired_boards") > 0) & F.isnotnull("starts_at")))
+    in_order = appearances(played).select(
+        "team_id",
+        F.year(utc_date("starts_at")).alias("season"),
+        F.struct("starts_at", *MATCH, "visiting").alias("seq"),
+        "paired_boards",
+        "vp_for",
+        "vp_against",
     )
-    earlier = Window.partitionBy(SEASON).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.col("offset")
-    carried_run = offset - F.coalesce(F.max(offset + F.col("setback")).over(earlier), F.lit(0))
-    return (
-        hours.withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-        .withColumn("run", F.greatest("longest_run", carried_run + F.col("opening_run")))
-        .groupBy(SEASON)
-        .agg(F.max("run").alias("longest_streak"))
-    )
+    return replay(in_order, SEASON, records, unique=True)

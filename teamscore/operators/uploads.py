@@ -67,6 +67,12 @@ def accepted_scores(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") == ACCEPTED).select(*SLOT, *VALUE_FIELDS)
 
 
+def last_on_paper(lines: DataFrame, values: list[str]) -> DataFrame:
+    """The values of the last line about each slot. A later file or line corrects an earlier one."""
+    last = F.max_by(F.struct(values), F.struct("uploaded_at", "upload_id", "line_no"))
+    return lines.groupBy(SLOT).agg(last.alias("last")).select(*SLOT, "last.*")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The unreadable lines, with where they came from and why they were rejected."""
     return lines.where(F.col("status") != ACCEPTED).select(

@@ -59,4 +59,4 @@ def correction_deltas(spark: SparkSession, source: Source) -> DataFrame:
 def scored_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Every played segment of a usable tournament with its tally, rules and points."""
     tables = load_tables(spark, source, "scores", "tournament_settings")
-    return segments.score_segments(tables.scores, tables.tournament_settings)
+    return segments.score_segments(boards.pair_rooms(tables.scores), tables.tournament_settings)

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamscore.operators.feed import EVENT_COLUMNS, merge_events
+from teamscore.operators import feed
+from teamscore.operators.feed import EVENT_COLUMNS
 from teamscore.operators.settings import tournament_inventory
 from teamscore.operators.uploads import accepted_scores, parse_uploads, rejected_lines
 from teamscore.sources.archive import Source, load_table, load_tables
-from teamscore.sources.snapshots import publishing
+from teamscore.sources.snapshots import publish, publishing
 
 IMPORTED_UPLOADS = "imported_uploads"
 UPLOAD_LINES = "upload_lines"
 UPLOADED_SCORES = "uploaded_scores"
 UPLOAD_QUARANTINE = "upload_quarantine"
 MERGED_SCORES = "merged_scores"
+CONSOLIDATED_SCORES = "consolidated_scores"
 
 
 def archive_inventory(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,5 +55,16 @@ def merge_score_events(spark: SparkSession, source: Source, out: str | None = No
     with publishing(spark, out) as draft:
         if draft.has(MERGED_SCORES):
             events = events.union(draft.read(MERGED_SCORES).where(F.isnotnull("seq")).select(EVENT_COLUMNS))
-        draft.replace(MERGED_SCORES, merge_events(tables.scores, events))
+        draft.replace(MERGED_SCORES, feed.merge_events(tables.scores, events))
     return draft.read(MERGED_SCORES)
+
+
+def consolidate_scores(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+    """Publish one scores table from the paper uploads, the terminal feed and the stored scores.
+
+    Last rounds are often only on paper or in the feed. Other jobs count them once their archive's
+    ``scores_from`` names this table.
+    """
+    tables = load_tables(spark, source, "scores", "score_events", "score_uploads")
+    scores = feed.consolidate_scores(tables.scores, tables.score_events, parse_uploads(tables.score_uploads))
+    return publish(scores, out, CONSOLIDATED_SCORES)

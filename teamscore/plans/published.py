@@ -1,19 +1,24 @@
-"""The tables that the rescoring jobs share in an output folder, and the steps that maintain them."""
+"""The tables that the rescoring jobs share in an output folder, and the steps that maintain them.
+
+Steps that take ``only``, a table with one row per match, replace the rows of those matches and leave
+all others as they are. Without it they replace whole tables.
+"""
 
 from __future__ import annotations
 
 from concurrent.futures import Future
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from teamscore.keys import MATCH
-from teamscore.operators.boards import board_scores, complete_boards, paired
+from teamscore.keys import MATCH, ROUND
+from teamscore.operators.boards import board_scores, paired
 from teamscore.operators.forced_draw import draw_vp_scale, exclude_scores
-from teamscore.operators.ledger import accumulate_ledger, ledger_entries, opening_amounts
-from teamscore.operators.matches import apply_corrections, draw_vp_matches, updated_matches
-from teamscore.operators.segments import award_points, segment_adjustments, segment_balances, team_balance
+from teamscore.operators.ledger import accumulate_ledger, ledger_entries, manual_changes, opening_amounts
+from teamscore.operators.matches import updated_matches
+from teamscore.operators.segments import score_segments, segment_adjustments, segment_balances
+from teamscore.operators.settings import rejected_tournaments
 from teamscore.sources.archive import Tables
+from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.snapshots import Draft, Snapshot
 
 # The archive's own tables, as rescored.
@@ -28,75 +33,67 @@ LEDGER_ENTRIES = "ledger_entries"
 # The audit tables, one for each stage of a rescore. Every rescored match has its rows in them.
 COMPLETE_BOARDS = "complete_boards"
 BOARD_SCORES = "board_scores"
-SEGMENT_TALLIES = "segment_tallies"
 BALANCES = "balances"
 ADJUSTMENTS = "adjustments"
 
 REJECTED_TOURNAMENTS = "rejected_tournaments"
 
 
-class Audit(NamedTuple):
-    """The two audit tables from which the stored values of a match follow."""
-
-    tallies: DataFrame
-    adjustments: DataFrame
-
-    def applied_to(self, matches: DataFrame, ledger: DataFrame) -> DataFrame:
-        """Ruled matches with their draw and corrections set."""
-        return apply_corrections(draw_vp_matches(matches, self.tallies), self.adjustments, ledger)
-
-
 def open_ledger(draft: Draft, opening: DataFrame) -> DataFrame:
     """The stored ledger. It is created from the opening rows if it is absent, and otherwise kept."""
-    if not draft.has(LEDGER):
-        draft.replace(LEDGER, opening_amounts(opening))
-    return draft.read(LEDGER)
+    if draft.has(LEDGER):
+        return draft.read(LEDGER)
+    ledger = opening_amounts(opening)
+    draft.replace(LEDGER, ledger)
+    return ledger
 
 
-def current_ledger(snapshot: Snapshot, tables: Tables) -> DataFrame:
+def current_ledger(snapshot: Snapshot, tables: Tables, changes: DataFrame) -> DataFrame:
     """The ledger as :func:`update_ledger` would leave it, without storing anything."""
     stored = snapshot.read(LEDGER) if snapshot.has(LEDGER) else opening_amounts(tables.opening_ledger)
-    return accumulate_ledger(stored, _new_entries(snapshot, tables))
+    return accumulate_ledger(stored, _new_entries(snapshot, changes, tables.tournament_settings))
 
 
-def update_ledger(draft: Draft, tables: Tables) -> DataFrame:
+def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame:
     """Add the manual changes that the stored ledger does not include yet, and return the whole ledger.
 
     The entries are published together with the ledger, so each change counts once whenever it
     arrives and however often this runs.
     """
-    entries = draft.append(LEDGER_ENTRIES, _new_entries(draft, tables)).result()
+    new_entries = _new_entries(draft, changes, tables.tournament_settings)
+    entries = draft.append(LEDGER_ENTRIES, new_entries.sortWithinPartitions(MATCH)).result()
     if draft.has(LEDGER):
-        edited = draft.read(LEDGER).join(entries.select(MATCH).distinct(), MATCH, "left_semi")
+        edited = draft.read(LEDGER, KeyRanges(entries, ROUND)).join(entries.select(MATCH).distinct(), MATCH)
         draft.upsert(LEDGER, accumulate_ledger(edited, entries), MATCH)
     else:
         draft.replace(LEDGER, accumulate_ledger(opening_amounts(tables.opening_ledger), entries))
     return draft.read(LEDGER)
 
 
-def publish_audit(draft: Draft, scores: DataFrame, settings: DataFrame, only: DataFrame | None = None) -> Audit:
-    """Score boards and segments into the audit tables: the whole tables, or the rows of ``only`` some matches.
+def publish_boards(draft: Draft, boards: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Store complete boards and return them as stored, so that later steps need not shuffle the scores again."""
+    return _store(draft, COMPLETE_BOARDS, boards, only).result()
 
-    Each stage reads the stored stage before it, so the scores are shuffled once for all five tables.
-    """
-
-    def store(name: str, rows: DataFrame) -> Future[DataFrame]:
-        return draft.replace(name, rows) if only is None else draft.upsert(name, rows, MATCH, replacing=only)
 
-    boards = store(COMPLETE_BOARDS, complete_boards(scores)).result()
-    store(BOARD_SCORES, board_scores(paired(boards), settings))
-    tallies = store(SEGMENT_TALLIES, team_balance(boards)).result()
-    segments = award_points(tallies, settings)
-    adjustments = segment_adjustments(segments)
-    store(BALANCES, segment_balances(segments))
-    store(ADJUSTMENTS, adjustments)
-    return Audit(tallies, adjustments)
+def publish_audit(draft: Draft, boards: DataFrame, settings: DataFrame, only: DataFrame | None = None) -> None:
+    """Store the points that complete boards earn, board by board and segment by segment."""
+    pairs = paired(boards)
+    _store(draft, BOARD_SCORES, board_scores(pairs, settings), only)
+    segments = score_segments(pairs, settings)
+    _store(draft, BALANCES, segment_balances(segments), only)
+    _store(draft, ADJUSTMENTS, segment_adjustments(segments), only)
 
 
-def publish_forced_draw(draft: Draft, scores: DataFrame, scales: DataFrame, settings: DataFrame) -> None:
+def publish_forced_draw(draft: Draft, tables: Tables, how: str) -> None:
     """Store the scores and scales that make the tournament program draw every IMP-mode match."""
-    draft.replace(SCORES, exclude_scores(scores, settings))
-    draft.replace(SCALES, draw_vp_scale(scales, settings))
+    draft.replace(SCORES, exclude_scores(tables.scores, tables.tournament_settings, how))
+    draft.replace(SCALES, draw_vp_scale(tables.tabvp, tables.tournament_settings, how))
+
+
+def publish_rejected(draft: Draft, tables: Tables) -> None:
+    """Store the tournaments that cannot be rescored, with the reason."""
+    rejected = rejected_tournaments(tables.tournament_settings, tables.team_matches, tables.scores)
+    draft.replace(REJECTED_TOURNAMENTS, rejected)
 
 
 def publish_results(draft: Draft, rescored: DataFrame, keep_others: bool = False) -> DataFrame:
@@ -106,8 +103,13 @@ def publish_results(draft: Draft, rescored: DataFrame, keep_others: bool = False
     return written.result()
 
 
-def _new_entries(snapshot: Snapshot, tables: Tables) -> DataFrame:
-    entries = ledger_entries(tables.match_changes, tables.tournament_settings)
-    if snapshot.has(LEDGER_ENTRIES):
-        return entries.join(snapshot.read(LEDGER_ENTRIES), "seq", "left_anti")
-    return entries
+def _store(draft: Draft, name: str, rows: DataFrame, only: DataFrame | None) -> Future[DataFrame]:
+    return draft.replace(name, rows) if only is None else draft.upsert(name, rows, MATCH, replacing=only)
+
+
+def _new_entries(snapshot: Snapshot, changes: DataFrame, settings: DataFrame) -> DataFrame:
+    entries = ledger_entries(changes, settings)
+    if not snapshot.has(LEDGER_ENTRIES):
+        return entries
+    included = snapshot.read(LEDGER_ENTRIES, KeyRanges(manual_changes(changes), ROUND))
+    return entries.join(included, "seq", "left_anti")

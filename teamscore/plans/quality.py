@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from teamscore.operators import feed, history, ledger, quality, sampling
-from teamscore.plans.audit import pair_rooms, scored_segments
+from teamscore.plans.audit import scored_segments
 from teamscore.sources.archive import Source, load_table, load_tables
 from teamscore.sources.snapshots import publishing
 
@@ -19,6 +19,12 @@ def pending_rescores(spark: SparkSession, source: Source) -> DataFrame:
     return quality.pending_rescores(tables.match_changes, tables.score_events, tables.score_uploads)
 
 
+def schedule_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """The teams that a round seats twice or that are not registered, whose points distort the standings."""
+    tables = load_tables(spark, source, "team_matches", "teams")
+    return quality.schedule_conflicts(tables.team_matches, tables.teams)
+
+
 def round_progress(spark: SparkSession, source: Source) -> DataFrame:
     """How far each round's score entry has come, so that results are published only when final."""
     tables = load_tables(spark, source, "team_matches", "scores", "tournament_settings")
@@ -72,4 +78,4 @@ def ignored_segments(spark: SparkSession, source: Source) -> DataFrame:
 
 def audit_sample(spark: SparkSession, source: Source, one_in: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each tournament's paired boards, to check against the paper sheets."""
-    return sampling.audit_sample(pair_rooms(spark, source), one_in, seed)
+    return sampling.audit_sample(load_table(spark, source, "scores"), one_in, seed)

@@ -10,17 +10,27 @@ from pyspark.sql import functions as F
 from teamscore.functions.clock import instant
 from teamscore.functions.points import add_points, or_zero
 from teamscore.functions.scoring import BAM, IMP
-from teamscore.keys import MATCH, SLOT, TOURNAMENT
+from teamscore.keys import MATCH, ROUND, SLOT, TOURNAMENT
 from teamscore.operators import matches
+from teamscore.operators.boards import complete_boards
 from teamscore.operators.feed import latest_scores, replace_slots
 from teamscore.operators.ledger import full_ledger, usable_ledger
 from teamscore.operators.matches import STORED_VALUES, ruled_matches
-from teamscore.operators.settings import rejected_tournaments, usable_settings
+from teamscore.operators.settings import only_mode, usable_settings
 from teamscore.plans import published
-from teamscore.plans.published import Audit, open_ledger, publish_audit, publish_results, update_ledger
+from teamscore.plans.published import (
+    open_ledger,
+    publish_audit,
+    publish_boards,
+    publish_forced_draw,
+    publish_rejected,
+    publish_results,
+    update_ledger,
+)
 from teamscore.skew.joins import restrict
 from teamscore.sources.archive import Source, Tables, load_tables
-from teamscore.sources.scratch import materialize_measuring
+from teamscore.sources.pruning import KeyRanges
+from teamscore.sources.scratch import materialize, materialize_measuring
 from teamscore.sources.snapshots import Draft, Snapshot, publish, publishing
 
 SCORING_TABLES = ("scores", "team_matches", "tournament_settings", "opening_ledger")
@@ -42,12 +52,13 @@ def rescore_archive(spark: SparkSession, source: Source, out: str | None = None)
     tables = load_tables(spark, source, *RESULT_TABLES, "tabvp")
     settings = tables.tournament_settings
     with publishing(spark, out) as draft:
-        audit = draft.alongside(publish_audit, draft, tables.scores, settings)
-        ledger = draft.alongside(update_ledger, draft, tables)
-        published.publish_forced_draw(draft, tables.scores, tables.tabvp, settings)
-        _report_rejected(draft, tables)
+        ledger = draft.alongside(update_ledger, draft, tables, tables.match_changes)
+        draft.alongside(publish_forced_draw, draft, tables, "left")
+        draft.alongside(publish_rejected, draft, tables)
+        boards = publish_boards(draft, complete_boards(tables.scores))
+        draft.alongside(publish_audit, draft, boards, settings)
         ruled = ruled_matches(tables.team_matches, settings, "left")
-        results = publish_results(draft, audit.result().applied_to(ruled, ledger.result()))
+        results = publish_results(draft, matches.rescore_boards(ruled, boards, ledger.result()))
 
     mode = F.col("rescored_as")
     status = F.when(F.isnull(mode), "rejected").otherwise("rescored")
@@ -71,7 +82,7 @@ def accumulate_ledger(spark: SparkSession, source: Source, out: str | None = Non
     """Fold the directors' manual edits into the stored ledger and return that of the usable tournaments."""
     tables = load_tables(spark, source, "opening_ledger", "match_changes", "tournament_settings")
     with publishing(spark, out) as draft:
-        ledger = update_ledger(draft, tables)
+        ledger = update_ledger(draft, tables, tables.match_changes)
     return usable_ledger(ledger, tables.tournament_settings)
 
 
@@ -85,16 +96,22 @@ def rescore_incremental(
     the rescored matches, and whether the feed ``changed`` what the stored scores alone would give.
     """
     tables = load_tables(spark, source, *SCORING_TABLES, "score_events")
+    settings = tables.tournament_settings
     with publishing(spark, out) as draft:
-        ledger = draft.alongside(open_ledger, draft, tables.opening_ledger)
+        ledger = open_ledger(draft, tables.opening_ledger)
         touched = _newly_touched(draft, tables.score_events, since)
-        stored = restrict(tables.scores.select(*SLOT, "score"), touched, MATCH)
-        current = replace_slots(stored, latest_scores(restrict(tables.score_events, touched, MATCH)))
-        audit = draft.alongside(publish_audit, draft, current, tables.tournament_settings, touched)
+        ranges = KeyRanges(touched, ROUND)
+
+        def of_touched(table: DataFrame) -> DataFrame:
+            return restrict(ranges.narrow(table), touched, MATCH)
 
-        ruled = ruled_matches(restrict(tables.team_matches, touched, MATCH), tables.tournament_settings)
-        without_feed = matches.rescore(ruled, stored, ledger.result())
-        results = publish_results(draft, audit.result().applied_to(ruled, ledger.result()), keep_others=True)
+        stored = materialize(of_touched(tables.scores.select(*SLOT, "score")))
+        current = replace_slots(stored, latest_scores(of_touched(tables.score_events)))
+        boards = draft.alongside(publish_boards, draft, complete_boards(current), touched)
+        ruled = ruled_matches(of_touched(tables.team_matches), settings)
+        without_feed = matches.rescore(ruled, stored, ledger)
+        draft.alongside(publish_audit, draft, boards.result(), settings, touched)
+        results = publish_results(draft, matches.rescore_boards(ruled, boards.result(), ledger), keep_others=True)
 
     values = F.struct(*STORED_VALUES)
     return results.join(without_feed.select(*MATCH, values.alias("_without_feed")), MATCH).select(
@@ -110,9 +127,11 @@ def reapply_ledger(spark: SparkSession, source: Source, out: str | None = None)
     """
     tables = load_tables(spark, source, *RESULT_TABLES)
     with publishing(spark, out) as draft:
-        ledger = update_ledger(draft, tables).where(F.col("manual_changes") > 0)
+        ledger = update_ledger(draft, tables, tables.match_changes).where(F.col("manual_changes") > 0)
         edited = ruled_matches(restrict(tables.team_matches, ledger, MATCH), tables.tournament_settings)
-        rescored = _stored_audit(draft, tables, edited).applied_to(edited, ledger)
+        _audit_unscored(draft, tables, edited)
+        drawn = matches.draw_vp_matches(edited, draft.read(published.COMPLETE_BOARDS))
+        rescored = materialize(matches.apply_corrections(drawn, draft.read(published.ADJUSTMENTS), ledger))
         publish_results(draft, rescored, keep_others=True)
 
     previous = [add_points(f"{side}_total", or_zero(f"{side}_adj")).alias(f"previous_corr{side}") for side in "hv"]
@@ -141,7 +160,8 @@ def ledger_in_force(tables: Tables, ledger_from: str | None = None) -> DataFrame
     """The ledger stored in an output folder, or else the opening one, plus all edits that it lacks."""
     if ledger_from is None:
         return full_ledger(tables.opening_ledger, tables.match_changes, tables.tournament_settings)
-    return published.current_ledger(Snapshot(tables.match_changes.sparkSession, ledger_from), tables)
+    stored = Snapshot(tables.match_changes.sparkSession, ledger_from)
+    return published.current_ledger(stored, tables, tables.match_changes)
 
 
 def _rescored(tables: Tables, ledger_from: str | None) -> DataFrame:
@@ -150,27 +170,19 @@ def _rescored(tables: Tables, ledger_from: str | None) -> DataFrame:
 
 
 def _rescore_mode(spark: SparkSession, tables: Tables, out: str | None, mode: str) -> DataFrame:
-    settings = usable_settings(tables.tournament_settings).where(F.col("scoring_mode") == mode)
-
-    def in_mode(table: DataFrame) -> DataFrame:
-        return restrict(table, settings, TOURNAMENT)
-
+    settings = only_mode(tables.tournament_settings, mode)
     with publishing(spark, out) as draft:
-        audit = draft.alongside(publish_audit, draft, in_mode(tables.scores), settings)
-        ledger = draft.alongside(open_ledger, draft, tables.opening_ledger)
+        ledger = open_ledger(draft, tables.opening_ledger)
         if mode == IMP:
-            published.publish_forced_draw(draft, in_mode(tables.scores), in_mode(tables.tabvp), settings)
-        _report_rejected(draft, tables)
+            draft.alongside(publish_forced_draw, draft, tables, "inner")
+        draft.alongside(publish_rejected, draft, tables)
+        boards = publish_boards(draft, restrict(complete_boards(tables.scores), usable_settings(settings), TOURNAMENT))
+        draft.alongside(publish_audit, draft, boards, settings)
         ruled = ruled_matches(tables.team_matches, settings)
-        results = publish_results(draft, audit.result().applied_to(ruled, ledger.result()))
+        results = publish_results(draft, matches.rescore_boards(ruled, boards, ledger))
     return results.select(*MATCH, *STORED_VALUES)
 
 
-def _report_rejected(draft: Draft, tables: Tables) -> None:
-    rejected = rejected_tournaments(tables.tournament_settings, tables.team_matches, tables.scores)
-    draft.replace(published.REJECTED_TOURNAMENTS, rejected)
-
-
 def _newly_touched(draft: Draft, events: DataFrame, since: datetime) -> DataFrame:
     """The matches with an event from the feed mark on. Moves the mark to the last of those events."""
     mark = draft.marks.get(FEED_MARK)
@@ -182,13 +194,13 @@ def _newly_touched(draft: Draft, events: DataFrame, since: datetime) -> DataFram
     return touched.select(MATCH)
 
 
-def _stored_audit(draft: Draft, tables: Tables, ruled: DataFrame) -> Audit:
-    """The stored audit, after adding to it those ruled matches that were never rescored in their mode."""
+def _audit_unscored(draft: Draft, tables: Tables, ruled: DataFrame) -> None:
+    """Add to the audit tables those of the ruled matches that were never rescored in their mode."""
     unscored = ruled.select(*MATCH, F.col("scoring_mode").alias("rescored_as"))
     is_first_run = not draft.has(published.TEAM_MATCHES)
     if not is_first_run:
         unscored = unscored.join(draft.read(published.TEAM_MATCHES), unscored.columns, "left_anti")
     unscored, measured = materialize_measuring(unscored, matches=F.count("*"))
     if is_first_run or measured["matches"]:
-        publish_audit(draft, restrict(tables.scores, unscored, MATCH), tables.tournament_settings, unscored)
-    return Audit(draft.read(published.SEGMENT_TALLIES), draft.read(published.ADJUSTMENTS))
+        boards = publish_boards(draft, restrict(complete_boards(tables.scores), unscored, MATCH), unscored)
+        publish_audit(draft, boards, tables.tournament_settings, unscored)

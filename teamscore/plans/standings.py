@@ -34,6 +34,11 @@ def standings_by_round(spark: SparkSession, source: Source, ledger_from: str | N
     return standings.standings_by_round(final_results(load_tables(spark, source, *RESULT_TABLES), ledger_from))
 
 
+def break_ties(spark: SparkSession, source: Source, ledger_from: str | None = None) -> DataFrame:
+    """For prizes: the order of teams that share a place, by the matches that they played among themselves."""
+    return standings.break_ties(final_results(load_tables(spark, source, *RESULT_TABLES), ledger_from))
+
+
 def penalty_impact(spark: SparkSession, source: Source, ledger_from: str | None = None) -> DataFrame:
     """How manual penalties and awards changed the totals and places of teams."""
     return standings.penalty_impact(final_results(load_tables(spark, source, *RESULT_TABLES), ledger_from))

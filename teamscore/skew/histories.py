@@ -1,45 +1,47 @@
 """Neighbouring rows and running sums in ``seq`` order, for histories of any length.
 
-An ordinary history is a window partition. One that is too long for a task is cut into stretches at
-quantiles of ``seq``. Windows then run inside each stretch, and a summary of one row per stretch
-carries their state across the cuts. Code that is written with :func:`with_previous`,
-:func:`with_next` and :func:`with_running_sums` and run by :func:`replay` gives the same rows either way.
+An ordinary history is a window partition. One that is too long for a task is cut into stretches by
+range partitioning. Windows then run inside each stretch, and a summary of one row per stretch carries
+their state across the cuts. Code that is written with :func:`with_previous`, :func:`with_next` and
+:func:`with_running_sums` and run by :func:`replay` gives the same rows either way.
+
+``seq`` may have any type that can be ordered, such as a struct. A null ``seq`` comes last.
 """
 
 import math
 from collections.abc import Callable
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from teamscore.skew.joins import join_lookup, restrict
-from teamscore.sources.scratch import materialize, materialize_measuring
+from teamscore.skew.groups import group_rows, split_by_size
+from teamscore.sources.scratch import materialize
 
-# The longest history that is left to one task, and the most stretches that longer ones are cut into.
-STRETCH_ROWS = 100_000
-MAX_STRETCHES = 20_000
+# Beyond this many stretches they grow longer instead, so that the summaries of a history fit one task.
+MAX_STRETCHES = 100_000
 
 # Present only on the rows of long histories.
 _STRETCH = "_stretch"
 
 
-def replay(
-    log: DataFrame, key: list[str], step: Callable[[DataFrame], DataFrame], stretch_rows: int = STRETCH_ROWS
-) -> DataFrame:
-    """Apply ``step`` to a log in which each key and ``seq`` appears once. A null ``seq`` comes last.
+def replay(log: DataFrame, key: list[str], step: Callable[[DataFrame], DataFrame], unique: bool = False) -> DataFrame:
+    """Apply ``step`` to a log with one row per key and ``seq``. Unless it is ``unique``, repeats are dropped.
 
-    The lengths of the histories are measured first, by an aggregation that reads only the key.
-    Ordinary histories then need a single shuffle, for dropping repeated deliveries and for all
-    windows over ``key`` or a finer key.
+    Ordinary histories need a single shuffle, for dropping repeats and for all windows and aggregations
+    over ``key`` or a finer key. ``log`` is read more than once and should be stored or cheap.
     """
-    long_keys = log.groupBy(key).count().where(F.col("count") > stretch_rows)
-    if long_keys.isEmpty():
-        return step(_whole(log, key))
-    long_keys = materialize(long_keys)
-    ordinary = _whole(join_lookup(log, long_keys, key, "left_anti"), key)
-    stretched = _stretched(restrict(log, long_keys, key), key, stretch_rows)
-    return step(ordinary).unionByName(step(stretched).drop(_STRETCH))
+
+    def each_once(rows: DataFrame) -> DataFrame:
+        return rows if unique else rows.dropDuplicates([*key, "seq"])
+
+    histories = split_by_size(log, key)
+    replayed = step(each_once(histories.ordinary.repartition(*key)))
+    if not histories.large_rows:
+        return replayed
+    stretches = min(math.ceil(histories.large_rows / group_rows(log.sparkSession)), MAX_STRETCHES)
+    ranges = each_once(histories.large).repartitionByRange(stretches, *key, F.asc_nulls_last("seq"))
+    stretched = materialize(ranges.withColumn(_STRETCH, F.spark_partition_id()))
+    return replayed.unionByName(step(stretched).drop(_STRETCH))
 
 
 def with_previous(rows: DataFrame, key: list[str], **columns: str) -> DataFrame:
@@ -91,22 +93,3 @@ def _with_neighbour(rows: DataFrame, key: list[str], columns: dict[str, str], ba
     at_cut = F.row_number().over(inside) == 1
     across = {name: F.when(at_cut, F.col(f"_carried.{name}")).otherwise(own) for name, own in neighbours.items()}
     return materialize(rows.join(carried, part).withColumns(across).drop("_carried"))
-
-
-def _whole(log: DataFrame, key: list[str]) -> DataFrame:
-    return log.repartition(*key).dropDuplicates([*key, "seq"])
-
-
-def _stretched(log: DataFrame, key: list[str], stretch_rows: int) -> DataFrame:
-    positioned = log.dropDuplicates([*key, "seq"]).withColumn("_position", F.col("seq").cast("double"))
-    rows, measured = materialize_measuring(positioned, rows=F.count("*"))
-    stretches = min(math.ceil(measured["rows"] / stretch_rows), MAX_STRETCHES)
-    shares = [index / stretches for index in range(stretches)]
-    cuts = rows.approxQuantile("_position", shares, relativeError=0.25 / stretches)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    cutter = Bucketizer(splits=splits, inputCol="_position", outputCol=_STRETCH)
-    return (
-        cutter.transform(rows.fillna({"_position": math.inf}))
-        .withColumn(_STRETCH, F.col(_STRETCH).cast("int"))
-        .drop("_position")
-    )

@@ -25,3 +25,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "
 def restrict(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key is in ``wanted``, which has one row per key."""
     return join_lookup(rows, wanted, key, "left_semi")
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key is not in ``unwanted``, which has one row per key."""
+    return join_lookup(rows, unwanted, key, "left_anti")

@@ -1,22 +1,37 @@
-"""Ranking without sorting a whole group in one task."""
+"""Ranking without sorting a large group in one task."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from teamscore.skew.groups import split_by_size
+from teamscore.skew.histories import replay, with_running_sums
 from teamscore.skew.joins import join_lookup
+from teamscore.sources.scratch import materialize
 
 
 def with_places(rows: DataFrame, group: list[str], **ranked_by: str) -> DataFrame:
     """Add one place column per keyword: 1 plus the rows of the group with a strictly greater value.
 
-    Rows are first counted by value, and only the distinct values of a group are sorted. Points lie
-    on a fixed grid, so their number is bounded by their range, however large the group grows.
-    ``rows`` is read more than once and should be stored or materialized.
+    An ordinary group is ranked by a window. The rows of a large one are counted by value, and a running
+    sum over those counts gives each value its place. Values must not be null.
     """
-    placed = rows
+    groups = split_by_size(materialize(rows), group)
+    in_group = Window.partitionBy(group)
+    ordinary = groups.ordinary.withColumns(
+        {place: F.rank().over(in_group.orderBy(F.desc(value))) for place, value in ranked_by.items()}
+    )
+    if not groups.large_rows:
+        return ordinary
+    large = groups.large
     for place, value in ranked_by.items():
-        ahead = Window.partitionBy(group).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, 0)
-        first_place = (F.sum("count").over(ahead) - F.col("count") + 1).cast("int")
-        places = rows.groupBy(*group, value).count().select(*group, value, first_place.alias(place))
-        placed = join_lookup(placed, places, [*group, value])
-    return placed
+        large = join_lookup(large, _places_of_values(groups.large, group, value, place), [*group, value])
+    return ordinary.unionByName(large)
+
+
+def _places_of_values(rows: DataFrame, group: list[str], value: str, place: str) -> DataFrame:
+    def first_places(counts: DataFrame) -> DataFrame:
+        counts = with_running_sums(counts, group, last_place=F.col("count"))
+        return counts.select(*group, value, (F.col("last_place") - F.col("count") + 1).cast("int").alias(place))
+
+    highest_first = rows.groupBy(*group, value).count().withColumn("seq", -F.col(value))
+    return replay(materialize(highest_first), group, first_places, unique=True)

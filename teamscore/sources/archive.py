@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain, count
 from types import SimpleNamespace
 
 from pyspark import inheritable_thread_target
@@ -13,24 +15,39 @@ from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 from teamscore.sources import files
 from teamscore.sources.schemas import SCHEMAS, STRING, TIMESTAMP
+from teamscore.sources.snapshots import Snapshot
 
 TYPED_FORMATS = ("parquet", "orc")
 FORMATS = (*TYPED_FORMATS, "csv", "json")
 
+# How text formats are written and read. Times keep their microseconds and text its surrounding spaces.
+_TEXT_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": r"\N"}
+_WRITE_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreNullFields": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 # An archive without manual penalties needs no ledger.
 OPTIONAL_TABLES = ("opening_ledger",)
 
 
 class ArchiveError(ValueError):
-    """A table is missing or does not have its declared schema."""
+    """A table is missing, is in the way, or does not have its declared schema."""
 
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder that holds each table as a file or folder named ``<table>.<format>`` or ``<table>``."""
+    """A folder that holds each table as a file or folder named ``<table>.<format>`` or ``<table>``.
+
+    ``scores_from`` names a published table, as ``<output folder>/<table>``, to read in place of its scores.
+    """
 
     root: str
     format: str = "parquet"
+    scores_from: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -52,6 +69,8 @@ def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     Text formats carry no types, so there a value of the wrong type fails the job that reads it.
     """
     archive = _as_archive(source)
+    if name == "scores" and archive.scores_from:
+        return _published_scores(spark, archive.scores_from)
     entry = _find(spark, archive, name)
     if entry is None:
         return empty_table(spark, name)
@@ -70,9 +89,12 @@ def load_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
     return Tables(**{name: table.result() for name, table in loading.items()})
 
 
-def stream_table(
-    spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def reloading_tables(spark: SparkSession, source: Source, *names: str) -> Iterator[Tables]:
+    """The named tables for each batch of a stream: checked at once, then listed anew to see added files."""
+    return chain([load_tables(spark, source, *names)], (load_tables(spark, source, *names) for _ in count()))
+
+
+def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a log table as a stream. If it is a folder, files that are added later are picked up."""
     archive = _as_archive(source)
     entry = _find(spark, archive, name)
@@ -87,6 +109,16 @@ def stream_table(
     return spark.readStream.load(location, archive.format, schema, **options)
 
 
+def save_table(rows: DataFrame, target: Source, name: str) -> None:
+    """Write rows as a new table of an archive, in plain files that any tool can read. Fails if it exists."""
+    archive = _as_archive(target)
+    location = f"{archive.root}/{name}.{archive.format}"
+    if files.exists(rows.sparkSession, location):
+        raise ArchiveError(f"{location} exists already")
+    options = {} if archive.format in TYPED_FORMATS else {**_TEXT_OPTIONS, **_CSV_OPTIONS, **_WRITE_OPTIONS}
+    rows.write.options(**options).save(location, archive.format)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], SCHEMAS[name]).where("false")
@@ -96,6 +128,13 @@ def _as_archive(source: Source) -> Archive:
     return source if isinstance(source, Archive) else Archive(str(source))
 
 
+def _published_scores(spark: SparkSession, location: str) -> DataFrame:
+    out, _, name = location.rstrip("/").rpartition("/")
+    scores = Snapshot(spark, out).read(name)
+    _require_columns(location, scores.schema, SCHEMAS["scores"], typed=True)
+    return scores
+
+
 def _find(spark: SparkSession, archive: Archive, name: str) -> str | None:
     """The name of the table's file or folder; None for an absent optional table."""
     for entry in (f"{name}.{archive.format}", name):
@@ -110,18 +149,8 @@ def _options(archive: Archive, name: str) -> dict[str, str | bool | int]:
     if archive.format == "csv":
         # Only text columns can hold line breaks. Other tables stay splittable between tasks.
         has_text = any(field.dataType == STRING for field in SCHEMAS[name])
-        return {
-            "mode": "FAILFAST",
-            "header": True,
-            "enforceSchema": False,
-            "escape": '"',
-            "nullValue": r"\N",
-            "multiLine": has_text,
-            "timeZone": "UTC",
-        }
-    if archive.format == "json":
-        return {"mode": "FAILFAST", "timeZone": "UTC"}
-    return {}
+        return {**_TEXT_OPTIONS, **_CSV_OPTIONS, "multiLine": has_text}
+    return dict(_TEXT_OPTIONS) if archive.format == "json" else {}
 
 
 def _checked_schema(spark: SparkSession, archive: Archive, name: str, location: str) -> StructType:
@@ -137,21 +166,24 @@ def _checked_schema(spark: SparkSession, archive: Archive, name: str, location:
         # A folder that has received no rows yet.
         return declared
 
+    _require_columns(location, found, declared, typed=archive.format in TYPED_FORMATS)
+    if archive.format == "csv":
+        # Fields are matched by position, so the schema has to follow the header.
+        return StructType([declared[f.name] if f.name in declared.names else f for f in found])
+    return StructType([*declared, *(field for field in found if field.name not in declared.names)])
+
+
+def _require_columns(location: str, found: StructType, declared: StructType, typed: bool) -> None:
     problems = []
     for field in declared:
         if field.name not in found.names:
             problems.append(f"column {field.name} is missing")
-        elif archive.format in TYPED_FORMATS and not _fits(found[field.name].dataType, field.dataType):
+        elif typed and not _fits(found[field.name].dataType, field.dataType):
             actual, expected = found[field.name].dataType.simpleString(), field.dataType.simpleString()
             problems.append(f"column {field.name} is {actual}, not {expected}")
     if problems:
         raise ArchiveError(f"{location}: {'; '.join(problems)}")
 
-    if archive.format == "csv":
-        # Fields are matched by position, so the schema has to follow the header.
-        return StructType([declared[f.name] if f.name in declared.names else f for f in found])
-    return StructType([*declared, *(field for field in found if field.name not in declared.names)])
-
 
 def _fits(found: DataType, declared: DataType) -> bool:
     """Types must be equal, except that a timestamp without a time zone is taken to be in UTC."""

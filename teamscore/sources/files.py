@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -62,3 +64,15 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder under ``parent`` that is removed when the block ends."""
+    folder = create_temporary_folder(spark, parent)
+    system, path = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

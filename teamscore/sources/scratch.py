@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +15,8 @@ from teamscore.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
@@ -29,6 +35,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.create_temporary_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materializes in the block at its end, as an endless stream must."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
@@ -36,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    location = f"{_short_lived_folder.get() or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from teamscore.skew.joins import join_lookup
 from teamscore.sources import files
+from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.scratch import scratch_folder
 
 # Upserted rows carry the number of their write, and a flag if they only mark their key as removed.
@@ -43,6 +44,10 @@ _THREADS = 16
 T = TypeVar("T")
 
 
+class SnapshotError(Exception):
+    """An output folder lacks what is asked of it, or another job has published to it meanwhile."""
+
+
 class _Table(NamedTuple):
     format: str
     schema: dict[str, Any]
@@ -58,6 +63,8 @@ class Snapshot:
         self.spark = spark
         self.out = str(out).rstrip("/")
         self.version = self._latest_version() if version is None else version
+        if version and not files.exists(spark, self._file(version)):
+            raise SnapshotError(f"{self.out} has no snapshot {version}")
         content = json.loads(files.read_text(spark, self._file(self.version))) if self.version else {}
         self.marks: dict[str, Any] = content.get("marks", {})
         self._tables = {name: _Table(**table) for name, table in content.get("tables", {}).items()}
@@ -66,12 +73,12 @@ class Snapshot:
         """Whether the table has been published."""
         return self._table(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a published table. Later snapshots do not affect them."""
+    def read(self, name: str, within: KeyRanges | None = None) -> DataFrame:
+        """The rows of a published table, or those within ranges of its key. Later snapshots do not affect them."""
         table = self._table(name)
         if table is None:
-            raise KeyError(f"{self.out} has no table {name}")
-        return _visible(table, self._newest_rows(table, table.parts))
+            raise SnapshotError(f"{self.out} has no published table {name}")
+        return _visible(table, self._newest_rows(table, table.parts, within))
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold each table, which a retention policy must keep for this snapshot."""
@@ -87,16 +94,17 @@ class Snapshot:
         names = files.list_names(self.spark, f"{self.out}/_snapshots")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def _scan(self, table: _Table, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, table: _Table, parts: Sequence[str], within: KeyRanges | None = None) -> DataFrame:
         locations = [f"{self.out}/{part}" for part in parts]
-        return self.spark.read.load(locations, table.format, StructType.fromJson(table.schema))
+        rows = self.spark.read.load(locations, table.format, StructType.fromJson(table.schema))
+        return rows if within is None else within.narrow(rows)
 
-    def _newest_rows(self, table: _Table, parts: Sequence[str]) -> DataFrame:
+    def _newest_rows(self, table: _Table, parts: Sequence[str], within: KeyRanges | None = None) -> DataFrame:
         """For each key, the rows of the last write that has it. The oldest part overrides nothing."""
-        rows = self._scan(table, parts)
+        rows = self._scan(table, parts, within)
         if not table.key or len(parts) == 1:
             return rows
-        newest = self._scan(table, parts[1:]).groupBy(table.key).agg(F.max(_WRITE).alias("_newest"))
+        newest = self._scan(table, parts[1:], within).groupBy(table.key).agg(F.max(_WRITE).alias("_newest"))
         return (
             join_lookup(rows, newest, table.key, "left")
             .where(F.isnull("_newest") | (F.col(_WRITE) == F.col("_newest")))
@@ -114,6 +122,7 @@ class Draft(Snapshot):
     def __init__(self, spark: SparkSession, out: str, version: int | None, pool: ThreadPoolExecutor) -> None:
         super().__init__(spark, out, version)
         self._pool = pool
+        self._unfinished: list[Future[Any]] = []
         self._writing: dict[str, Future[DataFrame]] = {}
 
     def replace(self, name: str, rows: DataFrame, format: str = "parquet") -> Future[DataFrame]:
@@ -146,8 +155,10 @@ class Draft(Snapshot):
         return self._start(name, table._replace(key=key), rows)
 
     def alongside(self, step: Callable[..., T], *args: Any) -> Future[T]:
-        """Run a step that waits for its own writes without holding up the other steps."""
-        return self._pool.submit(inheritable_thread_target(self.spark)(step), *args)
+        """Run a step in the background. The snapshot is published only if the step succeeds."""
+        running = self._pool.submit(inheritable_thread_target(self.spark)(step), *args)
+        self._unfinished.append(running)
+        return running
 
     def _table(self, name: str) -> _Table | None:
         self._await(name)
@@ -185,11 +196,14 @@ class Draft(Snapshot):
         return part
 
     def _commit(self) -> None:
-        for write in self._writing.values():
-            write.result()
+        while self._unfinished:
+            self._unfinished.pop().result()
         tables = {name: table._asdict() for name, table in self._tables.items()}
         content = json.dumps({"tables": tables, "marks": self.marks})
-        files.create_text(self.spark, self._file(self.version + 1), content)
+        try:
+            files.create_text(self.spark, self._file(self.version + 1), content)
+        except FileExistsError as error:
+            raise SnapshotError(f"another job has published to {self.out} meanwhile; run this one again") from error
         self.version += 1
 
 

@@ -2,54 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from teamscore.functions.points import add_points, or_zero
-from teamscore.keys import MATCH
-from teamscore.operators.ledger import (
-    entry_amounts,
-    ledger_entries,
-    opening_amounts,
-    total_amounts,
-    usable_ledger,
-)
-from teamscore.sources.archive import Source, load_tables, stream_table
+from pyspark.sql import DataFrame, SparkSession
+
+from teamscore.operators.ledger import manual_edits, usable_ledger
+from teamscore.plans.published import LEDGER, update_ledger
+from teamscore.sources.archive import Source, load_table, reloading_tables, stream_table
 from teamscore.sources.snapshots import Draft
 from teamscore.streaming.runner import CATCH_UP, Pace, run_stream
 
-LIVE_LEDGER = "live_ledger"
-
 
 def ledger_stream(spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the ledger current from the change log, read as a stream.
 
-    Spark's state remembers which changes have been seen and what they add up to for each match. The
-    stored row is always the opening amount plus that total, so nothing can be added to it twice.
+    This is the ledger that the batch jobs keep in the same output folder, so either can take over from
+    the other. It knows which changes it includes: one that is delivered or replayed again adds nothing.
     """
-    tables = load_tables(spark, source, "opening_ledger", "tournament_settings")
-    opening = usable_ledger(opening_amounts(tables.opening_ledger), tables.tournament_settings)
-    changes = stream_table(spark, source, "match_changes", pace.files_per_batch)
-    logged = total_amounts(entry_amounts(ledger_entries(changes, tables.tournament_settings)))
-
-    def update(draft: Draft, totals: DataFrame) -> None:
-        # The first batch also stores the opening rows that no change has touched.
-        how = "left" if draft.has(LIVE_LEDGER) else "full"
-        draft.upsert(LIVE_LEDGER, _plus_opening(totals, opening, how), MATCH)
-
-    return run_stream(LIVE_LEDGER, logged, update, out, pace).read(LIVE_LEDGER)
-
-
-def _plus_opening(totals: DataFrame, opening: DataFrame, how: str) -> DataFrame:
-    def amount(table: str, side: str) -> Column:
-        return F.when(F.isnull(f"{table}.manual_changes"), 0).otherwise(F.col(f"{table}.{side}"))
-
-    return (
-        totals.alias("logged")
-        .join(opening.alias("opening"), MATCH, how)
-        .select(
-            *MATCH,
-            *(add_points(amount("opening", side), amount("logged", side)).alias(side) for side in ("h_adj", "v_adj")),
-            or_zero("logged.manual_changes").alias("manual_changes"),
-        )
-    )
+    static = reloading_tables(spark, source, "opening_ledger", "tournament_settings")
+    edits = manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
+
+    def update(draft: Draft, changes: DataFrame) -> None:
+        update_ledger(draft, next(static), changes)
+
+    ledger = run_stream(LEDGER, edits, update, out, pace).read(LEDGER)
+    return usable_ledger(ledger, load_table(spark, source, "tournament_settings"))

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamscore.keys import BOARD
+from teamscore.keys import BOARD, ROUND
 from teamscore.operators import monitoring
+from teamscore.operators.monitoring import ACTIVITY_KEY
+from teamscore.skew.joins import restrict
 from teamscore.sources.archive import Source, stream_table
+from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.snapshots import Draft
 from teamscore.streaming.runner import CATCH_UP, Pace, run_stream
 
 OVERDUE_ROOMS = "overdue_rooms"
 ENTRY_ACTIVITY = "entry_activity"
 
+# The events that the activity table includes.
+COUNTED_EVENTS = "counted_events"
+
 # The boards that the last batch judged, and the latest entry time of the feed so far.
 WATCHED_BOARDS = "watched_boards"
 CLOCK_MARK = "feed_clock_micros"
@@ -36,13 +42,24 @@ def overdue_rooms_stream(
 def entry_activity_stream(
     spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of score entry per tournament and quarter hour. An event counts however late it is."""
-    events = stream_table(spark, source, "score_events", pace.files_per_batch)
+    """Keep a table of score entry per tournament and quarter hour. An event counts however late it is.
+
+    Events are recognized by a table of those already counted, not by the stream's ``dropDuplicates``:
+    that would send all copies of an event to one task, where a batch merges them before its shuffle.
+    """
+    events = monitoring.timed_events(stream_table(spark, source, "score_events", pace.files_per_batch))
+    return run_stream(ENTRY_ACTIVITY, events, _update_activity, out, pace).read(ENTRY_ACTIVITY)
 
-    def update(draft: Draft, windows: DataFrame) -> None:
-        draft.upsert(ENTRY_ACTIVITY, windows, monitoring.ACTIVITY_KEY)
 
-    return run_stream(ENTRY_ACTIVITY, monitoring.entry_activity(events), update, out, pace).read(ENTRY_ACTIVITY)
+def _update_activity(draft: Draft, batch: DataFrame) -> None:
+    events = batch.dropDuplicates(["seq"])
+    counted = draft.read(COUNTED_EVENTS, KeyRanges(batch, ACTIVITY_KEY)) if draft.has(COUNTED_EVENTS) else None
+    if counted is not None:
+        events = events.join(counted, "seq", "left_anti")
+    events = draft.append(COUNTED_EVENTS, events.sortWithinPartitions(ACTIVITY_KEY)).result()
+    if counted is not None:
+        events = events.unionByName(restrict(counted, events.select(ACTIVITY_KEY).distinct(), ACTIVITY_KEY))
+    draft.upsert(ENTRY_ACTIVITY, monitoring.entry_activity(events), ACTIVITY_KEY)
 
 
 def _update_alerts(draft: Draft, boards: DataFrame) -> None:
@@ -52,7 +69,9 @@ def _update_alerts(draft: Draft, boards: DataFrame) -> None:
     watched = draft.replace(WATCHED_BOARDS, boards).result()
     draft.marks[CLOCK_MARK] = watched.agg(F.unix_micros(F.greatest(F.max("last_at"), _clock(draft)))).first()[0]
 
-    revised = draft.read(OVERDUE_ROOMS).join(watched, BOARD, "left_semi") if draft.has(OVERDUE_ROOMS) else None
+    revised = None
+    if draft.has(OVERDUE_ROOMS):
+        revised = draft.read(OVERDUE_ROOMS, KeyRanges(watched, ROUND)).join(watched, BOARD, "left_semi")
     draft.upsert(OVERDUE_ROOMS, monitoring.overdue_rooms(watched, _clock(draft)), BOARD, replacing=revised)
 
 

@@ -2,7 +2,7 @@
 
 An event may come weeks late and changes its whole match, so the latest event of every slot is kept
 in a published table. Each batch looks up the matches that it touches, merges its events in by ``seq``
-and scores those matches afresh. Nothing is added to a running total, so replaying a batch is harmless.
+and scores those matches afresh. A batch that is replayed therefore changes nothing.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamscore.keys import ENTRANT, MATCH, TOURNAMENT
+from teamscore.keys import ENTRANT, MATCH, ROUND, TOURNAMENT
 from teamscore.operators.feed import EVENT_COLUMNS, latest_scores
-from teamscore.operators.ledger import accumulate_ledger, manual_edits, opening_amounts, with_deltas
+from teamscore.operators.ledger import manual_edits
 from teamscore.operators.matches import STORED_VALUES, match_result, rescore, ruled_matches
-from teamscore.operators.standings import team_totals
+from teamscore.operators.standings import credits_for, sum_credits
+from teamscore.plans.published import LEDGER, update_ledger
 from teamscore.skew.joins import restrict
 from teamscore.skew.ranking import with_places
-from teamscore.sources.archive import Source, Tables, load_tables, stream_table
+from teamscore.sources.archive import Source, Tables, reloading_tables, stream_table
+from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.snapshots import Draft
 from teamscore.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -27,25 +29,20 @@ LIVE_MATCHES = "live_matches"
 LIVE_RESULTS = "live_results"
 LIVE_STANDINGS = "live_standings"
 
-# Working tables of the streams.
+# The latest event of every slot, and the results that the live standings include.
 FEED_SCORES = "feed_scores"
-FEED_ENTRIES = "feed_ledger_entries"
-FEED_RESULTS = "feed_results"
-FEED_TOTALS = "feed_team_totals"
-
-# Up to this many touched tournaments are named in a filter, which lets scans skip the rest of a table.
-MOST_LISTED_TOURNAMENTS = 1_000
+CREDITED_RESULTS = "credited_results"
 
 
 def rescore_stream(spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the victory points and corrections of matches current from the score feed."""
-    tables = load_tables(spark, source, *STATIC_TABLES)
+    static = reloading_tables(spark, source, *STATIC_TABLES)
 
     def update(draft: Draft, events: DataFrame) -> None:
-        touched = Touched(events)
-        scores = _merge_scores(draft, touched, events)
+        tables, touched = next(static), Touched(events)
+        scores = touched.merge_scores(draft, events)
         matches = scores.groupBy(MATCH).agg(F.max("seq").alias("last_seq"))
-        rescored = rescore(_ruled(tables, touched, matches), scores, touched.narrow(tables.opening_ledger))
+        rescored = rescore(touched.ruled(tables, matches), scores, touched.ranges.narrow(tables.opening_ledger))
         draft.upsert(LIVE_MATCHES, rescored.select(*MATCH, *STORED_VALUES, "last_seq"), MATCH)
 
     return run_stream(LIVE_MATCHES, _events(spark, source, pace), update, out, pace).read(LIVE_MATCHES)
@@ -54,27 +51,24 @@ def rescore_stream(spark: SparkSession, source: Source, out: str | None = None,
 def live_results_stream(
     spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep final results current from the score feed and the change log at once.
+    """Keep final results and the ledger current from the score feed and the change log at once.
 
     The two streams run as one query with one checkpoint, so a penalty shows without waiting for the
     next score and both resume from the same point.
     """
-    tables = load_tables(spark, source, *STATIC_TABLES)
-    changes = stream_table(spark, source, "match_changes", pace.files_per_batch)
-    entries = with_deltas(manual_edits(changes), tables.tournament_settings)
-    both = _events(spark, source, pace).unionByName(entries, allowMissingColumns=True)
+    static = reloading_tables(spark, source, *STATIC_TABLES)
+    edits = manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
+    both = _events(spark, source, pace).unionByName(edits, allowMissingColumns=True)
     is_event = F.isnotnull("room")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        touched = Touched(batch)
-        known_entries = touched.with_stored(draft, FEED_ENTRIES, batch.where(~is_event).select(entries.columns))
-        edits = draft.upsert(FEED_ENTRIES, known_entries.dropDuplicates(["seq"]), MATCH)
-        scores = _merge_scores(draft, touched, batch.where(is_event).select(EVENT_COLUMNS))
-
-        matches = scores.select(MATCH).union(edits.result().select(MATCH)).distinct()
-        ledger = accumulate_ledger(opening_amounts(touched.narrow(tables.opening_ledger)), edits.result())
-        results = match_result(rescore(_ruled(tables, touched, matches), scores, ledger))
-        draft.upsert(LIVE_RESULTS, results.select(*MATCH, "paired_boards", "h_vp", "v_vp", "h_manual", "v_manual"), MATCH)
+        tables, touched = next(static), Touched(batch)
+        scores = draft.alongside(touched.merge_scores, draft, batch.where(is_event).select(EVENT_COLUMNS))
+        update_ledger(draft, tables, batch.where(~is_event))
+        ruled = touched.ruled(tables, touched.matches)
+        results = match_result(rescore(ruled, scores.result(), draft.read(LEDGER, touched.ranges)))
+        columns = ["paired_boards", "h_vp", "v_vp", "h_manual", "v_manual"]
+        draft.upsert(LIVE_RESULTS, results.select(*MATCH, *columns), MATCH)
 
     return run_stream(LIVE_RESULTS, both, update, out, pace).read(LIVE_RESULTS)
 
@@ -84,24 +78,26 @@ def live_standings_stream(
 ) -> DataFrame:
     """Keep every tournament's leaderboard current from the score feed.
 
-    Only matches with a paired board count. The standings of a touched tournament are replaced as a
-    whole, so points are taken back, and a team whose boards were all withdrawn disappears.
+    Only matches with a paired board count. What a touched match gave its teams before is taken back and
+    its new result is credited, so the other matches of a long league are not read again.
     """
-    tables = load_tables(spark, source, *STATIC_TABLES)
+    static = reloading_tables(spark, source, *STATIC_TABLES)
 
     def update(draft: Draft, events: DataFrame) -> None:
-        touched = Touched(events)
-        scores = _merge_scores(draft, touched, events)
-        ruled = _ruled(tables, touched, scores.select(MATCH).distinct())
-        results = match_result(rescore(ruled, scores, touched.narrow(tables.opening_ledger)))
-        tournaments = draft.upsert(FEED_RESULTS, results, MATCH).result().select(TOURNAMENT).distinct()
-
-        played = touched.narrow(draft.read(FEED_RESULTS)).where(F.col("paired_boards") > 0)
-        totals = draft.replace(FEED_TOTALS, team_totals(restrict(played, tournaments, TOURNAMENT)))
-        standings = with_places(totals.result(), TOURNAMENT, place="total_vp")
-        draft.upsert(
-            LIVE_STANDINGS, standings.select(*ENTRANT, "appearances", "total_vp", "place"), TOURNAMENT, tournaments
-        )
+        tables, touched = next(static), Touched(events)
+        scores = draft.alongside(touched.merge_scores, draft, events)
+        outdated = touched.stored(draft, CREDITED_RESULTS) if draft.has(CREDITED_RESULTS) else None
+        ruled, ledger = touched.ruled(tables, touched.matches), touched.ranges.narrow(tables.opening_ledger)
+        results = draft.upsert(CREDITED_RESULTS, match_result(rescore(ruled, scores.result(), ledger)), MATCH).result()
+
+        tournaments = results.select(TOURNAMENT).distinct()
+        credits = credits_for(results)
+        if outdated is not None:
+            standing = restrict(draft.read(LIVE_STANDINGS, touched.ranges), tournaments, TOURNAMENT)
+            credits = credits.unionByName(standing.drop("place")).unionByName(credits_for(outdated, sign=-1))
+        standings = with_places(sum_credits(credits), TOURNAMENT, place="total_vp")
+        columns = [*ENTRANT, "appearances", "total_vp", "place"]
+        draft.upsert(LIVE_STANDINGS, standings.select(columns), TOURNAMENT, replacing=tournaments)
 
     return run_stream(LIVE_STANDINGS, _events(spark, source, pace), update, out, pace).read(LIVE_STANDINGS)
 
@@ -110,31 +106,24 @@ class Touched:
     """The matches that a batch touches, and their part of other tables."""
 
     def __init__(self, batch: DataFrame) -> None:
-        self._matches = batch.select(MATCH).distinct()
-        listed = batch.select(TOURNAMENT).distinct().take(MOST_LISTED_TOURNAMENTS + 1)
-        is_whole_list = len(listed) <= MOST_LISTED_TOURNAMENTS
-        self._nearby = F.col("tournament_id").isin([row[0] for row in listed]) if is_whole_list else F.lit(True)
+        self.matches = batch.select(MATCH).distinct()
+        self.ranges = KeyRanges(batch, ROUND)
 
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """A part of the table that is cheap to read and includes all rows of the touched tournaments."""
-        return table.where(self._nearby)
+    def stored(self, draft: Draft, name: str) -> DataFrame:
+        """The rows that a published table has for the touched matches."""
+        return restrict(draft.read(name, self.ranges), self.matches, MATCH)
 
-    def with_stored(self, draft: Draft, name: str, rows: DataFrame) -> DataFrame:
-        """The given rows, plus those that a stored table already has for the touched matches."""
-        if not draft.has(name):
-            return rows
-        return restrict(self.narrow(draft.read(name)), self._matches, MATCH).unionByName(rows)
+    def merge_scores(self, draft: Draft, events: DataFrame) -> DataFrame:
+        """Store and return the current score of every slot of the touched matches."""
+        if draft.has(FEED_SCORES):
+            events = events.unionByName(self.stored(draft, FEED_SCORES))
+        return draft.upsert(FEED_SCORES, latest_scores(events), MATCH).result()
+
+    def ruled(self, tables: Tables, matches: DataFrame) -> DataFrame:
+        """Touched matches, given with one row each, joined to their fixtures and rules."""
+        narrow = self.ranges.narrow
+        return ruled_matches(narrow(tables.team_matches), narrow(tables.tournament_settings)).join(matches, MATCH)
 
 
 def _events(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     return stream_table(spark, source, "score_events", pace.files_per_batch).select(EVENT_COLUMNS)
-
-
-def _merge_scores(draft: Draft, touched: Touched, events: DataFrame) -> DataFrame:
-    """Store and return the current score of every slot of the touched matches."""
-    return draft.upsert(FEED_SCORES, latest_scores(touched.with_stored(draft, FEED_SCORES, events)), MATCH).result()
-
-
-def _ruled(tables: Tables, touched: Touched, matches: DataFrame) -> DataFrame:
-    ruled = ruled_matches(touched.narrow(tables.team_matches), touched.narrow(tables.tournament_settings))
-    return ruled.join(matches, MATCH)

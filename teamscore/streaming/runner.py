@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teamscore.sources.scratch import scratch_folder
+from teamscore.sources.scratch import scratch_folder, short_lived_scratch
 from teamscore.sources.snapshots import Draft, Snapshot, publishing
 
 # No row is ever too late, so state is never evicted and has to live outside the executors' heap.
@@ -50,7 +50,7 @@ def run_stream(
 
     def publish_batch(batch: DataFrame, batch_id: int | None) -> None:
         nonlocal version
-        with publishing(spark, out, after=version) as draft:
+        with short_lived_scratch(spark), publishing(spark, out, after=version) as draft:
             update(draft, batch)
             draft.marks[name] = batch_id
         version = draft.version
