@@ -1,11 +1,15 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from teamscore.session import build_session
+from teamscore.skew import histories
+from teamscore.skew.groups import GROUP_ROWS_SETTING
+from tests.support.faults import session_settings
 from tests.support.messy import write_messy_archive
 from tests.support.rows import write_archive
 
@@ -50,6 +54,14 @@ def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def tiny_tasks(spark: SparkSession) -> Iterator[None]:
+    """Plan small tables like huge ones: nothing is broadcast, and a group of six rows is too large for a task."""
+    with session_settings(spark, {GROUP_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(histories, "MAX_STRETCHES", 24):
+            yield
+
+
 @pytest.fixture
 def root(tmp_path: Path) -> Path:
     """A folder for the test's own archive."""

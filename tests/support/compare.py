@@ -9,8 +9,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from teamscore.crosscheck import statement
 from teamscore.sources.schemas import SCHEMAS
 
+# A batch job's statement has the job's name. That of a stream is named for the table that it keeps.
+STREAM_STATEMENTS = {
+    "ledger_stream": "accumulate_ledger",
+    "rescore_stream": "live_matches",
+    "live_results_stream": "live_results",
+    "live_standings_stream": "live_standings",
+    "overdue_rooms_stream": "overdue_rooms",
+    "entry_activity_stream": "entry_activity",
+}
+
+
+def expected_rows(archive: str, job: str) -> pa.Table:
+    """What the statement of a job returns for an archive."""
+    return query(archive, statement(STREAM_STATEMENTS.get(job, job)))
+
 
 def query(archive: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over views of an archive's tables."""

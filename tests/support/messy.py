@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from itertools import product
 from pathlib import Path
 
-from tests.support.rows import INT_MAX, INT_MIN, Row, write_archive
+from tests.support.rows import INT_MAX, INT_MIN, Row, played, write_archive
 
 SETTINGS = {
     1: [("IMP", 4)],
@@ -29,6 +29,9 @@ SETTINGS = {
     16: [(None, 4)],
     17: [],
 }
+# Matches of one board without penalties, so that teams often share a place.
+CLOSE_CONTESTS = {21: [("IMP", 1)], 22: [("BAM", 1)], 23: [("BAM", 1)]}
+
 ROUNDS = [-1, 1, 2, 5]
 TABLES = [0, 1, 2, 3]
 STRAY_BOARDS = [0, -1, -4, 5, 9, INT_MIN, INT_MAX]
@@ -59,13 +62,18 @@ def write_messy_archive(root: Path, seed: int = 0) -> str:
     fed = dice.some(keys, 0.6)
     events = [row for key in fed for row in dice.events(key, scores)]
     changes = [dice.change(key) for key in keys for _ in range(dice.choice([0, 0, 1, 2, 6]))]
+    matches = [dice.match(key) for key in dice.some(keys, 0.9) if key["tournament_id"] != 16]
+    for tournament_id, rnd, tabl in product(CLOSE_CONTESTS, ROUNDS, TABLES):
+        key = dict(tournament_id=tournament_id, rnd=rnd, tabl=tabl)
+        matches.append(dice.match(key))
+        scores += played((dice.choice([-50, 0, 50]), 0), **key)
     return write_archive(
         root,
         scores=scores,
-        team_matches=[dice.match(key) for key in dice.some(keys, 0.9) if key["tournament_id"] != 16],
+        team_matches=matches,
         tournament_settings=[
             dict(tournament_id=t, scoring_mode=mode, boardspersegment=boards, title=dice.choice(TEXTS))
-            for t, rows in SETTINGS.items()
+            for t, rows in (SETTINGS | CLOSE_CONTESTS).items()
             for mode, boards in rows
         ],
         tabvp=[
@@ -137,6 +145,6 @@ class _Dice(random.Random):
             fields = [self.choice(FIELDS if self.random() < 0.15 else "12") for _ in range(7)]
             return ",".join(fields) + self.choice(LINE_ENDS)
 
-        text = self.choice(["", "﻿", "﻿﻿"]) + "".join(line() for _ in range(self.randrange(12)))
+        text = self.choice(["", "\ufeff", "\ufeff\ufeff"]) + "".join(line() for _ in range(self.randrange(12)))
         body = self.choice([text, text, text, text[:-4], None])
         return dict(upload_id=upload_id, tournament_id=self.choice([1, 2, 99]), uploaded_at=self.time(), body=body)

@@ -76,11 +76,13 @@ def write_archive(root: Path, **tables: Iterable[Row]) -> str:
 
 
 def add_rows(root: Path, **tables: Iterable[Row]) -> str:
-    """Add one more file to each of the given tables of an archive."""
+    """Add one more file to each of the given tables of an archive. A running stream sees it only when whole."""
     for name, rows in tables.items():
         folder = root / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow_table(name, rows), folder / f"{len(list(folder.iterdir())):04d}.parquet")
+        pending = folder / ".pending"
+        pq.write_table(_arrow_table(name, rows), pending)
+        pending.rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
     return str(root)
 
 

@@ -1,21 +1,13 @@
 """Every job with an exact result returns what its plain SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from teamscore.cli import JOBS
-from teamscore.crosscheck import statement
-from tests.support.compare import assert_same_rows, query
-
-STREAM_STATEMENTS = {
-    "ledger_stream": "accumulate_ledger",
-    "rescore_stream": "live_matches",
-    "live_results_stream": "live_results",
-    "live_standings_stream": "live_standings",
-    "overdue_rooms_stream": "overdue_rooms",
-    "entry_activity_stream": "entry_activity",
-}
+from teamscore.jobs import JOBS
+from tests.support.compare import assert_same_rows, expected_rows
 
-# These estimate, sample or learn, and have tests of their own.
+# These estimate, sample, learn or follow a rule of their own, and are tested in other ways.
 WITHOUT_STATEMENT = {
     "active_team_counts",
     "amendment_risk",
@@ -29,14 +21,34 @@ WITHOUT_STATEMENT = {
     "unusual_corrections",
 }
 
+# These take another path for groups that are too large for one task.
+SPLITTING_GROUPS = [
+    "break_ties",
+    "ledger_history",
+    "match_timeline",
+    "penalty_impact",
+    "score_versions",
+    "standings_by_round",
+    "team_season_totals",
+    "uncaptured_corrections",
+]
+
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_STATEMENT))
-@pytest.mark.parametrize("fixture", ["messy_archive", "sample_archive", "empty_archive"])
-def test_job_agrees_with_its_statement(spark, request, fixture, name):
-    archive = request.getfixturevalue(fixture)
-    expected = query(archive, statement(STREAM_STATEMENTS.get(name, name)))
-    assert expected.num_rows or fixture == "empty_archive"
-    assert_same_rows(JOBS[name](spark, archive), expected)
+def test_job_agrees_with_its_statement(spark, subtests, sample_archive, messy_archive, empty_archive, name):
+    archives = [sample_archive, messy_archive, empty_archive]
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda archive: JOBS[name](spark, archive).toArrow(), archives)
+        for archive, result in zip(archives, results, strict=True):
+            with subtests.test(archive=archive):
+                assert_same_rows(result, expected_rows(archive, name))
+                assert result.num_rows or archive == empty_archive
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("name", SPLITTING_GROUPS)
+def test_splitting_large_groups_changes_no_result(spark, messy_archive, name):
+    assert_same_rows(JOBS[name](spark, messy_archive), expected_rows(messy_archive, name))
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT))
