@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import chain, count
 from types import SimpleNamespace
 
 from pyspark import inheritable_thread_target
@@ -89,11 +87,6 @@ def load_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
     return Tables(**{name: table.result() for name, table in loading.items()})
 
 
-def reloading_tables(spark: SparkSession, source: Source, *names: str) -> Iterator[Tables]:
-    """The named tables for each batch of a stream: checked at once, then listed anew to see added files."""
-    return chain([load_tables(spark, source, *names)], (load_tables(spark, source, *names) for _ in count()))
-
-
 def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a log table as a stream. If it is a folder, files that are added later are picked up."""
     archive = _as_archive(source)

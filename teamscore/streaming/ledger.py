@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teamscore.operators.ledger import manual_edits, usable_ledger
 from teamscore.plans.published import LEDGER, update_ledger
-from teamscore.sources.archive import Source, load_table, reloading_tables, stream_table
+from teamscore.sources.archive import Source, load_table, stream_table
 from teamscore.sources.snapshots import Draft
-from teamscore.streaming.runner import CATCH_UP, Pace, run_stream
+from teamscore.streaming.runner import CATCH_UP, Pace, run_stream, static_tables
 
 
 def ledger_stream(spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -17,11 +17,11 @@ def ledger_stream(spark: SparkSession, source: Source, out: str | None = None, p
     This is the ledger that the batch jobs keep in the same output folder, so either can take over from
     the other. It knows which changes it includes: one that is delivered or replayed again adds nothing.
     """
-    static = reloading_tables(spark, source, "opening_ledger", "tournament_settings")
+    static = static_tables(spark, source, pace, "opening_ledger", "tournament_settings")
     edits = manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
 
     def update(draft: Draft, changes: DataFrame) -> None:
-        update_ledger(draft, next(static), changes)
+        update_ledger(draft, static(), changes)
 
     ledger = run_stream(LEDGER, edits, update, out, pace).read(LEDGER)
     return usable_ledger(ledger, load_table(spark, source, "tournament_settings"))

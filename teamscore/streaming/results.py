@@ -18,10 +18,10 @@ from teamscore.operators.standings import credits_for, sum_credits
 from teamscore.plans.published import LEDGER, update_ledger
 from teamscore.skew.joins import restrict
 from teamscore.skew.ranking import with_places
-from teamscore.sources.archive import Source, Tables, reloading_tables, stream_table
+from teamscore.sources.archive import Source, Tables, stream_table
 from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.snapshots import Draft
-from teamscore.streaming.runner import CATCH_UP, Pace, run_stream
+from teamscore.streaming.runner import CATCH_UP, Pace, run_stream, static_tables
 
 STATIC_TABLES = ("team_matches", "tournament_settings", "opening_ledger")
 
@@ -36,10 +36,10 @@ CREDITED_RESULTS = "credited_results"
 
 def rescore_stream(spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the victory points and corrections of matches current from the score feed."""
-    static = reloading_tables(spark, source, *STATIC_TABLES)
+    static = static_tables(spark, source, pace, *STATIC_TABLES)
 
     def update(draft: Draft, events: DataFrame) -> None:
-        tables, touched = next(static), Touched(events)
+        tables, touched = static(), Touched(events)
         scores = touched.merge_scores(draft, events)
         matches = scores.groupBy(MATCH).agg(F.max("seq").alias("last_seq"))
         rescored = rescore(touched.ruled(tables, matches), scores, touched.ranges.narrow(tables.opening_ledger))
@@ -56,13 +56,13 @@ def live_results_stream(
     The two streams run as one query with one checkpoint, so a penalty shows without waiting for the
     next score and both resume from the same point.
     """
-    static = reloading_tables(spark, source, *STATIC_TABLES)
+    static = static_tables(spark, source, pace, *STATIC_TABLES)
     edits = manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
     both = _events(spark, source, pace).unionByName(edits, allowMissingColumns=True)
     is_event = F.isnotnull("room")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        tables, touched = next(static), Touched(batch)
+        tables, touched = static(), Touched(batch)
         scores = draft.alongside(touched.merge_scores, draft, batch.where(is_event).select(EVENT_COLUMNS))
         update_ledger(draft, tables, batch.where(~is_event))
         ruled = touched.ruled(tables, touched.matches)
@@ -81,10 +81,10 @@ def live_standings_stream(
     Only matches with a paired board count. What a touched match gave its teams before is taken back and
     its new result is credited, so the other matches of a long league are not read again.
     """
-    static = reloading_tables(spark, source, *STATIC_TABLES)
+    static = static_tables(spark, source, pace, *STATIC_TABLES)
 
     def update(draft: Draft, events: DataFrame) -> None:
-        tables, touched = next(static), Touched(events)
+        tables, touched = static(), Touched(events)
         scores = draft.alongside(touched.merge_scores, draft, events)
         outdated = touched.stored(draft, CREDITED_RESULTS) if draft.has(CREDITED_RESULTS) else None
         ruled, ledger = touched.ruled(tables, touched.matches), touched.ranges.narrow(tables.opening_ledger)

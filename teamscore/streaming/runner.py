@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from teamscore.sources.archive import Source, Tables, load_tables
 from teamscore.sources.scratch import scratch_folder, short_lived_scratch
 from teamscore.sources.snapshots import Draft, Snapshot, publishing
 
@@ -36,6 +37,15 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def static_tables(spark: SparkSession, source: Source, pace: Pace, *names: str) -> Callable[[], Tables]:
+    """Check the tables that a stream joins to, and return a function that gives them for each batch.
+
+    A stream that keeps running lists them anew every time, to see the tournaments and matches added since.
+    """
+    at_start = load_tables(spark, source, *names)
+    return lambda: load_tables(spark, source, *names) if pace.every else at_start
+
+
 def run_stream(
     name: str, stream: DataFrame, update: Callable[[Draft, DataFrame], None], out: str | None, pace: Pace
 ) -> Snapshot:
