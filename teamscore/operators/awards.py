@@ -16,12 +16,13 @@ from teamscore.functions.parsing import parse_award
 from teamscore.functions.points import add_points, sum_points
 from teamscore.functions.scoring import BAM, CLOSED_ROOM, COUNTED_SEGMENT, OPEN_ROOM, POINTS_PER_BOARD
 from teamscore.keys import BOARD, MATCH, SLOT
-from teamscore.operators.boards import in_room, recorded_scores
+from teamscore.operators.boards import complete_boards, in_room, recorded_scores
 from teamscore.operators.feed import replace_slots
-from teamscore.operators.matches import match_result, rescore, ruled_matches
+from teamscore.operators.matches import match_result, rescore_boards, ruled_matches
 from teamscore.operators.settings import with_segment_size
 from teamscore.operators.uploads import BAD_VALUE, KEY_FIELDS, field_text, last_on_paper
-from teamscore.skew.joins import restrict
+from teamscore.skew.groups import join_stored
+from teamscore.skew.joins import exclude, restrict
 from teamscore.sources.scratch import materialize
 
 
@@ -66,18 +67,16 @@ def results_with_awards(
         F.count("*").alias("awarded_boards"), *(sum_points(side).alias(side) for side in ("h_awarded", "v_awarded"))
     )
 
-    def affected(rows: DataFrame) -> DataFrame:
-        return restrict(rows, awards, MATCH)
+    stored = materialize(join_stored(scores.select(*SLOT, "score"), awards, MATCH, "left_semi"))
+    corrected = replace_slots(stored, restrict(entries.select(*SLOT, "score"), awards, MATCH))
+    played = exclude(complete_boards(corrected), boards, BOARD)
+    flat = boards.select(*BOARD, F.lit(0).alias("open_score"), F.lit(0).alias("closed_score"))
 
-    corrected = replace_slots(affected(scores.select(*SLOT, "score")), affected(entries.select(*SLOT, "score")))
-    played = materialize(corrected.join(boards, BOARD, "left_anti"))
-    flat = boards.select(*BOARD, F.explode(F.lit([OPEN_ROOM, CLOSED_ROOM])).alias("room"), F.lit(0).alias("score"))
-
-    ruled = ruled_matches(affected(matches), settings)
-    without = match_result(rescore(ruled, played, ledger)).select(
+    ruled = ruled_matches(restrict(matches, awards, MATCH), settings)
+    without = match_result(rescore_boards(ruled, played, ledger)).select(
         *MATCH, "paired_boards", F.col("h_vp").alias("h_vp_without"), F.col("v_vp").alias("v_vp_without")
     )
-    tied = match_result(rescore(ruled, played.unionByName(flat), ledger)).drop("paired_boards")
+    tied = match_result(rescore_boards(ruled, played.unionByName(flat), ledger)).drop("paired_boards")
     tie_points = F.col("awarded_boards")
     return (
         tied.join(without, MATCH)

@@ -9,6 +9,7 @@ from teamscore.keys import MATCH, SLOT
 from teamscore.operators.boards import aggregate_boards, counted_segment, pair_rooms, recorded_scores
 from teamscore.operators.settings import with_segment_size
 from teamscore.operators.uploads import VALUE_FIELDS, last_on_paper
+from teamscore.skew.groups import join_stored
 from teamscore.skew.joins import exclude, restrict
 from teamscore.sources.scratch import materialize
 
@@ -23,8 +24,8 @@ def latest_scores(events: DataFrame, **further_measures: tuple) -> DataFrame:
 
 
 def replace_slots(scores: DataFrame, newer: DataFrame) -> DataFrame:
-    """The scores with all rows of each slot in ``newer`` replaced by that slot's one row there."""
-    return newer.unionByName(exclude(scores, newer, SLOT), allowMissingColumns=True)
+    """Stored scores with all rows of each slot in ``newer`` replaced by that slot's one row there."""
+    return newer.unionByName(join_stored(scores, newer, SLOT, "left_anti"), allowMissingColumns=True)
 
 
 def merge_events(scores: DataFrame, events: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def consolidate_scores(scores: DataFrame, events: DataFrame, lines: DataFrame) -
     """
     on_paper = materialize(last_on_paper(recorded_scores(lines), VALUE_FIELDS)).withColumn("source", F.lit("paper"))
     from_feed = latest_scores(events).drop("seq").withColumn("source", F.lit("feed"))
-    return replace_slots(scores.withColumn("source", F.lit("stored")), materialize(replace_slots(from_feed, on_paper)))
+    newer = materialize(on_paper.unionByName(exclude(from_feed, on_paper, SLOT)))
+    return replace_slots(scores.withColumn("source", F.lit("stored")), newer)
 
 
 def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
@@ -67,9 +69,11 @@ def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
     )
     findings = materialize(restrict(disagreeing, events.select(MATCH).distinct(), MATCH))
     listed = (
-        restrict(scores, findings, SLOT)
+        join_stored(scores, findings, SLOT, "left_semi")
+        .groupBy(*SLOT, "score")
+        .agg(F.array_repeat("score", F.count("*").cast("int")).alias("copies"))
         .groupBy(SLOT)
-        .agg(F.sort_array(F.collect_list("score")).alias("listed"))
+        .agg(F.flatten(F.sort_array(F.collect_list("copies"))).alias("listed"))
     )
     stored_scores = F.coalesce("listed", F.array().cast("array<int>"))
     return findings.join(listed, SLOT, "left").select(

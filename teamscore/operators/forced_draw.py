@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from teamscore.functions.scoring import IMP, draw_points
 from teamscore.keys import TOURNAMENT
 from teamscore.operators.settings import usable_settings
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.groups import join_stored
 
 _DRAW = "_draw_points"
 
@@ -37,4 +37,4 @@ def _with_draw_points(rows: DataFrame, settings: DataFrame, how: str) -> DataFra
         .where(F.col("scoring_mode") == IMP)
         .select(*TOURNAMENT, draw_points(F.col("boardspersegment")).alias(_DRAW))
     )
-    return join_lookup(rows, draws, TOURNAMENT, how)
+    return join_stored(rows, draws, TOURNAMENT, how)

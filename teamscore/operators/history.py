@@ -11,10 +11,11 @@ from teamscore.functions.scoring import CLOSED_ROOM, OPEN_ROOM, Tally
 from teamscore.keys import BOARD, MATCH, SLOT
 from teamscore.operators.boards import counted_segment
 from teamscore.operators.feed import latest_scores
-from teamscore.operators.ledger import full_ledger, manual_edits, with_deltas
+from teamscore.operators.ledger import full_ledger, ledger_entries
 from teamscore.operators.matches import match_result, rescore, ruled_matches
 from teamscore.operators.settings import with_segment_size
 from teamscore.skew.histories import replay, with_next, with_previous, with_running_sums
+from teamscore.sources.scratch import materialize
 
 
 def score_versions(events: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def score_versions(events: DataFrame) -> DataFrame:
             )
         )
 
-    return replay(events.select(*SLOT, "seq", "score", "entered_at"), MATCH, versions)
+    return replay(events.select(*SLOT, "seq", "score", "entered_at"), SLOT, versions)
 
 
 def match_timeline(events: DataFrame, settings: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def ledger_history(opening: DataFrame, changes: DataFrame, settings: DataFrame)
             balance("v"),
         )
 
-    return replay(with_deltas(manual_edits(changes), settings), MATCH, statement)
+    return replay(materialize(ledger_entries(changes, settings)), MATCH, statement, unique=True)
 
 
 def uncaptured_corrections(opening: DataFrame, changes: DataFrame, matches: DataFrame) -> DataFrame:

@@ -54,18 +54,14 @@ def manual_edits(changes: DataFrame) -> DataFrame:
     return manual_changes(changes).select("seq", *MATCH, "changed_at", "suppressed", *values)
 
 
-def with_deltas(edits: DataFrame, settings: DataFrame) -> DataFrame:
-    """The edits of usable tournaments, with ``h_delta`` and ``v_delta`` by their tournament's mode."""
+def ledger_entries(changes: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each manual change of a usable tournament once, with ``h_delta`` and ``v_delta`` by the tournament's mode."""
     is_bam = F.col("scoring_mode") == BAM
     deltas = [F.when(is_bam, bam_delta(side)).otherwise(imp_delta(side)).alias(f"{side}_delta") for side in "hv"]
+    edits = manual_edits(changes).dropDuplicates(["seq"])
     return with_segment_size(edits, settings).select("seq", *MATCH, "changed_at", *deltas)
 
 
-def ledger_entries(changes: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each manual change of a usable tournament once, with its deltas."""
-    return with_deltas(manual_edits(changes).dropDuplicates(["seq"]), settings)
-
-
 def opening_amounts(opening: DataFrame) -> DataFrame:
     """The opening ledger as ledger rows."""
     return opening.select(*MATCH, "h_adj", "v_adj", F.lit(0).cast("long").alias("manual_changes"))

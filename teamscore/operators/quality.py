@@ -1,7 +1,5 @@
 """What a rescore would silently leave out, count although it is odd, or has not seen yet."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,9 @@ from teamscore.functions.scoring import CLOSED_ROOM, COUNTED_SEGMENT, OPEN_ROOM
 from teamscore.keys import BOARD, MATCH, ROUND, SLOT, TOURNAMENT
 from teamscore.operators.boards import aggregate_boards, counted_segment, in_room, pair_rooms, recorded_scores
 from teamscore.operators.settings import with_segment_size
+from teamscore.skew.groups import join_stored
 from teamscore.skew.joins import exclude, join_lookup
+from teamscore.sources.scratch import materialize
 
 # Table results are multiples of 10, and none is larger than 13 redoubled vulnerable undertricks.
 SCORE_STEP = 10
@@ -45,7 +45,7 @@ def unpaired_boards(scores: DataFrame) -> DataFrame:
 
 def unpaired_scores(scores: DataFrame, unpaired: DataFrame) -> DataFrame:
     """The score rows of unpaired boards, each with its board's ``reason``."""
-    return join_lookup(scores, unpaired.select(*BOARD, "reason"), BOARD)
+    return join_stored(scores.drop("reason"), unpaired.select(*BOARD, "reason"), BOARD)
 
 
 def irregular_scores(scores: DataFrame) -> DataFrame:
@@ -58,33 +58,36 @@ def irregular_scores(scores: DataFrame) -> DataFrame:
     }
     flagged = recorded_scores(scores).select(*SLOT, "score", "mecz").withColumns(flags).where(F.greatest(*flags))
     counted = pair_rooms(scores).select(*BOARD, F.lit(True).alias("counted"))
-    return join_lookup(flagged, counted, BOARD, "left").fillna({"counted": False})
+    return join_stored(flagged, counted, BOARD, "left").fillna({"counted": False})
 
 
 def orphan_matches(
     matches: DataFrame, scores: DataFrame, events: DataFrame, changes: DataFrame, ledger: DataFrame
 ) -> DataFrame:
     """The match keys that other tables mention but ``matches`` lacks, with what is filed under them."""
-    mentions = [
-        scores.groupBy(MATCH).agg(F.count("*").alias("score_rows")),
-        events.select(*MATCH, F.col("seq").alias("event_seq")),
-        changes.select(*MATCH, F.col("seq").alias("change_seq")),
-        ledger.select(*MATCH, F.lit(True).alias("in_ledger")),
-    ]
-    orphans = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), mentions)
-        .transform(exclude, matches.select(MATCH), MATCH)
+    logged = events.select(*MATCH, F.col("seq").alias("event_seq")).unionByName(
+        changes.select(*MATCH, F.col("seq").alias("change_seq")), allowMissingColumns=True
+    )
+    mentioned = (
+        scores.select(*MATCH, F.lit(True).alias("in_scores"))
+        .unionByName(ledger.select(*MATCH, F.lit(True).alias("in_ledger")), allowMissingColumns=True)
+        .unionByName(logged.select(MATCH), allowMissingColumns=True)
+        .groupBy(MATCH)
+        .agg(F.count("in_scores").alias("score_rows"), (F.count("in_ledger") > 0).alias("in_ledger"))
+    )
+    orphans = materialize(exclude(mentioned, matches, MATCH))
+    counts = (
+        join_stored(logged, orphans, MATCH, "left_semi")
         .distinct()
         .groupBy(MATCH)
-        .agg(
-            or_zero(F.sum("score_rows")).alias("score_rows"),
-            F.count("event_seq").alias("event_count"),
-            F.count("change_seq").alias("change_count"),
-            (F.count("in_ledger") > 0).alias("in_ledger"),
-        )
+        .agg(F.count("event_seq").alias("event_count"), F.count("change_seq").alias("change_count"))
     )
     known = matches.select(*TOURNAMENT, F.lit(True).alias("tournament_known")).distinct()
-    return join_lookup(orphans, known, TOURNAMENT, "left").fillna({"tournament_known": False})
+    return (
+        join_lookup(orphans.join(counts, MATCH, "left"), known, TOURNAMENT, "left")
+        .fillna({"event_count": 0, "change_count": 0, "tournament_known": False})
+        .select(*MATCH, "score_rows", "event_count", "change_count", "in_ledger", "tournament_known")
+    )
 
 
 def schedule_conflicts(matches: DataFrame, teams: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def pending_rescores(changes: DataFrame, events: DataFrame, uploads: DataFrame)
         allowMissingColumns=True,
     )
     return (
-        join_lookup(arrivals, rescores, TOURNAMENT, "left")
+        join_stored(arrivals, rescores, TOURNAMENT, "left")
         .where(F.isnull("last_rescore_at") | (F.col("arrived_at") > F.col("last_rescore_at")))
         .distinct()
         .groupBy(*TOURNAMENT, "last_rescore_at")

@@ -10,6 +10,7 @@ from teamscore.operators.boards import complete_boards
 from teamscore.operators.matches import match_result, rescore_boards, ruled_matches
 from teamscore.operators.quality import unpaired_boards
 from teamscore.operators.settings import only_mode, rejected_tournaments, scale_counts, usable_settings
+from teamscore.skew.groups import join_stored
 from teamscore.skew.joins import join_lookup, restrict
 from teamscore.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def suggest_settings(settings: DataFrame, matches: DataFrame, scores: DataFrame)
     )
     lengths = materialize(
         rejected.join(stated, TOURNAMENT, "left")
-        .join(_commonest_lengths(restrict(scores, rejected, TOURNAMENT)), TOURNAMENT, "left")
+        .join(_commonest_lengths(join_stored(scores, rejected, TOURNAMENT, "left_semi")), TOURNAMENT, "left")
         .withColumn("boardspersegment", F.coalesce("stated_length", "played_length"))
     )
 
@@ -67,7 +68,7 @@ def repaired_results(matches: DataFrame, scores: DataFrame, settings: DataFrame,
     """The result of each match that lost boards to equal copies of a score, beside its result with them back."""
     repairable = materialize(unpaired_boards(scores).where("repairable").select(BOARD))
     affected = repairable.groupBy(MATCH).agg(F.count("*").alias("repaired_boards"))
-    rows = materialize(restrict(scores.select(*SLOT, "score"), affected, MATCH))
+    rows = materialize(join_stored(scores.select(*SLOT, "score"), affected, MATCH, "left_semi"))
     boards = complete_boards(rows)
     mended = complete_boards(restrict(rows.distinct(), repairable, BOARD))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from teamscore.keys import BOARD, TOURNAMENT
 from teamscore.operators.boards import pair_rooms
-from teamscore.skew.groups import split_by_size
+from teamscore.skew.groups import find_large_groups
 
 
 def audit_sample(scores: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
@@ -18,12 +18,13 @@ def audit_sample(scores: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
         raise ValueError("one_in must be at least 1")
     to_draw = F.ceil(F.col("population") / one_in)
     tickets = pair_rooms(scores).withColumn("ticket", F.xxhash64(F.lit(seed), *BOARD))
-    tournaments = split_by_size(tickets, TOURNAMENT, bounded_by=scores)
-
-    whole = Window.partitionBy(TOURNAMENT)
-    queue = tournaments.ordinary.withColumns({"population": F.count("*").over(whole), "turn": _turn(TOURNAMENT)})
-    if tournaments.large_rows:
-        queue = queue.unionByName(_front_of_queue(tournaments.large, tournaments.large_rows, to_draw))
+    in_queue = {"population": F.count("*").over(Window.partitionBy(TOURNAMENT)), "turn": _turn(TOURNAMENT)}
+    large = find_large_groups(scores, TOURNAMENT)
+    if large is None:
+        queue = tickets.withColumns(in_queue)
+    else:
+        front = _front_of_queue(large.inside(tickets), large.rows, to_draw)
+        queue = large.outside(tickets).withColumns(in_queue).unionByName(front)
     return queue.where(F.col("turn") <= to_draw).select(*BOARD, "open_score", "closed_score", "population")
 
 

@@ -27,6 +27,7 @@ from teamscore.plans.published import (
     publish_results,
     update_ledger,
 )
+from teamscore.skew.groups import join_stored
 from teamscore.skew.joins import restrict
 from teamscore.sources.archive import Source, Tables, load_tables
 from teamscore.sources.pruning import KeyRanges
@@ -103,12 +104,12 @@ def rescore_incremental(
         ranges = KeyRanges(touched, ROUND)
 
         def of_touched(table: DataFrame) -> DataFrame:
-            return restrict(ranges.narrow(table), touched, MATCH)
+            return join_stored(ranges.narrow(table), touched, MATCH, "left_semi")
 
         stored = materialize(of_touched(tables.scores.select(*SLOT, "score")))
         current = replace_slots(stored, latest_scores(of_touched(tables.score_events)))
         boards = draft.alongside(publish_boards, draft, complete_boards(current), touched)
-        ruled = ruled_matches(of_touched(tables.team_matches), settings)
+        ruled = ruled_matches(restrict(ranges.narrow(tables.team_matches), touched, MATCH), settings)
         without_feed = matches.rescore(ruled, stored, ledger)
         draft.alongside(publish_audit, draft, boards.result(), settings, touched)
         results = publish_results(draft, matches.rescore_boards(ruled, boards.result(), ledger), keep_others=True)

@@ -1,24 +1,46 @@
 """Telling the groups that one task can take from those that it cannot."""
 
-from typing import NamedTuple
+from __future__ import annotations
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamscore.skew.joins import exclude, restrict
+from teamscore.skew.joins import exclude, join_lookup, restrict
 from teamscore.sources.scratch import materialize_measuring
 
-# The session setting for the most rows of one group that are sorted by a single task.
+# The session setting for about the most rows of one group that are left to a single task.
 GROUP_ROWS_SETTING = "spark.teamscore.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
+# Sizes are estimated from this many rows of a group at the limit. The odds of missing a group of twice
+# that size are below one in a trillion.
+PROBES_PER_GROUP = 100
+
+# Tables with one row per large group are broadcast up to this many rows, and shuffled beyond.
+MOST_BROADCAST_KEYS = 100_000
+
+
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups of a table that are too large for one task: their ``keys``, number and estimated ``rows``."""
+
+    keys: DataFrame
+    count: int
+    rows: int
 
-class Groups(NamedTuple):
-    """The rows of a table by the size of their group. ``large`` has at most ``large_rows`` rows."""
+    def outside(self, table: DataFrame) -> DataFrame:
+        """The rows of all other groups."""
+        return exclude(table, self.to_every_task(self.keys), self.keys.columns)
 
-    ordinary: DataFrame
-    large: DataFrame
-    large_rows: int
+    def inside(self, table: DataFrame) -> DataFrame:
+        """The rows of the large groups."""
+        return restrict(table, self.to_every_task(self.keys), self.keys.columns)
+
+    def to_every_task(self, lookup: DataFrame) -> DataFrame:
+        """Broadcast a table with at most one row per large group, if there are few enough."""
+        return F.broadcast(lookup) if self.count <= MOST_BROADCAST_KEYS else lookup
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -26,16 +48,30 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def split_by_size(rows: DataFrame, key: list[str], bounded_by: DataFrame | None = None) -> Groups:
-    """Measure the groups with an aggregation that reads only their key, and set the large ones apart.
+def find_large_groups(rows: DataFrame, key: list[str]) -> LargeGroups | None:
+    """The large groups, if there are any, from a scan of the key columns that shuffles next to nothing.
+
+    The estimate only decides which way the rows of a group take. No result depends on it.
+    """
+    limit = group_rows(rows.sparkSession)
+    share = min(PROBES_PER_GROUP / limit, 1.0)
+    large = rows.select(key).sample(share, seed=0).groupBy(key).count().where(F.col("count") > limit * share)
+    if large.isEmpty():
+        return None
+    large, measured = materialize_measuring(large, groups=F.count("*"), probes=F.sum("count"))
+    if not measured["groups"]:
+        return None
+    return LargeGroups(large.select(key), measured["groups"], round(measured["probes"] / share))
+
+
+def join_stored(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Like :func:`join_lookup`, for the rows of a stored table, among which may be any number of copies.
 
-    Where ``rows`` is costly to compute, ``bounded_by`` is measured in its place: a cheaper table that
-    has at least as many rows for every key.
+    Adaptive execution overlooks copies, because it goes by bytes and they compress to almost nothing.
+    Large groups are therefore not shuffled at all: their few rows of the lookup are sent to them.
     """
-    sizes = (rows if bounded_by is None else bounded_by).groupBy(key).count()
-    large_keys, measured = materialize_measuring(
-        sizes.where(F.col("count") > group_rows(rows.sparkSession)), rows=F.sum("count")
-    )
-    if not measured["rows"]:
-        return Groups(rows, rows.where("false"), 0)
-    return Groups(exclude(rows, large_keys, key), restrict(rows, large_keys, key), measured["rows"])
+    large = find_large_groups(rows, key)
+    if large is None:
+        return join_lookup(rows, lookup, key, how)
+    in_place = join_lookup(large.inside(rows), large.to_every_task(large.inside(lookup)), key, how)
+    return join_lookup(large.outside(rows), lookup, key, how).unionByName(in_place)

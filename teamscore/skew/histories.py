@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from teamscore.skew.groups import group_rows, split_by_size
+from teamscore.skew.groups import find_large_groups, group_rows
 from teamscore.sources.scratch import materialize
 
 # Beyond this many stretches they grow longer instead, so that the summaries of a history fit one task.
@@ -34,14 +34,14 @@ def replay(log: DataFrame, key: list[str], step: Callable[[DataFrame], DataFrame
     def each_once(rows: DataFrame) -> DataFrame:
         return rows if unique else rows.dropDuplicates([*key, "seq"])
 
-    histories = split_by_size(log, key)
-    replayed = step(each_once(histories.ordinary.repartition(*key)))
-    if not histories.large_rows:
-        return replayed
-    stretches = min(math.ceil(histories.large_rows / group_rows(log.sparkSession)), MAX_STRETCHES)
-    ranges = each_once(histories.large).repartitionByRange(stretches, *key, F.asc_nulls_last("seq"))
+    large = find_large_groups(log, key)
+    if large is None:
+        return step(each_once(log.repartition(*key)))
+    ordinary = each_once(large.outside(log).repartition(*key))
+    stretches = min(math.ceil(large.rows / group_rows(log.sparkSession)), MAX_STRETCHES)
+    ranges = each_once(large.inside(log)).repartitionByRange(stretches, *key, F.asc_nulls_last("seq"))
     stretched = materialize(ranges.withColumn(_STRETCH, F.spark_partition_id()))
-    return replayed.unionByName(step(stretched).drop(_STRETCH))
+    return step(ordinary).unionByName(step(stretched).drop(_STRETCH))
 
 
 def with_previous(rows: DataFrame, key: list[str], **columns: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from teamscore.skew.groups import split_by_size
+from teamscore.skew.groups import find_large_groups
 from teamscore.skew.histories import replay, with_running_sums
 from teamscore.skew.joins import join_lookup
 from teamscore.sources.scratch import materialize
@@ -15,17 +15,16 @@ def with_places(rows: DataFrame, group: list[str], **ranked_by: str) -> DataFram
     An ordinary group is ranked by a window. The rows of a large one are counted by value, and a running
     sum over those counts gives each value its place. Values must not be null.
     """
-    groups = split_by_size(materialize(rows), group)
+    rows = materialize(rows)
     in_group = Window.partitionBy(group)
-    ordinary = groups.ordinary.withColumns(
-        {place: F.rank().over(in_group.orderBy(F.desc(value))) for place, value in ranked_by.items()}
-    )
-    if not groups.large_rows:
-        return ordinary
-    large = groups.large
+    ranks = {place: F.rank().over(in_group.orderBy(F.desc(value))) for place, value in ranked_by.items()}
+    large = find_large_groups(rows, group)
+    if large is None:
+        return rows.withColumns(ranks)
+    placed = large.inside(rows)
     for place, value in ranked_by.items():
-        large = join_lookup(large, _places_of_values(groups.large, group, value, place), [*group, value])
-    return ordinary.unionByName(large)
+        placed = join_lookup(placed, _places_of_values(large.inside(rows), group, value, place), [*group, value])
+    return large.outside(rows).withColumns(ranks).unionByName(placed)
 
 
 def _places_of_values(rows: DataFrame, group: list[str], value: str, place: str) -> DataFrame:

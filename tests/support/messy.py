@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from itertools import product
 from pathlib import Path
 
+from teamscore.keys import SLOT
 from tests.support.rows import INT_MAX, INT_MIN, Row, played, write_archive
 
 SETTINGS = {
@@ -63,6 +64,9 @@ def write_messy_archive(root: Path, seed: int = 0) -> str:
     events = [row for key in fed for row in dice.events(key, scores)]
     changes = [dice.change(key) for key in keys for _ in range(dice.choice([0, 0, 1, 2, 6]))]
     matches = [dice.match(key) for key in dice.some(keys, 0.9) if key["tournament_id"] != 16]
+    # One slot with many equal copies, and one with a long history.
+    scores += [{name: events[0][name] for name in SLOT} | {"score": 15, "mecz": 1}] * 20
+    events += [{**events[-1], **dice.score()} for _ in range(40)]
     for tournament_id, rnd, tabl in product(CLOSE_CONTESTS, ROUNDS, TABLES):
         key = dict(tournament_id=tournament_id, rnd=rnd, tabl=tabl)
         matches.append(dice.match(key))

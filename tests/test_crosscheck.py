@@ -24,9 +24,17 @@ WITHOUT_STATEMENT = {
 # These take another path for groups that are too large for one task.
 SPLITTING_GROUPS = [
     "break_ties",
+    "consolidate_scores",
+    "exclude_scores",
+    "irregular_scores",
     "ledger_history",
     "match_timeline",
+    "merge_score_events",
+    "orphan_matches",
     "penalty_impact",
+    "pending_rescores",
+    "reconcile_score_feed",
+    "rescore_incremental",
     "score_versions",
     "standings_by_round",
     "team_season_totals",

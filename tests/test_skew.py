@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from teamscore.jobs import JOBS
 from teamscore.operators.boards import aggregate_boards
-from teamscore.skew.groups import split_by_size
+from teamscore.skew import groups
+from teamscore.skew.groups import find_large_groups, join_stored
 from teamscore.skew.histories import replay, with_next, with_previous, with_running_sums
 from teamscore.skew.joins import join_lookup
 from teamscore.skew.ranking import with_places
@@ -49,10 +50,31 @@ def log(spark, histories):
 
 @pytest.mark.usefixtures("tiny_tasks")
 def test_groups_above_the_limit_are_set_apart(log):
-    groups = split_by_size(log, ["key"])
-    assert values(groups.ordinary.groupBy("key").count()) == [(1, 1), (2, 5)]
-    assert values(groups.large.groupBy("key").count()) == [(3, 6), (4, 120)]
-    assert groups.large_rows == 126
+    large = find_large_groups(log, ["key"])
+    assert values(large.outside(log).groupBy("key").count()) == [(1, 1), (2, 5)]
+    assert values(large.inside(log).groupBy("key").count()) == [(3, 6), (4, 120)]
+    assert (large.count, large.rows) == (2, 126)
+
+
+def test_copies_that_make_up_a_third_of_a_table_never_meet_in_one_task(spark):
+    rows = spark.range(900_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key")
+    assert find_large_groups(rows.where("key > 0"), ["key"]) is None
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_stored(rows, spark.range(1_000).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+        copies_by_task = values(joined.where("key = 0").groupBy("task").count(), "count")
+    assert len(copies_by_task) == 8
+    assert sum(copies for (copies,) in copies_by_task) == rows.where("key = 0").count()
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("most_broadcast", [1, 2])
+def test_large_groups_are_joined_by_broadcast_only_while_they_are_few(log, monkeypatch, plan_of, how, most_broadcast):
+    monkeypatch.setattr(groups, "MOST_BROADCAST_KEYS", most_broadcast)
+    lookup = log.sparkSession.range(2, 4).selectExpr("id AS key", "-id AS value")
+    joined = join_stored(log, lookup, ["key"], how)
+    assert_same_rows(joined, log.join(lookup, "key", how))
+    assert ("Broadcast" in plan_of(joined)) == (most_broadcast == 2)
 
 
 @pytest.mark.usefixtures("tiny_tasks")
