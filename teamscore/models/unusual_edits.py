@@ -1,16 +1,14 @@
 """Ranking tournaments for review by how unusual their manual edits are.
 
-What is normal is learned from the archive itself: which amounts directors use, and how often each of
-three kinds of likely mistake occurs.
+What is normal is learned from the archive itself, and a tournament gets three scores against it.
 
-* ``cleared``: a correction was set to null.
-* ``oversized``: an amount is larger than all the points of the match.
-* ``rare``: hardly any other tournament uses the amount.
+* ``mistake_score``: it has more likely mistakes than the other tournaments. A correction was ``cleared``
+  to null, an amount is ``oversized``, more than all the points of the match, or it is ``rare`` elsewhere.
+* ``dispute_score``: one of its matches was edited far more often than directors usually return to one.
+* ``favour_score``: its edits go one team's way more often than a coin would have it.
 
-A tournament's ``mistake_score`` is the evidence that it makes these mistakes more often than the others
-do. Its ``favour_score`` is the evidence that edits go one team's way more often than a coin would have
-it, less an allowance for having looked at all its teams. Both are log-likelihood ratios, so they can be
-added, and a large tournament does not stand out by its size alone.
+The scores are logarithms of odds, so they add up to the ``review_score``. Each allows for the number of
+amounts, matches or teams looked at, so a large tournament does not stand out by its size alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,29 +24,25 @@ from teamscore.skew.ranking import with_places
 from teamscore.sources.scratch import materialize, materialize_measuring
 
 MISTAKES = ["cleared", "oversized", "rare"]
+FINDINGS = {"mistake_score": "likely_mistakes", "dispute_score": "disputed_match", "favour_score": "favours_team"}
 
 # An amount is rare if it makes up less than this share of the amounts in all other tournaments.
 RARE_SHARE = 0.002
-# Evidence of this many nats, odds of about 150 to 1, earns a finding.
+# A score of this much, odds of about 150 to 1, earns a finding.
 FINDING_SCORE = 5.0
 
 
 def rank_for_review(changes: DataFrame, matches: DataFrame, settings: DataFrame) -> DataFrame:
     """One row per tournament in which a manual edit changed a correction; ``review_rank`` 1 is the oddest."""
-    amounts, measured = materialize_measuring(_edited_amounts(changes), amounts=F.count("*"))
-    mistakes = _mistake_evidence(amounts, measured["amounts"], settings)
-    favours = _favour_evidence(amounts, matches)
-
-    mistake_score, favour_score = F.col("mistake_score"), F.col("favour_score")
-    finding = (
-        F.when(F.greatest(mistake_score, favour_score) < FINDING_SCORE, "none")
-        .when(mistake_score >= favour_score, "likely_mistakes")
-        .otherwise("favours_team")
-    )
+    edits = materialize(_effective_edits(changes))
+    highest = F.greatest(*FINDINGS, F.lit(FINDING_SCORE))
+    finding = F.coalesce(*(F.when(F.col(score) == highest, name) for score, name in FINDINGS.items()), F.lit("none"))
     scored = (
-        mistakes.join(favours, TOURNAMENT, "left")
-        .fillna({"favour_score": 0.0})
-        .withColumns({"review_score": F.round(mistake_score + favour_score, 2), "finding": finding})
+        _mistake_evidence(edits, settings)
+        .join(_dispute_evidence(edits), TOURNAMENT, "left")
+        .join(_favour_evidence(edits, matches), TOURNAMENT, "left")
+        .fillna(0.0, list(FINDINGS))
+        .withColumns({"review_score": F.round(sum(map(F.col, FINDINGS)), 2), "finding": finding})
     )
     as_one_group = scored.withColumn("archive", F.lit(0))
     return with_places(as_one_group, ["archive"], review_rank="review_score").select(*scored.columns, "review_rank")
@@ -61,32 +55,31 @@ def excess_evidence(hits: Column, trials: Column, expected_rate: Column) -> Colu
     return F.when(rate > expected_rate, hits * F.log(rate / expected_rate) + from_misses).otherwise(0.0)
 
 
-def _edited_amounts(changes: DataFrame) -> DataFrame:
-    """One row per side that a manual change altered, with its ``ticks``: null if it was cleared."""
+def _effective_edits(changes: DataFrame) -> DataFrame:
+    """Each manual change that altered a correction, once, with its ticks per side: null where it cleared one."""
 
-    def side(name: str, direction: int) -> Column:
-        altered = ~F.col(f"new_corr{name}").eqNullSafe(F.col(f"old_corr{name}"))
-        return F.struct(
-            F.lit(direction).alias("towards_home"), to_ticks(bam_delta(name)).alias("ticks"), altered.alias("altered")
-        )
+    def ticks(side: str) -> Column:
+        unaltered = F.col(f"new_corr{side}").eqNullSafe(F.col(f"old_corr{side}"))
+        return F.when(unaltered, 0).otherwise(to_ticks(bam_delta(side))).alias(f"{side}_ticks")
 
     return (
         manual_changes(changes)
-        .select("seq", *MATCH, F.inline(F.array(side("h", 1), side("v", -1))))
-        .where(F.col("altered") & ~F.col("ticks").eqNullSafe(0))
-        .drop("altered")
+        .select("seq", *MATCH, ticks("h"), ticks("v"))
+        .where(~(F.col("h_ticks").eqNullSafe(0) & F.col("v_ticks").eqNullSafe(0)))
         .distinct()
     )
 
 
-def _mistake_evidence(amounts: DataFrame, archive_amounts: int, settings: DataFrame) -> DataFrame:
-    """Each tournament's mistakes by kind, judged against the other tournaments only."""
-    uses = materialize(amounts.groupBy(*TOURNAMENT, F.abs("ticks").alias("size")).agg(F.count("*").alias("uses")))
-    by_size = uses.groupBy("size").agg(F.sum("uses").alias("archive_uses"))
-    by_tournament = with_segment_size(
-        uses.groupBy(TOURNAMENT).agg(F.sum("uses").alias("amounts")), settings, "left"
+def _mistake_evidence(edits: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each tournament's mistakes by kind. The same amount on both sides of an edit counts once."""
+    sizes = F.array_except(F.array(F.abs("h_ticks"), F.abs("v_ticks")), F.lit([0]))
+    uses, measured = materialize_measuring(
+        edits.withColumn("size", F.explode(sizes)).groupBy(*TOURNAMENT, "size").agg(F.count("*").alias("uses")),
+        amounts=or_zero(F.sum("uses")),
     )
-    amounts_elsewhere = archive_amounts - F.col("amounts")
+    by_size = uses.groupBy("size").agg(F.sum("uses").alias("archive_uses"))
+    by_tournament = with_segment_size(uses.groupBy(TOURNAMENT).agg(F.sum("uses").alias("amounts")), settings, "left")
+    amounts_elsewhere = measured["amounts"] - F.col("amounts")
     at_stake = F.col("boardspersegment").cast("long") * MATCH_POINTS_PER_BOARD
     kind = (
         F.when(F.isnull("size"), "cleared")
@@ -107,13 +100,31 @@ def _mistake_evidence(amounts: DataFrame, archive_amounts: int, settings: DataFr
     return counted.withColumn("mistake_score", F.round(sum(map(evidence, MISTAKES)), 2))
 
 
-def _favour_evidence(amounts: DataFrame, matches: DataFrame) -> DataFrame:
+def _dispute_evidence(edits: DataFrame) -> DataFrame:
+    """Each tournament's most edited match, against the archive's chance that one return to a match leads to another."""
+    returns = F.col("count") - 1
+    edited, measured = materialize_measuring(
+        edits.groupBy(MATCH).count(), returns=or_zero(F.sum(returns)), last_returns=F.count_if(returns > 0)
+    )
+    chance_of_another = (measured["returns"] - measured["last_returns"] + 1) / (measured["returns"] + 2)
+    candidate = F.struct("count", F.col("rnd").alias("disputed_rnd"), F.col("tabl").alias("disputed_tabl"))
+    score = F.round(-returns * F.log(F.lit(chance_of_another)) - F.log("matches"), 2).alias("dispute_score")
+    return (
+        edited.groupBy(TOURNAMENT)
+        .agg(F.max(candidate).alias("most"), F.count("*").alias("matches"))
+        .select(*TOURNAMENT, "matches", "most.*")
+        .select(*TOURNAMENT, "disputed_rnd", "disputed_tabl", F.col("count").alias("disputed_edits"), score)
+        .where(F.col("dispute_score") > 0)
+    )
+
+
+def _favour_evidence(edits: DataFrame, matches: DataFrame) -> DataFrame:
     """Each tournament's most favoured team. A match counts once, however often it was edited."""
     gain = F.col("gain")
     favoured = F.count_if(gain > 0)
     teams = (
-        amounts.groupBy(MATCH)
-        .agg(F.sum(F.col("towards_home") * F.col("ticks")).alias("net"))
+        edits.groupBy(MATCH)
+        .agg(F.sum(or_zero("h_ticks") - or_zero("v_ticks")).alias("net"))
         .where(F.col("net") != 0)
         .join(matches.select(*MATCH, "home_team_id", "visitor_team_id"), MATCH)
         .selectExpr("tournament_id", "stack(2, home_team_id, net, visitor_team_id, -net) AS (team_id, gain)")
@@ -126,11 +137,11 @@ def _favour_evidence(amounts: DataFrame, matches: DataFrame) -> DataFrame:
         )
     )
     candidate = F.struct("evidence", "favoured_points", "favoured_matches", F.col("team_id").alias("favoured_team_id"))
-    score = F.round(F.col("evidence") - F.log("teams"), 2)
+    score = F.round(F.col("evidence") - F.log("teams"), 2).alias("favour_score")
     return (
         teams.groupBy(TOURNAMENT)
         .agg(F.max(candidate).alias("best"), F.count("*").alias("teams"))
         .select(*TOURNAMENT, "teams", "best.*")
-        .where(score > 0)
-        .select(*TOURNAMENT, "favoured_team_id", "favoured_matches", "favoured_points", score.alias("favour_score"))
+        .select(*TOURNAMENT, "favoured_team_id", "favoured_matches", "favoured_points", score)
+        .where(F.col("favour_score") > 0)
     )

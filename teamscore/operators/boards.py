@@ -71,16 +71,16 @@ def aggregate_boards(
     )
 
 
-def complete_boards(scores: DataFrame) -> DataFrame:
+def complete_boards(scores: DataFrame, copies: Column | int = 1) -> DataFrame:
     """The boards with exactly two entered scores, with ``open_score`` and ``closed_score`` if they pair.
 
     Rows are counted, not rooms: a repeated row counts again. A complete board pairs if it has one score
-    in each room; otherwise both columns are null.
+    in each room; otherwise both columns are null. ``copies`` is how many rows each given row stands for.
     """
     boards = aggregate_boards(
         recorded_scores(scores),
         BOARD,
-        entered=(F.count, F.col("score")),
+        entered=(F.sum, F.lit(copies)),
         open_score=(F.max, in_room(OPEN_ROOM)),
         closed_score=(F.max, in_room(CLOSED_ROOM)),
     )

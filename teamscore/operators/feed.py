@@ -1,15 +1,15 @@
 """The feed from the table terminals, in which a higher ``seq`` amends a slot and a null withdraws it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teamscore.functions.points import or_zero
 from teamscore.functions.scoring import Tally
 from teamscore.keys import MATCH, SLOT
-from teamscore.operators.boards import aggregate_boards, counted_segment, pair_rooms, recorded_scores
+from teamscore.operators.boards import aggregate_boards, complete_boards, counted_segment, pair_rooms, recorded_scores
 from teamscore.operators.settings import with_segment_size
 from teamscore.operators.uploads import VALUE_FIELDS, last_on_paper
-from teamscore.skew.groups import join_stored
+from teamscore.skew.groups import find_large_groups, join_stored
 from teamscore.skew.joins import exclude, restrict
 from teamscore.sources.scratch import materialize
 
@@ -29,11 +29,18 @@ def replace_slots(scores: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def merge_events(scores: DataFrame, events: DataFrame) -> DataFrame:
-    """Upsert the feed into the scores. ``origin`` says whether a row was kept, updated or inserted."""
-    slots = latest_scores(_with_stored(events, scores, F.lit(True)), stored_rows=(F.count, F.col("stored")))
-    origin = F.when(F.col("stored_rows") > 0, "updated").otherwise("inserted")
-    from_feed = slots.where(F.isnotnull("seq")).select(*EVENT_COLUMNS, origin.alias("origin"))
-    return replace_slots(scores.withColumns({"seq": F.lit(None).cast("long"), "origin": F.lit("kept")}), from_feed)
+    """Upsert the feed into the scores. ``origin`` says whether a row was kept, updated or inserted.
+
+    Both tables are shuffled once, together. Only a slot with too many rows to sort is aggregated instead.
+    """
+    rows = events.select(EVENT_COLUMNS).unionByName(scores.drop("seq", "origin"), allowMissingColumns=True)
+    large = find_large_groups(rows, SLOT)
+    if large is None:
+        return _merge_sorted(rows)
+    slots = latest_scores(large.inside(rows), was_stored=(F.bool_or, F.isnull("seq")))
+    from_feed = slots.where(F.isnotnull("seq")).select(*EVENT_COLUMNS, _origin(F.col("was_stored")))
+    kept = exclude(large.inside(rows), large.to_every_task(from_feed), SLOT).select("*", _origin(F.lit(True)))
+    return _merge_sorted(large.outside(rows)).unionByName(kept).unionByName(from_feed, allowMissingColumns=True)
 
 
 def consolidate_scores(scores: DataFrame, events: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,12 +48,28 @@ def consolidate_scores(scores: DataFrame, events: DataFrame, lines: DataFrame) -
 
     An empty score on paper says nothing, whereas a null in the feed withdraws the stored score.
     """
-    on_paper = materialize(last_on_paper(recorded_scores(lines), VALUE_FIELDS)).withColumn("source", F.lit("paper"))
+    on_paper = last_on_paper(recorded_scores(materialize(lines)), VALUE_FIELDS).withColumn("source", F.lit("paper"))
     from_feed = latest_scores(events).drop("seq").withColumn("source", F.lit("feed"))
     newer = materialize(on_paper.unionByName(exclude(from_feed, on_paper, SLOT)))
     return replace_slots(scores.withColumn("source", F.lit("stored")), newer)
 
 
+def compare_slots(scores: DataFrame, events: DataFrame) -> DataFrame:
+    """Each slot's latest event, if any, beside its number of entered ``stored_rows`` and highest ``stored`` score."""
+    stored = F.col("stored")
+    rows = scores.select(*SLOT, F.col("score").alias("stored"))
+    rows = rows.unionByName(events.select(EVENT_COLUMNS), allowMissingColumns=True)
+    return latest_scores(rows, stored_rows=(F.count, stored), stored=(F.max, stored)).drop("mecz")
+
+
+def merged_boards(scores: DataFrame, events: DataFrame) -> DataFrame:
+    """The complete boards of the scores with the feed merged in, by aggregations alone."""
+    is_replaced = F.isnotnull("seq")
+    current = F.when(is_replaced, F.col("score")).otherwise(F.col("stored"))
+    copies = F.when(is_replaced, 1).otherwise(F.col("stored_rows"))
+    return complete_boards(compare_slots(scores, events).withColumn("score", current), copies)
+
+
 def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
     """The slots whose stored scores differ from the feed, in matches that use terminals.
 
@@ -54,9 +77,7 @@ def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
     """
     scores = recorded_scores(scores)
     stored, stored_rows = F.col("stored"), F.col("stored_rows")
-    slots = latest_scores(
-        _with_stored(events, scores, F.col("score")), stored_rows=(F.count, stored), stored=(F.max, stored)
-    )
+    slots = compare_slots(scores, events)
     finding = (
         F.when(stored_rows == 0, "not_stored")
         .when(F.isnull("seq"), "not_in_feed")
@@ -98,7 +119,14 @@ def overturned_matches(events: DataFrame, settings: DataFrame) -> DataFrame:
     return matches.select(*MATCH, *margins, "amended_slots").where(F.signum("first_margin") != F.signum("final_margin"))
 
 
-def _with_stored(events: DataFrame, scores: DataFrame, value: Column) -> DataFrame:
-    """The events, and each stored row as one without a ``seq`` that has the value in ``stored``."""
-    stored = scores.select(*SLOT, value.alias("stored"))
-    return events.select(EVENT_COLUMNS).unionByName(stored, allowMissingColumns=True)
+def _merge_sorted(rows: DataFrame) -> DataFrame:
+    """Each slot's latest event, or all its stored rows, those without a ``seq``, if it has none."""
+    latest_first = Window.partitionBy(SLOT).orderBy(F.desc_nulls_last("seq"))
+    slot = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stays = (F.row_number().over(latest_first) == 1) | F.isnull(F.max("seq").over(slot))
+    origin = _origin(was_stored=F.bool_or(F.isnull("seq")).over(slot))
+    return rows.select("*", origin, stays.alias("_stays")).where("_stays").drop("_stays")
+
+
+def _origin(was_stored: Column) -> Column:
+    return F.when(F.isnull("seq"), "kept").when(was_stored, "updated").otherwise("inserted").alias("origin")

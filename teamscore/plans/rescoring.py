@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from teamscore.functions.clock import instant
 from teamscore.functions.points import add_points, or_zero
 from teamscore.functions.scoring import BAM, IMP
-from teamscore.keys import MATCH, ROUND, SLOT, TOURNAMENT
+from teamscore.keys import MATCH, ROUND, TOURNAMENT
 from teamscore.operators import matches
 from teamscore.operators.boards import complete_boards
-from teamscore.operators.feed import latest_scores, replace_slots
+from teamscore.operators.feed import merged_boards
 from teamscore.operators.ledger import full_ledger, usable_ledger
 from teamscore.operators.matches import STORED_VALUES, ruled_matches
 from teamscore.operators.settings import only_mode, usable_settings
@@ -97,27 +97,25 @@ def rescore_incremental(
     the rescored matches, and whether the feed ``changed`` what the stored scores alone would give.
     """
     tables = load_tables(spark, source, *SCORING_TABLES, "score_events")
-    settings = tables.tournament_settings
+    settings, values = tables.tournament_settings, F.struct(*STORED_VALUES)
     with publishing(spark, out) as draft:
         ledger = open_ledger(draft, tables.opening_ledger)
-        touched = _newly_touched(draft, tables.score_events, since)
+        touched, touched_matches = _newly_touched(draft, tables.score_events, since)
         ranges = KeyRanges(touched, ROUND)
 
         def of_touched(table: DataFrame) -> DataFrame:
-            return join_stored(ranges.narrow(table), touched, MATCH, "left_semi")
+            return join_stored(ranges.narrow(table), touched, MATCH, "left_semi", touched_matches)
 
-        stored = materialize(of_touched(tables.scores.select(*SLOT, "score")))
-        current = replace_slots(stored, latest_scores(of_touched(tables.score_events)))
-        boards = draft.alongside(publish_boards, draft, complete_boards(current), touched)
-        ruled = ruled_matches(restrict(ranges.narrow(tables.team_matches), touched, MATCH), settings)
-        without_feed = matches.rescore(ruled, stored, ledger)
+        scores = of_touched(tables.scores)
+        boards = draft.alongside(publish_boards, draft, merged_boards(scores, of_touched(tables.score_events)), touched)
+        ruled = ruled_matches(of_touched(tables.team_matches), settings)
+        without_feed = matches.rescore(ruled, scores, ledger).select(*MATCH, values.alias("_without_feed"))
+        earlier = draft.alongside(materialize, without_feed)
         draft.alongside(publish_audit, draft, boards.result(), settings, touched)
         results = publish_results(draft, matches.rescore_boards(ruled, boards.result(), ledger), keep_others=True)
 
-    values = F.struct(*STORED_VALUES)
-    return results.join(without_feed.select(*MATCH, values.alias("_without_feed")), MATCH).select(
-        *MATCH, *STORED_VALUES, (~values.eqNullSafe(F.col("_without_feed"))).alias("changed")
-    )
+    changed = ~values.eqNullSafe(F.col("_without_feed"))
+    return results.join(earlier.result(), MATCH).select(*MATCH, *STORED_VALUES, changed.alias("changed"))
 
 
 def reapply_ledger(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
@@ -184,15 +182,15 @@ def _rescore_mode(spark: SparkSession, tables: Tables, out: str | None, mode: st
     return results.select(*MATCH, *STORED_VALUES)
 
 
-def _newly_touched(draft: Draft, events: DataFrame, since: datetime) -> DataFrame:
-    """The matches with an event from the feed mark on. Moves the mark to the last of those events."""
+def _newly_touched(draft: Draft, events: DataFrame, since: datetime) -> tuple[DataFrame, int]:
+    """The matches with an event from the feed mark on, and their number. Moves the mark to the last of those events."""
     mark = draft.marks.get(FEED_MARK)
     start = instant(since) if mark is None else F.timestamp_micros(F.lit(mark))
     arrivals = events.where(F.col("received_at") >= start).groupBy(MATCH).agg(F.max("received_at").alias("last"))
-    touched, measured = materialize_measuring(arrivals, read_to=F.unix_micros(F.max("last")))
+    touched, measured = materialize_measuring(arrivals, matches=F.count("*"), read_to=F.unix_micros(F.max("last")))
     if measured["read_to"] is not None:
         draft.marks[FEED_MARK] = measured["read_to"]
-    return touched.select(MATCH)
+    return touched.select(MATCH), measured["matches"]
 
 
 def _audit_unscored(draft: Draft, tables: Tables, ruled: DataFrame) -> None:

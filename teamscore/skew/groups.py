@@ -18,7 +18,7 @@ DEFAULT_GROUP_ROWS = 100_000
 # that size are below one in a trillion.
 PROBES_PER_GROUP = 100
 
-# Tables with one row per large group are broadcast up to this many rows, and shuffled beyond.
+# Lookups that have been counted are broadcast up to this many rows, and shuffled beyond.
 MOST_BROADCAST_KEYS = 100_000
 
 
@@ -64,12 +64,17 @@ def find_large_groups(rows: DataFrame, key: list[str]) -> LargeGroups | None:
     return LargeGroups(large.select(key), measured["groups"], round(measured["probes"] / share))
 
 
-def join_stored(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner", lookup_rows: int | None = None
+) -> DataFrame:
     """Like :func:`join_lookup`, for the rows of a stored table, among which may be any number of copies.
 
     Adaptive execution overlooks copies, because it goes by bytes and they compress to almost nothing.
     Large groups are therefore not shuffled at all: their few rows of the lookup are sent to them.
+    If ``lookup_rows`` shows the whole lookup to be small, it is sent without looking for large groups.
     """
+    if lookup_rows is not None and lookup_rows <= MOST_BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), key, how)
     large = find_large_groups(rows, key)
     if large is None:
         return join_lookup(rows, lookup, key, how)

@@ -34,8 +34,8 @@ from teamscore.sources.scratch import scratch_folder
 _WRITE = "_write"
 _REMOVED = "_removed"
 
-# Every 8th write merges the last 8 parts, every 64th also the last 8 merged parts, and so on.
-# Both the number of parts and the rewrites of a row grow with the logarithm of the writes.
+# After a table's first write, every 8th merges the last 8 parts, every 64th the last 8 merged ones, and so on.
+# Parts and rewrites grow with the logarithm of the writes, and the first part, the bulk, is never rewritten.
 MERGE_EVERY = 8
 
 # More than any job has writes and steps under way at once.
@@ -150,9 +150,7 @@ class Draft(Snapshot):
         if replacing is not None and table.parts:
             markers = replacing.select(*key, F.lit(True).alias(_REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        # Sorted files let a reader of a few keys skip the rest.
-        rows = rows.withColumn(_WRITE, F.lit(table.writes + 1)).sortWithinPartitions(key)
-        return self._start(name, table._replace(key=key), rows)
+        return self._start(name, table._replace(key=key), rows.withColumn(_WRITE, F.lit(table.writes + 1)))
 
     def alongside(self, step: Callable[..., T], *args: Any) -> Future[T]:
         """Run a step in the background. The snapshot is published only if the step succeeds."""
@@ -176,23 +174,25 @@ class Draft(Snapshot):
     def _add_part(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
         known = StructType.fromJson(table.schema)
         schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-        part = self._write(name, table.format, rows)
+        part = self._write(name, table, rows)
         table = table._replace(schema=schema.jsonValue(), parts=[*table.parts, part], writes=table.writes + 1)
         self._tables[name] = self._merge_parts(name, table)
         return _visible(table, self._scan(table, [part]))
 
     def _merge_parts(self, name: str, table: _Table) -> _Table:
-        span = MERGE_EVERY
-        while table.writes % span == 0:
+        additions, span = table.writes - 1, MERGE_EVERY
+        while additions and additions % span == 0:
             older, recent = table.parts[:-MERGE_EVERY], table.parts[-MERGE_EVERY:]
-            merged = self._write(name, table.format, self._newest_rows(table, recent))
-            table = table._replace(parts=[*older, merged])
+            table = table._replace(parts=[*older, self._write(name, table, self._newest_rows(table, recent))])
             span *= MERGE_EVERY
         return table
 
-    def _write(self, name: str, format: str, rows: DataFrame) -> str:
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
         part = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self.out}/{part}", format, ignoreNullFields=False)
+        if table.key:
+            # Sorted files let a reader of a few keys skip the rest.
+            rows = rows.sortWithinPartitions(table.key)
+        rows.write.save(f"{self.out}/{part}", table.format, ignoreNullFields=False)
         return part
 
     def _commit(self) -> None:

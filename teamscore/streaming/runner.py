@@ -80,7 +80,7 @@ def run_stream(
         query.stop()
     if version is None and name not in Snapshot(spark, out).marks:
         # Nothing has ever arrived. An empty batch creates the tables.
-        publish_batch(spark.createDataFrame([], stream.schema), None)
+        publish_batch(spark.createDataFrame([], stream.schema).where("false"), None)
     return Snapshot(spark, out, version)
 
 

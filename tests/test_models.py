@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH, SLOT
 from teamscore.models import amendments, ratings, win_probability
-from teamscore.models.unusual_edits import rank_for_review
+from teamscore.models.unusual_edits import MISTAKES, rank_for_review
 from teamscore.plans import predictions
 from teamscore.plans.predictions import LEARN_BEFORE
 from teamscore.sources.archive import load_table, load_tables
@@ -99,9 +99,9 @@ def test_forecasts_ignore_the_scores_of_the_matches_to_predict(spark, messy_arch
     assert np.allclose(values(actual, *MATCH, "predicted_edge"), values(altered, *MATCH, "predicted_edge"))
 
 
-def test_planted_mistakes_and_favours_top_the_review_list_and_a_large_league_does_not(spark):
+def test_planted_mistakes_disputes_and_favours_top_the_review_list_and_a_large_league_does_not(spark):
     # The misconduct is made up for the test.
-    league, careless, partial, favourite = 1, 2, 3, 4
+    league, careless, partial, quarrelsome, favourite = 1, 2, 3, 5, 4
     dice, matches, changes = random.Random(5), [], []
     for tournament in range(1, 60):
         for rnd in range(600 if tournament == league else 40):
@@ -114,6 +114,8 @@ def test_planted_mistakes_and_favours_top_the_review_list_and_a_large_league_doe
                 home, visitors, amount = (favourite, 0, 0.5) if rnd % 2 else (1, favourite, -1)
             matches.append(match(**key, home_team_id=home, visitor_team_id=visitors))
             changes.append(change(len(changes), 0, amount, **key))
+    changes += [change(-seq, 0, 0.5 * (-1) ** seq, tournament_id=quarrelsome, rnd=7) for seq in range(1, 17)]
+    changes += [change(-100 - rnd, 0, -0.5, tournament_id=league, rnd=rnd) for rnd in range(200)]
 
     ranking = rank_for_review(
         frame(spark, "match_changes", changes * 2),
@@ -121,8 +123,9 @@ def test_planted_mistakes_and_favours_top_the_review_list_and_a_large_league_doe
         frame(spark, "tournament_settings", [settings(tournament_id=careless)]),
     )
     flagged = ranking.where(F.col("finding") != "none")
-    assert values(flagged, "review_rank", "tournament_id", "finding", "favoured_team_id") == [
-        (1, careless, "likely_mistakes", None),
-        (2, partial, "favours_team", favourite),
+    assert values(flagged, "review_rank") == [(1,), (2,), (3,)]
+    assert values(flagged, "tournament_id", "finding", *MISTAKES, "favoured_team_id", "disputed_rnd") == [
+        (careless, "likely_mistakes", 1, 2, 2, None, None),
+        (partial, "favours_team", 0, 0, 0, favourite, None),
+        (quarrelsome, "disputed_match", 0, 0, 0, None, 7),
     ]
-    assert values(flagged, "cleared", "oversized", "rare") == [(0, 0, 0), (1, 2, 2)]

@@ -76,7 +76,10 @@ def test_upserts_behave_like_a_dictionary_while_their_parts_are_merged(spark, ou
         expected |= update
         stored = values(Snapshot(spark, out).read("table"), "tabl", "h_adj")
         assert stored == sorted((key, amount) for key, group in expected.items() for amount in group)
-    assert len(draft.folders()["table"]) == 2
+
+    first, *added = draft.folders()["table"]
+    assert [first] == Snapshot(spark, out, version=1).folders()["table"]
+    assert len(added) == 3, "nine writes in one part, and two more"
 
 
 def test_a_table_keeps_one_key(spark, out):
