@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.functions.clock import instant
-from teamscore.keys import SLOT
+from teamscore.keys import DEAL, SLOT
 from teamscore.models.classifier import fit_classifier, on_grid
 from teamscore.operators.boards import recorded_scores
 from teamscore.operators.field import with_field
 from teamscore.operators.quality import LARGEST_SCORE, SCORE_STEP
+from teamscore.skew.groups import find_large_groups
 from teamscore.skew.joins import join_lookup
 from teamscore.sources.scratch import materialize, materialize_measuring
 
@@ -41,7 +42,8 @@ def amendment_risk(events: DataFrame, learn_before: datetime) -> DataFrame:
     )
     rarities = entries.groupBy("magnitude").agg((measured["entries"] / F.count("*")).alias("one_in"))
     features = _features()
-    examples = materialize(join_lookup(with_field(entries), rarities, ["magnitude"]).withColumns(features))
+    in_field = with_field(entries, find_large_groups(entries, DEAL))
+    examples = materialize(join_lookup(in_field, rarities, ["magnitude"], "left").withColumns(features))
 
     is_past = F.col("received_at") < instant(learn_before)
     classifier = fit_classifier(examples.where(is_past), list(features), F.col("amended"), classes=2)

@@ -11,7 +11,7 @@ from teamscore.keys import MATCH
 from teamscore.models.classifier import fit_classifier, on_grid
 from teamscore.operators.boards import counted_segment, pair_rooms
 from teamscore.operators.settings import with_segment_size
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.joins import join_lookup, never_broadcast
 from teamscore.sources.scratch import materialize
 
 OUTCOMES = ["home", "draw", "visitor"]
@@ -36,7 +36,7 @@ def half_time_tallies(matches: DataFrame, scores: DataFrame, settings: DataFrame
         .select(*MATCH, "starts_at", boards, label.alias("label"))
     )
     return (
-        join_lookup(pairs, finished, MATCH)
+        join_lookup(never_broadcast(pairs), finished, MATCH)
         .withColumn("turn", F.row_number().over(Window.partitionBy(MATCH).orderBy("board")))
         .where(F.col("turn") <= boards / 2)
         .groupBy(finished.columns)

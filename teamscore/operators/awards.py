@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from teamscore.functions.parsing import parse_award
 from teamscore.functions.points import add_points, sum_points
 from teamscore.functions.scoring import BAM, CLOSED_ROOM, COUNTED_SEGMENT, OPEN_ROOM, POINTS_PER_BOARD
-from teamscore.keys import BOARD, MATCH, SLOT
-from teamscore.operators.boards import complete_boards, in_room, recorded_scores
-from teamscore.operators.feed import replace_slots
+from teamscore.keys import BOARD, MATCH
+from teamscore.operators.boards import in_room, recorded_scores
+from teamscore.operators.feed import merged_boards
 from teamscore.operators.matches import match_result, rescore_boards, ruled_matches
 from teamscore.operators.settings import with_segment_size
 from teamscore.operators.uploads import BAD_VALUE, KEY_FIELDS, field_text, last_on_paper
@@ -67,9 +67,9 @@ def results_with_awards(
         F.count("*").alias("awarded_boards"), *(sum_points(side).alias(side) for side in ("h_awarded", "v_awarded"))
     )
 
-    stored = materialize(join_stored(scores.select(*SLOT, "score"), awards, MATCH, "left_semi"))
-    corrected = replace_slots(stored, restrict(entries.select(*SLOT, "score"), awards, MATCH))
-    played = exclude(complete_boards(corrected), boards, BOARD)
+    as_events = restrict(entries, awards, MATCH).withColumns({"seq": F.lit(1), "mecz": F.lit(1)})
+    corrected = merged_boards(join_stored(scores, awards, MATCH, "left_semi"), as_events)
+    played = materialize(exclude(corrected, boards, BOARD))
     flat = boards.select(*BOARD, F.lit(0).alias("open_score"), F.lit(0).alias("closed_score"))
 
     ruled = ruled_matches(restrict(matches, awards, MATCH), settings)

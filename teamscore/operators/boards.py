@@ -25,6 +25,9 @@ from teamscore.operators.settings import with_segment_size
 # Consecutive boards that are aggregated in one row. Most segments are no longer than this.
 BOARDS_PER_RUN = 4
 
+# An aggregate function and its arguments.
+Measure = tuple[Callable[..., Column], *tuple[Column, ...]]
+
 
 def recorded_scores(scores: DataFrame) -> DataFrame:
     """The scores that have been entered. Zero is a score; null is not."""
@@ -41,10 +44,8 @@ def in_room(room: int, value: str = "score") -> Column:
     return F.when(F.col("room") == room, F.col(value))
 
 
-def aggregate_boards(
-    rows: DataFrame, key: list[str], **measures: tuple[Callable[..., Column], *tuple[Column, ...]]
-) -> DataFrame:
-    """Group by a key that includes ``board``. Each measure is an aggregate function and its arguments.
+def aggregate_boards(rows: DataFrame, key: list[str], **measures: Measure) -> DataFrame:
+    """Group by a key that includes ``board``, with one column per measure.
 
     The result is that of ``groupBy(key)``, for functions that skip nulls. But a run of consecutive
     boards crosses the shuffle as one row, with a set of measures for each. That shuffles a quarter of
@@ -71,22 +72,34 @@ def aggregate_boards(
     )
 
 
+def room_measures(prefix: str = "", copies: Column | int = 1) -> dict[str, Measure]:
+    """What :func:`aggregate_boards` has to find out to pair the scores in the column ``<prefix>score``."""
+    score = f"{prefix}score"
+    return {
+        f"{prefix}entered": (F.sum, F.when(F.isnotnull(score), copies)),
+        f"{prefix}open_score": (F.max, in_room(OPEN_ROOM, score)),
+        f"{prefix}closed_score": (F.max, in_room(CLOSED_ROOM, score)),
+    }
+
+
+def paired_scores(prefix: str = "") -> list[Column]:
+    """From :func:`room_measures`: the open and the closed score of a board that pairs, else two nulls."""
+    rooms = [F.col(f"{prefix}open_score"), F.col(f"{prefix}closed_score")]
+    pairs = (F.col(f"{prefix}entered") == 2) & rooms[0].isNotNull() & rooms[1].isNotNull()
+    return [F.when(pairs, score) for score in rooms]
+
+
 def complete_boards(scores: DataFrame, copies: Column | int = 1) -> DataFrame:
     """The boards with exactly two entered scores, with ``open_score`` and ``closed_score`` if they pair.
 
     Rows are counted, not rooms: a repeated row counts again. A complete board pairs if it has one score
     in each room; otherwise both columns are null. ``copies`` is how many rows each given row stands for.
     """
-    boards = aggregate_boards(
-        recorded_scores(scores),
-        BOARD,
-        entered=(F.sum, F.lit(copies)),
-        open_score=(F.max, in_room(OPEN_ROOM)),
-        closed_score=(F.max, in_room(CLOSED_ROOM)),
-    )
-    pairs = F.isnotnull("open_score") & F.isnotnull("closed_score")
-    return boards.where(F.col("entered") == 2).select(
-        *BOARD, *(F.when(pairs, F.col(name)).alias(name) for name in ("open_score", "closed_score"))
+    open_score, closed_score = paired_scores()
+    return (
+        aggregate_boards(recorded_scores(scores), BOARD, **room_measures(copies=copies))
+        .where(F.col("entered") == 2)
+        .select(*BOARD, open_score.alias("open_score"), closed_score.alias("closed_score"))
     )
 
 

@@ -1,12 +1,21 @@
 """The feed from the table terminals, in which a higher ``seq`` amends a slot and a null withdraws it."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from teamscore.functions.points import or_zero
 from teamscore.functions.scoring import Tally
-from teamscore.keys import MATCH, SLOT
-from teamscore.operators.boards import aggregate_boards, complete_boards, counted_segment, pair_rooms, recorded_scores
+from teamscore.keys import BOARD, MATCH, SLOT
+from teamscore.operators.boards import (
+    Measure,
+    aggregate_boards,
+    complete_boards,
+    counted_segment,
+    paired_scores,
+    recorded_scores,
+    room_measures,
+)
 from teamscore.operators.settings import with_segment_size
 from teamscore.operators.uploads import VALUE_FIELDS, last_on_paper
 from teamscore.skew.groups import find_large_groups, join_stored
@@ -16,18 +25,13 @@ from teamscore.sources.scratch import materialize
 EVENT_COLUMNS = [*SLOT, "score", "mecz", "seq"]
 
 
-def latest_scores(events: DataFrame, **further_measures: tuple) -> DataFrame:
+def latest_scores(events: DataFrame, **further_measures: Measure) -> DataFrame:
     """The highest-``seq`` event of each slot. The result can be fed in again with further events."""
     seq = F.col("seq")
     latest = {"score": (F.max_by, F.col("score"), seq), "mecz": (F.max_by, F.col("mecz"), seq), "seq": (F.max, seq)}
     return aggregate_boards(events, SLOT, **latest, **further_measures).select(*EVENT_COLUMNS, *further_measures)
 
 
-def replace_slots(scores: DataFrame, newer: DataFrame) -> DataFrame:
-    """Stored scores with all rows of each slot in ``newer`` replaced by that slot's one row there."""
-    return newer.unionByName(join_stored(scores, newer, SLOT, "left_anti"), allowMissingColumns=True)
-
-
 def merge_events(scores: DataFrame, events: DataFrame) -> DataFrame:
     """Upsert the feed into the scores. ``origin`` says whether a row was kept, updated or inserted.
 
@@ -48,10 +52,11 @@ def consolidate_scores(scores: DataFrame, events: DataFrame, lines: DataFrame) -
 
     An empty score on paper says nothing, whereas a null in the feed withdraws the stored score.
     """
-    on_paper = last_on_paper(recorded_scores(materialize(lines)), VALUE_FIELDS).withColumn("source", F.lit("paper"))
-    from_feed = latest_scores(events).drop("seq").withColumn("source", F.lit("feed"))
-    newer = materialize(on_paper.unionByName(exclude(from_feed, on_paper, SLOT)))
-    return replace_slots(scores.withColumn("source", F.lit("stored")), newer)
+    beyond_any_event = F.lit(Decimal(2**63))
+    on_paper = last_on_paper(recorded_scores(materialize(lines)), VALUE_FIELDS).withColumn("seq", beyond_any_event)
+    source = F.when(F.isnull("seq"), "stored").when(F.col("seq") < beyond_any_event, "feed").otherwise("paper")
+    merged = merge_events(scores, events.select(EVENT_COLUMNS).unionByName(on_paper))
+    return merged.withColumn("source", source).drop("seq", "origin")
 
 
 def compare_slots(scores: DataFrame, events: DataFrame) -> DataFrame:
@@ -105,18 +110,22 @@ def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
 def overturned_matches(events: DataFrame, settings: DataFrame) -> DataFrame:
     """The matches whose winner on the first entries is not the winner on the final ones."""
     score, seq = F.col("score"), F.col("seq")
-    slots = aggregate_boards(counted_segment(events), SLOT, first=(F.min_by, score, seq), final=(F.max_by, score, seq))
-    matches = with_segment_size(
-        slots.where(~F.col("first").eqNullSafe(F.col("final"))).groupBy(MATCH).agg(F.count("*").alias("amended_slots")),
-        settings,
+    slots = aggregate_boards(
+        counted_segment(events), SLOT, first_score=(F.min_by, score, seq), final_score=(F.max_by, score, seq)
+    )
+    amended = (F.count_if, ~F.col("first_score").eqNullSafe(F.col("final_score")))
+    boards = aggregate_boards(slots, BOARD, amended=amended, **room_measures("first_"), **room_measures("final_"))
+
+    versions, length = ("first_", "final_"), F.col("boardspersegment")
+    sums = [total for version in versions for total in Tally.of_scores(*paired_scores(version)).summed(version)]
+    margins = {f"{version}margin": Tally.from_columns(version).margin(length) for version in versions}
+    matches = boards.groupBy(MATCH).agg(*sums, F.sum("amended").alias("amended_slots"))
+    return (
+        with_segment_size(matches.where(F.col("amended_slots") > 0), settings)
+        .withColumns(margins)
+        .where(F.signum("first_margin") != F.signum("final_margin"))
+        .select(*MATCH, *margins, "amended_slots")
     )
-    margins = []
-    for version in ("first", "final"):
-        boards = pair_rooms(slots.withColumnRenamed(version, "score"))
-        matches = matches.join(boards.groupBy(MATCH).agg(*Tally.of_board().summed(f"{version}_")), MATCH, "left")
-        margin = Tally.from_columns(f"{version}_").margin(F.col("boardspersegment"))
-        margins.append(or_zero(margin).alias(f"{version}_margin"))
-    return matches.select(*MATCH, *margins, "amended_slots").where(F.signum("first_margin") != F.signum("final_margin"))
 
 
 def _merge_sorted(rows: DataFrame) -> DataFrame:

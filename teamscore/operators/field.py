@@ -6,58 +6,63 @@ from pyspark.sql import functions as F
 from teamscore.functions.points import or_zero
 from teamscore.functions.scoring import CLOSED_ROOM, OPEN_ROOM, TIE_MARGIN
 from teamscore.keys import BOARD, DEAL, SLOT
+from teamscore.operators.boards import pair_rooms
+from teamscore.skew.groups import LargeGroups, find_large_groups
 from teamscore.skew.joins import join_lookup
 
 # Fewer opposing scores than this say little about a sign.
 SMALLEST_TELLING_FIELD = 3
 
 
-def with_field(scores: DataFrame) -> DataFrame:
+def with_field(scores: DataFrame, large_deals: LargeGroups | None) -> DataFrame:
     """Add to each entered score what the rest of its deal looks like.
 
     ``field_size`` counts the other scores. Of those, it has ``beaten`` and ``tied`` some under the
     tie margin; ``equal`` are the same, ``mirrored`` are its negation, and ``opposed`` have the
     strictly opposite sign.
 
-    Scores are never paired with each other. A deal is reduced to a histogram, whose size is bounded
-    by the values that a score can take, however many tables play it.
+    Scores are never paired with each other, but counted in order of value. A large deal is first reduced
+    to a histogram, whose size is bounded by the values that a score can take, however many tables play it.
     """
-    value, count = F.col("value"), F.col("count")
-    deal = Window.partitionBy(DEAL)
-    by_value = deal.orderBy(value)
-
-    def up_to(offset: int) -> Column:
-        return or_zero(F.sum(count).over(by_value.rangeBetween(Window.unboundedPreceding, offset)))
+    if large_deals is None:
+        return _counted_against_field(scores.withColumn("count", F.lit(1)))
+    crowded = large_deals.inside(scores)
+    histogram = _counted_against_field(crowded.groupBy(*DEAL, "score").count())
+    ordinary = with_field(large_deals.outside(scores), None)
+    return ordinary.unionByName(join_lookup(crowded, histogram, [*DEAL, "score"], "left"))
 
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0)).over(deal)
-
-    beaten = up_to(-TIE_MARGIN - 1)
-    histogram = (
-        scores.groupBy(*DEAL, "score")
-        .count()
-        .withColumn("value", F.col("score").cast("long"))
-        .withColumns(
-            {
-                "field_size": F.sum(count).over(deal) - 1,
-                "beaten": beaten,
-                "tied": up_to(TIE_MARGIN) - beaten - 1,
-                "equal": count - 1,
-                "opposed": F.when(value > 0, total(value < 0)).when(value < 0, total(value > 0)).otherwise(0),
-            }
-        )
-        .withColumn("mirrored", F.sum(count).over(Window.partitionBy(*DEAL, F.abs(value))) - count)
-        .drop("value", "count")
-    )
-    return join_lookup(scores, histogram, [*DEAL, "score"])
 
-
-def field_comparison(pairs: DataFrame) -> DataFrame:
+def field_comparison(scores: DataFrame) -> DataFrame:
     """Each paired score's share of its field, and whether its sign looks mistyped."""
     rooms = F.stack(F.lit(2), F.lit(OPEN_ROOM), "open_score", F.lit(CLOSED_ROOM), "closed_score")
+    counted = pair_rooms(scores).select(*BOARD, rooms.alias("room", "score"))
     size = F.col("field_size")
     share = (2 * F.col("beaten") + F.col("tied")) / (2 * size)
     suspect = (size >= SMALLEST_TELLING_FIELD) & (F.col("opposed") == size) & (F.col("mirrored") > 0)
-    return with_field(pairs.select(*BOARD, rooms.alias("room", "score"))).select(
+    return with_field(counted, find_large_groups(scores, DEAL)).select(
         *SLOT, "score", "field_size", "beaten", "tied", share.alias("share"), suspect.alias("suspect_sign")
     )
+
+
+def _counted_against_field(rows: DataFrame) -> DataFrame:
+    """The columns of :func:`with_field`, for rows that each stand for ``count`` equal scores."""
+    value, count = F.col("value"), F.col("count")
+    by_value = Window.partitionBy(DEAL).orderBy(value)
+    whole_deal = by_value.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def up_to(offset: int) -> Column:
+        return or_zero(F.sum(count).over(by_value.rangeBetween(Window.unboundedPreceding, offset)))
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0)).over(whole_deal)
+
+    beaten, same = up_to(-TIE_MARGIN - 1), up_to(0) - up_to(-1)
+    field = {
+        "field_size": F.sum(count).over(whole_deal) - 1,
+        "beaten": beaten,
+        "tied": up_to(TIE_MARGIN) - beaten - 1,
+        "equal": same - 1,
+        "opposed": F.when(value > 0, total(value < 0)).when(value < 0, total(value > 0)).otherwise(0),
+        "mirrored": F.sum(count).over(Window.partitionBy(*DEAL, F.abs(value))) - same,
+    }
+    return rows.withColumn("value", F.col("score").cast("long")).withColumns(field).drop("value", "count")

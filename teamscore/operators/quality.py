@@ -57,8 +57,8 @@ def irregular_scores(scores: DataFrame) -> DataFrame:
         "not_for_match": ~F.col("mecz").eqNullSafe(1),
     }
     flagged = recorded_scores(scores).select(*SLOT, "score", "mecz").withColumns(flags).where(F.greatest(*flags))
-    counted = pair_rooms(scores).select(*BOARD, F.lit(True).alias("counted"))
-    return join_stored(flagged, counted, BOARD, "left").fillna({"counted": False})
+    left_out = unpaired_boards(recorded_scores(scores)).select(*BOARD, F.lit(False).alias("counted"))
+    return join_stored(flagged, left_out, BOARD, "left").fillna({"counted": True})
 
 
 def orphan_matches(
@@ -162,24 +162,23 @@ def pending_rescores(changes: DataFrame, events: DataFrame, uploads: DataFrame)
 
 def ignored_segments(adjustments: DataFrame) -> DataFrame:
     """The matches with scored segments that never reach their corrections, and the points at stake."""
-    applied = F.col("segment") == COUNTED_SEGMENT
-
-    def total(condition: Column, name: str) -> Column:
-        return F.sum(F.when(condition, F.col(name)).otherwise(0))
-
-    return (
-        adjustments.groupBy(MATCH)
+    ignored = (
+        adjustments.where(F.col("segment") != COUNTED_SEGMENT)
+        .groupBy(MATCH)
         .agg(
-            F.sort_array(F.collect_list(F.when(~applied, F.col("segment")))).alias("segments"),
-            total(~applied, "paired_boards").alias("ignored_boards"),
-            total(~applied, "h_total").alias("h_ignored"),
-            total(~applied, "v_total").alias("v_ignored"),
-            total(applied, "h_total").alias("h_applied"),
-            total(applied, "v_total").alias("v_applied"),
-            F.bool_or(applied).alias("has_first_segment"),
+            F.sort_array(F.collect_list("segment")).alias("segments"),
+            F.sum("paired_boards").alias("ignored_boards"),
+            F.sum("h_total").alias("h_ignored"),
+            F.sum("v_total").alias("v_ignored"),
         )
-        .where(F.col("ignored_boards") > 0)
     )
+    applied = counted_segment(adjustments).select(
+        *MATCH,
+        F.col("h_total").alias("h_applied"),
+        F.col("v_total").alias("v_applied"),
+        F.lit(True).alias("has_first_segment"),
+    )
+    return ignored.join(applied, MATCH, "left").fillna({"h_applied": 0, "v_applied": 0, "has_first_segment": False})
 
 
 def _has_one_value(score: Column) -> Column:

@@ -20,7 +20,7 @@ from teamscore.functions.scoring import (
 from teamscore.keys import MATCH
 from teamscore.operators.boards import counted_segment
 from teamscore.operators.settings import with_segment_size
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.joins import join_lookup, never_broadcast
 
 RULE = ["tie_margin", "low_divisor", "high_divisor"]
 TIERS = ["top_tier", "middle_tier", "level_tier"]
@@ -36,7 +36,7 @@ def decisive_boards(pairs: DataFrame, settings: DataFrame) -> DataFrame:
     board, match, boards = Tally.of_board(), Tally.from_columns(), F.col("boardspersegment")
     matches = with_segment_size(pairs.groupBy(MATCH).agg(*board.summed()), settings)
     return (
-        join_lookup(pairs, matches.withColumn("margin", match.margin(boards)), MATCH)
+        join_lookup(never_broadcast(pairs), matches.withColumn("margin", match.margin(boards)), MATCH)
         .withColumn("margin_without", match.minus(board).margin(boards))
         .where(F.signum("margin") != F.signum("margin_without"))
         .select(*MATCH, "board", "open_score", "closed_score", "margin", "margin_without")

@@ -10,7 +10,7 @@ from teamscore.sources.archive import Source, load_table, load_tables
 
 def field_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Each score against all others on the same deal, with a flag for signs that may be mistyped."""
-    return field.field_comparison(pair_rooms(load_table(spark, source, "scores")))
+    return field.field_comparison(load_table(spark, source, "scores"))
 
 
 def decisive_boards(spark: SparkSession, source: Source) -> DataFrame:

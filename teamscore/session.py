@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A league can hold a large share of an archive: split it even at the cost of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A score row takes under two bytes in Parquet, so the size of a file understates what a broadcast would cost.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time to build a plan.

@@ -22,6 +22,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "
     )
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle both sides. Scores pack so tightly that Spark takes millions for a small table."""
+    return rows.hint("merge")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key is in ``wanted``, which has one row per key."""
     return join_lookup(rows, wanted, key, "left_semi")

@@ -47,11 +47,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch table and read them back.
-
-    This cuts the lineage, lets several consumers share one computation and tells the optimizer
-    the true size of the rows.
-    """
+    """Write rows to a scratch table and read them back, to cut the lineage and share one computation."""
     spark = rows.sparkSession
     location = f"{_short_lived_folder.get() or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(location)

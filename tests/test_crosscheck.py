@@ -26,6 +26,7 @@ SPLITTING_GROUPS = [
     "break_ties",
     "consolidate_scores",
     "exclude_scores",
+    "field_comparison",
     "irregular_scores",
     "ledger_history",
     "match_timeline",
