@@ -1,9 +1,10 @@
-"""The command line: ``teamscore JOB ARCHIVE OUT`` runs one job, and ``teamscore export`` hands its tables on."""
+"""The command line: ``teamscore JOB ARCHIVE OUT`` runs one job and publishes what it produces."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -30,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Do what the command line says. A fault in the input ends the process with a message and status 1."""
     parser = build_parser()
     given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("teamscore").setLevel(logging.INFO)
     try:
         given.action(build_session(given.master), given)
     except (ValueError, SnapshotError) as error:
@@ -37,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by the job's docstring, and one to export tables."""
+    """One subcommand per job, described by the job's docstring, and two that look after output folders."""
     parser = argparse.ArgumentParser(prog="teamscore", description="Score bridge team tournaments on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -46,17 +49,23 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-        command.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the archive")
         return command
 
     for name, job in JOBS.items():
         _add_job_arguments(add_command(name, job), job)
+
     export = add_command("export", _export)
     export.set_defaults(action=_export)
     export.add_argument("out", help="a folder that jobs have published to")
     export.add_argument("archive", help="the folder to write the tables to")
     export.add_argument("tables", nargs="+", metavar="table", help="the published tables to write")
+    export.add_argument("--format", choices=FORMATS, default="parquet", help="the format to write")
     export.add_argument("--snapshot", type=int, help="an earlier snapshot than the latest")
+
+    unused = add_command("unused", _list_unused)
+    unused.set_defaults(action=_list_unused)
+    unused.add_argument("out", help="a folder that jobs have published to")
+    unused.add_argument("--snapshot", type=int, help="the oldest snapshot to keep readable; by default the latest")
     return parser
 
 
@@ -64,6 +73,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
     command.set_defaults(action=_run_job)
     command.add_argument("archive", help="the folder with the input tables")
     command.add_argument("out", help="the folder to publish to")
+    command.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the input tables")
     command.add_argument("--scores-from", metavar="OUT/TABLE", help="a published table to read in place of scores")
     command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
     for name, parameter in inspect.signature(job).parameters.items():
@@ -98,3 +108,9 @@ def _export(spark: SparkSession, given: argparse.Namespace) -> None:
     tables = {name: snapshot.read(name) for name in given.tables}
     for name, rows in tables.items():
         save_table(rows, Archive(given.archive, given.format), name)
+
+
+def _list_unused(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Print the folders that only older snapshots or stopped jobs used, for a retention policy to remove."""
+    for folder in Snapshot(spark, given.out, given.snapshot).unused_folders():
+        print(folder)

@@ -78,7 +78,8 @@ def _mistake_evidence(edits: DataFrame, settings: DataFrame) -> DataFrame:
         amounts=or_zero(F.sum("uses")),
     )
     by_size = uses.groupBy("size").agg(F.sum("uses").alias("archive_uses"))
-    by_tournament = with_segment_size(uses.groupBy(TOURNAMENT).agg(F.sum("uses").alias("amounts")), settings, "left")
+    by_tournament = uses.groupBy(TOURNAMENT).agg(F.sum("uses").alias("amounts"))
+    by_tournament = with_segment_size(by_tournament, settings, keep_rejected=True)
     amounts_elsewhere = measured["amounts"] - F.col("amounts")
     at_stake = F.col("boardspersegment").cast("long") * MATCH_POINTS_PER_BOARD
     kind = (

@@ -15,15 +15,15 @@ STORED_VALUES = ["vph", "vpv", "corrh", "corrv"]
 FIXTURE = ["home_team_id", "visitor_team_id", "starts_at"]
 
 
-def ruled_matches(matches: DataFrame, settings: DataFrame, how: str = "inner") -> DataFrame:
+def ruled_matches(matches: DataFrame, settings: DataFrame, keep_rejected: bool = False) -> DataFrame:
     """Matches with their tournament's rules, ready to be rescored.
 
     The row as it came is set aside in the struct ``stored``, where columns that this library does
-    not know cannot clash with working columns. A left join keeps the matches of unusable
-    tournaments, with null rules; the steps below leave those as they are.
+    not know cannot clash with working columns. Matches of rejected tournaments, if kept,
+    have null rules, and the steps below leave them as they are.
     """
     known = matches.select(*MATCH, *STORED_VALUES, *FIXTURE, F.struct("*").alias("stored"))
-    return with_segment_size(known, settings, how)
+    return with_segment_size(known, settings, keep_rejected)
 
 
 def draw_vp_matches(matches: DataFrame, boards: DataFrame) -> DataFrame:

@@ -41,9 +41,9 @@ def only_mode(settings: DataFrame, mode: str) -> DataFrame:
     return settings.withColumn("scoring_mode", F.when(F.col("scoring_mode") == mode, mode))
 
 
-def with_segment_size(rows: DataFrame, settings: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``boardspersegment`` and ``scoring_mode``. An inner join drops unusable tournaments."""
-    return join_lookup(rows, usable_settings(settings), TOURNAMENT, how)
+def with_segment_size(rows: DataFrame, settings: DataFrame, keep_rejected: bool = False) -> DataFrame:
+    """Add ``boardspersegment`` and ``scoring_mode``. Rows of unusable tournaments are dropped, or get nulls."""
+    return join_lookup(rows, usable_settings(settings), TOURNAMENT, "left" if keep_rejected else "inner")
 
 
 def rejected_tournaments(settings: DataFrame, *tables: DataFrame) -> DataFrame:

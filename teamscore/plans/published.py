@@ -48,10 +48,10 @@ def open_ledger(draft: Draft, opening: DataFrame) -> DataFrame:
     return ledger
 
 
-def current_ledger(snapshot: Snapshot, tables: Tables, changes: DataFrame) -> DataFrame:
+def current_ledger(snapshot: Snapshot, tables: Tables) -> DataFrame:
     """The ledger as :func:`update_ledger` would leave it, without storing anything."""
     stored = snapshot.read(LEDGER) if snapshot.has(LEDGER) else opening_amounts(tables.opening_ledger)
-    return accumulate_ledger(stored, _new_entries(snapshot, changes, tables.tournament_settings))
+    return accumulate_ledger(stored, _new_entries(snapshot, tables.match_changes, tables.tournament_settings))
 
 
 def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame:
@@ -84,10 +84,10 @@ def publish_audit(draft: Draft, boards: DataFrame, settings: DataFrame, only: Da
     _store(draft, ADJUSTMENTS, segment_adjustments(segments), only)
 
 
-def publish_forced_draw(draft: Draft, tables: Tables, how: str) -> None:
+def publish_forced_draw(draft: Draft, tables: Tables, keep_others: bool) -> None:
     """Store the scores and scales that make the tournament program draw every IMP-mode match."""
-    draft.replace(SCORES, exclude_scores(tables.scores, tables.tournament_settings, how))
-    draft.replace(SCALES, draw_vp_scale(tables.tabvp, tables.tournament_settings, how))
+    draft.replace(SCORES, exclude_scores(tables.scores, tables.tournament_settings, keep_others))
+    draft.replace(SCALES, draw_vp_scale(tables.tabvp, tables.tournament_settings, keep_others))
 
 
 def publish_rejected(draft: Draft, tables: Tables) -> None:

@@ -54,11 +54,11 @@ def rescore_archive(spark: SparkSession, source: Source, out: str | None = None)
     settings = tables.tournament_settings
     with publishing(spark, out) as draft:
         ledger = draft.alongside(update_ledger, draft, tables, tables.match_changes)
-        draft.alongside(publish_forced_draw, draft, tables, "left")
+        draft.alongside(publish_forced_draw, draft, tables, keep_others=True)
         draft.alongside(publish_rejected, draft, tables)
         boards = publish_boards(draft, complete_boards(tables.scores))
         draft.alongside(publish_audit, draft, boards, settings)
-        ruled = ruled_matches(tables.team_matches, settings, "left")
+        ruled = ruled_matches(tables.team_matches, settings, keep_rejected=True)
         results = publish_results(draft, matches.rescore_boards(ruled, boards, ledger.result()))
 
     mode = F.col("rescored_as")
@@ -97,11 +97,12 @@ def rescore_incremental(
     the rescored matches, and whether the feed ``changed`` what the stored scores alone would give.
     """
     tables = load_tables(spark, source, *SCORING_TABLES, "score_events")
-    settings, values = tables.tournament_settings, F.struct(*STORED_VALUES)
+    values = F.struct(*STORED_VALUES)
     with publishing(spark, out) as draft:
-        ledger = open_ledger(draft, tables.opening_ledger)
         touched, touched_matches = _newly_touched(draft, tables.score_events, since)
         ranges = KeyRanges(touched, ROUND)
+        settings = ranges.narrow(tables.tournament_settings)
+        ledger = ranges.narrow(open_ledger(draft, tables.opening_ledger))
 
         def of_touched(table: DataFrame) -> DataFrame:
             return join_stored(ranges.narrow(table), touched, MATCH, "left_semi", touched_matches)
@@ -159,8 +160,7 @@ def ledger_in_force(tables: Tables, ledger_from: str | None = None) -> DataFrame
     """The ledger stored in an output folder, or else the opening one, plus all edits that it lacks."""
     if ledger_from is None:
         return full_ledger(tables.opening_ledger, tables.match_changes, tables.tournament_settings)
-    stored = Snapshot(tables.match_changes.sparkSession, ledger_from)
-    return published.current_ledger(stored, tables, tables.match_changes)
+    return published.current_ledger(Snapshot(tables.match_changes.sparkSession, ledger_from), tables)
 
 
 def _rescored(tables: Tables, ledger_from: str | None) -> DataFrame:
@@ -173,7 +173,7 @@ def _rescore_mode(spark: SparkSession, tables: Tables, out: str | None, mode: st
     with publishing(spark, out) as draft:
         ledger = open_ledger(draft, tables.opening_ledger)
         if mode == IMP:
-            draft.alongside(publish_forced_draw, draft, tables, "inner")
+            draft.alongside(publish_forced_draw, draft, tables, keep_others=False)
         draft.alongside(publish_rejected, draft, tables)
         boards = publish_boards(draft, restrict(complete_boards(tables.scores), usable_settings(settings), TOURNAMENT))
         draft.alongside(publish_audit, draft, boards, settings)
@@ -201,5 +201,6 @@ def _audit_unscored(draft: Draft, tables: Tables, ruled: DataFrame) -> None:
         unscored = unscored.join(draft.read(published.TEAM_MATCHES), unscored.columns, "left_anti")
     unscored, measured = materialize_measuring(unscored, matches=F.count("*"))
     if is_first_run or measured["matches"]:
-        boards = publish_boards(draft, restrict(complete_boards(tables.scores), unscored, MATCH), unscored)
+        scores = join_stored(tables.scores, unscored, MATCH, "left_semi", measured["matches"])
+        boards = publish_boards(draft, complete_boards(scores), unscored)
         publish_audit(draft, boards, tables.tournament_settings, unscored)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ PROBES_PER_GROUP = 100
 # Lookups that have been counted are broadcast up to this many rows, and shuffled beyond.
 MOST_BROADCAST_KEYS = 100_000
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LargeGroups:
@@ -59,9 +62,10 @@ def find_large_groups(rows: DataFrame, key: list[str]) -> LargeGroups | None:
     if large.isEmpty():
         return None
     large, measured = materialize_measuring(large, groups=F.count("*"), probes=F.sum("count"))
-    if not measured["groups"]:
-        return None
-    return LargeGroups(large.select(key), measured["groups"], round(measured["probes"] / share))
+    # Rows that are computed, not stored, can fall differently the second time and leave no group.
+    found = LargeGroups(large.select(key), measured["groups"], round((measured["probes"] or 1) / share))
+    logger.info("splitting %d large groups by %s, with about %d rows", found.count, key, found.rows)
+    return found
 
 
 def join_stored(

@@ -14,6 +14,8 @@ One job at a time may write to an output folder.
 from __future__ import annotations
 
 import json
+import logging
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -34,6 +36,8 @@ from teamscore.sources.scratch import scratch_folder
 _WRITE = "_write"
 _REMOVED = "_removed"
 
+_PART_NAME = re.compile(r"(?P<snapshot>\d{8,})-[0-9a-f]{12}")
+
 # After a table's first write, every 8th merges the last 8 parts, every 64th the last 8 merged ones, and so on.
 # Parts and rewrites grow with the logarithm of the writes, and the first part, the bulk, is never rewritten.
 MERGE_EVERY = 8
@@ -43,6 +47,8 @@ _THREADS = 16
 
 T = TypeVar("T")
 
+logger = logging.getLogger(__name__)
+
 
 class SnapshotError(Exception):
     """An output folder lacks what is asked of it, or another job has published to it meanwhile."""
@@ -81,9 +87,20 @@ class Snapshot:
         return _visible(table, self._newest_rows(table, table.parts, within))
 
     def folders(self) -> dict[str, list[str]]:
-        """The folders that hold each table, which a retention policy must keep for this snapshot."""
+        """The folders that hold each table."""
         return {name: [f"{self.out}/{part}" for part in table.parts] for name, table in self._tables.items()}
 
+    def unused_folders(self) -> list[str]:
+        """The folders that neither this snapshot nor a later one needs: replaced parts, and those of stopped jobs."""
+        return sorted(
+            f"{self.out}/{name}/{part}"
+            for name, table in self._tables.items()
+            for part in files.list_names(self.spark, f"{self.out}/{name}")
+            if f"{name}/{part}" not in table.parts
+            and (written_for := _PART_NAME.fullmatch(part))
+            and int(written_for["snapshot"]) <= self.version
+        )
+
     def _table(self, name: str) -> _Table | None:
         return self._tables.get(name)
 
@@ -152,9 +169,9 @@ class Draft(Snapshot):
             rows = rows.unionByName(markers, allowMissingColumns=True)
         return self._start(name, table._replace(key=key), rows.withColumn(_WRITE, F.lit(table.writes + 1)))
 
-    def alongside(self, step: Callable[..., T], *args: Any) -> Future[T]:
+    def alongside(self, step: Callable[..., T], *args: Any, **keywords: Any) -> Future[T]:
         """Run a step in the background. The snapshot is published only if the step succeeds."""
-        running = self._pool.submit(inheritable_thread_target(self.spark)(step), *args)
+        running = self._pool.submit(inheritable_thread_target(self.spark)(step), *args, **keywords)
         self._unfinished.append(running)
         return running
 
@@ -205,6 +222,7 @@ class Draft(Snapshot):
         except FileExistsError as error:
             raise SnapshotError(f"another job has published to {self.out} meanwhile; run this one again") from error
         self.version += 1
+        logger.info("published snapshot %d of %s: %s", self.version, self.out, ", ".join(sorted(self._writing)))
 
 
 def _new_table(format: str = "parquet") -> _Table:

@@ -1,5 +1,6 @@
-"""Stopping a job at the worst moments, and running it under other session settings."""
+"""Stopping or disturbing a job at the worst moments, and running it under other session settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -32,6 +33,27 @@ def stopped_after_publishing() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int, every_seconds: float) -> Iterator[None]:
+    """Within the block, repeatedly make Spark forget all shuffle output, as the loss of every executor would."""
+    tracker, ended = spark._jsc.sc().env().mapOutputTracker(), threading.Event()
+    host = spark._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def lose() -> None:
+        for _ in range(times):
+            if ended.wait(every_seconds):
+                return
+            tracker.removeOutputsOnHost(host)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        thread.join()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within the block."""

@@ -6,6 +6,7 @@ import pytest
 
 from teamscore.jobs import JOBS
 from tests.support.compare import assert_same_rows, expected_rows
+from tests.support.faults import losing_shuffle_output
 
 # These estimate, sample, learn or follow a rule of their own, and are tested in other ways.
 WITHOUT_STATEMENT = {
@@ -60,6 +61,13 @@ def test_splitting_large_groups_changes_no_result(spark, messy_archive, name):
     assert_same_rows(JOBS[name](spark, messy_archive), expected_rows(messy_archive, name))
 
 
+@pytest.mark.parametrize("name", ["rescore_archive", "team_pools", "live_standings_stream"])
+def test_losing_executors_changes_no_result(spark, sample_archive, name):
+    with losing_shuffle_output(spark, times=20, every_seconds=0.3):
+        result = JOBS[name](spark, sample_archive).toArrow()
+    assert_same_rows(result, expected_rows(sample_archive, name))
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT))
 def test_job_without_a_statement_makes_nothing_of_an_empty_archive(spark, empty_archive, name):
     assert JOBS[name](spark, empty_archive).collect() == []

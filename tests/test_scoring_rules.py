@@ -142,7 +142,7 @@ def test_a_finished_match_shares_three_points_a_board_alike_in_both_modes(spark)
 
 def test_stored_adjustments_give_the_same_values_as_a_direct_rescore(spark, messy_archive):
     tables = load_tables(spark, messy_archive, *SCORING_TABLES)
-    ruled = ruled_matches(tables.team_matches, tables.tournament_settings, "left")
+    ruled = ruled_matches(tables.team_matches, tables.tournament_settings, keep_rejected=True)
     boards = complete_boards(tables.scores)
     adjustments = segment_adjustments(score_segments(paired(boards), tables.tournament_settings))
     in_stages = apply_corrections(draw_vp_matches(ruled, boards), adjustments, tables.opening_ledger)

@@ -1,6 +1,7 @@
 """Published tables, scratch tables and the ranges that prune reads of them."""
 
 import random
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -12,6 +13,7 @@ from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, short_lived_scratch
 from teamscore.sources.snapshots import Snapshot, SnapshotError, publish, publishing
 from tests.support.compare import assert_same_rows, values
+from tests.support.faults import stopped_before_publishing
 from tests.support.rows import at, frame, match, opening
 
 
@@ -35,6 +37,24 @@ def test_tables_appear_together_and_earlier_snapshots_stay_readable(spark, out):
     assert ids(Snapshot(spark, out, version=2).read("replaced")) == [0, 1]
 
 
+def test_unused_folders_are_those_that_no_kept_snapshot_or_running_job_needs(spark, out):
+    publish(spark.range(1), out, "kept")
+    publish(spark.range(1), out, "replaced")
+    with stopped_before_publishing():
+        publish(spark.range(2), out, "replaced")
+    publish(spark.range(3), out, "replaced")
+    (Path(out) / "replaced" / "notes").mkdir()
+    assert Snapshot(spark, out, version=2).unused_folders() == []
+
+    with publishing(spark, out) as draft:
+        draft.append("replaced", spark.range(1)).result()
+        unused = Snapshot(spark, out).unused_folders()
+        assert len(unused) == 2
+        for folder in unused:
+            shutil.rmtree(folder)
+    assert (ids(draft.read("kept")), ids(draft.read("replaced"))) == ([0], [0, 0, 1, 2])
+
+
 def test_a_failure_in_the_background_publishes_nothing(spark, out):
     def step(draft):
         draft.replace("broken", spark.range(1).select(F.raise_error("no good").cast("int").alias("id")))
