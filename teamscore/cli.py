@@ -12,17 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teamscore.jobs import JOBS
 from teamscore.session import build_session
-from teamscore.sources.archive import FORMATS, Archive, save_table
+from teamscore.sources.archive import FORMATS, Archive, ArchiveError, save_table
 from teamscore.sources.snapshots import Snapshot, SnapshotError, publish
 from teamscore.streaming.runner import Pace
 
+
+def positive_integer(text: str) -> int:
+    """Parse an option that counts something."""
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 # The parameters that some jobs have beyond their input and output.
 OPTIONS = {
     "since": (datetime.fromisoformat, "where the first run starts to read the feed"),
     "moment": (datetime.fromisoformat, "the past moment to rebuild"),
     "learn_before": (datetime.fromisoformat, "learn from what came before this moment, predict the rest"),
     "ledger_from": (str, "an output folder whose stored ledger is used in place of the opening ledger"),
-    "one_in": (int, "draw one board in this many"),
+    "one_in": (positive_integer, "draw one board in this many"),
     "seed": (int, "another seed draws another sample"),
 }
 
@@ -35,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("teamscore").setLevel(logging.INFO)
     try:
         given.action(build_session(given.master), given)
-    except (ValueError, SnapshotError) as error:
+    except (ArchiveError, SnapshotError) as error:
         parser.exit(1, f"teamscore: {error}\n")
 
 
@@ -83,7 +91,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
             command.add_argument(flag, type=parse, default=parameter.default, help=f"{meaning} (%(default)s)")
         elif name == "pace":
             command.add_argument("--every", help="keep running, with a batch at an interval such as '30 seconds'")
-            command.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
+            command.add_argument("--files-per-batch", type=positive_integer, help="the most input files in one batch")
 
 
 def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:

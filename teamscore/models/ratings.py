@@ -144,8 +144,8 @@ def forecast_edges(edges: DataFrame, learn_before: datetime) -> DataFrame:
 
     return (
         edges.where(~is_past)
-        .join(rating_of("home"), "home_team_id", "left")
-        .join(rating_of("visitor"), "visitor_team_id", "left")
+        .transform(join_lookup, rating_of("home"), ["home_team_id"], "left")
+        .transform(join_lookup, rating_of("visitor"), ["visitor_team_id"], "left")
         .fillna(AVERAGE_RATING, ["home", "visitor"])
         .select(*MATCH, "edge", (F.col("home") - F.col("visitor")).alias("predicted_edge"))
     )

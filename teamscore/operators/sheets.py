@@ -8,6 +8,7 @@ from teamscore.functions.scoring import BAM, POINTS_PER_BOARD, Tally
 from teamscore.keys import MATCH
 from teamscore.operators.boards import counted_segment, pair_rooms
 from teamscore.operators.settings import with_segment_size
+from teamscore.skew.joins import join_lookup
 
 
 def match_sheets(
@@ -27,8 +28,8 @@ def match_sheets(
     h_boards, shift = _awarded(match), match.shift(boards)
     return (
         with_segment_size(matches.select(*MATCH, "home_team_id", "visitor_team_id"), settings)
-        .join(_names(teams, "home"), "home_team_id", "left")
-        .join(_names(teams, "visitor"), "visitor_team_id", "left")
+        .transform(join_lookup, _names(teams, "home"), ["home_team_id"], "left")
+        .transform(join_lookup, _names(teams, "visitor"), ["visitor_team_id"], "left")
         .join(played, MATCH)
         .join(ledger.select(*MATCH, "h_adj", "v_adj"), MATCH, "left")
         .withColumn("boards", F.transform(F.sort_array("pairs"), _explained))

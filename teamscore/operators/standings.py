@@ -67,7 +67,7 @@ def tournament_standings(results: DataFrame, teams: DataFrame) -> DataFrame:
     """The teams of each tournament with their names, records and places. Tied teams share a place."""
     return (
         with_places(team_totals(results), TOURNAMENT, place="total_vp")
-        .join(teams.select("team_id", "team_name"), "team_id", "left")
+        .transform(join_lookup, teams.select("team_id", "team_name"), ["team_id"], "left")
         .select(*ENTRANT, "team_name", "appearances", "wins", "draws", "losses", "total_vp", "place")
     )
 
@@ -109,7 +109,8 @@ def penalty_impact(results: DataFrame) -> DataFrame:
 def standings_by_round(results: DataFrame) -> DataFrame:
     """Every team's total and place after each round from its first, including those that it sat out.
 
-    A team's row is repeated up to its next appearance, so teams are never joined to all rounds.
+    A team's row is repeated up to its next appearance, so teams are never joined to all rounds. The windows
+    here hold one row per round, however many tables a tournament has.
     """
     results = materialize(results)
     tournament = Window.partitionBy(TOURNAMENT)

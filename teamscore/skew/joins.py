@@ -9,12 +9,14 @@ _DIGEST = "_key_digest"
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, such that a hot key can be split between tasks.
 
-    Spark broadcasts the lookup if it measures it to be small. Otherwise adaptive execution splits
+    Spark broadcasts the lookup if it finds it small. Otherwise adaptive execution splits
     oversized partitions, but only where both inputs come straight from a shuffle and nothing
     downstream relies on the join's partitioning. Also joining on a digest of the key changes no
     result and guarantees both: no aggregation before or after the join shares that partitioning.
     """
-    digest = F.hash(*key)
+    # Equal values of different types have different digests, so such columns stay out of it.
+    alike = [name for name in key if rows.schema[name].dataType == lookup.schema[name].dataType]
+    digest = F.hash(F.lit(0), *alike)
     return (
         rows.withColumn(_DIGEST, digest)
         .join(lookup.withColumn(_DIGEST, digest), [*key, _DIGEST], how)

@@ -81,8 +81,7 @@ def load_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
     """Read the named tables, checking their schemas side by side."""
     with ThreadPoolExecutor() as pool:
         loading = {
-            name: pool.submit(inheritable_thread_target(spark)(load_table), spark, source, name)
-            for name in names
+            name: pool.submit(inheritable_thread_target(spark)(load_table), spark, source, name) for name in names
         }
     return Tables(**{name: table.result() for name, table in loading.items()})
 
@@ -93,7 +92,8 @@ def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch
     entry = _find(spark, archive, name)
     location = f"{archive.root}/{entry}"
     schema = _checked_schema(spark, archive, name, location)
-    options = _options(archive, name)
+    # By default the file source skips a file that is dated a week before the newest one it has seen.
+    options = {**_options(archive, name), "maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
     if not files.is_folder(spark, location):
@@ -143,7 +143,7 @@ def _options(archive: Archive, name: str) -> dict[str, str | bool | int]:
         # Only text columns can hold line breaks. Other tables stay splittable between tasks.
         has_text = any(field.dataType == STRING for field in SCHEMAS[name])
         return {**_TEXT_OPTIONS, **_CSV_OPTIONS, "multiLine": has_text}
-    return dict(_TEXT_OPTIONS) if archive.format == "json" else {}
+    return _TEXT_OPTIONS if archive.format == "json" else {}
 
 
 def _checked_schema(spark: SparkSession, archive: Archive, name: str, location: str) -> StructType:

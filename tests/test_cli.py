@@ -50,6 +50,15 @@ def test_reports_and_streams_take_their_options_and_publish(spark, archive, out)
     assert values(snapshot.read("ledger"), "h_adj") == [(-0.5,)]
 
 
+def test_the_folder_of_a_replaced_table_is_listed_as_unused_and_left_in_place(spark, archive, out, capsys):
+    for _ in range(2):
+        cli.main(["pair_rooms", archive, out])
+    capsys.readouterr()
+    cli.main(["unused", out])
+    assert capsys.readouterr().out.splitlines() == Snapshot(spark, out, version=1).folders()["pair_rooms"]
+    assert Snapshot(spark, out, version=1).read("pair_rooms").count() == 2
+
+
 def test_a_match_sheet_is_one_json_document_that_explains_a_near_tie(spark, archive, out):
     cli.main(["match_sheets", archive, out])
     (folder,) = Snapshot(spark, out).folders()["match_sheets"]

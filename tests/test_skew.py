@@ -125,6 +125,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, plan_of, how):
         assert "skew=true" in plan_of(joined)
 
 
+def test_equal_keys_of_different_types_still_match(spark):
+    wide = spark.range(3).selectExpr("id AS a", "id AS b")
+    narrow = wide.withColumn("a", F.col("a").cast("int"))
+    assert join_lookup(wide, narrow, ["a"]).count() == join_lookup(narrow, wide, ["a", "b"]).count() == 3
+
+
 def test_aggregating_boards_in_runs_equals_a_plain_aggregation(spark, messy_archive):
     scores, key = load_table(spark, messy_archive, "scores"), ["tournament_id", "board"]
     in_runs = aggregate_boards(scores, key, entered=(F.count, F.col("score")), best=(F.max, F.col("score")))

@@ -1,7 +1,9 @@
 """Streams give the batch result whatever the batches, and survive being stopped at any point."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,6 +79,16 @@ def test_an_alert_is_raised_by_the_clock_then_revised_and_removed_by_late_events
     assert after(seq=4, board=1, room=2, minute=30) == []
 
 
+def test_a_file_that_was_written_long_before_it_is_delivered_still_counts(spark, root, out):
+    archive = write_archive(root, tournament_settings=[settings()], match_changes=[change(2, 0, -1)])
+    ledger_stream(spark, archive, out)
+
+    add_rows(root, match_changes=[change(1, 0, -2)])
+    long_ago = time.time() - timedelta(days=400).total_seconds()
+    os.utime(max((root / "match_changes.parquet").iterdir()), (long_ago, long_ago))
+    assert values(ledger_stream(spark, archive, out), "h_adj") == [(-3,)]
+
+
 def test_the_stream_and_the_batch_jobs_keep_one_ledger(spark, root, out):
     archive = write_archive(
         root,
