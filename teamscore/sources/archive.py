@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import lru_cache
 from types import SimpleNamespace
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from teamscore.sources import files
-from teamscore.sources.schemas import SCHEMAS, STRING, TIMESTAMP
+from teamscore.sources.columns import TYPED_FORMATS, ArchiveError, checked_schema, require_columns
+from teamscore.sources.schemas import SCHEMAS, STRING
 from teamscore.sources.snapshots import Snapshot
 
-TYPED_FORMATS = ("parquet", "orc")
 FORMATS = (*TYPED_FORMATS, "csv", "json")
 
 # How text formats are written and read. Times keep their microseconds and text its surrounding spaces.
@@ -28,12 +28,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# An archive without manual penalties needs no ledger.
-OPTIONAL_TABLES = ("opening_ledger",)
-
-
-class ArchiveError(ValueError):
-    """A table is missing, is in the way, or does not have its declared schema."""
+# An archive without manual penalties needs no ledger, and one without rulings no correction sheets.
+OPTIONAL_TABLES = ("opening_ledger", "correction_uploads")
 
 
 @dataclass(frozen=True)
@@ -41,16 +37,22 @@ class Archive:
     """A folder that holds each table as a file or folder named ``<table>.<format>`` or ``<table>``.
 
     ``scores_from`` names a published table, as ``<output folder>/<table>``, to read in place of its scores.
+    ``changes_from`` does the same for its change log.
     """
 
     root: str
     format: str = "parquet"
     scores_from: str | None = None
+    changes_from: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ArchiveError(f"unknown format {self.format!r}; choose one of {', '.join(FORMATS)}")
 
+    def stand_in(self, name: str) -> str | None:
+        """The published table that is read in place of one of the archive's own, if any."""
+        return {"scores": self.scores_from, "match_changes": self.changes_from}.get(name)
+
 
 # Jobs take an archive, or just the root folder of one in Parquet.
 Source = Archive | str
@@ -63,18 +65,21 @@ class Tables(SimpleNamespace):
 def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read one table with its declared types, keeping any further columns that it has.
 
-    A missing column raises :class:`ArchiveError`, and so does a wrong type in Parquet or ORC.
-    Text formats carry no types, so there a value of the wrong type fails the job that reads it.
+    A column that any file lacks raises :class:`ArchiveError`, and so does a wrong type in Parquet or ORC.
+    Text formats carry no types, so there a value of the wrong type fails the job that reads it, as does a
+    CSV file whose header differs from that of the others.
     """
     archive = _as_archive(source)
-    if name == "scores" and archive.scores_from:
-        return _published_scores(spark, archive.scores_from)
+    if archive.stand_in(name):
+        return _published_table(spark, archive.stand_in(name), name)
     entry = _find(spark, archive, name)
     if entry is None:
         return empty_table(spark, name)
     location = f"{archive.root}/{entry}"
-    schema = _checked_schema(spark, archive, name, location)
-    return spark.read.load(location, archive.format, schema, **_options(archive, name))
+    schema = _schema(spark, archive, name, location, files.state_of(spark, location))
+    # Spark puts partition columns last, wherever the schema has them.
+    rows = spark.read.load(location, archive.format, schema, **_options(archive, name))
+    return rows if rows.columns == schema.names else rows.to(schema)
 
 
 def load_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
@@ -89,9 +94,11 @@ def load_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
 def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a log table as a stream. If it is a folder, files that are added later are picked up."""
     archive = _as_archive(source)
+    if archive.stand_in(name):
+        raise ArchiveError(f"{archive.stand_in(name)} cannot be read as a stream; use a batch job")
     entry = _find(spark, archive, name)
     location = f"{archive.root}/{entry}"
-    schema = _checked_schema(spark, archive, name, location)
+    schema = _schema(spark, archive, name, location, files.state_of(spark, location))
     # By default the file source skips a file that is dated a week before the newest one it has seen.
     options = {**_options(archive, name), "maxFileAge": "36500d"}
     if files_per_batch:
@@ -121,11 +128,11 @@ def _as_archive(source: Source) -> Archive:
     return source if isinstance(source, Archive) else Archive(str(source))
 
 
-def _published_scores(spark: SparkSession, location: str) -> DataFrame:
-    out, _, name = location.rstrip("/").rpartition("/")
-    scores = Snapshot(spark, out).read(name)
-    _require_columns(location, scores.schema, SCHEMAS["scores"], typed=True)
-    return scores
+def _published_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    out, _, published_as = location.rstrip("/").rpartition("/")
+    rows = Snapshot(spark, out).read(published_as)
+    require_columns(location, rows.schema, SCHEMAS[name], typed=True)
+    return rows
 
 
 def _find(spark: SparkSession, archive: Archive, name: str) -> str | None:
@@ -146,38 +153,7 @@ def _options(archive: Archive, name: str) -> dict[str, str | bool | int]:
     return _TEXT_OPTIONS if archive.format == "json" else {}
 
 
-def _checked_schema(spark: SparkSession, archive: Archive, name: str, location: str) -> StructType:
-    """The declared schema plus the unknown columns of the files, once the files are found to fit it."""
-    declared = SCHEMAS[name]
-    try:
-        found = spark.read.load(location, archive.format, **_options(archive, name)).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        found = StructType()
-    if not found.names:
-        # A folder that has received no rows yet.
-        return declared
-
-    _require_columns(location, found, declared, typed=archive.format in TYPED_FORMATS)
-    if archive.format == "csv":
-        # Fields are matched by position, so the schema has to follow the header.
-        return StructType([declared[f.name] if f.name in declared.names else f for f in found])
-    return StructType([*declared, *(field for field in found if field.name not in declared.names)])
-
-
-def _require_columns(location: str, found: StructType, declared: StructType, typed: bool) -> None:
-    problems = []
-    for field in declared:
-        if field.name not in found.names:
-            problems.append(f"column {field.name} is missing")
-        elif typed and not _fits(found[field.name].dataType, field.dataType):
-            actual, expected = found[field.name].dataType.simpleString(), field.dataType.simpleString()
-            problems.append(f"column {field.name} is {actual}, not {expected}")
-    if problems:
-        raise ArchiveError(f"{location}: {'; '.join(problems)}")
-
-
-def _fits(found: DataType, declared: DataType) -> bool:
-    """Types must be equal, except that a timestamp without a time zone is taken to be in UTC."""
-    return found == declared or (found == TimestampNTZType() and declared == TIMESTAMP)
+@lru_cache(maxsize=128)
+def _schema(spark: SparkSession, archive: Archive, name: str, location: str, state: tuple[int, ...]) -> StructType:
+    """A table is checked once for each ``state`` of its files, however often a stream or a session loads it."""
+    return checked_schema(spark, location, archive.format, _options(archive, name), SCHEMAS[name])

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -57,22 +55,23 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under ``parent`` that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/teamscore-{uuid.uuid4().hex}"
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return folder
+def state_of(spark: SparkSession, location: str) -> tuple[int, int, int]:
+    """The number of files at a location, their bytes and its modification time: enough to see that it changed."""
+    system, path = _resolve(spark, location)
+    summary = system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength(), system.getFileStatus(path).getModificationTime()
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a uniquely named folder under ``parent`` that is removed when the block ends."""
-    folder = create_temporary_folder(spark, parent)
-    system, path = _resolve(spark, folder)
-    try:
-        yield folder
-    finally:
-        system.delete(path, True)
-        system.cancelDeleteOnExit(path)
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``. Unless removed sooner, it goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent.rstrip('/')}/teamscore-{uuid.uuid4().hex}"
+        self._system, self._path = _resolve(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

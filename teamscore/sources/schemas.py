@@ -24,6 +24,7 @@ def _schema(**columns: DataType) -> StructType:
 
 _MATCH = {"tournament_id": BIGINT, "rnd": INT, "tabl": INT}
 _SLOT = {"tournament_id": BIGINT, "rnd": INT, "segment": INT, "tabl": INT, "board": INT, "room": INT}
+_UPLOADS = _schema(upload_id=BIGINT, tournament_id=BIGINT, uploaded_at=TIMESTAMP, body=STRING)
 
 SCHEMAS = {
     "scores": _schema(**_SLOT, score=INT, mecz=INT),
@@ -57,6 +58,7 @@ SCHEMAS = {
     "score_events": _schema(
         **_SLOT, seq=BIGINT, score=INT, mecz=INT, entered_at=TIMESTAMP, received_at=TIMESTAMP
     ),
-    "score_uploads": _schema(upload_id=BIGINT, tournament_id=BIGINT, uploaded_at=TIMESTAMP, body=STRING),
+    "score_uploads": _UPLOADS,
+    "correction_uploads": _UPLOADS,
     "teams": _schema(team_id=BIGINT, team_name=STRING),
 }

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +16,7 @@ from teamscore.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_own_folder: ContextVar[str | None] = ContextVar("own_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,31 +26,44 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="teamscore-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="teamscore-")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.create_temporary_folder(spark, shared_folder(spark))
+    return files.TemporaryFolder(spark, shared_folder(spark)).location
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[files.TemporaryFolder]:
+    """Put the tables materialized in the block into one folder, which the caller can remove when done with them."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    token = _own_folder.set(folder.location)
+    try:
+        yield folder
+    finally:
+        _own_folder.reset(token)
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that this thread materializes in the block at its end, as an endless stream must."""
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        token = _short_lived_folder.set(folder)
+    """Remove the tables materialized in the block at its end, as an endless stream must."""
+    with own_scratch(spark) as folder:
         try:
             yield
         finally:
-            _short_lived_folder.reset(token)
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back, to cut the lineage and share one computation."""
     spark = rows.sparkSession
-    location = f"{_short_lived_folder.get() or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
+    location = f"{_own_folder.get() or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

@@ -89,6 +89,7 @@ def write_messy_archive(root: Path, seed: int = 0) -> str:
         score_events=dice.delivered(events),
         score_uploads=[dice.upload(upload_id) for upload_id in range(40)],
         teams=[dict(team_id=team, team_name=dice.choice(TEXTS)) for team in (1, 2, 3, 7, 40, 41, 2**50)],
+        correction_uploads=[dice.upload(upload_id) for upload_id in range(15)],
     )
 
 

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from teamscore.sources.archive import FORMATS, Archive, ArchiveError, load_table, save_table
-from teamscore.sources.schemas import SCHEMAS
+from teamscore.sources.archive import FORMATS, Archive, load_table, save_table
+from teamscore.sources.columns import MARKERS, TYPED_FORMATS, ArchiveError
+from teamscore.sources.schemas import INT, SCHEMAS
 from teamscore.sources.snapshots import publish
 from tests.support.compare import assert_same_rows, values
 from tests.support.rows import EVENING, frame, match, score
@@ -48,6 +49,46 @@ def test_a_missing_column_is_named(spark, root, format):
         load_table(spark, archive, "scores")
 
 
+def write_files(root, format, *tables, name="scores"):
+    """An archive with one table, which has a file for each DataFrame."""
+    for rows in tables:
+        rows.coalesce(1).write.save(str(root / name), format, mode="append", ignoreNullFields=False)
+    return Archive(str(root), format)
+
+
+@pytest.mark.parametrize("format", [*TYPED_FORMATS, "json"])
+@pytest.mark.parametrize("column", ["suppressed", "seq", "new_corrh", "changed_at", "reason"])
+def test_a_column_that_one_file_of_many_lacks_is_named(spark, messy_archive, tmp_path, format, column):
+    rows = load_table(spark, messy_archive, "match_changes")
+    archive = write_files(tmp_path / "a b+c", format, rows, rows.drop(column), rows, name="match_changes")
+    with pytest.raises(ArchiveError, match=f"part-.*: column {column} is missing"):
+        load_table(spark, archive, "match_changes")
+
+
+@pytest.mark.parametrize("format", [*TYPED_FORMATS, "json"])
+def test_a_column_of_only_some_files_is_kept_and_no_value_passes_for_a_missing_one(spark, root, format):
+    unlikely = int(MARKERS[INT])
+    rows = [score(1, 1, None), score(2, 1, unlikely, contract="4H"), score(3, 1, 0)]
+    archive = write_files(root, format, *(frame(spark, "scores", [row]) for row in rows))
+    found = values(load_table(spark, archive, "scores"), "board", "score", "contract")
+    assert found == [(1, None, None), (2, unlikely, "4H"), (3, 0, None)]
+
+
+@pytest.mark.parametrize("format", TYPED_FORMATS)
+def test_a_file_that_is_added_with_another_type_is_refused(spark, root, format):
+    rows = frame(spark, "scores", [score(1, 1, 0)])
+    assert load_table(spark, write_files(root, format, rows), "scores").count() == 1
+    with pytest.raises(ArchiveError, match="different types"):
+        load_table(spark, write_files(root, format, rows.withColumn("score", F.lit("pass"))), "scores")
+
+
+@pytest.mark.parametrize("format", FORMATS)
+def test_partition_columns_take_their_declared_type(spark, root, format):
+    rows = frame(spark, "scores", [score(1, 1, 50, tournament_id=number) for number in (1, 2)])
+    rows.write.save(str(root / "scores"), format, partitionBy="tournament_id", header=True)
+    assert_same_rows(load_table(spark, Archive(str(root), format), "scores").select(rows.columns), rows)
+
+
 def test_a_wrong_type_is_named(spark, root, out):
     scores = frame(spark, "scores", [score(1, 1, 0)]).withColumn("score", F.lit("pass"))
     save_table(scores, str(root), "scores")
@@ -71,7 +112,7 @@ def test_a_timestamp_without_a_time_zone_is_in_utc(spark, root):
     assert values(load_table(spark, str(root), "team_matches"), "starts_at") == [(EVENING,)]
 
 
-def test_only_the_ledger_may_be_absent(spark, root):
+def test_only_optional_tables_may_be_absent(spark, root):
     ledger = load_table(spark, str(root), "opening_ledger")
     assert (ledger.schema, ledger.count()) == (SCHEMAS["opening_ledger"], 0)
     with pytest.raises(ArchiveError, match="has no table scores"):
