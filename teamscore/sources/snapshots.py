@@ -20,10 +20,11 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,8 +40,10 @@ _REMOVED = "_removed"
 _PART_NAME = re.compile(r"(?P<snapshot>\d{8,})-[0-9a-f]{12}")
 
 # After a table's first write, every 8th merges the last 8 parts, every 64th the last 8 merged ones, and so on.
-# Parts and rewrites grow with the logarithm of the writes, and the first part, the bulk, is never rewritten.
+# Parts and rewrites grow with the logarithm of the writes, and the first part, the bulk, is left alone.
 MERGE_EVERY = 8
+# Reading an upserted table takes a join. Once the upserts reach this share of the bulk, all is rewritten as one part.
+FOLD_SHARE = 0.25
 
 # More than any job has writes and steps under way at once.
 _THREADS = 16
@@ -60,6 +63,8 @@ class _Table(NamedTuple):
     key: list[str]
     parts: list[str]
     writes: int
+    bulk_rows: int = 0
+    later_rows: int = 0
 
 
 class Snapshot:
@@ -171,7 +176,7 @@ class Draft(Snapshot):
 
     def alongside(self, step: Callable[..., T], *args: Any, **keywords: Any) -> Future[T]:
         """Run a step in the background. The snapshot is published only if the step succeeds."""
-        running = self._pool.submit(inheritable_thread_target(self.spark)(step), *args, **keywords)
+        running = self._pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step), *args, **keywords)
         self._unfinished.append(running)
         return running
 
@@ -191,30 +196,43 @@ class Draft(Snapshot):
     def _add_part(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
         known = StructType.fromJson(table.schema)
         schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-        part = self._write(name, table, rows)
-        table = table._replace(schema=schema.jsonValue(), parts=[*table.parts, part], writes=table.writes + 1)
-        self._tables[name] = self._merge_parts(name, table)
+        part, count = self._write(name, table, rows)
+        table = table._replace(schema=schema.jsonValue())
+        if not table.parts:
+            table = table._replace(parts=[part], writes=1, bulk_rows=count)
+        elif count:
+            table = table._replace(parts=[*table.parts, part], writes=table.writes + 1)
+            table = self._compact(name, table._replace(later_rows=table.later_rows + count))
+        self._tables[name] = table
         return _visible(table, self._scan(table, [part]))
 
-    def _merge_parts(self, name: str, table: _Table) -> _Table:
+    def _compact(self, name: str, table: _Table) -> _Table:
+        if table.key and table.later_rows >= FOLD_SHARE * table.bulk_rows:
+            current = self._newest_rows(table, table.parts).where(F.isnull(_REMOVED))
+            part, count = self._write(name, table, current.withColumn(_WRITE, F.lit(1)))
+            return table._replace(parts=[part], writes=1, bulk_rows=count, later_rows=0)
         additions, span = table.writes - 1, MERGE_EVERY
-        while additions and additions % span == 0:
-            older, recent = table.parts[:-MERGE_EVERY], table.parts[-MERGE_EVERY:]
-            table = table._replace(parts=[*older, self._write(name, table, self._newest_rows(table, recent))])
+        while additions % span == 0:
+            merged, _ = self._write(name, table, self._newest_rows(table, table.parts[-MERGE_EVERY:]))
+            table = table._replace(parts=[*table.parts[:-MERGE_EVERY], merged])
             span *= MERGE_EVERY
         return table
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
-        part = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> tuple[str, int]:
+        """The new part and its number of rows."""
+        part, written = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}", Observation()
         if table.key:
             # Sorted files let a reader of a few keys skip the rest.
             rows = rows.sortWithinPartitions(table.key)
-        rows.write.save(f"{self.out}/{part}", table.format, ignoreNullFields=False)
-        return part
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.save(f"{self.out}/{part}", table.format, ignoreNullFields=False)
+        return part, written.get["rows"]
 
     def _commit(self) -> None:
         while self._unfinished:
             self._unfinished.pop().result()
+        if not self._writing:
+            return
         tables = {name: table._asdict() for name, table in self._tables.items()}
         content = json.dumps({"tables": tables, "marks": self.marks})
         try:
@@ -237,6 +255,7 @@ def _visible(table: _Table, rows: DataFrame) -> DataFrame:
 def publishing(spark: SparkSession, out: str | None, after: int | None = None) -> Iterator[Draft]:
     """Draft the next snapshot of ``out``, and publish it if the block and all its writes succeed.
 
+    A block that writes no table publishes nothing.
     A caller that knows the latest version can pass it as ``after`` to save listing the folder.
     """
     with ThreadPoolExecutor(_THREADS) as pool:

@@ -1,5 +1,6 @@
 """Published tables, scratch tables and the ranges that prune reads of them."""
 
+import math
 import random
 import shutil
 from pathlib import Path
@@ -79,7 +80,9 @@ def test_asking_for_what_was_never_published_fails_clearly(spark, out):
         Snapshot(spark, out, version=3)
 
 
-def test_upserts_behave_like_a_dictionary_while_their_parts_are_merged(spark, out, monkeypatch):
+@pytest.mark.parametrize("fold_share", [math.inf, 2])
+def test_upserts_behave_like_a_dictionary_while_their_parts_are_merged(spark, out, monkeypatch, fold_share):
+    monkeypatch.setattr(snapshots, "FOLD_SHARE", fold_share)
     monkeypatch.setattr(snapshots, "MERGE_EVERY", 3)
     dice = random.Random(2)
 
@@ -98,8 +101,18 @@ def test_upserts_behave_like_a_dictionary_while_their_parts_are_merged(spark, ou
         assert stored == sorted((key, amount) for key, group in expected.items() for amount in group)
 
     first, *added = draft.folders()["table"]
-    assert [first] == Snapshot(spark, out, version=1).folders()["table"]
-    assert len(added) == 3, "nine writes in one part, and two more"
+    assert ([first] == Snapshot(spark, out, version=1).folders()["table"]) == (fold_share == math.inf)
+    assert len(added) == 3 or fold_share < math.inf, "nine writes in one part, and two more"
+
+
+def test_a_heavily_upserted_table_can_again_be_read_without_a_join(spark, out):
+    def needs_a_join_after(rows):
+        with publishing(spark, out) as draft:
+            draft.upsert("table", rows, ["id"])
+        return "Join" in draft.read("table")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert [needs_a_join_after(spark.range(rows)) for rows in (100, 0, 10, 10, 10)] == [False, False, True, True, False]
+    assert ids(Snapshot(spark, out).read("table")) == list(range(100))
 
 
 def test_a_table_keeps_one_key(spark, out):
@@ -129,6 +142,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_local_session_gets_a_folder_without_being_changed():
+    local = Mock(conf={}, sparkContext=Mock(master="local[2]", getCheckpointDir=lambda: None))
+    assert shared_folder(local) == shared_folder(local)
+    assert local.conf == {}
+
+
 def test_ranges_cover_their_keys_and_leave_out_the_wide_gaps(spark):
     def matches(keys):
         return frame(spark, "team_matches", [match(tournament_id=number, starts_at=at(time)) for number, time in keys])
