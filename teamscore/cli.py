@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teamscore.jobs import JOBS
 from teamscore.session import build_session
-from teamscore.sources.archive import FORMATS, Archive, ArchiveError, save_table
+from teamscore.sources.archive import FORMATS, Archive, save_table
+from teamscore.sources.columns import ArchiveError
 from teamscore.sources.snapshots import Snapshot, SnapshotError, publish
 from teamscore.streaming.runner import Pace
 
@@ -24,12 +25,19 @@ def positive_integer(text: str) -> int:
     return int(text)
 
 
+def integer_list(text: str) -> list[int]:
+    """Parse an option that lists ids."""
+    return [int(item) for item in text.split(",")]
+
+
 # The parameters that some jobs have beyond their input and output.
 OPTIONS = {
     "since": (datetime.fromisoformat, "where the first run starts to read the feed"),
     "moment": (datetime.fromisoformat, "the past moment to rebuild"),
     "learn_before": (datetime.fromisoformat, "learn from what came before this moment, predict the rest"),
     "ledger_from": (str, "an output folder whose stored ledger is used in place of the opening ledger"),
+    "tournaments": (integer_list, "ids separated by commas; without them, the tournaments with new scores"),
+    "earlier": (str, "the archive with the export to compare with; without it, the last one captured"),
     "one_in": (positive_integer, "draw one board in this many"),
     "seed": (int, "another seed draws another sample"),
 }
@@ -83,6 +91,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
     command.add_argument("out", help="the folder to publish to")
     command.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the input tables")
     command.add_argument("--scores-from", metavar="OUT/TABLE", help="a published table to read in place of scores")
+    command.add_argument("--changes-from", metavar="OUT/TABLE", help="the same for the change log")
     command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
     for name, parameter in inspect.signature(job).parameters.items():
         if name in OPTIONS:
@@ -101,7 +110,9 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(given).items() if name in parameters}
     if "pace" in parameters:
         options["pace"] = Pace(given.every, given.files_per_batch)
-    result = job(spark, Archive(given.archive, given.format, given.scores_from), **options)
+    if options.get("earlier"):
+        options["earlier"] = Archive(given.earlier, given.format)
+    result = job(spark, Archive(given.archive, given.format, given.scores_from, given.changes_from), **options)
     if "out" not in parameters:
         result = publish(result, given.out, given.command)
     if given.show:

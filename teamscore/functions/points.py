@@ -1,7 +1,7 @@
 """Exact arithmetic on point values.
 
-Points are doubles with at most four decimals. They are added as whole ten-thousandths, so a sum
-does not depend on the order of its terms, equal totals compare equal, and zero is never negative.
+Points are doubles with at most four decimals. They are added as decimals, so a sum does not depend
+on the order of its terms, equal totals compare equal, and zero is never negative.
 """
 
 import operator
@@ -10,38 +10,36 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TICKS_PER_POINT = 10_000
+# Ten billion values of this size still fit the widest decimal, so no typing error can stop a job.
+LARGEST_POINTS = 1e23
 
 
-def to_ticks(points: Column | str) -> Column:
-    """Points as a whole number of ten-thousandths."""
-    return F.rint(_column(points) * TICKS_PER_POINT).cast("long")
+def exact(points: Column | str) -> Column:
+    """Points as a decimal. A magnitude beyond :data:`LARGEST_POINTS` counts as that."""
+    bounded = F.least(F.abs(points), F.lit(LARGEST_POINTS)) * F.signum(points)
+    return bounded.cast("decimal(28, 4)")
 
 
-def from_ticks(ticks: Column | str) -> Column:
-    """Ten-thousandths as points."""
-    return _column(ticks) / TICKS_PER_POINT
+def as_points(amount: Column | str) -> Column:
+    """An exact amount as points."""
+    return (F.col(amount) if isinstance(amount, str) else amount).cast("double")
 
 
 def add_points(*terms: Column | str) -> Column:
     """The exact sum of the terms; null if any is null."""
-    return from_ticks(reduce(operator.add, map(to_ticks, terms)))
+    return as_points(reduce(operator.add, map(exact, terms)))
 
 
 def subtract_points(left: Column | str, right: Column | str) -> Column:
     """The exact difference; null if either side is null."""
-    return from_ticks(to_ticks(left) - to_ticks(right))
+    return as_points(exact(left) - exact(right))
 
 
 def sum_points(points: Column | str) -> Column:
     """Aggregate: the exact sum of the values that are not null."""
-    return from_ticks(F.sum(to_ticks(points)))
+    return as_points(F.sum(exact(points)))
 
 
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

@@ -153,6 +153,10 @@ class Tally(NamedTuple):
         """Aggregates that add up the tally."""
         return [F.sum(part).alias(name) for name, part in self.named(prefix).items()]
 
+    def where(self, condition: Column) -> Tally:
+        """The tally, or nulls, which sums skip, in rows that fail the condition."""
+        return Tally(*(F.when(condition, part) for part in self))
+
     def minus(self, other: Tally) -> Tally:
         """The tally without the boards of another."""
         return Tally(*(own - theirs for own, theirs in zip(self, other, strict=True)))

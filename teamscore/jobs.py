@@ -4,7 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from teamscore.plans import analysis, audit, history, ingest, predictions, quality, repairs, rescoring, standings
+from teamscore.plans import (
+    analysis,
+    audit,
+    exports,
+    history,
+    ingest,
+    predictions,
+    quality,
+    repairs,
+    rescoring,
+    standings,
+)
 from teamscore.streaming import ledger, monitoring, results
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -14,10 +25,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         rescoring.rescore_imp,
         rescoring.accumulate_ledger,
         rescoring.rescore_archive,
+        rescoring.rescore_tournaments,
         rescoring.match_result,
         rescoring.rescore_incremental,
         rescoring.reapply_ledger,
         rescoring.rescore_preview,
+        exports.capture_export_edits,
         ingest.archive_inventory,
         ingest.import_score_uploads,
         ingest.merge_score_events,
@@ -47,6 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         standings.match_sheets,
         standings.tournament_standings,
         standings.standings_by_round,
+        standings.next_round_pairings,
         standings.break_ties,
         standings.penalty_impact,
         standings.team_season_totals,
@@ -71,6 +85,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         predictions.match_forecast,
         predictions.unusual_corrections,
         ledger.ledger_stream,
+        ledger.hold_penalties_stream,
         results.rescore_stream,
         results.live_results_stream,
         results.live_standings_stream,

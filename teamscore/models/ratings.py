@@ -19,8 +19,9 @@ from teamscore.keys import MATCH
 from teamscore.operators.boards import counted_segment, pair_rooms
 from teamscore.operators.matches import FIXTURE
 from teamscore.operators.segments import score_segments
+from teamscore.skew.groups import group_rows
 from teamscore.skew.joins import join_lookup
-from teamscore.sources.scratch import materialize, materialize_measuring
+from teamscore.sources.scratch import materialize, materialize_measuring, own_scratch
 
 AVERAGE_RATING = 50.0
 PRIOR_WEIGHT = 5.0
@@ -34,6 +35,7 @@ LIGHTEST_PRIOR, HEAVIEST_PRIOR = 1.0, 1_000.0
 
 _NEGLIGIBLE_ERROR = 1e-9
 _MAX_PASSES = 1_000
+_PLACE = ["opponent", "part"]
 
 
 def match_edges(matches: DataFrame, scores: DataFrame, settings: DataFrame) -> DataFrame:
@@ -60,14 +62,32 @@ def fit_ratings(
     Each equation's diagonal exceeds the rest of its row by ``prior_weight``, so no rating is further
     from the exact one than the largest residual divided by that weight. That bound ends the passes.
     """
-    meetings = materialize(
-        _both_sides(edges).groupBy("team_id", "opponent").agg(F.count("*").alias("met"), F.sum("edge").alias("edge"))
-    )
-    state = (
-        meetings.groupBy("team_id")
-        .agg(F.sum("met").alias("rated_matches"), F.sum("edge").alias("residual"))
-        .withColumns({"rating": F.lit(AVERAGE_RATING), "direction": F.lit(0.0), "effect": F.lit(0.0)})
+    with own_scratch(edges.sparkSession) as inputs:
+        sides = _both_sides(edges).groupBy("team_id", "opponent")
+        meetings = materialize(sides.agg(F.count("*").alias("met"), F.sum("edge").alias("edge")))
+        # A team with very many opponents is split into as many parts as their meetings fill tasks.
+        parts = F.ceil(F.count("*") / group_rows(edges.sparkSession)).alias("parts")
+        totals = [F.sum("met").alias("rated_matches"), F.sum("edge").alias("residual"), parts]
+        teams = materialize(meetings.groupBy("team_id").agg(*totals))
+
+    # The meetings are shuffled and sorted once. An executor that is lost rebuilds its share from the stored table.
+    placed = (
+        join_lookup(meetings, teams.select(F.col("team_id").alias("opponent"), "parts"), ["opponent"])
+        .select("team_id", "met", "opponent", F.pmod(F.xxhash64("team_id"), "parts").alias("part"))
+        .repartition(*_PLACE)
+        .sortWithinPartitions(_PLACE)
+        .persist()
     )
+    try:
+        return _solve(teams, placed, prior_weight, tolerance)
+    finally:
+        placed.unpersist()
+        inputs.remove()
+
+
+def _solve(teams: DataFrame, meetings: DataFrame, prior_weight: float, tolerance: float) -> DataFrame:
+    """The passes of :func:`fit_ratings`. Each removes the table of the one before it."""
+    state = teams.withColumns({"rating": F.lit(AVERAGE_RATING), "direction": F.lit(0.0), "effect": F.lit(0.0)})
     residual = F.col("residual")
     nudge = residual / (F.col("rated_matches") + prior_weight)
     nudge_effect = residual - F.col("pull")
@@ -78,14 +98,20 @@ def fit_ratings(
         "error": F.max(F.abs(residual)) / prior_weight,
         "lowest": F.min(F.abs("rating")),
     }
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
 
-    last_progress = step = None
+    last_progress = step = last_folder = None
     for _ in range(_MAX_PASSES):
-        nudges = state.select(F.col("team_id").alias("opponent"), nudge.alias("nudge"))
-        pulls = join_lookup(meetings, nudges, ["opponent"]).selectExpr("team_id", "met * nudge AS pull")
-        state, measured = materialize_measuring(
-            state.unionByName(pulls, allowMissingColumns=True).groupBy("team_id").agg(*sums), **measures
-        )
+        nudges = state.select(F.col("team_id").alias("opponent"), nudge.alias("nudge"), each_part)
+        pulls = meetings.join(nudges, _PLACE).selectExpr("team_id", "met * nudge AS pull")
+        with own_scratch(teams.sparkSession) as folder:
+            state, measured = materialize_measuring(
+                state.unionByName(pulls, allowMissingColumns=True).groupBy("team_id").agg(*sums), **measures
+            )
+        if last_folder:
+            last_folder.remove()
+        last_folder = folder
+
         error, progress = measured["error"] or 0.0, measured["progress"]
         if error <= _NEGLIGIBLE_ERROR or error <= tolerance * (measured["lowest"] - error):
             return state.select("team_id", "rated_matches", "rating")

@@ -11,6 +11,7 @@ from teamscore.keys import MATCH
 from teamscore.models.classifier import fit_classifier, on_grid
 from teamscore.operators.boards import counted_segment, pair_rooms
 from teamscore.operators.settings import with_segment_size
+from teamscore.skew.groups import find_large_groups, with_group_totals
 from teamscore.skew.joins import join_lookup, never_broadcast
 from teamscore.sources.scratch import materialize
 
@@ -26,21 +27,20 @@ def half_time_tallies(matches: DataFrame, scores: DataFrame, settings: DataFrame
     ``label`` is the position of the final outcome in :data:`OUTCOMES`. Boards are only put in order
     once their match is known to have the configured number of them.
     """
-    pairs = pair_rooms(counted_segment(scores))
-    sums, boards = Tally.of_board().summed(), F.col("boardspersegment")
-    label = (1 - F.signum(Tally.from_columns().margin(boards))).cast("int")
-    finished = (
-        with_segment_size(matches.select(*MATCH, "starts_at").dropna(), settings)
-        .join(pairs.groupBy(MATCH).agg(*sums), MATCH)
-        .where((boards >= 2) & (F.col("paired_boards") == boards))
-        .select(*MATCH, "starts_at", boards, label.alias("label"))
-    )
+    scores = counted_segment(scores)
+    board, whole, boards = Tally.of_board(), Tally.from_columns("match_"), F.col("boardspersegment")
+    large = find_large_groups(scores, MATCH)
+    pairs = never_broadcast(with_group_totals(pair_rooms(scores), MATCH, large, **board.named("match_")))
+    dated = with_segment_size(matches.select(*MATCH, "starts_at").dropna(), settings)
+    # Without a large match, the windows, this join and the aggregation all share one shuffle of the boards.
+    joined = pairs.join(dated, MATCH) if large is None else join_lookup(pairs, dated, MATCH)
     return (
-        join_lookup(never_broadcast(pairs), finished, MATCH)
+        joined.where((boards >= 2) & (whole.paired_boards == boards))
+        .withColumn("label", (1 - F.signum(whole.margin(boards))).cast("int"))
         .withColumn("turn", F.row_number().over(Window.partitionBy(MATCH).orderBy("board")))
         .where(F.col("turn") <= boards / 2)
-        .groupBy(finished.columns)
-        .agg(*sums)
+        .groupBy(*MATCH, "starts_at", boards, "label")
+        .agg(*board.summed())
     )
 
 

@@ -4,7 +4,7 @@ The rooms of a board are brought together by one aggregation, not by self-joins.
 scores once, and copies of a row collapse before the shuffle however many there are.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +103,27 @@ def complete_boards(scores: DataFrame, copies: Column | int = 1) -> DataFrame:
     )
 
 
+def board_versions(slots: DataFrame, copies: Mapping[str, Column | int], **further_measures: Measure) -> DataFrame:
+    """Boards under several versions of their scores, in one aggregation.
+
+    Each key of ``copies`` is the prefix of a version, whose scores are in ``<prefix>score``; its value is as for
+    :func:`complete_boards`. A version gets ``complete``, ``open_score`` and ``closed_score`` under its prefix.
+    """
+    measures, columns = dict(further_measures), list(further_measures)
+    for prefix, own_copies in copies.items():
+        measures |= room_measures(prefix, own_copies)
+        open_score, closed_score = paired_scores(prefix)
+        values = {"complete": F.col(f"{prefix}entered") == 2, "open_score": open_score, "closed_score": closed_score}
+        columns += [value.alias(prefix + name) for name, value in values.items()]
+    return aggregate_boards(slots, BOARD, **measures).select(*BOARD, *columns)
+
+
+def complete_in_version(versions: DataFrame, prefix: str) -> DataFrame:
+    """The complete boards of one of :func:`board_versions`."""
+    rooms = (F.col(prefix + name).alias(name) for name in ("open_score", "closed_score"))
+    return versions.where(F.col(f"{prefix}complete")).select(*BOARD, *rooms)
+
+
 def paired(boards: DataFrame) -> DataFrame:
     """The complete boards that pair, with the ``difference`` in home's favour."""
     difference = score_difference(F.col("open_score"), F.col("closed_score"))

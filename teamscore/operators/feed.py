@@ -10,7 +10,8 @@ from teamscore.keys import BOARD, MATCH, SLOT
 from teamscore.operators.boards import (
     Measure,
     aggregate_boards,
-    complete_boards,
+    board_versions,
+    complete_in_version,
     counted_segment,
     paired_scores,
     recorded_scores,
@@ -24,6 +25,9 @@ from teamscore.sources.scratch import materialize
 
 EVENT_COLUMNS = [*SLOT, "score", "mecz", "seq"]
 
+# The prefixes of the two versions of a board: as stored, and with the feed merged in.
+STORED, MERGED = "stored_", "merged_"
+
 
 def latest_scores(events: DataFrame, **further_measures: Measure) -> DataFrame:
     """The highest-``seq`` event of each slot. The result can be fed in again with further events."""
@@ -67,12 +71,17 @@ def compare_slots(scores: DataFrame, events: DataFrame) -> DataFrame:
     return latest_scores(rows, stored_rows=(F.count, stored), stored=(F.max, stored)).drop("mecz")
 
 
+def stored_and_merged_boards(scores: DataFrame, events: DataFrame) -> DataFrame:
+    """Both :func:`board_versions` of every board, by aggregations alone."""
+    is_replaced, stored, stored_rows = F.isnotnull("seq"), F.col("stored"), F.col("stored_rows")
+    versions = {f"{STORED}score": stored, f"{MERGED}score": F.when(is_replaced, F.col("score")).otherwise(stored)}
+    copies = {STORED: stored_rows, MERGED: F.when(is_replaced, 1).otherwise(stored_rows)}
+    return board_versions(compare_slots(scores, events).withColumns(versions), copies)
+
+
 def merged_boards(scores: DataFrame, events: DataFrame) -> DataFrame:
-    """The complete boards of the scores with the feed merged in, by aggregations alone."""
-    is_replaced = F.isnotnull("seq")
-    current = F.when(is_replaced, F.col("score")).otherwise(F.col("stored"))
-    copies = F.when(is_replaced, 1).otherwise(F.col("stored_rows"))
-    return complete_boards(compare_slots(scores, events).withColumn("score", current), copies)
+    """The complete boards of the scores with the feed merged in."""
+    return complete_in_version(stored_and_merged_boards(scores, events), MERGED)
 
 
 def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:

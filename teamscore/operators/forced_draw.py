@@ -1,7 +1,7 @@
 """Making the tournament program score every IMP-mode match as a draw.
 
 With no score counting towards a match, its margin is 0, and the scale turns that into the draw.
-The rows of all other tournaments stay as they are, or are left out without ``keep_others``.
+The rows of all other tournaments stay as they are.
 """
 
 from pyspark.sql import DataFrame
@@ -15,26 +15,26 @@ from teamscore.skew.groups import join_stored
 _DRAW = "_draw_points"
 
 
-def exclude_scores(scores: DataFrame, settings: DataFrame, keep_others: bool = True) -> DataFrame:
-    """Set ``mecz`` to 0 on every score row of an IMP-mode tournament, entered or not."""
+def exclude_scores(scores: DataFrame, settings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Set ``mecz`` to 0 on every score row of an IMP-mode tournament, entered or not.
+
+    ``sizes``, a stored ``count`` of each tournament's scores, saves a scan.
+    """
     counts = F.when(F.isnull(_DRAW), F.col("mecz")).otherwise(0)
-    return _with_draw_points(scores, settings, keep_others).withColumn("mecz", counts).drop(_DRAW)
+    return _with_draw_points(scores, settings, sizes).withColumn("mecz", counts).drop(_DRAW)
 
 
-def draw_vp_scale(scales: DataFrame, settings: DataFrame, keep_others: bool = True) -> DataFrame:
+def draw_vp_scale(scales: DataFrame, settings: DataFrame) -> DataFrame:
     """Make a margin of 0 worth the draw to both sides, in the scale of every IMP-mode tournament."""
     draw = F.when(F.col("dimp") == 0, F.col(_DRAW))
-    return (
-        _with_draw_points(scales, settings, keep_others)
-        .withColumns({side: F.coalesce(draw, side) for side in ("vpns", "vpew")})
-        .drop(_DRAW)
-    )
+    drawn = {side: F.coalesce(draw, side) for side in ("vpns", "vpew")}
+    return _with_draw_points(scales, settings).withColumns(drawn).drop(_DRAW)
 
 
-def _with_draw_points(rows: DataFrame, settings: DataFrame, keep_others: bool) -> DataFrame:
+def _with_draw_points(rows: DataFrame, settings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     draws = (
         usable_settings(settings)
         .where(F.col("scoring_mode") == IMP)
         .select(*TOURNAMENT, draw_points(F.col("boardspersegment")).alias(_DRAW))
     )
-    return join_stored(rows, draws, TOURNAMENT, "left" if keep_others else "inner")
+    return join_stored(rows, draws, TOURNAMENT, "left", sizes=sizes)

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.functions.clock import instant
-from teamscore.functions.points import from_ticks, or_zero, subtract_points, to_ticks
+from teamscore.functions.points import as_points, exact, or_zero, subtract_points
 from teamscore.functions.scoring import CLOSED_ROOM, OPEN_ROOM, Tally
 from teamscore.keys import BOARD, MATCH, SLOT
-from teamscore.operators.boards import counted_segment
-from teamscore.operators.feed import latest_scores
-from teamscore.operators.ledger import full_ledger, ledger_entries
-from teamscore.operators.matches import match_result, rescore, ruled_matches
+from teamscore.operators.boards import aggregate_boards, board_versions, counted_segment
+from teamscore.operators.ledger import entry_amounts, ledger_entries, ledger_sum, opening_amounts
+from teamscore.operators.matches import final_points, match_tally, ruled_matches, score_tallied
 from teamscore.operators.settings import with_segment_size
 from teamscore.skew.histories import replay, with_next, with_previous, with_running_sums
 from teamscore.sources.scratch import materialize
@@ -69,8 +68,8 @@ def ledger_history(opening: DataFrame, changes: DataFrame, settings: DataFrame)
     start = opening.select(*MATCH, F.struct("h_adj", "v_adj").alias("opening"))
 
     def balance(side: str) -> Column:
-        opening_ticks = F.when(F.isnull("opening"), 0).otherwise(to_ticks(f"opening.{side}_adj"))
-        amount = from_ticks(opening_ticks + F.col(f"{side}_ticks"))
+        opening_amount = F.when(F.isnull("opening"), 0).otherwise(exact(f"opening.{side}_adj"))
+        amount = as_points(opening_amount + F.col(f"{side}_amount"))
         return F.when(F.col(f"{side}_nulls") == 0, amount).alias(f"{side}_adj")
 
     def statement(rows: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def ledger_history(opening: DataFrame, changes: DataFrame, settings: DataFrame)
             rows,
             MATCH,
             edit_no=F.lit(1),
-            **{f"{side}_ticks": or_zero(to_ticks(f"{side}_delta")) for side in "hv"},
+            **{f"{side}_amount": or_zero(exact(f"{side}_delta")) for side in "hv"},
             **{f"{side}_nulls": F.isnull(f"{side}_delta").cast("int") for side in "hv"},
         )
         return rows.join(start, MATCH, "left").select(
@@ -131,21 +130,37 @@ def results_as_of(
     changes: DataFrame,
     moment: datetime,
 ) -> DataFrame:
-    """For each match with an event received by a moment: its result from what was known then, and now."""
-    known_then = F.col("received_at") <= instant(moment)
-    begun = events.where(known_then).select(MATCH).distinct()
-    ruled = ruled_matches(matches, settings).join(begun, MATCH, "left_semi")
-
-    def results(known: Column, when: str) -> DataFrame:
-        ledger = full_ledger(opening, changes.where(known), settings)
-        return match_result(rescore(ruled, latest_scores(events.where(known)), ledger)).select(
-            *MATCH,
-            F.col("paired_boards").alias(f"boards_{when}"),
-            F.col("h_vp").alias(f"h_vp_{when}"),
-            F.col("v_vp").alias(f"v_vp_{when}"),
+    """For each match with an event received by a moment: its result from what was known then, and now.
+
+    Each log is aggregated once, with a set of measures for either version.
+    """
+    received_then = F.col("received_at") <= instant(moment)
+    # Opening amounts have no time of arrival, and were always known.
+    known = {"then_": F.coalesce(received_then, F.lit(True)), "now_": F.lit(True)}
+
+    latest = {f"{at}score": (F.max_by, F.col("score"), F.when(own, F.col("seq"))) for at, own in known.items()}
+    slots = aggregate_boards(events, SLOT, **latest, begun=(F.bool_or, received_then))
+    boards = board_versions(slots, dict.fromkeys(known, 1), begun=(F.bool_or, F.col("begun")))
+    sums = [total for at in known for total in match_tally(Tally.of_board(at).where(F.col(f"{at}complete")), at)]
+    tallies = boards.groupBy(MATCH).agg(*sums, F.bool_or("begun").alias("begun")).where("begun")
+
+    entries = entry_amounts(ledger_entries(changes, settings))
+    amounts = opening_amounts(opening).unionByName(entries, allowMissingColumns=True)
+    ledgers = amounts.groupBy(MATCH).agg(
+        *(
+            ledger_sum(F.when(own, F.col(side)).otherwise(0.0)).alias(at + side)
+            for at, own in known.items()
+            for side in ("h_adj", "v_adj")
         )
+    )
 
-    return results(known_then, "then").join(results(F.lit(True), "now"), MATCH)
+    results, columns = ruled_matches(matches, settings).join(tallies, MATCH).join(ledgers, MATCH, "left"), []
+    for at in ("then", "now"):
+        names = [f"boards_{at}", f"h_vp_{at}", f"v_vp_{at}"]
+        results = results.withColumns({side: F.col(f"{at}_{side}") for side in ("h_adj", "v_adj")})
+        results = score_tallied(results, f"{at}_").withColumns(dict(zip(names, final_points().values(), strict=True)))
+        columns += names
+    return results.select(*MATCH, *columns)
 
 
 def _board_changes() -> dict[str, Column]:

@@ -4,16 +4,22 @@ A rescore overwrites the corrections of a match, so whatever a director changed
 from the change log and kept apart, to be added to every later result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.functions.points import or_zero, subtract_points, sum_points
-from teamscore.functions.scoring import BAM
+from teamscore.functions.points import exact, or_zero, subtract_points, sum_points
+from teamscore.functions.scoring import BAM, IMP
 from teamscore.keys import MATCH
 from teamscore.operators.settings import with_segment_size
 
+CHANGE_VALUES = ["old_corrh", "new_corrh", "old_corrv", "new_corrv"]
 LEDGER_COLUMNS = [*MATCH, "h_adj", "v_adj", "manual_changes"]
 
+# What a match's edits amount to under either mode. A stored ledger keeps all four, because settings can change.
+MODE_AMOUNTS = ["bam_h_adj", "bam_v_adj", "imp_h_adj", "imp_v_adj"]
+
 
 def manual_changes(changes: DataFrame) -> DataFrame:
     """The changes that a person made. Only a rescore marks its writes with ``suppressed`` 1."""
@@ -30,28 +36,44 @@ def imp_delta(side: str) -> Column:
     return or_zero(subtract_points(f"new_corr{side}", f"old_corr{side}"))
 
 
+def deltas_in_both_modes() -> dict[str, Column]:
+    """What a change adds to either side under either mode, in the order of :data:`MODE_AMOUNTS`."""
+    rules = {"bam": bam_delta, "imp": imp_delta}
+    return {f"{mode}_{side}_delta": delta(side) for mode, delta in rules.items() for side in "hv"}
+
+
 def correction_deltas(changes: DataFrame) -> DataFrame:
     """Each manual change once, with what it would add to the ledger under either mode."""
+    deltas = deltas_in_both_modes()
+    return manual_changes(changes).withColumns(deltas).select("seq", *MATCH, "changed_at", *deltas, "reason").distinct()
+
+
+def export_differences(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The matches that were ``added``, ``removed`` or ``edited`` between two exports, with their ledger deltas.
+
+    Corrections are compared at four decimals, and null differs from every number. Only an edit has deltas.
+    """
+
+    def corrections(export: DataFrame, age: str) -> DataFrame:
+        values = (F.col(f"corr{side}").alias(f"{age}_corr{side}") for side in "hv")
+        return export.select(*MATCH, *values, F.lit(True).alias(age))
+
+    h_same, v_same = (exact(f"old_corr{side}").eqNullSafe(exact(f"new_corr{side}")) for side in "hv")
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(~(h_same & v_same), "edited")
+    is_edit = F.col("kind") == "edited"
+    deltas = [F.when(is_edit, delta).otherwise(0.0).alias(name) for name, delta in deltas_in_both_modes().items()]
     return (
-        manual_changes(changes)
-        .select(
-            "seq",
-            *MATCH,
-            "changed_at",
-            bam_delta("h").alias("bam_h_delta"),
-            bam_delta("v").alias("bam_v_delta"),
-            imp_delta("h").alias("imp_h_delta"),
-            imp_delta("v").alias("imp_v_delta"),
-            "reason",
-        )
-        .distinct()
+        corrections(earlier, "old")
+        .join(corrections(later, "new"), MATCH, "full")
+        .withColumn("kind", kind)
+        .where(F.isnotnull("kind"))
+        .select(*MATCH, "kind", *CHANGE_VALUES, *deltas)
     )
 
 
 def manual_edits(changes: DataFrame) -> DataFrame:
     """The manual changes, as often as they were delivered, with only the columns that the ledger needs."""
-    values = ["old_corrh", "new_corrh", "old_corrv", "new_corrv"]
-    return manual_changes(changes).select("seq", *MATCH, "changed_at", "suppressed", *values)
+    return manual_changes(changes).select("seq", *MATCH, "changed_at", "received_at", "suppressed", *CHANGE_VALUES)
 
 
 def ledger_entries(changes: DataFrame, settings: DataFrame) -> DataFrame:
@@ -59,7 +81,7 @@ def ledger_entries(changes: DataFrame, settings: DataFrame) -> DataFrame:
     is_bam = F.col("scoring_mode") == BAM
     deltas = [F.when(is_bam, bam_delta(side)).otherwise(imp_delta(side)).alias(f"{side}_delta") for side in "hv"]
     edits = manual_edits(changes).dropDuplicates(["seq"])
-    return with_segment_size(edits, settings).select("seq", *MATCH, "changed_at", *deltas)
+    return with_segment_size(edits, settings).select("seq", *MATCH, "changed_at", "received_at", *deltas)
 
 
 def opening_amounts(opening: DataFrame) -> DataFrame:
@@ -67,26 +89,60 @@ def opening_amounts(opening: DataFrame) -> DataFrame:
     return opening.select(*MATCH, "h_adj", "v_adj", F.lit(0).cast("long").alias("manual_changes"))
 
 
-def accumulate_ledger(ledger: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add entries to a ledger.
+def entry_amounts(entries: DataFrame) -> DataFrame:
+    """Entries as ledger rows, with their other columns."""
+    return entries.withColumnsRenamed({"h_delta": "h_adj", "v_delta": "v_adj"}).withColumn("manual_changes", F.lit(1))
 
-    A match gets a row even if its entries change nothing. One null amount makes its side null for good.
-    """
-    amounts = entries.select(
-        *MATCH, F.col("h_delta").alias("h_adj"), F.col("v_delta").alias("v_adj"), F.lit(1).alias("manual_changes")
-    )
-    sides = [F.when(~F.bool_or(F.isnull(side)), sum_points(side)).alias(side) for side in ("h_adj", "v_adj")]
-    return ledger.unionByName(amounts).groupBy(MATCH).agg(*sides, F.sum("manual_changes").alias("manual_changes"))
+
+def ledger_sum(amount: Column | str) -> Column:
+    """Aggregate: the sum of amounts. One null amount makes it null for good."""
+    return F.when(~F.bool_or(F.isnull(amount)), sum_points(amount))
+
+
+def accumulate_ledger(
+    ledger: DataFrame, additions: DataFrame, amounts: Sequence[str] = ("h_adj", "v_adj")
+) -> DataFrame:
+    """Add further ledger rows to a ledger. A match gets a row even if its additions change nothing."""
+    columns, sums = [*MATCH, "manual_changes", *amounts], (ledger_sum(name).alias(name) for name in amounts)
+    both = ledger.select(columns).union(additions.select(columns))
+    return both.groupBy(MATCH).agg(F.sum("manual_changes").alias("manual_changes"), *sums)
 
 
 def full_ledger(opening: DataFrame, changes: DataFrame, settings: DataFrame) -> DataFrame:
     """The opening ledger plus a whole change log."""
-    return accumulate_ledger(opening_amounts(opening), ledger_entries(changes, settings))
+    return accumulate_ledger(opening_amounts(opening), entry_amounts(ledger_entries(changes, settings)))
+
+
+def opening_in_both_modes(opening: DataFrame) -> DataFrame:
+    """The opening ledger as rows of :data:`MODE_AMOUNTS`."""
+    amounts = {name: F.col(name.partition("_")[2]) for name in MODE_AMOUNTS}
+    return opening_amounts(opening).withColumns(amounts)
+
+
+def entries_in_both_modes(changes: DataFrame) -> DataFrame:
+    """Each manual change once, whatever the settings say, as a row of :data:`MODE_AMOUNTS`."""
+    amounts = (delta.alias(name) for name, delta in zip(MODE_AMOUNTS, deltas_in_both_modes().values(), strict=True))
+    edits = manual_edits(changes).dropDuplicates(["seq"])
+    return edits.select("seq", *MATCH, "changed_at", F.lit(1).alias("manual_changes"), *amounts)
+
+
+def state_ledger(amounts: DataFrame, settings: DataFrame) -> DataFrame:
+    """Give rows of :data:`MODE_AMOUNTS` their tournament's ``scoring_mode``, and its ``h_adj`` and ``v_adj``.
+
+    All three are null in a tournament that is not usable: its amounts are *held* until the settings are mended.
+    """
+    mode = F.col("scoring_mode")
+    stated = (
+        F.when(mode == BAM, F.col(f"bam_{name}")).when(mode == IMP, F.col(f"imp_{name}")).alias(name)
+        for name in ("h_adj", "v_adj")
+    )
+    columns = [*MATCH, "manual_changes", *MODE_AMOUNTS]
+    return with_segment_size(amounts.select(columns), settings, keep_rejected=True).select(*columns, mode, *stated)
 
 
-def usable_ledger(ledger: DataFrame, settings: DataFrame) -> DataFrame:
-    """The ledger rows that can reach a result. The others wait until their settings are repaired."""
-    return with_segment_size(ledger, settings).select(LEDGER_COLUMNS)
+def usable_ledger(stated: DataFrame) -> DataFrame:
+    """The rows of a stated ledger that can reach a result."""
+    return stated.where(F.isnotnull("scoring_mode")).select(LEDGER_COLUMNS)
 
 
 def voided_sides(opening: DataFrame, changes: DataFrame, settings: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.functions.points import add_points, or_zero, subtract_points, to_ticks
+from teamscore.functions.points import add_points, exact, or_zero, subtract_points
 from teamscore.functions.scoring import COUNTED_SEGMENT, IMP, POINTS_PER_BOARD, Tally, draw_points
 from teamscore.keys import MATCH
 from teamscore.operators.boards import complete_boards, counted_segment
+from teamscore.operators.feed import MERGED, STORED
 from teamscore.operators.segments import with_points
 from teamscore.operators.settings import with_segment_size
 
@@ -26,16 +27,17 @@ def ruled_matches(matches: DataFrame, settings: DataFrame, keep_rejected: bool =
     return with_segment_size(known, settings, keep_rejected)
 
 
-def draw_vp_matches(matches: DataFrame, boards: DataFrame) -> DataFrame:
-    """Store a draw for each ruled IMP-mode match that has a row in ``boards``, in any segment."""
-    played = boards.select(*MATCH, F.lit(True).alias("played")).distinct()
-    return _with_draw(matches.join(played, MATCH, "left"), F.col("played")).drop("played")
+def draw_vp_matches(matches: DataFrame, played: Column) -> DataFrame:
+    """Store a draw for each ruled IMP-mode match that was ``played``: that has a complete board, in any segment."""
+    drawn = F.when(played & (F.col("scoring_mode") == IMP), draw_points(F.col("boardspersegment")))
+    return matches.withColumns({name: F.coalesce(drawn, name) for name in ("vph", "vpv")})
 
 
 def apply_corrections(matches: DataFrame, adjustments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Overwrite the corrections of ruled matches with their counted adjustment plus their ledger amounts."""
     totals = counted_segment(adjustments).select(*MATCH, "h_total", "v_total")
-    return _with_corrections(matches.join(totals, MATCH, "left"), ledger, F.isnotnull("h_total"))
+    adjusted = with_ledger(matches.join(totals, MATCH, "left"), ledger)
+    return _with_corrections(adjusted, F.isnotnull("h_total")).drop("h_adj", "v_adj")
 
 
 def rescore(matches: DataFrame, scores: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -44,25 +46,59 @@ def rescore(matches: DataFrame, scores: DataFrame, ledger: DataFrame) -> DataFra
 
 
 def rescore_boards(matches: DataFrame, boards: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Rescore ruled matches from complete boards.
+    """Rescore ruled matches from complete boards, in one shuffle that also serves both joins."""
+    tallies = boards.groupBy(MATCH).agg(*match_tally(Tally.of_board()))
+    return score_tallied(with_ledger(matches.join(tallies, MATCH, "left"), ledger))
+
+
+def rescore_segments(matches: DataFrame, segments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rescore ruled matches from the tallies of all segments that have a complete board."""
+    tallies = segments.groupBy(MATCH).agg(*match_tally(Tally.from_columns()))
+    return score_tallied(with_ledger(matches.join(tallies, MATCH, "left"), ledger))
+
+
+def rescore_with_feed(matches: DataFrame, versions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rescore ruled matches from both versions of their boards, and say whether the feed ``changed`` any value."""
+    sums = [
+        total
+        for version in (STORED, MERGED)
+        for total in match_tally(Tally.of_board(version).where(F.col(f"{version}complete")), version)
+    ]
+    tallied = with_ledger(matches.join(versions.groupBy(MATCH).agg(*sums), MATCH, "left"), ledger)
+    values = F.struct(*STORED_VALUES)
+    both = score_tallied(score_tallied(tallied, STORED).withColumn("without_feed", values), MERGED)
+    changed = ~values.eqNullSafe(F.col("without_feed"))
+    return both.select(*MATCH, "stored", "scoring_mode", *STORED_VALUES, changed.alias("changed"))
+
+
+def match_tally(complete: Tally, prefix: str = "") -> list[Column]:
+    """Aggregates that add up the tallies of complete boards, or of their segments, to those of a match."""
+    return [
+        *complete.where(F.col("segment") == COUNTED_SEGMENT).summed(prefix),
+        F.sum(complete.paired_boards).alias(f"{prefix}all_paired_boards"),
+        F.sum(complete.h_shown).alias(f"{prefix}all_h_shown"),
+    ]
+
+
+def with_ledger(matches: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add each match's ``h_adj`` and ``v_adj``; null without a ledger row."""
+    return matches.join(ledger.select(*MATCH, "h_adj", "v_adj"), MATCH, "left")
+
+
+def score_tallied(matches: DataFrame, prefix: str = "") -> DataFrame:
+    """Rescore ruled matches that hold their ledger amounts and a :func:`match_tally`.
 
-    Gives the same values as :func:`draw_vp_matches` and :func:`apply_corrections`, but aggregates
-    boards directly to matches, in one shuffle that also serves both joins.
+    Each call starts from the stored values, so one row can be scored for several tallies in turn.
     """
-    board = Tally.of_board()
-    counts = F.col("segment") == COUNTED_SEGMENT
-    tallies = boards.groupBy(MATCH).agg(
-        *Tally(*(F.when(counts, part) for part in board)).summed(),
-        F.sum(board.paired_boards).alias("all_paired_boards"),
-        F.sum(board.h_shown).alias("all_h_shown"),
-    )
-    scored = with_points(matches.join(tallies, MATCH, "left"))
-    drawn = _with_draw(scored, F.isnotnull("all_paired_boards"))
-    return _with_corrections(drawn, ledger, F.col("paired_boards") > 0)
+    if prefix:
+        tally = {name: F.col(prefix + name) for name in (*Tally._fields, "all_paired_boards", "all_h_shown")}
+        matches = matches.withColumns(tally | {name: F.col("stored")[name] for name in STORED_VALUES})
+    drawn = draw_vp_matches(with_points(matches), F.isnotnull("all_paired_boards"))
+    return _with_corrections(drawn, F.col("paired_boards") > 0)
 
 
-def match_result(rescored: DataFrame) -> DataFrame:
-    """The final victory points of :func:`rescore`'s matches: the program's own plus the corrections.
+def final_points() -> dict[str, Column]:
+    """The paired boards and the final victory points of a rescored match: the program's own plus the corrections.
 
     In IMP mode the program's own points are the stored ones. In BAM mode they are what it shows
     for the paired boards of all segments.
@@ -71,16 +107,13 @@ def match_result(rescored: DataFrame) -> DataFrame:
     boards, h_shown = or_zero("all_paired_boards"), or_zero("all_h_shown")
     home = F.when(is_imp, or_zero("vph")).otherwise(h_shown)
     visitor = F.when(is_imp, or_zero("vpv")).otherwise(boards * POINTS_PER_BOARD - h_shown)
-    return rescored.select(
-        *MATCH,
-        *FIXTURE,
-        "scoring_mode",
-        boards.alias("paired_boards"),
-        add_points(home, "corrh").alias("h_vp"),
-        add_points(visitor, "corrv").alias("v_vp"),
-        "h_manual",
-        "v_manual",
-    )
+    return {"paired_boards": boards, "h_vp": add_points(home, "corrh"), "v_vp": add_points(visitor, "corrv")}
+
+
+def match_result(rescored: DataFrame) -> DataFrame:
+    """The :func:`final_points` of rescored matches, with their teams and manual amounts."""
+    points = (value.alias(name) for name, value in final_points().items())
+    return rescored.select(*MATCH, *FIXTURE, "scoring_mode", *points, "h_manual", "v_manual")
 
 
 def updated_matches(rescored: DataFrame) -> DataFrame:
@@ -103,17 +136,12 @@ def overwritten_values(rescored: DataFrame) -> DataFrame:
     ]
     return (
         rescored.select(*MATCH, F.inline(F.array(*fields)))
-        .where(~to_ticks("stored_value").eqNullSafe(to_ticks("new_value")))
+        .where(~exact("stored_value").eqNullSafe(exact("new_value")))
         .withColumn("difference", subtract_points("new_value", or_zero("stored_value")))
     )
 
 
-def _with_draw(matches: DataFrame, played: Column) -> DataFrame:
-    drawn = F.when(played & (F.col("scoring_mode") == IMP), draw_points(F.col("boardspersegment")))
-    return matches.withColumns({name: F.coalesce(drawn, name) for name in ("vph", "vpv")})
-
-
-def _with_corrections(matches: DataFrame, ledger: DataFrame, has_totals: Column) -> DataFrame:
+def _with_corrections(matches: DataFrame, has_totals: Column) -> DataFrame:
     """Set each correction to the computed total plus the manual amount, and keep both terms."""
     terms, corrections = {}, {}
     for side in "hv":
@@ -122,9 +150,4 @@ def _with_corrections(matches: DataFrame, ledger: DataFrame, has_totals: Column)
         terms[manual] = or_zero(f"{side}_adj")
         rejected = F.when(F.isnull("scoring_mode"), F.col(correction))
         corrections[correction] = rejected.otherwise(add_points(total, manual))
-    return (
-        matches.join(ledger.select(*MATCH, "h_adj", "v_adj"), MATCH, "left")
-        .withColumns(terms)
-        .withColumns(corrections)
-        .drop("h_adj", "v_adj")
-    )
+    return matches.withColumns(terms).withColumns(corrections)

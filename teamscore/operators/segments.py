@@ -15,9 +15,9 @@ from teamscore.keys import SEGMENT
 from teamscore.operators.settings import with_segment_size
 
 
-def team_balance(pairs: DataFrame) -> DataFrame:
-    """One row per segment, holding the :class:`Tally` of its paired boards."""
-    return pairs.groupBy(SEGMENT).agg(*Tally.of_board().summed())
+def team_balance(boards: DataFrame) -> DataFrame:
+    """One row per segment of the given complete boards, holding the :class:`Tally` of those that pair."""
+    return boards.groupBy(SEGMENT).agg(*Tally.of_board().summed())
 
 
 def with_points(tallies: DataFrame) -> DataFrame:
@@ -43,7 +43,12 @@ def with_points(tallies: DataFrame) -> DataFrame:
 
 def score_segments(pairs: DataFrame, settings: DataFrame) -> DataFrame:
     """From paired boards to the scored segments of usable tournaments, each with its tally, rules and points."""
-    return with_points(with_segment_size(team_balance(pairs), settings))
+    return score_tallies(team_balance(pairs), settings)
+
+
+def score_tallies(tallies: DataFrame, settings: DataFrame) -> DataFrame:
+    """The same from the tallies of segments. One without a paired board is not scored."""
+    return with_points(with_segment_size(tallies.where(F.col("paired_boards") > 0), settings))
 
 
 def segment_balances(segments: DataFrame) -> DataFrame:

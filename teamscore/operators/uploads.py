@@ -62,6 +62,19 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def paper_lines(score_uploads: DataFrame, correction_uploads: DataFrame) -> DataFrame:
+    """The lines of score files and of directors' correction sheets together.
+
+    Their ids are unrelated, so ``upload_id`` becomes a pair that sorts a sheet after a score file of the same instant.
+    """
+
+    def numbered(uploads: DataFrame, is_sheet: bool) -> DataFrame:
+        upload_id = F.struct(F.lit(is_sheet).alias("is_sheet"), "upload_id").alias("upload_id")
+        return uploads.select(upload_id, "tournament_id", "uploaded_at", "body")
+
+    return parse_uploads(numbered(score_uploads, False).union(numbered(correction_uploads, True)))
+
+
 def accepted_scores(lines: DataFrame) -> DataFrame:
     """The readable lines as rows of the scores table."""
     return lines.where(F.col("status") == ACCEPTED).select(*SLOT, *VALUE_FIELDS)

@@ -18,26 +18,26 @@ from teamscore.functions.scoring import (
     max_balance,
 )
 from teamscore.keys import MATCH
-from teamscore.operators.boards import counted_segment
+from teamscore.operators.boards import counted_segment, pair_rooms
 from teamscore.operators.settings import with_segment_size
-from teamscore.skew.joins import join_lookup, never_broadcast
+from teamscore.skew.groups import find_large_groups, with_group_totals
 
 RULE = ["tie_margin", "low_divisor", "high_divisor"]
 TIERS = ["top_tier", "middle_tier", "level_tier"]
 OUTCOMES = {"home_wins": 1, "draws": 0, "visitor_wins": -1}
 
 
-def decisive_boards(pairs: DataFrame, settings: DataFrame) -> DataFrame:
+def decisive_boards(scores: DataFrame, settings: DataFrame) -> DataFrame:
     """The counted boards without which their match would have another outcome.
 
     The match is not scored again for each board: the board's tally is subtracted from the match's.
     """
-    pairs = counted_segment(pairs)
+    scores = counted_segment(scores)
     board, match, boards = Tally.of_board(), Tally.from_columns(), F.col("boardspersegment")
-    matches = with_segment_size(pairs.groupBy(MATCH).agg(*board.summed()), settings)
+    pairs = with_group_totals(pair_rooms(scores), MATCH, find_large_groups(scores, MATCH), **board.named())
     return (
-        join_lookup(never_broadcast(pairs), matches.withColumn("margin", match.margin(boards)), MATCH)
-        .withColumn("margin_without", match.minus(board).margin(boards))
+        with_segment_size(pairs, settings)
+        .withColumns({"margin": match.margin(boards), "margin_without": match.minus(board).margin(boards)})
         .where(F.signum("margin") != F.signum("margin_without"))
         .select(*MATCH, "board", "open_score", "closed_score", "margin", "margin_without")
     )

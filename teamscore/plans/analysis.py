@@ -15,7 +15,8 @@ def field_comparison(spark: SparkSession, source: Source) -> DataFrame:
 
 def decisive_boards(spark: SparkSession, source: Source) -> DataFrame:
     """For appeals: the boards whose cancellation would change who wins a match."""
-    return what_if.decisive_boards(*_pairs_and_settings(spark, source))
+    tables = load_tables(spark, source, "scores", "tournament_settings")
+    return what_if.decisive_boards(tables.scores, tables.tournament_settings)
 
 
 def mode_disagreements(spark: SparkSession, source: Source) -> DataFrame:

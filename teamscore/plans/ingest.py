@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from teamscore.operators import feed
 from teamscore.operators.feed import EVENT_COLUMNS
 from teamscore.operators.settings import tournament_inventory
-from teamscore.operators.uploads import accepted_scores, parse_uploads, rejected_lines
+from teamscore.operators.uploads import accepted_scores, paper_lines, parse_uploads, rejected_lines
 from teamscore.sources.archive import Source, load_table, load_tables
 from teamscore.sources.snapshots import publish, publishing
 
@@ -19,6 +19,8 @@ UPLOAD_QUARANTINE = "upload_quarantine"
 MERGED_SCORES = "merged_scores"
 CONSOLIDATED_SCORES = "consolidated_scores"
 
+SCORE_SOURCES = ("scores", "score_events", "score_uploads", "correction_uploads")
+
 
 def archive_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Load the scoring tables and report, per tournament, what is there and whether it can be rescored."""
@@ -62,9 +64,9 @@ def merge_score_events(spark: SparkSession, source: Source, out: str | None = No
 def consolidate_scores(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish one scores table from the paper uploads, the terminal feed and the stored scores.
 
-    Last rounds are often only on paper or in the feed. Other jobs count them once their archive's
-    ``scores_from`` names this table.
+    Last rounds are often only on paper or in the feed. Paper includes directors' correction sheets, and the
+    latest file counts. Other jobs use these scores once their archive's ``scores_from`` names this table.
     """
-    tables = load_tables(spark, source, "scores", "score_events", "score_uploads")
-    scores = feed.consolidate_scores(tables.scores, tables.score_events, parse_uploads(tables.score_uploads))
-    return publish(scores, out, CONSOLIDATED_SCORES)
+    tables = load_tables(spark, source, *SCORE_SOURCES)
+    lines = paper_lines(tables.score_uploads, tables.correction_uploads)
+    return publish(feed.consolidate_scores(tables.scores, tables.score_events, lines), out, CONSOLIDATED_SCORES)

@@ -1,7 +1,7 @@
 """The tables that the rescoring jobs share in an output folder, and the steps that maintain them.
 
-Steps that take ``only``, a table with one row per match, replace the rows of those matches and leave
-all others as they are. Without it they replace whole tables.
+Steps that take ``only``, a selection of matches or tournaments, replace the rows of those and leave
+all others as they are, whichever job published them. Without it they replace whole tables.
 """
 
 from __future__ import annotations
@@ -9,16 +9,26 @@ from __future__ import annotations
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from teamscore.keys import MATCH, ROUND
+from teamscore.keys import MATCH, ROUND, TOURNAMENT
 from teamscore.operators.boards import board_scores, paired
 from teamscore.operators.forced_draw import draw_vp_scale, exclude_scores
-from teamscore.operators.ledger import accumulate_ledger, ledger_entries, manual_changes, opening_amounts
-from teamscore.operators.matches import updated_matches
-from teamscore.operators.segments import score_segments, segment_adjustments, segment_balances
-from teamscore.operators.settings import rejected_tournaments
+from teamscore.operators.ledger import (
+    MODE_AMOUNTS,
+    accumulate_ledger,
+    entries_in_both_modes,
+    manual_changes,
+    opening_in_both_modes,
+    state_ledger,
+)
+from teamscore.operators.matches import ruled_matches, updated_matches
+from teamscore.operators.segments import score_tallies, segment_adjustments, segment_balances, team_balance
+from teamscore.operators.settings import usable_settings
 from teamscore.sources.archive import Tables
 from teamscore.sources.pruning import KeyRanges
+from teamscore.sources.scratch import materialize
+from teamscore.sources.selection import Selection
 from teamscore.sources.snapshots import Draft, Snapshot
 
 # The archive's own tables, as rescored.
@@ -38,77 +48,144 @@ ADJUSTMENTS = "adjustments"
 
 REJECTED_TOURNAMENTS = "rejected_tournaments"
 
+# The corrections that the tournament program holds if nobody edits them, where exports are compared.
+EXPORT_BASE = "export_base"
 
-def open_ledger(draft: Draft, opening: DataFrame) -> DataFrame:
-    """The stored ledger. It is created from the opening rows if it is absent, and otherwise kept."""
+_KEYED_BY_TOURNAMENT = (SCORES, SCALES, REJECTED_TOURNAMENTS)
+
+
+def store(draft: Draft, name: str, rows: DataFrame, only: Selection | None = None) -> Future[DataFrame]:
+    """Make ``rows`` the whole of one of these tables, or its part for the selection."""
+    if only is None or not draft.has(name):
+        return draft.replace(name, rows)
+    key = TOURNAMENT if name in _KEYED_BY_TOURNAMENT else MATCH
+    outdated = only.keys if only.keys.columns == key else only.published(draft, name).select(key).distinct()
+    return draft.upsert(name, rows, key, replacing=outdated)
+
+
+def changed_rules(snapshot: Snapshot, name: str, settings: DataFrame) -> Selection | None:
+    """The tournaments, if any, whose rules are no longer those that :func:`adopt_rules` noted for a table."""
+    if not snapshot.has(f"{name}_rules"):
+        return None
+    both = snapshot.read(f"{name}_rules").unionByName(usable_settings(settings))
+    changed = Selection.of(both.groupBy(both.columns).count().where(F.col("count") == 1), TOURNAMENT)
+    return changed if changed.count else None
+
+
+def adopt_rules(draft: Draft, name: str, settings: DataFrame) -> Selection | None:
+    """Note the rules that a table follows from now on, and return the tournaments that the caller must redo."""
+    changed = changed_rules(draft, name, settings)
+    if changed or not draft.has(f"{name}_rules"):
+        draft.replace(f"{name}_rules", usable_settings(settings))
+    return changed
+
+
+class Waiting:
+    """The matches that a table still owes a row, because their events came before their fixture or settings."""
+
+    def __init__(self, draft: Draft, name: str) -> None:
+        self._draft, self._name = draft, f"{name}_waiting"
+        self._matches = draft.read(self._name) if draft.has(self._name) else None
+
+    def ready(self, tables: Tables) -> DataFrame | None:
+        """Those that can be scored by now, if any."""
+        if self._matches is None:
+            return None
+        narrow = KeyRanges(self._matches, ROUND).narrow
+        arrived = narrow(tables.team_matches).join(self._matches, MATCH, "left_semi")
+        ready = Selection.of(ruled_matches(arrived, narrow(tables.tournament_settings)), MATCH)
+        return ready.keys if ready.count else None
+
+    def update(self, touched: DataFrame, scored: DataFrame) -> None:
+        """Add the touched matches, and take off the scored ones."""
+        owed = touched if self._matches is None else touched.unionByName(self._matches).distinct()
+        self._draft.replace(self._name, owed.join(scored.select(MATCH), MATCH, "left_anti"))
+
+
+def open_ledger(draft: Draft, tables: Tables) -> DataFrame:
+    """The stored ledger under the current settings. It is created from the opening rows if absent, else kept."""
+    settings = tables.tournament_settings
     if draft.has(LEDGER):
-        return draft.read(LEDGER)
-    ledger = opening_amounts(opening)
-    draft.replace(LEDGER, ledger)
-    return ledger
+        return state_ledger(draft.read(LEDGER), settings)
+    adopt_rules(draft, LEDGER, settings)
+    draft.replace(LEDGER, state_ledger(opening_in_both_modes(tables.opening_ledger), settings))
+    return tables.opening_ledger
 
 
 def current_ledger(snapshot: Snapshot, tables: Tables) -> DataFrame:
     """The ledger as :func:`update_ledger` would leave it, without storing anything."""
-    stored = snapshot.read(LEDGER) if snapshot.has(LEDGER) else opening_amounts(tables.opening_ledger)
-    return accumulate_ledger(stored, _new_entries(snapshot, tables.match_changes, tables.tournament_settings))
+    stored = snapshot.read(LEDGER) if snapshot.has(LEDGER) else opening_in_both_modes(tables.opening_ledger)
+    amounts = accumulate_ledger(stored, _new_entries(snapshot, tables.match_changes), MODE_AMOUNTS)
+    return state_ledger(amounts, tables.tournament_settings)
 
 
 def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame:
     """Add the manual changes that the stored ledger does not include yet, and return the whole ledger.
 
-    The entries are published together with the ledger, so each change counts once whenever it
-    arrives and however often this runs.
+    The entries are published together with the ledger, so each change counts once whenever it arrives
+    and however often this runs. They are kept under both modes whatever the settings say, and the rows
+    of a tournament are stated anew whenever its rules change.
     """
-    new_entries = _new_entries(draft, changes, tables.tournament_settings)
-    entries = draft.append(LEDGER_ENTRIES, new_entries.sortWithinPartitions(MATCH)).result()
+    settings = tables.tournament_settings
+    appending = draft.append(LEDGER_ENTRIES, _new_entries(draft, changes).sortWithinPartitions(MATCH))
+    restated = adopt_rules(draft, LEDGER, settings)
+    entries = appending.result()
+
+    def with_entries(ledger: DataFrame) -> DataFrame:
+        return state_ledger(accumulate_ledger(ledger, entries, MODE_AMOUNTS), settings)
+
     if draft.has(LEDGER):
-        edited = draft.read(LEDGER, KeyRanges(entries, ROUND)).join(entries.select(MATCH).distinct(), MATCH)
-        draft.upsert(LEDGER, accumulate_ledger(edited, entries), MATCH)
+        affected = draft.read(LEDGER, KeyRanges(entries, ROUND)).join(entries.select(MATCH).distinct(), MATCH)
+        if restated:
+            affected = restated.rest_of(affected).unionByName(restated.published(draft, LEDGER))
+        draft.upsert(LEDGER, with_entries(affected), MATCH)
     else:
-        draft.replace(LEDGER, accumulate_ledger(opening_amounts(tables.opening_ledger), entries))
+        draft.replace(LEDGER, with_entries(opening_in_both_modes(tables.opening_ledger)))
     return draft.read(LEDGER)
 
 
-def publish_boards(draft: Draft, boards: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def publish_boards(draft: Draft, boards: DataFrame, only: Selection | None = None) -> DataFrame:
     """Store complete boards and return them as stored, so that later steps need not shuffle the scores again."""
-    return _store(draft, COMPLETE_BOARDS, boards, only).result()
+    return store(draft, COMPLETE_BOARDS, boards, only).result()
 
 
-def publish_audit(draft: Draft, boards: DataFrame, settings: DataFrame, only: DataFrame | None = None) -> None:
-    """Store the points that complete boards earn, board by board and segment by segment."""
-    pairs = paired(boards)
-    _store(draft, BOARD_SCORES, board_scores(pairs, settings), only)
-    segments = score_segments(pairs, settings)
-    _store(draft, BALANCES, segment_balances(segments), only)
-    _store(draft, ADJUSTMENTS, segment_adjustments(segments), only)
+def publish_audit(draft: Draft, boards: DataFrame, settings: DataFrame, only: Selection | None = None) -> DataFrame:
+    """Store the points that complete boards earn, by board and by segment, and return the segments' tallies."""
+    draft.alongside(store, draft, BOARD_SCORES, board_scores(paired(boards), settings), only)
+    tallies = materialize(team_balance(boards))
+    segments = score_tallies(tallies, settings)
+    store(draft, BALANCES, segment_balances(segments), only)
+    store(draft, ADJUSTMENTS, segment_adjustments(segments), only)
+    return tallies
 
 
-def publish_forced_draw(draft: Draft, tables: Tables, keep_others: bool) -> None:
-    """Store the scores and scales that make the tournament program draw every IMP-mode match."""
-    draft.replace(SCORES, exclude_scores(tables.scores, tables.tournament_settings, keep_others))
-    draft.replace(SCALES, draw_vp_scale(tables.tabvp, tables.tournament_settings, keep_others))
+def publish_forced_draw(
+    draft: Draft, tables: Tables, sizes: DataFrame | None = None, only: Selection | None = None
+) -> None:
+    """Store the scores and scales, changed so that the tournament program draws every IMP-mode match."""
+    store(draft, SCORES, exclude_scores(tables.scores, tables.tournament_settings, sizes), only)
+    store(draft, SCALES, draw_vp_scale(tables.tabvp, tables.tournament_settings), only)
 
 
-def publish_rejected(draft: Draft, tables: Tables) -> None:
-    """Store the tournaments that cannot be rescored, with the reason."""
-    rejected = rejected_tournaments(tables.tournament_settings, tables.team_matches, tables.scores)
-    draft.replace(REJECTED_TOURNAMENTS, rejected)
+def publish_results(draft: Draft, rescored: DataFrame, only: Selection | None = None) -> DataFrame:
+    """Store rescored matches with all their other columns, and return the rows written."""
+    return _expect_in_export(draft, store(draft, TEAM_MATCHES, updated_matches(rescored), only).result())
 
 
-def publish_results(draft: Draft, rescored: DataFrame, keep_others: bool = False) -> DataFrame:
-    """Store rescored matches with all their other columns, and return the rows written."""
-    rows = updated_matches(rescored)
-    written = draft.upsert(TEAM_MATCHES, rows, MATCH) if keep_others else draft.replace(TEAM_MATCHES, rows)
-    return written.result()
+def upsert_results(draft: Draft, rescored: DataFrame) -> DataFrame:
+    """Like :func:`publish_results`, but keep every match that is not among the rescored."""
+    return _expect_in_export(draft, draft.upsert(TEAM_MATCHES, updated_matches(rescored), MATCH).result())
 
 
-def _store(draft: Draft, name: str, rows: DataFrame, only: DataFrame | None) -> Future[DataFrame]:
-    return draft.replace(name, rows) if only is None else draft.upsert(name, rows, MATCH, replacing=only)
+def _expect_in_export(draft: Draft, written: DataFrame) -> DataFrame:
+    """Keep the next comparison of exports from taking a rescore's own writes for manual edits."""
+    if draft.has(EXPORT_BASE):
+        draft.upsert(EXPORT_BASE, written.where(F.isnotnull("rescored_as")).select(*MATCH, "corrh", "corrv"), MATCH)
+    return written
 
 
-def _new_entries(snapshot: Snapshot, changes: DataFrame, settings: DataFrame) -> DataFrame:
-    entries = ledger_entries(changes, settings)
+def _new_entries(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+    entries = entries_in_both_modes(changes)
     if not snapshot.has(LEDGER_ENTRIES):
         return entries
     included = snapshot.read(LEDGER_ENTRIES, KeyRanges(manual_changes(changes), ROUND))

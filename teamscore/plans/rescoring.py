@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from concurrent.futures import Future
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +12,33 @@ from pyspark.sql import functions as F
 from teamscore.functions.clock import instant
 from teamscore.functions.points import add_points, or_zero
 from teamscore.functions.scoring import BAM, IMP
-from teamscore.keys import MATCH, ROUND, TOURNAMENT
-from teamscore.operators import matches
-from teamscore.operators.boards import complete_boards
-from teamscore.operators.feed import merged_boards
+from teamscore.keys import MATCH, TOURNAMENT
+from teamscore.operators import feed, matches
+from teamscore.operators.boards import complete_boards, complete_in_version
 from teamscore.operators.ledger import full_ledger, usable_ledger
 from teamscore.operators.matches import STORED_VALUES, ruled_matches
-from teamscore.operators.settings import only_mode, usable_settings
+from teamscore.operators.quality import pending_rescores
+from teamscore.operators.settings import only_mode, rejected_tournaments, usable_settings
+from teamscore.operators.uploads import paper_lines
 from teamscore.plans import published
+from teamscore.plans.ingest import SCORE_SOURCES
 from teamscore.plans.published import (
+    REJECTED_TOURNAMENTS,
+    TEAM_MATCHES,
+    Waiting,
     open_ledger,
     publish_audit,
     publish_boards,
     publish_forced_draw,
-    publish_rejected,
     publish_results,
     update_ledger,
+    upsert_results,
 )
 from teamscore.skew.groups import join_stored
 from teamscore.skew.joins import restrict
-from teamscore.sources.archive import Source, Tables, load_tables
-from teamscore.sources.pruning import KeyRanges
-from teamscore.sources.scratch import materialize, materialize_measuring
+from teamscore.sources.archive import Source, Tables, load_table, load_tables
+from teamscore.sources.scratch import materialize, materialize_measuring, short_lived_scratch
+from teamscore.sources.selection import Selection
 from teamscore.sources.snapshots import Draft, Snapshot, publish, publishing
 
 SCORING_TABLES = ("scores", "team_matches", "tournament_settings", "opening_ledger")
@@ -43,6 +50,9 @@ MATCH_RESULTS = "match_results"
 FEED_START = datetime(2025, 7, 1, tzinfo=UTC)
 FEED_MARK = "feed_read_to_micros"
 
+# The matches that the last incremental run rescored.
+LAST_INCREMENT = "last_increment"
+
 
 def rescore_archive(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Bring the ledger up to date, rescore every tournament in its own mode and publish one snapshot.
@@ -52,39 +62,79 @@ def rescore_archive(spark: SparkSession, source: Source, out: str | None = None)
     """
     tables = load_tables(spark, source, *RESULT_TABLES, "tabvp")
     settings = tables.tournament_settings
-    with publishing(spark, out) as draft:
+    with short_lived_scratch(spark), publishing(spark, out) as draft:
         ledger = draft.alongside(update_ledger, draft, tables, tables.match_changes)
-        draft.alongside(publish_forced_draw, draft, tables, keep_others=True)
-        draft.alongside(publish_rejected, draft, tables)
-        boards = publish_boards(draft, complete_boards(tables.scores))
-        draft.alongside(publish_audit, draft, boards, settings)
+        sizes = _start_from_stored_scores(draft, tables)
+        draft.alongside(lambda: publish_forced_draw(draft, tables, sizes.result()))
+        segments = publish_audit(draft, publish_boards(draft, complete_boards(tables.scores)), settings)
         ruled = ruled_matches(tables.team_matches, settings, keep_rejected=True)
-        results = publish_results(draft, matches.rescore_boards(ruled, boards, ledger.result()))
+        results = publish_results(draft, matches.rescore_segments(ruled, segments, ledger.result()))
 
     mode = F.col("rescored_as")
     status = F.when(F.isnull(mode), "rejected").otherwise("rescored")
     return results.select(*MATCH, status.alias("status"), mode.alias("scoring_mode"), *STORED_VALUES)
 
 
+def rescore_tournaments(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    tournaments: DataFrame | Collection[int] | None = None,
+) -> DataFrame:
+    """Rescore chosen tournaments from their latest paper, terminal and stored scores, and leave the others alone.
+
+    ``tournaments`` holds their ``tournament_id``; by default they are those that have received scores or
+    correction sheets since their last rescore. Only their part of each table is read and replaced, the
+    ledger included. The result has every match, as ``rescored``, ``rejected`` or ``untouched``.
+    """
+    tables = load_tables(spark, source, *{*RESULT_TABLES, *SCORE_SOURCES, "tabvp"})
+    listed = Selection.of(_listed_tournaments(tables, tournaments), TOURNAMENT)
+    settings = listed.rows_of(tables.tournament_settings)
+    chosen = Selection.of(usable_settings(settings), TOURNAMENT)
+
+    with short_lived_scratch(spark), publishing(spark, out) as draft:
+        # A new folder starts as a copy of the other tournaments, so that its snapshots hold the whole archive.
+        unrescored = tables.team_matches.withColumn("rescored_as", F.lit(None).cast("string"))
+        copies = {TEAM_MATCHES: unrescored, published.SCORES: tables.scores, published.SCALES: tables.tabvp}
+        for name, rows in copies.items():
+            if not draft.has(name):
+                draft.replace(name, chosen.rest_of(rows))
+
+        ledger = draft.alongside(update_ledger, draft, tables, chosen.rows_of(tables.match_changes))
+        rejected = rejected_tournaments(settings, *map(listed.rows_of, (tables.team_matches, tables.scores)))
+        published.store(draft, REJECTED_TOURNAMENTS, rejected, listed)
+
+        own = Tables(tournament_settings=settings, tabvp=chosen.rows_of(tables.tabvp))
+        stored, events, *uploads = (chosen.rows_of(getattr(tables, name)) for name in SCORE_SOURCES)
+        own.scores = materialize(feed.consolidate_scores(stored, events, paper_lines(*uploads)).drop("source"))
+        draft.alongside(publish_forced_draw, draft, own, only=chosen)
+
+        segments = publish_audit(draft, publish_boards(draft, complete_boards(own.scores), chosen), settings, chosen)
+        ruled = ruled_matches(chosen.narrow(tables.team_matches), settings)
+        publish_results(draft, matches.rescore_segments(ruled, segments, chosen.narrow(ledger.result())), chosen)
+
+    return _with_status(tables.team_matches, draft.read(TEAM_MATCHES), listed, settings)
+
+
 def rescore_bam(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Rescore and publish the board-a-match tournaments alone, with the ledger as it stands."""
-    return _rescore_mode(spark, load_tables(spark, source, *SCORING_TABLES), out, BAM)
+    """Rescore the board-a-match tournaments, with the ledger as it stands. Others keep what was published."""
+    return _rescore_mode(spark, source, out, BAM)
 
 
 def rescore_imp(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Rescore and publish the IMP-mode tournaments alone, with the ledger as it stands.
+    """Rescore the IMP-mode tournaments, with the ledger as it stands. Others keep what was published.
 
     Their scores and scales are published too, changed so that the tournament program scores a draw.
     """
-    return _rescore_mode(spark, load_tables(spark, source, *SCORING_TABLES, "tabvp"), out, IMP)
+    return _rescore_mode(spark, source, out, IMP)
 
 
 def accumulate_ledger(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Fold the directors' manual edits into the stored ledger and return that of the usable tournaments."""
     tables = load_tables(spark, source, "opening_ledger", "match_changes", "tournament_settings")
-    with publishing(spark, out) as draft:
+    with short_lived_scratch(spark), publishing(spark, out) as draft:
         ledger = update_ledger(draft, tables, tables.match_changes)
-    return usable_ledger(ledger, tables.tournament_settings)
+    return usable_ledger(ledger)
 
 
 def rescore_incremental(
@@ -92,47 +142,52 @@ def rescore_incremental(
 ) -> DataFrame:
     """Rescore only the matches with newly received score events, and upsert them and their audit rows.
 
-    The first run reads the feed from ``since``. Later runs go on from the last arrival seen, including
-    that instant, because rescoring a match again is harmless and missing one is not. The result has
-    the rescored matches, and whether the feed ``changed`` what the stored scores alone would give.
+    The first run reads the feed from ``since``, as does the first after a rescore from the stored scores
+    alone. Later runs go on from the last arrival seen, including that instant, because rescoring a match
+    again is harmless and missing one is not. A match that cannot be scored yet stays due. The result has
+    the rescored matches, and whether the feed ``changed`` what the stored scores alone would give. As
+    long as no later event arrives, running again returns the same matches.
     """
     tables = load_tables(spark, source, *SCORING_TABLES, "score_events")
-    values = F.struct(*STORED_VALUES)
-    with publishing(spark, out) as draft:
-        touched, touched_matches = _newly_touched(draft, tables.score_events, since)
-        ranges = KeyRanges(touched, ROUND)
-        settings = ranges.narrow(tables.tournament_settings)
-        ledger = ranges.narrow(open_ledger(draft, tables.opening_ledger))
-
-        def of_touched(table: DataFrame) -> DataFrame:
-            return join_stored(ranges.narrow(table), touched, MATCH, "left_semi", touched_matches)
-
-        scores = of_touched(tables.scores)
-        boards = draft.alongside(publish_boards, draft, merged_boards(scores, of_touched(tables.score_events)), touched)
-        ruled = ruled_matches(of_touched(tables.team_matches), settings)
-        without_feed = matches.rescore(ruled, scores, ledger).select(*MATCH, values.alias("_without_feed"))
-        earlier = draft.alongside(materialize, without_feed)
-        draft.alongside(publish_audit, draft, boards.result(), settings, touched)
-        results = publish_results(draft, matches.rescore_boards(ruled, boards.result(), ledger), keep_others=True)
-
-    changed = ~values.eqNullSafe(F.col("_without_feed"))
-    return results.join(earlier.result(), MATCH).select(*MATCH, *STORED_VALUES, changed.alias("changed"))
+    with short_lived_scratch(spark), publishing(spark, out) as draft:
+        ledger, earlier_mark = open_ledger(draft, tables), draft.marks.get(FEED_MARK)
+        waiting = Waiting(draft, LAST_INCREMENT)
+        touched = _newly_touched(draft, tables.score_events, since, waiting.ready(tables))
+        settings = touched.narrow(tables.tournament_settings)
+        ruled = ruled_matches(touched.rows_of(tables.team_matches), settings)
+        waiting.update(touched.keys, scored=ruled)
+
+        scores, events = touched.rows_of(tables.scores), touched.rows_of(tables.score_events)
+        versions = materialize(feed.stored_and_merged_boards(scores, events))
+        boards = complete_in_version(versions, feed.MERGED)
+        draft.alongside(publish_boards, draft, boards, touched)
+        draft.alongside(publish_audit, draft, boards, settings, touched)
+
+        rescored = materialize(matches.rescore_with_feed(ruled, versions, touched.narrow(ledger)))
+        is_repeat = earlier_mark is not None and earlier_mark == draft.marks[FEED_MARK]
+        increment = rescored.select(*MATCH, *STORED_VALUES, "changed")
+        published.store(draft, LAST_INCREMENT, increment, touched if is_repeat else None)
+        upsert_results(draft, rescored)
+    return draft.read(LAST_INCREMENT)
 
 
 def reapply_ledger(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Bring manual edits into the published corrections from the stored adjustments.
 
-    Boards are scored only for edited matches that no rescore has published yet. The result has the
-    edited matches, with their corrections under the opening ledger and under the current one.
+    Boards are read only for edited matches that no rescore has published yet, and a match is written
+    only if its corrections change. The result has the edited matches, with their corrections under the
+    opening ledger and under the current one.
     """
     tables = load_tables(spark, source, *RESULT_TABLES)
+    settings = tables.tournament_settings
     with publishing(spark, out) as draft:
         ledger = update_ledger(draft, tables, tables.match_changes).where(F.col("manual_changes") > 0)
-        edited = ruled_matches(restrict(tables.team_matches, ledger, MATCH), tables.tournament_settings)
-        _audit_unscored(draft, tables, edited)
-        drawn = matches.draw_vp_matches(edited, draft.read(published.COMPLETE_BOARDS))
-        rescored = materialize(matches.apply_corrections(drawn, draft.read(published.ADJUSTMENTS), ledger))
-        publish_results(draft, rescored, keep_others=True)
+        edited = restrict(tables.team_matches, ledger, MATCH)
+        _rescore_unscored(draft, tables, ruled_matches(edited, settings), ledger)
+        current = ruled_matches(draft.read(TEAM_MATCHES).join(edited, MATCH, "left_semi"), settings)
+        rescored = materialize(matches.apply_corrections(current, draft.read(published.ADJUSTMENTS), ledger))
+        unchanged = F.struct("corrh", "corrv").eqNullSafe(F.struct("stored.corrh", "stored.corrv"))
+        upsert_results(draft, rescored.where(~unchanged))
 
     previous = [add_points(f"{side}_total", or_zero(f"{side}_adj")).alias(f"previous_corr{side}") for side in "hv"]
     return rescored.join(tables.opening_ledger.select(*MATCH, "h_adj", "v_adj"), MATCH, "left").select(
@@ -168,39 +223,91 @@ def _rescored(tables: Tables, ledger_from: str | None) -> DataFrame:
     return matches.rescore(ruled, tables.scores, ledger_in_force(tables, ledger_from))
 
 
-def _rescore_mode(spark: SparkSession, tables: Tables, out: str | None, mode: str) -> DataFrame:
+def _start_from_stored_scores(draft: Draft, tables: Tables) -> Future[DataFrame]:
+    """Report the rejected tournaments, and count each tournament's scores so that joins can split the large ones.
+
+    What the feed had added is about to be overwritten, so the next incremental run has to read it anew.
+    """
+    draft.marks.pop(FEED_MARK, None)
+
+    def count_and_report() -> DataFrame:
+        sizes = materialize(tables.scores.groupBy(TOURNAMENT).count())
+        rejected = rejected_tournaments(tables.tournament_settings, tables.team_matches, sizes)
+        draft.replace(REJECTED_TOURNAMENTS, rejected)
+        return sizes
+
+    return draft.alongside(count_and_report)
+
+
+def _rescore_mode(spark: SparkSession, source: Source, out: str | None, mode: str) -> DataFrame:
+    tables = load_tables(spark, source, *SCORING_TABLES)
     settings = only_mode(tables.tournament_settings, mode)
-    with publishing(spark, out) as draft:
-        ledger = open_ledger(draft, tables.opening_ledger)
-        if mode == IMP:
-            draft.alongside(publish_forced_draw, draft, tables, keep_others=False)
-        draft.alongside(publish_rejected, draft, tables)
-        boards = publish_boards(draft, restrict(complete_boards(tables.scores), usable_settings(settings), TOURNAMENT))
-        draft.alongside(publish_audit, draft, boards, settings)
+    with short_lived_scratch(spark), publishing(spark, out) as draft:
+        sizes, ledger = _start_from_stored_scores(draft, tables), open_ledger(draft, tables)
+        chosen = Selection.of(usable_settings(settings), TOURNAMENT, scattered=True)
+        scores = chosen.rows_of(tables.scores, sizes.result())
+        # BAM mode leaves scores and scales as they are, but published ones must not lag behind the matches.
+        if mode == IMP or draft.has(published.SCORES):
+            scales = chosen.rows_of(load_table(spark, source, "tabvp"))
+            own = Tables(scores=scores, tabvp=scales, tournament_settings=settings)
+            draft.alongside(publish_forced_draw, draft, own, sizes.result(), chosen)
+        segments = publish_audit(draft, publish_boards(draft, complete_boards(scores), chosen), settings, chosen)
         ruled = ruled_matches(tables.team_matches, settings)
-        results = publish_results(draft, matches.rescore_boards(ruled, boards, ledger))
+        results = publish_results(draft, matches.rescore_segments(ruled, segments, ledger), chosen)
     return results.select(*MATCH, *STORED_VALUES)
 
 
-def _newly_touched(draft: Draft, events: DataFrame, since: datetime) -> tuple[DataFrame, int]:
-    """The matches with an event from the feed mark on, and their number. Moves the mark to the last of those events."""
+def _listed_tournaments(tables: Tables, tournaments: DataFrame | Collection[int] | None) -> DataFrame:
+    if tournaments is None:
+        columns = ["upload_id", *TOURNAMENT, "uploaded_at"]
+        uploads = tables.score_uploads.select(columns).union(tables.correction_uploads.select(columns))
+        return pending_rescores(tables.match_changes, tables.score_events, uploads)
+    if isinstance(tournaments, DataFrame):
+        return tournaments.select(F.col("tournament_id").cast("long"))
+    return tables.scores.sparkSession.createDataFrame(list(zip(tournaments)), "tournament_id long")
+
+
+def _with_status(stored: DataFrame, current: DataFrame, listed: Selection, settings: DataFrame) -> DataFrame:
+    """Every stored match with its published values, if it has any, and what the list meant for it."""
+    mode = F.col("scoring_mode")
+    verdicts = listed.keys.join(usable_settings(settings), TOURNAMENT, "left").select(
+        *TOURNAMENT, F.when(F.isnull(mode), "rejected").otherwise("rescored").alias("status"), mode
+    )
+    values = stored.select(*MATCH, F.struct(*STORED_VALUES).alias("stored")).join(
+        current.select(*MATCH, F.struct(*STORED_VALUES).alias("current")), MATCH, "left"
+    )
+    return (
+        join_stored(values, verdicts, TOURNAMENT, "left", listed.count)
+        .withColumns({"status": F.coalesce("status", F.lit("untouched")), "current": F.coalesce("current", "stored")})
+        .select(*MATCH, "status", mode, "current.*")
+    )
+
+
+def _newly_touched(draft: Draft, events: DataFrame, since: datetime, due: DataFrame | None) -> Selection:
+    """The matches with an event from the feed mark on, and those still due. Moves the mark to the last event."""
     mark = draft.marks.get(FEED_MARK)
     start = instant(since) if mark is None else F.timestamp_micros(F.lit(mark))
-    arrivals = events.where(F.col("received_at") >= start).groupBy(MATCH).agg(F.max("received_at").alias("last"))
-    touched, measured = materialize_measuring(arrivals, matches=F.count("*"), read_to=F.unix_micros(F.max("last")))
+    arrivals = events.where(F.col("received_at") >= start).select(*MATCH, "received_at")
+    if due is not None:
+        arrivals = arrivals.unionByName(due, allowMissingColumns=True)
+    touched, measured = materialize_measuring(
+        arrivals.groupBy(MATCH).agg(F.max("received_at").alias("last")),
+        matches=F.count("*"),
+        read_to=F.unix_micros(F.max("last")),
+    )
     if measured["read_to"] is not None:
         draft.marks[FEED_MARK] = measured["read_to"]
-    return touched.select(MATCH), measured["matches"]
+    return Selection(touched.select(MATCH), measured["matches"])
 
 
-def _audit_unscored(draft: Draft, tables: Tables, ruled: DataFrame) -> None:
-    """Add to the audit tables those of the ruled matches that were never rescored in their mode."""
-    unscored = ruled.select(*MATCH, F.col("scoring_mode").alias("rescored_as"))
-    is_first_run = not draft.has(published.TEAM_MATCHES)
+def _rescore_unscored(draft: Draft, tables: Tables, ruled: DataFrame, ledger: DataFrame) -> None:
+    """Score and publish those of the ruled matches that were never rescored in their mode."""
+    is_first_run = not draft.has(TEAM_MATCHES)
+    wanted = ruled.select(*MATCH, F.col("scoring_mode").alias("rescored_as"))
     if not is_first_run:
-        unscored = unscored.join(draft.read(published.TEAM_MATCHES), unscored.columns, "left_anti")
-    unscored, measured = materialize_measuring(unscored, matches=F.count("*"))
-    if is_first_run or measured["matches"]:
-        scores = join_stored(tables.scores, unscored, MATCH, "left_semi", measured["matches"])
-        boards = publish_boards(draft, complete_boards(scores), unscored)
-        publish_audit(draft, boards, tables.tournament_settings, unscored)
+        wanted = wanted.join(draft.read(TEAM_MATCHES), wanted.columns, "left_anti")
+    unscored = Selection.of(wanted, MATCH)
+    if is_first_run or unscored.count:
+        boards = publish_boards(draft, complete_boards(unscored.rows_of(tables.scores)), unscored)
+        segments = publish_audit(draft, boards, tables.tournament_settings, unscored)
+        upsert_results(draft, matches.rescore_segments(unscored.rows_of(ruled), segments, ledger))

@@ -1,7 +1,11 @@
 -- The rows of each slot from the most trusted source that has any.
-WITH offered AS (
+WITH uploads AS (
+    SELECT [0, upload_id] AS upload_id, tournament_id, uploaded_at, body FROM score_uploads
+    UNION ALL
+    SELECT [1, upload_id], tournament_id, uploaded_at, body FROM correction_uploads
+), offered AS (
     SELECT tournament_id, rnd, segment, tabl, board, room, score, mecz, 'paper' AS source, 1 AS precedence
-    FROM {import_score_uploads} JOIN score_uploads USING (upload_id, tournament_id)
+    FROM {upload_lines} JOIN uploads USING (upload_id, tournament_id)
     WHERE score IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY tournament_id, rnd, segment, tabl, board, room

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teamscore.operators import awards, sheets, standings
+from teamscore.operators import awards, pairings, sheets, standings
 from teamscore.operators.uploads import parse_uploads
 from teamscore.plans.rescoring import RESULT_TABLES, final_results, ledger_in_force
 from teamscore.sources.archive import Source, empty_table, load_tables
@@ -12,6 +12,7 @@ from teamscore.sources.snapshots import publish
 
 MATCH_SHEETS = "match_sheets"
 STANDINGS = "standings"
+PAIRINGS = "pairings"
 
 
 def match_sheets(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
@@ -29,6 +30,12 @@ def tournament_standings(spark: SparkSession, source: Source, out: str | None =
     return publish(standings.tournament_standings(final_results(tables, out), tables.teams), out, STANDINGS)
 
 
+def next_round_pairings(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+    """Publish who meets whom in every tournament's next round, Swiss style, from the rescored standings."""
+    tables = load_tables(spark, source, *RESULT_TABLES)
+    return publish(pairings.next_round_pairings(final_results(tables, out), tables.team_matches), out, PAIRINGS)
+
+
 def standings_by_round(spark: SparkSession, source: Source, ledger_from: str | None = None) -> DataFrame:
     """The standings after every round, with the places that each team gained."""
     return standings.standings_by_round(final_results(load_tables(spark, source, *RESULT_TABLES), ledger_from))

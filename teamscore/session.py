@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where it lies. A cluster must install it."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))

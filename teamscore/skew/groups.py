@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teamscore.skew.joins import exclude, join_lookup, restrict
-from teamscore.sources.scratch import materialize_measuring
+from teamscore.sources.scratch import materialize, materialize_measuring
 
 # The session setting for about the most rows of one group that are left to a single task.
 GROUP_ROWS_SETTING = "spark.teamscore.maxGroupRows"
@@ -51,14 +51,16 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def find_large_groups(rows: DataFrame, key: list[str]) -> LargeGroups | None:
+def find_large_groups(rows: DataFrame, key: list[str], sizes: DataFrame | None = None) -> LargeGroups | None:
     """The large groups, if there are any, from a scan of the key columns that shuffles next to nothing.
 
     The estimate only decides which way the rows of a group take. No result depends on it.
+    ``sizes``, a stored ``count`` of the rows by key, saves the scan.
     """
     limit = group_rows(rows.sparkSession)
-    share = min(PROBES_PER_GROUP / limit, 1.0)
-    large = rows.select(key).sample(share, seed=0).groupBy(key).count().where(F.col("count") > limit * share)
+    share = min(PROBES_PER_GROUP / limit, 1.0) if sizes is None else 1.0
+    probes = rows.select(key).sample(share, seed=0).groupBy(key).count() if sizes is None else sizes
+    large = probes.where(F.col("count") > limit * share)
     if large.isEmpty():
         return None
     large, measured = materialize_measuring(large, groups=F.count("*"), probes=F.sum("count"))
@@ -69,7 +71,12 @@ def find_large_groups(rows: DataFrame, key: list[str]) -> LargeGroups | None:
 
 
 def join_stored(
-    rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner", lookup_rows: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: list[str],
+    how: str = "inner",
+    lookup_rows: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`join_lookup`, for the rows of a stored table, among which may be any number of copies.
 
@@ -79,8 +86,22 @@ def join_stored(
     """
     if lookup_rows is not None and lookup_rows <= MOST_BROADCAST_KEYS:
         return rows.join(F.broadcast(lookup), key, how)
-    large = find_large_groups(rows, key)
+    large = find_large_groups(rows, key, sizes)
     if large is None:
         return join_lookup(rows, lookup, key, how)
     in_place = join_lookup(large.inside(rows), large.to_every_task(large.inside(lookup)), key, how)
     return join_lookup(large.outside(rows), lookup, key, how).unionByName(in_place)
+
+
+def with_group_totals(rows: DataFrame, key: list[str], large: LargeGroups | None, **amounts: Column) -> DataFrame:
+    """Add, under each keyword, the total of an amount over the row's group.
+
+    Ordinary groups take one window. The ``large`` ones are aggregated, and their totals sent to their rows.
+    """
+    in_window = {name: F.sum(amount).over(Window.partitionBy(key)) for name, amount in amounts.items()}
+    if large is None:
+        return rows.withColumns(in_window)
+    rows = materialize(rows)
+    totals = large.inside(rows).groupBy(key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    in_place = join_lookup(large.inside(rows), large.to_every_task(totals), key)
+    return large.outside(rows).withColumns(in_window).unionByName(in_place)

@@ -55,7 +55,7 @@ def with_next(rows: DataFrame, key: list[str], **columns: str) -> DataFrame:
 
 
 def with_running_sums(rows: DataFrame, key: list[str], **amounts: Column) -> DataFrame:
-    """Add, under each keyword, the sum of a non-null whole amount over the key's rows up to this one."""
+    """Add, under each keyword, the sum of a non-null exact amount over the key's rows up to this one."""
     stretched = _STRETCH in rows.columns
     part = [*key, _STRETCH] if stretched else key
     so_far = Window.partitionBy(part).orderBy(F.asc_nulls_last("seq")).rowsBetween(Window.unboundedPreceding, 0)

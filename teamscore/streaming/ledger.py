@@ -3,25 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from teamscore.operators.ledger import manual_edits, usable_ledger
-from teamscore.plans.published import LEDGER, update_ledger
-from teamscore.sources.archive import Source, load_table, stream_table
+from teamscore.keys import MATCH
+from teamscore.operators.ledger import MODE_AMOUNTS, manual_edits, usable_ledger
+from teamscore.plans.published import LEDGER, changed_rules, update_ledger
+from teamscore.sources.archive import Source, stream_table
 from teamscore.sources.snapshots import Draft
 from teamscore.streaming.runner import CATCH_UP, Pace, run_stream, static_tables
 
 
 def ledger_stream(spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the ledger current from the change log, read as a stream.
+    """Keep the ledger current from the change log, read as a stream, and return that of the usable tournaments.
 
     This is the ledger that the batch jobs keep in the same output folder, so either can take over from
     the other. It knows which changes it includes: one that is delivered or replayed again adds nothing.
     """
+    return usable_ledger(_keep_ledger(spark, source, out, pace))
+
+
+def hold_penalties_stream(
+    spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the ledger current like ``ledger_stream``, and also show the penalties that are held back.
+
+    A match's amounts are ``held``, under both modes, while its tournament's settings are absent or faulty.
+    They are ``released`` under the tournament's mode once that is mended, without waiting for another edit.
+    """
+    status = F.when(F.isnull("scoring_mode"), "held").otherwise("released").alias("status")
+    ledger = _keep_ledger(spark, source, out, pace)
+    return ledger.select(*MATCH, status, "manual_changes", *MODE_AMOUNTS, "h_adj", "v_adj")
+
+
+def _keep_ledger(spark: SparkSession, source: Source, out: str | None, pace: Pace) -> DataFrame:
     static = static_tables(spark, source, pace, "opening_ledger", "tournament_settings")
     edits = manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
 
     def update(draft: Draft, changes: DataFrame) -> None:
         update_ledger(draft, static(), changes)
 
-    ledger = run_stream(LEDGER, edits, update, out, pace).read(LEDGER)
-    return usable_ledger(ledger, load_table(spark, source, "tournament_settings"))
+    def is_due(draft: Draft) -> bool:
+        return changed_rules(draft, LEDGER, static().tournament_settings) is not None
+
+    return run_stream(LEDGER, edits, update, out, pace, is_due).read(LEDGER)

@@ -3,10 +3,16 @@
 An event may come weeks late and changes its whole match, so the latest event of every slot is kept
 in a published table. Each batch looks up the matches that it touches, merges its events in by ``seq``
 and scores those matches afresh. A batch that is replayed therefore changes nothing.
+
+A match is also scored afresh, without a new event, when its fixture arrives after its events did and
+when the rules of its tournament are entered, mended or changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +21,12 @@ from teamscore.operators.feed import EVENT_COLUMNS, latest_scores
 from teamscore.operators.ledger import manual_edits
 from teamscore.operators.matches import STORED_VALUES, match_result, rescore, ruled_matches
 from teamscore.operators.standings import credits_for, sum_credits
-from teamscore.plans.published import LEDGER, update_ledger
+from teamscore.plans.published import LEDGER, Waiting, adopt_rules, changed_rules, update_ledger
 from teamscore.skew.joins import restrict
 from teamscore.skew.ranking import with_places
 from teamscore.sources.archive import Source, Tables, stream_table
 from teamscore.sources.pruning import KeyRanges
-from teamscore.sources.snapshots import Draft
+from teamscore.sources.snapshots import Draft, Snapshot
 from teamscore.streaming.runner import CATCH_UP, Pace, run_stream, static_tables
 
 STATIC_TABLES = ("team_matches", "tournament_settings", "opening_ledger")
@@ -36,16 +42,15 @@ CREDITED_RESULTS = "credited_results"
 
 def rescore_stream(spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the victory points and corrections of matches current from the score feed."""
-    static = static_tables(spark, source, pace, *STATIC_TABLES)
 
-    def update(draft: Draft, events: DataFrame) -> None:
-        tables, touched = static(), Touched(events)
-        scores = touched.merge_scores(draft, events)
+    def update(touched: Touched, events: DataFrame) -> None:
+        scores = touched.merge_scores(events)
         matches = scores.groupBy(MATCH).agg(F.max("seq").alias("last_seq"))
-        rescored = rescore(touched.ruled(tables, matches), scores, touched.ranges.narrow(tables.opening_ledger))
-        draft.upsert(LIVE_MATCHES, rescored.select(*MATCH, *STORED_VALUES, "last_seq"), MATCH)
+        rescored = rescore(touched.ruled(matches), scores, touched.ranges.narrow(touched.tables.opening_ledger))
+        touched.publish(rescored.select(*MATCH, *STORED_VALUES, "last_seq"))
 
-    return run_stream(LIVE_MATCHES, _events(spark, source, pace), update, out, pace).read(LIVE_MATCHES)
+    events = _events(spark, source, pace)
+    return _follow(LIVE_MATCHES, LIVE_MATCHES, events, update, source, out, pace).read(LIVE_MATCHES)
 
 
 def live_results_stream(
@@ -56,21 +61,19 @@ def live_results_stream(
     The two streams run as one query with one checkpoint, so a penalty shows without waiting for the
     next score and both resume from the same point.
     """
-    static = static_tables(spark, source, pace, *STATIC_TABLES)
     edits = manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
     both = _events(spark, source, pace).unionByName(edits, allowMissingColumns=True)
     is_event = F.isnotnull("room")
 
-    def update(draft: Draft, batch: DataFrame) -> None:
-        tables, touched = static(), Touched(batch)
-        scores = draft.alongside(touched.merge_scores, draft, batch.where(is_event).select(EVENT_COLUMNS))
-        update_ledger(draft, tables, batch.where(~is_event))
-        ruled = touched.ruled(tables, touched.matches)
-        results = match_result(rescore(ruled, scores.result(), draft.read(LEDGER, touched.ranges)))
-        columns = ["paired_boards", "h_vp", "v_vp", "h_manual", "v_manual"]
-        draft.upsert(LIVE_RESULTS, results.select(*MATCH, *columns), MATCH)
+    def update(touched: Touched, batch: DataFrame) -> None:
+        draft = touched.draft
+        scores = draft.alongside(touched.merge_scores, batch.where(is_event).select(EVENT_COLUMNS))
+        update_ledger(draft, touched.tables, batch.where(~is_event))
+        ruled, ledger = touched.ruled(touched.matches), draft.read(LEDGER, touched.ranges)
+        results = match_result(rescore(ruled, scores.result(), ledger))
+        touched.publish(results.select(*MATCH, "paired_boards", "h_vp", "v_vp", "h_manual", "v_manual"))
 
-    return run_stream(LIVE_RESULTS, both, update, out, pace).read(LIVE_RESULTS)
+    return _follow(LIVE_RESULTS, LIVE_RESULTS, both, update, source, out, pace).read(LIVE_RESULTS)
 
 
 def live_standings_stream(
@@ -81,48 +84,83 @@ def live_standings_stream(
     Only matches with a paired board count. What a touched match gave its teams before is taken back and
     its new result is credited, so the other matches of a long league are not read again.
     """
-    static = static_tables(spark, source, pace, *STATIC_TABLES)
-
-    def update(draft: Draft, events: DataFrame) -> None:
-        tables, touched = static(), Touched(events)
-        scores = draft.alongside(touched.merge_scores, draft, events)
-        outdated = touched.stored(draft, CREDITED_RESULTS) if draft.has(CREDITED_RESULTS) else None
-        ruled, ledger = touched.ruled(tables, touched.matches), touched.ranges.narrow(tables.opening_ledger)
-        results = draft.upsert(CREDITED_RESULTS, match_result(rescore(ruled, scores.result(), ledger)), MATCH).result()
-
-        tournaments = results.select(TOURNAMENT).distinct()
-        credits = credits_for(results)
-        if outdated is not None:
+
+    def update(touched: Touched, events: DataFrame) -> None:
+        draft = touched.draft
+        scores = draft.alongside(touched.merge_scores, events)
+        ruled, ledger = touched.ruled(touched.matches), touched.ranges.narrow(touched.tables.opening_ledger)
+        results = touched.publish(match_result(rescore(ruled, scores.result(), ledger)))
+
+        credits, tournaments = credits_for(results), None
+        if touched.outdated is not None:
+            tournaments = results.select(TOURNAMENT).union(touched.outdated.select(TOURNAMENT)).distinct()
             standing = restrict(draft.read(LIVE_STANDINGS, touched.ranges), tournaments, TOURNAMENT)
-            credits = credits.unionByName(standing.drop("place")).unionByName(credits_for(outdated, sign=-1))
+            credits = credits.unionByName(standing.drop("place")).unionByName(credits_for(touched.outdated, sign=-1))
         standings = with_places(sum_credits(credits), TOURNAMENT, place="total_vp")
         columns = [*ENTRANT, "appearances", "total_vp", "place"]
         draft.upsert(LIVE_STANDINGS, standings.select(columns), TOURNAMENT, replacing=tournaments)
 
-    return run_stream(LIVE_STANDINGS, _events(spark, source, pace), update, out, pace).read(LIVE_STANDINGS)
+    events = _events(spark, source, pace)
+    return _follow(LIVE_STANDINGS, CREDITED_RESULTS, events, update, source, out, pace).read(LIVE_STANDINGS)
 
 
 class Touched:
-    """The matches that a batch touches, and their part of other tables."""
+    """The ``matches`` that a batch touches or that have fallen due, and their part of other tables.
 
-    def __init__(self, batch: DataFrame) -> None:
-        self.matches = batch.select(MATCH).distinct()
-        self.ranges = KeyRanges(batch, ROUND)
-
-    def stored(self, draft: Draft, name: str) -> DataFrame:
-        """The rows that a published table has for the touched matches."""
-        return restrict(draft.read(name, self.ranges), self.matches, MATCH)
-
-    def merge_scores(self, draft: Draft, events: DataFrame) -> DataFrame:
-        """Store and return the current score of every slot of the touched matches."""
-        if draft.has(FEED_SCORES):
-            events = events.unionByName(self.stored(draft, FEED_SCORES))
-        return draft.upsert(FEED_SCORES, latest_scores(events), MATCH).result()
+    ``name`` is the published table with a row for each scored match; ``outdated`` are their rows in it so far.
+    """
 
-    def ruled(self, tables: Tables, matches: DataFrame) -> DataFrame:
+    def __init__(self, draft: Draft, tables: Tables, name: str, batch: DataFrame) -> None:
+        self.draft, self.tables, self._name = draft, tables, name
+        self._waiting = Waiting(draft, name)
+        reruled = adopt_rules(draft, name, tables.tournament_settings)
+        causes = (batch, self._waiting.ready(tables), reruled.published(draft, name) if reruled else None)
+        keys = reduce(DataFrame.union, (rows.select(MATCH) for rows in causes if rows is not None))
+        self.matches, self.ranges = keys.distinct(), KeyRanges(keys, ROUND)
+        self.outdated = self._stored(name) if draft.has(name) else None
+        self._scorable = ruled_matches(*map(self.ranges.narrow, (tables.team_matches, tables.tournament_settings)))
+
+    def merge_scores(self, events: DataFrame) -> DataFrame:
+        """Store and return the current score of every slot of the matches."""
+        if self.draft.has(FEED_SCORES):
+            events = events.unionByName(self._stored(FEED_SCORES))
+        return self.draft.upsert(FEED_SCORES, latest_scores(events), MATCH).result()
+
+    def ruled(self, matches: DataFrame) -> DataFrame:
         """Touched matches, given with one row each, joined to their fixtures and rules."""
-        narrow = self.ranges.narrow
-        return ruled_matches(narrow(tables.team_matches), narrow(tables.tournament_settings)).join(matches, MATCH)
+        return self._scorable.join(matches, MATCH)
+
+    def publish(self, scored: DataFrame) -> DataFrame:
+        """Store and return the matches' new rows. A match that could not be scored loses its row, and waits."""
+        self._waiting.update(self.matches, scored=self._scorable)
+        lapsed = None if self.outdated is None else self.outdated.join(self._scorable, MATCH, "left_anti")
+        return self.draft.upsert(self._name, scored, MATCH, replacing=lapsed).result()
+
+    def _stored(self, name: str) -> DataFrame:
+        return restrict(self.draft.read(name, self.ranges), self.matches, MATCH)
+
+
+def _follow(
+    name: str,
+    by_match: str,
+    stream: DataFrame,
+    update: Callable[[Touched, DataFrame], None],
+    source: Source,
+    out: str | None,
+    pace: Pace,
+) -> Snapshot:
+    """Run a stream that keeps the table ``by_match``, with a row for each scored match."""
+    static = static_tables(stream.sparkSession, source, pace, *STATIC_TABLES)
+
+    def update_touched(draft: Draft, batch: DataFrame) -> None:
+        update(Touched(draft, static(), by_match, batch), batch)
+
+    def is_due(draft: Draft) -> bool:
+        tables = static()
+        reruled = changed_rules(draft, by_match, tables.tournament_settings)
+        return reruled is not None or Waiting(draft, by_match).ready(tables) is not None
+
+    return run_stream(name, stream, update_touched, out, pace, is_due)
 
 
 def _events(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,10 +29,12 @@ class Pace:
 
     By default it reads the files that are there and stops. With ``every``, an interval such as
     ``"30 seconds"``, it keeps running. ``files_per_batch`` spreads a backlog over several batches.
+    After ``idle_seconds`` without a batch, it looks whether new matches or settings have made work.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
+    idle_seconds: int = 60
 
 
 CATCH_UP = Pace()
@@ -47,23 +50,44 @@ def static_tables(spark: SparkSession, source: Source, pace: Pace, *names: str)
 
 
 def run_stream(
-    name: str, stream: DataFrame, update: Callable[[Draft, DataFrame], None], out: str | None, pace: Pace
+    name: str,
+    stream: DataFrame,
+    update: Callable[[Draft, DataFrame], None],
+    out: str | None,
+    pace: Pace,
+    is_due: Callable[[Draft], bool] = lambda draft: False,
 ) -> Snapshot:
     """Let ``update`` write each micro-batch into a new snapshot, and return the last one when the stream stops.
 
     The checkpoint is kept in the output folder, so running again resumes. The batch that was under
     way at a stop is delivered again, and ``update`` must give the same tables when that happens.
+
+    Work can also fall due because a static table has changed. A stream that has nothing to read
+    therefore asks ``is_due``, and if so gives ``update`` an empty batch.
     """
     spark = stream.sparkSession
     out = out or scratch_folder(spark)
-    version = None
+    version, one_writer = None, threading.Lock()
 
-    def publish_batch(batch: DataFrame, batch_id: int | None) -> None:
+    @contextmanager
+    def next_snapshot() -> Iterator[Draft]:
         nonlocal version
-        with short_lived_scratch(spark), publishing(spark, out, after=version) as draft:
+        with one_writer:
+            with short_lived_scratch(spark), publishing(spark, out, after=version) as draft:
+                yield draft
+            version = draft.version
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        with next_snapshot() as draft:
             update(draft, batch)
             draft.marks[name] = batch_id
-        version = draft.version
+
+    def catch_up() -> None:
+        with next_snapshot() as draft:
+            # If nothing has ever arrived, an empty batch creates the tables.
+            if name not in draft.marks or is_due(draft):
+                update(draft, spark.createDataFrame([], stream.schema).where("false"))
+                draft.marks.setdefault(name, None)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with _defaults(spark, STATE_DEFAULTS):
@@ -75,12 +99,14 @@ def run_stream(
             .start()
         )
     try:
-        query.awaitTermination()
+        seen, stopped = None, False
+        while not stopped:
+            stopped = query.awaitTermination(pace.idle_seconds)
+            if version == seen and (stopped or not query.status["isDataAvailable"]):
+                catch_up()
+            seen = version
     finally:
         query.stop()
-    if version is None and name not in Snapshot(spark, out).marks:
-        # Nothing has ever arrived. An empty batch creates the tables.
-        publish_batch(spark.createDataFrame([], stream.schema).where("false"), None)
     return Snapshot(spark, out, version)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from teamscore.session import build_session
-from teamscore.skew import histories
+from teamscore.skew import groups, histories
 from teamscore.skew.groups import GROUP_ROWS_SETTING
 from tests.support.faults import session_settings
 from tests.support.messy import write_messy_archive
@@ -31,16 +31,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample archive {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
     """A realistic archive of a few thousand matches."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_archive() -> str:
     """A realistic archive with enough matches to measure the accuracy of a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -57,9 +63,9 @@ def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Plan small tables like huge ones: nothing is broadcast, and a group of six rows is too large for a task."""
+    """Plan small tables like huge ones: four rows are too many to broadcast, and six too many for a task."""
     with session_settings(spark, {GROUP_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with patch.object(histories, "MAX_STRETCHES", 24):
+        with patch.object(histories, "MAX_STRETCHES", 24), patch.object(groups, "MOST_BROADCAST_KEYS", 3):
             yield
 
 

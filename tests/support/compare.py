@@ -15,6 +15,7 @@ from teamscore.sources.schemas import SCHEMAS
 # A batch job's statement has the job's name. That of a stream is named for the table that it keeps.
 STREAM_STATEMENTS = {
     "ledger_stream": "accumulate_ledger",
+    "hold_penalties_stream": "held_penalties",
     "rescore_stream": "live_matches",
     "live_results_stream": "live_results",
     "live_standings_stream": "live_standings",

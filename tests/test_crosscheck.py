@@ -14,6 +14,7 @@ WITHOUT_STATEMENT = {
     "amendment_risk",
     "audit_sample",
     "balance_ratio_quantiles",
+    "capture_export_edits",
     "feed_delay_quantiles",
     "live_win_probability",
     "match_forecast",
@@ -26,6 +27,7 @@ WITHOUT_STATEMENT = {
 SPLITTING_GROUPS = [
     "break_ties",
     "consolidate_scores",
+    "decisive_boards",
     "exclude_scores",
     "field_comparison",
     "irregular_scores",
@@ -35,12 +37,17 @@ SPLITTING_GROUPS = [
     "orphan_matches",
     "penalty_impact",
     "pending_rescores",
+    "reapply_ledger",
     "reconcile_score_feed",
+    "rescore_archive",
+    "rescore_imp",
     "rescore_incremental",
+    "rescore_tournaments",
     "score_versions",
     "standings_by_round",
     "team_season_totals",
     "uncaptured_corrections",
+    "unpaired_boards",
 ]
 
 

@@ -4,6 +4,7 @@ import random
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH
 from teamscore.operators.boards import complete_boards, pair_rooms, paired
@@ -145,6 +146,7 @@ def test_stored_adjustments_give_the_same_values_as_a_direct_rescore(spark, mess
     ruled = ruled_matches(tables.team_matches, tables.tournament_settings, keep_rejected=True)
     boards = complete_boards(tables.scores)
     adjustments = segment_adjustments(score_segments(paired(boards), tables.tournament_settings))
-    in_stages = apply_corrections(draw_vp_matches(ruled, boards), adjustments, tables.opening_ledger)
+    drawn = draw_vp_matches(ruled.join(boards.groupBy(MATCH).count(), MATCH, "left"), F.isnotnull("count"))
+    in_stages = apply_corrections(drawn, adjustments, tables.opening_ledger)
     direct = rescore(ruled, tables.scores, tables.opening_ledger)
     assert_same_rows(in_stages.select(*MATCH, *STORED_VALUES), direct.select(*MATCH, *STORED_VALUES))

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batches, and survive being stopped at any point."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -12,7 +13,7 @@ from teamscore.jobs import JOBS
 from teamscore.plans import rescoring
 from teamscore.sources.schemas import SCHEMAS
 from teamscore.sources.snapshots import Snapshot
-from teamscore.streaming.ledger import ledger_stream
+from teamscore.streaming.ledger import hold_penalties_stream, ledger_stream
 from teamscore.streaming.monitoring import overdue_rooms_stream
 from teamscore.streaming.results import live_results_stream, live_standings_stream
 from teamscore.streaming.runner import Pace
@@ -21,6 +22,7 @@ from tests.support.faults import stopped_after_publishing, stopped_before_publis
 from tests.support.rows import add_rows, at, change, event, match, opening, settings, write_archive
 
 LOGS = ("score_events", "match_changes")
+WITHOUT_STATIC_TABLES = ("overdue_rooms_stream", "entry_activity_stream")
 
 
 @pytest.mark.parametrize("name", STREAM_STATEMENTS)
@@ -46,6 +48,37 @@ def test_batches_stops_and_replays_change_nothing(spark, messy_archive, root, ou
     assert Snapshot(spark, out).version == 4, "three batches and one replay"
 
 
+@pytest.mark.parametrize("name", [name for name in STREAM_STATEMENTS if name not in WITHOUT_STATIC_TABLES])
+def test_matches_and_settings_may_arrive_or_change_after_the_last_event(spark, messy_archive, root, out, name):
+    tables = {table: pq.read_table(f"{messy_archive}/{table}.parquet").to_pylist() for table in SCHEMAS}
+    matches = tables["team_matches"]
+    # The first changes its mode, the second its length, the third turns out faulty, and all others are still absent.
+    provisional = [settings("BAM"), settings("IMP", 8, tournament_id=3), settings(tournament_id=11)]
+
+    def assert_as_a_fresh_run():
+        assert_same_rows(JOBS[name](spark, str(root), out), expected_rows(str(root), name))
+
+    write_archive(root, **{**tables, "tournament_settings": provisional, "team_matches": matches[::2]})
+    assert_as_a_fresh_run()
+    shutil.copy(f"{messy_archive}/tournament_settings.parquet/0001.parquet", root / "tournament_settings.parquet")
+    assert_as_a_fresh_run()
+    add_rows(root, team_matches=matches[1::2])
+    assert_as_a_fresh_run()
+
+    settled = Snapshot(spark, out).version
+    assert_as_a_fresh_run()
+    assert Snapshot(spark, out).version == settled
+
+
+def test_a_penalty_is_held_until_its_settings_arrive(spark, root, out):
+    archive = write_archive(root, match_changes=[change(1, None, -1)])
+    columns = ["status", "bam_h_adj", "imp_h_adj", "h_adj"]
+    assert values(hold_penalties_stream(spark, archive, out), *columns) == [("held", -1, 0, None)]
+
+    add_rows(root, tournament_settings=[settings("BAM")], match_changes=[change(2, 0, -2)])
+    assert values(hold_penalties_stream(spark, archive, out), *columns) == [("released", -3, -2, -3)]
+
+
 def test_a_penalty_shows_without_a_new_score(spark, root, out):
     events = [event(1, 1, 1, 420), event(2, 1, 2, 420)]
     archive = write_archive(root, tournament_settings=[settings()], team_matches=[match()], score_events=events)
@@ -115,13 +148,15 @@ def test_a_stream_starts_without_files_and_picks_up_edits_and_new_tournaments_wh
             time.sleep(0.1)
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(ledger_stream, spark, archive, out, Pace(every="200 milliseconds"))
+        running = pool.submit(ledger_stream, spark, archive, out, Pace(every="200 milliseconds", idle_seconds=1))
         try:
             wait_until(lambda: spark.streams.active)
             add_rows(root, tournament_settings=[settings(tournament_id=2)])
-            add_rows(root, match_changes=[change(1, 0, -1), change(2, 0, 3, tournament_id=2)])
+            add_rows(root, match_changes=[change(1, 0, -1), *(change(seq, 0, 3, tournament_id=seq) for seq in (2, 3))])
             wait_until(lambda: Snapshot(spark, out).version == 2 and spark.streams.active[0].lastProgress.numInputRows)
+            add_rows(root, tournament_settings=[settings(tournament_id=3)])
+            wait_until(lambda: Snapshot(spark, out).version == 3)
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert values(running.result(), "h_adj") == [(-1.5,), (3,)]
+    assert values(running.result(), "h_adj") == [(-1.5,), (3,), (3,)]
