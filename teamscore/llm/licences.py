@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,17 @@ _FUNCTION_WORDS = frozenset(
     "a an and are as at be by for from has have in is it of on or that the this to was we with you".split()
 )
 _VARIANTS_PER_CLASS = 300
+_SCATTERED_EXAMPLES = 3_000
 
 Grams = frozenset[str]
 
 
+class _Example(NamedTuple):
+    grams: Grams
+    label: int
+    held_out: bool
+
+
 @dataclass(frozen=True, eq=False)
 class LicenceModel:
     """Calibrated ``weights`` by n-gram and ``bias``, each with a value for every one of :data:`CLASSES`.
@@ -61,7 +69,8 @@ class LicenceModel:
             def add(logits: Column, gram: Column) -> Column:
                 return F.zip_with(logits, weights_of(gram), lambda logit, weight: logit + weight)
 
-            return paragraph.withField("logits", F.aggregate(paragraph.grams, constant(self.bias, "array<double>"), add))
+            bias = constant(self.bias, "array<double>")
+            return paragraph.withField("logits", F.aggregate(paragraph.grams, bias, add))
 
         def probability(logits: Column, logit: Column) -> Column:
             return 1 / F.aggregate(logits, F.lit(0.0), lambda total, other: total + F.exp(other - logit))
@@ -118,20 +127,14 @@ def train_licence_model(docs: DataFrame, sample_rows: int = 2_000, seed: int = 0
     """
     random, wordings = np.random.default_rng(seed), _wordings()
     vocabulary = sorted({gram for texts in wordings for text in texts for gram in _grams(_words(text))})
-    prose = _sample_prose(docs, vocabulary, sample_rows)
-
-    examples = [(grams, 0, index % 4 == 3) for index, grams in enumerate(prose)]
-    for label, texts in enumerate(wordings):
-        for variant in range(_VARIANTS_PER_CLASS):
-            index, damaged = variant % len(texts), variant >= len(texts)
-            words = [word for word in _words(texts[index]) if not damaged or random.random() > 0.05]
-            noise = prose[random.integers(len(prose))] if damaged else frozenset()
-            examples.append((_grams(words) | noise, label, (index + index // len(NOTICE_FORMS)) % 4 == 3))
+    examples = [*_prose_examples(_sample_prose(docs, vocabulary, sample_rows), vocabulary, random)]
+    examples += _worded_examples(wordings, [example.grams for example in examples], random)
 
-    features, column = np.zeros((len(examples), len(vocabulary) + 1), bool), dict(map(reversed, enumerate(vocabulary)))
-    for row, (grams, _, _) in zip(features, examples):
-        row[[-1, *(column[gram] for gram in grams if gram in column)]] = True
-    labels, held_out = (np.array([example[field] for example in examples]) for field in (1, 2))
+    column = {gram: index for index, gram in enumerate(vocabulary)}
+    features = np.zeros((len(examples), len(vocabulary) + 1), bool)
+    for row, example in zip(features, examples):
+        row[[-1, *(column[gram] for gram in example.grams if gram in column)]] = True
+    labels, held_out = np.array([each.label for each in examples]), np.array([each.held_out for each in examples])
 
     logits = features[held_out] @ _regress(features[~held_out], labels[~held_out], random)
     temperature = fit_temperature(logits, labels[held_out])
@@ -140,6 +143,31 @@ def train_licence_model(docs: DataFrame, sample_rows: int = 2_000, seed: int = 0
     return LicenceModel(dict(zip(vocabulary, weights)), bias, max(0.5, float(np.quantile(false_claims, 0.99))))
 
 
+def _prose_examples(sample: list[Grams], vocabulary: list[str], random: np.random.Generator) -> Iterator[_Example]:
+    """The sampled paragraphs, and random handfuls of the notices' words, which prose uses too, only not in a row."""
+    words = [gram for gram in vocabulary if " " not in gram]
+    scattered = [frozenset(random.choice(words, random.integers(1, 7)).tolist()) for _ in range(_SCATTERED_EXAMPLES)]
+    for index, grams in enumerate(sample + scattered):
+        yield _Example(grams, CLASSES.index(PROSE), held_out=index % 4 == 3)
+
+
+def _worded_examples(wordings: list[list[str]], prose: list[Grams], random: np.random.Generator) -> Iterator[_Example]:
+    """Equally many of each class: every text once as it is, and then damaged and with prose around it."""
+    for label, texts in enumerate(wordings):
+        for variant in range(_VARIANTS_PER_CLASS):
+            index, damaged = variant % len(texts), variant >= len(texts)
+            words = _damage(_words(texts[index]), random) if damaged else _words(texts[index])
+            around = prose[random.integers(len(prose))] if damaged else frozenset()
+            yield _Example(_grams(words) | around, label, held_out=(index + index // len(NOTICE_FORMS)) % 4 == 3)
+
+
+def _damage(words: list[str], random: np.random.Generator) -> list[str]:
+    """Lose a word here and there, and quote any stretch of a long passage."""
+    lost = random.integers(len(words) - 6) if len(words) > 20 else 0
+    start = random.integers(lost + 1)
+    return [word for word in words[start : start + len(words) - lost] if random.random() > 0.05]
+
+
 def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.lower())
 
@@ -150,10 +178,10 @@ def _grams(words: Sequence[str]) -> Grams:
 
 
 def _wordings() -> list[list[str]]:
-    """The texts of each class."""
+    """The texts of each class. A passage counts as often as a name does in all its forms."""
     notices = [
-        [*wording.passages, *(form.format(name) for name in wording.names for form in NOTICE_FORMS)]
-        for wording in (OTHER_LICENCES, *FAMILIES.values())
+        [*passages * len(NOTICE_FORMS), *(form.format(name) for name in names for form in NOTICE_FORMS)]
+        for names, passages in (OTHER_LICENCES, *FAMILIES.values())
     ]
     return [list(ORDINARY_PROSE), *notices]
 
