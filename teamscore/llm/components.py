@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.llm.stored import Stored, store
-from teamscore.llm.workers import share_package
+from teamscore.session import share_package
 from teamscore.skew.groups import group_rows
 
 
@@ -69,7 +69,7 @@ def _store_edges(links: DataFrame) -> Stored:
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> Stored:
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     lower_end = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other"))
