@@ -47,15 +47,17 @@ class LanguageModel:
     def identify(self, text: Column) -> Column:
         """A struct of ``lang_pred``, its probability ``score`` and ``rejected``, from the whole text.
 
-        A text that is null or has no letter is ``und`` with score 0 and rejected, as is every text if
-        the model learned no language. A tie goes to the language that sorts first.
+        A text that is null or has no letter is ``und`` with score 0, and rejected. If the model learned no
+        language, all other texts are ``und`` too, but it has no grounds to reject them. A tie goes to the
+        language that sorts first.
         """
         return map_text(self._predict, text, "lang_pred string, score double, rejected boolean")
 
     def _predict(self, encoded: bytes) -> tuple[str, float, bool]:
         text = encoded.decode(errors="replace")
-        if not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, True
+        letterless = not any(map(str.isalpha, text))
+        if letterless or not self.languages:
+            return UNDETERMINED, 0.0, letterless
         total, count, familiar = np.zeros(DIMENSIONS), 0, 0
         for buckets in subword_buckets(text):
             total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)

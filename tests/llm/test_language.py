@@ -45,7 +45,7 @@ def test_foreign_scripts_are_rejected_but_still_get_a_learned_label(spark, model
 
 def test_without_labels_everything_is_undetermined(spark):
     untrained = train_language_model(documents(spark, []))
-    assert predictions(spark, untrained, ["kaki"]) == [("und", 0.0, True)]
+    assert predictions(spark, untrained, ["kaki", "12"]) == [("und", 0.0, False), ("und", 0.0, True)]
     assert predictions(spark, untrained, []) == []
 
 
