@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from teamscore.llm.stored import Stored, store
 from teamscore.session import share_package
 from teamscore.skew.groups import group_rows
+from teamscore.sources.files import TemporaryFolder
+from teamscore.sources.scratch import own_scratch
 
 
 def connected_components(links: DataFrame) -> Stored:
@@ -24,15 +26,17 @@ def connected_components(links: DataFrame) -> Stored:
     """
     spark = links.sparkSession
     share_package(spark)
-    edges, steps = _store_edges(links.toDF("node", "other")), []
+    (edges, folder), steps = _store_edges(links.toDF("node", "other")), []
     while edges.count > group_rows(spark):
         steps.append(_choose_parents(edges.rows, seed=len(steps)))
-        renamed = edges.rows
+        renamed, outdated = edges.rows, folder
         for _ in range(2):
             renamed = steps[-1].attach_to(renamed, ["node"]).select("other", "parent").toDF("node", "other")
-        edges = _store_edges(renamed)
+        edges, folder = _store_edges(renamed)
+        outdated.remove()
 
     roots = store(edges.rows.coalesce(1).mapInArrow(_finish, "node long, root long"))
+    folder.remove()
     for parents in reversed(steps):
         known = roots.select(F.col("node").alias("parent"), "root").attach_to(parents.rows, ["parent"], "left")
         roots = store(known.select("node", F.coalesce("root", "parent").alias("root")))
@@ -63,9 +67,11 @@ def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return roots
 
 
-def _store_edges(links: DataFrame) -> Stored:
+def _store_edges(links: DataFrame) -> tuple[Stored, TemporaryFolder]:
+    """Each link between two different nodes once, and the folder that holds them."""
     ordered = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return store(ordered.where(F.col("node") != F.col("other")).distinct())
+    with own_scratch(links.sparkSession) as folder:
+        return store(ordered.where(F.col("node") != F.col("other")).distinct()), folder
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> Stored:
