@@ -7,6 +7,8 @@ and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from teamscore.llm.mixing import cyclic_weights, plan_mix
 from teamscore.llm.reports import SOURCE_WEIGHTS, held_out_of_language_training, read_table
 from teamscore.llm.secret_scan import redact_secrets
 from teamscore.llm.simhash import drop_near_duplicates
-from teamscore.sources.scratch import materialize
+from teamscore.session import build_session
+from teamscore.sources.scratch import materialize, own_scratch, short_lived_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +60,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each result is written as Parquet to the checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the corpus's documents.
+
+    Each result is written as Parquet to the checkpoint folder and read back. That of the stage before
+    is then removed, so no more than two versions of the corpus are held at a time.
+    """
+    docs, outdated = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with short_lived_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            with own_scratch(spark) as folder:
+                docs = materialize(result)
+        if outdated:
+            outdated.remove()
+        outdated = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a training mix from raw documents.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the mix")
+    given = parser.parse_args()
+    run(build_session(), given.corpus).orderBy("slot", "offset").write.parquet(given.out)
