@@ -138,22 +138,19 @@ def _shards(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Iterat
 
 def _search(docs: DataFrame, row: Column, benchmark: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
     """``row`` and what all shards ``found`` in its text."""
-    searches, digest, lists = _shards(benchmark, window_words, shard_bytes), F.md5("text"), ("hit_words", "item_ids")
-    searched = docs.select(row.alias("row"), F.coalesce(digest, F.lit("")).alias("digest"), next(searches).alias("found"))
-    further = [
-        materialize(docs.select(digest.alias("digest"), search.alias("more"))).where(F.size("more.hit_words") > 0)
-        for search in searches
-    ]
+    searches, digest = _shards(benchmark, window_words, shard_bytes), F.md5(F.concat_ws("", "text")).alias("digest")
+    searched = docs.select(row.alias("row"), digest, next(searches).alias("found"))
+    further = [materialize(docs.select(digest, search.alias("more"))) for search in searches]
     if not further:
         return searched.drop("digest")
 
     # Copies of a text have equal findings, so a text gathers at most one entry per shard.
-    entries = reduce(DataFrame.union, further).distinct()
+    entries = reduce(DataFrame.union, further).where(F.size("more.hit_words") > 0).distinct()
     more = store(entries.groupBy("digest").agg(F.collect_list("more").alias("more")))
 
     def merged(name: str) -> Column:
         others = F.coalesce(F.flatten(F.col("more")[name]), F.array())
         return F.sort_array(F.array_union(F.col("found")[name], others)).alias(name)
 
-    found = F.struct("found.n_words", *map(merged, lists))
+    found = F.struct("found.n_words", merged("hit_words"), merged("item_ids"))
     return more.attach_to(searched, ["digest"], "left").select("row", found.alias("found"))

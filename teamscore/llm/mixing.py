@@ -39,7 +39,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """For every input row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and words ``taken``."""
+        """Per input row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and words ``taken``."""
         taken = self.pieces.groupBy("document", "copy").agg(F.sum("words").alias("taken"))
         rows = self.sources.attach_to(self.documents, ["source"]).join(taken, ["document", "copy"], "left")
         return rows.select("document.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -139,8 +139,8 @@ def _count_witnesses(labelled: DataFrame) -> DataFrame:
         return F.struct(word.alias("word"), F.hash(F.get(words, index - 1), F.get(words, index + 1)).alias("context"))
 
     def witnesses(toxic: int) -> Column:
-        own = F.col("toxic") == toxic
-        masks = (F.call_function("shiftleft", own.cast("long"), value) for value in (F.col("context"), F.hash("doc_id")))
+        own, hashes = F.col("toxic") == toxic, (F.col("context"), F.hash("doc_id"))
+        masks = (F.call_function("shiftleft", own.cast("long"), F.pmod(value, F.lit(64))) for value in hashes)
         filled = F.least(*(F.bit_count(F.bit_or(mask)) for mask in masks))
         return F.least(F.count_if(own), F.round(-64 * F.log(1 - filled / 64)))
 
@@ -176,7 +176,7 @@ def _gather_evidence(
     common = neighbours.where(ordinary).groupBy("word").agg(F.max(clean).alias("clean")).orderBy(clean.desc(), "word")
     others = neighbours.where(~ordinary).groupBy("term", "edits").agg(*sums).collect()
     witnesses = exact.witnesses | {(row.term, row.edits): (row.toxic, row.clean) for row in others}
-    return _Evidence(likelihood, exact.known_terms, witnesses, frozenset(row.word for row in common.take(max_ordinary_words)))
+    return replace(exact, witnesses=witnesses, ordinary=frozenset(row.word for row in common.take(max_ordinary_words)))
 
 
 def _regress(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

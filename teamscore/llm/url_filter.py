@@ -129,8 +129,8 @@ def _ancestors(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
 
     def tail(more_labels: int) -> Column:
         def listed(depth: int) -> Column:
-            known = F.substring_index(name, ".", -depth).isin(*suffixes) & (F.substring_index(name, ".", -depth) != name)
-            return F.when(known, F.substring_index(name, ".", -depth - more_labels))
+            suffix = F.substring_index(name, ".", -depth)
+            return F.when(suffix.isin(*suffixes) & (suffix != name), F.substring_index(name, ".", -depth - more_labels))
 
         return F.coalesce(*map(listed, depths), F.substring_index(name, ".", -1 - more_labels))
 

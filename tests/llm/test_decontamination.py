@@ -47,7 +47,8 @@ def test_shifts_skip_no_occurrence(patterns, fillers):
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 10_000])
 def test_findings_equal_those_of_trying_every_position(spark, shard_bytes):
-    docs, benchmark = with_clashing_columns(documents(spark, ROWS)), with_clashing_columns(frame(spark, ITEMS, BENCHMARK))
+    docs = with_clashing_columns(documents(spark, ROWS))
+    benchmark = with_clashing_columns(frame(spark, ITEMS, BENCHMARK))
     expected = [(doc_id, *plain_search(text)) for doc_id, text in ROWS]
     assert tally(find_contamination(docs, benchmark, shard_bytes=shard_bytes)) == Counter(expected)
 

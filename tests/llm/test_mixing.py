@@ -64,7 +64,8 @@ def test_odd_rows_and_weights(spark):
     mix = plan_mix(documents(spark, rows), weights, share=5.0, max_epochs=2)
     expected = [(doc_id, size, 2 * size) for (doc_id, _), size in zip(odd_texts(), sizes)] + [(1, 2, 0), (2, 0, 0)]
     assert tally(mix.usage().select("doc_id", "size", "taken")) == Counter(expected)
-    assert sum(len(row.text.encode().split()) for row in mix.excerpts(documents(spark, rows)).collect()) == 2 * sum(sizes)
+    excerpts = mix.excerpts(documents(spark, rows)).collect()
+    assert sum(len(row.text.encode().split()) for row in excerpts) == 2 * sum(sizes)
 
 
 @pytest.mark.parametrize("slots", [0, 1, 2, 30030, 2**40])

@@ -60,7 +60,7 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus, tiny_tasks):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter(smallest_ids(rows, groups).values())
+    assert tally(kept.select("doc_id")) == Counter(zip(smallest_ids(rows, groups).values()))
 
 
 def test_one_shingle_has_the_hash_that_spark_gives_it(spark):

@@ -36,7 +36,8 @@ def test_the_automaton_agrees_with_the_edit_distance(allowed, words):
     lexicon = FuzzyLexicon(allowed)
     for word in words:
         distances = {term: edit_distance(term[1:], word[1:]) for term in allowed if term[0] == word[0]}
-        assert dict(lexicon.matches(word)) == {term: edits for term, edits in distances.items() if edits <= allowed[term]}
+        near = {term: edits for term, edits in distances.items() if edits <= allowed[term]}
+        assert dict(lexicon.matches(word)) == near
 
 
 def test_forgetting_states_changes_no_match(monkeypatch):
@@ -88,8 +89,8 @@ def test_the_lexicon_is_learned_and_copies_vouch_only_once(model):
 
 
 def test_abuse_is_caught_however_it_is_spelled(spark, model):
-    texts = ["You DIMWIT, you buffoon!!!", "you dimwitt, you bufofon", "d1mw!t and numb$kull", "blokhed numbskul nitwlt"]
-    texts.append(prose(3000, 1) + " you dimwit, you nitwit, you buffoon" * 5)
+    texts = ["You DIMWIT, you buffoon!!!", "you dimwitt, you bufofon", "d1mw!t and numb$kull"]
+    texts += ["blokhed numbskul nitwlt", prose(3000, 1) + " you dimwit, you nitwit, you buffoon" * 5]
     assert all(score >= 0.5 for score in scores(spark, model, texts))
 
 
