@@ -24,7 +24,8 @@ def test_differences_are_classified_and_logged_once(spark, out):
     with stopped_before_publishing():
         capture_export_edits(spark, later, out, earlier)
     for _ in range(2):
-        assert values(capture_export_edits(spark, later, out, earlier), "tabl", "kind", "bam_h_delta", "imp_h_delta") == [
+        differences = capture_export_edits(spark, later, out, earlier)
+        assert values(differences, "tabl", "kind", "bam_h_delta", "imp_h_delta") == [
             (3, "edited", 0, 0),
             (4, "edited", None, 0),
             (5, "edited", 0.2, 0.2),

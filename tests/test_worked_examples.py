@@ -114,11 +114,11 @@ def test_teams_that_are_passed_over_are_seated_first_and_the_last_gets_the_bye()
 
 
 def test_archive_inventory(run):
-    faulty = [settings(tournament_id=2)] * 2 + [settings(None, None, tournament_id=3), settings("BAM ", tournament_id=4)]
+    faulty = [settings(None, None, tournament_id=3), settings("BAM ", tournament_id=4)]
     assert run(
         "archive_inventory",
         "tournament_id",
-        tournament_settings=[settings(), *faulty],
+        tournament_settings=[settings(), *[settings(tournament_id=2)] * 2, *faulty],
         scores=played((0, None)),
         team_matches=[match()],
         tabvp=[dict(tournament_id=1, dimp=margin) for margin in (0, 0, 1)],
@@ -364,7 +364,7 @@ def test_schedule_conflicts(run):
     assert run(
         "schedule_conflicts",
         "team_id",
-        team_matches=[match(tabl=n, home_team_id=home, visitor_team_id=away) for n, (home, away) in enumerate(fixtures)],
+        team_matches=[match(tabl=n, home_team_id=h, visitor_team_id=v) for n, (h, v) in enumerate(fixtures)],
         teams=[dict(team_id=team) for team in (1, 2, 3, 4)],
     ) == [(1, 2, True, False, False), (4, 2, False, True, False), (5, 1, False, False, True)]
 
@@ -373,7 +373,7 @@ def test_draw_scale_faults(run):
     assert run(
         "draw_scale_faults",
         "tournament_id",
-        tournament_settings=[*(settings("IMP", n, tournament_id=n) for n in range(1, 5)), settings("BAM", tournament_id=5)],
+        tournament_settings=[settings(mode, n, tournament_id=n) for n, mode in enumerate(["IMP"] * 4 + ["BAM"], 1)],
         tabvp=[dict(tournament_id=number, dimp=margin) for number, margin in [(1, 0), (3, 1), (4, 0), (4, 0)]],
     ) == [(2, "no_scale", 0, 0, 3), (3, "no_draw_row", 1, 0, 4.5), (4, "repeated_draw_row", 2, 2, 6)]
 
