@@ -1,7 +1,8 @@
 """Exact arithmetic on point values.
 
-Points are doubles with at most four decimals. They are added as decimals, so a sum does not depend
-on the order of its terms, equal totals compare equal, and zero is never negative.
+Points are doubles with at most four decimals. A few terms are added as doubles and rounded back to four
+decimals; the rows of a group are added as decimals. So a sum does not depend on the order of its rows,
+equal totals compare equal, and zero is never negative.
 """
 
 import operator
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 # Ten billion values of this size still fit the widest decimal, so no typing error can stop a job.
 LARGEST_POINTS = 1e23
 
+# From here on a double is too coarse to hold four decimals, and there is nothing to round.
+_COARSE = 1e11
+
 
 def exact(points: Column | str) -> Column:
     """Points as a decimal. A magnitude beyond :data:`LARGEST_POINTS` counts as that."""
@@ -22,17 +26,17 @@ def exact(points: Column | str) -> Column:
 
 def as_points(amount: Column | str) -> Column:
     """An exact amount as points."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast("double")
+    return _column(amount).cast("double")
 
 
 def add_points(*terms: Column | str) -> Column:
     """The exact sum of the terms; null if any is null."""
-    return as_points(reduce(operator.add, map(exact, terms)))
+    return _rounded(reduce(operator.add, map(_column, terms)))
 
 
 def subtract_points(left: Column | str, right: Column | str) -> Column:
     """The exact difference; null if either side is null."""
-    return as_points(exact(left) - exact(right))
+    return _rounded(_column(left) - _column(right))
 
 
 def sum_points(points: Column | str) -> Column:
@@ -43,3 +47,11 @@ def sum_points(points: Column | str) -> Column:
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
+
+
+def _rounded(points: Column) -> Column:
+    return F.when(F.abs(points) < _COARSE, F.rint(points * 1e4) / 1e4 + 0.0).otherwise(points)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
