@@ -4,7 +4,7 @@ With no score counting towards a match, its margin is 0, and the scale turns tha
 The rows of all other tournaments stay as they are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.functions.scoring import IMP, draw_points
@@ -15,13 +15,17 @@ from teamscore.skew.groups import join_stored
 _DRAW = "_draw_points"
 
 
+def uncounted(scores: DataFrame, where: Column | bool = True) -> DataFrame:
+    """Keep the tournament program from counting scores."""
+    return scores.withColumn("mecz", F.when(F.lit(where), 0).otherwise(F.col("mecz")))
+
+
 def exclude_scores(scores: DataFrame, settings: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Set ``mecz`` to 0 on every score row of an IMP-mode tournament, entered or not.
 
     ``sizes``, a stored ``count`` of each tournament's scores, saves a scan.
     """
-    counts = F.when(F.isnull(_DRAW), F.col("mecz")).otherwise(0)
-    return _with_draw_points(scores, settings, sizes).withColumn("mecz", counts).drop(_DRAW)
+    return uncounted(_with_draw_points(scores, settings, sizes), F.isnotnull(_DRAW)).drop(_DRAW)
 
 
 def draw_vp_scale(scales: DataFrame, settings: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from teamscore.functions.scoring import BAM, IMP
 from teamscore.keys import MATCH, TOURNAMENT
 from teamscore.operators import feed, matches
 from teamscore.operators.boards import complete_boards, complete_in_version
+from teamscore.operators.forced_draw import draw_vp_scale, uncounted
 from teamscore.operators.ledger import full_ledger, usable_ledger
 from teamscore.operators.matches import STORED_VALUES, ruled_matches
 from teamscore.operators.quality import pending_rescores
@@ -245,13 +246,18 @@ def _rescore_mode(spark: SparkSession, source: Source, out: str | None, mode: st
     with short_lived_scratch(spark), publishing(spark, out) as draft:
         sizes, ledger = _start_from_stored_scores(draft, tables), open_ledger(draft, tables)
         chosen = Selection.of(usable_settings(settings), TOURNAMENT, scattered=True)
-        scores = chosen.rows_of(tables.scores, sizes.result())
+
+        def publish_inputs() -> None:
+            scores = chosen.rows_of(tables.scores, sizes.result())
+            published.store(draft, published.SCORES, uncounted(scores) if mode == IMP else scores, chosen)
+            scales = draw_vp_scale(chosen.rows_of(load_table(spark, source, "tabvp")), settings)
+            published.store(draft, published.SCALES, scales, chosen)
+
         # BAM mode leaves scores and scales as they are, but published ones must not lag behind the matches.
         if mode == IMP or draft.has(published.SCORES):
-            scales = chosen.rows_of(load_table(spark, source, "tabvp"))
-            own = Tables(scores=scores, tabvp=scales, tournament_settings=settings)
-            draft.alongside(publish_forced_draw, draft, own, sizes.result(), chosen)
-        segments = publish_audit(draft, publish_boards(draft, complete_boards(scores), chosen), settings, chosen)
+            draft.alongside(publish_inputs)
+        boards = publish_boards(draft, chosen.reduce(tables.scores, complete_boards), chosen)
+        segments = publish_audit(draft, boards, settings, chosen)
         ruled = ruled_matches(tables.team_matches, settings)
         results = publish_results(draft, matches.rescore_segments(ruled, segments, ledger), chosen)
     return results.select(*MATCH, *STORED_VALUES)

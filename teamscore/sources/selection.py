@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teamscore.skew import groups
 from teamscore.skew.groups import join_stored
+from teamscore.skew.joins import restrict
 from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.scratch import materialize_measuring
 from teamscore.sources.snapshots import Snapshot
 
+# The size of the Bloom filter that stands in for keys that are too many to broadcast, in words of 64 bits.
+FILTER_WORDS = 1 << 20
+
 
 class Selection:
     """Stored, distinct ``keys`` and their ``count``, which decides whether they can be broadcast.
@@ -35,6 +42,21 @@ class Selection:
         """Exactly the selected rows of a table. ``sizes`` are as for :func:`join_stored`."""
         return join_stored(self.narrow(table), self.keys, self.keys.columns, "left_semi", self.count, sizes)
 
+    def reduce(self, table: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Aggregate the selected rows of a table, by a key that includes this one, without shuffling them for a join.
+
+        If the keys cannot be broadcast, a Bloom filter drops other rows early and the exact join comes last.
+        """
+        if self.count <= groups.MOST_BROADCAST_KEYS:
+            return aggregate(self.rows_of(table))
+        digest = F.xxhash64(*self.keys.columns)
+        word, bit = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS)), digest.bitwiseAND(63).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+        bloom = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+        likely = self.narrow(table).join(F.broadcast(bloom), passes, "left_semi")
+        return restrict(aggregate(likely), self.keys, self.keys.columns)
+
     def rest_of(self, table: DataFrame) -> DataFrame:
         """All other rows of a table."""
         return join_stored(table, self.keys, self.keys.columns, "left_anti", self.count)

@@ -49,18 +49,20 @@ def test_a_rescore_scans_the_scores_three_times_and_sums_the_boards_once(spark,
 
 
 @pytest.mark.usefixtures("tiny_tasks")
-def test_a_hot_tournament_costs_one_more_scan(spark, messy_archive, plans):
-    rescoring.rescore_archive(spark, messy_archive)
+@pytest.mark.parametrize("job", ["rescore_archive", "rescore_imp"])
+def test_a_hot_tournament_costs_one_more_scan(spark, messy_archive, plans, job):
+    JOBS[job](spark, messy_archive)
     assert len(scans(plans, "scores.parquet")) == 4
 
 
-def test_scores_of_the_other_mode_are_dropped_before_any_shuffle(spark, messy_archive, plans):
+@pytest.mark.parametrize("many_tournaments", [False, True])
+def test_the_other_mode_is_dropped_before_any_shuffle(spark, messy_archive, plans, request, many_tournaments):
+    if many_tournaments:
+        request.getfixturevalue("tiny_tasks")
     rescoring.rescore_bam(spark, messy_archive)
     [pairing] = [plan for plan in plans if "/scores.parquet" in plan and "open_score" in plan]
-    assert re.findall("Exchange hashpartitioning|BroadcastHashJoin", pairing) == [
-        "Exchange hashpartitioning",
-        "BroadcastHashJoin",
-    ]
+    steps_above_the_scan = re.findall("Exchange|BroadcastHashJoin", pairing.partition("/scores.parquet")[0])
+    assert steps_above_the_scan[-1] == "BroadcastHashJoin"
 
 
 def test_chosen_tournaments_narrow_every_scan_of_the_large_tables(spark, messy_archive, out, plans):
