@@ -79,9 +79,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of at most ``sample_rows`` rows, in ``steps`` gradient steps.
 
-    The sample is repeatable and shared equally by the ``max_languages`` commonest labels. Rows without
-    a label or a letter teach nothing. A fifth of each language's rows is set aside to calibrate the
-    scores, and the thresholds such that about ``false_rejections`` of right predictions are rejected.
+    The sample is repeatable and shared equally by the ``max_languages`` commonest labels. A row gives
+    up to 512 subwords from all over its text; one without a label or a letter teaches nothing. A fifth of
+    each language's rows is set aside to calibrate the scores, and the thresholds such that about
+    ``false_rejections`` of right predictions are rejected.
     """
     languages, examples = _sample(labelled.select("text", "lang").dropna(), sample_rows, max_languages)
     fitting = [example for own in examples for index, example in enumerate(own) if index % 5 != 4]
