@@ -66,11 +66,11 @@ def _postings(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
 
     def codes(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
-        table = np.empty((len(vectors), hashing.tables, hashing.cells_per_table), np.int64)
+        cells = np.empty((len(vectors), hashing.tables * hashing.cells_per_table), np.int64)
         for length in np.unique(lengths):
-            table[lengths == length] = hashing.cells(_unit_rows(vectors.filter(lengths == length)))
-        per_vector = hashing.tables * hashing.cells_per_table
-        return pa.FixedSizeListArray.from_arrays(table.ravel(), per_vector).cast(pa.list_(pa.int64()))
+            units = _unit_rows(vectors.filter(lengths == length))
+            cells[lengths == length] = np.hstack([hashing.cells(units, table) for table in range(hashing.tables)])
+        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int64()))
 
     hashed = nodes.select("node", "label", F.arrow_udf(codes, "array<long>")("embedding").alias("codes"))
     table = quotient(F.col("pos"), hashing.cells_per_table)
@@ -147,22 +147,25 @@ def _link_portion(hashing: LatticeHash, tiles: pa.RecordBatch) -> Iterator[pa.Re
 
     ends = np.hstack(pairs)
     tables = np.repeat(tiles["table"].to_numpy(), np.diff(bounds))[ends[0]]
-    _, first_seen, numbers = np.unique(node[ends].ravel(), return_index=True, return_inverse=True)
-    seat = ends.ravel()[first_seen]
-    left, right = _first_meetings(hashing.cells(units[seat]), *numbers.reshape(2, -1), tables)
-
-    size, weight = len(seat), copies[seat]
-    links = (np.bincount(left, weight[right], size) + np.bincount(right, weight[left], size)).astype(np.int64)
-    roots = node[seat][lowest_connected(size, left, right)]
-    yield pa.record_batch({"node": node[seat], "root": roots, "links": links}).filter(links > 0)
-
-
-def _first_meetings(
-    cells: np.ndarray, visitors: np.ndarray, residents: np.ndarray, tables: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that no table before their own brings together, so that each link is counted once."""
-    for earlier in range(tables.max()):
-        met = (cells[visitors, earlier] == cells[residents, earlier, :1]).any(axis=1)
-        new = ~met | (tables <= earlier)
-        visitors, residents, tables = visitors[new], residents[new], tables[new]
-    return visitors, residents
+    ends = ends[:, _meet_first(hashing, units, ends, tables)].ravel()
+    nodes, numbers = np.unique(node[ends], return_inverse=True)
+    left, right = np.split(numbers, 2)
+    links = np.bincount(np.concatenate([right, left]), copies[ends]).astype(np.int64)
+    yield pa.record_batch({"node": nodes, "root": nodes[lowest_connected(len(nodes), left, right)], "links": links})
+
+
+def _meet_first(hashing: LatticeHash, units: np.ndarray, pairs: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """Whether no table before its own brings each visitor and resident together, so that a link counts once.
+
+    Close pairs meet in most tables, so after the first few hardly any vector has to be hashed again.
+    """
+    first, undecided, earlier = np.ones(len(tables), bool), np.flatnonzero(tables), 0
+    cells = np.empty((len(units), hashing.cells_per_table), np.int64)
+    while len(undecided):
+        visitors, residents = pairs[:, undecided]
+        involved = np.flatnonzero(np.bincount(np.concatenate([visitors, residents])))
+        cells[involved] = hashing.cells(units[involved], earlier)
+        first[undecided] = (cells[visitors] != cells[residents, :1]).all(axis=1)
+        earlier += 1
+        undecided = undecided[first[undecided] & (tables[undecided] > earlier)]
+    return first

@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 
-_VECTORS_AT_ONCE = 256
+_VECTORS_AT_ONCE = 512
 _TRIAL_PAIRS = 20_000
 
 
@@ -38,7 +38,7 @@ class LatticeHash:
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("threshold and recall must lie strictly between 0 and 1")
         single, random = cls(threshold, 1, blocks, spread, seed), np.random.default_rng(seed)
-        points = random.uniform(0, 2, (_TRIAL_PAIRS, 1, blocks, 8))
+        points = random.uniform(0, 2, (_TRIAL_PAIRS, blocks, 8))
         homes = single._cells_at(points + random.normal(0, spread, points.shape))[..., :1]
         chance = ((single._cells_at(points) == homes).sum() + 1) / (_TRIAL_PAIRS + 2)
         return replace(single, tables=math.ceil(math.log1p(-recall) / math.log1p(-chance)))
@@ -48,13 +48,13 @@ class LatticeHash:
         """A vector's home cell and the neighbours that it probes."""
         return self.blocks + 1
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """Cell codes by vector and table: first the home cell, then the nearest neighbour in each block."""
-        projection, shift = _projection(self, units.shape[1])
+    def cells(self, units: np.ndarray, table: int) -> np.ndarray:
+        """Each vector's cell codes in a table: first the home cell, then the nearest neighbour in each block."""
+        projections, shifts = _projections(self, units.shape[1])
         parts = []
         for start in range(0, len(units), _VECTORS_AT_ONCE):
-            points = _on_grid(units[start : start + _VECTORS_AT_ONCE], 20) @ projection + shift
-            parts.append(self._cells_at(points.reshape(-1, self.tables, self.blocks, 8)))
+            points = _on_grid(units[start : start + _VECTORS_AT_ONCE], 20) @ projections[table] + shifts[table]
+            parts.append(self._cells_at(points.reshape(-1, self.blocks, 8)))
         return np.concatenate(parts)
 
     def _cells_at(self, points: np.ndarray) -> np.ndarray:
@@ -96,10 +96,12 @@ def _nearest_even(points: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _projection(hashing: LatticeHash, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    random, width = np.random.default_rng([hashing.seed, dimensions]), hashing.tables * hashing.blocks * 8
+def _projections(hashing: LatticeHash, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each table's Gaussian matrix, and a shift that places the lattice at random."""
+    random, width = np.random.default_rng([hashing.seed, dimensions]), hashing.blocks * 8
     scale = hashing.spread / math.sqrt(2 - 2 * hashing.threshold)
-    return _on_grid(random.normal(0, scale, (dimensions, width)), 16), _on_grid(random.uniform(0, 2, width), 16)
+    matrices = random.normal(0, scale, (hashing.tables, dimensions, width))
+    return _on_grid(matrices, 16), _on_grid(random.uniform(0, 2, (hashing.tables, width)), 16)
 
 
 def _on_grid(values: np.ndarray, bits: int) -> np.ndarray:
