@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A score row takes under two bytes in Parquet, so the size of a file understates what a broadcast would cost.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # One batch of a stream generates more classes than Spark keeps by default, and the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time to build a plan.
