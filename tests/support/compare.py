@@ -1,6 +1,7 @@
 """Comparing results with plain values and with DuckDB statements."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
 
@@ -29,11 +30,11 @@ def expected_rows(archive: str, job: str) -> pa.Table:
     return query(archive, statement(STREAM_STATEMENTS.get(job, job)))
 
 
-def query(archive: str, sql: str) -> pa.Table:
+def query(archive: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run a DuckDB statement over views of an archive's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             location = Path(archive) / f"{name}.parquet"
             connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(name)
         return connection.sql(sql).to_arrow_table()
