@@ -129,3 +129,16 @@ def test_planted_mistakes_disputes_and_favours_top_the_review_list_and_a_large_l
         (partial, "favours_team", 0, 0, 0, favourite, None),
         (quarrelsome, "disputed_match", 0, 0, 0, None, 7),
     ]
+
+
+def test_splitting_busy_teams_and_long_matches_changes_no_result(spark, messy_archive, request):
+    tables = load_tables(spark, messy_archive, "team_matches", "scores", "tournament_settings")
+    inputs = (tables.team_matches, tables.scores, tables.tournament_settings)
+
+    def results():
+        rated = dict(values(ratings.fit_ratings(ratings.match_edges(*inputs)), "team_id", "rating"))
+        return rated, values(win_probability.half_time_tallies(*inputs))
+
+    rated, half_times = results()
+    request.getfixturevalue("tiny_tasks")
+    assert half_times and results() == (pytest.approx(rated), half_times)
