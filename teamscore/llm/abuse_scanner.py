@@ -11,7 +11,7 @@ from itertools import compress, count
 
 import regex
 
-from teamscore.llm.fuzzy_lexicon import FuzzyLexicon
+from teamscore.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 
 # A word may hide letters behind digits or, inside it, behind symbols. The pattern also runs in Spark.
 WORD = r"[\p{L}\p{M}\p{N}]+(?:[@$!*][\p{L}\p{M}\p{N}]+){0,4}"
@@ -36,8 +36,8 @@ _EDGES = string.punctuation + QUOTATION_MARKS
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms lie close to too many innocent words to allow any edit."""
-    return (len(term) >= 5) + (len(term) >= 9)
+    """Stems and short terms lie close to too many innocent words to allow any edit."""
+    return 0 if term.endswith(ANY_ENDING) else (len(term) >= 5) + (len(term) >= 9)
 
 
 @dataclass(frozen=True, eq=False)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+# A term that ends in this mark is a stem: it also stands for itself with any ending.
+ANY_ENDING = "*"
+
 _ROOT = 0
 _MOST_STATES = 50_000
 
@@ -24,6 +27,7 @@ class FuzzyLexicon:
         self._children: list[dict[str, int]] = [{}]
         self._budget = [0]
         self._terms: dict[int, tuple[str, int]] = {}
+        self._endings: set[int] = set()
         for term, edits in allowed_edits.items():
             node = _ROOT
             for letter in term:
@@ -34,6 +38,8 @@ class FuzzyLexicon:
                 node = self._children[node][letter]
                 self._budget[node] = max(self._budget[node], edits)
             self._terms[node] = term, edits
+            if term.endswith(ANY_ENDING):
+                self._endings.add(node)
         self._forget_states()
 
     def matches(self, word: str) -> list[tuple[str, int]]:
@@ -67,6 +73,8 @@ class FuzzyLexicon:
         def reach(node: int, edits: int, owed: str = "") -> None:
             if edits < reached.get((node, owed), self._budget[node] + 1):
                 reached[node, owed] = edits
+                if not owed and (ending := self._children[node].get(ANY_ENDING)) in self._endings:
+                    reach(ending, edits)
                 if not owed and edits < self._budget[node]:
                     for skipped in self._children[node].values():
                         reach(skipped, edits + 1)
@@ -76,6 +84,8 @@ class FuzzyLexicon:
                 if owed == letter:
                     reach(node, edits)
                 continue
+            if node in self._endings:
+                reach(node, edits)
             if letter in self._children[node]:
                 reach(self._children[node][letter], edits)
             if edits < self._budget[node]:

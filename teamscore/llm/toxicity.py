@@ -1,9 +1,10 @@
 """Toxicity scores from a learned lexicon that tolerates misspellings and tells quotation from abuse.
 
 Spark counts, for every word of the labelled documents, its *witnesses* among the toxic and the clean
-ones. Words with mostly toxic witnesses become the terms of an :class:`AbuseScanner`. The words that its
-automaton finds near a term show how far a misspelling of that term can be trusted. A small logistic
-regression then turns the abuse that the scanner measures in a text into a probability.
+ones. Words with mostly toxic witnesses become the terms of an :class:`AbuseScanner`, and so do stems
+whose forms are each too rare to tell. The words that its automaton finds near a term show how far a
+misspelling of that term can be trusted. A small logistic regression then turns the abuse that the
+scanner measures in a text into a probability.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from teamscore.llm.abuse_scanner import DISGUISED_LETTERS, DISGUISES, WORD, AbuseScanner, allowed_edits
 from teamscore.llm.columns import lot
+from teamscore.llm.fuzzy_lexicon import ANY_ENDING
 from teamscore.llm.stored import store
 from teamscore.llm.workers import map_text
 from teamscore.sources.scratch import materialize, materialize_measuring
@@ -31,6 +33,9 @@ PRIOR_COEFFICIENTS = (-4.0, 1.0, 2.0, 1.5)
 LEAST_TERM_WEIGHT = 0.1
 LONGEST_TERM = 40
 
+# The lengths at which a word's beginning is tried as a stem, and the toxic forms that it needs for each clean one.
+STEM_LETTERS, STEM_PURITY = range(4, 9), 5
+
 Witnesses = tuple[float, float]
 
 
@@ -64,8 +69,9 @@ def train_toxicity_model(
     """Fit a model to the texts of at most ``sample_rows`` ids that ``labels`` marks as ``toxic`` 1 or 0.
 
     ``regression_rows`` of them fit the regression, and the other two limits bound the lexicon that is
-    broadcast. ``known_terms``, in lower case, are abusive whatever the labels say. Null ids and labels
-    teach nothing, and of conflicting labels toxic wins. Without labels of both kinds, only the known terms count.
+    broadcast. ``known_terms``, in lower case, are abusive whatever the labels say; one that ends in ``*``
+    is a stem. Null ids and labels teach nothing, and of conflicting labels toxic wins. Without labels of
+    both kinds, only the known terms count.
     """
     labelled = _labelled_texts(docs, labels, sample_rows)
     evidence = _gather_evidence(labelled, known_terms, max_terms, max_ordinary_words)
@@ -151,6 +157,21 @@ def _count_witnesses(labelled: DataFrame) -> DataFrame:
     return plausible.withColumn("word", F.translate("word", DISGUISES, DISGUISED_LETTERS))
 
 
+def _stems(vocabulary: DataFrame) -> DataFrame:
+    """As ``word``, the stems of almost only toxic forms. Each form is one witness, split as its own witnesses are.
+
+    A stem ends where its toxic forms part. Anything shorter would match more words on the same evidence.
+    """
+    word, letters, toxic, clean = F.col("word"), F.col("letters"), F.col("toxic"), F.col("clean")
+    cut = vocabulary.withColumn("letters", F.explode(F.lit(list(STEM_LETTERS)))).where(F.length(word) >= letters)
+    following = F.when(toxic > clean, F.substring(word, letters + 1, 1))
+    stems = cut.groupBy(F.concat(F.left(word, letters), F.lit(ANY_ENDING)).alias("word")).agg(
+        *(F.round(F.sum(F.col(name) / (toxic + clean)), 6).alias(name) for name in ("toxic", "clean")),
+        (F.min(following) != F.max(following)).alias("parts"),
+    )
+    return stems.where(F.col("parts") & (toxic >= STEM_PURITY * clean)).drop("parts")
+
+
 def _gather_evidence(
     labelled: DataFrame, known_terms: Collection[str], max_terms: int, max_ordinary_words: int
 ) -> _Evidence:
@@ -164,17 +185,18 @@ def _gather_evidence(
 
     log_odds = _log_odds(toxic, clean, likelihood)
     likely = (toxic >= 2) & (log_odds >= math.log(LEAST_TERM_WEIGHT)) & F.lit(bool(totals["clean"]))
-    terms = vocabulary.where(likely).groupBy("word").agg(*sums).orderBy(log_odds.desc(), "word").take(max_terms)
+    candidates = vocabulary.unionByName(_stems(vocabulary)).where(likely)
+    terms = candidates.groupBy("word").agg(*sums).orderBy(log_odds.desc(), "word").take(max_terms)
     exact = _Evidence(likelihood, frozenset(known_terms), {(row.word, 0): (row.toxic, row.clean) for row in terms})
 
     near = map_text(exact.scanner().near_terms, F.col("word"), "array<struct<term: string, edits: int>>")
     matched = vocabulary.withColumn("near", near)
-    misspellings = F.when(F.array_min("near.edits") > 0, F.col("near"))
+    misspellings = F.when(~F.array_contains("near.term", F.col("word")), F.col("near"))
     neighbours = materialize(matched.select("word", "toxic", "clean", F.inline(misspellings)))
 
     ordinary = (clean >= 2) & (clean > toxic)
     common = neighbours.where(ordinary).groupBy("word").agg(F.max(clean).alias("clean")).orderBy(clean.desc(), "word")
-    others = neighbours.where(~ordinary).groupBy("term", "edits").agg(*sums).collect()
+    others = neighbours.where(~ordinary & (F.col("edits") > 0)).groupBy("term", "edits").agg(*sums).collect()
     witnesses = exact.witnesses | {(row.term, row.edits): (row.toxic, row.clean) for row in others}
     return replace(exact, witnesses=witnesses, ordinary=frozenset(row.word for row in common.take(max_ordinary_words)))
 

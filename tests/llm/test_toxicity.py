@@ -40,6 +40,14 @@ def test_the_automaton_agrees_with_the_edit_distance(allowed, words):
         assert dict(lexicon.matches(word)) == near
 
 
+@settings(database=None, deadline=None, max_examples=200)
+@given(st.sets(short_words, max_size=6), st.dictionaries(short_words, st.integers(0, 2), max_size=6), short_words)
+def test_a_stem_matches_the_words_that_begin_with_it_and_disturbs_no_other_term(stems, allowed, word):
+    lexicon = FuzzyLexicon(allowed | {f"{stem}*": 0 for stem in stems})
+    expected = dict(FuzzyLexicon(allowed).matches(word)) | {f"{stem}*": 0 for stem in stems if word.startswith(stem)}
+    assert dict(lexicon.matches(word)) == expected
+
+
 def test_forgetting_states_changes_no_match(monkeypatch):
     monkeypatch.setattr(fuzzy_lexicon, "_MOST_STATES", 2)
     lexicon = FuzzyLexicon({"dimwit": 1})
@@ -105,6 +113,16 @@ def test_findings_explain_a_score(spark, model):
     assert (position, token, weight) == (2, "dimwit.", pytest.approx(ADDRESSED))
 
 
+def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
+    forms = [f"plonk{ending}" for ending in "er ers ish ing ed y erin ista ette oso head face".split()]
+    texts = [f"{prose(20, number)} {form}" for number, form in enumerate(forms)]
+    texts += [prose(20, number) + " plonkton" * (number % 20 == 0) for number in range(len(forms), 200)]
+    labels = frame(spark, [(number, int(number < len(forms))) for number in range(200)], LABELS)
+    learned = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    found = scores(spark, learned, ["what a plonkissimo", "what a plonkton", "what a plon"])
+    assert [score >= 0.5 for score in found] == [True, False, False]
+
+
 def test_known_terms_work_without_any_label(spark):
     seeded = train_toxicity_model(documents(spark, []), frame(spark, [], LABELS), known_terms=["dimwit"])
     assert [score >= 0.5 for score in scores(spark, seeded, ["you dimwitt", "you there", None])] == [True, False, False]
