@@ -4,6 +4,7 @@ Equal vectors collapse into one node. In every hash table a node *resides* in it
 *visits* that cell and the nearest neighbouring ones. Vectors are sent only to cells that several nodes
 share, where visitors and residents are compared by exact cosine. A crowded cell is cut into tiles of
 bounded size. Linked pairs never leave their task: it emits a count and one link for each node.
+A large group of near copies falls into one *ball*, whose members need no comparing with each other.
 """
 
 from __future__ import annotations
@@ -13,20 +14,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from teamscore.llm.balls import NO_BALL, find_balls, links_inside_balls
 from teamscore.llm.columns import quotient
 from teamscore.llm.components import connected_components, lowest_connected, name_components
 from teamscore.llm.lattice import LatticeHash
 from teamscore.llm.stored import Stored, store
+from teamscore.llm.vectors import cell_codes, unit_rows
 from teamscore.session import share_package
 
 _DIGEST = ["digest", "second_digest"]
 _PAIRS_AT_ONCE = 500_000
 
 
-def embedding_groups(embeddings: DataFrame, hashing: LatticeHash, tile_rows: int = 512) -> DataFrame:
+def embedding_groups(
+    embeddings: DataFrame, hashing: LatticeHash, tile_rows: int = 512, max_balls: int = 1024
+) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` for every row with ``vec_id``, ``embedding`` and ``label``.
 
     Rows link if their labels and lengths are equal, the hash tables bring them together and their
@@ -35,8 +40,10 @@ def embedding_groups(embeddings: DataFrame, hashing: LatticeHash, tile_rows: int
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or
     non-finite value. Repeated rows each get a row and link with each other. A null id is never the
-    smallest. Other columns are ignored. Exact counts take time quadratic in the size of a group of
-    near but unequal vectors; tiles of about ``tile_rows`` by ``tile_rows`` spread it over the cluster.
+    smallest. Other columns are ignored.
+
+    Up to ``max_balls`` tight groups take time in proportion to their size. All other pairs that share a
+    cell are compared in tiles of about ``tile_rows`` by ``tile_rows``, so that limit loses no link.
     """
     share_package(embeddings.sparkSession)
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -48,8 +55,7 @@ def embedding_groups(embeddings: DataFrame, hashing: LatticeHash, tile_rows: int
     counted = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     nodes = store(counted.withColumn("node", F.monotonically_increasing_id())).rows
 
-    tiles = _tiles(nodes, hashing, tile_rows)
-    found = store(tiles.mapInArrow(partial(_link_tiles, hashing), "node long, root long, links long"))
+    found = store(_links(nodes, hashing, tile_rows, max_balls))
     groups = name_components(nodes.drop("label", "embedding"), connected_components(found.rows.select("node", "root")))
     degrees = Stored(found.rows.groupBy("node").agg(F.sum("links").alias("links")), groups.count)
     summary = Stored(degrees.attach_to(groups.rows, ["node"], "left"), groups.count)
@@ -61,61 +67,87 @@ def embedding_groups(embeddings: DataFrame, hashing: LatticeHash, tile_rows: int
     )
 
 
-def _postings(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """One narrow row for each cell that a node visits."""
+def _links(nodes: DataFrame, hashing: LatticeHash, tile_rows: int, max_balls: int) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected to, and a part of its number of ``links``."""
+
+    def compared(placed: DataFrame) -> DataFrame:
+        tiles = _tiles(placed, hashing, tile_rows)
+        return tiles.mapInArrow(partial(_link_tiles, hashing), "node long, root long, links long")
+
+    balls = find_balls(nodes, hashing, tile_rows, max_balls)
+    if not balls.centres:
+        return compared(nodes.withColumn("ball", F.lit(NO_BALL)))
+    placed = store(nodes.withColumn("ball", balls.number(F.col("embedding")))).rows
+    return compared(placed).unionByName(links_inside_balls(placed))
 
-    def codes(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        cells = np.empty((len(vectors), hashing.tables * hashing.cells_per_table), np.int64)
-        for length in np.unique(lengths):
-            units = _unit_rows(vectors.filter(lengths == length))
-            cells[lengths == length] = np.hstack([hashing.cells(units, table) for table in range(hashing.tables)])
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int64()))
 
-    hashed = nodes.select("node", "label", F.arrow_udf(codes, "array<long>")("embedding").alias("codes"))
+def _postings(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """One narrow row for each cell that a node visits."""
+    hashed = nodes.select("node", "label", "ball", cell_codes(F.col("embedding"), hashing).alias("codes"))
     table = quotient(F.col("pos"), hashing.cells_per_table)
-    return hashed.select("node", "label", F.posexplode_outer("codes")).select(
+    return hashed.select("node", "label", "ball", F.posexplode_outer("codes")).select(
         "node",
+        "ball",
         F.xxhash64("label", table, "col").alias("cell"),
         table.alias("table"),
         (F.col("pos") % hashing.cells_per_table == 0).alias("home"),
     )
 
 
+def _grids(postings: DataFrame, tile_rows: int) -> DataFrame:
+    """Each cell that has pairs to compare, with its commonest ball as ``core`` and the size of its grid of tiles.
+
+    The other visitors and residents fill ``height`` rows and ``width`` columns. Those of the core follow
+    in ``core_height`` rows and ``core_width`` columns, and the corner where these cross is left out.
+    """
+    visitors, residents = F.col("visitors"), F.col("residents")
+    counts = F.count("*").alias("visitors"), F.count_if("home").alias("residents")
+    shared = postings.groupBy("cell").agg(*counts).where((visitors > 1) & (residents > 0))
+    by_ball = postings.where(F.col("ball") != NO_BALL).groupBy("cell", "ball").agg(*counts)
+    cores = by_ball.groupBy("cell").agg(F.max(F.struct(visitors, residents, "ball")).alias("core"))
+
+    core_visitors, core_residents = F.zeroifnull("core.visitors"), F.zeroifnull("core.residents")
+    mixed = shared.join(cores, "cell", "left").where(visitors > core_visitors)
+    return mixed.select(
+        "cell",
+        F.col("core.ball").alias("core"),
+        F.ceil((visitors - core_visitors) / tile_rows).alias("height"),
+        F.ceil((residents - core_residents) / tile_rows).alias("width"),
+        F.ceil(core_visitors / tile_rows).alias("core_height"),
+        F.ceil(core_residents / tile_rows).alias("core_width"),
+    )
+
+
 def _tiles(nodes: DataFrame, hashing: LatticeHash, tile_rows: int) -> DataFrame:
     """One row for each tile of the grid of a shared cell's visitors by its residents, with their vectors."""
     postings = store(_postings(nodes, hashing)).rows
-    sizes = postings.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if("home").alias("residents"))
-    grids = sizes.where((F.col("visitors") > 1) & (F.col("residents") > 0)).select(
-        "cell",
-        F.ceil(F.col("visitors") / tile_rows).alias("height"),
-        F.ceil(F.col("residents") / tile_rows).alias("width"),
-    )
-    seated = store(grids).attach_to(postings, ["cell"]).join(nodes, "node")
-
-    height, width, tile = F.col("height"), F.col("width"), F.col("tile")
-    row, column = F.pmod("digest", height), F.pmod("second_digest", width)
-    along_row = F.sequence(row * width, (row + 1) * width - 1)
-    down_column = F.sequence(column, height * width - 1, width)
-    places = F.when(F.col("home"), F.array_union(along_row, down_column)).otherwise(along_row)
-    visits, resides = quotient(tile, width) == row, F.col("home") & (tile % width == column)
-    member = F.struct("node", "digest", "copies", "embedding", visits.alias("visits"), resides.alias("resides"))
+    seated = store(_grids(postings, tile_rows)).attach_to(postings.drop("ball"), ["cell"]).join(nodes, "node")
+
+    home, tile, in_core = F.col("home"), F.col("tile"), F.col("ball").eqNullSafe(F.col("core"))
+    full_width = F.col("width") + F.col("core_width")
+
+    def line(digest: str, side: str) -> Column:
+        own_lines = F.when(in_core, F.col(f"core_{side}")).otherwise(F.col(side))
+        return F.when(in_core, F.col(side)).otherwise(0) + F.pmod(digest, F.greatest(own_lines, F.lit(1)))
+
+    def along(first: Column, step: Column, side: str, wanted: Column) -> Column:
+        tiles = F.col(side) + F.when(in_core, 0).otherwise(F.col(f"core_{side}"))
+        return F.when(wanted & (tiles > 0), F.sequence(first, first + (tiles - 1) * step, step)).otherwise(F.array())
+
+    row, column = line("digest", "height"), line("second_digest", "width")
+    along_row = along(row * full_width, F.lit(1), "width", F.lit(True))
+    down_column = along(column, full_width, "height", home)
+    visits = (quotient(tile, full_width) == row).alias("visits")
+    resides = (home & (tile % full_width == column)).alias("resides")
+    member = F.struct("node", "digest", "copies", "ball", "embedding", visits, resides)
     return (
-        seated.withColumn("tile", F.explode(places))
+        seated.withColumn("tile", F.explode(F.array_union(along_row, down_column)))
         .groupBy("cell", "tile", "table", "label", F.size("embedding").alias("length"))
         .agg(F.collect_list(member).alias("members"))
         .select("table", "length", "members")
     )
 
 
-def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as rows of norm 1. Scaling by the largest value first avoids overflow."""
-    matrix = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix
-
-
 def _link_tiles(hashing: LatticeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Work through tiles in portions that hold vectors of one length and a bounded number of pairs."""
     for batch in batches:
@@ -129,10 +161,9 @@ def _link_tiles(hashing: LatticeHash, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _link_portion(hashing: LatticeHash, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     members, bounds = tiles["members"].flatten(), tiles["members"].offsets.to_numpy()
-    node, digest, copies, visits, resides = (
-        members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "digest", "copies", "visits", "resides")
-    )
-    units = _unit_rows(members.field("embedding"))
+    fields = map(members.field, ("node", "digest", "copies", "ball", "visits", "resides"))
+    node, digest, copies, ball, visits, resides = (field.to_numpy(zero_copy_only=False) for field in fields)
+    units = unit_rows(members.field("embedding"))
 
     # Of any pair, the node with the lower digest is the visitor, so a table finds the pair at most once.
     pairs = []
@@ -141,7 +172,8 @@ def _link_portion(hashing: LatticeHash, tiles: pa.RecordBatch) -> Iterator[pa.Re
         close = units[visitors] @ units[residents].T >= hashing.threshold
         left, right = np.nonzero(close & (digest[visitors, None] < digest[residents]))
         if len(left):
-            pairs.append(np.stack([visitors[left], residents[right]]))
+            found = np.stack([visitors[left], residents[right]])
+            pairs.append(found[:, (ball[found[0]] != ball[found[1]]) | (ball[found[0]] == NO_BALL)])
     if not pairs:
         return
 

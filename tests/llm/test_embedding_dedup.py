@@ -5,8 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from teamscore.llm.balls import NO_BALL, find_balls
 from teamscore.llm.embedding_dedup import embedding_groups
 from teamscore.llm.lattice import LatticeHash, nearest_point, nearest_root
+from teamscore.session import share_package
 from tests.llm.support import frame, smallest_connected, tally, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -67,6 +69,34 @@ def test_crowded_cells_give_the_counts_and_groups_of_comparing_all_pairs(spark,
     assert tally(embedding_groups(rows, HASHING, tile_rows=16)) == expected
 
 
+@pytest.mark.parametrize("max_balls", [0, 8])
+def test_balls_give_the_links_of_all_pairs_inside_between_and_around_them(spark, max_balls):
+    chance = np.random.default_rng(3)
+    centre = units(chance.normal(size=(1, 32)))
+    centres = np.vstack([centre, at_cosine(centre, 0.97, chance), units(chance.normal(size=(1, 32)))])
+    tight = at_cosine(centres.repeat(100, axis=0), 0.9995, chance)
+    vectors = np.vstack([tight, tight[:5], at_cosine(centre.repeat(8, axis=0), 0.98, chance)])
+    labels = np.where(np.arange(len(vectors)) % 17 == 5, 1, 0)
+
+    linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
+    roots = smallest_connected(len(vectors), zip(*np.nonzero(linked)))
+    expected = Counter(zip(range(len(vectors)), (linked.sum(axis=1) - 1).tolist(), roots))
+    rows = frame(spark, list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())), SCHEMA)
+    thorough = LatticeHash.for_recall(0.93, recall=0.9999)
+    assert tally(embedding_groups(rows, thorough, tile_rows=24, max_balls=max_balls)) == expected
+
+
+def test_a_group_that_spills_over_many_cells_gets_one_ball(spark):
+    share_package(spark)
+    chance = np.random.default_rng(4)
+    centre = units(chance.normal(size=(1, 64)))
+    near, far = (at_cosine(centre.repeat(2000, axis=0), cosine, chance) for cosine in (0.99, 0.97))
+    rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(near.tolist())], SCHEMA)
+    balls = find_balls(rows, HASHING, crowded_from=10, max_balls=100)
+    assert len(balls.centres[64]) == 1
+    assert set(balls.first_holding(near)) == {0} and set(balls.first_holding(far)) == {NO_BALL}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
