@@ -48,15 +48,24 @@ class Mix:
         """The mixed corpus: ``slot``, ``offset``, ``epoch``, ``doc_id``, ``source`` and ``text`` of every piece.
 
         ``docs`` are the rows that the mix was planned for. Read the result in order of slot and offset.
-        Each text is shuffled once, however often it is used, and words keep the blanks that follow them.
+        Words keep the blanks that follow them. Each text is shuffled once, however often it is used.
+        Only that of a row with very many repeats travels again, so that several tasks share its pieces.
         """
-        piece = F.struct("slot", "offset", "epoch", "first_word", "words")
-        portions = self.pieces.groupBy("document", quotient(F.col("copy"), _COPIES_AT_ONCE))
-        texts = docs.select(_document().alias("document"), "source", "text").distinct()
+        # With exactly the pieces' key, the join needs no shuffle beyond the one that drops repeated rows.
+        document = _document().cast(self.pieces.schema["document"].dataType).alias("document")
+        texts = docs.select(document, "source", "text").dropDuplicates(["document"])
+        pieces = F.collect_list(F.struct("slot", "offset", "epoch", "first_word", "words")).alias("pieces")
+        surplus, portion = F.col("copy") >= _COPIES_AT_ONCE, quotient(F.col("copy"), _COPIES_AT_ONCE).alias("portion")
+
+        used = texts.join(self.pieces.where(~surplus).groupBy("document").agg(pieces), "document")
+        if not self.documents.where(surplus).isEmpty():
+            spread = texts.join(self.documents.where(surplus).select("document", portion).distinct(), "document")
+            portions = self.pieces.where(surplus).groupBy("document", portion).agg(pieces)
+            used = used.unionByName(spread.join(portions.hint("merge"), ["document", "portion"]).drop("portion"))
+
         words = F.regexp_extract_all("text", F.lit(_WORD + _BLANKS), 0)
         return (
-            texts.join(portions.agg(F.collect_list(piece).alias("pieces")), "document")
-            .select("document.doc_id", "source", words.alias("all_words"), "pieces")
+            used.select("document.doc_id", "source", words.alias("all_words"), "pieces")
             .select("doc_id", "source", "all_words", F.inline("pieces"))
             .withColumn("text", F.array_join(F.slice("all_words", F.col("first_word") + 1, F.col("words")), ""))
             .select("slot", "offset", "epoch", "doc_id", "source", "text")

@@ -1,10 +1,11 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from teamscore.llm.mixing import cyclic_weights, golden_stride, plan_mix
-from tests.llm.support import documents, frame, odd_texts, prose, tally, with_clashing_columns
+from tests.llm.support import documents, frame, odd_texts, plan_of, prose, tally, with_clashing_columns
 
 WEIGHTS = "source string, weight double"
 
@@ -68,6 +69,19 @@ def test_odd_rows_and_weights(spark):
     assert sum(len(row.text.encode().split()) for row in excerpts) == 2 * sum(sizes)
 
 
+def test_texts_are_shuffled_once(docs, mix, tiny_tasks):
+    # One shuffle for the texts, and one for their pieces.
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?document", plan_of(mix.excerpts(docs)))) == 2
+
+
+def test_every_repeat_of_a_very_common_row_reaches_the_mix(spark):
+    docs = documents(spark, [(1, "ka ki ku", None, "hot")] * 25_000 + [(2, "ta to", None, "hot")])
+    excerpts = plan_mix(docs, cyclic_weights(docs, (1,))).excerpts(docs).collect()
+    words = Counter(word for piece in excerpts for word in piece.text.split())
+    assert words == {"ka": 25_000, "ki": 25_000, "ku": 25_000, "ta": 1, "to": 1}
+    assert len({(piece.slot, piece.offset) for piece in excerpts}) == len(excerpts)
+
+
 @pytest.mark.parametrize("slots", [0, 1, 2, 30030, 2**40])
 def test_the_stride_visits_every_slot(slots):
     assert math.gcd(golden_stride(slots), slots) == 1
