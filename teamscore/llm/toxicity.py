@@ -36,6 +36,9 @@ LONGEST_TERM = 40
 # The lengths at which a word's beginning is tried as a stem, and the toxic forms that it needs for each clean one.
 STEM_LETTERS, STEM_PURITY = range(4, 9), 5
 
+# A sketch of this size lists a word's first few thousand contexts, and estimates more to within about 1%.
+_SKETCH_BITS = 16
+
 Witnesses = tuple[float, float]
 
 
@@ -70,8 +73,8 @@ def train_toxicity_model(
 
     ``regression_rows`` of them fit the regression, and the other two limits bound the lexicon that is
     broadcast. ``known_terms``, in lower case, are abusive whatever the labels say; one that ends in ``*``
-    is a stem. Null ids and labels teach nothing, and of conflicting labels toxic wins. Without labels of
-    both kinds, only the known terms count.
+    is a stem. Null ids and labels teach nothing, equal texts count once, and of conflicting labels toxic
+    wins. Without labels of both kinds, only the known terms count.
     """
     labelled = _labelled_texts(docs, labels, sample_rows)
     evidence = _gather_evidence(labelled, known_terms, max_terms, max_ordinary_words)
@@ -125,33 +128,39 @@ def _log_odds(toxic: float | Column, clean: float | Column, toxic_likelihood: fl
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
-    """The sampled texts with ``toxic`` and a ``rank``, of which about n lie below any n."""
+    """The distinct sampled texts with ``toxic`` and a ``rank``, of which at most about n lie below any n."""
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     verdicts = store(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     drawn = verdicts.rows.withColumn("rank", lot("doc_id") * verdicts.count).where(F.col("rank") < sample_rows)
-    return store(drawn.orderBy("rank").limit(sample_rows)).attach_to(docs.select("doc_id", "text"), ["doc_id"])
+    texts = store(drawn.orderBy("rank").limit(sample_rows)).attach_to(docs.select("doc_id", "text"), ["doc_id"])
+    return materialize(texts.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("rank").alias("rank")))
 
 
 def _count_witnesses(labelled: DataFrame) -> DataFrame:
     """Each ``word`` with its ``toxic`` and ``clean`` witnesses.
 
     Copies and shared passages must not vouch for a word many times, so the witnesses are the fewer of
-    its distinct documents and its distinct pairs of neighbours. Both are estimated by linear counting
-    in 64 bits, which combines before the shuffle. A word that fills those counts every occurrence.
+    its texts, which are distinct, and its distinct pairs of neighbours. The pairs are counted by HyperLogLog,
+    which combines before the shuffle and never fills up.
     """
-    words = F.col("words")
+    words, context = F.col("words"), F.col("context")
 
     def in_context(word: Column, index: Column) -> Column:
-        return F.struct(word.alias("word"), F.hash(F.get(words, index - 1), F.get(words, index + 1)).alias("context"))
+        neighbours = F.xxhash64(F.get(words, index - 1), F.get(words, index + 1))
+        return F.struct(word.alias("word"), neighbours.alias("context"))
+
+    # One more row, without a context, stands for the text that holds the word.
+    def in_text(word: Column) -> Column:
+        return F.struct(word.alias("word"), F.lit(None).cast("long").alias("context"))
 
     def witnesses(toxic: int) -> Column:
-        own, hashes = F.col("toxic") == toxic, (F.col("context"), F.hash("doc_id"))
-        masks = (F.call_function("shiftleft", own.cast("long"), F.pmod(value, F.lit(64))) for value in hashes)
-        filled = F.least(*(F.bit_count(F.bit_or(mask)) for mask in masks))
-        return F.least(F.count_if(own), F.round(-64 * F.log(1 - filled / 64)))
+        own = F.col("toxic") == toxic
+        contexts = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(own, context), _SKETCH_BITS))
+        return F.least(F.count_if(own & context.isNull()), contexts).cast("double")
 
-    split = labelled.select("doc_id", "toxic", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
-    occurrences = split.select("doc_id", "toxic", F.inline(F.transform(words, in_context)))
+    split = labelled.select("toxic", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words"))
+    sightings = F.concat(F.transform(words, in_context), F.transform(F.array_distinct(words), in_text))
+    occurrences = split.select("toxic", F.inline(sightings))
     counted = occurrences.groupBy("word").agg(witnesses(1).alias("toxic"), witnesses(0).alias("clean"))
     plausible = counted.where((F.length("word") <= LONGEST_TERM) & F.col("word").rlike(r"\p{L}"))
     return plausible.withColumn("word", F.translate("word", DISGUISES, DISGUISED_LETTERS))
@@ -178,13 +187,16 @@ def _gather_evidence(
     toxic, clean, sums = F.col("toxic"), F.col("clean"), (F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     rare = toxic + clean < 64
     vocabulary, totals = materialize_measuring(
-        _count_witnesses(labelled), toxic=F.sum(F.when(rare, toxic)), clean=F.sum(F.when(rare, clean))
+        _count_witnesses(labelled),
+        toxic=F.sum(F.when(rare, toxic)),
+        clean=F.sum(F.when(rare, clean)),
+        any_clean=F.max(clean) > 0,
     )
     toxic_share = ((totals["toxic"] or 0) + 1) / ((totals["toxic"] or 0) + (totals["clean"] or 0) + 2)
     likelihood = (1 - CLEAN_LIKELIHOOD * (1 - toxic_share)) / toxic_share
 
     log_odds = _log_odds(toxic, clean, likelihood)
-    likely = (toxic >= 2) & (log_odds >= math.log(LEAST_TERM_WEIGHT)) & F.lit(bool(totals["clean"]))
+    likely = (toxic >= 2) & (log_odds >= math.log(LEAST_TERM_WEIGHT)) & F.lit(bool(totals["any_clean"]))
     candidates = vocabulary.unionByName(_stems(vocabulary)).where(likely)
     terms = candidates.groupBy("word").agg(*sums).orderBy(log_odds.desc(), "word").take(max_terms)
     exact = _Evidence(likelihood, frozenset(known_terms), {(row.word, 0): (row.toxic, row.clean) for row in terms})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from teamscore.llm import fuzzy_lexicon
 from teamscore.llm.abuse_scanner import ADDRESSED, QUOTED, REPORTED, context_score
 from teamscore.llm.fuzzy_lexicon import FuzzyLexicon
-from teamscore.llm.toxicity import train_toxicity_model
+from teamscore.llm.toxicity import _count_witnesses, train_toxicity_model
 from tests.llm.support import documents, frame, odd_texts, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -96,6 +96,25 @@ def test_the_lexicon_is_learned_and_copies_vouch_only_once(model):
     assert "blockheat" in model.scanner.ordinary
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["equal", "numbered"])
+def test_thousands_of_copies_do_not_turn_ordinary_words_into_terms(spark, ending):
+    chance, ordinary = random.Random(0), sorted(set(prose(80, "ordinary").split()))
+    texts = [chance.choices(ordinary, k=10) + chance.choices(INSULTS, k=2 * (n % 8 == 0)) for n in range(4000)]
+    copied = " ".join([*ordinary[:10] * 3, "dimwit"])
+    texts = [*map(" ".join, texts), *(copied + ending.format(number) for number in range(2000))]
+    labels = frame(spark, [(number, int(number % 8 == 0 or number >= 4000)) for number in range(6000)], LABELS)
+    learned = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert set(learned.scanner.weights) == set(INSULTS)
+    assert [score >= 0.5 for score in scores(spark, learned, [" ".join(ordinary), texts[0]])] == [False, True]
+
+
+def test_witnesses_are_the_fewer_of_texts_and_contexts_however_many(spark):
+    rows = [(f"a{n} often b{n} often c{n % 500} shared end", 1) for n in range(1000)] + [("often shared often", 0)]
+    counted = _count_witnesses(frame(spark, rows, "text string, toxic int").withColumn("doc_id", F.hash("text")))
+    found = counted.where(F.col("word").isin("often", "shared")).collect()
+    assert sorted(found) == [("often", 1000, 1), ("shared", 500, 1)]
+
+
 def test_abuse_is_caught_however_it_is_spelled(spark, model):
     texts = ["You DIMWIT, you buffoon!!!", "you dimwitt, you bufofon", "d1mw!t and numb$kull"]
     texts += ["blokhed numbskul nitwlt", prose(3000, 1) + " you dimwit, you nitwit, you buffoon" * 5]
