@@ -36,8 +36,8 @@ _EDGES = string.punctuation + QUOTATION_MARKS
 
 
 def allowed_edits(term: str) -> int:
-    """Stems and short terms lie close to too many innocent words to allow any edit."""
-    return 0 if term.endswith(ANY_ENDING) else (len(term) >= 5) + (len(term) >= 9)
+    """One edit, and two for a long term. A stem has none, as it already stands for words that were never seen."""
+    return 0 if term.endswith(ANY_ENDING) else 1 + (len(term) >= 9)
 
 
 @dataclass(frozen=True, eq=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 # A term that ends in this mark is a stem: it also stands for itself with any ending.
 ANY_ENDING = "*"
@@ -17,8 +18,8 @@ _Position = tuple[int, str, int]
 class FuzzyLexicon:
     """Finds the terms that lie within their own number of edits of a word.
 
-    An edit inserts, deletes or replaces a letter, or swaps two neighbours. The first letter must be
-    right. A state of the automaton is the set of trie nodes that the letters so far can reach, each
+    An edit inserts, deletes or replaces a letter, or swaps two neighbours, at any place in the
+    word. A state of the automaton is the set of trie nodes that the letters so far can reach, each
     with its fewest edits. States and transitions are built when first needed and then reused, so most
     words cost a few dictionary lookups, however many terms there are.
     """
@@ -30,6 +31,7 @@ class FuzzyLexicon:
         self._endings: set[int] = set()
         for term, edits in allowed_edits.items():
             node = _ROOT
+            self._budget[node] = max(self._budget[node], edits)
             for letter in term:
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
@@ -58,7 +60,9 @@ class FuzzyLexicon:
 
     def _forget_states(self) -> None:
         self._states: dict[tuple[_Position, ...], _State] = {}
-        self._start = self._state(((_ROOT, "", 0),))
+        reached: dict[tuple[int, str], int] = {}
+        self._reach(reached, _ROOT, 0)
+        self._start = self._state(_positions(reached))
 
     def _state(self, positions: tuple[_Position, ...]) -> _State:
         if positions not in self._states:
@@ -67,18 +71,19 @@ class FuzzyLexicon:
             self._states[positions] = _State(positions, matches)
         return self._states[positions]
 
+    def _reach(self, reached: dict[tuple[int, str], int], node: int, edits: int, owed: str = "") -> None:
+        """Add a node to ``reached``, and those that follow from it without another letter of the word."""
+        if edits < reached.get((node, owed), self._budget[node] + 1):
+            reached[node, owed] = edits
+            if not owed and (ending := self._children[node].get(ANY_ENDING)) in self._endings:
+                self._reach(reached, ending, edits)
+            if not owed and edits < self._budget[node]:
+                for skipped in self._children[node].values():
+                    self._reach(reached, skipped, edits + 1)
+
     def _step(self, positions: tuple[_Position, ...], letter: str) -> tuple[_Position, ...]:
         reached: dict[tuple[int, str], int] = {}
-
-        def reach(node: int, edits: int, owed: str = "") -> None:
-            if edits < reached.get((node, owed), self._budget[node] + 1):
-                reached[node, owed] = edits
-                if not owed and (ending := self._children[node].get(ANY_ENDING)) in self._endings:
-                    reach(ending, edits)
-                if not owed and edits < self._budget[node]:
-                    for skipped in self._children[node].values():
-                        reach(skipped, edits + 1)
-
+        reach = partial(self._reach, reached)
         for node, owed, edits in positions:
             if owed:
                 if owed == letter:
@@ -94,7 +99,11 @@ class FuzzyLexicon:
                     reach(child, edits + 1)
                     if letter in self._children[child]:
                         reach(self._children[child][letter], edits + 1, owed=expected)
-        return tuple(sorted((node, owed, edits) for (node, owed), edits in reached.items()))
+        return _positions(reached)
+
+
+def _positions(reached: Mapping[tuple[int, str], int]) -> tuple[_Position, ...]:
+    return tuple(sorted((node, owed, edits) for (node, owed), edits in reached.items()))
 
 
 class _State:

@@ -112,7 +112,7 @@ class _Evidence:
 
         def misspelled(term: str, edits: int) -> float:
             toxic, clean = counts(term, edits, without)
-            return weight(term, (0, 0)) * (toxic + PRIOR_TRUST[edits]) / (toxic + clean + 1)
+            return weight(term, (0, 0)) * (toxic + PRIOR_TRUST[edits]) / (toxic + clean + 1 + _look_alikes(term))
 
         terms = sorted(self.known_terms | {term for term, _ in self.witnesses})
         weights = {
@@ -122,6 +122,11 @@ class _Evidence:
         return AbuseScanner(weights, self.ordinary)
 
 
+def _look_alikes(term: str) -> int:
+    """The clean witnesses presumed near a term before any label is seen: a short one lies close to innocent words."""
+    return max(5 - len(term), 0) ** 3
+
+
 def _log_odds(toxic: float | Column, clean: float | Column, toxic_likelihood: float) -> float | Column:
     """The log odds that a word with these witnesses is abusive."""
     return toxic * math.log(toxic_likelihood) + clean * math.log(CLEAN_LIKELIHOOD) + math.log(PRIOR_ODDS)

@@ -35,7 +35,7 @@ short_words = st.text("abc", min_size=1, max_size=6)
 def test_the_automaton_agrees_with_the_edit_distance(allowed, words):
     lexicon = FuzzyLexicon(allowed)
     for word in words:
-        distances = {term: edit_distance(term[1:], word[1:]) for term in allowed if term[0] == word[0]}
+        distances = {term: edit_distance(term, word) for term in allowed}
         near = {term: edits for term, edits in distances.items() if edits <= allowed[term]}
         assert dict(lexicon.matches(word)) == near
 
@@ -142,6 +142,18 @@ def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
     assert [score >= 0.5 for score in found] == [True, False, False]
 
 
+def test_first_letters_and_short_terms_may_be_misspelled(spark):
+    texts = [f"{prose(10, number)} scam {prose(10, -number)}" for number in range(5)]
+    labels = frame(spark, [(number, 0) for number in range(5)], LABELS)
+    terms = ["idiot", "stupid", "moron", "scum"]
+    learned = train_toxicity_model(documents(spark, enumerate(texts)), labels, known_terms=terms)
+    # The misspellings are made up for the test.
+    misspelled = ["ldiot", "ztupid", "omron", "$tupid", "xmoron", "sc*m", "scuum"]
+    found = learned.scanner.findings(" ".join([*misspelled, "scam"]).encode())
+    assert [token for _, token, _ in found] == misspelled
+    assert [score >= 0.5 for score in scores(spark, learned, ["you ldiot", "you sum it up"])] == [True, False]
+
+
 def test_known_terms_work_without_any_label(spark):
     seeded = train_toxicity_model(documents(spark, []), frame(spark, [], LABELS), known_terms=["dimwit"])
     assert [score >= 0.5 for score in scores(spark, seeded, ["you dimwitt", "you there", None])] == [True, False, False]
