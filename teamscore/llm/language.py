@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from teamscore.llm.calibration import fit_temperature, softmax
@@ -26,6 +26,8 @@ _CHARACTERS_AT_ONCE = 8192
 _RUNS, _RUN_SUBWORDS = 8, 64
 
 Example = tuple[int, np.ndarray]
+# The lot of a row's text, and its language.
+RowKey = tuple[float, str]
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,15 +60,20 @@ class LanguageModel:
         letterless = not any(map(str.isalpha, text))
         if letterless or not self.languages:
             return UNDETERMINED, 0.0, letterless
+        hidden, familiarity = self._embed(encoded)
+        chances = softmax(hidden @ self.output)
+        score = float(chances.max())
+        rejected = score < self.min_score or familiarity < self.min_familiarity
+        return self.languages[chances.argmax()], score, bool(rejected)
+
+    def _embed(self, encoded: bytes) -> tuple[np.ndarray, float]:
+        """The mean embedding and the familiarity of all subwords of a text that has some."""
         total, count, familiar = np.zeros(DIMENSIONS), 0, 0
-        for buckets in subword_buckets(text):
+        for buckets in subword_buckets(encoded.decode(errors="replace")):
             total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
             familiar += np.count_nonzero(self.seen.take(buckets))
             count += len(buckets)
-        chances = softmax(total / count @ self.output)
-        score = float(chances.max())
-        rejected = score < self.min_score or familiar / count < self.min_familiarity
-        return self.languages[chances.argmax()], score, bool(rejected)
+        return total / count, familiar / count
 
 
 def train_language_model(
@@ -81,14 +88,13 @@ def train_language_model(
 
     The sample is repeatable and shared equally by the ``max_languages`` commonest labels. A row gives
     up to 512 subwords from all over its text; one without a label or a letter teaches nothing. A fifth of
-    each language's rows is set aside to calibrate the scores, and the thresholds such that about
-    ``false_rejections`` of right predictions are rejected.
+    each language's rows is set aside, and their whole texts calibrate the scores, and the thresholds such
+    that about ``false_rejections`` of right predictions are rejected.
     """
-    languages, examples = _sample(labelled.select("text", "lang").dropna(), sample_rows, max_languages)
-    fitting = [example for own in examples for index, example in enumerate(own) if index % 5 != 4]
-    model = _descend(languages, fitting, steps if fitting else 0, np.random.default_rng(seed))
-    set_aside = [example for own in examples for example in own[4::5]]
-    return _calibrate(model, set_aside, false_rejections) if set_aside else model
+    labelled = labelled.select("text", "lang").dropna().withColumn("lot", lot("text"))
+    languages, examples, set_aside = _sample(labelled, sample_rows, max_languages)
+    model = _descend(languages, examples, steps if examples else 0, np.random.default_rng(seed))
+    return _calibrate(model, labelled, set_aside, false_rejections) if set_aside else model
 
 
 def subword_buckets(text: str) -> Iterator[np.ndarray]:
@@ -130,19 +136,25 @@ def _example(encoded: bytes) -> bytes:
     return _thin_out(np.concatenate(slices)).astype("<i4").tobytes()
 
 
-def _sample(labelled: DataFrame, rows: int, max_languages: int) -> tuple[tuple[str, ...], list[list[Example]]]:
-    """The languages that have examples, and the examples of each. Only their buckets leave the executors."""
+def _sample(labelled: DataFrame, rows: int, max_languages: int) -> tuple[tuple[str, ...], list[Example], list[RowKey]]:
+    """The languages that have examples, the examples to fit and the rows set aside. No text leaves the executors."""
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     shares = constant({language: rows / len(sizes) / size for language, size in sizes}, "map<string, double>")
-    drawn = labelled.withColumn("lot", lot("text")).where(F.col("lot") < F.try_element_at(shares, F.col("lang")))
+    drawn = labelled.where(F.col("lot") < F.try_element_at(shares, F.col("lang")))
     hashed = drawn.select("lot", "lang", map_text(_example, F.col("text"), "binary").alias("buckets"))
 
-    found: dict[str, list[np.ndarray]] = {}
-    for _, language, buckets in hashed.distinct().orderBy("lot", "lang").take(rows):
-        if buckets:
-            found.setdefault(language, []).append(np.frombuffer(buckets, "<i4"))
+    found: dict[str, list[Row]] = {}
+    for row in hashed.distinct().orderBy("lot", "lang").take(rows):
+        if row.buckets:
+            found.setdefault(row.lang, []).append(row)
     languages = tuple(sorted(found))
-    return languages, [[(label, buckets) for buckets in found[language]] for label, language in enumerate(languages)]
+    examples = [
+        (label, np.frombuffer(row.buckets, "<i4"))
+        for label, language in enumerate(languages)
+        for index, row in enumerate(found[language])
+        if index % 5 != 4
+    ]
+    return languages, examples, [(row.lot, language) for language in languages for row in found[language][4::5]]
 
 
 def _descend(
@@ -170,18 +182,32 @@ def _descend(
     return LanguageModel(languages, embeddings, output, seen)
 
 
-def _calibrate(model: LanguageModel, examples: list[Example], false_rejections: float) -> LanguageModel:
-    labels = np.array([label for label, _ in examples])
-    logits = np.array([model.embeddings[buckets].mean(axis=0) for _, buckets in examples]) @ model.output
+def _calibrate(
+    model: LanguageModel, labelled: DataFrame, set_aside: list[RowKey], false_rejections: float
+) -> LanguageModel:
+    """Fit the temperature and the thresholds to whole texts, which the executors read as they do to predict."""
+    lots = constant([number for number, _ in set_aside], "array<double>")
+    measures = map_text(model._embed, F.col("text"), "hidden array<double>, familiarity double")
+    measured = labelled.where(F.array_contains(lots, F.col("lot"))).select("lot", measures.alias("measures"))
+    by_lot = dict(measured.dropDuplicates(["lot"]).collect())
+
+    labels = np.array([model.languages.index(language) for _, language in set_aside])
+    logits = np.array([by_lot[number].hidden for number, _ in set_aside]) @ model.output
     temperature = fit_temperature(logits, labels)
-
-    # A conformal quantile: with too few examples to vouch for a threshold, only the floor applies.
-    scores = np.sort(softmax(logits / temperature).max(axis=1)[logits.argmax(axis=1) == labels])
-    vouched = scores[: int(false_rejections * (len(scores) + 1))]
-    familiarity = np.quantile([model.seen[buckets].mean() for _, buckets in examples], false_rejections)
+    scores = softmax(logits / temperature).max(axis=1)[logits.argmax(axis=1) == labels]
+    familiarity = np.quantile([by_lot[number].familiarity for number, _ in set_aside], false_rejections)
     return replace(
         model,
         output=model.output / temperature,
-        min_score=min(float(vouched.max(initial=model.min_score)), 0.9),
+        min_score=_score_threshold(scores, false_rejections, model.min_score),
         min_familiarity=float(familiarity + model.seen.mean()) / 2,
     )
+
+
+def _score_threshold(scores: np.ndarray, false_rejections: float, floor: float) -> float:
+    """A conformal quantile: a new right prediction scores below the k-th lowest of n with chance k / (n + 1).
+
+    It is interpolated between ranks, with ``floor`` at rank 0, so it does not jump at any number of scores.
+    """
+    ranked = [floor, *np.sort(scores).clip(floor, 0.9)]
+    return float(np.interp(false_rejections * len(ranked), np.arange(len(ranked)), ranked))

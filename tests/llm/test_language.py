@@ -49,6 +49,23 @@ def test_without_labels_everything_is_undetermined(spark):
     assert predictions(spark, untrained, []) == []
 
 
+def test_the_threshold_does_not_jump_with_the_number_of_rows(spark):
+    def threshold(size):
+        rows = [(seed, prose(20, seed, name), name) for name in ("ka", "br") for seed in range(size)]
+        return train_language_model(documents(spark, rows), steps=1000).min_score
+
+    # 998 and 1,000 rows are set aside: just under and just over one expected false rejection.
+    assert threshold(2495) == pytest.approx(threshold(2500), abs=0.005)
+
+
+def test_calibration_reads_whole_texts(spark):
+    unshared = [" ".join(chr(0x4E00 + 2000 * seed + number) for number in range(2000)) for seed in range(5)]
+    texts = [f"{prose(3000, seed, 'br')} {ending}" for seed, ending in enumerate(unshared)]
+    learned = train_language_model(documents(spark, [(0, text, "br") for text in texts]), steps=100)
+    whole = [learned.seen[np.concatenate(list(subword_buckets(text)))].mean() for text in texts]
+    assert pytest.approx(2 * learned.min_familiarity - learned.seen.mean()) in whole
+
+
 def test_slices_lose_no_subword(monkeypatch):
     text = prose(50, 0, "br") + ", 7 X"
     [whole] = subword_buckets(text)
