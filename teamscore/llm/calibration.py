@@ -13,16 +13,16 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
+def fit_temperature(logits: np.ndarray, labels: np.ndarray, smoothing: float = 1) -> float:
     """The divisor of the logits under which held-out labels are likeliest; 1 without any.
 
-    The labels are smoothed by one made-up count per class, as in Platt scaling. Otherwise a
-    held-out set without errors would push every probability to 0 or 1.
+    The labels are smoothed by ``smoothing`` made-up counts per class, as in Platt scaling. Otherwise
+    a held-out set without errors would push every probability to 0 or 1.
     """
     examples, classes = logits.shape
     if not examples:
         return 1.0
-    targets = (np.eye(classes)[labels] * examples + 1) / (examples + classes)
+    targets = (np.eye(classes)[labels] * examples + smoothing) / (examples + classes * smoothing)
 
     def loss(temperature: float) -> float:
         return -(targets * np.log(softmax(logits.astype(float) / temperature) + 1e-300)).sum()

@@ -25,6 +25,9 @@ _CHARACTERS_AT_ONCE = 8192
 # A training example is this many runs of consecutive subwords, spread evenly over the whole text.
 _RUNS, _RUN_SUBWORDS = 8, 64
 
+# Spread over more languages than this, the same steps would leave each of them half learned.
+_LANGUAGES_SHARING_STEPS = 100
+
 Example = tuple[int, np.ndarray]
 # The lot of a row's text, and its language.
 RowKey = tuple[float, str]
@@ -79,20 +82,21 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame,
     sample_rows: int = 10_000,
-    max_languages: int = 256,
     steps: int = 24_000,
     false_rejections: float = 0.001,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of at most ``sample_rows`` rows, in ``steps`` gradient steps.
 
-    The sample is repeatable and shared equally by the ``max_languages`` commonest labels. A row gives
-    up to 512 subwords from all over its text; one without a label or a letter teaches nothing. A fifth of
-    each language's rows is set aside, and their whole texts calibrate the scores, and the thresholds such
-    that about ``false_rejections`` of right predictions are rejected.
+    The sample is repeatable and shared equally by all labels. Each gets at least one row, so more labels
+    than ``sample_rows`` are a ``ValueError``. A row gives up to 512 subwords from all over its text; one
+    without a label or a letter teaches nothing. A fifth of each language's rows is set aside, and their
+    whole texts calibrate the scores, and the thresholds such that about ``false_rejections`` of right
+    predictions are rejected. Beyond a hundred languages, the steps grow in proportion.
     """
     labelled = labelled.select("text", "lang").dropna().withColumn("lot", lot("text"))
-    languages, examples, set_aside = _sample(labelled, sample_rows, max_languages)
+    languages, examples, set_aside = _sample(labelled, sample_rows)
+    steps = max(steps, steps * len(languages) // _LANGUAGES_SHARING_STEPS)
     model = _descend(languages, examples, steps if examples else 0, np.random.default_rng(seed))
     return _calibrate(model, labelled, set_aside, false_rejections) if set_aside else model
 
@@ -136,15 +140,22 @@ def _example(encoded: bytes) -> bytes:
     return _thin_out(np.concatenate(slices)).astype("<i4").tobytes()
 
 
-def _sample(labelled: DataFrame, rows: int, max_languages: int) -> tuple[tuple[str, ...], list[Example], list[RowKey]]:
+def _sample(labelled: DataFrame, rows: int) -> tuple[tuple[str, ...], list[Example], list[RowKey]]:
     """The languages that have examples, the examples to fit and the rows set aside. No text leaves the executors."""
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    shares = constant({language: rows / len(sizes) / size for language, size in sizes}, "map<string, double>")
-    drawn = labelled.where(F.col("lot") < F.try_element_at(shares, F.col("lang")))
-    hashed = drawn.select("lot", "lang", map_text(_example, F.col("text"), "binary").alias("buckets"))
+    first = F.min(F.when(F.col("text").rlike(r"\p{L}"), F.col("lot")))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"), first.alias("first")).dropna().take(rows + 1)
+    if len(sizes) > rows:
+        raise ValueError(f"there are more than {rows} languages; raise sample_rows so that each gets a row")
+    quotas = {row.lang: {"share": rows / len(sizes) / row.size, "first": row.first} for row in sizes}
+    quota = F.try_element_at(constant(quotas, "map<string, struct<share: double, first: double>>"), F.col("lang"))
+
+    # How far into its language's share a row lies. Drawing in this order leaves no language out, however rare.
+    turn = F.when(F.col("lot") == quota["first"], 0.0).otherwise(F.col("lot") / quota["share"])
+    drawn = labelled.withColumn("turn", turn).where(F.col("turn") < 1)
+    hashed = drawn.select("turn", "lot", "lang", map_text(_example, F.col("text"), "binary").alias("buckets"))
 
     found: dict[str, list[Row]] = {}
-    for row in hashed.distinct().orderBy("lot", "lang").take(rows):
+    for row in hashed.distinct().orderBy("turn", "lang").take(rows):
         if row.buckets:
             found.setdefault(row.lang, []).append(row)
     languages = tuple(sorted(found))
@@ -193,7 +204,8 @@ def _calibrate(
 
     labels = np.array([model.languages.index(language) for _, language in set_aside])
     logits = np.array([by_lot[number].hidden for number, _ in set_aside]) @ model.output
-    temperature = fit_temperature(logits, labels)
+    # Two made-up counts in all: one for each of hundreds of languages would pull right predictions below the floor.
+    temperature = fit_temperature(logits, labels, smoothing=2 / len(model.languages))
     scores = softmax(logits / temperature).max(axis=1)[logits.argmax(axis=1) == labels]
     familiarity = np.quantile([by_lot[number].familiarity for number, _ in set_aside], false_rejections)
     return replace(

@@ -66,6 +66,25 @@ def test_calibration_reads_whole_texts(spark):
     assert pytest.approx(2 * learned.min_familiarity - learned.seen.mean()) in whole
 
 
+def test_every_label_is_learned_however_many_and_rare(spark):
+    def text(number, seed):
+        # A script of four characters, made up for the test.
+        return "".join(chr(0x4E00 + 4 * number + at) for at in np.random.default_rng(seed).integers(4, size=40))
+
+    names = [f"l{number}" for number in range(300)]
+    rows = [(seed, text(at, seed), name) for at, name in enumerate(names) for seed in range(8 if at < 256 else 5)]
+    learned = train_language_model(documents(spark, rows))
+    found = predictions(spark, learned, [text(number, 99) for number in range(300)])
+    assert [(each.lang_pred, each.rejected) for each in found] == [(name, False) for name in names]
+
+
+def test_a_tight_sample_leaves_no_label_out_and_one_too_small_is_refused(spark):
+    docs = documents(spark, [(seed, prose(9, (n, seed)), f"l{n}") for n in range(20) for seed in range(1 + n)])
+    assert len(train_language_model(docs, sample_rows=20, steps=10).languages) == 20
+    with pytest.raises(ValueError, match="more than 19 languages"):
+        train_language_model(docs, sample_rows=19)
+
+
 def test_slices_lose_no_subword(monkeypatch):
     text = prose(50, 0, "br") + ", 7 X"
     [whole] = subword_buckets(text)
