@@ -18,7 +18,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "count score fingerprint node member leader leads row found digest size copy document words word weight "
-    "toxic rank lot host path rule verdict family notices n_tokens spans first root links slot block _bucket"
+    "toxic rank lot host path rule verdict family notices n_tokens spans first root links slot block _bucket "
+    "point draw cluster distance content runs kept start conversation part turns audit cost"
 ).split()
 
 
