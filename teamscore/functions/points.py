@@ -3,6 +3,9 @@
 Points are doubles with at most four decimals. A few terms are added as doubles and rounded back to four
 decimals; the rows of a group are added as decimals. So a sum does not depend on the order of its rows,
 equal totals compare equal, and zero is never negative.
+
+An absurd amount, such as a mistyped 1e300, fits no decimal. It is neither refused nor altered: such amounts
+are added up apart, as doubles, which have no decimals to lose at that size.
 """
 
 import operator
@@ -19,9 +22,18 @@ _COARSE = 1e11
 
 
 def exact(points: Column | str) -> Column:
-    """Points as a decimal. A magnitude beyond :data:`LARGEST_POINTS` counts as that."""
-    bounded = F.least(F.abs(points), F.lit(LARGEST_POINTS)) * F.signum(points)
-    return bounded.cast("decimal(28, 4)")
+    """Points as a decimal, or 0 if they are :func:`oversized`. The two always add up to the points."""
+    return F.when(F.abs(points) > LARGEST_POINTS, 0.0).otherwise(_column(points)).cast("decimal(28, 4)")
+
+
+def oversized(points: Column | str) -> Column:
+    """Points whose magnitude is beyond :data:`LARGEST_POINTS`, else 0."""
+    return F.when(F.abs(points) > LARGEST_POINTS, _column(points)).otherwise(0.0)
+
+
+def comparable(points: Column | str) -> Column:
+    """A value that is equal for points that agree to four decimals, and for two nulls."""
+    return F.struct(exact(points).alias("exact"), oversized(points).alias("oversized"))
 
 
 def as_points(amount: Column | str) -> Column:
@@ -41,7 +53,7 @@ def subtract_points(left: Column | str, right: Column | str) -> Column:
 
 def sum_points(points: Column | str) -> Column:
     """Aggregate: the exact sum of the values that are not null."""
-    return as_points(F.sum(exact(points)))
+    return as_points(F.sum(exact(points))) + F.sum(oversized(points))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -14,7 +14,7 @@ amounts, matches or teams looked at, so a large tournament does not stand out by
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.functions.points import as_points, exact, or_zero
+from teamscore.functions.points import or_zero, subtract_points, sum_points
 from teamscore.functions.scoring import MATCH_POINTS_PER_BOARD
 from teamscore.keys import ENTRANT, MATCH, TOURNAMENT
 from teamscore.operators.ledger import bam_delta, manual_changes
@@ -60,7 +60,7 @@ def _effective_edits(changes: DataFrame) -> DataFrame:
 
     def amount(side: str) -> Column:
         unaltered = F.col(f"new_corr{side}").eqNullSafe(F.col(f"old_corr{side}"))
-        return F.when(unaltered, 0).otherwise(exact(bam_delta(side))).alias(f"{side}_amount")
+        return F.when(unaltered, 0).otherwise(bam_delta(side)).alias(f"{side}_amount")
 
     return (
         manual_changes(changes)
@@ -72,7 +72,7 @@ def _effective_edits(changes: DataFrame) -> DataFrame:
 
 def _mistake_evidence(edits: DataFrame, settings: DataFrame) -> DataFrame:
     """Each tournament's mistakes by kind. The same amount on both sides of an edit counts once."""
-    sizes = F.array_except(F.array(F.abs("h_amount"), F.abs("v_amount")), F.lit([0]))
+    sizes = F.array_except(F.array(F.abs("h_amount"), F.abs("v_amount")), F.lit([0.0]))
     uses, measured = materialize_measuring(
         edits.withColumn("size", F.explode(sizes)).groupBy(*TOURNAMENT, "size").agg(F.count("*").alias("uses")),
         amounts=or_zero(F.sum("uses")),
@@ -84,7 +84,7 @@ def _mistake_evidence(edits: DataFrame, settings: DataFrame) -> DataFrame:
     at_stake = F.col("boardspersegment").cast("long") * MATCH_POINTS_PER_BOARD
     kind = (
         F.when(F.isnull("size"), "cleared")
-        .when(as_points("size") > at_stake, "oversized")
+        .when(F.col("size") > at_stake, "oversized")
         .when(F.col("archive_uses") - F.col("uses") < amounts_elsewhere * RARE_SHARE, "rare")
     )
     counted, in_archive = materialize_measuring(
@@ -125,7 +125,7 @@ def _favour_evidence(edits: DataFrame, matches: DataFrame) -> DataFrame:
     favoured = F.count_if(gain > 0)
     teams = (
         edits.groupBy(MATCH)
-        .agg(F.sum(or_zero("h_amount") - or_zero("v_amount")).alias("net"))
+        .agg(sum_points(subtract_points(or_zero("h_amount"), or_zero("v_amount"))).alias("net"))
         .where(F.col("net") != 0)
         .join(matches.select(*MATCH, "home_team_id", "visitor_team_id"), MATCH)
         .selectExpr("tournament_id", "stack(2, home_team_id, net, visitor_team_id, -net) AS (team_id, gain)")
@@ -133,7 +133,7 @@ def _favour_evidence(edits: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy(ENTRANT)
         .agg(
             excess_evidence(favoured, F.count("*"), F.lit(0.5)).alias("evidence"),
-            as_points(F.sum(gain)).alias("favoured_points"),
+            sum_points(gain).alias("favoured_points"),
             favoured.alias("favoured_matches"),
         )
     )

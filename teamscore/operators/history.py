@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.functions.clock import instant
-from teamscore.functions.points import as_points, exact, or_zero, subtract_points
+from teamscore.functions.points import as_points, exact, or_zero, oversized, subtract_points
 from teamscore.functions.scoring import CLOSED_ROOM, OPEN_ROOM, Tally
 from teamscore.keys import BOARD, MATCH, SLOT
 from teamscore.operators.boards import aggregate_boards, board_versions, counted_segment
@@ -69,7 +69,8 @@ def ledger_history(opening: DataFrame, changes: DataFrame, settings: DataFrame)
 
     def balance(side: str) -> Column:
         opening_amount = F.when(F.isnull("opening"), 0).otherwise(exact(f"opening.{side}_adj"))
-        amount = as_points(opening_amount + F.col(f"{side}_amount"))
+        beyond_decimals = oversized(f"opening.{side}_adj") + F.col(f"{side}_oversized")
+        amount = as_points(opening_amount + F.col(f"{side}_amount")) + beyond_decimals
         return F.when(F.col(f"{side}_nulls") == 0, amount).alias(f"{side}_adj")
 
     def statement(rows: DataFrame) -> DataFrame:
@@ -78,6 +79,7 @@ def ledger_history(opening: DataFrame, changes: DataFrame, settings: DataFrame)
             MATCH,
             edit_no=F.lit(1),
             **{f"{side}_amount": or_zero(exact(f"{side}_delta")) for side in "hv"},
+            **{f"{side}_oversized": oversized(f"{side}_delta") for side in "hv"},
             **{f"{side}_nulls": F.isnull(f"{side}_delta").cast("int") for side in "hv"},
         )
         return rows.join(start, MATCH, "left").select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.functions.points import add_points, exact, or_zero, subtract_points
+from teamscore.functions.points import add_points, comparable, or_zero, subtract_points
 from teamscore.functions.scoring import COUNTED_SEGMENT, IMP, POINTS_PER_BOARD, Tally, draw_points
 from teamscore.keys import MATCH
 from teamscore.operators.boards import complete_boards, counted_segment
@@ -136,7 +136,7 @@ def overwritten_values(rescored: DataFrame) -> DataFrame:
     ]
     return (
         rescored.select(*MATCH, F.inline(F.array(*fields)))
-        .where(~exact("stored_value").eqNullSafe(exact("new_value")))
+        .where(comparable("stored_value") != comparable("new_value"))
         .withColumn("difference", subtract_points("new_value", or_zero("stored_value")))
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from teamscore.functions.clock import utc_date
-from teamscore.functions.points import as_points, exact, subtract_points, sum_points
+from teamscore.functions.points import as_points, exact, oversized, subtract_points, sum_points
 from teamscore.keys import ENTRANT, MATCH, ROUND, TOURNAMENT
 from teamscore.skew.histories import replay, with_running_sums
 from teamscore.skew.joins import join_lookup, restrict
@@ -121,16 +121,18 @@ def standings_by_round(results: DataFrame) -> DataFrame:
             {"turn": F.row_number().over(tournament.orderBy("rnd")), "turns": F.count("*").over(tournament)}
         )
     )
-    played = appearances(results).groupBy(*ENTRANT, "rnd").agg(F.sum(exact("vp_for")).alias("amount"))
+    amounts = F.sum(exact("vp_for")).alias("exact"), F.sum(oversized("vp_for")).alias("oversized")
+    played = appearances(results).groupBy(*ENTRANT, "rnd").agg(*amounts, sum_points("vp_for").alias("amount"))
 
     by_round = Window.partitionBy(ENTRANT).orderBy("rnd")
     last_turn = F.coalesce(F.lead("turn").over(by_round) - 1, F.col("turns").cast("int"))
-    so_far = F.sum("amount").over(by_round.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = by_round.rowsBetween(Window.unboundedPreceding, 0)
+    total = as_points(F.sum("exact").over(so_far)) + F.sum("oversized").over(so_far)
     carried = (
         join_lookup(played, calendar, ROUND)
-        .withColumns({"total_vp": as_points(so_far), "last_turn": last_turn})
+        .withColumns({"total_vp": total, "last_turn": last_turn})
         .select(*ENTRANT, "amount", "total_vp", F.posexplode(F.sequence("turn", "last_turn")).alias("idle", "turn"))
-        .withColumn("round_vp", F.when(F.col("idle") == 0, as_points("amount")).otherwise(0.0))
+        .withColumn("round_vp", F.when(F.col("idle") == 0, F.col("amount")).otherwise(0.0))
     )
     totals = join_lookup(carried, calendar, [*TOURNAMENT, "turn"]).select(*ROUND, "team_id", "round_vp", "total_vp")
     gained = F.lag("place").over(by_round) - F.col("place")
