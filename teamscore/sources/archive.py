@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from types import SimpleNamespace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from teamscore.keys import MATCH
 from teamscore.sources import files
+from teamscore.sources.buckets import read_bucketed, write_bucketed
 from teamscore.sources.columns import TYPED_FORMATS, ArchiveError, checked_schema, require_columns
-from teamscore.sources.schemas import SCHEMAS, STRING
-from teamscore.sources.snapshots import Snapshot
+from teamscore.sources.salvage import read_records
+from teamscore.sources.schemas import CHANGE_LOG, SCHEMAS, STRING
+from teamscore.sources.scratch import materialize, short_lived_scratch
+from teamscore.sources.snapshots import Snapshot, publishing, split_location
 
 FORMATS = (*TYPED_FORMATS, "csv", "json")
 
@@ -29,29 +36,38 @@ _WRITE_OPTIONS = {
 }
 
 # An archive without manual penalties needs no ledger, and one without rulings no correction sheets.
-OPTIONAL_TABLES = ("opening_ledger", "correction_uploads")
+# Some tournament programs keep no change log.
+OPTIONAL_TABLES = ("opening_ledger", "correction_uploads", "match_changes")
+
+# The file that a salvaged row came from.
+SALVAGED_FROM = "salvaged_from"
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Archive:
     """A folder that holds each table as a file or folder named ``<table>.<format>`` or ``<table>``.
 
-    ``scores_from`` names a published table, as ``<output folder>/<table>``, to read in place of its scores.
-    ``changes_from`` does the same for its change log.
+    ``scores_from`` names a table to read in place of its scores: a published one as ``<output folder>/<table>``,
+    or another archive's as ``<folder>/scores.<format>``. ``changes_from`` names published change logs to read
+    beside its own; their rows say in ``change_log`` which log they belong to.
+
+    A damaged record in a text format fails the job, unless a ``quarantine`` folder is given. Each table is then
+    salvaged into ``<quarantine>/<table>``, see :func:`salvage_table`, and jobs read its sound records.
     """
 
     root: str
     format: str = "parquet"
     scores_from: str | None = None
-    changes_from: str | None = None
+    changes_from: str | Sequence[str] = ()
+    quarantine: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ArchiveError(f"unknown format {self.format!r}; choose one of {', '.join(FORMATS)}")
-
-    def stand_in(self, name: str) -> str | None:
-        """The published table that is read in place of one of the archive's own, if any."""
-        return {"scores": self.scores_from, "match_changes": self.changes_from}.get(name)
+        logs = [self.changes_from] if isinstance(self.changes_from, str) else self.changes_from
+        object.__setattr__(self, "changes_from", tuple(logs))
 
 
 # Jobs take an archive, or just the root folder of one in Parquet.
@@ -63,23 +79,23 @@ class Tables(SimpleNamespace):
 
 
 def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read one table with its declared types, keeping any further columns that it has.
+    """Read one table with its declared types, keeping any further columns that it has, and any buckets.
 
     A column that any file lacks raises :class:`ArchiveError`, and so does a wrong type in Parquet or ORC.
     Text formats carry no types, so there a value of the wrong type fails the job that reads it, as does a
     CSV file whose header differs from that of the others.
     """
-    archive = _as_archive(source)
-    if archive.stand_in(name):
-        return _published_table(spark, archive.stand_in(name), name)
-    entry = _find(spark, archive, name)
-    if entry is None:
-        return empty_table(spark, name)
-    location = f"{archive.root}/{entry}"
-    schema = _schema(spark, archive, name, location, files.state_of(spark, location))
-    # Spark puts partition columns last, wherever the schema has them.
-    rows = spark.read.load(location, archive.format, schema, **_options(archive, name))
-    return rows if rows.columns == schema.names else rows.to(schema)
+    archive = as_archive(source)
+    if name == "scores" and archive.scores_from:
+        folder, table = split_location(archive.scores_from)
+        if table.startswith("scores."):
+            return _stored_table(spark, replace(archive, root=folder, format=table.removeprefix("scores.")), name)
+        return _published_table(spark, archive.scores_from, SCHEMAS[name])
+    rows = _stored_table(spark, archive, name)
+    for log in archive.changes_from if name == "match_changes" else ():
+        named_changes = StructType([*SCHEMAS[name], StructField(CHANGE_LOG, STRING)])
+        rows = rows.unionByName(_published_table(spark, log, named_changes), allowMissingColumns=True)
+    return rows
 
 
 def load_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
@@ -91,30 +107,66 @@ def load_tables(spark: SparkSession, source: Source, *names: str) -> Tables:
     return Tables(**{name: table.result() for name, table in loading.items()})
 
 
-def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a log table as a stream. If it is a folder, files that are added later are picked up."""
-    archive = _as_archive(source)
-    if archive.stand_in(name):
-        raise ArchiveError(f"{archive.stand_in(name)} cannot be read as a stream; use a batch job")
+def salvage_table(spark: SparkSession, source: Source, name: str, out: str | None) -> tuple[DataFrame, DataFrame]:
+    """Publish a text table's sound records as ``salvaged_<name>`` and the others as ``quarantined_<name>``.
+
+    Both are returned. A sound record has its typed columns and the file it was ``salvaged_from``, a damaged one its
+    ``file`` and ``raw_record``. The files stay as they are, and are read again only once they have changed.
+    """
+    archive, sound, damaged = as_archive(source), f"salvaged_{name}", f"quarantined_{name}"
     entry = _find(spark, archive, name)
+    if archive.format in TYPED_FORMATS or entry is None:
+        raise ArchiveError(f"{archive.root} has no table {name} in a text format to salvage")
     location = f"{archive.root}/{entry}"
-    schema = _schema(spark, archive, name, location, files.state_of(spark, location))
-    # By default the file source skips a file that is dated a week before the newest one it has seen.
-    options = {**_options(archive, name), "maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
-    if not files.is_folder(spark, location):
-        # The file source refuses the path of a single file but accepts a pattern that matches it.
-        location = f"{archive.root}/{{{entry}}}"
+    state = files.state_of(spark, location)
+    with short_lived_scratch(spark), publishing(spark, out) as draft:
+        if draft.marks.get(sound) != (seen := [location, files.fingerprint(spark, location)]):
+            schema = _schema(spark, archive, name, location, state, mode="DROPMALFORMED")
+            records = materialize(read_records(spark, location, archive.format, schema, _options(archive, name)))
+            loaded = records.where(F.isnull("raw_record")).select("record.*", F.col("file").alias(SALVAGED_FROM))
+            draft.replace(sound, loaded)
+            draft.replace(damaged, records.where(F.isnotnull("raw_record")).drop("record"))
+            draft.marks[sound] = seen
+    if count := draft.layout(damaged).bulk_rows:
+        logger.warning("%d damaged records of %s are in %s/%s", count, location, draft.out, damaged)
+    return draft.read(sound), draft.read(damaged)
+
+
+def stream_table(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the archive's own files of a log table as a stream. Files that are added later are picked up."""
+    archive = as_archive(source)
+    if archive.quarantine:
+        raise ArchiveError("a stream cannot quarantine records; salvage the table first, or use a batch job")
+    entry, schema = _find(spark, archive, name), SCHEMAS[name]
+    # The file source refuses the path of a single or an absent file, but accepts a pattern for it.
+    location = f"{archive.root}/{{{entry or f'{name}.{archive.format},{name}'}}}"
+    if entry:
+        path = f"{archive.root}/{entry}"
+        schema = _schema(spark, archive, name, path, files.state_of(spark, path))
+        location = path if files.is_folder(spark, path) else location
+    options = {**_options(archive, name), **stream_options(files_per_batch)}
     return spark.readStream.load(location, archive.format, schema, **options)
 
 
-def save_table(rows: DataFrame, target: Source, name: str) -> None:
-    """Write rows as a new table of an archive, in plain files that any tool can read. Fails if it exists."""
-    archive = _as_archive(target)
+def stream_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """How files are streamed. By default Spark skips one that is dated a week before the newest it has seen."""
+    return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
+
+
+def save_table(rows: DataFrame, target: Source, name: str, buckets: int | None = None) -> None:
+    """Write rows as a new table of an archive, in plain files that any tool can read. Fails if it exists.
+
+    With ``buckets``, a table in a typed format is stored by match, which spares the jobs that load it their shuffles.
+    """
+    archive = as_archive(target)
     location = f"{archive.root}/{name}.{archive.format}"
     if files.exists(rows.sparkSession, location):
         raise ArchiveError(f"{location} exists already")
+    if buckets and (archive.format not in TYPED_FORMATS or not set(MATCH) <= set(rows.columns)):
+        raise ArchiveError(f"{location} cannot have buckets: they need a typed format and the columns of a match")
+    if buckets:
+        write_bucketed(rows, location, archive.format, buckets)
+        return
     options = {} if archive.format in TYPED_FORMATS else {**_TEXT_OPTIONS, **_CSV_OPTIONS, **_WRITE_OPTIONS}
     rows.write.options(**options).save(location, archive.format)
 
@@ -124,14 +176,30 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name]).where("false")
 
 
-def _as_archive(source: Source) -> Archive:
+def as_archive(source: Source) -> Archive:
+    """An archive as it is, or the Parquet archive in a folder."""
     return source if isinstance(source, Archive) else Archive(str(source))
 
 
-def _published_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    out, _, published_as = location.rstrip("/").rpartition("/")
-    rows = Snapshot(spark, out).read(published_as)
-    require_columns(location, rows.schema, SCHEMAS[name], typed=True)
+def _stored_table(spark: SparkSession, archive: Archive, name: str) -> DataFrame:
+    entry = _find(spark, archive, name)
+    if entry is None:
+        return empty_table(spark, name)
+    if archive.quarantine and archive.format not in TYPED_FORMATS:
+        return salvage_table(spark, archive, name, f"{archive.quarantine}/{name}")[0].drop(SALVAGED_FROM)
+    location = f"{archive.root}/{entry}"
+    schema = _schema(spark, archive, name, location, files.state_of(spark, location))
+    rows = read_bucketed(spark, location, archive.format, schema)
+    if rows is None:
+        rows = spark.read.load(location, archive.format, schema, **_options(archive, name))
+    # Spark puts partition columns last, wherever the schema has them.
+    return rows if rows.columns == schema.names else rows.to(schema)
+
+
+def _published_table(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
+    out, name = split_location(location)
+    rows = Snapshot(spark, out).read(name)
+    require_columns(location, rows.schema, declared, typed=True)
     return rows
 
 
@@ -141,6 +209,7 @@ def _find(spark: SparkSession, archive: Archive, name: str) -> str | None:
         if files.exists(spark, f"{archive.root}/{entry}"):
             return entry
     if name in OPTIONAL_TABLES:
+        logger.info("%s has no table %s, which counts as empty", archive.root, name)
         return None
     raise ArchiveError(f"{archive.root} has no table {name}.{archive.format}")
 
@@ -154,6 +223,8 @@ def _options(archive: Archive, name: str) -> dict[str, str | bool | int]:
 
 
 @lru_cache(maxsize=128)
-def _schema(spark: SparkSession, archive: Archive, name: str, location: str, state: tuple[int, ...]) -> StructType:
+def _schema(
+    spark: SparkSession, archive: Archive, name: str, location: str, state: tuple[int, ...], **options: str
+) -> StructType:
     """A table is checked once for each ``state`` of its files, however often a stream or a session loads it."""
-    return checked_schema(spark, location, archive.format, _options(archive, name), SCHEMAS[name])
+    return checked_schema(spark, location, archive.format, _options(archive, name) | options, SCHEMAS[name])

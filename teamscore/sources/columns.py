@@ -103,18 +103,19 @@ def _suspect_files(spark: SparkSession, location: str, format: str, declared: St
     rows, scans = spark.read.load(location, format, StructType(marked)), []
     for integers in (True, False):
         tests = [F.col(f.name) == F.expr(MARKERS[f.dataType]) for f in declared if (f.dataType == INT) == integers]
-        scans.append(rows.where(reduce(operator.or_, tests, F.lit(False))).select(_file_path()))
+        scans.append(rows.where(reduce(operator.or_, tests, F.lit(False))).select(file_path()))
     return reduce(DataFrame.union, scans).distinct()
 
 
-def _file_path() -> Column:
+def file_path() -> Column:
+    """As ``path``, the file that a row was read from."""
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 def _json_columns(lines: DataFrame, location: str, options: Mapping[str, object], declared: StructType) -> StructType:
     """Check the keys that each file uses. Types are inferred only if there are unknown keys."""
     names = F.lit(declared.names)
-    keys = lines.select(_file_path(), F.explode(F.json_object_keys("value")).alias("key"))
+    keys = lines.select(file_path(), F.explode(F.json_object_keys("value")).alias("key"))
     by_file = keys.groupBy("path").agg(F.collect_set("key").alias("keys"))
     lacking = F.min(F.when(F.size(F.array_except(names, "keys")) > 0, F.struct("path", "keys")))
     faulty, has_unknown = by_file.select(lacking, F.bool_or(F.size(F.array_except("keys", names)) > 0)).first()

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and its absolute path, so that two spellings of it compare equal."""
+    system, path = _resolve(spark, str(location))
+    return system.makeQualified(path).toString()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing location is a folder."""
     system, path = _resolve(spark, location)
@@ -62,6 +68,12 @@ def state_of(spark: SparkSession, location: str) -> tuple[int, int, int]:
     return summary.getFileCount(), summary.getLength(), system.getFileStatus(path).getModificationTime()
 
 
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A digest of the name, size and modification time of every data file at a location, listed by Spark."""
+    listed = spark.read.format("binaryFile").load(location)
+    return str(listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent``. Unless removed sooner, it goes when the application ends."""
 

@@ -17,6 +17,9 @@ DOUBLE = DoubleType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
 
+# A further column of changes that names their log. Each log has its own ``seq``, and the archive's own needs no name.
+CHANGE_LOG = "change_log"
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])

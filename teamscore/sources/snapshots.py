@@ -19,7 +19,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
 from typing import Any, NamedTuple, TypeVar
 
@@ -33,9 +33,11 @@ from teamscore.sources import files
 from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.scratch import scratch_folder
 
+SNAPSHOT_FOLDER = "_snapshots"
+
 # Upserted rows carry the number of their write, and a flag if they only mark their key as removed.
-_WRITE = "_write"
-_REMOVED = "_removed"
+WRITE = "_write"
+REMOVED = "_removed"
 
 _PART_NAME = re.compile(r"(?P<snapshot>\d{8,})-[0-9a-f]{12}")
 
@@ -57,7 +59,13 @@ class SnapshotError(Exception):
     """An output folder lacks what is asked of it, or another job has published to it meanwhile."""
 
 
-class _Table(NamedTuple):
+class ConflictError(SnapshotError):
+    """Another job has published first."""
+
+
+class Layout(NamedTuple):
+    """How a table is stored. ``key`` is empty unless it is upserted. The two counts bound its number of rows."""
+
     format: str
     schema: dict[str, Any]
     key: list[str]
@@ -78,19 +86,31 @@ class Snapshot:
             raise SnapshotError(f"{self.out} has no snapshot {version}")
         content = json.loads(files.read_text(spark, self._file(self.version))) if self.version else {}
         self.marks: dict[str, Any] = content.get("marks", {})
-        self._tables = {name: _Table(**table) for name, table in content.get("tables", {}).items()}
+        self._tables = {name: Layout(**table) for name, table in content.get("tables", {}).items()}
 
     def has(self, name: str) -> bool:
         """Whether the table has been published."""
-        return self._table(name) is not None
+        return self.layout(name) is not None
 
     def read(self, name: str, within: KeyRanges | None = None) -> DataFrame:
         """The rows of a published table, or those within ranges of its key. Later snapshots do not affect them."""
-        table = self._table(name)
+        table = self.layout(name)
         if table is None:
             raise SnapshotError(f"{self.out} has no published table {name}")
         return _visible(table, self._newest_rows(table, table.parts, within))
 
+    def appended_since(self, name: str, version: int) -> DataFrame | None:
+        """The rows that snapshots from ``version`` on have added to a table, and any merged with them. Else None."""
+        table = self.layout(name) or _new_table()
+        if table.key:
+            raise SnapshotError(f"{self.out}/{name} is upserted, so it cannot be followed")
+        parts = [part for part in table.parts if int(_PART_NAME.search(part)["snapshot"]) >= version]
+        return self._scan(table, parts) if parts else None
+
+    def is_latest(self) -> bool:
+        """Whether nothing has been published since."""
+        return not files.exists(self.spark, self._file(self.version + 1))
+
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold each table."""
         return {name: [f"{self.out}/{part}" for part in table.parts] for name, table in self._tables.items()}
@@ -106,30 +126,31 @@ class Snapshot:
             and int(written_for["snapshot"]) <= self.version
         )
 
-    def _table(self, name: str) -> _Table | None:
+    def layout(self, name: str) -> Layout | None:
+        """How a table is stored, if it has been published."""
         return self._tables.get(name)
 
     def _file(self, version: int) -> str:
-        return f"{self.out}/_snapshots/{version:08d}.json"
+        return f"{self.out}/{SNAPSHOT_FOLDER}/{version:08d}.json"
 
     def _latest_version(self) -> int:
-        names = files.list_names(self.spark, f"{self.out}/_snapshots")
+        names = files.list_names(self.spark, f"{self.out}/{SNAPSHOT_FOLDER}")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def _scan(self, table: _Table, parts: Sequence[str], within: KeyRanges | None = None) -> DataFrame:
+    def _scan(self, table: Layout, parts: Sequence[str], within: KeyRanges | None = None) -> DataFrame:
         locations = [f"{self.out}/{part}" for part in parts]
         rows = self.spark.read.load(locations, table.format, StructType.fromJson(table.schema))
         return rows if within is None else within.narrow(rows)
 
-    def _newest_rows(self, table: _Table, parts: Sequence[str], within: KeyRanges | None = None) -> DataFrame:
+    def _newest_rows(self, table: Layout, parts: Sequence[str], within: KeyRanges | None = None) -> DataFrame:
         """For each key, the rows of the last write that has it. The oldest part overrides nothing."""
         rows = self._scan(table, parts, within)
         if not table.key or len(parts) == 1:
             return rows
-        newest = self._scan(table, parts[1:], within).groupBy(table.key).agg(F.max(_WRITE).alias("_newest"))
+        newest = self._scan(table, parts[1:], within).groupBy(table.key).agg(F.max(WRITE).alias("_newest"))
         return (
             join_lookup(rows, newest, table.key, "left")
-            .where(F.isnull("_newest") | (F.col(_WRITE) == F.col("_newest")))
+            .where(F.isnull("_newest") | (F.col(WRITE) == F.col("_newest")))
             .to(rows.schema)
         )
 
@@ -153,7 +174,7 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows to a table that is never upserted, creating it if it is absent."""
-        table = self._table(name) or _new_table()
+        table = self.layout(name) or _new_table()
         if table.key:
             raise ValueError(f"{name} is upserted by {table.key}; rows cannot be appended to it")
         return self._start(name, table, rows)
@@ -165,14 +186,14 @@ class Draft(Snapshot):
 
         The keys in ``replacing`` lose their stored rows too, even where ``rows`` has none for them.
         """
-        table = self._table(name) or _new_table()
+        table = self.layout(name) or _new_table()
         if table.key not in ([], key):
             raise ValueError(f"{name} is upserted by {table.key}, not by {key}")
-        rows = rows.withColumn(_REMOVED, F.lit(None).cast("boolean"))
+        rows = rows.withColumn(REMOVED, F.lit(None).cast("boolean"))
         if replacing is not None and table.parts:
-            markers = replacing.select(*key, F.lit(True).alias(_REMOVED))
+            markers = replacing.select(*key, F.lit(True).alias(REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        return self._start(name, table._replace(key=key), rows.withColumn(_WRITE, F.lit(table.writes + 1)))
+        return self._start(name, table._replace(key=key), rows.withColumn(WRITE, F.lit(table.writes + 1)))
 
     def alongside(self, step: Callable[..., T], *args: Any, **keywords: Any) -> Future[T]:
         """Run a step in the background. The snapshot is published only if the step succeeds."""
@@ -180,20 +201,20 @@ class Draft(Snapshot):
         self._unfinished.append(running)
         return running
 
-    def _table(self, name: str) -> _Table | None:
+    def layout(self, name: str) -> Layout | None:
         self._await(name)
-        return super()._table(name)
+        return super().layout(name)
 
     def _await(self, name: str) -> None:
         if name in self._writing:
             self._writing[name].result()
 
-    def _start(self, name: str, table: _Table, rows: DataFrame) -> Future[DataFrame]:
+    def _start(self, name: str, table: Layout, rows: DataFrame) -> Future[DataFrame]:
         self._await(name)
         self._writing[name] = self.alongside(self._add_part, name, table, rows)
         return self._writing[name]
 
-    def _add_part(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+    def _add_part(self, name: str, table: Layout, rows: DataFrame) -> DataFrame:
         known = StructType.fromJson(table.schema)
         schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
         part, count = self._write(name, table, rows)
@@ -206,10 +227,10 @@ class Draft(Snapshot):
         self._tables[name] = table
         return _visible(table, self._scan(table, [part]))
 
-    def _compact(self, name: str, table: _Table) -> _Table:
+    def _compact(self, name: str, table: Layout) -> Layout:
         if table.key and table.later_rows >= FOLD_SHARE * table.bulk_rows:
-            current = self._newest_rows(table, table.parts).where(F.isnull(_REMOVED))
-            part, count = self._write(name, table, current.withColumn(_WRITE, F.lit(1)))
+            current = self._newest_rows(table, table.parts).where(F.isnull(REMOVED))
+            part, count = self._write(name, table, current.withColumn(WRITE, F.lit(1)))
             return table._replace(parts=[part], writes=1, bulk_rows=count, later_rows=0)
         additions, span = table.writes - 1, MERGE_EVERY
         while additions % span == 0:
@@ -218,7 +239,7 @@ class Draft(Snapshot):
             span *= MERGE_EVERY
         return table
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, name: str, table: Layout, rows: DataFrame) -> tuple[str, int]:
         """The new part and its number of rows."""
         part, written = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}", Observation()
         if table.key:
@@ -238,17 +259,17 @@ class Draft(Snapshot):
         try:
             files.create_text(self.spark, self._file(self.version + 1), content)
         except FileExistsError as error:
-            raise SnapshotError(f"another job has published to {self.out} meanwhile; run this one again") from error
+            raise ConflictError(f"another job has published to {self.out} meanwhile; run this one again") from error
         self.version += 1
         logger.info("published snapshot %d of %s: %s", self.version, self.out, ", ".join(sorted(self._writing)))
 
 
-def _new_table(format: str = "parquet") -> _Table:
-    return _Table(format, StructType().jsonValue(), key=[], parts=[], writes=0)
+def _new_table(format: str = "parquet") -> Layout:
+    return Layout(format, StructType().jsonValue(), key=[], parts=[], writes=0)
 
 
-def _visible(table: _Table, rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull(_REMOVED)).drop(_WRITE, _REMOVED) if table.key else rows
+def _visible(table: Layout, rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(REMOVED)).drop(WRITE, REMOVED) if table.key else rows
 
 
 @contextmanager
@@ -269,3 +290,17 @@ def publish(rows: DataFrame, out: str | None, name: str, format: str = "parquet"
     with publishing(rows.sparkSession, out) as draft:
         draft.replace(name, rows, format)
     return draft.read(name)
+
+
+def despite_conflicts(step: Callable[[], T], attempts: int = 5) -> T:
+    """Run a step that drafts and publishes a snapshot, and start it over if another job has published first."""
+    for _ in range(attempts - 1):
+        with suppress(ConflictError):
+            return step()
+    return step()
+
+
+def split_location(location: str) -> tuple[str, str]:
+    """The two parts of ``<output folder>/<table>``."""
+    out, _, name = location.rstrip("/").rpartition("/")
+    return out, name
