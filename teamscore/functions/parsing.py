@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 NULL_FIELDS = ("", r"\N")
 
 # The share of a board, in percent, that a director's average-plus, average and average-minus award.
-AVERAGE_PLUS, AVERAGE, AVERAGE_MINUS = 60, 50, 40
-
-_AVERAGE = r"(?i)\A(A|AV|AVE|AVG|AVERAGE) *"
+AVERAGES = {"A+": 60, "A": 50, "A-": 40}
 
 
 def parse_integer(field: Column) -> Column:
@@ -18,11 +16,10 @@ def parse_integer(field: Column) -> Column:
 
 
 def parse_award(field: Column) -> Column:
-    """The percentage that an artificial result such as ``A+``, ``ave-`` or ``60%`` stands for, else null."""
-    percent = F.regexp_substr(field, F.lit(r"\A[0-9]{1,3}(?= *%\z)")).cast("int")
-    return (
-        F.when(percent <= 100, percent)
-        .when(field.rlike(_AVERAGE + r"\+\z"), AVERAGE_PLUS)
-        .when(field.rlike(_AVERAGE + r"=?\z"), AVERAGE)
-        .when(field.rlike(_AVERAGE + r"-\z"), AVERAGE_MINUS)
-    )
+    """The percentage of an artificial result: one of :data:`AVERAGES`, or ``0%`` to ``100%``. Else null.
+
+    A ruling is not guessed at, so ``a+`` and ``62.5%`` are no awards.
+    """
+    percent = F.regexp_substr(field, F.lit(r"\A[0-9]+(?=%\z)")).try_cast("int")
+    named = (F.when(field == name, share) for name, share in AVERAGES.items())
+    return F.coalesce(F.when(percent <= 100, percent), *named)

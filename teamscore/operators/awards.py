@@ -12,85 +12,52 @@ its board out. Here it is scored as follows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.functions.parsing import parse_award
 from teamscore.functions.points import add_points, sum_points
 from teamscore.functions.scoring import BAM, CLOSED_ROOM, COUNTED_SEGMENT, OPEN_ROOM, POINTS_PER_BOARD
 from teamscore.keys import BOARD, MATCH
-from teamscore.operators.boards import in_room, recorded_scores
-from teamscore.operators.feed import merged_boards
+from teamscore.operators.amendments import amend
+from teamscore.operators.boards import complete_boards, in_room
 from teamscore.operators.matches import match_result, rescore_boards, ruled_matches
 from teamscore.operators.settings import with_segment_size
-from teamscore.operators.uploads import BAD_VALUE, KEY_FIELDS, field_text, last_on_paper
-from teamscore.skew.groups import join_stored
-from teamscore.skew.joins import exclude, restrict
-from teamscore.sources.scratch import materialize
+from teamscore.skew.joins import exclude
 
 
-def paper_entries(lines: DataFrame) -> DataFrame:
-    """What the paper last said about each slot: a ``score``, or an ``award`` in percent that a score can lift."""
-    fields = F.split("raw_line", ",")
-    awarded = (
-        lines.where(F.col("status") == BAD_VALUE)
-        .withColumns({name: field_text(name, fields).try_cast("int") for name in KEY_FIELDS})
-        .withColumn("award", parse_award(field_text("score", fields)))
-        .where(F.isnotnull("award") & F.col("room").isin(OPEN_ROOM, CLOSED_ROOM))
-    )
-    return last_on_paper(recorded_scores(lines).unionByName(awarded, allowMissingColumns=True), ["score", "award"])
-
+def awarded_boards(amendments: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each board whose award reaches a result, and the points that it gives either side.
 
-def awarded_boards(entries: DataFrame) -> DataFrame:
-    """Each board with an award, and the points that it gives either side."""
+    Like any board, one outside the counted segment reaches the result only in BAM mode.
+    """
     home, visitors = (F.max(in_room(room, "award")) for room in (OPEN_ROOM, CLOSED_ROOM))
-    return (
-        entries.where(F.isnotnull("award"))
+    boards = (
+        amendments.where(F.isnotnull("award") & F.col("room").isin(OPEN_ROOM, CLOSED_ROOM))
         .groupBy(BOARD)
         .agg(
-            (F.coalesce(home, 100 - visitors) * POINTS_PER_BOARD / 100).alias("h_awarded"),
-            (F.coalesce(visitors, 100 - home) * POINTS_PER_BOARD / 100).alias("v_awarded"),
+            (F.coalesce(home, 100 - visitors) * POINTS_PER_BOARD / 100).alias("h_award"),
+            (F.coalesce(visitors, 100 - home) * POINTS_PER_BOARD / 100).alias("v_award"),
         )
     )
+    counts = (F.col("segment") == COUNTED_SEGMENT) | (F.col("scoring_mode") == BAM)
+    return with_segment_size(boards, settings).where(counts).select(boards.columns)
 
 
 def results_with_awards(
-    lines: DataFrame, matches: DataFrame, scores: DataFrame, settings: DataFrame, ledger: DataFrame
+    awarded: DataFrame,
+    matches: DataFrame,
+    scores: DataFrame,
+    amendments: DataFrame,
+    settings: DataFrame,
+    ledger: DataFrame,
 ) -> DataFrame:
-    """The result of each match with an award, beside the result that leaves its awarded boards out.
+    """The final result of each match that has :func:`awarded_boards`, from its amended scores.
 
-    Both use the stored scores as corrected on paper. To score an awarded board, it is entered as flat,
-    0 in both rooms, which ties it and leaves the balance alone; the award then replaces the tie.
+    An awarded board is entered as flat, 0 in both rooms, which ties it and leaves the balance alone.
+    The award then replaces the tie.
     """
-    entries = materialize(paper_entries(materialize(lines)))
-    boards = with_segment_size(awarded_boards(entries), settings)
-    # Like any board, one outside the counted segment reaches the result only in BAM mode.
-    boards = materialize(boards.where((F.col("segment") == COUNTED_SEGMENT) | (F.col("scoring_mode") == BAM)))
-    awards = boards.groupBy(MATCH).agg(
-        F.count("*").alias("awarded_boards"), *(sum_points(side).alias(side) for side in ("h_awarded", "v_awarded"))
-    )
-
-    as_events = restrict(entries, awards, MATCH).withColumns({"seq": F.lit(1), "mecz": F.lit(1)})
-    corrected = merged_boards(join_stored(scores, awards, MATCH, "left_semi"), as_events)
-    played = materialize(exclude(corrected, boards, BOARD))
-    flat = boards.select(*BOARD, F.lit(0).alias("open_score"), F.lit(0).alias("closed_score"))
-
-    ruled = ruled_matches(restrict(matches, awards, MATCH), settings)
-    without = match_result(rescore_boards(ruled, played, ledger)).select(
-        *MATCH, "paired_boards", F.col("h_vp").alias("h_vp_without"), F.col("v_vp").alias("v_vp_without")
-    )
-    tied = match_result(rescore_boards(ruled, played.unionByName(flat), ledger)).drop("paired_boards")
-    tie_points = F.col("awarded_boards")
-    return (
-        tied.join(without, MATCH)
-        .join(awards, MATCH)
-        .select(
-            *MATCH,
-            "scoring_mode",
-            "paired_boards",
-            "awarded_boards",
-            "h_awarded",
-            "v_awarded",
-            "h_vp_without",
-            "v_vp_without",
-            add_points("h_vp", -tie_points, "h_awarded").alias("h_vp"),
-            add_points("v_vp", -tie_points, "v_awarded").alias("v_vp"),
-        )
-    )
+    played = exclude(complete_boards(amend(scores, amendments)), awarded, BOARD)
+    flat = awarded.select(*BOARD, F.lit(0).alias("open_score"), F.lit(0).alias("closed_score"))
+    tied = match_result(rescore_boards(ruled_matches(matches, settings), played.unionByName(flat), ledger))
+
+    sums = [sum_points(name).alias(name) for name in ("h_award", "v_award")]
+    awards = awarded.groupBy(MATCH).agg(F.count("*").alias("awarded_boards"), *sums)
+    final = (add_points(f"{side}_vp", -F.col("awarded_boards"), f"{side}_award").alias(f"{side}_vp") for side in "hv")
+    return tied.join(awards, MATCH).select(*MATCH, "scoring_mode", "awarded_boards", "h_award", "v_award", *final)

@@ -1,7 +1,5 @@
 """The feed from the table terminals, in which a higher ``seq`` amends a slot and a null withdraws it."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +9,12 @@ from teamscore.operators.boards import (
     Measure,
     aggregate_boards,
     board_versions,
-    complete_in_version,
     counted_segment,
     paired_scores,
     recorded_scores,
     room_measures,
 )
 from teamscore.operators.settings import with_segment_size
-from teamscore.operators.uploads import VALUE_FIELDS, last_on_paper
 from teamscore.skew.groups import find_large_groups, join_stored
 from teamscore.skew.joins import exclude, restrict
 from teamscore.sources.scratch import materialize
@@ -51,18 +47,6 @@ def merge_events(scores: DataFrame, events: DataFrame) -> DataFrame:
     return _merge_sorted(large.outside(rows)).unionByName(kept).unionByName(from_feed, allowMissingColumns=True)
 
 
-def consolidate_scores(scores: DataFrame, events: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows of each slot from the most trusted ``source`` that has any: paper, then feed, then stored.
-
-    An empty score on paper says nothing, whereas a null in the feed withdraws the stored score.
-    """
-    beyond_any_event = F.lit(Decimal(2**63))
-    on_paper = last_on_paper(recorded_scores(materialize(lines)), VALUE_FIELDS).withColumn("seq", beyond_any_event)
-    source = F.when(F.isnull("seq"), "stored").when(F.col("seq") < beyond_any_event, "feed").otherwise("paper")
-    merged = merge_events(scores, events.select(EVENT_COLUMNS).unionByName(on_paper))
-    return merged.withColumn("source", source).drop("seq", "origin")
-
-
 def compare_slots(scores: DataFrame, events: DataFrame) -> DataFrame:
     """Each slot's latest event, if any, beside its number of entered ``stored_rows`` and highest ``stored`` score."""
     stored = F.col("stored")
@@ -79,11 +63,6 @@ def stored_and_merged_boards(scores: DataFrame, events: DataFrame) -> DataFrame:
     return board_versions(compare_slots(scores, events).withColumns(versions), copies)
 
 
-def merged_boards(scores: DataFrame, events: DataFrame) -> DataFrame:
-    """The complete boards of the scores with the feed merged in."""
-    return complete_in_version(stored_and_merged_boards(scores, events), MERGED)
-
-
 def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
     """The slots whose stored scores differ from the feed, in matches that use terminals.
 
@@ -103,17 +82,22 @@ def feed_disagreements(scores: DataFrame, events: DataFrame) -> DataFrame:
         *SLOT, F.col("score").alias("feed_score"), finding.alias("finding")
     )
     findings = materialize(restrict(disagreeing, events.select(MATCH).distinct(), MATCH))
-    listed = (
-        join_stored(scores, findings, SLOT, "left_semi")
+    listed = listed_scores(join_stored(scores, findings, SLOT, "left_semi"))
+    stored_scores = F.coalesce("listed", F.array().cast("array<int>"))
+    return findings.join(listed, SLOT, "left").select(
+        *SLOT, "feed_score", stored_scores.alias("stored_scores"), "finding"
+    )
+
+
+def listed_scores(scores: DataFrame) -> DataFrame:
+    """Each slot's entered scores, ``listed`` in ascending order. Repeats cross the shuffle as a count."""
+    return (
+        recorded_scores(scores)
         .groupBy(*SLOT, "score")
         .agg(F.array_repeat("score", F.count("*").cast("int")).alias("copies"))
         .groupBy(SLOT)
         .agg(F.flatten(F.sort_array(F.collect_list("copies"))).alias("listed"))
     )
-    stored_scores = F.coalesce("listed", F.array().cast("array<int>"))
-    return findings.join(listed, SLOT, "left").select(
-        *SLOT, "feed_score", stored_scores.alias("stored_scores"), "finding"
-    )
 
 
 def overturned_matches(events: DataFrame, settings: DataFrame) -> DataFrame:

@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.functions.points import exact, or_zero, subtract_points, sum_points
+from teamscore.functions.points import comparable, or_zero, subtract_points, sum_points
 from teamscore.functions.scoring import BAM, IMP
 from teamscore.keys import MATCH
 from teamscore.operators.settings import with_segment_size
+from teamscore.sources.schemas import CHANGE_LOG
 
+# Rows with the same log and seq are copies of one change.
+CHANGE = [CHANGE_LOG, "seq"]
 CHANGE_VALUES = ["old_corrh", "new_corrh", "old_corrv", "new_corrv"]
 LEDGER_COLUMNS = [*MATCH, "h_adj", "v_adj", "manual_changes"]
 
@@ -58,7 +61,7 @@ def export_differences(earlier: DataFrame, later: DataFrame) -> DataFrame:
         values = (F.col(f"corr{side}").alias(f"{age}_corr{side}") for side in "hv")
         return export.select(*MATCH, *values, F.lit(True).alias(age))
 
-    h_same, v_same = (exact(f"old_corr{side}").eqNullSafe(exact(f"new_corr{side}")) for side in "hv")
+    h_same, v_same = (comparable(f"old_corr{side}") == comparable(f"new_corr{side}") for side in "hv")
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(~(h_same & v_same), "edited")
     is_edit = F.col("kind") == "edited"
     deltas = [F.when(is_edit, delta).otherwise(0.0).alias(name) for name, delta in deltas_in_both_modes().items()]
@@ -73,14 +76,21 @@ def export_differences(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def manual_edits(changes: DataFrame) -> DataFrame:
     """The manual changes, as often as they were delivered, with only the columns that the ledger needs."""
-    return manual_changes(changes).select("seq", *MATCH, "changed_at", "received_at", "suppressed", *CHANGE_VALUES)
+    columns = [*CHANGE, *MATCH, "changed_at", "received_at", "suppressed", *CHANGE_VALUES]
+    return with_log_name(manual_changes(changes)).select(columns)
+
+
+def with_log_name(changes: DataFrame) -> DataFrame:
+    """Give the changes that name no log the empty name, that of the archive's own."""
+    name = F.col(CHANGE_LOG) if CHANGE_LOG in changes.columns else F.lit(None)
+    return changes.withColumn(CHANGE_LOG, F.coalesce(name, F.lit("")))
 
 
 def ledger_entries(changes: DataFrame, settings: DataFrame) -> DataFrame:
     """Each manual change of a usable tournament once, with ``h_delta`` and ``v_delta`` by the tournament's mode."""
     is_bam = F.col("scoring_mode") == BAM
     deltas = [F.when(is_bam, bam_delta(side)).otherwise(imp_delta(side)).alias(f"{side}_delta") for side in "hv"]
-    edits = manual_edits(changes).dropDuplicates(["seq"])
+    edits = manual_edits(changes).dropDuplicates(CHANGE)
     return with_segment_size(edits, settings).select("seq", *MATCH, "changed_at", "received_at", *deltas)
 
 
@@ -122,8 +132,8 @@ def opening_in_both_modes(opening: DataFrame) -> DataFrame:
 def entries_in_both_modes(changes: DataFrame) -> DataFrame:
     """Each manual change once, whatever the settings say, as a row of :data:`MODE_AMOUNTS`."""
     amounts = (delta.alias(name) for name, delta in zip(MODE_AMOUNTS, deltas_in_both_modes().values(), strict=True))
-    edits = manual_edits(changes).dropDuplicates(["seq"])
-    return edits.select("seq", *MATCH, "changed_at", F.lit(1).alias("manual_changes"), *amounts)
+    edits = manual_edits(changes).dropDuplicates(CHANGE)
+    return edits.select(*CHANGE, *MATCH, "changed_at", F.lit(1).alias("manual_changes"), *amounts)
 
 
 def state_ledger(amounts: DataFrame, settings: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Score files of rounds that were scored on paper."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.functions.parsing import NULL_FIELDS, parse_integer
+from teamscore.functions.parsing import NULL_FIELDS, parse_award, parse_integer
 from teamscore.keys import SLOT
 
 KEY_FIELDS = ["rnd", "segment", "tabl", "board", "room"]
@@ -12,7 +14,6 @@ FIELDS = [*KEY_FIELDS, *VALUE_FIELDS]
 HEADER = ",".join(FIELDS)
 
 ACCEPTED = "ok"
-BAD_VALUE = "bad_value"
 
 # A long file is parsed by several tasks, in runs of this many lines.
 LINES_PER_RUN = 1_000
@@ -23,69 +24,54 @@ def field_text(name: str, fields: Column) -> Column:
     return F.trim(F.get(fields, FIELDS.index(name)))
 
 
-def upload_lines(uploads: DataFrame) -> DataFrame:
+def upload_lines(uploads: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """The lines of each file, numbered from 1, without blank lines and headers."""
     pieces = F.split(F.regexp_replace("body", "\\A\ufeff", ""), "\n")
     return (
-        uploads.select("upload_id", "tournament_id", "uploaded_at", F.posexplode(pieces).alias("index", "piece"))
+        uploads.select(*file_key, "tournament_id", "uploaded_at", F.posexplode(pieces).alias("index", "piece"))
         .withColumns({"line_no": F.col("index") + 1, "raw_line": F.regexp_replace("piece", r"\r\z", "")})
         .drop("index", "piece")
         .where(~F.col("raw_line").isin("", HEADER))
-        .repartition("upload_id", F.floor(F.col("line_no") / LINES_PER_RUN))
+        .repartition(*file_key, F.floor(F.col("line_no") / LINES_PER_RUN))
     )
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
+def parse_uploads(uploads: DataFrame, with_awards: bool = False, file_key: Sequence[str] = ("upload_id",)) -> DataFrame:
     """One row per line with its ``status``, and with its typed fields if that is ``ok``.
 
     A line is rejected for the first of these that applies: ``field_count``, ``bad_key`` (a key field
     is no integer) and ``bad_value`` (``score`` or ``mecz`` is neither an integer nor left empty).
+    ``with_awards``, the score field may hold a director's ``award`` instead.
     """
     fields = F.col("fields")
     text = {name: field_text(name, fields) for name in FIELDS}
-    bad_key = F.greatest(*(F.isnull(name) for name in KEY_FIELDS))
-    bad_value = F.greatest(*(F.isnull(name) & ~text[name].isin(*NULL_FIELDS) for name in VALUE_FIELDS))
+    values = {name: parse_integer(text[name]) for name in FIELDS}
+    unreadable = {name: F.isnull(name) & ~text[name].isin(*NULL_FIELDS) for name in VALUE_FIELDS}
+    if with_awards:
+        values["award"] = parse_award(text["score"])
+        unreadable["score"] &= F.isnull("award")
     status = (
         F.when(F.size(fields) != len(FIELDS), "field_count")
-        .when(bad_key, "bad_key")
-        .when(bad_value, BAD_VALUE)
+        .when(F.greatest(*(F.isnull(name) for name in KEY_FIELDS)), "bad_key")
+        .when(F.greatest(*unreadable.values()), "bad_value")
         .otherwise(ACCEPTED)
     )
     accepted = F.col("status") == ACCEPTED
-    typed = [F.when(accepted, F.col(name)).alias(name) for name in FIELDS]
+    typed = [F.when(accepted, F.col(name)).alias(name) for name in values]
     return (
-        upload_lines(uploads)
+        upload_lines(uploads, file_key)
         .withColumn("fields", F.split("raw_line", ","))
-        .withColumns({name: parse_integer(text[name]) for name in FIELDS})
+        .withColumns(values)
         .withColumn("status", status)
-        .select("upload_id", "line_no", "tournament_id", "status", *typed, "raw_line", "uploaded_at")
+        .select(*file_key, "line_no", "tournament_id", "status", *typed, "raw_line", "uploaded_at")
     )
 
 
-def paper_lines(score_uploads: DataFrame, correction_uploads: DataFrame) -> DataFrame:
-    """The lines of score files and of directors' correction sheets together.
-
-    Their ids are unrelated, so ``upload_id`` becomes a pair that sorts a sheet after a score file of the same instant.
-    """
-
-    def numbered(uploads: DataFrame, is_sheet: bool) -> DataFrame:
-        upload_id = F.struct(F.lit(is_sheet).alias("is_sheet"), "upload_id").alias("upload_id")
-        return uploads.select(upload_id, "tournament_id", "uploaded_at", "body")
-
-    return parse_uploads(numbered(score_uploads, False).union(numbered(correction_uploads, True)))
-
-
 def accepted_scores(lines: DataFrame) -> DataFrame:
     """The readable lines as rows of the scores table."""
     return lines.where(F.col("status") == ACCEPTED).select(*SLOT, *VALUE_FIELDS)
 
 
-def last_on_paper(lines: DataFrame, values: list[str]) -> DataFrame:
-    """The values of the last line about each slot. A later file or line corrects an earlier one."""
-    last = F.max_by(F.struct(values), F.struct("uploaded_at", "upload_id", "line_no"))
-    return lines.groupBy(SLOT).agg(last.alias("last")).select(*SLOT, "last.*")
-
-
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The unreadable lines, with where they came from and why they were rejected."""
     return lines.where(F.col("status") != ACCEPTED).select(

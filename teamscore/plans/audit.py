@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teamscore.keys import BOARD
 from teamscore.operators import boards, forced_draw, ledger, segments
-from teamscore.plans import published
+from teamscore.plans import table_names
+from teamscore.plans.rescoring import scores_in_force
 from teamscore.sources.archive import Source, load_table, load_tables
 from teamscore.sources.snapshots import publish
 
 
 def complete_boards(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish the audit list of boards that have both scores entered."""
-    complete = boards.complete_boards(load_table(spark, source, "scores"))
-    return publish(complete, out, published.COMPLETE_BOARDS).select(BOARD)
+    complete = boards.complete_boards(scores_in_force(load_table(spark, source, "scores"), out))
+    return publish(complete, out, table_names.COMPLETE_BOARDS).select(BOARD)
 
 
 def pair_rooms(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,30 +26,31 @@ def pair_rooms(spark: SparkSession, source: Source) -> DataFrame:
 def board_scores(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish the audit table of board points: outcomes in IMP mode, near-tie corrections in BAM mode."""
     tables = load_tables(spark, source, "scores", "tournament_settings")
-    scored = boards.board_scores(boards.pair_rooms(tables.scores), tables.tournament_settings)
-    return publish(scored, out, published.BOARD_SCORES)
+    scored = boards.board_scores(boards.pair_rooms(scores_in_force(tables.scores, out)), tables.tournament_settings)
+    return publish(scored, out, table_names.BOARD_SCORES)
 
 
 def segment_balances(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish the audit table of each team's raw points per segment and the balance points they earn."""
-    return publish(segments.segment_balances(scored_segments(spark, source)), out, published.BALANCES)
+    return publish(segments.segment_balances(scored_segments(spark, source, out)), out, table_names.BALANCES)
 
 
 def segment_adjustments(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish the audit table of each segment's computed correction: board points plus balance points."""
-    return publish(segments.segment_adjustments(scored_segments(spark, source)), out, published.ADJUSTMENTS)
+    return publish(segments.segment_adjustments(scored_segments(spark, source, out)), out, table_names.ADJUSTMENTS)
 
 
 def exclude_scores(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish the scores with those of IMP-mode tournaments marked as not counting."""
     tables = load_tables(spark, source, "scores", "tournament_settings")
-    return publish(forced_draw.exclude_scores(tables.scores, tables.tournament_settings), out, published.SCORES)
+    scores = scores_in_force(tables.scores, out)
+    return publish(forced_draw.exclude_scores(scores, tables.tournament_settings), out, table_names.SCORES)
 
 
 def draw_vp_scale(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish the victory-point scales with the right draw for each IMP-mode tournament."""
     tables = load_tables(spark, source, "tabvp", "tournament_settings")
-    return publish(forced_draw.draw_vp_scale(tables.tabvp, tables.tournament_settings), out, published.SCALES)
+    return publish(forced_draw.draw_vp_scale(tables.tabvp, tables.tournament_settings), out, table_names.SCALES)
 
 
 def correction_deltas(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,7 +58,7 @@ def correction_deltas(spark: SparkSession, source: Source) -> DataFrame:
     return ledger.correction_deltas(load_table(spark, source, "match_changes"))
 
 
-def scored_segments(spark: SparkSession, source: Source) -> DataFrame:
+def scored_segments(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Every played segment of a usable tournament with its tally, rules and points."""
     tables = load_tables(spark, source, "scores", "tournament_settings")
-    return segments.score_segments(boards.pair_rooms(tables.scores), tables.tournament_settings)
+    return segments.score_segments(boards.pair_rooms(scores_in_force(tables.scores, out)), tables.tournament_settings)

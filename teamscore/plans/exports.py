@@ -1,70 +1,124 @@
-"""Capturing manual edits for tournament programs that keep no change log, by comparing exports."""
+"""Capturing manual edits that no change log sees, by comparing exports, and carrying them through a rescore."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamscore.functions.points import exact
+from teamscore.functions.points import comparable
 from teamscore.keys import MATCH
 from teamscore.operators.ledger import CHANGE_VALUES, export_differences
-from teamscore.plans.published import EXPORT_BASE, TEAM_MATCHES
-from teamscore.sources.archive import Source, empty_table, load_table
-from teamscore.sources.snapshots import Draft, publishing
-
-# What the last comparison found, and the log of all edits found so far.
+from teamscore.plans.export_base import CORRECTIONS, ExportBase
+from teamscore.plans.rescoring import rescore_archive
+from teamscore.plans.table_names import CAPTURED_CHANGES, LEDGER, LEDGER_ENTRIES, TEAM_MATCHES
+from teamscore.sources.archive import Source, load_table
+from teamscore.sources.schemas import CHANGE_LOG
+from teamscore.sources.scratch import scratch_folder
+from teamscore.sources.snapshots import Draft, Snapshot, despite_conflicts, publishing
+
+# What the last comparison found.
 EXPORT_DIFFERENCES = "export_differences"
-CAPTURED_CHANGES = "captured_changes"
 
 EXPORT_MARK = "last_export_digest"
 SEQ_MARK = "last_captured_seq"
+LOG_MARK = "captured_log"
+
+# Each folder's log has a name of its own that starts like this. It travels with the rows, wherever they are read.
+CAPTURED_LOG = "captured-"
 
-# Captured changes are numbered from here, far from the numbers of any program's own log.
+# Captured changes are numbered from here, so that a history shows them apart from a program's own.
 FIRST_SEQ = -(2**62)
 
+# An export is a DataFrame, or the ``team_matches`` of an archive.
+Export = Source | DataFrame
+
 
 def capture_export_edits(
-    spark: SparkSession, source: Source | DataFrame, out: str | None = None, earlier: Source | DataFrame | None = None
+    spark: SparkSession,
+    source: Export,
+    out: str | None = None,
+    earlier: Export | None = None,
+    live_from: str | None = None,
+    live_snapshot: int | None = None,
 ) -> DataFrame:
     """Compare an export of the matches with the one before, and log the edited corrections as manual changes.
 
-    An export is a DataFrame or an archive's ``team_matches``. By default ``earlier`` is the export that was
-    captured last, with whatever a rescore has published to ``out`` since. Comparing the same exports again
-    logs nothing. Ledger jobs read the log once their archive's ``changes_from`` names ``captured_changes``.
+    By default ``earlier`` is the export that was captured last, with whatever a rescore has published since.
+    ``live_from`` names the folder of a live rescore that does not share ``out``; it is remembered. If that
+    rescore has gone on since the export was made, ``live_snapshot`` is its last snapshot that the export has.
+
+    Comparing the same exports again logs nothing. Every job that keeps the ledger of ``out`` reads the log.
+    """
+    later, named = _corrections(spark, source), None if earlier is None else _corrections(spark, earlier)
+
+    def capture() -> DataFrame:
+        with publishing(spark, out) as draft:
+            _compare(draft, ExportBase(draft, live_from, live_snapshot), later, named)
+        return draft.read(EXPORT_DIFFERENCES)
+
+    # A running ledger stream publishes to the same folder.
+    return despite_conflicts(capture)
+
+
+def penalty_round_trip(
+    spark: SparkSession, source: Source, out: str | None = None, export: Export | None = None
+) -> DataFrame:
+    """Capture the penalties that directors typed into an export of the published matches, and rescore with them.
+
+    They join the logged penalties in the one ledger, and the rescored matches are the base of the next
+    comparison. Running again, also after a stop between the two steps, loses and repeats no edit. Without
+    an ``export``, only the edits captured so far count. The result has each rescored match with its edits.
     """
-    later = _corrections(spark, source)
+    out = out or scratch_folder(spark)
+    if export is not None:
+        capture_export_edits(spark, export, out)
+    rescore_archive(spark, source, out)
+
+    snapshot = Snapshot(spark, out)
+    rescored = snapshot.read(TEAM_MATCHES).where(F.isnotnull("rescored_as")).select(CORRECTIONS)
+    no_row = F.isnull("logged_edits")
+    values = (
+        F.when(no_row, 0).otherwise(F.col(name)).alias(name)
+        for name in ("logged_edits", "captured_edits", "h_adj", "v_adj")
+    )
+    return rescored.join(ledger_by_log(snapshot), MATCH, "left").select(*MATCH, *values, "corrh", "corrv")
+
+
+def ledger_by_log(snapshot: Snapshot) -> DataFrame:
+    """The stored ledger, with each match's changes told apart as ``logged_edits`` and ``captured_edits``."""
+    entries = snapshot.read(LEDGER_ENTRIES).where(F.col(CHANGE_LOG).startswith(CAPTURED_LOG))
+    counted = snapshot.read(LEDGER).join(entries.groupBy(MATCH).count(), MATCH, "left")
+    captured = F.coalesce("count", F.lit(0))
+    edits = {"logged_edits": F.col("manual_changes") - captured, "captured_edits": captured}
+    return counted.withColumns(edits).drop("count")
+
+
+def _compare(draft: Draft, base: ExportBase, later: DataFrame, earlier: DataFrame | None) -> None:
     later_digest = _digest(later)
-    with publishing(spark, out) as draft:
-        if earlier is None and draft.marks.get(EXPORT_MARK) == later_digest:
-            return draft.read(EXPORT_DIFFERENCES)
-        base = _corrections(spark, _stored_base(draft) if earlier is None else earlier)
-        differences = draft.replace(EXPORT_DIFFERENCES, export_differences(base, later)).result()
-
-        # An edit may be undone and made again, so only exports that the caller names can be a repeat.
-        comparison = f"{_digest(base)} {later_digest}"
-        if earlier is None or not _was_logged(draft, comparison):
-            draft.replace(EXPORT_BASE, later)
-            draft.marks[EXPORT_MARK] = later_digest
-            _log_edits(draft, differences.where(F.col("kind") == "edited"), comparison)
-    return differences
-
-
-def _corrections(spark: SparkSession, export: Source | DataFrame) -> DataFrame:
-    matches = export if isinstance(export, DataFrame) else load_table(spark, export, "team_matches")
-    return matches.select(*MATCH, "corrh", "corrv")
+    if earlier is None and draft.marks.get(EXPORT_MARK) == later_digest:
+        return
+    expected = base.corrections() if earlier is None else earlier
+    comparing = draft.replace(EXPORT_DIFFERENCES, export_differences(expected, later))
 
+    # An edit may be undone and made again, so only exports that the caller names can be a repeat.
+    comparison = f"{_digest(expected)} {later_digest}"
+    if earlier is None or not _was_logged(draft, comparison):
+        base.replace(later)
+        draft.marks[EXPORT_MARK] = later_digest
+        _log_edits(draft, comparing.result().where(F.col("kind") == "edited"), comparison)
 
-def _stored_base(draft: Draft) -> DataFrame:
-    for name in (EXPORT_BASE, TEAM_MATCHES):
-        if draft.has(name):
-            return draft.read(name)
-    return empty_table(draft.spark, "team_matches")
+
+def _corrections(spark: SparkSession, export: Export) -> DataFrame:
+    matches = export if isinstance(export, DataFrame) else load_table(spark, export, "team_matches")
+    return matches.select(CORRECTIONS)
 
 
 def _digest(export: DataFrame) -> str:
     """A value that equal exports share, in whatever order their rows come."""
-    hashes = F.xxhash64(F.to_json(F.struct(*MATCH, exact("corrh"), exact("corrv"))))
-    return str(export.select(F.sum(hashes.cast("decimal(28, 0)"))).first()[0])
+    hashes = F.xxhash64(F.to_json(F.struct(*MATCH, comparable("corrh"), comparable("corrv"))))
+    return str(export.select(F.sum(hashes.cast("decimal(38, 0)"))).first()[0])
 
 
 def _was_logged(draft: Draft, comparison: str) -> bool:
@@ -83,6 +137,7 @@ def _log_edits(draft: Draft, edits: DataFrame, comparison: str) -> None:
         F.current_timestamp().alias("changed_at"),
         F.current_timestamp().alias("received_at"),
         F.lit("found by comparing exports").alias("reason"),
+        F.lit(draft.marks.setdefault(LOG_MARK, CAPTURED_LOG + uuid.uuid4().hex)).alias(CHANGE_LOG),
         F.lit(comparison).alias("comparison"),
     )
     logged = draft.append(CAPTURED_CHANGES, changes).result()

@@ -5,11 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teamscore.operators import feed
+from teamscore.keys import SLOT
+from teamscore.operators import amendments, feed, paper
+from teamscore.operators.boards import pair_rooms
 from teamscore.operators.feed import EVENT_COLUMNS
+from teamscore.operators.segments import score_segments, segment_balances
 from teamscore.operators.settings import tournament_inventory
-from teamscore.operators.uploads import accepted_scores, paper_lines, parse_uploads, rejected_lines
-from teamscore.sources.archive import Source, load_table, load_tables
+from teamscore.operators.uploads import accepted_scores, parse_uploads, rejected_lines
+from teamscore.sources.archive import (
+    SALVAGED_FROM,
+    Source,
+    as_archive,
+    load_table,
+    load_tables,
+    salvage_table,
+    save_table,
+)
+from teamscore.sources.schemas import SCHEMAS
+from teamscore.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from teamscore.sources.snapshots import publish, publishing
 
 IMPORTED_UPLOADS = "imported_uploads"
@@ -19,6 +32,14 @@ UPLOAD_QUARANTINE = "upload_quarantine"
 MERGED_SCORES = "merged_scores"
 CONSOLIDATED_SCORES = "consolidated_scores"
 
+# The paper files that were read so far and their lines, what became of each line, and the tables that follow from it.
+PAPER_FILES = "paper_files"
+PAPER_LINES = "paper_lines"
+PAPER_ACCOUNT = "paper_account"
+CURRENT_SCORES = "current_scores"
+APPLIED_AWARDS = "applied_awards"
+UNAPPLIED_LINES = "unapplied_lines"
+
 SCORE_SOURCES = ("scores", "score_events", "score_uploads", "correction_uploads")
 
 
@@ -68,5 +89,58 @@ def consolidate_scores(spark: SparkSession, source: Source, out: str | None = No
     latest file counts. Other jobs use these scores once their archive's ``scores_from`` names this table.
     """
     tables = load_tables(spark, source, *SCORE_SOURCES)
-    lines = paper_lines(tables.score_uploads, tables.correction_uploads)
-    return publish(feed.consolidate_scores(tables.scores, tables.score_events, lines), out, CONSOLIDATED_SCORES)
+    with short_lived_scratch(spark):
+        on_paper = amendments.paper_amendments(tables.score_uploads, tables.correction_uploads)
+        amended = materialize(amendments.strongest(amendments.feed_amendments(tables.score_events), on_paper))
+        return publish(amendments.consolidate_scores(tables.scores, amended), out, CONSOLIDATED_SCORES)
+
+
+def apply_paper_sheets(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+    """Apply score files and directors' sheets over the terminal and stored scores, and account for every line.
+
+    A line is ``applied``, ``superseded``, ``blank`` or rejected with a reason. The snapshot holds the
+    ``current_scores``, the ``applied_awards`` and the ``unapplied_lines``. Each file is parsed once and its lines
+    are kept, so files may come in any order and need not stay in the archive.
+    """
+    tables = load_tables(spark, source, *SCORE_SOURCES)
+    files = paper.paper_files(tables.score_uploads, tables.correction_uploads)
+    with short_lived_scratch(spark), publishing(spark, out) as draft:
+        merging = draft.alongside(lambda: materialize(feed.merge_events(tables.scores, tables.score_events)))
+        if draft.has(PAPER_FILES):
+            files = files.join(draft.read(PAPER_FILES), paper.FILE, "left_anti")
+        draft.append(PAPER_FILES, files.select(paper.FILE))
+        draft.append(PAPER_LINES, paper.paper_lines(files))
+
+        lines = draft.read(PAPER_LINES)
+        applied, merged = materialize(paper.applied_lines(lines)), merging.result().drop("seq", "origin")
+        draft.alongside(lambda: draft.replace(CURRENT_SCORES, amendments.amend(merged, applied)))
+        draft.replace(APPLIED_AWARDS, applied.where(F.isnotnull("award")).select(*SLOT, "award", *paper.LINE))
+        account = draft.replace(PAPER_ACCOUNT, paper.account_for_lines(lines, applied, merged)).result()
+        unapplied = account.where(F.col("status") != paper.APPLIED).withColumnRenamed("status", "reason")
+        draft.replace(UNAPPLIED_LINES, unapplied.select(*paper.LINE, "tournament_id", "reason", "raw_line"))
+    return account
+
+
+def salvage_text_export(
+    spark: SparkSession, source: Source, out: str | None = None, table: str = "match_changes"
+) -> DataFrame:
+    """Load a damaged CSV or JSON table: publish its sound records with their types, and quarantine the others.
+
+    The result has every record with its ``file``: ``loaded`` with its values, or ``quarantined`` with its text.
+    """
+    sound, damaged = salvage_table(spark, source, table, out)
+    columns, format = SCHEMAS[table].names, F.lit(as_archive(source).format).alias("format")
+    loaded = sound.select(format, F.lit("loaded").alias("status"), *columns, F.col(SALVAGED_FROM).alias("file"))
+    quarantined = damaged.select(format, F.lit("quarantined").alias("status"), "file", "raw_record")
+    return loaded.unionByName(quarantined, allowMissingColumns=True)
+
+
+def bucket_scores(spark: SparkSession, source: Source, out: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Store the scores by match, so that later jobs pair and sum them without a shuffle, and return their balances.
+
+    The copy is ``<out>/scores.parquet``; other jobs read it once their archive's ``scores_from`` names it.
+    By default it has as many ``buckets`` as the session has shuffle partitions.
+    """
+    tables, out = load_tables(spark, source, "scores", "tournament_settings"), out or scratch_folder(spark)
+    save_table(tables.scores, out, "scores", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return segment_balances(score_segments(pair_rooms(load_table(spark, out, "scores")), tables.tournament_settings))

@@ -2,6 +2,9 @@
 
 Steps that take ``only``, a selection of matches or tournaments, replace the rows of those and leave
 all others as they are, whichever job published them. Without it they replace whole tables.
+
+Every job scores the same slots with the same ledger: the stored scores under all amendments that any job
+has published, and the edits of all logs. It publishes the scores of whatever it rescores.
 """
 
 from __future__ import annotations
@@ -12,46 +15,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH, ROUND, TOURNAMENT
+from teamscore.operators.amendments import amend, strongest
 from teamscore.operators.boards import board_scores, paired
-from teamscore.operators.forced_draw import draw_vp_scale, exclude_scores
+from teamscore.operators.forced_draw import exclude_scores
 from teamscore.operators.ledger import (
+    CHANGE,
     MODE_AMOUNTS,
     accumulate_ledger,
     entries_in_both_modes,
     manual_changes,
+    manual_edits,
     opening_in_both_modes,
     state_ledger,
+    with_log_name,
 )
 from teamscore.operators.matches import ruled_matches, updated_matches
 from teamscore.operators.segments import score_tallies, segment_adjustments, segment_balances, team_balance
 from teamscore.operators.settings import usable_settings
+from teamscore.plans.export_base import record_batch_writes
+from teamscore.plans.table_names import (
+    ADJUSTMENTS,
+    AMENDED_SLOTS,
+    BALANCES,
+    BOARD_SCORES,
+    CAPTURED_CHANGES,
+    COMPLETE_BOARDS,
+    LEDGER,
+    LEDGER_ENTRIES,
+    REJECTED_TOURNAMENTS,
+    SCALES,
+    SCORES,
+    TEAM_MATCHES,
+)
 from teamscore.sources.archive import Tables
 from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.scratch import materialize
 from teamscore.sources.selection import Selection
 from teamscore.sources.snapshots import Draft, Snapshot
 
-# The archive's own tables, as rescored.
-TEAM_MATCHES = "team_matches"
-SCORES = "scores"
-SCALES = "tabvp"
-
-# The ledger, and the changes that it already includes.
-LEDGER = "ledger"
-LEDGER_ENTRIES = "ledger_entries"
-
-# The audit tables, one for each stage of a rescore. Every rescored match has its rows in them.
-COMPLETE_BOARDS = "complete_boards"
-BOARD_SCORES = "board_scores"
-BALANCES = "balances"
-ADJUSTMENTS = "adjustments"
-
-REJECTED_TOURNAMENTS = "rejected_tournaments"
-
-# The corrections that the tournament program holds if nobody edits them, where exports are compared.
-EXPORT_BASE = "export_base"
-
-_KEYED_BY_TOURNAMENT = (SCORES, SCALES, REJECTED_TOURNAMENTS)
+_KEYED_BY_TOURNAMENT = (SCALES, REJECTED_TOURNAMENTS)
 
 
 def store(draft: Draft, name: str, rows: DataFrame, only: Selection | None = None) -> Future[DataFrame]:
@@ -102,9 +104,20 @@ class Waiting:
         self._draft.replace(self._name, owed.join(scored.select(MATCH), MATCH, "left_anti"))
 
 
-def open_ledger(draft: Draft, tables: Tables) -> DataFrame:
-    """The stored ledger under the current settings. It is created from the opening rows if absent, else kept."""
+def with_captured(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+    """The manual ones of some changes, and the edits that were captured from exports into this folder."""
+    edits = manual_edits(changes)
+    return edits.union(manual_edits(snapshot.read(CAPTURED_CHANGES))) if snapshot.has(CAPTURED_CHANGES) else edits
+
+
+def open_ledger(draft: Draft, tables: Tables, rescoring: Selection) -> DataFrame:
+    """The stored ledger under the current settings. It is created from the opening rows if absent, else kept.
+
+    Captured edits of the matches that the caller is ``rescoring`` are added first, so that it does not erase them.
+    """
     settings = tables.tournament_settings
+    if draft.has(CAPTURED_CHANGES):
+        return update_ledger(draft, tables, rescoring.published(draft, CAPTURED_CHANGES))
     if draft.has(LEDGER):
         return state_ledger(draft.read(LEDGER), settings)
     adopt_rules(draft, LEDGER, settings)
@@ -112,19 +125,19 @@ def open_ledger(draft: Draft, tables: Tables) -> DataFrame:
     return tables.opening_ledger
 
 
-def current_ledger(snapshot: Snapshot, tables: Tables) -> DataFrame:
-    """The ledger as :func:`update_ledger` would leave it, without storing anything."""
+def current_ledger(snapshot: Snapshot, tables: Tables, changes: DataFrame) -> DataFrame:
+    """The ledger as :func:`update_ledger` would leave it after these and the captured changes. Stores nothing."""
     stored = snapshot.read(LEDGER) if snapshot.has(LEDGER) else opening_in_both_modes(tables.opening_ledger)
-    amounts = accumulate_ledger(stored, _new_entries(snapshot, tables.match_changes), MODE_AMOUNTS)
+    amounts = accumulate_ledger(stored, _new_entries(snapshot, with_captured(snapshot, changes)), MODE_AMOUNTS)
     return state_ledger(amounts, tables.tournament_settings)
 
 
 def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame:
     """Add the manual changes that the stored ledger does not include yet, and return the whole ledger.
 
-    The entries are published together with the ledger, so each change counts once whenever it arrives
-    and however often this runs. They are kept under both modes whatever the settings say, and the rows
-    of a tournament are stated anew whenever its rules change.
+    The entries are published together with the ledger, so each change counts once whenever it arrives,
+    in whichever log, and however often this runs. They are kept under both modes whatever the settings say,
+    and the rows of a tournament are stated anew whenever its rules change.
     """
     settings = tables.tournament_settings
     appending = draft.append(LEDGER_ENTRIES, _new_entries(draft, changes).sortWithinPartitions(MATCH))
@@ -144,6 +157,30 @@ def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame
     return draft.read(LEDGER)
 
 
+def amend_slots(draft: Draft, only: Selection, *offered: DataFrame) -> DataFrame:
+    """Store those offered amendments that beat what any job has published, and return all of the selection."""
+    known = [only.published(draft, AMENDED_SLOTS)] if draft.has(AMENDED_SLOTS) else []
+    return draft.upsert(AMENDED_SLOTS, strongest(*offered, *known), MATCH).result()
+
+
+def current_scores(snapshot: Snapshot, stored: DataFrame, only: Selection | None = None) -> DataFrame:
+    """The stored scores of a selection, or all, under the published amendments."""
+    if not snapshot.has(AMENDED_SLOTS):
+        return stored
+    layout = snapshot.layout(AMENDED_SLOTS)
+    return amend(stored, _amendments(snapshot, only), layout.bulk_rows + layout.later_rows)
+
+
+def publish_scores(
+    draft: Draft, stored: DataFrame, settings: DataFrame, only: Selection | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Store and return the :func:`current_scores`, uncounted in IMP mode. ``sizes`` counts the stored by tournament."""
+    if draft.has(AMENDED_SLOTS):
+        # Counting both inputs finds the large tournaments without evaluating the join between them.
+        sizes = stored.select(TOURNAMENT).union(_amendments(draft, only).select(TOURNAMENT)).groupBy(TOURNAMENT).count()
+    return store(draft, SCORES, exclude_scores(current_scores(draft, stored, only), settings, sizes), only).result()
+
+
 def publish_boards(draft: Draft, boards: DataFrame, only: Selection | None = None) -> DataFrame:
     """Store complete boards and return them as stored, so that later steps need not shuffle the scores again."""
     return store(draft, COMPLETE_BOARDS, boards, only).result()
@@ -159,14 +196,6 @@ def publish_audit(draft: Draft, boards: DataFrame, settings: DataFrame, only: Se
     return tallies
 
 
-def publish_forced_draw(
-    draft: Draft, tables: Tables, sizes: DataFrame | None = None, only: Selection | None = None
-) -> None:
-    """Store the scores and scales, changed so that the tournament program draws every IMP-mode match."""
-    store(draft, SCORES, exclude_scores(tables.scores, tables.tournament_settings, sizes), only)
-    store(draft, SCALES, draw_vp_scale(tables.tabvp, tables.tournament_settings), only)
-
-
 def publish_results(draft: Draft, rescored: DataFrame, only: Selection | None = None) -> DataFrame:
     """Store rescored matches with all their other columns, and return the rows written."""
     return _expect_in_export(draft, store(draft, TEAM_MATCHES, updated_matches(rescored), only).result())
@@ -178,15 +207,17 @@ def upsert_results(draft: Draft, rescored: DataFrame) -> DataFrame:
 
 
 def _expect_in_export(draft: Draft, written: DataFrame) -> DataFrame:
-    """Keep the next comparison of exports from taking a rescore's own writes for manual edits."""
-    if draft.has(EXPORT_BASE):
-        draft.upsert(EXPORT_BASE, written.where(F.isnotnull("rescored_as")).select(*MATCH, "corrh", "corrv"), MATCH)
+    record_batch_writes(draft, written)
     return written
 
 
+def _amendments(snapshot: Snapshot, only: Selection | None) -> DataFrame:
+    return snapshot.read(AMENDED_SLOTS) if only is None else only.published(snapshot, AMENDED_SLOTS)
+
+
 def _new_entries(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     entries = entries_in_both_modes(changes)
     if not snapshot.has(LEDGER_ENTRIES):
         return entries
     included = snapshot.read(LEDGER_ENTRIES, KeyRanges(manual_changes(changes), ROUND))
-    return entries.join(included, "seq", "left_anti")
+    return entries.join(with_log_name(included), CHANGE, "left_anti")

@@ -14,27 +14,28 @@ from teamscore.functions.points import add_points, or_zero
 from teamscore.functions.scoring import BAM, IMP
 from teamscore.keys import MATCH, TOURNAMENT
 from teamscore.operators import feed, matches
+from teamscore.operators.amendments import feed_amendments, paper_amendments
 from teamscore.operators.boards import complete_boards, complete_in_version
 from teamscore.operators.forced_draw import draw_vp_scale, uncounted
 from teamscore.operators.ledger import full_ledger, usable_ledger
 from teamscore.operators.matches import STORED_VALUES, ruled_matches
 from teamscore.operators.quality import pending_rescores
 from teamscore.operators.settings import only_mode, rejected_tournaments, usable_settings
-from teamscore.operators.uploads import paper_lines
 from teamscore.plans import published
 from teamscore.plans.ingest import SCORE_SOURCES
 from teamscore.plans.published import (
-    REJECTED_TOURNAMENTS,
-    TEAM_MATCHES,
     Waiting,
+    amend_slots,
     open_ledger,
     publish_audit,
     publish_boards,
-    publish_forced_draw,
     publish_results,
+    publish_scores,
     update_ledger,
     upsert_results,
+    with_captured,
 )
+from teamscore.plans.table_names import ADJUSTMENTS, AMENDED_SLOTS, REJECTED_TOURNAMENTS, SCALES, SCORES, TEAM_MATCHES
 from teamscore.skew.groups import join_stored
 from teamscore.skew.joins import restrict
 from teamscore.sources.archive import Source, Tables, load_table, load_tables
@@ -59,15 +60,18 @@ def rescore_archive(spark: SparkSession, source: Source, out: str | None = None)
     """Bring the ledger up to date, rescore every tournament in its own mode and publish one snapshot.
 
     The snapshot holds the rescored matches, scores and scales, the ledger, the audit tables and the
-    rejected tournaments. Matches of a rejected tournament keep their stored values.
+    rejected tournaments. Matches of a rejected tournament keep their stored values. Slots that other jobs
+    have taken from paper or from the feed keep those scores, and edits captured from exports count.
     """
     tables = load_tables(spark, source, *RESULT_TABLES, "tabvp")
     settings = tables.tournament_settings
     with short_lived_scratch(spark), publishing(spark, out) as draft:
-        ledger = draft.alongside(update_ledger, draft, tables, tables.match_changes)
-        sizes = _start_from_stored_scores(draft, tables)
-        draft.alongside(lambda: publish_forced_draw(draft, tables, sizes.result()))
-        segments = publish_audit(draft, publish_boards(draft, complete_boards(tables.scores)), settings)
+        ledger = draft.alongside(update_ledger, draft, tables, with_captured(draft, tables.match_changes))
+        sizes = _count_and_reject(draft, tables)
+        current = draft.alongside(lambda: publish_scores(draft, tables.scores, settings, sizes=sizes.result()))
+        draft.alongside(lambda: draft.replace(SCALES, draw_vp_scale(tables.tabvp, settings)))
+        scores = current.result() if draft.has(AMENDED_SLOTS) else tables.scores
+        segments = publish_audit(draft, publish_boards(draft, complete_boards(scores)), settings)
         ruled = ruled_matches(tables.team_matches, settings, keep_rejected=True)
         results = publish_results(draft, matches.rescore_segments(ruled, segments, ledger.result()))
 
@@ -96,21 +100,21 @@ def rescore_tournaments(
     with short_lived_scratch(spark), publishing(spark, out) as draft:
         # A new folder starts as a copy of the other tournaments, so that its snapshots hold the whole archive.
         unrescored = tables.team_matches.withColumn("rescored_as", F.lit(None).cast("string"))
-        copies = {TEAM_MATCHES: unrescored, published.SCORES: tables.scores, published.SCALES: tables.tabvp}
+        copies = {TEAM_MATCHES: unrescored, SCORES: tables.scores, SCALES: tables.tabvp}
         for name, rows in copies.items():
             if not draft.has(name):
                 draft.replace(name, chosen.rest_of(rows))
 
-        ledger = draft.alongside(update_ledger, draft, tables, chosen.rows_of(tables.match_changes))
+        changes = chosen.rows_of(with_captured(draft, tables.match_changes))
+        ledger = draft.alongside(update_ledger, draft, tables, changes)
         rejected = rejected_tournaments(settings, *map(listed.rows_of, (tables.team_matches, tables.scores)))
         published.store(draft, REJECTED_TOURNAMENTS, rejected, listed)
+        draft.alongside(_publish_scales, draft, tables.tabvp, settings, chosen)
 
-        own = Tables(tournament_settings=settings, tabvp=chosen.rows_of(tables.tabvp))
         stored, events, *uploads = (chosen.rows_of(getattr(tables, name)) for name in SCORE_SOURCES)
-        own.scores = materialize(feed.consolidate_scores(stored, events, paper_lines(*uploads)).drop("source"))
-        draft.alongside(publish_forced_draw, draft, own, only=chosen)
-
-        segments = publish_audit(draft, publish_boards(draft, complete_boards(own.scores), chosen), settings, chosen)
+        amend_slots(draft, chosen, feed_amendments(events), paper_amendments(*uploads))
+        scores = publish_scores(draft, stored, settings, chosen)
+        segments = publish_audit(draft, publish_boards(draft, complete_boards(scores), chosen), settings, chosen)
         ruled = ruled_matches(chosen.narrow(tables.team_matches), settings)
         publish_results(draft, matches.rescore_segments(ruled, segments, chosen.narrow(ledger.result())), chosen)
 
@@ -141,25 +145,27 @@ def accumulate_ledger(spark: SparkSession, source: Source, out: str | None = Non
 def rescore_incremental(
     spark: SparkSession, source: Source, out: str | None = None, since: datetime = FEED_START
 ) -> DataFrame:
-    """Rescore only the matches with newly received score events, and upsert them and their audit rows.
+    """Rescore only the matches with newly received score events, and upsert them, their scores and audit rows.
 
-    The first run reads the feed from ``since``, as does the first after a rescore from the stored scores
-    alone. Later runs go on from the last arrival seen, including that instant, because rescoring a match
-    again is harmless and missing one is not. A match that cannot be scored yet stays due. The result has
-    the rescored matches, and whether the feed ``changed`` what the stored scores alone would give. As
-    long as no later event arrives, running again returns the same matches.
+    The first run reads the feed from ``since``. Later runs go on from the last arrival seen, including that
+    instant, because rescoring a match again is harmless and missing one is not. An event never replaces a
+    published paper score, and a match that cannot be scored yet stays due. The result has the rescored
+    matches, and whether their amendments ``changed`` what the stored scores alone would give. As long as
+    no later event arrives, running again returns the same matches.
     """
     tables = load_tables(spark, source, *SCORING_TABLES, "score_events")
     with short_lived_scratch(spark), publishing(spark, out) as draft:
-        ledger, earlier_mark = open_ledger(draft, tables), draft.marks.get(FEED_MARK)
-        waiting = Waiting(draft, LAST_INCREMENT)
+        waiting, earlier_mark = Waiting(draft, LAST_INCREMENT), draft.marks.get(FEED_MARK)
         touched = _newly_touched(draft, tables.score_events, since, waiting.ready(tables))
+        amending = draft.alongside(amend_slots, draft, touched, feed_amendments(touched.rows_of(tables.score_events)))
+        ledger = open_ledger(draft, tables, touched)
         settings = touched.narrow(tables.tournament_settings)
         ruled = ruled_matches(touched.rows_of(tables.team_matches), settings)
         waiting.update(touched.keys, scored=ruled)
 
-        scores, events = touched.rows_of(tables.scores), touched.rows_of(tables.score_events)
-        versions = materialize(feed.stored_and_merged_boards(scores, events))
+        scores, as_events = touched.rows_of(tables.scores), amending.result().withColumn("seq", F.lit(0))
+        draft.alongside(publish_scores, draft, scores, settings, touched)
+        versions = materialize(feed.stored_and_merged_boards(scores, as_events))
         boards = complete_in_version(versions, feed.MERGED)
         draft.alongside(publish_boards, draft, boards, touched)
         draft.alongside(publish_audit, draft, boards, settings, touched)
@@ -182,11 +188,12 @@ def reapply_ledger(spark: SparkSession, source: Source, out: str | None = None)
     tables = load_tables(spark, source, *RESULT_TABLES)
     settings = tables.tournament_settings
     with publishing(spark, out) as draft:
-        ledger = update_ledger(draft, tables, tables.match_changes).where(F.col("manual_changes") > 0)
+        changes = with_captured(draft, tables.match_changes)
+        ledger = update_ledger(draft, tables, changes).where(F.col("manual_changes") > 0)
         edited = restrict(tables.team_matches, ledger, MATCH)
         _rescore_unscored(draft, tables, ruled_matches(edited, settings), ledger)
         current = ruled_matches(draft.read(TEAM_MATCHES).join(edited, MATCH, "left_semi"), settings)
-        rescored = materialize(matches.apply_corrections(current, draft.read(published.ADJUSTMENTS), ledger))
+        rescored = materialize(matches.apply_corrections(current, draft.read(ADJUSTMENTS), ledger))
         unchanged = F.struct("corrh", "corrv").eqNullSafe(F.struct("stored.corrh", "stored.corrv"))
         upsert_results(draft, rescored.where(~unchanged))
 
@@ -216,20 +223,22 @@ def ledger_in_force(tables: Tables, ledger_from: str | None = None) -> DataFrame
     """The ledger stored in an output folder, or else the opening one, plus all edits that it lacks."""
     if ledger_from is None:
         return full_ledger(tables.opening_ledger, tables.match_changes, tables.tournament_settings)
-    return published.current_ledger(Snapshot(tables.match_changes.sparkSession, ledger_from), tables)
+    snapshot = Snapshot(tables.match_changes.sparkSession, ledger_from)
+    return published.current_ledger(snapshot, tables, tables.match_changes)
+
+
+def scores_in_force(stored: DataFrame, out: str | None) -> DataFrame:
+    """The stored scores under the amendments that were published to an output folder, if one is given."""
+    return stored if out is None else published.current_scores(Snapshot(stored.sparkSession, out), stored)
 
 
 def _rescored(tables: Tables, ledger_from: str | None) -> DataFrame:
     ruled = ruled_matches(tables.team_matches, tables.tournament_settings)
-    return matches.rescore(ruled, tables.scores, ledger_in_force(tables, ledger_from))
-
+    return matches.rescore(ruled, scores_in_force(tables.scores, ledger_from), ledger_in_force(tables, ledger_from))
 
-def _start_from_stored_scores(draft: Draft, tables: Tables) -> Future[DataFrame]:
-    """Report the rejected tournaments, and count each tournament's scores so that joins can split the large ones.
 
-    What the feed had added is about to be overwritten, so the next incremental run has to read it anew.
-    """
-    draft.marks.pop(FEED_MARK, None)
+def _count_and_reject(draft: Draft, tables: Tables) -> Future[DataFrame]:
+    """Report the rejected tournaments, and count each tournament's scores so that joins can split the large ones."""
 
     def count_and_report() -> DataFrame:
         sizes = materialize(tables.scores.groupBy(TOURNAMENT).count())
@@ -244,25 +253,30 @@ def _rescore_mode(spark: SparkSession, source: Source, out: str | None, mode: st
     tables = load_tables(spark, source, *SCORING_TABLES)
     settings = only_mode(tables.tournament_settings, mode)
     with short_lived_scratch(spark), publishing(spark, out) as draft:
-        sizes, ledger = _start_from_stored_scores(draft, tables), open_ledger(draft, tables)
+        sizes = _count_and_reject(draft, tables)
         chosen = Selection.of(usable_settings(settings), TOURNAMENT, scattered=True)
-
-        def publish_inputs() -> None:
-            scores = chosen.rows_of(tables.scores, sizes.result())
-            published.store(draft, published.SCORES, uncounted(scores) if mode == IMP else scores, chosen)
-            scales = draw_vp_scale(chosen.rows_of(load_table(spark, source, "tabvp")), settings)
-            published.store(draft, published.SCALES, scales, chosen)
-
-        # BAM mode leaves scores and scales as they are, but published ones must not lag behind the matches.
-        if mode == IMP or draft.has(published.SCORES):
-            draft.alongside(publish_inputs)
-        boards = publish_boards(draft, chosen.reduce(tables.scores, complete_boards), chosen)
-        segments = publish_audit(draft, boards, settings, chosen)
+        ledger = draft.alongside(open_ledger, draft, tables, chosen)
+
+        def publish_own_scores() -> DataFrame:
+            scores = published.current_scores(draft, chosen.rows_of(tables.scores, sizes.result()), chosen)
+            return published.store(draft, SCORES, uncounted(scores) if mode == IMP else scores, chosen).result()
+
+        current = draft.alongside(publish_own_scores)
+        # BAM mode leaves the scales as they are, but a published one must not go on forcing a draw.
+        if mode == IMP or draft.has(SCALES):
+            draft.alongside(lambda: _publish_scales(draft, load_table(spark, source, "tabvp"), settings, chosen))
+        is_amended = draft.has(AMENDED_SLOTS)
+        boards = complete_boards(current.result()) if is_amended else chosen.reduce(tables.scores, complete_boards)
+        segments = publish_audit(draft, publish_boards(draft, boards, chosen), settings, chosen)
         ruled = ruled_matches(tables.team_matches, settings)
-        results = publish_results(draft, matches.rescore_segments(ruled, segments, ledger), chosen)
+        results = publish_results(draft, matches.rescore_segments(ruled, segments, ledger.result()), chosen)
     return results.select(*MATCH, *STORED_VALUES)
 
 
+def _publish_scales(draft: Draft, scales: DataFrame, settings: DataFrame, chosen: Selection) -> None:
+    published.store(draft, SCALES, draw_vp_scale(chosen.rows_of(scales), settings), chosen)
+
+
 def _listed_tournaments(tables: Tables, tournaments: DataFrame | Collection[int] | None) -> DataFrame:
     if tournaments is None:
         columns = ["upload_id", *TOURNAMENT, "uploaded_at"]
@@ -314,6 +328,7 @@ def _rescore_unscored(draft: Draft, tables: Tables, ruled: DataFrame, ledger: Da
         wanted = wanted.join(draft.read(TEAM_MATCHES), wanted.columns, "left_anti")
     unscored = Selection.of(wanted, MATCH)
     if is_first_run or unscored.count:
-        boards = publish_boards(draft, complete_boards(unscored.rows_of(tables.scores)), unscored)
+        scores = publish_scores(draft, unscored.rows_of(tables.scores), tables.tournament_settings, unscored)
+        boards = publish_boards(draft, complete_boards(scores), unscored)
         segments = publish_audit(draft, boards, tables.tournament_settings, unscored)
         upsert_results(draft, matches.rescore_segments(unscored.rows_of(ruled), segments, ledger))

@@ -1,16 +1,8 @@
 -- The rows of each slot from the most trusted source that has any.
-WITH uploads AS (
-    SELECT [0, upload_id] AS upload_id, tournament_id, uploaded_at, body FROM score_uploads
-    UNION ALL
-    SELECT [1, upload_id], tournament_id, uploaded_at, body FROM correction_uploads
-), offered AS (
+WITH offered AS (
     SELECT tournament_id, rnd, segment, tabl, board, room, score, mecz, 'paper' AS source, 1 AS precedence
-    FROM {upload_lines} JOIN uploads USING (upload_id, tournament_id)
-    WHERE score IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY tournament_id, rnd, segment, tabl, board, room
-        ORDER BY uploaded_at DESC, upload_id DESC, line_no DESC
-    ) = 1
+    FROM {paper_lines}
+    WHERE status = 'applied'
     UNION ALL
     SELECT tournament_id, rnd, segment, tabl, board, room, score, mecz, 'feed', 2 FROM {latest_events}
     UNION ALL

@@ -1,9 +1,5 @@
 -- Every match after the tournaments with new scores or sheets were rescored from their consolidated scores.
-WITH consolidated AS {consolidate_scores}, any_uploads AS (
-    FROM score_uploads UNION ALL BY NAME FROM correction_uploads
-), listed AS (
-    WITH score_uploads AS (FROM any_uploads) FROM {pending_rescores}
-), rescored AS (
+WITH consolidated AS {consolidate_scores}, listed AS {pending_with_sheets}, rescored AS (
     WITH scores AS (FROM consolidated) FROM {rescore_archive}
 )
 FROM rescored SEMI JOIN listed USING (tournament_id)

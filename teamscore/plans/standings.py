@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from teamscore.keys import MATCH
 from teamscore.operators import awards, pairings, sheets, standings
-from teamscore.operators.uploads import parse_uploads
-from teamscore.plans.rescoring import RESULT_TABLES, final_results, ledger_in_force
-from teamscore.sources.archive import Source, empty_table, load_tables
+from teamscore.operators.amendments import feed_amendments, paper_amendments, strongest
+from teamscore.plans.ingest import SCORE_SOURCES
+from teamscore.plans.rescoring import RESULT_TABLES, final_results, ledger_in_force, scores_in_force
+from teamscore.sources.archive import Source, load_tables
+from teamscore.sources.scratch import materialize
+from teamscore.sources.selection import Selection
 from teamscore.sources.snapshots import publish
 
 MATCH_SHEETS = "match_sheets"
@@ -18,9 +22,8 @@ PAIRINGS = "pairings"
 def match_sheets(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish one sheet per match that explains its points, as one JSON document per line."""
     tables = load_tables(spark, source, *RESULT_TABLES, "teams")
-    rows = sheets.match_sheets(
-        tables.team_matches, tables.scores, tables.tournament_settings, ledger_in_force(tables, out), tables.teams
-    )
+    scores, ledger = scores_in_force(tables.scores, out), ledger_in_force(tables, out)
+    rows = sheets.match_sheets(tables.team_matches, scores, tables.tournament_settings, ledger, tables.teams)
     return publish(rows, out, MATCH_SHEETS, "json")
 
 
@@ -56,16 +59,16 @@ def team_season_totals(spark: SparkSession, source: Source, ledger_from: str | N
     return standings.season_totals(final_results(load_tables(spark, source, *RESULT_TABLES), ledger_from))
 
 
-def score_artificial_results(spark: SparkSession, source: Source) -> DataFrame:
-    """Rescore the matches in which a director awarded a result such as ``A+`` or ``60%`` on paper.
+def score_artificial_results(spark: SparkSession, source: Source, ledger_from: str | None = None) -> DataFrame:
+    """Rescore the matches in which a director awarded a result such as ``A+`` or ``60%``, in a file or on a sheet.
 
-    The points are those earned on the boards, before manual penalties.
+    Their other boards have the latest paper, terminal or stored scores, and manual penalties count.
     """
-    tables = load_tables(spark, source, "score_uploads", "team_matches", "scores", "tournament_settings")
-    return awards.results_with_awards(
-        parse_uploads(tables.score_uploads),
-        tables.team_matches,
-        tables.scores,
-        tables.tournament_settings,
-        empty_table(spark, "opening_ledger"),
-    )
+    tables = load_tables(spark, source, *{*RESULT_TABLES, *SCORE_SOURCES})
+    settings = tables.tournament_settings
+    on_paper = materialize(paper_amendments(tables.score_uploads, tables.correction_uploads))
+    awarded = materialize(awards.awarded_boards(on_paper, settings))
+    own = Selection.of(awarded, MATCH, scattered=True).rows_of
+    amended = materialize(strongest(feed_amendments(own(tables.score_events)), own(on_paper)))
+    ledger = ledger_in_force(tables, ledger_from)
+    return awards.results_with_awards(awarded, own(tables.team_matches), own(tables.scores), amended, settings, ledger)
