@@ -1,4 +1,4 @@
-"""The ledger of manual penalties, kept current as edits arrive."""
+"""The ledger of manual penalties, kept current as edits arrive in any of its logs."""
 
 from __future__ import annotations
 
@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH
 from teamscore.operators.ledger import MODE_AMOUNTS, manual_edits, usable_ledger
-from teamscore.plans.published import LEDGER, changed_rules, update_ledger
-from teamscore.sources.archive import Source, stream_table
-from teamscore.sources.snapshots import Draft
+from teamscore.plans.exports import Export, capture_export_edits, ledger_by_log
+from teamscore.plans.published import changed_rules, update_ledger
+from teamscore.plans.table_names import CAPTURED_CHANGES, LEDGER
+from teamscore.sources.archive import Source, as_archive, empty_table, stream_table
+from teamscore.sources.scratch import scratch_folder
+from teamscore.sources.snapshots import Draft, Snapshot
 from teamscore.streaming.runner import CATCH_UP, Pace, run_stream, static_tables
 
 
 def ledger_stream(spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the ledger current from the change log, read as a stream, and return that of the usable tournaments.
+    """Keep the ledger current from the change logs, read as streams, and return that of the usable tournaments.
 
     This is the ledger that the batch jobs keep in the same output folder, so either can take over from
     the other. It knows which changes it includes: one that is delivered or replayed again adds nothing.
     """
-    return usable_ledger(_keep_ledger(spark, source, out, pace))
+    return usable_ledger(_keep_ledger(logged_edits(spark, source, pace), source, out, pace).read(LEDGER))
 
 
 def hold_penalties_stream(
@@ -31,13 +34,43 @@ def hold_penalties_stream(
     They are ``released`` under the tournament's mode once that is mended, without waiting for another edit.
     """
     status = F.when(F.isnull("scoring_mode"), "held").otherwise("released").alias("status")
-    ledger = _keep_ledger(spark, source, out, pace)
+    ledger = _keep_ledger(logged_edits(spark, source, pace), source, out, pace).read(LEDGER)
     return ledger.select(*MATCH, status, "manual_changes", *MODE_AMOUNTS, "h_adj", "v_adj")
 
 
-def _keep_ledger(spark: SparkSession, source: Source, out: str | None, pace: Pace) -> DataFrame:
-    static = static_tables(spark, source, pace, "opening_ledger", "tournament_settings")
-    edits = manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
+def export_penalties_stream(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    pace: Pace = CATCH_UP,
+    export: Export | None = None,
+    live_from: str | None = None,
+    live_snapshot: int | None = None,
+) -> DataFrame:
+    """Keep the ledger current from the edits captured in exports alone, while matches are rescored live.
+
+    An ``export``, if given, is captured first, as by ``capture_export_edits``. A stream that keeps running
+    picks up later captures by itself. The result is the ledger of the usable tournaments.
+    """
+    out = out or scratch_folder(spark)
+    if export is not None:
+        capture_export_edits(spark, export, out, live_from=live_from, live_snapshot=live_snapshot)
+    ledger = ledger_by_log(_keep_ledger(manual_edits(empty_table(spark, "match_changes")), source, out, pace))
+    return ledger.where(F.isnotnull("scoring_mode")).select(*MATCH, "captured_edits", "h_adj", "v_adj")
+
+
+def logged_edits(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
+    """The manual changes in the archive's own log, as a stream."""
+    return manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
+
+
+def published_logs(source: Source, out: str | None) -> list[str]:
+    """The logs that feed a folder's ledger beside the archive's own: its captured edits, and those named."""
+    return [*([f"{out}/{CAPTURED_CHANGES}"] if out else []), *as_archive(source).changes_from]
+
+
+def _keep_ledger(edits: DataFrame, source: Source, out: str | None, pace: Pace) -> Snapshot:
+    static = static_tables(edits.sparkSession, source, pace, "opening_ledger", "tournament_settings")
 
     def update(draft: Draft, changes: DataFrame) -> None:
         update_ledger(draft, static(), changes)
@@ -45,4 +78,4 @@ def _keep_ledger(spark: SparkSession, source: Source, out: str | None, pace: Pac
     def is_due(draft: Draft) -> bool:
         return changed_rules(draft, LEDGER, static().tournament_settings) is not None
 
-    return run_stream(LEDGER, edits, update, out, pace, is_due).read(LEDGER)
+    return run_stream(LEDGER, edits, update, out, pace, is_due, published_logs(source, out))

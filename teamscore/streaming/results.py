@@ -5,28 +5,32 @@ in a published table. Each batch looks up the matches that it touches, merges it
 and scores those matches afresh. A batch that is replayed therefore changes nothing.
 
 A match is also scored afresh, without a new event, when its fixture arrives after its events did and
-when the rules of its tournament are entered, mended or changed.
+when the rules of its tournament are entered, mended or changed. Where a batch job has published a paper
+score to the same folder, no event replaces it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamscore.keys import ENTRANT, MATCH, ROUND, TOURNAMENT
+from teamscore.operators.amendments import PAPER, amend
 from teamscore.operators.feed import EVENT_COLUMNS, latest_scores
-from teamscore.operators.ledger import manual_edits
 from teamscore.operators.matches import STORED_VALUES, match_result, rescore, ruled_matches
 from teamscore.operators.standings import credits_for, sum_credits
-from teamscore.plans.published import LEDGER, Waiting, adopt_rules, changed_rules, update_ledger
+from teamscore.plans.export_base import record_live_writes
+from teamscore.plans.published import Waiting, adopt_rules, changed_rules, current_ledger, update_ledger
+from teamscore.plans.table_names import AMENDED_SLOTS, CAPTURED_CHANGES, LEDGER
 from teamscore.skew.joins import restrict
 from teamscore.skew.ranking import with_places
-from teamscore.sources.archive import Source, Tables, stream_table
+from teamscore.sources.archive import Source, Tables, empty_table, stream_table
 from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.snapshots import Draft, Snapshot
+from teamscore.streaming.ledger import logged_edits, published_logs
 from teamscore.streaming.runner import CATCH_UP, Pace, run_stream, static_tables
 
 STATIC_TABLES = ("team_matches", "tournament_settings", "opening_ledger")
@@ -40,14 +44,21 @@ FEED_SCORES = "feed_scores"
 CREDITED_RESULTS = "credited_results"
 
 
-def rescore_stream(spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the victory points and corrections of matches current from the score feed."""
+def rescore_stream(
+    spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP, ledger_from: str | None = None
+) -> DataFrame:
+    """Keep the victory points and corrections of matches current from the score feed.
+
+    A match is scored with the penalties that ``ledger_from``, by default ``out``, knows at that moment. Each batch
+    records its writes, so that a comparison of exports does not take them for penalties.
+    """
 
     def update(touched: Touched, events: DataFrame) -> None:
         scores = touched.merge_scores(events)
         matches = scores.groupBy(MATCH).agg(F.max("seq").alias("last_seq"))
-        rescored = rescore(touched.ruled(matches), scores, touched.ranges.narrow(touched.tables.opening_ledger))
-        touched.publish(rescored.select(*MATCH, *STORED_VALUES, "last_seq"))
+        rescored = rescore(touched.ruled(matches), touched.under_paper(scores), touched.ledger(ledger_from))
+        written = touched.publish(rescored.select(*MATCH, *STORED_VALUES, "last_seq"))
+        record_live_writes(touched.draft, written, touched.outdated)
 
     events = _events(spark, source, pace)
     return _follow(LIVE_MATCHES, LIVE_MATCHES, events, update, source, out, pace).read(LIVE_MATCHES)
@@ -56,13 +67,12 @@ def rescore_stream(spark: SparkSession, source: Source, out: str | None = None,
 def live_results_stream(
     spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep final results and the ledger current from the score feed and the change log at once.
+    """Keep final results and the ledger current from the score feed and the change logs at once.
 
-    The two streams run as one query with one checkpoint, so a penalty shows without waiting for the
-    next score and both resume from the same point.
+    The streams run as one query with one checkpoint, so a penalty shows without waiting for the
+    next score and all resume from the same point.
     """
-    edits = manual_edits(stream_table(spark, source, "match_changes", pace.files_per_batch))
-    both = _events(spark, source, pace).unionByName(edits, allowMissingColumns=True)
+    both = _events(spark, source, pace).unionByName(logged_edits(spark, source, pace), allowMissingColumns=True)
     is_event = F.isnotnull("room")
 
     def update(touched: Touched, batch: DataFrame) -> None:
@@ -70,10 +80,11 @@ def live_results_stream(
         scores = draft.alongside(touched.merge_scores, batch.where(is_event).select(EVENT_COLUMNS))
         update_ledger(draft, touched.tables, batch.where(~is_event))
         ruled, ledger = touched.ruled(touched.matches), draft.read(LEDGER, touched.ranges)
-        results = match_result(rescore(ruled, scores.result(), ledger))
+        results = match_result(rescore(ruled, touched.under_paper(scores.result()), ledger))
         touched.publish(results.select(*MATCH, "paired_boards", "h_vp", "v_vp", "h_manual", "v_manual"))
 
-    return _follow(LIVE_RESULTS, LIVE_RESULTS, both, update, source, out, pace).read(LIVE_RESULTS)
+    logs = published_logs(source, out)
+    return _follow(LIVE_RESULTS, LIVE_RESULTS, both, update, source, out, pace, logs).read(LIVE_RESULTS)
 
 
 def live_standings_stream(
@@ -88,8 +99,8 @@ def live_standings_stream(
     def update(touched: Touched, events: DataFrame) -> None:
         draft = touched.draft
         scores = draft.alongside(touched.merge_scores, events)
-        ruled, ledger = touched.ruled(touched.matches), touched.ranges.narrow(touched.tables.opening_ledger)
-        results = touched.publish(match_result(rescore(ruled, scores.result(), ledger)))
+        ruled, ledger = touched.ruled(touched.matches), touched.ledger()
+        results = touched.publish(match_result(rescore(ruled, touched.under_paper(scores.result()), ledger)))
 
         credits, tournaments = credits_for(results), None
         if touched.outdated is not None:
@@ -126,6 +137,19 @@ class Touched:
             events = events.unionByName(self._stored(FEED_SCORES))
         return self.draft.upsert(FEED_SCORES, latest_scores(events), MATCH).result()
 
+    def under_paper(self, scores: DataFrame) -> DataFrame:
+        """The matches' scores, amended by the paper scores that the folder holds."""
+        if not self.draft.has(AMENDED_SLOTS):
+            return scores
+        return amend(scores, self._stored(AMENDED_SLOTS).where(F.col("source") == PAPER))
+
+    def ledger(self, ledger_from: str | None = None) -> DataFrame:
+        """The ledger of another folder or of this one, with the edits captured there; else the opening ledger."""
+        keeper = Snapshot(self.draft.spark, ledger_from) if ledger_from else self.draft
+        if not keeper.has(LEDGER) and not keeper.has(CAPTURED_CHANGES):
+            return self.ranges.narrow(self.tables.opening_ledger)
+        return self.ranges.narrow(current_ledger(keeper, self.tables, empty_table(keeper.spark, "match_changes")))
+
     def ruled(self, matches: DataFrame) -> DataFrame:
         """Touched matches, given with one row each, joined to their fixtures and rules."""
         return self._scorable.join(matches, MATCH)
@@ -148,6 +172,7 @@ def _follow(
     source: Source,
     out: str | None,
     pace: Pace,
+    logs: Sequence[str] = (),
 ) -> Snapshot:
     """Run a stream that keeps the table ``by_match``, with a row for each scored match."""
     static = static_tables(stream.sparkSession, source, pace, *STATIC_TABLES)
@@ -160,7 +185,7 @@ def _follow(
         reruled = changed_rules(draft, by_match, tables.tournament_settings)
         return reruled is not None or Waiting(draft, by_match).ready(tables) is not None
 
-    return run_stream(name, stream, update_touched, out, pace, is_due)
+    return run_stream(name, stream, update_touched, out, pace, is_due, logs)
 
 
 def _events(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:

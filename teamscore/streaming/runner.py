@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from teamscore.sources import files
 from teamscore.sources.archive import Source, Tables, load_tables
 from teamscore.sources.scratch import scratch_folder, short_lived_scratch
-from teamscore.sources.snapshots import Draft, Snapshot, publishing
+from teamscore.sources.snapshots import Draft, Snapshot, despite_conflicts, publishing
+from teamscore.streaming.appends import delivered_rows, with_notices
 
 # No row is ever too late, so state is never evicted and has to live outside the executors' heap.
 STATE_DEFAULTS = {
@@ -56,6 +59,7 @@ def run_stream(
     out: str | None,
     pace: Pace,
     is_due: Callable[[Draft], bool] = lambda draft: False,
+    following: Sequence[str] = (),
 ) -> Snapshot:
     """Let ``update`` write each micro-batch into a new snapshot, and return the last one when the stream stops.
 
@@ -64,37 +68,42 @@ def run_stream(
 
     Work can also fall due because a static table has changed. A stream that has nothing to read
     therefore asks ``is_due``, and if so gives ``update`` an empty batch.
+
+    Batches also hold what was appended to the published tables that the stream is ``following``.
+    If another job publishes to the folder during a batch, the batch is done again on top of that.
     """
     spark = stream.sparkSession
     out = out or scratch_folder(spark)
-    version, one_writer = None, threading.Lock()
+    following = sorted({files.qualified(spark, location) for location in following})
+    last, one_writer = None, threading.Lock()
 
-    @contextmanager
-    def next_snapshot() -> Iterator[Draft]:
-        nonlocal version
+    def publish(rows: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """Publish a batch, or without one whatever has fallen due."""
+        nonlocal last
         with one_writer:
-            with short_lived_scratch(spark), publishing(spark, out, after=version) as draft:
-                yield draft
-            version = draft.version
+            known = last.version if last and last.is_latest() else None
+            with short_lived_scratch(spark), publishing(spark, out, after=known) as draft:
+                if rows is not None:
+                    update(draft, rows)
+                    draft.marks[name] = batch_id
+                elif name not in draft.marks or is_due(draft):
+                    # If nothing has ever arrived, an empty batch creates the tables.
+                    update(draft, spark.createDataFrame([], stream.schema).where("false"))
+                    draft.marks.setdefault(name, None)
+            last = draft
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        with next_snapshot() as draft:
-            update(draft, batch)
-            draft.marks[name] = batch_id
-
-    def catch_up() -> None:
-        with next_snapshot() as draft:
-            # If nothing has ever arrived, an empty batch creates the tables.
-            if name not in draft.marks or is_due(draft):
-                update(draft, spark.createDataFrame([], stream.schema).where("false"))
-                draft.marks.setdefault(name, None)
+        rows = delivered_rows(batch) if following else batch
+        if rows is not None:
+            despite_conflicts(lambda: publish(rows, batch_id))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    inputs = with_notices(stream, following, pace.files_per_batch) if following else stream
     with _defaults(spark, STATE_DEFAULTS):
         query = (
-            stream.writeStream.outputMode("update")
+            inputs.writeStream.outputMode("update")
             .foreachBatch(publish_batch)
-            .option("checkpointLocation", f"{out}/_checkpoints/{name}")
+            .option("checkpointLocation", _checkpoint(out, name, stream, following))
             .trigger(**trigger)
             .start()
         )
@@ -102,12 +111,21 @@ def run_stream(
         seen, stopped = None, False
         while not stopped:
             stopped = query.awaitTermination(pace.idle_seconds)
-            if version == seen and (stopped or not query.status["isDataAvailable"]):
-                catch_up()
-            seen = version
+            if last is seen and (stopped or not query.status["isDataAvailable"]):
+                despite_conflicts(publish)
+            seen = last
     finally:
         query.stop()
-    return Snapshot(spark, out, version)
+    return Snapshot(spark, out, last.version)
+
+
+def _checkpoint(out: str, name: str, stream: DataFrame, following: Sequence[str]) -> str:
+    """A checkpoint fits one list of sources. With another list the stream starts over, which repeats no change."""
+    if not following:
+        return f"{out}/_checkpoints/{name}"
+    own = files.qualified(stream.sparkSession, out) + "/"
+    sources = [stream.isStreaming, *(location.removeprefix(own) for location in following)]
+    return f"{out}/_checkpoints/{name}-{hashlib.sha256(repr(sources).encode()).hexdigest()[:12]}"
 
 
 @contextmanager
