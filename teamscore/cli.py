@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from teamscore.jobs import JOBS
 from teamscore.session import build_session
 from teamscore.sources.archive import FORMATS, Archive, save_table
+from teamscore.sources.catalog import open_views, register_tables
 from teamscore.sources.columns import ArchiveError
+from teamscore.sources.schemas import SCHEMAS
 from teamscore.sources.snapshots import Snapshot, SnapshotError, publish
 from teamscore.streaming.runner import Pace
 
@@ -30,14 +32,26 @@ def integer_list(text: str) -> list[int]:
     return [int(item) for item in text.split(",")]
 
 
+def table_name(text: str) -> str:
+    """Parse an option that names a table of an archive."""
+    if text not in SCHEMAS:
+        raise argparse.ArgumentTypeError(f"must be one of {', '.join(SCHEMAS)}")
+    return text
+
+
 # The parameters that some jobs have beyond their input and output.
 OPTIONS = {
     "since": (datetime.fromisoformat, "where the first run starts to read the feed"),
     "moment": (datetime.fromisoformat, "the past moment to rebuild"),
     "learn_before": (datetime.fromisoformat, "learn from what came before this moment, predict the rest"),
-    "ledger_from": (str, "an output folder whose stored ledger is used in place of the opening ledger"),
+    "ledger_from": (str, "an output folder whose ledger, and for a report also its amended scores, are used"),
     "tournaments": (integer_list, "ids separated by commas; without them, the tournaments with new scores"),
     "earlier": (str, "the archive with the export to compare with; without it, the last one captured"),
+    "export": (str, "the archive whose team_matches are an export that directors may have edited"),
+    "live_from": (str, "the output folder of the live rescore; without it, the one named last, or else OUT"),
+    "live_snapshot": (positive_integer, "the last snapshot of the live rescore that the export includes"),
+    "table": (table_name, "the table to salvage"),
+    "buckets": (positive_integer, "how many; without it, as many as there are shuffle partitions"),
     "one_in": (positive_integer, "draw one board in this many"),
     "seed": (int, "another seed draws another sample"),
 }
@@ -56,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by the job's docstring, and two that look after output folders."""
+    """One subcommand per job, described by the job's docstring, and some that look after output folders."""
     parser = argparse.ArgumentParser(prog="teamscore", description="Score bridge team tournaments on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -77,6 +91,21 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("tables", nargs="+", metavar="table", help="the published tables to write")
     export.add_argument("--format", choices=FORMATS, default="parquet", help="the format to write")
     export.add_argument("--snapshot", type=int, help="an earlier snapshot than the latest")
+    export.add_argument("--buckets", type=positive_integer, help="store the tables by match, in so many buckets")
+
+    sql = add_command("sql", _run_statement)
+    sql.set_defaults(action=_run_statement)
+    sql.add_argument("out", help="a folder that jobs have published to")
+    sql.add_argument("statement", help="a query that uses the names of the published tables")
+    sql.add_argument("--snapshot", type=int, help="an earlier snapshot than the latest")
+    sql.add_argument("--show", type=int, default=20, metavar="N", help="print N rows of the result")
+
+    register = add_command("register", _register)
+    register.set_defaults(action=_register)
+    register.add_argument("out", help="a folder that jobs have published to")
+    register.add_argument("database", help="the database of the catalog; it is created if absent")
+    register.add_argument("tables", nargs="*", metavar="table", help="the published tables to enter; by default all")
+
 
     unused = add_command("unused", _list_unused)
     unused.set_defaults(action=_list_unused)
@@ -90,8 +119,9 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
     command.add_argument("archive", help="the folder with the input tables")
     command.add_argument("out", help="the folder to publish to")
     command.add_argument("--format", choices=FORMATS, default="parquet", help="the format of the input tables")
-    command.add_argument("--scores-from", metavar="OUT/TABLE", help="a published table to read in place of scores")
-    command.add_argument("--changes-from", metavar="OUT/TABLE", help="the same for the change log")
+    command.add_argument("--scores-from", metavar="OUT/TABLE", help="a table to read in place of scores")
+    command.add_argument("--changes-from", metavar="OUT/TABLE", action="append", default=[], help="a further log")
+    command.add_argument("--quarantine", metavar="FOLDER", help="put damaged text records here instead of failing")
     command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows of the result")
     for name, parameter in inspect.signature(job).parameters.items():
         if name in OPTIONS:
@@ -110,9 +140,10 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(given).items() if name in parameters}
     if "pace" in parameters:
         options["pace"] = Pace(given.every, given.files_per_batch)
-    if options.get("earlier"):
-        options["earlier"] = Archive(given.earlier, given.format)
-    result = job(spark, Archive(given.archive, given.format, given.scores_from, given.changes_from), **options)
+    for name in filter(options.get, ("earlier", "export")):
+        options[name] = Archive(options[name], given.format)
+    archive = Archive(given.archive, given.format, given.scores_from, given.changes_from, given.quarantine)
+    result = job(spark, archive, **options)
     if "out" not in parameters:
         result = publish(result, given.out, given.command)
     if given.show:
@@ -126,7 +157,18 @@ def _export(spark: SparkSession, given: argparse.Namespace) -> None:
     snapshot = Snapshot(spark, given.out, given.snapshot)
     tables = {name: snapshot.read(name) for name in given.tables}
     for name, rows in tables.items():
-        save_table(rows, Archive(given.archive, given.format), name)
+        save_table(rows, Archive(given.archive, given.format), name, given.buckets)
+
+
+def _run_statement(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Query the published tables of one snapshot in SQL."""
+    with open_views(Snapshot(spark, given.out, given.snapshot)):
+        spark.sql(given.statement).show(given.show, truncate=False)
+
+
+def _register(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Enter the tables of the latest snapshot in the catalog that the session is configured with."""
+    print(*register_tables(Snapshot(spark, given.out), given.database, given.tables), sep="\n")
 
 
 def _list_unused(spark: SparkSession, given: argparse.Namespace) -> None:

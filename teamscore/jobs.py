@@ -14,6 +14,7 @@ from teamscore.plans import (
     quality,
     repairs,
     rescoring,
+    shared_archive,
     standings,
 )
 from teamscore.streaming import ledger, monitoring, results
@@ -30,11 +31,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         rescoring.rescore_incremental,
         rescoring.reapply_ledger,
         rescoring.rescore_preview,
+        shared_archive.rescore_shared_archive,
+        shared_archive.inspect_snapshot,
         exports.capture_export_edits,
+        exports.penalty_round_trip,
         ingest.archive_inventory,
         ingest.import_score_uploads,
         ingest.merge_score_events,
         ingest.consolidate_scores,
+        ingest.apply_paper_sheets,
+        ingest.salvage_text_export,
+        ingest.bucket_scores,
         audit.complete_boards,
         audit.pair_rooms,
         audit.board_scores,
@@ -86,6 +93,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         predictions.unusual_corrections,
         ledger.ledger_stream,
         ledger.hold_penalties_stream,
+        ledger.export_penalties_stream,
         results.rescore_stream,
         results.live_results_stream,
         results.live_standings_stream,

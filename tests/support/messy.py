@@ -89,7 +89,7 @@ def write_messy_archive(root: Path, seed: int = 0) -> str:
         score_events=dice.delivered(events),
         score_uploads=[dice.upload(upload_id) for upload_id in range(40)],
         teams=[dict(team_id=team, team_name=dice.choice(TEXTS)) for team in (1, 2, 3, 7, 40, 41, 2**50)],
-        correction_uploads=[dice.upload(upload_id) for upload_id in range(15)],
+        correction_uploads=[*map(dice.upload, range(15)), *(dice.sheet(number, scores) for number in range(15, 60))],
     )
 
 
@@ -145,6 +145,13 @@ class _Dice(random.Random):
         numbered += self.some(numbered, 0.1)
         return self.sample(numbered, len(numbered))
 
+    def sheet(self, upload_id: int, scores: list[Row]) -> Row:
+        """A director's rulings on some slots of one tournament."""
+        tournament_id, rulings = self.choice([*SETTINGS]), ["A+", "A", "A-", "0%", "35%", "a+", "101%", "", "-50"]
+        slots = self.some([row for row in scores if row["tournament_id"] == tournament_id], 0.06)
+        lines = (",".join([*(str(row[name]) for name in SLOT[1:]), self.choice(rulings), "1"]) for row in slots)
+        return dict(upload_id=upload_id, tournament_id=tournament_id, uploaded_at=self.time(), body="\n".join(lines))
+
     def upload(self, upload_id: int) -> Row:
         def line() -> str:
             fields = [self.choice(FIELDS if self.random() < 0.15 else "12") for _ in range(7)]

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from teamscore.functions.parsing import parse_award
 from teamscore.plans.standings import score_artificial_results
 from tests.support.compare import values
-from tests.support.rows import at, match, played, settings, upload, write_archive
+from tests.support.rows import at, change, event, match, played, settings, upload, write_archive
 
 
-def test_awards_are_read_in_their_usual_spellings(spark):
-    awards = {"A+": 60, "ave+": 60, "Average +": 60, "A": 50, "AVG=": 50, "a-": 40, "60%": 60, "0 %": 0, "100%": 100}
-    others = dict.fromkeys(["101%", "-10%", "60", "%", "A++", "ace", "", "６０%", "A+\n"])
+def test_only_exact_spellings_are_awards(spark):
+    awards = {"A+": 60, "A": 50, "A-": 40, "60%": 60, "0%": 0, "100%": 100, f"{'0' * 20}7%": 7}
+    misspelt = ["a+", "ave+", "0 %", "62.5%", "+10%", f"{'9' * 20}%"]
+    others = dict.fromkeys([*misspelt, "101%", "-10%", "60", "%", "A++", "ace", "", "６０%", "A+\n"])
     fields = spark.createDataFrame(pa.table({"field": [*awards, *others]}))
     assert dict(values(fields.select("field", parse_award(F.col("field")).alias("award")))) == awards | others
 
@@ -34,19 +35,21 @@ def test_an_award_takes_the_place_of_its_board(spark, root):
         tournament_settings=[settings(mode, 3, tournament_id=number) for number, mode in modes.items()],
         team_matches=[match(**key) for key in keys],
         scores=[row for key in keys for row in played((100, 100), (100, 100), (500, 50), **key)],
+        correction_uploads=[upload(number, "\n".join(paper[1:] * 2), tournament_id=number) for number in modes],
         score_uploads=[
-            *(upload(number, "\n".join(paper * 2), tournament_id=number) for number in modes),
-            *(upload(-number, "1,1,5,3,1,500,1", tournament_id=number, uploaded_at=at(1)) for number in modes),
+            upload(number, f"{paper[0]}\n1,1,5,3,1,500,1", tournament_id=number, uploaded_at=at(1)) for number in modes
         ],
+        score_events=[event(1, 3, 2, 980)],
+        match_changes=[change(1, 0, -0.5, tabl=3)],
     )
     results = score_artificial_results(spark, archive)
-    assert values(results, "tabl", "scoring_mode", "h_vp_without", "v_vp_without", "h_vp", "v_vp") == [
-        (1, "BAM", 3.5, 3.5, 4.7, 4.3),
-        (1, "IMP", 4.5, 4.5, 4.7, 4.3),
-        (2, "BAM", 3.5, 3.5, 4.3, 4.7),
-        (2, "IMP", 4.5, 4.5, 4.3, 4.7),
-        (3, "BAM", 3.5, 3.5, 4.7, 4.7),
-        (3, "IMP", 4.5, 4.5, 4.7, 4.7),
-        (4, "BAM", 6, 1, 6.8, 2.2),
-        (4, "IMP", 7, 2, 6.8, 2.2),
+    assert values(results, "tabl", "scoring_mode", "h_award", "v_award", "h_vp", "v_vp") == [
+        (1, "BAM", 1.2, 0.8, 4.7, 4.3),
+        (1, "IMP", 1.2, 0.8, 4.7, 4.3),
+        (2, "BAM", 0.8, 1.2, 4.3, 4.7),
+        (2, "IMP", 0.8, 1.2, 4.3, 4.7),
+        (3, "BAM", 1.2, 1.2, 4.7, 4.7),
+        (3, "IMP", 1.2, 1.2, 4.2, 4.7),
+        (4, "BAM", 0.8, 1.2, 6.8, 2.2),
+        (4, "IMP", 0.8, 1.2, 6.8, 2.2),
     ]

@@ -42,6 +42,17 @@ def test_rescored_matches_can_be_exported_for_the_tournament_program(spark, arch
     assert "scores.csv exists already" in capsys.readouterr().err
 
 
+def test_a_penalty_typed_into_an_export_comes_back_and_can_be_queried(spark, archive, out, tmp_path, capsys):
+    cli.main(["rescore_archive", archive, out])
+    typed = write_archive(tmp_path / "typed", team_matches=[match(corrh=0.25, corrv=1.0)])
+    cli.main(["penalty_round_trip", archive, out, "--export", typed])
+    capsys.readouterr()
+    cli.main(["sql", out, "SELECT concat(h_adj, ' makes ', corrh) FROM ledger NATURAL JOIN team_matches"])
+    assert "-0.75 makes 0.25" in capsys.readouterr().out
+    cli.main(["register", out, "club_results", "ledger"])
+    assert values(spark.table("club_results.ledger"), "h_adj") == [(-0.75,)]
+
+
 def test_reports_and_streams_take_their_options_and_publish(spark, archive, out):
     cli.main(["audit_sample", archive, out, "--one-in", "1"])
     cli.main(["ledger_stream", archive, out, "--files-per-batch", "1"])

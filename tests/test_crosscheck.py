@@ -15,17 +15,21 @@ WITHOUT_STATEMENT = {
     "audit_sample",
     "balance_ratio_quantiles",
     "capture_export_edits",
+    "export_penalties_stream",
     "feed_delay_quantiles",
     "live_win_probability",
     "match_forecast",
-    "score_artificial_results",
+    "penalty_round_trip",
+    "salvage_text_export",
     "team_ratings",
     "unusual_corrections",
 }
 
 # These take another path for groups that are too large for one task.
 SPLITTING_GROUPS = [
+    "apply_paper_sheets",
     "break_ties",
+    "bucket_scores",
     "consolidate_scores",
     "decisive_boards",
     "exclude_scores",
@@ -42,7 +46,9 @@ SPLITTING_GROUPS = [
     "rescore_archive",
     "rescore_imp",
     "rescore_incremental",
+    "rescore_shared_archive",
     "rescore_tournaments",
+    "score_artificial_results",
     "score_versions",
     "standings_by_round",
     "team_season_totals",
@@ -75,6 +81,6 @@ def test_losing_executors_changes_no_result(spark, sample_archive, name):
     assert_same_rows(result, expected_rows(sample_archive, name))
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT))
+@pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT - {"salvage_text_export"}))
 def test_job_without_a_statement_makes_nothing_of_an_empty_archive(spark, empty_archive, name):
     assert JOBS[name](spark, empty_archive).collect() == []

@@ -1,12 +1,16 @@
 """Edits found between exports reach the ledger once, and a rescore's own writes never do."""
 
-from teamscore.plans.exports import CAPTURED_CHANGES, capture_export_edits
+import pytest
+
+from teamscore.plans import rescoring
+from teamscore.plans.exports import capture_export_edits, penalty_round_trip
 from teamscore.plans.rescoring import rescore_archive
+from teamscore.plans.table_names import CAPTURED_CHANGES, TEAM_MATCHES
 from teamscore.sources.archive import Archive
 from teamscore.sources.snapshots import Snapshot
 from tests.support.compare import values
 from tests.support.faults import stopped_before_publishing
-from tests.support.rows import frame, match, played, settings, write_archive
+from tests.support.rows import add_rows, change, event, frame, match, played, settings, write_archive
 
 
 def export(spark, **corrections):
@@ -60,3 +64,37 @@ def test_captured_penalties_survive_rescores(spark, root, out):
 
     capture(1.5)
     assert rescored() == rescored() == (1.5, -2)
+
+
+@pytest.mark.parametrize(
+    "job", ["rescore_archive", "rescore_tournaments", "rescore_imp", "rescore_incremental", "reapply_ledger"]
+)
+def test_every_rescore_keeps_a_captured_penalty_without_being_told(spark, root, out, job):
+    tables = dict(scores=played((500, 450)), score_events=[event(1, 1, 1, 500)])
+    archive = write_archive(root, tournament_settings=[settings()], team_matches=[match()], **tables)
+    capture_export_edits(spark, export(spark, t1=1.5), out, earlier=export(spark, t1=2.0))
+    assert values(getattr(rescoring, job)(spark, archive, out), "corrh", "corrv") == [(1.5, -2)]
+    assert capture_export_edits(spark, Snapshot(spark, out).read(TEAM_MATCHES), out).isEmpty()
+
+
+def test_edits_of_several_logs_count_once_each_although_they_share_a_seq(spark, root, out):
+    def round_trip(edited):
+        return values(penalty_round_trip(spark, archive, out, edited), "logged_edits", "captured_edits", "corrh")
+
+    write_archive(root, tournament_settings=[settings()], team_matches=[match()], scores=played((500, 450)))
+    elsewhere, typed = f"{out}-club", frame(spark, "team_matches", [match(corrh=1.5, corrv=-2.0)])
+    archive = str(root)
+    assert round_trip(None) == [(0, 0, 2)]
+
+    # The job was stopped between the capture and the rescore. Meanwhile two other logs have used the same seq.
+    capture_export_edits(spark, typed, out)
+    capture_export_edits(spark, export(spark, t1=-0.25), elsewhere, earlier=export(spark, t1=0.0))
+    [(seq,)] = {Snapshot(spark, folder).read(CAPTURED_CHANGES).select("seq").first() for folder in (out, elsewhere)}
+    add_rows(root, match_changes=[change(seq, 0, -1)] * 2)
+    archive = Archive(archive, changes_from=[f"{folder}/{CAPTURED_CHANGES}" for folder in (out, elsewhere)])
+    assert round_trip(typed) == round_trip(Snapshot(spark, out).read(TEAM_MATCHES)) == [(1, 2, 0.25)]
+
+
+def test_an_edit_between_two_absurd_amounts_is_captured_as_it_is(spark):
+    differences = capture_export_edits(spark, export(spark, t1=2e30), earlier=export(spark, t1=1e30))
+    assert values(differences, "imp_h_delta") == [(1e30,)]

@@ -97,6 +97,38 @@ def test_results_can_be_scored_from_the_consolidated_scores(spark, root, out):
     assert values(rescoring.match_result(spark, consolidated), "h_vp", "v_vp") == [(5, 1)]
 
 
+def test_every_paper_line_is_accounted_for_in_whatever_order_the_files_come(spark, tmp_path, out):
+    # The damaged lines are made up for the test.
+    sheet = "1,1,1,1,1,420,1\n1,1,1,1,2, A+ ,0\n1,1,1,2,1,,1\n1,1,1,2,2,a+,1\n1,1,1,3,1,40%,x\n1,1,1,4,1,7,\n1,1"
+    tables = dict(scores=[*played((100, 110), (50, 60)), *played((100, None), (None, None)), score(1, 1, -90)])
+    tables["score_events"] = [event(1, 1, 2, 120, received_at=at(99))]
+    newer = write_archive(tmp_path / "newer", **tables, correction_uploads=[upload(1, sheet)])
+    older = write_archive(tmp_path / "older", **tables, score_uploads=[upload(1, "1,1,1,1,1,-420,1")])
+
+    ingest.apply_paper_sheets(spark, newer, out)
+    with stopped_before_publishing():
+        ingest.apply_paper_sheets(spark, older, out)
+    ingest.apply_paper_sheets(spark, older, out)
+    account = ingest.apply_paper_sheets(spark, older, out)
+
+    assert values(account, "line_no", "status", "score", "award", "previous_scores") == [
+        (1, "applied", 420, None, [-90, 100, 100]),
+        (1, "superseded", -420, None, None),
+        (2, "applied", None, 60, [120]),
+        (3, "blank", None, None, None),
+        (4, "bad_value", None, None, None),
+        (5, "bad_value", None, None, None),
+        (6, "applied", 7, None, []),
+        (7, "field_count", None, None, None),
+    ]
+    snapshot = Snapshot(spark, out)
+    current = snapshot.read(ingest.CURRENT_SCORES).where("board <> 2")
+    assert values(current, "board", "room", "score", "mecz") == [(1, 1, 420, 1), (1, 2, None, 0), (4, 1, 7, None)]
+    assert values(snapshot.read(ingest.APPLIED_AWARDS), "board", "room", "award", "line_no") == [(1, 2, 60, 2)]
+    unapplied = values(snapshot.read(ingest.UNAPPLIED_LINES), "source", "upload_id", "line_no", "reason")
+    assert unapplied == values(account.where("status <> 'applied'"), "source", "upload_id", "line_no", "status")
+
+
 def test_the_rows_of_unpaired_boards_are_quarantined_with_the_reason(spark, root, out):
     archive = write_archive(root, scores=[*played((100, 50), (None, 50), (90, 80)), score(3, 2, 80)])
     assert values(quality.unpaired_boards(spark, archive, out), "board", "repairable") == [(2, False), (3, True)]
