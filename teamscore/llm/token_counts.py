@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,11 @@ from teamscore.sources.scratch import materialize_measuring
 # How the public byte-level BPE vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The tokenizer's own splitter overflows its stack on about a million blanks in a row.
-_LONGEST_DIRECT_TEXT = 250_000
+# The splitter overflows its stack on about a million blanks in a row. Under SPLIT_PATTERN, a run of Unicode white
+# space is one piece, less its last character if anything follows, so a long one can be cut out beforehand.
+_BLANK = r"[\t-\r \x85\xa0  -     　]"
+_LONG_RUN = 10_000
+_BLANK_PIECE = re.compile(rf"({_BLANK}(?<!{_BLANK}{{2}}){_BLANK}{{{_LONG_RUN},}})(?={_BLANK}|\Z)")
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,9 +47,11 @@ class BytePairTokenizer:
 
     def _count(self, encoded: bytes) -> int:
         text = encoded.decode(errors="replace")
-        if len(text) <= _LONGEST_DIRECT_TEXT:
-            return len(self._for_texts.encode_ordinary(text))
-        return sum(len(self._for_pieces.encode_ordinary(piece[0])) for piece in regex.finditer(self.pattern, text))
+        parts = _BLANK_PIECE.split(text) if len(text) > _LONG_RUN and self.pattern == SPLIT_PATTERN else [text]
+        return sum(
+            len((self._for_pieces if index % 2 else self._for_texts).encode_ordinary(part))
+            for index, part in enumerate(parts)
+        )
 
     @cached_property
     def _for_texts(self) -> tiktoken.Encoding:
@@ -58,7 +63,11 @@ class BytePairTokenizer:
 
 
 def length_histogram(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """The number of ``documents`` of each length ``n_tokens``. Repeated rows count each time."""
+    """The number of ``documents`` of each length ``n_tokens``. Null and empty texts have length 0.
+
+    Texts of any size are split alike. Repeated rows count each time, other columns are ignored, and
+    no documents give no rows.
+    """
     lengths = docs.select(tokenizer.length(F.col("text")).alias("n_tokens"))
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
 

@@ -59,6 +59,18 @@ def test_a_million_blanks_in_a_row(spark, tokenizer):
     assert length_histogram(documents(spark, [(1, " " * 1_200_000 + "a")]), tokenizer).collect() == [(1_200_000, 1)]
 
 
+def test_a_text_counts_alike_at_every_size(tokenizer):
+    def count(text):
+        return tokenizer._count(text.encode())
+
+    # Engines for regular expressions disagree on whether this recent character is a letter.
+    line = "a՘'s\n"
+    assert count(line * 100_000) == 100_000 * count(line)
+    for run in (" " * 10_002, "\n" * 20_001, "\n\n \xa0　" * 5_000, "\x1c" * 12_000):
+        for text in (run, f"a{run}b", f"{run}'s{run}", f"1{run} !{run}\n"):
+            assert count(text) == len(tokenizer._for_texts.encode_ordinary(text))
+
+
 def test_no_documents_give_no_rows(spark, tokenizer):
     profile = length_profile(length_histogram(documents(spark, []), tokenizer))
     assert profile.count() == truncated_totals(profile, [8]).count() == length_quantiles(profile, [0.5]).count() == 0
