@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.llm.calibration import fit_temperature, softmax
@@ -22,13 +23,12 @@ BUCKET_BITS = 17
 DIMENSIONS = 16
 _CHARACTERS_AT_ONCE = 8192
 
-# A training example is this many runs of consecutive subwords, spread evenly over the whole text.
-_RUNS, _RUN_SUBWORDS = 8, 64
+# A visit to a text takes one gradient step on all its subwords, and this many on random stretches of them.
+_STRETCHES_PER_VISIT = 3
 
 # Spread over more languages than this, the same steps would leave each of them half learned.
 _LANGUAGES_SHARING_STEPS = 100
 
-Example = tuple[int, np.ndarray]
 # The lot of a row's text, and its language.
 RowKey = tuple[float, str]
 
@@ -70,13 +70,13 @@ class LanguageModel:
         return self.languages[chances.argmax()], score, bool(rejected)
 
     def _embed(self, encoded: bytes) -> tuple[np.ndarray, float]:
-        """The mean embedding and the familiarity of all subwords of a text that has some."""
+        """The mean embedding and the familiarity of all subwords of a text."""
         total, count, familiar = np.zeros(DIMENSIONS), 0, 0
         for buckets in subword_buckets(encoded.decode(errors="replace")):
             total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
             familiar += np.count_nonzero(self.seen.take(buckets))
             count += len(buckets)
-        return total / count, familiar / count
+        return total / max(count, 1), familiar / max(count, 1)
 
 
 def train_language_model(
@@ -86,18 +86,24 @@ def train_language_model(
     false_rejections: float = 0.001,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit a model to the ``text`` and ``lang`` of at most ``sample_rows`` rows, in ``steps`` gradient steps.
+    """Fit a model to the whole ``text`` and the ``lang`` of at most ``sample_rows`` rows.
 
     The sample is repeatable and shared equally by all labels. Each gets at least one row, so more labels
-    than ``sample_rows`` are a ``ValueError``. A row gives up to 512 subwords from all over its text; one
-    without a label or a letter teaches nothing. A fifth of each language's rows is set aside, and their
-    whole texts calibrate the scores, and the thresholds such that about ``false_rejections`` of right
-    predictions are rejected. Beyond a hundred languages, the steps grow in proportion.
+    than ``sample_rows`` are a ``ValueError``. The texts stream past in random order, as often as it takes to
+    make ``steps`` gradient steps on stretches of them; beyond a hundred languages, the steps grow in proportion.
+    A fifth of each language's rows is set aside to calibrate the scores, and the thresholds such that about
+    ``false_rejections`` of right predictions are rejected.
+
+    A row without a label or a letter teaches nothing, repeated rows count once, other columns are ignored,
+    and no rows give a model that knows no language.
     """
-    labelled = labelled.select("text", "lang").dropna().withColumn("lot", lot("text"))
-    languages, examples, set_aside = _sample(labelled, sample_rows)
+    labelled = labelled.select("text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.withColumn("lot", lot("text"))
+    languages, to_fit, set_aside = _sample(labelled, sample_rows)
     steps = max(steps, steps * len(languages) // _LANGUAGES_SHARING_STEPS)
-    model = _descend(languages, examples, steps if examples else 0, np.random.default_rng(seed))
+    epochs = math.ceil(steps / _STRETCHES_PER_VISIT / max(len(to_fit), 1))
+    visits = _shuffled(labelled, to_fit, epochs)
+    model = _descend(languages, visits, epochs * len(to_fit), np.random.default_rng(seed))
     return _calibrate(model, labelled, set_aside, false_rejections) if set_aside else model
 
 
@@ -128,22 +134,9 @@ def _word_characters() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-def _thin_out(buckets: np.ndarray) -> np.ndarray:
-    if len(buckets) <= _RUNS * _RUN_SUBWORDS:
-        return buckets
-    starts = np.linspace(0, len(buckets) - _RUN_SUBWORDS, _RUNS).astype(int)
-    return buckets[(starts[:, None] + np.arange(_RUN_SUBWORDS)).ravel()]
-
-
-def _example(encoded: bytes) -> bytes:
-    slices = [_thin_out(buckets) for buckets in subword_buckets(encoded.decode(errors="replace"))]
-    return _thin_out(np.concatenate(slices)).astype("<i4").tobytes()
-
-
-def _sample(labelled: DataFrame, rows: int) -> tuple[tuple[str, ...], list[Example], list[RowKey]]:
-    """The languages that have examples, the examples to fit and the rows set aside. No text leaves the executors."""
-    first = F.min(F.when(F.col("text").rlike(r"\p{L}"), F.col("lot")))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"), first.alias("first")).dropna().take(rows + 1)
+def _sample(labelled: DataFrame, rows: int) -> tuple[tuple[str, ...], list[RowKey], list[RowKey]]:
+    """The languages, the rows to fit and the rows set aside."""
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"), F.min("lot").alias("first")).take(rows + 1)
     if len(sizes) > rows:
         raise ValueError(f"there are more than {rows} languages; raise sample_rows so that each gets a row")
     quotas = {row.lang: {"share": rows / len(sizes) / row.size, "first": row.first} for row in sizes}
@@ -151,45 +144,63 @@ def _sample(labelled: DataFrame, rows: int) -> tuple[tuple[str, ...], list[Examp
 
     # How far into its language's share a row lies. Drawing in this order leaves no language out, however rare.
     turn = F.when(F.col("lot") == quota["first"], 0.0).otherwise(F.col("lot") / quota["share"])
-    drawn = labelled.withColumn("turn", turn).where(F.col("turn") < 1)
-    hashed = drawn.select("turn", "lot", "lang", map_text(_example, F.col("text"), "binary").alias("buckets"))
-
-    found: dict[str, list[Row]] = {}
-    for row in hashed.distinct().orderBy("turn", "lang").take(rows):
-        if row.buckets:
-            found.setdefault(row.lang, []).append(row)
+    drawn = labelled.select(turn.alias("turn"), "lot", "lang").where(F.col("turn") < 1)
+    found: dict[str, list[RowKey]] = {}
+    for row in drawn.distinct().orderBy("turn", "lang").take(rows):
+        found.setdefault(row.lang, []).append((row.lot, row.lang))
     languages = tuple(sorted(found))
-    examples = [
-        (label, np.frombuffer(row.buckets, "<i4"))
-        for label, language in enumerate(languages)
-        for index, row in enumerate(found[language])
-        if index % 5 != 4
-    ]
-    return languages, examples, [(row.lot, language) for language in languages for row in found[language][4::5]]
+    to_fit = [key for language in languages for index, key in enumerate(found[language]) if index % 5 != 4]
+    return languages, to_fit, [key for language in languages for key in found[language][4::5]]
+
+
+def _with_keys(labelled: DataFrame, keys: list[RowKey]) -> DataFrame:
+    """One row for each key of the sample."""
+    listed = constant([dict(lot=key[0], lang=key[1]) for key in keys], "array<struct<lot: double, lang: string>>")
+    wanted = F.broadcast(labelled.sparkSession.range(1).select(F.inline(listed)))
+    return labelled.join(wanted, ["lot", "lang"], "left_semi").distinct()
+
+
+def _shuffled(labelled: DataFrame, keys: list[RowKey], epochs: int) -> Iterator[tuple[str, str]]:
+    """The language and text of each key, so many times in a repeatable random order, a partition at a time."""
+    visits = _with_keys(labelled, keys).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    placed = visits.select("lang", "text", F.xxhash64("lot", "lang", "epoch").alias("place"))
+    return placed.orderBy("place").drop("place").toLocalIterator(prefetchPartitions=True)
+
+
+def _bags(text: str, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of a whole text with their counts, then those of stretches, from which short texts are learned."""
+    counts, total, drawn = np.zeros(1 << BUCKET_BITS, np.int32), 0, ()
+    for buckets in subword_buckets(text):
+        np.add.at(counts, buckets, np.int32(1))
+        total += len(buckets)
+        drawn = buckets if random.random() * total < len(buckets) else drawn
+    if not total:
+        return
+    distinct = np.flatnonzero(counts > 0)
+    yield distinct, counts[distinct]
+    for _ in range(_STRETCHES_PER_VISIT):
+        width = min(len(drawn), 16 << random.integers(6))
+        start = random.integers(len(drawn) - width + 1)
+        yield np.unique(drawn[start : start + width], return_counts=True)
 
 
 def _descend(
-    languages: tuple[str, ...], examples: list[Example], steps: int, random: np.random.Generator
+    languages: tuple[str, ...], visits: Iterable[tuple[str, str]], count: int, random: np.random.Generator
 ) -> LanguageModel:
-    """Stochastic gradient descent on stretches of random length, so that short texts are learned too."""
-    embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
+    """Stochastic gradient descent over ``count`` visits to texts, at a rate that falls to 0."""
+    embeddings, seen = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32), np.zeros(1 << BUCKET_BITS, bool)
     output = random.normal(0, 1, (DIMENSIONS, len(languages))).astype(np.float32)
-    for step in range(steps):
-        label, buckets = examples[random.integers(len(examples))]
-        width = min(len(buckets), 16 << random.integers(6))
-        start = random.integers(len(buckets) - width + 1)
-        distinct, counts = np.unique(buckets[start : start + width], return_counts=True)
-        shares, rate = (counts / width).astype(np.float32), 1 - step / steps
-
-        hidden = shares @ embeddings[distinct]
-        error = softmax(hidden @ output)
-        error[label] -= 1
-        embeddings[distinct] -= np.outer(shares, rate * (output @ error))
-        output -= np.outer(hidden, 0.05 * rate * error)
-
-    seen = np.zeros(len(embeddings), bool)
-    for _, buckets in examples:
-        seen[buckets] = True
+    labels = {language: label for label, language in enumerate(languages)}
+    for visit, (language, text) in enumerate(visits):
+        rate = 1 - visit / count
+        for distinct, counts in _bags(text, random):
+            shares, own = (counts / counts.sum()).astype(np.float32), embeddings.take(distinct, axis=0)
+            hidden = shares @ own
+            error = softmax(hidden @ output)
+            error[labels[language]] -= 1
+            embeddings[distinct] = own - np.outer(shares, rate * (output @ error))
+            output -= np.outer(hidden, 0.05 * rate * error)
+            seen[distinct] = True
     return LanguageModel(languages, embeddings, output, seen)
 
 
@@ -197,10 +208,8 @@ def _calibrate(
     model: LanguageModel, labelled: DataFrame, set_aside: list[RowKey], false_rejections: float
 ) -> LanguageModel:
     """Fit the temperature and the thresholds to whole texts, which the executors read as they do to predict."""
-    lots = constant([number for number, _ in set_aside], "array<double>")
     measures = map_text(model._embed, F.col("text"), "hidden array<double>, familiarity double")
-    measured = labelled.where(F.array_contains(lots, F.col("lot"))).select("lot", measures.alias("measures"))
-    by_lot = dict(measured.dropDuplicates(["lot"]).collect())
+    by_lot = dict(_with_keys(labelled, set_aside).select("lot", measures).collect())
 
     labels = np.array([model.languages.index(language) for _, language in set_aside])
     logits = np.array([by_lot[number].hidden for number, _ in set_aside]) @ model.output

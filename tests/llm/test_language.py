@@ -1,3 +1,6 @@
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from tests.llm.support import SYLLABLES, documents, odd_texts, prose, with_clash
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(3 + seed % 60, seed, name), name) for name in SYLLABLES for seed in range(100)]
-    rows += [(*row, label) for row in odd_texts()[:9] for label in (None, "ka")] + [(1, "12 34", "digits")]
+    rows += [(*row, label) for row in odd_texts() for label in (None, "ka")] + [(1, "12 34", "digits")]
     return train_language_model(with_clashing_columns(documents(spark, rows)), steps=4000)
 
 
@@ -33,6 +36,39 @@ def test_the_whole_text_decides(spark, model):
     assert found.lang_pred == "br"
 
 
+def test_predictions_equal_a_plain_average_over_subwords(spark, model):
+    def plain(text):
+        padded, counts = f" {text.lower()} ", Counter()
+        for piece in (padded[at : at + size] for size in (1, 2, 3, 4) for at in range(len(padded) - size + 1)):
+            if piece.strip() and " " not in piece[1:-1]:
+                state = 0
+                for character in piece.replace(" ", "\0"):
+                    state = (state + ord(character) + 1) * 0x9E3779B1 % 2**32
+                counts[state >> 32 - language.BUCKET_BITS] += 1
+        hidden = sum(model.embeddings[bucket] * count for bucket, count in counts.items()) / counts.total()
+        chances = softmax(hidden @ model.output)
+        return model.languages[chances.argmax()], pytest.approx(chances.max(), abs=1e-4)
+
+    texts = [f"{prose(n % 5 + 1, n, 'br')} {prose(n % 7 + 1, n, 'll')}".title() for n in range(30)]
+    assert [found[:2] for found in predictions(spark, model, texts)] == list(map(plain, texts))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    [found] = predictions(spark, replace(model, output=0 * model.output), ["kaki"])
+    assert found == ("br", pytest.approx(1 / 3), True)
+
+
+def test_a_cue_is_learned_wherever_it_lies_in_the_texts(spark):
+    # Both languages are 400 words of the same kind, but for 20 that begin a twentieth of the way in.
+    def text(name, seed):
+        return " ".join([prose(20, ("opening", seed)), prose(20, seed, name), prose(360, ("rest", seed))])
+
+    names = ["br", "ll"] * 10
+    rows = [(0, text(name, seed), name) for name in names[:2] for seed in range(50)]
+    found = predictions(spark, train_language_model(documents(spark, rows)), [*map(text, names, range(100, 120))])
+    assert [each.lang_pred for each in found] == names
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     found = predictions(spark, model, [None, "", " \n", "12 ½ !?", "́", "😀"])
     assert set(found) == {("und", 0.0, True)}
