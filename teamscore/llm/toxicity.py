@@ -14,7 +14,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from teamscore.llm.abuse_scanner import DISGUISED_LETTERS, DISGUISES, WORD, AbuseScanner, allowed_edits
@@ -31,7 +31,9 @@ PRIOR_TRUST = (1.0, 0.8, 0.5)
 PRIOR_COEFFICIENTS = (-4.0, 1.0, 2.0, 1.5)
 
 LEAST_TERM_WEIGHT = 0.1
-LONGEST_TERM = 40
+
+# About what an entry of the lexicon takes beside its letters.
+_BYTES_PER_ENTRY = 64
 
 # The lengths at which a word's beginning is tried as a stem, and the toxic forms that it needs for each clean one.
 STEM_LETTERS, STEM_PURITY = range(4, 9), 5
@@ -66,18 +68,18 @@ def train_toxicity_model(
     known_terms: Collection[str] = (),
     sample_rows: int = 100_000,
     regression_rows: int = 20_000,
-    max_terms: int = 5_000,
-    max_ordinary_words: int = 100_000,
+    lexicon_bytes: int = 64 << 20,
 ) -> ToxicityModel:
     """Fit a model to the texts of at most ``sample_rows`` ids that ``labels`` marks as ``toxic`` 1 or 0.
 
-    ``regression_rows`` of them fit the regression, and the other two limits bound the lexicon that is
-    broadcast. ``known_terms``, in lower case, are abusive whatever the labels say; one that ends in ``*``
-    is a stem. Null ids and labels teach nothing, equal texts count once, and of conflicting labels toxic
-    wins. Without labels of both kinds, only the known terms count.
+    ``regression_rows`` of them fit the regression. Every word with enough evidence becomes a term, however long,
+    and every clean look-alike is kept. Both lists are broadcast, so one beyond ``lexicon_bytes`` is a
+    ``ValueError``. ``known_terms``, in lower case, are abusive whatever the labels say; one that ends in ``*``
+    is a stem. Null ids and labels teach nothing, equal texts count once, of conflicting labels toxic wins,
+    and other columns are ignored. Without labels of both kinds, as with empty tables, only the known terms count.
     """
     labelled = _labelled_texts(docs, labels, sample_rows)
-    evidence = _gather_evidence(labelled, known_terms, max_terms, max_ordinary_words)
+    evidence = _gather_evidence(labelled, known_terms, lexicon_bytes)
 
     # Each text is measured as if it had not been among the witnesses, as will be the texts that are scored.
     def measured(toxic: int) -> DataFrame:
@@ -167,8 +169,8 @@ def _count_witnesses(labelled: DataFrame) -> DataFrame:
     sightings = F.concat(F.transform(words, in_context), F.transform(F.array_distinct(words), in_text))
     occurrences = split.select("toxic", F.inline(sightings))
     counted = occurrences.groupBy("word").agg(witnesses(1).alias("toxic"), witnesses(0).alias("clean"))
-    plausible = counted.where((F.length("word") <= LONGEST_TERM) & F.col("word").rlike(r"\p{L}"))
-    return plausible.withColumn("word", F.translate("word", DISGUISES, DISGUISED_LETTERS))
+    with_letters = counted.where(F.col("word").rlike(r"\p{L}"))
+    return with_letters.withColumn("word", F.translate("word", DISGUISES, DISGUISED_LETTERS))
 
 
 def _stems(vocabulary: DataFrame) -> DataFrame:
@@ -186,9 +188,15 @@ def _stems(vocabulary: DataFrame) -> DataFrame:
     return stems.where(F.col("parts") & (toxic >= STEM_PURITY * clean)).drop("parts")
 
 
-def _gather_evidence(
-    labelled: DataFrame, known_terms: Collection[str], max_terms: int, max_ordinary_words: int
-) -> _Evidence:
+def _all_entries(entries: DataFrame, most_bytes: int) -> list[Row]:
+    """Collect rows with a ``word``, once they are measured to fit."""
+    stored, measured = materialize_measuring(entries, size=F.sum(F.octet_length("word") + _BYTES_PER_ENTRY))
+    if (measured["size"] or 0) > most_bytes:
+        raise ValueError(f"the lexicon needs {measured['size']} bytes; raise lexicon_bytes or lower sample_rows")
+    return stored.collect()
+
+
+def _gather_evidence(labelled: DataFrame, known_terms: Collection[str], lexicon_bytes: int) -> _Evidence:
     toxic, clean, sums = F.col("toxic"), F.col("clean"), (F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     rare = toxic + clean < 64
     vocabulary, totals = materialize_measuring(
@@ -203,7 +211,7 @@ def _gather_evidence(
     log_odds = _log_odds(toxic, clean, likelihood)
     likely = (toxic >= 2) & (log_odds >= math.log(LEAST_TERM_WEIGHT)) & F.lit(bool(totals["any_clean"]))
     candidates = vocabulary.unionByName(_stems(vocabulary)).where(likely)
-    terms = candidates.groupBy("word").agg(*sums).orderBy(log_odds.desc(), "word").take(max_terms)
+    terms = _all_entries(candidates.groupBy("word").agg(*sums), lexicon_bytes)
     exact = _Evidence(likelihood, frozenset(known_terms), {(row.word, 0): (row.toxic, row.clean) for row in terms})
 
     near = map_text(exact.scanner().near_terms, F.col("word"), "array<struct<term: string, edits: int>>")
@@ -212,10 +220,10 @@ def _gather_evidence(
     neighbours = materialize(matched.select("word", "toxic", "clean", F.inline(misspellings)))
 
     ordinary = (clean >= 2) & (clean > toxic)
-    common = neighbours.where(ordinary).groupBy("word").agg(F.max(clean).alias("clean")).orderBy(clean.desc(), "word")
+    common = _all_entries(neighbours.where(ordinary).select("word").distinct(), lexicon_bytes)
     others = neighbours.where(~ordinary & (F.col("edits") > 0)).groupBy("term", "edits").agg(*sums).collect()
     witnesses = exact.witnesses | {(row.term, row.edits): (row.toxic, row.clean) for row in others}
-    return replace(exact, witnesses=witnesses, ordinary=frozenset(row.word for row in common.take(max_ordinary_words)))
+    return replace(exact, witnesses=witnesses, ordinary=frozenset(row.word for row in common))
 
 
 def _regress(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,13 +14,17 @@ from pyspark.sql.types import DataType
 
 from teamscore.session import share_package
 
+MOST_BROADCAST_BYTES = 512 << 20
+
 
 def map_text(function: Callable[[bytes], Any], text: Column, returns: str) -> Column:
     """Apply a picklable function to the UTF-8 bytes of each text, in Arrow batches. Null counts as empty.
 
-    The function is broadcast, so whatever it holds must be of bounded size. Each worker unpickles it
-    once, and tables that it builds on first use serve all later batches.
+    The function is broadcast, and refused if it is beyond :data:`MOST_BROADCAST_BYTES`. Each worker unpickles
+    it once, and tables that it builds on first use serve all later batches.
     """
+    if (size := len(cloudpickle.dumps(function))) > MOST_BROADCAST_BYTES:
+        raise ValueError(f"a function of {size} bytes is too large to send to every worker")
     spark = SparkSession.active()
     share_package(spark)
     shared = spark.sparkContext.broadcast(function)

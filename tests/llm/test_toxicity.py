@@ -1,5 +1,6 @@
 """The abusive sentences here are made up for the test."""
 
+import math
 import random
 from functools import cache
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from teamscore.llm import fuzzy_lexicon
 from teamscore.llm.abuse_scanner import ADDRESSED, QUOTED, REPORTED, context_score
 from teamscore.llm.fuzzy_lexicon import FuzzyLexicon
-from teamscore.llm.toxicity import _count_witnesses, train_toxicity_model
+from teamscore.llm.toxicity import _count_witnesses, _labelled_texts, train_toxicity_model
 from tests.llm.support import documents, frame, odd_texts, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -82,7 +83,8 @@ def model(spark):
         labels.append((number, int(number % 8 == 0)))
     rows += [(number, "harmless zebra nitwit buffoon") for number in range(500, 540)]
     labels += [(number, 1) for number in range(500, 540)]
-    return train_toxicity_model(with_clashing_columns(documents(spark, rows)), frame(spark, labels, LABELS))
+    labels = frame(spark, labels, LABELS).withColumns(dict.fromkeys(("text", "rank", "word", "clean"), F.lit("extra")))
+    return train_toxicity_model(with_clashing_columns(documents(spark, rows)), labels)
 
 
 def scores(spark, model, texts):
@@ -127,6 +129,43 @@ def test_quotations_and_look_alikes_are_not_abuse(spark, model):
     assert all(0 <= score < 0.5 for score in found)
 
 
+def test_scores_equal_comparing_every_word_with_every_term(spark, model):
+    def plain(text):
+        def weight(word):
+            near = ((weights, edit_distance(term, word)) for term, weights in model.scanner.weights.items())
+            return max([0, *(weights[edits] for weights, edits in near if edits < len(weights))])
+
+        words = text.split()
+        hits = [weight(word) * context_score(words, at) * (word != "blockheat") for at, word in enumerate(words)]
+        worst = max(sum(hits[at : at + 100]) for at in range(len(hits)))
+        inputs = [1, *map(math.log1p, (sum(hits), 100 * sum(hits) / (len(hits) + 50), worst))]
+        return 1 / (1 + math.exp(-sum(map(math.prod, zip(model.coefficients, inputs, strict=True)))))
+
+    chance, words = random.Random(1), [*INSULTS, "dimwti", "nitwitt", "blockheat", *["you", "said", "sky", "tea"] * 40]
+    texts = [" ".join(chance.choices(words, k=size)) for size in range(1, 300, 7)]
+    assert scores(spark, model, texts) == pytest.approx(list(map(plain, texts)))
+
+
+def test_of_conflicting_labels_toxic_wins(spark):
+    docs = documents(spark, [(1, "one id"), (2, "one text"), (3, "one text"), (4, "clean")])
+    labels = frame(spark, [(1, 0), (1, 1), (2, 1), (3, 0), (4, 0)], LABELS)
+    found = dict(_labelled_texts(docs, labels, 10).select("text", "toxic").collect())
+    assert found == {"one id": 1, "one text": 1, "clean": 0}
+
+
+def test_every_term_is_kept_however_many_and_long_or_the_lexicon_is_refused(spark):
+    chance = random.Random(0)
+    terms = ["".join(chance.choices("bcdfghjlpqvwxz", k=8 if number else 60)) for number in range(6000)]
+    toxic = [" ".join(chance.sample(terms, len(terms))) for _ in range(8)]
+    clean = [" ".join(f"w{word}o" for word in chance.sample(range(5000), 5000)) for _ in range(30)]
+    docs = documents(spark, enumerate(toxic + clean))
+    labels = frame(spark, [(number, int(number < len(toxic))) for number in range(len(toxic + clean))], LABELS)
+    scanner = train_toxicity_model(docs, labels, regression_rows=2).scanner
+    assert [token for _, token, weight in scanner.findings(" ".join(terms).encode()) if weight > 0.5] == terms
+    with pytest.raises(ValueError, match="raise lexicon_bytes"):
+        train_toxicity_model(docs, labels, lexicon_bytes=100_000)
+
+
 def test_findings_explain_a_score(spark, model):
     [(position, token, weight)] = spark.range(1).select(model.findings(F.lit("Oh you Dimwit."))).first()[0]
     assert (position, token, weight) == (2, "dimwit.", pytest.approx(ADDRESSED))
