@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 
@@ -22,6 +23,28 @@ NOTICE_FORMS = (
     "Use of this source code is governed by the {} that can be found in the LICENSE file.",
     "Copyright 2020 the authors. All rights reserved. Published under the {}.",
     "Licence: {}",
+    "SPDX-License-Identifier: {}",
+)
+
+# Ways in which prose denies or merely mentions a licence.
+MENTION_FORMS = (
+    "This work is not licensed under the {}.",
+    "It was never released under the {}.",
+    "The code is no longer distributed under the {}.",
+    "These files are not available under the {}.",
+    "Our software isn't licensed under the {}, and is not released under it.",
+    "This essay compares the {} with others and explains its history.",
+)
+
+# A name counts only in a heading or beside one of the first pairs of words, and never beside one of the second.
+GRANTING_PAIRS = (
+    *(f"{verb} under" for verb in "available distributed licenced licensed provided published released".split()),
+    *("it under", "governed by", "terms of", "license identifier", "licensed as", "licensed with"),
+)
+DENYING_PAIRS = tuple(
+    f"{denial} {verb}"
+    for denial in ("not", "never", "longer", "t")
+    for verb in ("available", "distributed", "licenced", "licensed", "released")
 )
 
 
@@ -33,17 +56,18 @@ def _creative_commons(*variants: tuple[str, str]) -> Wording:
     return Wording(tuple(names), tuple(f"SPDX-License-Identifier: CC-{code}-4.0" for code, _ in variants))
 
 
-def _gnu(code: str, title: str, *versions: str) -> Wording:
-    names = [code, f"GNU {code}", f"GNU {title}"]
+def _gnu(code: str, titles: Sequence[str], *versions: str) -> Wording:
+    names, passages = [code, f"GNU {code}", *(f"GNU {title}" for title in titles)], []
     for version in versions:
-        names += [f"{code}v{version}", f"GNU {title}, version {version}"]
-    passages = (
-        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
-        "as published by the Free Software Foundation",
-        f"You should have received a copy of the GNU {title} along with this program.",
-        f"SPDX-License-Identifier: {code}-3.0-or-later",
-    )
-    return Wording(tuple(names), passages)
+        short = version.removesuffix(".0")
+        names += [f"{code}v{short}", f"{code}-{version}", *(f"GNU {title}, version {short}" for title in titles)]
+    for title in titles:
+        passages += [
+            f"you can redistribute it and/or modify it under the terms of the GNU {title} as published by the Free "
+            "Software Foundation",
+            f"You should have received a copy of the GNU {title} along with this",
+        ]
+    return Wording(tuple(names), (*passages, f"SPDX-License-Identifier: {code}-{versions[-1]}-or-later"))
 
 
 FAMILIES = {
@@ -83,9 +107,16 @@ FAMILIES = {
             "SPDX-License-Identifier: MPL-2.0",
         ),
     ),
-    "GPL": _gnu("GPL", "General Public License", "2", "3"),
-    "LGPL": _gnu("LGPL", "Lesser General Public License", "2.1", "3"),
-    "AGPL": _gnu("AGPL", "Affero General Public License", "3"),
+    "GPL": _gnu("GPL", ["General Public License"], "1.0", "2.0", "3.0"),
+    "LGPL": _gnu("LGPL", ["Lesser General Public License", "Library General Public License"], "2.0", "2.1", "3.0"),
+    "AGPL": _gnu("AGPL", ["Affero General Public License"], "3.0"),
+    "GFDL": Wording(
+        ("GFDL", "GFDL-1.3", "GNU Free Documentation License", "GNU Free Documentation License, version 1.2"),
+        (
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            "Documentation License",
+        ),
+    ),
     "CC-BY": _creative_commons(("BY", "Attribution")),
     "CC-BY-SA": _creative_commons(("BY-SA", "Attribution-ShareAlike")),
     "CC-BY-ND": _creative_commons(("BY-ND", "Attribution-NoDerivatives")),
@@ -126,7 +157,7 @@ OTHER_LICENCES = Wording(
         "Boost Software License, Version 1.0",
         "Open Government Licence",
         "Open Font License",
-        "GNU Free Documentation License",
+        "Python Software Foundation License",
         "License",
         "License, version 3",
     )

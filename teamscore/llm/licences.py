@@ -19,20 +19,32 @@ from pyspark.sql import functions as F
 
 from teamscore.llm.calibration import fit_temperature, softmax
 from teamscore.llm.columns import constant, lot
-from teamscore.llm.licence_catalogue import FAMILIES, NOTICE_FORMS, ORDINARY_PROSE, OTHER_LICENCES
+from teamscore.llm.licence_catalogue import (
+    DENYING_PAIRS,
+    FAMILIES,
+    GRANTING_PAIRS,
+    MENTION_FORMS,
+    NOTICE_FORMS,
+    ORDINARY_PROSE,
+    OTHER_LICENCES,
+)
 
-PROSE, UNKNOWN = "prose", "unknown"
+PROSE, UNKNOWN, PROPRIETARY = "prose", "unknown", "proprietary"
 CLASSES = (PROSE, UNKNOWN, *FAMILIES)
 
-# A line break ends a paragraph unless the next line, perhaps after comment marks, goes on in lower case.
-PARAGRAPH_BREAK = r"\n(?![ \t#*/]{0,8}\p{Ll})"
+# A paragraph ends at a line that is blank but for comment marks and rules. It also ends with a line that ends
+# a sentence, unless the next goes on in lower case. Other lines are only wrapped.
+PARAGRAPH_BREAK = r"\n(?:[ \t\r\f#*/=-]*+\n|(?<=[.!?]\r?\n)(?![ \t#*/]{0,8}\p{Ll}))"
 _WORD = "[a-z0-9]+"
 
+# A heading has at most this many words beside a licence's name, such as a version and a date.
+HEADING_WORDS = 8
+
 # Words that are no feature by themselves or in pairs. Most paragraphs then have hardly any features.
 _FUNCTION_WORDS = frozenset(
     "a an and are as at be by for from has have in is it of on or that the this to was we with you".split()
 )
-_VARIANTS_PER_CLASS = 300
+_VARIANTS_PER_CLASS = 400
 _SCATTERED_EXAMPLES = 3_000
 
 Grams = frozenset[str]
@@ -60,10 +72,12 @@ class LicenceModel:
 
         It holds the ``paragraph``'s number from 0, the likeliest class as ``predicted``, its
         ``probability``, and as ``similarity`` the largest share of the n-grams of one of that class's
-        templates that the paragraph holds. ``family`` is the prediction if both suffice, else ``unknown``.
+        templates that the paragraph holds. A licence's name is a template only in a heading or beside words that
+        grant, and never beside words that deny. ``family`` is the prediction if both suffice, else ``unknown``.
         """
         weights_of = _lookup(self.weights)
-        templates = constant(_templates(), "map<string, array<array<string>>>")
+        templates = constant(_templates(), "map<string, array<struct<grams: array<string>, name_words: int>>>")
+        granting, denying = (constant(pairs, "array<string>") for pairs in (GRANTING_PAIRS, DENYING_PAIRS))
 
         def add_logits(paragraph: Column) -> Column:
             def add(logits: Column, gram: Column) -> Column:
@@ -78,10 +92,14 @@ class LicenceModel:
         def predict(paragraph: Column) -> Column:
             licences = F.slice(paragraph.logits, 2, len(CLASSES) - 1)
             predicted = constant(CLASSES, "array<string>")[F.array_position(licences, F.array_max(licences))]
-            shares = F.transform(
-                F.try_element_at(templates, predicted),
-                lambda template: F.size(F.array_intersect(template, paragraph.grams)) / F.size(template),
-            )
+
+            def share(template: Column) -> Column:
+                is_heading = paragraph.words <= template.name_words + HEADING_WORDS
+                grants, denies = (F.arrays_overlap(paragraph.grams, pairs) for pairs in (granting, denying))
+                held = F.size(F.array_intersect(template.grams, paragraph.grams)) / F.size(template.grams)
+                return F.when(template.name_words.isNull() | ((is_heading | grants) & ~denies), held)
+
+            shares = F.transform(F.try_element_at(templates, predicted), share)
             return F.struct(
                 paragraph.number.alias("paragraph"),
                 predicted.alias("predicted"),
@@ -101,21 +119,23 @@ class LicenceModel:
 def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.75) -> DataFrame:
     """``doc_id``, ``family``, ``families`` and the model's ``notices`` for every row of ``docs``.
 
-    ``families`` lists what the notices name, sorted. ``family`` is that of the likeliest confirmed notice,
-    the earlier of equals; ``unknown`` if no notice is confirmed; and null without a notice, as for a null
-    or empty text. Repeated rows each get a row, ids may be null, and other columns are ignored.
+    ``families`` lists what the notices name, sorted. ``family`` pools them: a confirmed notice votes with its
+    probability, and the first, usually a title or header, three times. Any grant outranks ``proprietary``,
+    since open licences reserve rights too, and of equals the first in ``families`` wins. It is ``unknown`` if no
+    notice is confirmed, and null without a notice, as for a null or empty text. Long texts are read whole,
+    repeated rows each get a row, ids may be null, other columns are ignored, and no documents give no rows.
     """
+    opening = F.get(F.filter("notices.family", lambda family: ~family.isin(UNKNOWN, PROPRIETARY)), 0)
 
-    def precedence(notice: Column) -> Column:
-        return F.struct(notice.family != UNKNOWN, notice.probability, -notice.paragraph, notice.family.alias("family"))
+    def precedence(family: Column, index: Column) -> Column:
+        own = F.filter("notices", lambda notice: notice.family == family)["probability"]
+        votes = F.aggregate(own, F.when(opening == family, 2 * own[0]).otherwise(0.0), lambda total, vote: total + vote)
+        return F.struct(family != UNKNOWN, family != PROPRIETARY, votes, -index, family.alias("family"))
 
     found = docs.select("doc_id", model.notices(F.col("text"), min_similarity).alias("notices"))
-    return found.select(
-        "doc_id",
-        F.array_max(F.transform("notices", precedence)).family.alias("family"),
-        F.sort_array(F.array_distinct("notices.family")).alias("families"),
-        "notices",
-    )
+    families = F.sort_array(F.array_distinct("notices.family"))
+    family = F.array_max(F.transform(families, precedence)).family
+    return found.select("doc_id", family.alias("family"), families.alias("families"), "notices")
 
 
 def train_licence_model(docs: DataFrame, sample_rows: int = 2_000, seed: int = 0) -> LicenceModel:
@@ -125,10 +145,15 @@ def train_licence_model(docs: DataFrame, sample_rows: int = 2_000, seed: int = 0
     those that resemble a notice. A quarter of the wordings is first held out, to fit the temperature and
     the probability that at most one in a hundred paragraphs of no family reaches for any family.
     """
-    random, wordings = np.random.default_rng(seed), _wordings()
-    vocabulary = sorted({gram for texts in wordings for text in texts for gram in _grams(_words(text))})
-    examples = [*_prose_examples(_sample_prose(docs, vocabulary, sample_rows), vocabulary, random)]
-    examples += _worded_examples(wordings, [example.grams for example in examples], random)
+    return _fit(_sample_prose(docs, _vocabulary(), sample_rows), np.random.default_rng(seed))
+
+
+def _fit(prose: list[Grams], random: np.random.Generator) -> LicenceModel:
+    vocabulary = _vocabulary()
+    examples = [*_prose_examples(prose, vocabulary, random)]
+    examples += _worded_examples(_wordings(), [example.grams for example in examples], random)
+    mentions = (form.format(name) for wording in FAMILIES.values() for name in wording.names for form in MENTION_FORMS)
+    examples += (_Example(_grams(_words(text)), CLASSES.index(PROSE), held_out=False) for text in mentions)
 
     column = {gram: index for index, gram in enumerate(vocabulary)}
     features = np.zeros((len(examples), len(vocabulary) + 1), bool)
@@ -178,18 +203,31 @@ def _grams(words: Sequence[str]) -> Grams:
 
 
 def _wordings() -> list[list[str]]:
-    """The texts of each class. A passage counts as often as a name does in all its forms."""
+    """The texts of each class. A passage counts as often as a name does in its forms; a long name is a heading too."""
     notices = [
-        [*passages * len(NOTICE_FORMS), *(form.format(name) for name in names for form in NOTICE_FORMS)]
+        [
+            *passages * len(NOTICE_FORMS),
+            *(form.format(name) for name in names for form in NOTICE_FORMS),
+            *[name for name in names if len(_words(name)) > 2] * 3,
+        ]
         for names, passages in (OTHER_LICENCES, *FAMILIES.values())
     ]
     return [list(ORDINARY_PROSE), *notices]
 
 
-def _templates() -> dict[str, list[list[str]]]:
-    """The n-grams of each name and passage of each family."""
+def _vocabulary() -> list[str]:
+    texts = [*MENTION_FORMS, *(text for own in _wordings() for text in own)]
+    return sorted({*GRANTING_PAIRS, *DENYING_PAIRS}.union(*(_grams(_words(text)) for text in texts)))
+
+
+def _templates() -> dict[str, list[dict[str, object]]]:
+    """The n-grams of each name and passage of each family. Only a name has its number of words."""
+
+    def template(text: str, is_name: bool) -> dict[str, object]:
+        return {"grams": sorted(_grams(_words(text))), "name_words": len(_words(text)) if is_name else None}
+
     return {
-        family: [sorted(_grams(_words(text))) for text in wording.names + wording.passages]
+        family: [template(text, text in wording.names) for text in wording.names + wording.passages]
         for family, wording in FAMILIES.items()
     }
 
@@ -204,12 +242,12 @@ def _lookup(table: Mapping[str, Sequence[float]]) -> Callable[[Column], Column]:
 
 
 def _paragraphs(text: Column, entry_of: Callable[[Column], Column]) -> Column:
-    """An array of the ``number`` and the distinct known ``grams`` of each paragraph that has any."""
+    """The ``number``, the count of ``words`` and the distinct known ``grams`` of each paragraph that has any."""
 
     def known_grams(words: Column, number: Column) -> Column:
         pairs = F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
         known = (F.filter(grams, lambda gram: entry_of(gram).isNotNull()) for grams in (words, pairs))
-        return F.struct(number.alias("number"), F.array_union(*known).alias("grams"))
+        return F.struct(number.alias("number"), F.size(words).alias("words"), F.array_union(*known).alias("grams"))
 
     paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK)
     words = F.transform(paragraphs, lambda paragraph: F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), 0))

@@ -1,7 +1,14 @@
 import re
+from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pytest
+import regex
 
+from teamscore.llm import licences
+from teamscore.llm.calibration import softmax
+from teamscore.llm.licence_catalogue import DENYING_PAIRS, GRANTING_PAIRS
 from teamscore.llm.licences import scan_licences, train_licence_model
 from tests.llm.support import documents, odd_texts, plan_of, prose, with_clashing_columns
 
@@ -26,6 +33,47 @@ UNSEEN = {
     "My license expired, so I took the bus to work.": None,
 }
 
+# Whole documents, with made-up owners.
+HEADERS = {
+    "Copyright (c) Widget Corporation. All rights reserved.\nLicensed under the MIT License.": "MIT",
+    "// Copyright 2031 The Widget Authors. All rights reserved.\n// Use of this source code is governed by a "
+    "BSD-style\n// license that can be found in the LICENSE file.\n\npackage widget": "BSD",
+    "Creative Commons Attribution\nNonCommercial 4.0": "CC-BY-NC",
+    "Licensed under Creative Commons Attribution\nNonCommercial 4.0": "CC-BY-NC",
+    "// SPDX-License-Identifier: GPL-2.0\n#include <widget.h>": "GPL",
+    "SPDX-License-Identifier: BSD-2-Clause": "BSD",
+    "This work is not licensed under the MIT License.": None,
+    "Licensed under the MIT License.\nOne file is released under the Apache License.": "MIT",
+}
+
+# The full licence texts that many systems ship, by file name.
+FULL_TEXTS = Path("/usr/share/common-licenses")
+FULL_TEXT_FAMILIES = {"CC0": "public-domain", "Artistic": "unknown"}
+
+
+def plain_scan(model, text):
+    """The family and the notices of a text, paragraph by paragraph in Python."""
+    notices, votes, templates = [], Counter(), licences._templates()
+    for number, words in enumerate(map(licences._words, regex.split(licences.PARAGRAPH_BREAK, text))):
+        grams = {*words, *map(" ".join, zip(words, words[1:]))} & model.weights.keys()
+        chances = softmax(np.sum([model.bias, *map(model.weights.get, grams)], axis=0))
+        if not grams or chances[0] >= 0.5:
+            continue
+        predicted, chance, shares = licences.CLASSES[1 + chances[1:].argmax()], chances[1:].max(), [0]
+        for wanted, name_words in map(dict.values, templates.get(predicted, ())):
+            is_heading = name_words and len(words) <= name_words + licences.HEADING_WORDS
+            if not name_words or ((is_heading or grams & {*GRANTING_PAIRS}) and not grams & {*DENYING_PAIRS}):
+                shares.append(len(grams & {*wanted}) / len(wanted))
+        family = predicted if chance >= model.min_probability and max(shares) >= 0.75 else "unknown"
+        votes[family] += chance * (3 if votes.keys() <= {"unknown", "proprietary"} else 1)
+        notices.append((number, predicted, pytest.approx(chance), pytest.approx(max(shares)), family))
+    ranked = sorted(votes, key=lambda family: (family == "unknown", family == "proprietary", -votes[family], family))
+    return next(iter(ranked), None), notices
+
+
+def scanned(spark, model, texts):
+    return sorted(scan_licences(documents(spark, enumerate(texts)), model).collect())
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -39,6 +87,33 @@ def test_unseen_wordings(spark, model):
     assert dict(zip(UNSEEN, (family for _, family in found))) == UNSEEN
 
 
+def test_evidence_is_pooled_over_wrapped_lines_and_whole_documents(spark, model):
+    assert dict(zip(HEADERS, (row.family for row in scanned(spark, model, HEADERS)))) == HEADERS
+
+
+@pytest.mark.skipif(not FULL_TEXTS.is_dir(), reason="this system ships no licence texts")
+def test_full_texts_are_not_taken_for_the_licences_that_they_mention(spark, model):
+    files = sorted(FULL_TEXTS.iterdir())
+    found = scanned(spark, model, [file.read_text() for file in files])
+    names = [file.name.partition("-")[0] for file in files]
+    assert [row.family for row in found] == [FULL_TEXT_FAMILIES.get(name, name) for name in names]
+
+
+def test_the_compiled_scan_equals_plain_python(spark, model):
+    texts = [*UNSEEN, *HEADERS, "\n\n".join(UNSEEN), "\n".join(reversed(HEADERS))]
+    found = [(row.family, list(map(tuple, row.notices))) for row in scanned(spark, model, texts)]
+    assert found == [plain_scan(model, text) for text in texts]
+
+
+def test_of_families_with_equal_votes_the_first_by_name_wins(spark):
+    def certain(family):
+        return [1000.0 * (name == family) for name in licences.CLASSES]
+
+    sure = licences.LicenceModel({"mpl": certain("MPL"), "gpl": certain("GPL")}, certain(None), 0.5)
+    found = scanned(spark, sure, ["MPL.\n" + "GPL.\n" * repeats for repeats in (2, 3)])
+    assert [row.family for row in found] == ["MPL", "GPL"]
+
+
 def test_every_paragraph_of_a_long_text_is_read(spark, model):
     text = "All rights reserved.\n" + "Kaki tomo.\n" * 20_000 + "Licensed under the Apache License, Version 2.0."
     found = scan_licences(documents(spark, [(1, text)]), model).first()
