@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from teamscore.llm.columns import ascii_lower
 from teamscore.llm.stored import store
 from teamscore.llm.workers import map_text
+from teamscore.llm.wu_manber import BYTES_PER_WORD, WuManber
 from teamscore.sources.scratch import materialize, materialize_measuring
 
 # Words are runs of digits, ASCII letters in lower case and anything beyond ASCII.
@@ -24,79 +24,37 @@ _WORD_BYTES = bytes(
     for code in bytes(range(256)).lower()
 )
 
-# About what a window takes in a worker's tables, beyond its own characters.
-_BYTES_PER_WINDOW = 800
+# What a worker may keep of a benchmark. That holds about 60 MB of its text.
+SHARD_BYTES = 320 << 20
 
-Words = tuple[bytes, ...]
-
-
-class WuManber:
-    """A searcher for many word sequences at once.
-
-    A frame as long as the shortest pattern moves over the text. The *block* of words at its end
-    tells how far it can jump before any pattern could fit. Where that is 0, the block selects a
-    bucket of patterns, the frame's first word narrows it, and the rest are compared word by word.
-    """
-
-    def __init__(self, patterns: Collection[Words]) -> None:
-        self.frame = min(map(len, patterns))
-        self.block = min(3, (self.frame + 2) // 3)
-        self.shifts: dict[Words, int] = {}
-        self.buckets: dict[Words, dict[bytes, list[Words]]] = {}
-        for pattern in patterns:
-            for end in range(self.block, self.frame + 1):
-                block = pattern[end - self.block : end]
-                self.shifts[block] = min(self.frame - end, self.shifts.get(block, self.frame))
-            self.buckets.setdefault(block, {}).setdefault(pattern[0], []).append(pattern)
-
-    def find(self, words: Words) -> Iterator[tuple[int, Words]]:
-        """The position and pattern of every occurrence, overlapping ones included."""
-        end, longest_shift = self.frame, self.frame - self.block + 1
-        while end <= len(words):
-            block = words[end - self.block : end]
-            shift = self.shifts.get(block, longest_shift)
-            if shift == 0:
-                start = end - self.frame
-                for pattern in self.buckets[block].get(words[start], ()):
-                    if words[start : start + len(pattern)] == pattern:
-                        yield start, pattern
-            end += max(shift, 1)
+# A longer item is cut into overlapping passages, so that no item alone outgrows a shard.
+_PASSAGE_WINDOWS = 10_000
+_BYTES_PER_PASSAGE = 120
 
 
 @dataclass(frozen=True, eq=False)
 class _Shard:
-    """Pairs of a window and the id of an item that holds it, few enough for every worker to keep."""
+    """``passages`` of the benchmark and the ids of their ``items``, few enough for every worker to keep."""
 
-    windows: list[tuple[str, str | None]]
+    passages: list[bytes]
+    items: list[str | None]
+    window_words: int
 
     def search(self, text: bytes) -> tuple[int, list[int], list[str]]:
-        words = tuple(text.translate(_WORD_BYTES).split())
+        words = text.translate(_WORD_BYTES).split()
         hit, occurring = set(), set()
-        for searcher in self._searchers:
-            for start, pattern in searcher.find(words):
-                hit.update(range(start, start + len(pattern)))
-                occurring.add(pattern)
-        items = {item for pattern in occurring for item in self._items[pattern] if item is not None}
-        return len(words), sorted(hit), sorted(items)
+        for start, length, holders in self._searcher.find(words):
+            hit.update(range(start, start + length))
+            occurring.update(holders)
+        return len(words), sorted(hit), sorted({self.items[number] for number in occurring} - {None})
 
     @cached_property
-    def _items(self) -> dict[Words, list[str | None]]:
-        items, known = defaultdict(list), {}
-        for window, item in self.windows:
-            items[tuple(known.setdefault(word, word) for word in window.encode().split())].append(item)
-        return items
-
-    @cached_property
-    def _searchers(self) -> list[WuManber]:
-        """One for each range of lengths, so that a short item does not shorten the jumps of all the others."""
-        by_length = defaultdict(list)
-        for pattern in self._items:
-            by_length[len(pattern).bit_length()].append(pattern)
-        return [WuManber(patterns) for patterns in by_length.values()]
+    def _searcher(self) -> WuManber:
+        return WuManber(self.passages, self.window_words)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shard_bytes: int = 128 << 20
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``hit_words`` and ``item_ids`` for every row of ``docs``.
 
@@ -104,15 +62,16 @@ def find_contamination(
     item. ``hit_words`` lists the positions, from 0, of the document's words that lie in any occurrence
     of a window, and ``item_ids`` the distinct ``item_id`` of those windows, as sorted strings.
 
-    Null texts have no words. An item without an id marks words but is not listed. Repeated documents
-    each get a row, and other columns are ignored. The windows are measured and sent to the workers in
-    shards of about ``shard_bytes``. One shard needs no shuffle; each further one reads the corpus again.
+    Null and empty texts have no words, and long ones are read whole. An item without an id marks words but is
+    not listed. Repeated documents each get a row, other columns are ignored, no documents give no rows, and
+    an empty benchmark hits nothing. The benchmark is measured and sent to the workers in shards that take
+    them about ``shard_bytes``. One shard needs no shuffle; each further one reads the corpus again.
     """
     return _search(docs, F.struct("doc_id"), benchmark, window_words, shard_bytes).select("row.*", "found.*")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shard_bytes: int = 128 << 20
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
     searched = _search(docs, F.struct("*"), benchmark, window_words, shard_bytes)
@@ -120,32 +79,41 @@ def drop_contaminated(
 
 
 def _shards(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Iterator[Column]:
-    """The search of ``text`` for each shard of the benchmark's windows; at least one."""
+    """The search of ``text`` for each shard of the benchmark; at least one."""
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
     items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where(F.size("words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    each = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
-    windows, measured = materialize_measuring(
-        items.select(F.explode(each).alias("window"), "item_id").distinct(),
-        size=F.sum(F.octet_length("window") + _BYTES_PER_WINDOW),
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)), F.lit(_PASSAGE_WINDOWS))
+    cut = F.transform(starts, lambda start: F.slice("words", start, _PASSAGE_WINDOWS + window_words - 1))
+    passage = F.array_join("words", " ").cast("binary")
+    passages, measured = materialize_measuring(
+        items.select("item_id", F.explode(cut).alias("words"))
+        .select("item_id", passage.alias("passage"), F.size("words").alias("words"))
+        .distinct(),
+        size=F.sum(F.length("passage") + F.col("words") * BYTES_PER_WORD + _BYTES_PER_PASSAGE),
     )
     shards = math.ceil((measured["size"] or 1) / shard_bytes)
     for number in range(shards):
-        own = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(shards)) == number)
-        shard = _Shard([tuple(row) for row in own.collect()])
+        own = passages.where(F.pmod(F.xxhash64("passage", "item_id"), F.lit(shards)) == number).toArrow()
+        shard = _Shard(own["passage"].to_pylist(), own["item_id"].to_pylist(), window_words)
         yield map_text(shard.search, F.col("text"), "n_words long, hit_words array<int>, item_ids array<string>")
 
 
+def _once(search: Column) -> Column:
+    """Keep Spark from running a search twice, once for a filter on its result and once for the result."""
+    return F.explode(F.array(search))
+
+
 def _search(docs: DataFrame, row: Column, benchmark: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
     """``row`` and what all shards ``found`` in its text."""
     searches, digest = _shards(benchmark, window_words, shard_bytes), F.md5(F.concat_ws("", "text")).alias("digest")
     searched = docs.select(row.alias("row"), digest, next(searches).alias("found"))
-    further = [materialize(docs.select(digest, search.alias("more"))) for search in searches]
+    has_hits = F.size("more.hit_words") > 0
+    further = [materialize(docs.select(digest, _once(search).alias("more")).where(has_hits)) for search in searches]
     if not further:
         return searched.drop("digest")
 
     # Copies of a text have equal findings, so a text gathers at most one entry per shard.
-    entries = reduce(DataFrame.union, further).where(F.size("more.hit_words") > 0).distinct()
+    entries = reduce(DataFrame.union, further).distinct()
     more = store(entries.groupBy("digest").agg(F.collect_list("more").alias("more")))
 
     def merged(name: str) -> Column:

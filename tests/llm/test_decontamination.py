@@ -5,7 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from teamscore.llm.decontamination import WuManber, drop_contaminated, find_contamination
+from teamscore.llm import decontamination
+from teamscore.llm.decontamination import drop_contaminated, find_contamination
+from teamscore.llm.wu_manber import WuManber
 from tests.llm.support import documents, frame, odd_texts, plan_of, prose, tally, with_clashing_columns
 
 BENCHMARK = "item_id long, text string"
@@ -38,15 +40,19 @@ sequences = st.lists(st.sampled_from([b"a", b"b", b"c"]), min_size=1, max_size=1
 
 
 @settings(database=None, deadline=None)
-@given(st.sets(sequences, min_size=1, max_size=6), st.lists(sequences, max_size=6))
-def test_shifts_skip_no_occurrence(patterns, fillers):
+@given(st.sets(sequences, min_size=1, max_size=6), st.lists(sequences, max_size=6), st.integers(1, 12))
+def test_shifts_skip_no_occurrence(patterns, fillers, width):
     words = tuple(word for pair in zip(fillers, sorted(patterns)) for part in pair for word in part)
-    expected = [(at, each) for at in range(len(words)) for each in patterns if words[at : at + len(each)] == each]
-    assert sorted(WuManber(patterns).find(words)) == sorted(expected)
+    items = sorted(patterns)
+    windows = {(own[at : at + width], n) for n, own in enumerate(items) for at in range(max(len(own) - width, 0) + 1)}
+    expected = [(at, len(run), n) for at in range(len(words)) for run, n in windows if words[at : at + len(run)] == run]
+    found = WuManber(list(map(b" ".join, items)), width).find(words)
+    assert sorted((at, length, n) for at, length, holders in found for n in holders) == sorted(expected)
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 10_000])
-def test_findings_equal_those_of_trying_every_position(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 1_500])
+def test_findings_equal_those_of_trying_every_position(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(decontamination, "_PASSAGE_WINDOWS", 7)
     docs = with_clashing_columns(documents(spark, ROWS))
     benchmark = with_clashing_columns(frame(spark, ITEMS, BENCHMARK))
     expected = [(doc_id, *plain_search(text)) for doc_id, text in ROWS]
