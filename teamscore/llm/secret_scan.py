@@ -6,7 +6,7 @@ import hashlib
 import re
 import string
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 
@@ -88,7 +88,18 @@ KINDS = (
         re.compile(rf"(?P<secret>AGE-SECRET-KEY-1[{BECH32.upper()}]{{58}})"),
         _bech32_holds,
     ),
+    # An armoured private key up to its end line, or, if that is missing, as far as whole lines of Base64 follow.
+    SecretKind(
+        "private_key",
+        ("-----BEGIN ",),
+        re.compile(
+            r"(?P<secret>-----BEGIN (?P<label>[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?)-----"
+            r"(?:(?:[^-]++|-(?!----))*+-----END (?P=label)-----|(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,}+)++))"
+        ),
+        lambda block: re.search("[A-Za-z0-9+/]{40}", block) is not None,
+    ),
 )
+KIND_NAMES = frozenset(kind.name for kind in KINDS)
 
 
 def secret_spans(text: Column) -> Column:
@@ -96,14 +107,17 @@ def secret_spans(text: Column) -> Column:
 
     Offsets count code points from 0, end exclusive. An assignment's span is its value. Matches of one
     kind are leftmost and do not overlap, even where one then fails its test; different kinds may
-    overlap. Spans are ordered by start, and then as in :data:`KINDS`.
+    overlap. Spans are ordered by start, and then as in :data:`KINDS`. Texts of any length are read whole.
+    Each row is scanned on its own, so repeated rows, other columns and empty tables make no difference.
     """
     return map_text(_spans, text, "array<struct<kind: string, start: long, end: long>>")
 
 
-def redact_secrets(text: Column, mask: str = "[REDACTED]") -> Column:
-    """The text with each stretch of secrets replaced by ``mask``. Null and clean texts stay as they are."""
-    return F.coalesce(map_text(partial(_redacted, mask), text, "string"), text)
+def redact_secrets(text: Column, mask: str = "[REDACTED]", kinds: Collection[str] = KIND_NAMES) -> Column:
+    """The text with each stretch of secrets of these ``kinds`` replaced by ``mask``. Null and clean texts stay."""
+    if unknown := sorted(set(kinds) - KIND_NAMES):
+        raise ValueError(f"there are no secrets of kind {', '.join(unknown)}")
+    return F.coalesce(map_text(partial(_redacted, mask, frozenset(kinds)), text, "string"), text)
 
 
 def _fold(text: str) -> str:
@@ -132,9 +146,9 @@ def _spans(encoded: bytes) -> list[tuple[str, int, int]]:
     return [(KINDS[rank].name, start, end) for start, rank, end in sorted(found)]
 
 
-def _redacted(mask: str, encoded: bytes) -> str | None:
+def _redacted(mask: str, kinds: frozenset[str], encoded: bytes) -> str | None:
     """None for a clean text, which then need not travel back from the Python worker."""
-    spans = _spans(encoded)
+    spans = [span for span in _spans(encoded) if span[0] in kinds]
     if not spans:
         return None
     text, clean, position = encoded.decode(errors="replace"), [], 0
