@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept and the corpus folder. All
 but the last keep their input's columns, extra ones included. Any column may be null, rows may repeat,
-and no documents give no rows.
+texts of any length are read whole, and no documents give no rows. Null and empty texts go in the first stage.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from teamscore.llm.decontamination import drop_contaminated
 from teamscore.llm.language import train_language_model
 from teamscore.llm.mixing import cyclic_weights, plan_mix
 from teamscore.llm.reports import SOURCE_WEIGHTS, held_out_of_language_training, read_table
-from teamscore.llm.secret_scan import redact_secrets
+from teamscore.llm.secret_scan import KIND_NAMES, redact_secrets
 from teamscore.llm.simhash import drop_near_duplicates
 from teamscore.session import build_session
 from teamscore.sources.scratch import materialize, own_scratch, short_lived_scratch
@@ -39,8 +39,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and correct ``n_chars`` where that changes the text."""
-    masked = redact_secrets(F.col("text"))
+    """Mask credentials, and correct ``n_chars`` where that changes the text.
+
+    Hexadecimal digits are masked only where they are assigned to a secret, so commit hashes and checksums survive.
+    """
+    masked = redact_secrets(F.col("text"), kinds=KIND_NAMES - {"hex"})
     length = F.when(masked != F.col("text"), F.length(masked)).otherwise(F.col("n_chars"))
     return docs.withColumns({"text": masked, "n_chars": length})
 
