@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.llm.columns import ascii_lower
+from teamscore.llm.columns import ascii_lower, constant
 from teamscore.llm.stored import Stored, store
 
 # Common public suffixes of more than one label. Any single label counts as a suffix too.
@@ -63,19 +63,29 @@ def is_junk_page(html: Column, symbols_per_word: float = 0.3) -> Column:
     return F.try_divide(symbols, words) > symbols_per_word
 
 
-def host_reputation(outcomes: DataFrame, suffixes: Collection[str] = COMPOUND_SUFFIXES) -> Stored:
+def host_reputation(outcomes: DataFrame, suffixes: DataFrame | Collection[str] = COMPOUND_SUFFIXES) -> Stored:
     """Each ``host`` of the rows' ``url``, with the beta posterior ``alpha``, ``beta`` of its rate of ``bad`` pages.
 
-    Rows whose ``bad`` is null are unlabelled; a host with only such rows inherits from its domain.
-    Repeated rows count each time, and URLs without a host share the empty one.
+    ``suffixes`` are lines in the format of the Public Suffix List, with its wildcards (``*.ck``), exceptions
+    (``!www.ck``) and comments; ``spark.read.text`` of that list will do. Rows whose ``bad`` is null are
+    unlabelled; a host with only such rows inherits from its domain. Repeated rows count each time, URLs
+    without a host share the empty one, other columns are ignored, and no rows give no hosts.
     """
     counts = outcomes.groupBy(host_of(F.col("url")).alias("host")).agg(
         F.count("bad").cast("double").alias("labelled"), F.count_if("bad").cast("double").alias("bad")
     )
-    hosts = store(counts.withColumns({**_ancestors(F.col("host"), suffixes), "crawl": F.lit("")}))
+    if not isinstance(suffixes, DataFrame):
+        suffixes = outcomes.sparkSession.range(1).select(F.explode(constant(list(suffixes), "array<string>")))
+    hosts = store(_with_ancestors(counts, _suffix_rules(suffixes)).withColumn("crawl", F.lit("")))
     return store(_posteriors(hosts.rows, LEVELS).select("host", "domain", "labelled", "bad", "alpha", "beta"))
 
 
+def labelled_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each page's ``url``, and whether the ``labels`` of its ``page_id`` ever call it ``bad``; null without any."""
+    verdicts = store(labels.groupBy("page_id").agg(F.bool_or(F.col("bad").cast("boolean")).alias("bad")))
+    return verdicts.attach_to(pages.select("page_id", "url"), ["page_id"], "left").select("url", "bad")
+
+
 def judge_urls(
     pages: DataFrame,
     reputation: Stored,
@@ -88,7 +98,8 @@ def judge_urls(
     The longest rule that fits the ``url`` decides, and of equally long ones the first. Without a rule, a
     page is blocked if its host's rate exceeds ``max_bad_rate`` with the given ``confidence``, that is,
     if the posterior's lower bound ``bad_rate_floor`` does. A host that ``reputation`` lacks is allowed,
-    with null rates. Repeated rows each get a row, ids may be null, and other columns are ignored.
+    with null rates. Repeated rows each get a row, ids may be null, other columns are ignored, and no pages
+    give no rows.
     """
     host, path, alpha, beta = F.col("host"), F.col("path"), F.col("alpha"), F.col("beta")
     rates = reputation.select(
@@ -121,20 +132,37 @@ def beta_floor(alpha: Column, beta: Column, confidence: float) -> Column:
     return F.when((alpha >= 1) & (margin > 0), odds / (1 + odds)).otherwise(0.0)
 
 
-def _ancestors(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
-    """A host's registered ``domain`` and ``suffix``. Numeric addresses are their own domains, under one suffix."""
-    name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
-    numeric = name.rlike(r"^(\[|[\d.]+\z)")
-    depths = sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True)
+def _suffix_rules(lines: DataFrame) -> Stored:
+    """For each ``tail`` of a name, whether it is an ``exception``, a ``plain`` suffix or follows a ``wildcard``."""
+    rule = F.col("rule")
+    kinds = {"exception": rule.startswith("!"), "wildcard": rule.startswith("*."), "plain": ~rule.rlike("^[!*]")}
+    rules = lines.select(F.lower(F.regexp_extract(lines.columns[0], r"^\s*([^\s/]*)", 1)).alias("rule"))
+    by_tail = rules.where(rule != "").groupBy(F.regexp_replace(rule, r"^(!|\*\.)", "").alias("tail"))
+    return store(by_tail.agg(*(F.bool_or(applies).alias(name) for name, applies in kinds.items())))
+
 
-    def tail(more_labels: int) -> Column:
-        def listed(depth: int) -> Column:
-            suffix = F.substring_index(name, ".", -depth)
-            return F.when(suffix.isin(*suffixes) & (suffix != name), F.substring_index(name, ".", -depth - more_labels))
+def _with_ancestors(hosts: DataFrame, rules: Stored) -> DataFrame:
+    """Add each host's registered ``domain`` and ``suffix``. Numeric addresses are their own domains, under one suffix.
+
+    An exception prevails, and otherwise the longest rule that leaves the host a label of its own.
+    """
+    name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?\z", "")
+    depth, labels = F.col("depth"), F.regexp_count(name, F.lit(r"\.")) + 1
+    deepest = rules.rows.select(F.max(F.regexp_count("tail", F.lit(r"\.")))).first()[0] or 0
+    tails = hosts.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(labels, F.lit(deepest + 1)))))
+    matched = rules.attach_to(tails.withColumn("tail", _last_labels(name, depth)), ["tail"], "left")
+
+    listed = F.when(F.col("wildcard") & (depth + 1 < labels), depth + 1).when(F.col("plain") & (depth < labels), depth)
+    prevailing = F.coalesce(F.max(F.when(F.col("exception"), depth - 1)), F.max(listed), F.lit(1)).alias("depth")
+    numeric = name.rlike(r"^(\[|[\d.]+\z)")
+    domain = F.when(numeric, name).otherwise(_last_labels(name, depth + 1))
+    suffix = F.when(numeric, ".").otherwise(_last_labels(name, depth))
+    decided = matched.groupBy(hosts.columns).agg(prevailing)
+    return decided.select(*hosts.columns, domain.alias("domain"), suffix.alias("suffix"))
 
-        return F.coalesce(*map(listed, depths), F.substring_index(name, ".", -1 - more_labels))
 
-    return {"domain": F.when(numeric, name).otherwise(tail(1)), "suffix": F.when(numeric, ".").otherwise(tail(0))}
+def _last_labels(name: Column, count: Column) -> Column:
+    return F.call_function("substring_index", name, F.lit("."), -count)
 
 
 def _posteriors(groups: DataFrame, levels: Sequence[str]) -> DataFrame:

@@ -21,8 +21,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path):
         # The password is made up for the test.
         (103, f"{prose(40, 103)} password=made-up-value", "ka", "s2"),
     ]
-    docs = with_clashing_columns(documents(spark, clean + planted + odd_texts()[:9]))
-    expected_losses = [[100, 9000, 9001, 9002, None], [101, 9004], [102], []]
+    docs = with_clashing_columns(documents(spark, clean + planted + odd_texts()))
+    expected_losses = [[100, 9000, 9001, 9002, 9005, 9006, None], [101, 9004], [102], []]
 
     for (_, stage), lost in zip(corpus_pipeline.STAGES, expected_losses):
         kept = materialize(stage(spark, docs, str(tmp_path)))
@@ -40,6 +40,19 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path):
     assert all(taken[source] == 3 * sizes[source] for source in ("s0", "s1", "s2"))
 
 
+def test_a_whole_run_mixes_what_the_stages_keep(spark, tmp_path):
+    write_benchmark(spark, tmp_path)
+    # The commit hash and the token are made up for the test.
+    commit = f"commit {'9f' * 20}"
+    clean = [(n, f"{prose(200, n)} {commit} token=made-up-value", "ka", "web") for n in range(20)]
+    planted = [(100, clean[0][1], "ka", "web"), (101, PASSAGE, "ka", "web"), (102, None, "ka", "web")]
+    documents(spark, clean + planted).write.parquet(str(tmp_path / "documents.parquet"))
+    mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {piece.doc_id for piece in mix} == set(range(20))
+    words = Counter(word for piece in mix for word in piece.text.split())
+    assert words == Counter(word for row in clean for word in row[1].replace("made-up-value", "[REDACTED]").split())
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_benchmark(spark, tmp_path)
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from teamscore.llm import url_filter
 from teamscore.llm.reports import URL_RULES
-from teamscore.llm.url_filter import beta_floor, host_reputation, is_junk_page, judge_urls
+from teamscore.llm.url_filter import Rule, beta_floor, host_reputation, is_junk_page, judge_urls
 from tests.llm.support import frame, plan_of, tally, with_clashing_columns
 
 OUTCOMES, PAGES = "url string, bad boolean", "page_id long, url string"
@@ -49,6 +49,52 @@ def test_registered_domains(reputation):
     assert [domains[host] for host in ("me@a.shop.co.uk.:80", "10.0.0.1", "")] == ["shop.co.uk", "10.0.0.1", ""]
 
 
+def test_a_suffix_table_may_have_wildcards_exceptions_and_comments(spark):
+    lines = ["// a comment", "", "io", "github.io", "co.id  trailing words", "*.ck", "!www.ck"]
+    expected = {
+        "a.me.github.io": "me.github.io",
+        "github.io": "github.io",
+        "www.toko.co.id": "toko.co.id",
+        "a.shop.any.ck": "shop.any.ck",
+        "a.b.www.ck": "www.ck",
+        "a.shop.co.uk": "co.uk",
+    }
+    outcomes = frame(spark, [(f"http://{host}/", None) for host in expected], OUTCOMES)
+    found = host_reputation(outcomes, frame(spark, list(zip(lines)), "value string"))
+    assert dict(found.rows.select("host", "domain").collect()) == expected
+
+
+def test_posteriors_equal_a_plain_walk_of_the_tree(spark, monkeypatch):
+    def evidence(path):
+        """The bad and the good pages that a node stands for, and the same as it tells them to its parent."""
+        children = {host[: len(path) + 1] for host in pages if host[: len(path)] == path}
+        own = pages[path] if path in pages else sum(evidence(child)[1] for child in children)
+        return own, own * 8 / (7 + own.sum())
+
+    def posterior(path):
+        own, told = evidence(path)
+        if not path:
+            return own + 1
+        others = posterior(path[:-1]) - told
+        return own + others * 7 / (others.sum() + 8)
+
+    monkeypatch.setattr(url_filter, "_prior_strength", lambda groups, parent: 7.0)
+    chance = np.random.default_rng(0)
+    pages = {(f"s{n % 2}", f"d{n % 6}", f"h{n}"): chance.integers((0, 1), 9) for n in range(20)}
+    hosts = {".".join(reversed(path)): path for path in pages}
+    rows = [row for host, path in hosts.items() for row in outcomes_of(host, *pages[path].tolist())]
+    found = host_reputation(frame(spark, rows, OUTCOMES)).rows.collect()
+    assert {row.host: [row.alpha, row.beta] for row in found} == {
+        host: pytest.approx(posterior(path).tolist()) for host, path in hosts.items()
+    }
+
+
+def test_of_equally_long_rules_the_first_decides(spark, reputation):
+    pages = frame(spark, [(1, "http://a.test/x/")], PAGES)
+    rules = [Rule("block", "a.test"), Rule("allow", "test", "/x/")]
+    assert [judge_urls(pages, reputation, own).first().verdict for own in (rules, rules[::-1])] == ["block", "allow"]
+
+
 def test_the_longest_fitting_rule_decides(spark, reputation):
     cases = [
         ("http://A.Example.NET/en/x?q=/de/#y", "a.example.net", "/en/x", "example.net/en/", "allow"),
