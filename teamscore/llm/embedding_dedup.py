@@ -40,7 +40,7 @@ def embedding_groups(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a null or
     non-finite value. Repeated rows each get a row and link with each other. A null id is never the
-    smallest. Other columns are ignored.
+    smallest. Other columns are ignored, and no vectors give no rows.
 
     Up to ``max_balls`` tight groups take time in proportion to their size. All other pairs that share a
     cell are compared in tiles of about ``tile_rows`` by ``tile_rows``, so that limit loses no link.

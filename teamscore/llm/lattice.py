@@ -43,6 +43,28 @@ class LatticeHash:
         chance = ((single._cells_at(points) == homes).sum() + 1) / (_TRIAL_PAIRS + 2)
         return replace(single, tables=math.ceil(math.log1p(-recall) / math.log1p(-chance)))
 
+    @classmethod
+    def for_rows(cls, threshold: float, rows: int, most_collisions: float = 10, recall: float = 0.99) -> LatticeHash:
+        """Like :meth:`for_recall`, with enough blocks that a vector meets ``most_collisions`` of unrelated ``rows``.
+
+        A further block nearly doubles the tables, and serves about 25 times the rows at a threshold of 0.93.
+        """
+        hashing = cls.for_recall(threshold, recall)
+        while rows * hashing.collision_rate(cosine=0) > most_collisions:
+            finer = cls.for_recall(threshold, recall, hashing.blocks + 1)
+            if finer.collision_rate(cosine=0) >= hashing.collision_rate(cosine=0) or finer.tables > math.isqrt(rows):
+                break
+            hashing = finer
+        return hashing
+
+    def collision_rate(self, cosine: float) -> float:
+        """In how many tables two vectors at this cosine are expected to meet. Blocks are independent of each other."""
+        random, block = np.random.default_rng(self.seed), replace(self, blocks=1)
+        points = random.uniform(0, 2, (_TRIAL_PAIRS, 1, 8))
+        others = points + random.normal(0, self.spread * math.sqrt((1 - cosine) / (1 - self.threshold)), points.shape)
+        home, neighbour = (block._cells_at(points) == block._cells_at(others)[:, :1]).mean(axis=0)
+        return float(self.tables * home ** (self.blocks - 1) * (home + self.blocks * neighbour))
+
     @property
     def cells_per_table(self) -> int:
         """A vector's home cell and the neighbours that it probes."""

@@ -41,7 +41,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
     Fingerprints link at up to ``radius`` differing bits, and ``component_id`` is the smallest id that
     links reach. Texts without words share a group. Repeated rows each get a row. A null id is never the
-    smallest, so only a group without any id has a null ``component_id``. Other columns are ignored.
+    smallest, so only a group without any id has a null ``component_id``. Long texts are read whole, other
+    columns are ignored, and no documents give no rows.
     """
     grouped = _group(docs, F.col("doc_id"), shingle_words, radius)
     return grouped.select("member", "node", "leader").toDF("doc_id", "fingerprint", "component_id")

@@ -43,6 +43,23 @@ def test_a_threshold_that_leaves_no_room_is_refused():
         LatticeHash.for_recall(1.0)
 
 
+def test_more_rows_get_finer_cells_at_the_same_recall():
+    def meetings(hashing, visitors, residents):
+        tables = range(hashing.tables)
+        return sum((hashing.cells(visitors, n) == hashing.cells(residents, n)[:, :1]).sum(axis=1) for n in tables)
+
+    chance = np.random.default_rng(5)
+    assert LatticeHash.for_rows(0.93, 5_000) == HASHING
+    for rows in (500_000, 5_000_000):
+        hashing, vectors = LatticeHash.for_rows(0.93, rows), units(chance.normal(size=(500, 64)))
+        assert rows * hashing.collision_rate(0) <= 10
+        assert (meetings(hashing, vectors, at_cosine(vectors, 0.9301, chance)) > 0).mean() >= 0.97
+
+    vectors = units(chance.normal(size=(5000, 64)))
+    measured = meetings(HASHING, vectors, at_cosine(vectors, 0.7, chance)).mean()
+    assert HASHING.collision_rate(0.7) == pytest.approx(measured, rel=0.3)
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     chance = np.random.default_rng(1)
     first = units(chance.normal(size=(600, 64)))

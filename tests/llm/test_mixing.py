@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -36,6 +37,23 @@ def test_full_sources_pass_their_excess_on(docs, mix):
     assert all(max(words) <= 30 and max(words) - min(words) <= 10 for words in taken.values())
 
 
+def test_targets_equal_those_of_resharing_the_excess_round_by_round(spark):
+    chance = random.Random(0)
+    sizes = {f"s{number:02}": int(2 ** chance.uniform(0, 9)) for number in range(40)}
+    weights, full = {source: (5, 2, 1)[number % 3] for number, source in enumerate(sizes)}, {}
+    while True:
+        left, others = sum(sizes.values()) - sum(full.values()), sizes.keys() - full.keys()
+        targets = full | {source: left * weights[source] / sum(map(weights.get, others)) for source in others}
+        if not (over := {source: 3 * size for source, size in sizes.items() if targets[source] > 3 * size}):
+            break
+        full |= over
+
+    docs = documents(spark, [(n, prose(size, n), None, source) for n, (source, size) in enumerate(sizes.items())])
+    usage = sorted(plan_mix(docs, cyclic_weights(docs, (5, 2, 1))).usage().collect())
+    assert [row.target for row in usage] == pytest.approx([targets[source] for source in sizes])
+    assert all(abs(row.taken - row.target) <= 0.5 for row in usage)
+
+
 def test_blocks_are_full_and_every_prefix_is_balanced(docs, mix):
     texts, slots, words_of = dict(docs.select("doc_id", "text").collect()), defaultdict(list), Counter()
     for piece in sorted(mix.excerpts(docs).collect(), key=lambda piece: (piece.slot, piece.offset)):
