@@ -96,7 +96,7 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gives nothing, nor does a null or
     empty text. Repeated rows are separate documents, and repeated weights add up. Other columns are
-    ignored. Sources may be of any number and size.
+    ignored, and no documents give an empty mix. Sources and texts may be of any number and size.
     """
     documents = store(_measure(docs)).rows
     sources = _plan_sources(documents, weights, share, max_epochs, block_words)
