@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from teamscore.keys import ENTRANT, TOURNAMENT
 from teamscore.operators.standings import team_totals
 from teamscore.session import share_package
-from teamscore.skew.joins import join_lookup
+from teamscore.skew.groups import LargeGroups, find_large_groups, group_rows
+from teamscore.skew.histories import replay, with_running_sums
+from teamscore.skew.joins import join_lookup, never_broadcast
+from teamscore.sources.scratch import materialize
 
 _TABLES = pa.schema(
     {"tournament_id": "int64", "tabl": "int32", "team_id": "int64", "opponent_id": "int64", "rematch": "bool"}
 )
 _TABLES_PER_BATCH = 10_000
 
+_RANGE = [*TOURNAMENT, "part"]
+_RUN = "pairs array<struct<team_id: long, opponent_id: long>>, exit array<long>"
+
 # A team and the teams that it has met.
 Entrant = tuple[int, Iterable[int]]
 
@@ -28,20 +35,20 @@ Entrant = tuple[int, Iterable[int]]
 def next_round_pairings(results: DataFrame, matches: DataFrame) -> DataFrame:
     """The tables of the round after each tournament's last, for all teams of its standings.
 
-    Totals and past opponents are aggregated in parallel. Each table depends on all before it, so the
-    teams of one tournament then stream through one task, a row each; see :func:`seat_teams`.
+    The teams of an ordinary tournament stream through :func:`seat_teams`. One that is too large for a task
+    is paired in ranges of its standings, side by side, with the same result.
     """
     share_package(results.sparkSession)
     sides = "stack(2, home_team_id, visitor_team_id, visitor_team_id, home_team_id) AS (team_id, opponent)"
     met = matches.selectExpr(*TOURNAMENT, sides).dropna().groupBy(ENTRANT).agg(F.collect_set("opponent").alias("met"))
-    tables = (
-        team_totals(results)
-        .join(met, ENTRANT, "left")
-        .repartition(*TOURNAMENT)
-        .sortWithinPartitions(*TOURNAMENT, F.desc("total_vp"), "team_id")
-        .select(*ENTRANT, F.coalesce("met", F.array()).alias("met"))
-        .mapInArrow(_seat_tournaments, from_arrow_schema(_TABLES))
-    )
+    standing = F.struct((0 - F.col("total_vp")).alias("behind"), "team_id").alias("standing")
+    totals = team_totals(results).join(met, ENTRANT, "left")
+    entrants = materialize(totals.select(*ENTRANT, F.coalesce("met", F.array()).alias("met"), standing))
+
+    large = find_large_groups(entrants, TOURNAMENT)
+    tables = _seat_in_order(entrants if large is None else large.outside(entrants))
+    if large is not None:
+        tables = tables.unionByName(_seat_in_ranges(large.inside(entrants), large))
     rounds = matches.groupBy(TOURNAMENT).agg((F.max("rnd").cast("long") + 1).alias("rnd"))
     return join_lookup(tables, rounds, TOURNAMENT).select(*TOURNAMENT, "rnd", *_TABLES.names[1:])
 
@@ -70,6 +77,80 @@ def seat_teams(standings: Iterable[Entrant]) -> Iterator[tuple[int, int | None,
         yield team, opponent, opponent in met
 
 
+def pair_arrivals(waiting: list[int | None], arrivals: Iterable[Entrant]) -> tuple[list[tuple[int, int]], list[int]]:
+    """Let each team in turn play the best ``waiting`` one that it has not met, or wait. Also return who still waits.
+
+    This gives the tables of :func:`seat_teams` up to that of the first team that waits to the very end.
+    A range of the standings therefore depends on those before it only through who is waiting.
+    """
+    waiting, pairs = list(waiting), []
+    for team, met in arrivals:
+        place = next((place for place, other in enumerate(waiting) if other not in met), None)
+        if place is None:
+            waiting.append(team)
+        else:
+            pairs.append((waiting.pop(place), team))
+    return pairs, waiting
+
+
+def _seat_in_order(entrants: DataFrame) -> DataFrame:
+    in_order = entrants.repartition(*TOURNAMENT).sortWithinPartitions(*TOURNAMENT, "standing")
+    return in_order.select(*ENTRANT, "met").mapInArrow(_seat_tournaments, from_arrow_schema(_TABLES))
+
+
+def _seat_in_ranges(entrants: DataFrame, large: LargeGroups) -> DataFrame:
+    """A team that is ``stuck`` has met all that are unseated at its turn, so only those few are seated in order."""
+    runs = _try_ranges(entrants, math.ceil(large.rows / group_rows(entrants.sparkSession)))
+    follow = F.udf(_follow_runs, "array<struct<part: int, entry: array<long>, exit: array<long>>>", useArrow=True)
+    chains = runs.groupBy(TOURNAMENT).agg(F.collect_list(F.struct("part", "entry", "exit")).alias("runs"))
+    chains = materialize(chains.select(*TOURNAMENT, follow("runs").alias("chain")))
+    taken = runs.join(chains.select(*TOURNAMENT, F.inline("chain")), [*_RANGE, "entry"], "left_semi")
+
+    standings = entrants.select(*ENTRANT, "standing")
+    stuck = chains.select(*TOURNAMENT, F.get(F.element_at("chain", -1)["exit"], 0).alias("team_id"))
+    limits = stuck.join(standings, ENTRANT).select(*TOURNAMENT, F.col("standing").alias("stuck"))
+    pairs = taken.select(*TOURNAMENT, F.inline("pairs"), F.lit(False).alias("rematch")).join(standings, ENTRANT)
+    limited = pairs.join(large.to_every_task(limits), TOURNAMENT, "left")
+    settled = materialize(limited.where(F.isnull("stuck") | (F.col("standing") < F.col("stuck"))).drop("stuck"))
+
+    seated = settled.select(*TOURNAMENT, F.explode(F.array("team_id", "opponent_id")).alias("team_id"))
+    rest = _seat_in_order(entrants.join(seated, ENTRANT, "left_anti")).drop("tabl").join(standings, ENTRANT)
+    tables = materialize(settled.unionByName(rest).withColumnRenamed("standing", "seq"))
+    numbered = replay(tables, TOURNAMENT, lambda rows: with_running_sums(rows, TOURNAMENT, tabl=F.lit(1)), unique=True)
+    return numbered.withColumn("tabl", F.col("tabl").cast("int")).drop("seq")
+
+
+def _try_ranges(entrants: DataFrame, count: int) -> DataFrame:
+    """The ``pairs`` of each range and who waits at its ``exit``, for every ``entry`` that the range before can leave.
+
+    The first guesses are that nobody waits, or one stranger. Who exactly waits is soon forgotten within
+    a range, so the exits of the second pass are usually known already.
+    """
+    ranged = entrants.repartitionByRange(max(count, 1), *TOURNAMENT, "standing")
+    teams = F.sort_array(F.collect_list(F.struct("standing", "team_id", "met"))).alias("teams")
+    ranges = materialize(ranged.withColumn("part", F.spark_partition_id()).groupBy(_RANGE).agg(teams))
+    arrivals = F.transform("teams", lambda team: team.dropFields("standing"))
+    run = F.udf(pair_arrivals, _RUN, useArrow=True)("entry", arrivals)
+
+    guesses = F.array(F.array(), F.array(F.lit(None))).cast("array<array<long>>")
+    untried, runs = ranges.select(*_RANGE, F.explode(guesses).alias("entry")), None
+    while runs is None or not untried.isEmpty():
+        tried = never_broadcast(ranges).join(untried, _RANGE).select(*_RANGE, "entry", run.alias("run"))
+        tried = materialize(tried.select(*_RANGE, "entry", "run.*"))
+        runs = tried if runs is None else runs.union(tried)
+        following = tried.select(*TOURNAMENT, (F.col("part") + 1).alias("part"), F.col("exit").alias("entry"))
+        untried = following.join(ranges.select(_RANGE), _RANGE, "left_semi").subtract(runs.select(following.columns))
+    return runs
+
+
+def _follow_runs(runs: list[Row]) -> list[Row]:
+    """The run of each range that starts with the teams that the one before leaves waiting."""
+    by_entry, chain = {(run.part, *run.entry): run for run in runs}, []
+    for part in sorted({run.part for run in runs}):
+        chain.append(by_entry[part, *(chain[-1].exit if chain else ())])
+    return chain
+
+
 def _seat_tournaments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entrants = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
     tables = (

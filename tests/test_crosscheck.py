@@ -38,6 +38,7 @@ SPLITTING_GROUPS = [
     "ledger_history",
     "match_timeline",
     "merge_score_events",
+    "next_round_pairings",
     "orphan_matches",
     "penalty_impact",
     "pending_rescores",
