@@ -48,6 +48,7 @@ OPTIONS = {
     "tournaments": (integer_list, "ids separated by commas; without them, the tournaments with new scores"),
     "earlier": (str, "the archive with the export to compare with; without it, the last one captured"),
     "export": (str, "the archive whose team_matches are an export that directors may have edited"),
+    "logged_in": (str, "an archive whose change log may already hold some of the export's edits"),
     "live_from": (str, "the output folder of the live rescore; without it, the one named last, or else OUT"),
     "live_snapshot": (positive_integer, "the last snapshot of the live rescore that the export includes"),
     "table": (table_name, "the table to salvage"),
@@ -140,7 +141,7 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(given).items() if name in parameters}
     if "pace" in parameters:
         options["pace"] = Pace(given.every, given.files_per_batch)
-    for name in filter(options.get, ("earlier", "export")):
+    for name in filter(options.get, ("earlier", "export", "logged_in")):
         options[name] = Archive(options[name], given.format)
     archive = Archive(given.archive, given.format, given.scores_from, given.changes_from, given.quarantine)
     result = job(spark, archive, **options)

@@ -37,13 +37,13 @@ _SCHEMA = (
 
 def feed_amendments(events: DataFrame) -> DataFrame:
     """The latest event of each slot. Its null score withdraws the stored one."""
-    return _amendments(latest_scores(events), FEED)
+    return as_amendments(latest_scores(events), FEED)
 
 
 def paper_amendments(score_uploads: DataFrame, correction_uploads: DataFrame) -> DataFrame:
     """The last line about each slot. An award leaves the slot without a score, and a blank line says nothing."""
     lines = materialize(paper_lines(paper_files(score_uploads, correction_uploads)).drop("raw_line"))
-    return _amendments(applied_lines(lines), PAPER)
+    return as_amendments(applied_lines(lines), PAPER)
 
 
 def strongest(*tables: DataFrame) -> DataFrame:
@@ -70,9 +70,10 @@ def consolidate_scores(scores: DataFrame, amendments: DataFrame) -> DataFrame:
 def slot_sources(scores: DataFrame, amendments: DataFrame | None) -> DataFrame:
     """The source and version of each distinct slot of amended scores. A stored slot has no version."""
     slots = scores.select(SLOT).distinct()
-    known = _amendments(slots, STORED) if amendments is None else slots.join(amendments, SLOT, "left")
+    known = as_amendments(slots, STORED) if amendments is None else slots.join(amendments, SLOT, "left")
     return known.select(*SLOT, F.coalesce("source", F.lit(STORED)).alias("source"), *VERSION)
 
 
-def _amendments(rows: DataFrame, source: str) -> DataFrame:
+def as_amendments(rows: DataFrame, source: str) -> DataFrame:
+    """Rows with a slot, its values and the version columns of their source, as amendments."""
     return rows.withColumn("source", F.lit(source)).to(_SCHEMA)

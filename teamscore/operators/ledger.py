@@ -74,6 +74,18 @@ def export_differences(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
+def unlogged_edits(edits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Those edits of matches that the changes do not explain, by leading from the same old to the same new values."""
+
+    def span(old: Column, new: Column) -> Column:
+        values = (comparable(old[name] if name.startswith("old") else new[name]).alias(name) for name in CHANGE_VALUES)
+        return F.struct(*values).alias("span")
+
+    values = F.struct(*CHANGE_VALUES)
+    logged = changes.groupBy(MATCH).agg(span(F.min_by(values, "seq"), F.max_by(values, "seq")))
+    return edits.select("*", span(values, values)).join(logged, [*MATCH, "span"], "left_anti").drop("span")
+
+
 def manual_edits(changes: DataFrame) -> DataFrame:
     """The manual changes, as often as they were delivered, with only the columns that the ledger needs."""
     columns = [*CHANGE, *MATCH, "changed_at", "received_at", "suppressed", *CHANGE_VALUES]
@@ -129,10 +141,9 @@ def opening_in_both_modes(opening: DataFrame) -> DataFrame:
     return opening_amounts(opening).withColumns(amounts)
 
 
-def entries_in_both_modes(changes: DataFrame) -> DataFrame:
-    """Each manual change once, whatever the settings say, as a row of :data:`MODE_AMOUNTS`."""
+def entries_in_both_modes(edits: DataFrame) -> DataFrame:
+    """Distinct :func:`manual_edits`, whatever the settings say, as rows of :data:`MODE_AMOUNTS`."""
     amounts = (delta.alias(name) for name, delta in zip(MODE_AMOUNTS, deltas_in_both_modes().values(), strict=True))
-    edits = manual_edits(changes).dropDuplicates(CHANGE)
     return edits.select(*CHANGE, *MATCH, "changed_at", F.lit(1).alias("manual_changes"), *amounts)
 
 

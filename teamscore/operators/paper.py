@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from teamscore.keys import SLOT
 from teamscore.operators.feed import listed_scores
 from teamscore.operators.uploads import ACCEPTED, KEY_FIELDS, parse_uploads
-from teamscore.skew.groups import join_stored
 
 SCORE_FILES, SHEETS = "score_uploads", "correction_uploads"
 APPLIED, SUPERSEDED, BLANK = "applied", "superseded", "blank"
@@ -43,12 +42,13 @@ def applied_lines(lines: DataFrame) -> DataFrame:
     return telling.groupBy(SLOT).agg(last.alias("last")).select(*SLOT, "last.*")
 
 
-def account_for_lines(lines: DataFrame, applied: DataFrame, scores: DataFrame) -> DataFrame:
+def account_for_lines(lines: DataFrame, applied: DataFrame, before: DataFrame) -> DataFrame:
     """Every line with what became of it as its ``status``. An applied one lists the ``previous_scores`` of its slot.
 
+    ``before`` holds the scores of the applied slots without the paper.
     Lines are joined by their own key, so it does not matter how many of them name one slot.
     """
-    overruled = listed_scores(join_stored(scores, applied.select(SLOT), SLOT, "left_semi"))
+    overruled = listed_scores(before)
     previous = F.coalesce("listed", F.array().cast("array<int>")).alias("previous_scores")
     status = (
         F.when(F.col("status") != ACCEPTED, F.col("status"))

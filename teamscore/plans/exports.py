@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamscore.functions.points import comparable
 from teamscore.keys import MATCH
-from teamscore.operators.ledger import CHANGE_VALUES, export_differences
+from teamscore.operators.ledger import CHANGE_VALUES, export_differences, unlogged_edits
 from teamscore.plans.export_base import CORRECTIONS, ExportBase
+from teamscore.plans.published import pending_edits
 from teamscore.plans.rescoring import rescore_archive
 from teamscore.plans.table_names import CAPTURED_CHANGES, LEDGER, LEDGER_ENTRIES, TEAM_MATCHES
-from teamscore.sources.archive import Source, load_table
+from teamscore.sources.archive import Source, as_archive, load_table
 from teamscore.sources.schemas import CHANGE_LOG
 from teamscore.sources.scratch import scratch_folder
 from teamscore.sources.snapshots import Draft, Snapshot, despite_conflicts, publishing
@@ -42,6 +44,7 @@ def capture_export_edits(
     earlier: Export | None = None,
     live_from: str | None = None,
     live_snapshot: int | None = None,
+    logged_in: Source | None = None,
 ) -> DataFrame:
     """Compare an export of the matches with the one before, and log the edited corrections as manual changes.
 
@@ -49,13 +52,16 @@ def capture_export_edits(
     ``live_from`` names the folder of a live rescore that does not share ``out``; it is remembered. If that
     rescore has gone on since the export was made, ``live_snapshot`` is its last snapshot that the export has.
 
+    A program may both log an edit and show it in its export. It is not captured if the log of the archive
+    ``logged_in`` has changes since the last update of the ledger that lead from the same old to the same new values.
     Comparing the same exports again logs nothing. Every job that keeps the ledger of ``out`` reads the log.
     """
     later, named = _corrections(spark, source), None if earlier is None else _corrections(spark, earlier)
 
     def capture() -> DataFrame:
         with publishing(spark, out) as draft:
-            _compare(draft, ExportBase(draft, live_from, live_snapshot), later, named)
+            pending = None if logged_in is None else pending_edits(draft, load_table(spark, logged_in, "match_changes"))
+            _compare(draft, ExportBase(draft, live_from, live_snapshot), later, named, pending)
         return draft.read(EXPORT_DIFFERENCES)
 
     # A running ledger stream publishes to the same folder.
@@ -73,7 +79,7 @@ def penalty_round_trip(
     """
     out = out or scratch_folder(spark)
     if export is not None:
-        capture_export_edits(spark, export, out)
+        capture_export_edits(spark, export, out, logged_in=replace(as_archive(source), changes_from=()))
     rescore_archive(spark, source, out)
 
     snapshot = Snapshot(spark, out)
@@ -95,7 +101,9 @@ def ledger_by_log(snapshot: Snapshot) -> DataFrame:
     return counted.withColumns(edits).drop("count")
 
 
-def _compare(draft: Draft, base: ExportBase, later: DataFrame, earlier: DataFrame | None) -> None:
+def _compare(
+    draft: Draft, base: ExportBase, later: DataFrame, earlier: DataFrame | None, pending: DataFrame | None
+) -> None:
     later_digest = _digest(later)
     if earlier is None and draft.marks.get(EXPORT_MARK) == later_digest:
         return
@@ -107,7 +115,8 @@ def _compare(draft: Draft, base: ExportBase, later: DataFrame, earlier: DataFram
     if earlier is None or not _was_logged(draft, comparison):
         base.replace(later)
         draft.marks[EXPORT_MARK] = later_digest
-        _log_edits(draft, comparing.result().where(F.col("kind") == "edited"), comparison)
+        edits = comparing.result().where(F.col("kind") == "edited")
+        _log_edits(draft, edits if pending is None else unlogged_edits(edits, pending), comparison)
 
 
 def _corrections(spark: SparkSession, export: Export) -> DataFrame:

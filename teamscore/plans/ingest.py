@@ -12,6 +12,7 @@ from teamscore.operators.feed import EVENT_COLUMNS
 from teamscore.operators.segments import score_segments, segment_balances
 from teamscore.operators.settings import tournament_inventory
 from teamscore.operators.uploads import accepted_scores, parse_uploads, rejected_lines
+from teamscore.plans.table_names import OFFERED_SLOTS
 from teamscore.sources.archive import (
     SALVAGED_FROM,
     Source,
@@ -22,7 +23,8 @@ from teamscore.sources.archive import (
     save_table,
 )
 from teamscore.sources.schemas import SCHEMAS
-from teamscore.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from teamscore.sources.scratch import materialize, materialize_measuring, scratch_folder, short_lived_scratch
+from teamscore.sources.selection import Selection
 from teamscore.sources.snapshots import publish, publishing
 
 IMPORTED_UPLOADS = "imported_uploads"
@@ -100,22 +102,29 @@ def apply_paper_sheets(spark: SparkSession, source: Source, out: str | None = No
 
     A line is ``applied``, ``superseded``, ``blank`` or rejected with a reason. The snapshot holds the
     ``current_scores``, the ``applied_awards`` and the ``unapplied_lines``. Each file is parsed once and its lines
-    are kept, so files may come in any order and need not stay in the archive.
+    are kept, so files may come in any order and need not stay in the archive. The next rescore in the folder
+    starts from these scores.
     """
     tables = load_tables(spark, source, *SCORE_SOURCES)
     files = paper.paper_files(tables.score_uploads, tables.correction_uploads)
     with short_lived_scratch(spark), publishing(spark, out) as draft:
-        merging = draft.alongside(lambda: materialize(feed.merge_events(tables.scores, tables.score_events)))
+        from_feed = draft.alongside(materialize, amendments.feed_amendments(tables.score_events))
         if draft.has(PAPER_FILES):
             files = files.join(draft.read(PAPER_FILES), paper.FILE, "left_anti")
         draft.append(PAPER_FILES, files.select(paper.FILE))
         draft.append(PAPER_LINES, paper.paper_lines(files))
 
         lines = draft.read(PAPER_LINES)
-        applied, merged = materialize(paper.applied_lines(lines)), merging.result().drop("seq", "origin")
-        draft.alongside(lambda: draft.replace(CURRENT_SCORES, amendments.amend(merged, applied)))
+        applied, measured = materialize_measuring(paper.applied_lines(lines), slots=F.count("*"))
+        on_paper = amendments.as_amendments(applied, amendments.PAPER)
+        offered = draft.replace(OFFERED_SLOTS, amendments.strongest(from_feed.result(), on_paper))
+        draft.alongside(lambda: draft.replace(CURRENT_SCORES, amendments.amend(tables.scores, offered.result())))
         draft.replace(APPLIED_AWARDS, applied.where(F.isnotnull("award")).select(*SLOT, "award", *paper.LINE))
-        account = draft.replace(PAPER_ACCOUNT, paper.account_for_lines(lines, applied, merged)).result()
+
+        overruled = Selection(applied.select(SLOT), measured["slots"], scattered=True).rows_of
+        stored, fed = materialize(overruled(tables.scores)), overruled(from_feed.result())
+        before = amendments.amend(stored, fed, measured["slots"])
+        account = draft.replace(PAPER_ACCOUNT, paper.account_for_lines(lines, applied, before)).result()
         unapplied = account.where(F.col("status") != paper.APPLIED).withColumnRenamed("status", "reason")
         draft.replace(UNAPPLIED_LINES, unapplied.select(*paper.LINE, "tournament_id", "reason", "raw_line"))
     return account

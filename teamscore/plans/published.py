@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH, ROUND, TOURNAMENT
-from teamscore.operators.amendments import amend, strongest
+from teamscore.operators.amendments import FEED, amend, as_amendments, strongest
 from teamscore.operators.boards import board_scores, paired
 from teamscore.operators.forced_draw import exclude_scores
 from teamscore.operators.ledger import (
@@ -40,8 +40,10 @@ from teamscore.plans.table_names import (
     BOARD_SCORES,
     CAPTURED_CHANGES,
     COMPLETE_BOARDS,
+    FEED_SCORES,
     LEDGER,
     LEDGER_ENTRIES,
+    OFFERED_SLOTS,
     REJECTED_TOURNAMENTS,
     SCALES,
     SCORES,
@@ -110,6 +112,15 @@ def with_captured(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     return edits.union(manual_edits(snapshot.read(CAPTURED_CHANGES))) if snapshot.has(CAPTURED_CHANGES) else edits
 
 
+def pending_edits(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+    """Each manual change once that the stored ledger does not include yet."""
+    edits = manual_edits(changes).dropDuplicates(CHANGE)
+    if not snapshot.has(LEDGER_ENTRIES):
+        return edits
+    included = snapshot.read(LEDGER_ENTRIES, KeyRanges(manual_changes(changes), ROUND))
+    return edits.join(with_log_name(included), CHANGE, "left_anti")
+
+
 def open_ledger(draft: Draft, tables: Tables, rescoring: Selection) -> DataFrame:
     """The stored ledger under the current settings. It is created from the opening rows if absent, else kept.
 
@@ -157,10 +168,19 @@ def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame
     return draft.read(LEDGER)
 
 
-def amend_slots(draft: Draft, only: Selection, *offered: DataFrame) -> DataFrame:
-    """Store those offered amendments that beat what any job has published, and return all of the selection."""
-    known = [only.published(draft, AMENDED_SLOTS)] if draft.has(AMENDED_SLOTS) else []
-    return draft.upsert(AMENDED_SLOTS, strongest(*offered, *known), MATCH).result()
+def amend_slots(draft: Draft, only: Selection | None = None, *offered: DataFrame) -> DataFrame | None:
+    """Store those amendments that beat the published ones, of the ``offered`` and of those that other jobs left.
+
+    If there are any to consider, all amendments of the selection are returned.
+    """
+    left = [_part(draft, OFFERED_SLOTS, only)] if draft.has(OFFERED_SLOTS) else []
+    if draft.has(FEED_SCORES):
+        left.append(as_amendments(_part(draft, FEED_SCORES, only), FEED))
+    if not offered and not left:
+        return None
+    known = [_part(draft, AMENDED_SLOTS, only)] if draft.has(AMENDED_SLOTS) else []
+    best = strongest(*offered, *left, *known)
+    return (draft.upsert(AMENDED_SLOTS, best, MATCH) if only else draft.replace(AMENDED_SLOTS, best)).result()
 
 
 def current_scores(snapshot: Snapshot, stored: DataFrame, only: Selection | None = None) -> DataFrame:
@@ -168,7 +188,7 @@ def current_scores(snapshot: Snapshot, stored: DataFrame, only: Selection | None
     if not snapshot.has(AMENDED_SLOTS):
         return stored
     layout = snapshot.layout(AMENDED_SLOTS)
-    return amend(stored, _amendments(snapshot, only), layout.bulk_rows + layout.later_rows)
+    return amend(stored, _part(snapshot, AMENDED_SLOTS, only), layout.bulk_rows + layout.later_rows)
 
 
 def publish_scores(
@@ -177,7 +197,8 @@ def publish_scores(
     """Store and return the :func:`current_scores`, uncounted in IMP mode. ``sizes`` counts the stored by tournament."""
     if draft.has(AMENDED_SLOTS):
         # Counting both inputs finds the large tournaments without evaluating the join between them.
-        sizes = stored.select(TOURNAMENT).union(_amendments(draft, only).select(TOURNAMENT)).groupBy(TOURNAMENT).count()
+        both = stored.select(TOURNAMENT).union(_part(draft, AMENDED_SLOTS, only).select(TOURNAMENT))
+        sizes = both.groupBy(TOURNAMENT).count()
     return store(draft, SCORES, exclude_scores(current_scores(draft, stored, only), settings, sizes), only).result()
 
 
@@ -211,13 +232,9 @@ def _expect_in_export(draft: Draft, written: DataFrame) -> DataFrame:
     return written
 
 
-def _amendments(snapshot: Snapshot, only: Selection | None) -> DataFrame:
-    return snapshot.read(AMENDED_SLOTS) if only is None else only.published(snapshot, AMENDED_SLOTS)
+def _part(snapshot: Snapshot, name: str, only: Selection | None) -> DataFrame:
+    return snapshot.read(name) if only is None else only.published(snapshot, name)
 
 
 def _new_entries(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
-    entries = entries_in_both_modes(changes)
-    if not snapshot.has(LEDGER_ENTRIES):
-        return entries
-    included = snapshot.read(LEDGER_ENTRIES, KeyRanges(manual_changes(changes), ROUND))
-    return entries.join(with_log_name(included), CHANGE, "left_anti")
+    return entries_in_both_modes(pending_edits(snapshot, changes))

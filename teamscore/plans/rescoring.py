@@ -68,6 +68,7 @@ def rescore_archive(spark: SparkSession, source: Source, out: str | None = None)
     with short_lived_scratch(spark), publishing(spark, out) as draft:
         ledger = draft.alongside(update_ledger, draft, tables, with_captured(draft, tables.match_changes))
         sizes = _count_and_reject(draft, tables)
+        amend_slots(draft)
         current = draft.alongside(lambda: publish_scores(draft, tables.scores, settings, sizes=sizes.result()))
         draft.alongside(lambda: draft.replace(SCALES, draw_vp_scale(tables.tabvp, settings)))
         scores = current.result() if draft.has(AMENDED_SLOTS) else tables.scores
@@ -256,6 +257,7 @@ def _rescore_mode(spark: SparkSession, source: Source, out: str | None, mode: st
         sizes = _count_and_reject(draft, tables)
         chosen = Selection.of(usable_settings(settings), TOURNAMENT, scattered=True)
         ledger = draft.alongside(open_ledger, draft, tables, chosen)
+        amend_slots(draft, chosen)
 
         def publish_own_scores() -> DataFrame:
             scores = published.current_scores(draft, chosen.rows_of(tables.scores, sizes.result()), chosen)
@@ -328,6 +330,7 @@ def _rescore_unscored(draft: Draft, tables: Tables, ruled: DataFrame, ledger: Da
         wanted = wanted.join(draft.read(TEAM_MATCHES), wanted.columns, "left_anti")
     unscored = Selection.of(wanted, MATCH)
     if is_first_run or unscored.count:
+        amend_slots(draft, unscored)
         scores = publish_scores(draft, unscored.rows_of(tables.scores), tables.tournament_settings, unscored)
         boards = publish_boards(draft, complete_boards(scores), unscored)
         segments = publish_audit(draft, boards, tables.tournament_settings, unscored)

@@ -8,6 +8,11 @@ SCALES = "tabvp"
 # The value, source and version of every published slot that the feed or the paper has amended.
 AMENDED_SLOTS = "amended_slots"
 
+# What other jobs have learned about slots, for the next rescore to take in: the amendments that
+# applying the paper found, and the latest events that the live jobs have read.
+OFFERED_SLOTS = "offered_slots"
+FEED_SCORES = "feed_scores"
+
 # The ledger, and the changes of all logs that it already includes.
 LEDGER = "ledger"
 LEDGER_ENTRIES = "ledger_entries"

@@ -6,7 +6,7 @@ and scores those matches afresh. A batch that is replayed therefore changes noth
 
 A match is also scored afresh, without a new event, when its fixture arrives after its events did and
 when the rules of its tournament are entered, mended or changed. Where a batch job has published a paper
-score to the same folder, no event replaces it.
+score to the same folder, no event replaces it, and the next batch rescore there takes in the latest events.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from teamscore.operators.matches import STORED_VALUES, match_result, rescore, ru
 from teamscore.operators.standings import credits_for, sum_credits
 from teamscore.plans.export_base import record_live_writes
 from teamscore.plans.published import Waiting, adopt_rules, changed_rules, current_ledger, update_ledger
-from teamscore.plans.table_names import AMENDED_SLOTS, CAPTURED_CHANGES, LEDGER
+from teamscore.plans.table_names import AMENDED_SLOTS, CAPTURED_CHANGES, FEED_SCORES, LEDGER
 from teamscore.skew.joins import restrict
 from teamscore.skew.ranking import with_places
 from teamscore.sources.archive import Source, Tables, empty_table, stream_table
@@ -39,8 +39,7 @@ LIVE_MATCHES = "live_matches"
 LIVE_RESULTS = "live_results"
 LIVE_STANDINGS = "live_standings"
 
-# The latest event of every slot, and the results that the live standings include.
-FEED_SCORES = "feed_scores"
+# The results that the live standings include.
 CREDITED_RESULTS = "credited_results"
 
 

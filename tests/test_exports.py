@@ -95,6 +95,15 @@ def test_edits_of_several_logs_count_once_each_although_they_share_a_seq(spark,
     assert round_trip(typed) == round_trip(Snapshot(spark, out).read(TEAM_MATCHES)) == [(1, 2, 0.25)]
 
 
+def test_an_edit_that_is_both_logged_and_exported_counts_once(spark, root, out):
+    archive = write_archive(root, tournament_settings=[settings()], team_matches=[match(), match(tabl=2)])
+    rescore_archive(spark, archive, out)
+    add_rows(root, match_changes=[change(1, 0, -1), change(2, -1, -1.5)])
+    exported = frame(spark, "team_matches", [match(tabl=table, corrh=-1.5, corrv=0.0) for table in (1, 2)])
+    result = penalty_round_trip(spark, archive, out, exported)
+    assert values(result, "tabl", "logged_edits", "captured_edits", "corrh") == [(1, 2, 0, -1.5), (2, 0, 1, -1.5)]
+
+
 def test_an_edit_between_two_absurd_amounts_is_captured_as_it_is(spark):
     differences = capture_export_edits(spark, export(spark, t1=2e30), earlier=export(spark, t1=1e30))
     assert values(differences, "imp_h_delta") == [(1e30,)]

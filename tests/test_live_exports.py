@@ -21,8 +21,8 @@ from tests.support.rows import add_rows, change, event, frame, match, opening, p
 
 @pytest.fixture
 def archive(root):
-    """The feed gives home a narrow win, worth 2, and the stored scores a wide one, worth 3."""
-    tables = dict(scores=played((500, 0)), score_events=[event(1, 1, 1, 500), event(2, 1, 2, 450)])
+    """The feed gives home a narrow win, worth 2. With the second board, which is only stored, it is worth 3."""
+    tables = dict(scores=played((0, 500), (20, 0)), score_events=[event(1, 1, 1, 500), event(2, 1, 2, 450)])
     return write_archive(root, tournament_settings=[settings()], team_matches=[match(corrh=0.0, corrv=0.0)], **tables)
 
 
@@ -59,7 +59,7 @@ def test_live_writes_in_another_folder_are_no_penalties_and_penalties_survive_th
     assert capture(2.5, -3.0) == []
 
 
-def test_live_and_batch_writes_in_one_folder_count_in_their_order(spark, archive, root, out, capture):
+def test_live_and_batch_rescores_in_one_folder_share_their_scores_and_writes(spark, archive, root, out, capture):
     assert values(rescore_stream(spark, archive, out), "corrh") == [(2,)]
     assert values(rescore_archive(spark, archive, out), "corrh") == [(3,)]
     assert capture(3.0, -3.0) == []

@@ -9,7 +9,7 @@ import pytest
 from teamscore.crosscheck import statement
 from teamscore.keys import BOARD, MATCH
 from teamscore.operators.matches import STORED_VALUES
-from teamscore.plans import audit, rescoring, table_names
+from teamscore.plans import audit, ingest, rescoring, table_names
 from teamscore.plans.shared_archive import match_sources, published_slots
 from teamscore.sources.archive import load_table
 from teamscore.sources.snapshots import Snapshot
@@ -105,6 +105,14 @@ def test_no_job_undoes_a_paper_correction(spark, root, out):
     assert_explains_itself(Snapshot(spark, out), archive)
 
 
+@pytest.mark.parametrize("job", [rescoring.rescore_imp, rescoring.rescore_incremental])
+def test_a_rescore_starts_from_the_paper_that_was_applied_in_its_folder(spark, root, out, job):
+    archive = one_match(root, score_events=[event(1, 1, 1, 500)], correction_uploads=[upload(1, "1,1,1,1,1,-500,1")])
+    ingest.apply_paper_sheets(spark, archive, out)
+    assert values(job(spark, archive, out), "corrh") == [(-3,)]
+    assert_explains_itself(Snapshot(spark, out), archive)
+
+
 def test_an_older_version_that_comes_later_replaces_nothing(spark, tmp_path, out):
     award, sheet = upload(1, "1,1,1,1,1,A+,1"), upload(9, "1,1,1,1,1,90,1\n1,1,1,2,1,20,1", uploaded_at=at(-1))
     newer = one_match(tmp_path / "newer", score_events=[event(7, 1, 2, 70)], score_uploads=[award])
