@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cache
@@ -23,12 +24,16 @@ BUCKET_BITS = 17
 DIMENSIONS = 16
 _CHARACTERS_AT_ONCE = 8192
 
-# A visit to a text takes one gradient step on all its subwords, and this many on random stretches of them.
-_STRETCHES_PER_VISIT = 3
+# For this many gradient steps on random stretches of a text, from which short texts are learned, one takes it whole.
+_STRETCHES_PER_WHOLE = 3
+# Examples are shuffled in a buffer of about this many distinct buckets, which takes 64 MB.
+_BUFFERED_BUCKETS = 1 << 23
 
 # Spread over more languages than this, the same steps would leave each of them half learned.
 _LANGUAGES_SHARING_STEPS = 100
 
+# A label, the distinct buckets of some subwords, and the share of each.
+Example = tuple[int, np.ndarray, np.ndarray]
 # The lot of a row's text, and its language.
 RowKey = tuple[float, str]
 
@@ -89,8 +94,8 @@ def train_language_model(
     """Fit a model to the whole ``text`` and the ``lang`` of at most ``sample_rows`` rows.
 
     The sample is repeatable and shared equally by all labels. Each gets at least one row, so more labels
-    than ``sample_rows`` are a ``ValueError``. The texts stream past in random order, as often as it takes to
-    make ``steps`` gradient steps on stretches of them; beyond a hundred languages, the steps grow in proportion.
+    than ``sample_rows`` are a ``ValueError``. The texts stream past once. They give ``steps`` gradient steps on
+    stretches and a third as many on all their subwords; beyond a hundred languages, the steps grow in proportion.
     A fifth of each language's rows is set aside to calibrate the scores, and the thresholds such that about
     ``false_rejections`` of right predictions are rejected.
 
@@ -101,9 +106,12 @@ def train_language_model(
     labelled = labelled.withColumn("lot", lot("text"))
     languages, to_fit, set_aside = _sample(labelled, sample_rows)
     steps = max(steps, steps * len(languages) // _LANGUAGES_SHARING_STEPS)
-    epochs = math.ceil(steps / _STRETCHES_PER_VISIT / max(len(to_fit), 1))
-    visits = _shuffled(labelled, to_fit, epochs)
-    model = _descend(languages, visits, epochs * len(to_fit), np.random.default_rng(seed))
+    repeats, random = math.ceil(steps / _STRETCHES_PER_WHOLE / max(len(to_fit), 1)), np.random.default_rng(seed)
+
+    labels = {language: label for label, language in enumerate(languages)}
+    rows = _with_keys(labelled, to_fit).orderBy(F.xxhash64("lot", "lang")).toLocalIterator(prefetchPartitions=True)
+    examples = (example for row in rows for example in _examples(labels[row.lang], row.text, repeats, random))
+    model = _descend(languages, _shuffled(examples, random), len(to_fit) * repeats * (_STRETCHES_PER_WHOLE + 1), random)
     return _calibrate(model, labelled, set_aside, false_rejections) if set_aside else model
 
 
@@ -160,47 +168,49 @@ def _with_keys(labelled: DataFrame, keys: list[RowKey]) -> DataFrame:
     return labelled.join(wanted, ["lot", "lang"], "left_semi").distinct()
 
 
-def _shuffled(labelled: DataFrame, keys: list[RowKey], epochs: int) -> Iterator[tuple[str, str]]:
-    """The language and text of each key, so many times in a repeatable random order, a partition at a time."""
-    visits = _with_keys(labelled, keys).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    placed = visits.select("lang", "text", F.xxhash64("lot", "lang", "epoch").alias("place"))
-    return placed.orderBy("place").drop("place").toLocalIterator(prefetchPartitions=True)
+def _examples(label: int, text: str, repeats: int, random: np.random.Generator) -> Iterator[Example]:
+    """Stretches of random place and length, and then the whole text so many times."""
 
+    def example(distinct: np.ndarray, counts: np.ndarray) -> Example:
+        return label, distinct.astype(np.int32), (counts / counts.sum()).astype(np.float32)
 
-def _bags(text: str, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of a whole text with their counts, then those of stretches, from which short texts are learned."""
-    counts, total, drawn = np.zeros(1 << BUCKET_BITS, np.int32), 0, ()
-    for buckets in subword_buckets(text):
+    places = random.integers(len(text), size=repeats * _STRETCHES_PER_WHOLE)
+    counts, stretches = np.zeros(1 << BUCKET_BITS, np.int32), Counter((places // _CHARACTERS_AT_ONCE).tolist())
+    for number, buckets in enumerate(subword_buckets(text)):
         np.add.at(counts, buckets, np.int32(1))
-        total += len(buckets)
-        drawn = buckets if random.random() * total < len(buckets) else drawn
-    if not total:
-        return
-    distinct = np.flatnonzero(counts > 0)
-    yield distinct, counts[distinct]
-    for _ in range(_STRETCHES_PER_VISIT):
-        width = min(len(drawn), 16 << random.integers(6))
-        start = random.integers(len(drawn) - width + 1)
-        yield np.unique(drawn[start : start + width], return_counts=True)
+        for _ in range(stretches[number] if len(buckets) else 0):
+            width = min(len(buckets), 16 << random.integers(6))
+            start = random.integers(len(buckets) - width + 1)
+            yield example(*np.unique(buckets[start : start + width], return_counts=True))
+    if len(distinct := np.flatnonzero(counts > 0)):
+        yield from [example(distinct, counts[distinct])] * repeats
+
+
+def _shuffled(examples: Iterable[Example], random: np.random.Generator) -> Iterator[Example]:
+    buffer, size = [], 0
+    for example in examples:
+        buffer.append(example)
+        size += len(example[1])
+        if size >= _BUFFERED_BUCKETS:
+            yield from map(buffer.__getitem__, random.permutation(len(buffer)))
+            buffer, size = [], 0
+    yield from map(buffer.__getitem__, random.permutation(len(buffer)))
 
 
 def _descend(
-    languages: tuple[str, ...], visits: Iterable[tuple[str, str]], count: int, random: np.random.Generator
+    languages: tuple[str, ...], examples: Iterable[Example], steps: int, random: np.random.Generator
 ) -> LanguageModel:
-    """Stochastic gradient descent over ``count`` visits to texts, at a rate that falls to 0."""
+    """Stochastic gradient descent on up to ``steps`` examples, at a rate that falls to 0."""
     embeddings, seen = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32), np.zeros(1 << BUCKET_BITS, bool)
     output = random.normal(0, 1, (DIMENSIONS, len(languages))).astype(np.float32)
-    labels = {language: label for label, language in enumerate(languages)}
-    for visit, (language, text) in enumerate(visits):
-        rate = 1 - visit / count
-        for distinct, counts in _bags(text, random):
-            shares, own = (counts / counts.sum()).astype(np.float32), embeddings.take(distinct, axis=0)
-            hidden = shares @ own
-            error = softmax(hidden @ output)
-            error[labels[language]] -= 1
-            embeddings[distinct] = own - np.outer(shares, rate * (output @ error))
-            output -= np.outer(hidden, 0.05 * rate * error)
-            seen[distinct] = True
+    for step, (label, distinct, shares) in enumerate(examples):
+        own, rate = embeddings.take(distinct, axis=0), 1 - step / steps
+        hidden = shares @ own
+        error = softmax(hidden @ output)
+        error[label] -= 1
+        embeddings[distinct] = own - np.outer(shares, rate * (output @ error))
+        output -= np.outer(hidden, 0.05 * rate * error)
+        seen[distinct] = True
     return LanguageModel(languages, embeddings, output, seen)
 
 
