@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # One batch of a stream generates more classes than Spark keeps by default, and the next would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader for each session, and so for each stream, the same generated classes are compiled again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, even if nobody reads it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time to build a plan.
