@@ -37,6 +37,9 @@ class ExportBase:
         live = Snapshot(draft.spark, folder or draft.out, live_snapshot)
         if live_from and not live.has(LIVE_WRITES):
             raise SnapshotError(f"no live rescore has published to {live_from}")
+        if live_snapshot is None and 0 < live.version < taken_in:
+            # The live rescore has started afresh in the same place.
+            taken_in = 0
         if live.has(LIVE_WRITES) and live.version > taken_in:
             self._writes = live.read(LIVE_WRITES).where(F.col("written_in") > taken_in).select(CORRECTIONS)
         self._mark = (folder, max(taken_in, live.version))

@@ -147,8 +147,8 @@ def salvage_text_export(
 def bucket_scores(spark: SparkSession, source: Source, out: str | None = None, buckets: int | None = None) -> DataFrame:
     """Store the scores by match, so that later jobs pair and sum them without a shuffle, and return their balances.
 
-    The copy is ``<out>/scores.parquet``; other jobs read it once their archive's ``scores_from`` names it.
-    By default it has as many ``buckets`` as the session has shuffle partitions.
+    The copy is ``<out>/scores.parquet``, which must be new. Other jobs read it once their archive's
+    ``scores_from`` names it. By default it has as many ``buckets`` as the session has shuffle partitions.
     """
     tables, out = load_tables(spark, source, "scores", "tournament_settings"), out or scratch_folder(spark)
     save_table(tables.scores, out, "scores", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
