@@ -46,6 +46,7 @@ OPTIONS = {
     "learn_before": (datetime.fromisoformat, "learn from what came before this moment, predict the rest"),
     "ledger_from": (str, "an output folder whose ledger, and for a report also its amended scores, are used"),
     "tournaments": (integer_list, "ids separated by commas; without them, the tournaments with new scores"),
+    "sheets": (integer_list, "upload ids of correction sheets, separated by commas"),
     "earlier": (str, "the archive with the export to compare with; without it, the last one captured"),
     "export": (str, "the archive whose team_matches are an export that directors may have edited"),
     "logged_in": (str, "an archive whose change log may already hold some of the export's edits"),
@@ -107,7 +108,6 @@ def build_parser() -> argparse.ArgumentParser:
     register.add_argument("database", help="the database of the catalog; it is created if absent")
     register.add_argument("tables", nargs="*", metavar="table", help="the published tables to enter; by default all")
 
-
     unused = add_command("unused", _list_unused)
     unused.set_defaults(action=_list_unused)
     unused.add_argument("out", help="a folder that jobs have published to")

@@ -16,6 +16,7 @@ from teamscore.plans import (
     rescoring,
     shared_archive,
     standings,
+    withdrawals,
 )
 from teamscore.streaming import ledger, monitoring, results
 
@@ -40,6 +41,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ingest.merge_score_events,
         ingest.consolidate_scores,
         ingest.apply_paper_sheets,
+        withdrawals.withdraw_paper_sheets,
+        withdrawals.reinstate_paper_sheets,
         ingest.salvage_text_export,
         ingest.bucket_scores,
         audit.complete_boards,

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from teamscore.keys import SLOT
 from teamscore.operators.feed import listed_scores
 from teamscore.operators.uploads import ACCEPTED, KEY_FIELDS, parse_uploads
+from teamscore.skew.groups import join_stored
 
 SCORE_FILES, SHEETS = "score_uploads", "correction_uploads"
-APPLIED, SUPERSEDED, BLANK = "applied", "superseded", "blank"
+APPLIED, SUPERSEDED, BLANK, WITHDRAWN = "applied", "superseded", "blank", "withdrawn"
 
 # The ids of the two tables are unrelated, so a file is known by its table too.
 FILE = ["source", "upload_id"]
+SHEET = ["upload_id"]
 LINE = [*FILE, "line_no"]
 LINE_ORDER = ["uploaded_at", "is_sheet", "upload_id", "line_no"]
 PAPER_VALUES = ["score", "award", "mecz"]
@@ -35,11 +37,33 @@ def paper_lines(files: DataFrame) -> DataFrame:
     return parse_uploads(files, with_awards=True, file_key=FILE)
 
 
+def sheet_lines(correction_uploads: DataFrame) -> DataFrame:
+    """The :func:`paper_lines` of correction sheets alone."""
+    return paper_lines(correction_uploads.withColumn("source", F.lit(SHEETS)))
+
+
+def damaged_sheets(correction_uploads: DataFrame) -> DataFrame:
+    """The ``upload_id`` of each sheet that has an unreadable line."""
+    return sheet_lines(correction_uploads).where(F.col("status") != ACCEPTED).select(SHEET).distinct()
+
+
+def mark_withdrawn(lines: DataFrame, sheets: DataFrame, most_sheets: int | None = None) -> DataFrame:
+    """The lines, with the status ``withdrawn`` for all those of some sheets."""
+    marks = sheets.select(F.lit(SHEETS).alias("source"), *SHEET, F.lit(WITHDRAWN).alias("mark"))
+    marked = join_stored(lines, marks, FILE, "left", most_sheets)
+    return marked.withColumn("status", F.coalesce("mark", "status")).drop("mark")
+
+
+def telling_lines(lines: DataFrame) -> DataFrame:
+    """The accepted lines that hold a score or an award, and whether each ``is_sheet``."""
+    telling = lines.where((F.col("status") == ACCEPTED) & _says_something())
+    return telling.withColumn("is_sheet", F.col("source") == SHEETS)
+
+
 def applied_lines(lines: DataFrame) -> DataFrame:
     """For each slot, the last line that gives it a score or an award."""
     last = F.max(F.struct(*LINE_ORDER, "source", *PAPER_VALUES))
-    telling = lines.where(_says_something()).withColumn("is_sheet", F.col("source") == SHEETS)
-    return telling.groupBy(SLOT).agg(last.alias("last")).select(*SLOT, "last.*")
+    return telling_lines(lines).groupBy(SLOT).agg(last.alias("last")).select(*SLOT, "last.*")
 
 
 def account_for_lines(lines: DataFrame, applied: DataFrame, before: DataFrame) -> DataFrame:

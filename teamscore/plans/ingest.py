@@ -12,10 +12,12 @@ from teamscore.operators.feed import EVENT_COLUMNS
 from teamscore.operators.segments import score_segments, segment_balances
 from teamscore.operators.settings import tournament_inventory
 from teamscore.operators.uploads import accepted_scores, parse_uploads, rejected_lines
+from teamscore.plans.published import standing_sheets, withdrawn_sheets
 from teamscore.plans.table_names import OFFERED_SLOTS
 from teamscore.sources.archive import (
     SALVAGED_FROM,
     Source,
+    Tables,
     as_archive,
     load_table,
     load_tables,
@@ -25,7 +27,7 @@ from teamscore.sources.archive import (
 from teamscore.sources.schemas import SCHEMAS
 from teamscore.sources.scratch import materialize, materialize_measuring, scratch_folder, short_lived_scratch
 from teamscore.sources.selection import Selection
-from teamscore.sources.snapshots import publish, publishing
+from teamscore.sources.snapshots import Draft, Snapshot, publish, publishing
 
 IMPORTED_UPLOADS = "imported_uploads"
 UPLOAD_LINES = "upload_lines"
@@ -92,7 +94,7 @@ def consolidate_scores(spark: SparkSession, source: Source, out: str | None = No
     """
     tables = load_tables(spark, source, *SCORE_SOURCES)
     with short_lived_scratch(spark):
-        on_paper = amendments.paper_amendments(tables.score_uploads, tables.correction_uploads)
+        on_paper = amendments.paper_amendments(tables.score_uploads, sheets_in_force(tables.correction_uploads, out))
         amended = materialize(amendments.strongest(amendments.feed_amendments(tables.score_events), on_paper))
         return publish(amendments.consolidate_scores(tables.scores, amended), out, CONSOLIDATED_SCORES)
 
@@ -100,7 +102,7 @@ def consolidate_scores(spark: SparkSession, source: Source, out: str | None = No
 def apply_paper_sheets(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Apply score files and directors' sheets over the terminal and stored scores, and account for every line.
 
-    A line is ``applied``, ``superseded``, ``blank`` or rejected with a reason. The snapshot holds the
+    A line is ``applied``, ``superseded``, ``blank``, ``withdrawn`` or rejected with a reason. The snapshot holds the
     ``current_scores``, the ``applied_awards`` and the ``unapplied_lines``. Each file is parsed once and its lines
     are kept, so files may come in any order and need not stay in the archive. The next rescore in the folder
     starts from these scores.
@@ -108,26 +110,39 @@ def apply_paper_sheets(spark: SparkSession, source: Source, out: str | None = No
     tables = load_tables(spark, source, *SCORE_SOURCES)
     files = paper.paper_files(tables.score_uploads, tables.correction_uploads)
     with short_lived_scratch(spark), publishing(spark, out) as draft:
-        from_feed = draft.alongside(materialize, amendments.feed_amendments(tables.score_events))
         if draft.has(PAPER_FILES):
             files = files.join(draft.read(PAPER_FILES), paper.FILE, "left_anti")
         draft.append(PAPER_FILES, files.select(paper.FILE))
         draft.append(PAPER_LINES, paper.paper_lines(files))
-
-        lines = draft.read(PAPER_LINES)
-        applied, measured = materialize_measuring(paper.applied_lines(lines), slots=F.count("*"))
-        on_paper = amendments.as_amendments(applied, amendments.PAPER)
-        offered = draft.replace(OFFERED_SLOTS, amendments.strongest(from_feed.result(), on_paper))
-        draft.alongside(lambda: draft.replace(CURRENT_SCORES, amendments.amend(tables.scores, offered.result())))
-        draft.replace(APPLIED_AWARDS, applied.where(F.isnotnull("award")).select(*SLOT, "award", *paper.LINE))
-
-        overruled = Selection(applied.select(SLOT), measured["slots"], scattered=True).rows_of
-        stored, fed = materialize(overruled(tables.scores)), overruled(from_feed.result())
-        before = amendments.amend(stored, fed, measured["slots"])
-        account = draft.replace(PAPER_ACCOUNT, paper.account_for_lines(lines, applied, before)).result()
-        unapplied = account.where(F.col("status") != paper.APPLIED).withColumnRenamed("status", "reason")
-        draft.replace(UNAPPLIED_LINES, unapplied.select(*paper.LINE, "tournament_id", "reason", "raw_line"))
-    return account
+        publish_paper(draft, tables)
+    return draft.read(PAPER_ACCOUNT)
+
+
+def publish_paper(draft: Draft, tables: Tables) -> None:
+    """Store what follows from the paper lines that a folder has kept, leaving out its withdrawn sheets."""
+    from_feed = draft.alongside(materialize, amendments.feed_amendments(tables.score_events))
+    lines = draft.read(PAPER_LINES)
+    if withdrawn := withdrawn_sheets(draft):
+        lines = paper.mark_withdrawn(lines, withdrawn.keys, withdrawn.count)
+    applied, measured = materialize_measuring(paper.applied_lines(lines), slots=F.count("*"))
+    on_paper = amendments.as_amendments(applied, amendments.PAPER)
+    offered = draft.replace(OFFERED_SLOTS, amendments.strongest(from_feed.result(), on_paper))
+    draft.alongside(lambda: draft.replace(CURRENT_SCORES, amendments.amend(tables.scores, offered.result())))
+    draft.replace(APPLIED_AWARDS, applied.where(F.isnotnull("award")).select(*SLOT, "award", *paper.LINE))
+
+    overruled = Selection(applied.select(SLOT), measured["slots"], scattered=True).rows_of
+    stored, fed = materialize(overruled(tables.scores)), overruled(from_feed.result())
+    before = amendments.amend(stored, fed, measured["slots"])
+    account = draft.replace(PAPER_ACCOUNT, paper.account_for_lines(lines, applied, before)).result()
+    unapplied = account.where(F.col("status") != paper.APPLIED).withColumnRenamed("status", "reason")
+    draft.replace(UNAPPLIED_LINES, unapplied.select(*paper.LINE, "tournament_id", "reason", "raw_line"))
+
+
+def sheets_in_force(correction_uploads: DataFrame, out: str | None) -> DataFrame:
+    """The correction sheets without those that were withdrawn in an output folder, if one is given."""
+    if out is None:
+        return correction_uploads
+    return standing_sheets(Snapshot(correction_uploads.sparkSession, out), correction_uploads)
 
 
 def salvage_text_export(

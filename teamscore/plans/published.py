@@ -14,8 +14,8 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.keys import MATCH, ROUND, TOURNAMENT
-from teamscore.operators.amendments import FEED, amend, as_amendments, strongest
+from teamscore.keys import MATCH, ROUND, SLOT, TOURNAMENT
+from teamscore.operators.amendments import FEED, PAPER, amend, as_amendments, strongest
 from teamscore.operators.boards import board_scores, paired
 from teamscore.operators.forced_draw import exclude_scores
 from teamscore.operators.ledger import (
@@ -30,6 +30,7 @@ from teamscore.operators.ledger import (
     with_log_name,
 )
 from teamscore.operators.matches import ruled_matches, updated_matches
+from teamscore.operators.paper import LINE_ORDER
 from teamscore.operators.segments import score_tallies, segment_adjustments, segment_balances, team_balance
 from teamscore.operators.settings import usable_settings
 from teamscore.plans.export_base import record_batch_writes
@@ -43,11 +44,13 @@ from teamscore.plans.table_names import (
     FEED_SCORES,
     LEDGER,
     LEDGER_ENTRIES,
+    LIVE_TABLES,
     OFFERED_SLOTS,
     REJECTED_TOURNAMENTS,
     SCALES,
     SCORES,
     TEAM_MATCHES,
+    WITHDRAWN_SHEETS,
 )
 from teamscore.sources.archive import Tables
 from teamscore.sources.pruning import KeyRanges
@@ -85,11 +88,12 @@ def adopt_rules(draft: Draft, name: str, settings: DataFrame) -> Selection | Non
 
 
 class Waiting:
-    """The matches that a table still owes a row, because their events came before their fixture or settings."""
+    """The matches that a table owes a row: their events came before fixture or settings, or their paper changed."""
 
     def __init__(self, draft: Draft, name: str) -> None:
         self._draft, self._name = draft, f"{name}_waiting"
-        self._matches = draft.read(self._name) if draft.has(self._name) else None
+        is_owing = draft.has(self._name) and draft.layout(self._name).bulk_rows > 0
+        self._matches = draft.read(self._name) if is_owing else None
 
     def ready(self, tables: Tables) -> DataFrame | None:
         """Those that can be scored by now, if any."""
@@ -100,10 +104,10 @@ class Waiting:
         ready = Selection.of(ruled_matches(arrived, narrow(tables.tournament_settings)), MATCH)
         return ready.keys if ready.count else None
 
-    def update(self, touched: DataFrame, scored: DataFrame) -> None:
+    def update(self, touched: DataFrame, scored: DataFrame | None = None) -> None:
         """Add the touched matches, and take off the scored ones."""
         owed = touched if self._matches is None else touched.unionByName(self._matches).distinct()
-        self._draft.replace(self._name, owed.join(scored.select(MATCH), MATCH, "left_anti"))
+        self._draft.replace(self._name, owed if scored is None else owed.join(scored.select(MATCH), MATCH, "left_anti"))
 
 
 def with_captured(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
@@ -168,10 +172,32 @@ def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame
     return draft.read(LEDGER)
 
 
+def withdrawn_sheets(snapshot: Snapshot) -> Selection | None:
+    """The correction sheets, if any, that were taken back in this folder."""
+    count = snapshot.layout(WITHDRAWN_SHEETS).bulk_rows if snapshot.has(WITHDRAWN_SHEETS) else 0
+    return Selection(snapshot.read(WITHDRAWN_SHEETS), count, scattered=True) if count else None
+
+
+def standing_sheets(snapshot: Snapshot, sheets: DataFrame) -> DataFrame:
+    """Those rows with the ``upload_id`` of a correction sheet whose sheet was not taken back."""
+    withdrawn = withdrawn_sheets(snapshot)
+    return withdrawn.rest_of(sheets) if withdrawn else sheets
+
+
+def retract_slots(draft: Draft, only: Selection) -> None:
+    """Remove the published amendments that come from withdrawn sheets."""
+    withdrawn = withdrawn_sheets(draft)
+    if withdrawn and draft.has(AMENDED_SLOTS):
+        known, is_sheet = only.published(draft, AMENDED_SLOTS), F.col("is_sheet").eqNullSafe(True)
+        store(draft, AMENDED_SLOTS, known.where(~is_sheet).unionByName(withdrawn.rest_of(known.where(is_sheet))), only)
+        _fall_due(draft, withdrawn.rows_of(known.where(is_sheet)))
+
+
 def amend_slots(draft: Draft, only: Selection | None = None, *offered: DataFrame) -> DataFrame | None:
     """Store those amendments that beat the published ones, of the ``offered`` and of those that other jobs left.
 
-    If there are any to consider, all amendments of the selection are returned.
+    If there are any to consider, all amendments of the selection are returned. A match that gets a new paper
+    score falls due in the folder's live jobs.
     """
     left = [_part(draft, OFFERED_SLOTS, only)] if draft.has(OFFERED_SLOTS) else []
     if draft.has(FEED_SCORES):
@@ -180,7 +206,10 @@ def amend_slots(draft: Draft, only: Selection | None = None, *offered: DataFrame
         return None
     known = [_part(draft, AMENDED_SLOTS, only)] if draft.has(AMENDED_SLOTS) else []
     best = strongest(*offered, *left, *known)
-    return (draft.upsert(AMENDED_SLOTS, best, MATCH) if only else draft.replace(AMENDED_SLOTS, best)).result()
+    written = (draft.upsert(AMENDED_SLOTS, best, MATCH) if only else draft.replace(AMENDED_SLOTS, best)).result()
+    on_paper = written.where(F.col("source") == PAPER)
+    _fall_due(draft, on_paper.join(known[0], [*SLOT, *LINE_ORDER], "left_anti") if known else on_paper)
+    return written
 
 
 def current_scores(snapshot: Snapshot, stored: DataFrame, only: Selection | None = None) -> DataFrame:
@@ -227,6 +256,14 @@ def upsert_results(draft: Draft, rescored: DataFrame) -> DataFrame:
     return _expect_in_export(draft, draft.upsert(TEAM_MATCHES, updated_matches(rescored), MATCH).result())
 
 
+def _fall_due(draft: Draft, slots: DataFrame) -> None:
+    """Have the live jobs score the matches of some slots afresh, without waiting for their next event."""
+    live_tables = list(filter(draft.has, LIVE_TABLES))
+    if live_tables and (changed := Selection.of(slots, MATCH)).count:
+        for name in live_tables:
+            Waiting(draft, name).update(changed.published(draft, name).select(MATCH))
+
+
 def _expect_in_export(draft: Draft, written: DataFrame) -> DataFrame:
     record_batch_writes(draft, written)
     return written

@@ -31,6 +31,7 @@ from teamscore.plans.published import (
     publish_boards,
     publish_results,
     publish_scores,
+    standing_sheets,
     update_ledger,
     upsert_results,
     with_captured,
@@ -112,8 +113,8 @@ def rescore_tournaments(
         published.store(draft, REJECTED_TOURNAMENTS, rejected, listed)
         draft.alongside(_publish_scales, draft, tables.tabvp, settings, chosen)
 
-        stored, events, *uploads = (chosen.rows_of(getattr(tables, name)) for name in SCORE_SOURCES)
-        amend_slots(draft, chosen, feed_amendments(events), paper_amendments(*uploads))
+        stored, events, files, sheets = (chosen.rows_of(getattr(tables, name)) for name in SCORE_SOURCES)
+        amend_slots(draft, chosen, feed_amendments(events), paper_amendments(files, standing_sheets(draft, sheets)))
         scores = publish_scores(draft, stored, settings, chosen)
         segments = publish_audit(draft, publish_boards(draft, complete_boards(scores), chosen), settings, chosen)
         ruled = ruled_matches(chosen.narrow(tables.team_matches), settings)

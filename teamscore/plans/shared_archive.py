@@ -19,6 +19,8 @@ from teamscore.sources.catalog import open_views
 from teamscore.sources.scratch import scratch_folder
 from teamscore.sources.snapshots import Snapshot
 
+SLOT_COUNTS = {f"{source}_slots": source for source in SOURCES}
+
 _TRACED_TABLES = (
     TEAM_MATCHES,
     table_names.COMPLETE_BOARDS,
@@ -80,10 +82,14 @@ def published_slots(snapshot: Snapshot) -> DataFrame:
 
 def match_sources(snapshot: Snapshot) -> DataFrame:
     """Each rescored match's published values, and how many of its slots come from each source."""
-    counts = {f"{source}_slots": F.count_if(F.col("source") == source) for source in SOURCES}
-    slots = published_slots(snapshot).groupBy(MATCH).agg(*(count.alias(name) for name, count in counts.items()))
-    rescored = snapshot.read(TEAM_MATCHES).where(F.isnotnull("rescored_as")).select(*MATCH, *STORED_VALUES)
-    return rescored.join(slots, MATCH, "left").fillna(0, list(counts)).select(*MATCH, *counts, *STORED_VALUES)
+    return with_slot_counts(snapshot.read(TEAM_MATCHES).where(F.isnotnull("rescored_as")), published_slots(snapshot))
+
+
+def with_slot_counts(rescored: DataFrame, slots: DataFrame) -> DataFrame:
+    """The values of some matches, and how many of their ``slots`` come from each source."""
+    counts = (F.count_if(F.col("source") == source).alias(name) for name, source in SLOT_COUNTS.items())
+    counted = rescored.select(*MATCH, *STORED_VALUES).join(slots.groupBy(MATCH).agg(*counts), MATCH, "left")
+    return counted.fillna(0, list(SLOT_COUNTS)).select(*MATCH, *SLOT_COUNTS, *STORED_VALUES)
 
 
 def trace_corrections(snapshot: Snapshot) -> DataFrame:

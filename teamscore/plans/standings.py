@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from teamscore.keys import MATCH
 from teamscore.operators import awards, pairings, sheets, standings
 from teamscore.operators.amendments import feed_amendments, paper_amendments, strongest
-from teamscore.plans.ingest import SCORE_SOURCES
+from teamscore.plans.ingest import SCORE_SOURCES, sheets_in_force
 from teamscore.plans.rescoring import RESULT_TABLES, final_results, ledger_in_force, scores_in_force
 from teamscore.sources.archive import Source, load_tables
 from teamscore.sources.scratch import materialize
@@ -66,7 +66,8 @@ def score_artificial_results(spark: SparkSession, source: Source, ledger_from: s
     """
     tables = load_tables(spark, source, *{*RESULT_TABLES, *SCORE_SOURCES})
     settings = tables.tournament_settings
-    on_paper = materialize(paper_amendments(tables.score_uploads, tables.correction_uploads))
+    standing = sheets_in_force(tables.correction_uploads, ledger_from)
+    on_paper = materialize(paper_amendments(tables.score_uploads, standing))
     awarded = materialize(awards.awarded_boards(on_paper, settings))
     own = Selection.of(awarded, MATCH, scattered=True).rows_of
     amended = materialize(strongest(feed_amendments(own(tables.score_events)), own(on_paper)))

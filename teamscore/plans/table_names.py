@@ -8,6 +8,9 @@ SCALES = "tabvp"
 # The value, source and version of every published slot that the feed or the paper has amended.
 AMENDED_SLOTS = "amended_slots"
 
+# The correction sheets that were taken back, and that no job applies any more.
+WITHDRAWN_SHEETS = "withdrawn_sheets"
+
 # What other jobs have learned about slots, for the next rescore to take in: the amendments that
 # applying the paper found, and the latest events that the live jobs have read.
 OFFERED_SLOTS = "offered_slots"
@@ -29,5 +32,8 @@ REJECTED_TOURNAMENTS = "rejected_tournaments"
 CAPTURED_CHANGES = "captured_changes"
 EXPORT_BASE = "export_base"
 
+# The live jobs' tables with a row for each scored match. The last has the results that the live standings include.
+LIVE_MATCHES, LIVE_RESULTS, CREDITED_RESULTS = LIVE_TABLES = ("live_matches", "live_results", "credited_results")
+
 # The corrections that the live rescore last wrote for each match, and in which snapshot.
 LIVE_WRITES = "live_writes"

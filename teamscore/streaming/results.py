@@ -4,9 +4,9 @@ An event may come weeks late and changes its whole match, so the latest event of
 in a published table. Each batch looks up the matches that it touches, merges its events in by ``seq``
 and scores those matches afresh. A batch that is replayed therefore changes nothing.
 
-A match is also scored afresh, without a new event, when its fixture arrives after its events did and
-when the rules of its tournament are entered, mended or changed. Where a batch job has published a paper
-score to the same folder, no event replaces it, and the next batch rescore there takes in the latest events.
+A match is also scored afresh, without a new event, when its fixture arrives after its events did, when the
+rules of its tournament are entered, mended or changed, and when a batch job publishes or withdraws a paper
+score in the same folder. No event replaces such a score, and the next batch rescore takes in the latest events.
 """
 
 from __future__ import annotations
@@ -24,7 +24,15 @@ from teamscore.operators.matches import STORED_VALUES, match_result, rescore, ru
 from teamscore.operators.standings import credits_for, sum_credits
 from teamscore.plans.export_base import record_live_writes
 from teamscore.plans.published import Waiting, adopt_rules, changed_rules, current_ledger, update_ledger
-from teamscore.plans.table_names import AMENDED_SLOTS, CAPTURED_CHANGES, FEED_SCORES, LEDGER
+from teamscore.plans.table_names import (
+    AMENDED_SLOTS,
+    CAPTURED_CHANGES,
+    CREDITED_RESULTS,
+    FEED_SCORES,
+    LEDGER,
+    LIVE_MATCHES,
+    LIVE_RESULTS,
+)
 from teamscore.skew.joins import restrict
 from teamscore.skew.ranking import with_places
 from teamscore.sources.archive import Source, Tables, empty_table, stream_table
@@ -35,13 +43,8 @@ from teamscore.streaming.runner import CATCH_UP, Pace, run_stream, static_tables
 
 STATIC_TABLES = ("team_matches", "tournament_settings", "opening_ledger")
 
-LIVE_MATCHES = "live_matches"
-LIVE_RESULTS = "live_results"
 LIVE_STANDINGS = "live_standings"
 
-# The results that the live standings include.
-CREDITED_RESULTS = "credited_results"
-
 
 def rescore_stream(
     spark: SparkSession, source: Source, out: str | None = None, pace: Pace = CATCH_UP, ledger_from: str | None = None

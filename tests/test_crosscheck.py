@@ -20,6 +20,7 @@ WITHOUT_STATEMENT = {
     "live_win_probability",
     "match_forecast",
     "penalty_round_trip",
+    "reinstate_paper_sheets",
     "salvage_text_export",
     "team_ratings",
     "unusual_corrections",
@@ -55,6 +56,7 @@ SPLITTING_GROUPS = [
     "team_season_totals",
     "uncaptured_corrections",
     "unpaired_boards",
+    "withdraw_paper_sheets",
 ]
 
 
