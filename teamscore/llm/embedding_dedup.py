@@ -9,24 +9,21 @@ A large group of near copies falls into one *ball*, whose members need no compar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teamscore.llm.balls import NO_BALL, find_balls, links_inside_balls
 from teamscore.llm.columns import quotient
-from teamscore.llm.components import connected_components, lowest_connected, name_components
+from teamscore.llm.components import connected_components, name_components
 from teamscore.llm.lattice import LatticeHash
 from teamscore.llm.stored import Stored, store
-from teamscore.llm.vectors import cell_codes, unit_rows
+from teamscore.llm.tile_links import link_tiles
+from teamscore.llm.vectors import cell_codes
 from teamscore.session import share_package
 
 _DIGEST = ["digest", "second_digest"]
-_PAIRS_AT_ONCE = 500_000
 
 
 def embedding_groups(
@@ -72,7 +69,7 @@ def _links(nodes: DataFrame, hashing: LatticeHash, tile_rows: int, max_balls: in
 
     def compared(placed: DataFrame) -> DataFrame:
         tiles = _tiles(placed, hashing, tile_rows)
-        return tiles.mapInArrow(partial(_link_tiles, hashing), "node long, root long, links long")
+        return tiles.mapInArrow(partial(link_tiles, hashing), "node long, root long, links long")
 
     balls = find_balls(nodes, hashing, tile_rows, max_balls)
     if not balls.centres:
@@ -146,58 +143,3 @@ def _tiles(nodes: DataFrame, hashing: LatticeHash, tile_rows: int) -> DataFrame:
         .agg(F.collect_list(member).alias("members"))
         .select("table", "length", "members")
     )
-
-
-def _link_tiles(hashing: LatticeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Work through tiles in portions that hold vectors of one length and a bounded number of pairs."""
-    for batch in batches:
-        lengths, sizes = batch["length"].to_numpy(), batch["members"].value_lengths().to_numpy().astype(np.int64)
-        for length in np.unique(lengths):
-            chosen = np.flatnonzero(lengths == length)
-            portion = np.cumsum(sizes[chosen] * (sizes[chosen] + length)) // _PAIRS_AT_ONCE
-            for tiles in np.split(chosen, np.flatnonzero(np.diff(portion)) + 1):
-                yield from _link_portion(hashing, batch.take(tiles))
-
-
-def _link_portion(hashing: LatticeHash, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    members, bounds = tiles["members"].flatten(), tiles["members"].offsets.to_numpy()
-    fields = map(members.field, ("node", "digest", "copies", "ball", "visits", "resides"))
-    node, digest, copies, ball, visits, resides = (field.to_numpy(zero_copy_only=False) for field in fields)
-    units = unit_rows(members.field("embedding"))
-
-    # Of any pair, the node with the lower digest is the visitor, so a table finds the pair at most once.
-    pairs = []
-    for seats in map(np.arange, bounds[:-1], bounds[1:]):
-        visitors, residents = seats[visits[seats]], seats[resides[seats]]
-        close = units[visitors] @ units[residents].T >= hashing.threshold
-        left, right = np.nonzero(close & (digest[visitors, None] < digest[residents]))
-        if len(left):
-            found = np.stack([visitors[left], residents[right]])
-            pairs.append(found[:, (ball[found[0]] != ball[found[1]]) | (ball[found[0]] == NO_BALL)])
-    if not pairs:
-        return
-
-    ends = np.hstack(pairs)
-    tables = np.repeat(tiles["table"].to_numpy(), np.diff(bounds))[ends[0]]
-    ends = ends[:, _meet_first(hashing, units, ends, tables)].ravel()
-    nodes, numbers = np.unique(node[ends], return_inverse=True)
-    left, right = np.split(numbers, 2)
-    links = np.bincount(np.concatenate([right, left]), copies[ends]).astype(np.int64)
-    yield pa.record_batch({"node": nodes, "root": nodes[lowest_connected(len(nodes), left, right)], "links": links})
-
-
-def _meet_first(hashing: LatticeHash, units: np.ndarray, pairs: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    """Whether no table before its own brings each visitor and resident together, so that a link counts once.
-
-    Close pairs meet in most tables, so after the first few hardly any vector has to be hashed again.
-    """
-    first, undecided, earlier = np.ones(len(tables), bool), np.flatnonzero(tables), 0
-    cells = np.empty((len(units), hashing.cells_per_table), np.int64)
-    while len(undecided):
-        visitors, residents = pairs[:, undecided]
-        involved = np.flatnonzero(np.bincount(np.concatenate([visitors, residents])))
-        cells[involved] = hashing.cells(units[involved], earlier)
-        first[undecided] = (cells[visitors] != cells[residents, :1]).all(axis=1)
-        earlier += 1
-        undecided = undecided[first[undecided] & (tables[undecided] > earlier)]
-    return first

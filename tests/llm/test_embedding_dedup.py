@@ -103,6 +103,23 @@ def test_balls_give_the_links_of_all_pairs_inside_between_and_around_them(spark,
     assert tally(embedding_groups(rows, thorough, tile_rows=24, max_balls=max_balls)) == expected
 
 
+@pytest.mark.parametrize("to_centre", [0.96, 0.975])
+def test_loose_crowds_count_each_pair_once_however_often_it_meets(spark, to_centre):
+    chance = np.random.default_rng(6)
+    centre = units(chance.normal(size=(1, 64)))
+    crowds = at_cosine(np.vstack([centre, at_cosine(centre, 0.9, chance)]).repeat(900, axis=0), to_centre, chance)
+    vectors = np.vstack([crowds, crowds[::50], at_cosine(centre.repeat(700, axis=0), 0.999, chance)])
+
+    close = vectors @ vectors.T >= 0.93
+    roots = np.arange(len(vectors))
+    while not np.array_equal(roots, lower := np.where(close, roots, len(vectors)).min(axis=1)):
+        roots = lower
+    expected = Counter(zip(range(len(vectors)), (close.sum(axis=1) - 1).tolist(), roots.tolist()))
+    rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    coarse = LatticeHash.for_recall(0.93, recall=1 - 1e-11, blocks=1, spread=0.08)
+    assert tally(embedding_groups(rows, coarse)) == expected
+
+
 def test_a_group_that_spills_over_many_cells_gets_one_ball(spark):
     share_package(spark)
     chance = np.random.default_rng(4)
