@@ -1,5 +1,7 @@
 """Scores that are stored by match are paired and summed without a shuffle."""
 
+import re
+
 import pytest
 
 from teamscore.operators.boards import complete_boards, pair_rooms
@@ -28,6 +30,13 @@ def test_there_is_no_exchange_from_scores_to_balances(spark, messy_archive, tmp_
     assert not spark.catalog.listTables(pattern="teamscore_*")
 
 
+def test_on_the_way_to_balance_points_only_the_settings_are_shuffled(spark, messy_archive, out):
+    plan = bucket_scores(spark, messy_archive, out, buckets=2)._jdf.queryExecution().executedPlan().toString()
+    scores_side, settings_side = plan.split("BroadcastExchange")
+    assert "Bucketed: true" in scores_side and "Exchange" not in scores_side
+    assert not re.search(r"\bscore#", settings_side)
+
+
 def test_a_rescore_reads_the_bucketed_copy(spark, messy_archive, out):
     bucket_scores(spark, messy_archive, out, buckets=2)
     archive = Archive(messy_archive, scores_from=f"{out}/scores.parquet")
