@@ -42,6 +42,7 @@ from teamscore.plans.table_names import (
     CAPTURED_CHANGES,
     COMPLETE_BOARDS,
     FEED_SCORES,
+    FOLLOWED_PAPER,
     LEDGER,
     LEDGER_ENTRIES,
     LIVE_TABLES,
@@ -212,6 +213,24 @@ def amend_slots(draft: Draft, only: Selection | None = None, *offered: DataFrame
     return written
 
 
+def paper_may_differ(snapshot: Snapshot, keeper: Snapshot) -> bool:
+    """Whether another folder has published amendments since :func:`follow_paper` last looked."""
+    return keeper.has(AMENDED_SLOTS) and keeper.layout(AMENDED_SLOTS).parts != snapshot.marks.get(FOLLOWED_PAPER)
+
+
+def follow_paper(draft: Draft, keeper: Snapshot) -> None:
+    """Take over another folder's paper scores. Only the matches whose paper changed are written, and fall due."""
+    if not paper_may_differ(draft, keeper):
+        return
+    current = keeper.read(AMENDED_SLOTS).where(F.col("source") == PAPER)
+    both = current.unionByName(draft.read(FOLLOWED_PAPER)) if draft.has(FOLLOWED_PAPER) else current
+    changed = Selection.of(both.groupBy(*SLOT, *LINE_ORDER).count().where(F.col("count") == 1), MATCH)
+    if changed.count:
+        store(draft, FOLLOWED_PAPER, changed.rows_of(current), changed)
+        _fall_due(draft, changed.keys)
+    draft.marks[FOLLOWED_PAPER] = keeper.layout(AMENDED_SLOTS).parts
+
+
 def current_scores(snapshot: Snapshot, stored: DataFrame, only: Selection | None = None) -> DataFrame:
     """The stored scores of a selection, or all, under the published amendments."""
     if not snapshot.has(AMENDED_SLOTS):

@@ -8,6 +8,9 @@ SCALES = "tabvp"
 # The value, source and version of every published slot that the feed or the paper has amended.
 AMENDED_SLOTS = "amended_slots"
 
+# The paper scores of the folder that a live rescore follows, as it last saw them.
+FOLLOWED_PAPER = "followed_paper"
+
 # The correction sheets that were taken back, and that no job applies any more.
 WITHDRAWN_SHEETS = "withdrawn_sheets"
 

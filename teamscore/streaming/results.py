@@ -18,17 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamscore.keys import ENTRANT, MATCH, ROUND, TOURNAMENT
-from teamscore.operators.amendments import PAPER, amend
+from teamscore.operators.amendments import PAPER, amend, strongest
 from teamscore.operators.feed import EVENT_COLUMNS, latest_scores
 from teamscore.operators.matches import STORED_VALUES, match_result, rescore, ruled_matches
 from teamscore.operators.standings import credits_for, sum_credits
 from teamscore.plans.export_base import record_live_writes
-from teamscore.plans.published import Waiting, adopt_rules, changed_rules, current_ledger, update_ledger
+from teamscore.plans.published import (
+    Waiting,
+    adopt_rules,
+    changed_rules,
+    current_ledger,
+    follow_paper,
+    paper_may_differ,
+    update_ledger,
+)
 from teamscore.plans.table_names import (
     AMENDED_SLOTS,
     CAPTURED_CHANGES,
     CREDITED_RESULTS,
     FEED_SCORES,
+    FOLLOWED_PAPER,
     LEDGER,
     LIVE_MATCHES,
     LIVE_RESULTS,
@@ -51,7 +60,8 @@ def rescore_stream(
 ) -> DataFrame:
     """Keep the victory points and corrections of matches current from the score feed.
 
-    A match is scored with the penalties that ``ledger_from``, by default ``out``, knows at that moment. Each batch
+    A match is scored with the penalties that ``ledger_from``, by default ``out``, knows at that moment. That
+    folder's paper scores outrank the feed here too, and a match is scored afresh when they change. Each batch
     records its writes, so that a comparison of exports does not take them for penalties.
     """
 
@@ -63,7 +73,8 @@ def rescore_stream(
         record_live_writes(touched.draft, written, touched.outdated)
 
     events = _events(spark, source, pace)
-    return _follow(LIVE_MATCHES, LIVE_MATCHES, events, update, source, out, pace).read(LIVE_MATCHES)
+    last = _follow(LIVE_MATCHES, LIVE_MATCHES, events, update, source, out, pace, paper_from=ledger_from)
+    return last.read(LIVE_MATCHES)
 
 
 def live_results_stream(
@@ -140,10 +151,10 @@ class Touched:
         return self.draft.upsert(FEED_SCORES, latest_scores(events), MATCH).result()
 
     def under_paper(self, scores: DataFrame) -> DataFrame:
-        """The matches' scores, amended by the paper scores that the folder holds."""
-        if not self.draft.has(AMENDED_SLOTS):
-            return scores
-        return amend(scores, self._stored(AMENDED_SLOTS).where(F.col("source") == PAPER))
+        """The matches' scores, amended by the paper scores that the folder holds or follows."""
+        held = filter(self.draft.has, (AMENDED_SLOTS, FOLLOWED_PAPER))
+        on_paper = [self._stored(name).where(F.col("source") == PAPER) for name in held]
+        return amend(scores, strongest(*on_paper)) if on_paper else scores
 
     def ledger(self, ledger_from: str | None = None) -> DataFrame:
         """The ledger of another folder or of this one, with the edits captured there; else the opening ledger."""
@@ -175,14 +186,19 @@ def _follow(
     out: str | None,
     pace: Pace,
     logs: Sequence[str] = (),
+    paper_from: str | None = None,
 ) -> Snapshot:
     """Run a stream that keeps the table ``by_match``, with a row for each scored match."""
     static = static_tables(stream.sparkSession, source, pace, *STATIC_TABLES)
 
     def update_touched(draft: Draft, batch: DataFrame) -> None:
+        if paper_from:
+            follow_paper(draft, Snapshot(draft.spark, paper_from))
         update(Touched(draft, static(), by_match, batch), batch)
 
     def is_due(draft: Draft) -> bool:
+        if paper_from and paper_may_differ(draft, Snapshot(draft.spark, paper_from)):
+            return True
         tables = static()
         reruled = changed_rules(draft, by_match, tables.tournament_settings)
         return reruled is not None or Waiting(draft, by_match).ready(tables) is not None

@@ -1,5 +1,7 @@
 """A withdrawn correction sheet counts nowhere in its folder, until it is reinstated."""
 
+import pytest
+
 from teamscore.plans import ingest, rescoring, standings, table_names
 from teamscore.plans.shared_archive import published_slots
 from teamscore.plans.withdrawals import reinstate_paper_sheets, withdraw_paper_sheets
@@ -51,14 +53,19 @@ def test_kept_lines_are_withdrawn_after_their_files_have_left_the_archive(spark,
     assert values(snapshot.read(ingest.CURRENT_SCORES), "room", "score") == [(1, 500), (2, 100)]
 
 
-def test_the_live_rescore_follows_a_sheet_and_its_withdrawal_without_a_new_event(spark, root, out):
+@pytest.mark.parametrize("own_folder", [False, True])
+def test_the_live_rescore_follows_a_sheet_and_its_withdrawal_without_a_new_event(spark, root, out, own_folder):
+    def live_corrh():
+        folders = dict(out=f"{out}-live", ledger_from=out) if own_folder else dict(out=out)
+        return values(rescore_stream(spark, archive, **folders), "corrh")
+
     archive = one_match(root, score_events=[event(1, 1, 1, 500), event(2, 1, 2, 100)])
-    assert values(rescore_stream(spark, archive, out), "corrh") == [(3,)]
+    assert live_corrh() == [(3,)]
 
     add_rows(root, correction_uploads=[upload(1, "1,1,1,1,1,-500,1")])
     rescoring.rescore_tournaments(spark, archive, out)
-    assert values(rescore_stream(spark, archive, out), "corrh") == [(-3,)]
+    assert live_corrh() == [(-3,)]
 
     for _ in range(2):
         assert values(withdraw_paper_sheets(spark, archive, out, [1]), *REPORTED) == [(1, 0, 2, 0, 3)]
-    assert values(rescore_stream(spark, archive, out), "corrh") == [(3,)]
+    assert live_corrh() == [(3,)]
