@@ -78,6 +78,22 @@ def cluster_vectors(
     return Clustering(search.centroids.tolist(), materialize(members))
 
 
+def assign_to_centroids(vectors: DataFrame, centroids: list[list[int]], scale: int = 64, pivots: int = 32) -> DataFrame:
+    """Members, as in a :class:`Clustering`, for further vectors and the centroids that were found at that ``scale``.
+
+    Nothing is shuffled or stored, so the vectors may also be a stream. Odd rows and ties fare as in
+    :func:`cluster_vectors`. The first centroids serve as ``pivots``.
+    """
+    targets = np.array(centroids, np.int64)
+    if pivots < 1 or not 0 < targets.size <= MOST_CENTROID_COMPONENTS:
+        raise ValueError(f"there must be a pivot, and from 1 to {MOST_CENTROID_COMPONENTS} components of centroids")
+    share_package(vectors.sparkSession)
+    search = CentroidSearch(Simplex.spanned_by(targets[:pivots]), targets)
+    points = _quantized(vectors, targets.shape[1], scale)
+    measured = points.withColumn("to_pivots", search.pivot_distances(F.col("point")))
+    return measured.select("vec_id", search.assignment().alias("nearest")).select("vec_id", "nearest.*")
+
+
 @dataclass(frozen=True, eq=False)
 class CentroidSearch:
     """Finds the nearest of the ``centroids`` for rows that hold a ``point`` and its distances ``to_pivots``."""

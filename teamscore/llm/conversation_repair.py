@@ -67,6 +67,25 @@ def repair_conversations(rows: DataFrame) -> DataFrame:
     return repaired.union(_repaired(_with_routes(_stretches(large.inside(turns))), split=True))
 
 
+def repaired_turns(repairs: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as rows of ``conv_id``, ``turn``, ``role`` and ``text`` again.
+
+    Turns are numbered from 0 without gaps. ``original_turn`` is null for an inserted one, and a conversation
+    that lost all its turns has no row. Of a split conversation, only the sizes of the parts meet in one task.
+    """
+    parts = materialize(repairs.select(F.struct("conv_id").alias("conversation"), "part", "split", "turns"))
+    earlier = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = parts.where("split").select(*_STRETCH, F.sum(F.size("turns")).over(earlier).alias("first"))
+    placed = parts.where("split").join(firsts, _STRETCH).unionByName(parts.where("NOT split"), allowMissingColumns=True)
+    return placed.select("conversation.conv_id", "first", F.posexplode("turns").alias("place", "said")).select(
+        "conv_id",
+        (F.zeroifnull("first") + F.col("place")).alias("turn"),
+        "said.role",
+        "said.text",
+        F.col("said.turn").alias("original_turn"),
+    )
+
+
 def _in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
 

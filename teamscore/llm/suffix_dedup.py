@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from teamscore.llm.anchors import RUN_TYPE, anchored_runs, lead_length
 from teamscore.llm.multikey_sort import SortedStrings
 from teamscore.llm.stored import Stored, store
 from teamscore.llm.workers import map_text
+from teamscore.session import share_package
 from teamscore.skew.joins import join_lookup, never_broadcast
 from teamscore.sources.scratch import materialize, materialize_measuring, own_scratch, short_lived_scratch
 
@@ -61,6 +62,25 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 50_000
     return marked.select("doc_id", size.cast("long").alias("n_bytes"), "spans", _outside_spans(size).alias("kept"))
 
 
+def kept_texts(trimmed: DataFrame) -> DataFrame:
+    """From the result of :func:`remove_repeats`, each ``doc_id`` with what is left as a valid ``text``.
+
+    A character that lost some of its bytes is left out, so two halves never join into one that was not there.
+    """
+
+    def decode(kept: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(_whole_characters, kept.to_pylist(), spans.to_pylist()), pa.string())
+
+    share_package(trimmed.sparkSession)
+    return trimmed.select("doc_id", F.arrow_udf(decode, "string")("kept", "spans").alias("text"))
+
+
+def _whole_characters(kept: bytes, spans: list[dict[str, int]]) -> str:
+    removed = accumulate(span["end"] - span["start"] for span in spans)
+    seams = [0, *(span["end"] - so_far for span, so_far in zip(spans, removed, strict=True)), len(kept)]
+    return "".join(kept[start:end].decode(errors="ignore") for start, end in pairwise(seams))
+
+
 def _with_lookup(texts: DataFrame, by_text: DataFrame, how: str = "inner") -> DataFrame:
     """The rows of ``by_text`` grow with their texts, so their number is no ground for a broadcast."""
     return join_lookup(texts, never_broadcast(by_text), _TEXT, how)

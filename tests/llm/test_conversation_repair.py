@@ -3,6 +3,7 @@
 import heapq
 import random
 import re
+from collections import Counter
 from itertools import groupby, pairwise
 from os.path import commonprefix
 
@@ -12,10 +13,10 @@ from hypothesis import strategies as st
 
 from teamscore.llm import audit_trail
 from teamscore.llm.audit_trail import Trail
-from teamscore.llm.conversation_repair import COUNTS, repair_conversations
+from teamscore.llm.conversation_repair import COUNTS, repair_conversations, repaired_turns
 from teamscore.llm.turn_edits import END, best_itinerary, best_paths, routes
 from teamscore.skew.groups import GROUP_ROWS_SETTING
-from tests.llm.support import frame, with_clashing_columns
+from tests.llm.support import frame, tally, with_clashing_columns
 from tests.support.faults import session_settings
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -146,3 +147,14 @@ def test_odd_and_long_conversations_match_the_search(spark, group_rows):
 
 def test_no_rows_give_no_conversations(spark):
     assert repair_conversations(frame(spark, [], TURNS)).collect() == []
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_repaired_turns_are_numbered_through_the_parts_of_a_split_conversation(spark):
+    long = [(None, 10 * number, ("user", "assistant")[number % 2], f"Line {number}.") for number in range(16)]
+    rows = [*long, long[3], (1, 5, "assistant", "Hello."), (2, 0, "user", None)]
+    repairs = repair_conversations(frame(spark, rows, TURNS))
+    expected = [(None, turn // 10, role, text, turn) for _, turn, role, text in long]
+    expected += [(1, 0, "user", "", None), (1, 1, "assistant", "Hello.", 5)]
+    assert repairs.where("split").count() > 1
+    assert tally(repaired_turns(repairs)) == Counter(expected)

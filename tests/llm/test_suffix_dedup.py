@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from teamscore.llm import anchors, reports, suffix_dedup
 from teamscore.llm.anchors import anchored_runs
 from teamscore.llm.multikey_sort import SortedStrings
-from teamscore.llm.suffix_dedup import remove_repeats
+from teamscore.llm.suffix_dedup import kept_texts, remove_repeats
 from tests.llm.support import documents, odd_texts, prose, tally, with_clashing_columns
 from tests.support.faults import losing_shuffle_output
 
@@ -68,6 +68,13 @@ def test_a_passage_goes_from_exactly_the_given_length(spark):
     assert found[3][0] == found[4][0] == []
 
 
+def test_the_kept_text_has_only_whole_characters(spark):
+    # The first two letters share their last byte and the next two their first, so the repeats cut through them.
+    rows = [(1, "aé0123456789èb-XYZxyzXYZ+ü"), (2, "c©0123456789êd XYZxyzXYZ"), (3, "ñandú"), (4, None), (None, "")]
+    found = kept_texts(remove_repeats(documents(spark, rows), length=8))
+    assert tally(found) == Counter([(1, "ab-+ü"), (2, "cd "), (3, "ñandú"), (4, ""), (None, "")])
+
+
 def test_odd_rows_match_brute_force(spark):
     shared = prose(90, "shared", "br")
     rows = [
