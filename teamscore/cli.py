@@ -44,7 +44,7 @@ OPTIONS = {
     "since": (datetime.fromisoformat, "where the first run starts to read the feed"),
     "moment": (datetime.fromisoformat, "the past moment to rebuild"),
     "learn_before": (datetime.fromisoformat, "learn from what came before this moment, predict the rest"),
-    "ledger_from": (str, "an output folder whose ledger, and for a report also its amended scores, are used"),
+    "ledger_from": (str, "an output folder whose ledger and paper scores, and for a report its feed scores, are used"),
     "tournaments": (integer_list, "ids separated by commas; without them, the tournaments with new scores"),
     "sheets": (integer_list, "upload ids of correction sheets, separated by commas"),
     "earlier": (str, "the archive with the export to compare with; without it, the last one captured"),
