@@ -47,6 +47,12 @@ OPTIONS = {
     "ledger_from": (str, "an output folder whose ledger and paper scores, and for a report its feed scores, are used"),
     "tournaments": (integer_list, "ids separated by commas; without them, the tournaments with new scores"),
     "sheets": (integer_list, "upload ids of correction sheets, separated by commas"),
+    "edits": (integer_list, "the seq of manual edits, separated by commas"),
+    "log": (str, "the log of those edits, as the table ledger_entries names it; without it, the archive's own"),
+    "h_ruled": (float, "what each of those edits counts for home"),
+    "v_ruled": (float, "what each of those edits counts for the visitors"),
+    "snapshot": (positive_integer, "an earlier snapshot than the latest"),
+    "against": (positive_integer, "the snapshot to compare with; without it, the one before"),
     "earlier": (str, "the archive with the export to compare with; without it, the last one captured"),
     "export": (str, "the archive whose team_matches are an export that directors may have edited"),
     "logged_in": (str, "an archive whose change log may already hold some of the export's edits"),

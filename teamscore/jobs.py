@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from teamscore.plans import (
     analysis,
+    appeals,
+    assurance,
     audit,
     exports,
     history,
@@ -34,6 +36,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         rescoring.rescore_preview,
         shared_archive.rescore_shared_archive,
         shared_archive.inspect_snapshot,
+        assurance.verify_snapshot,
+        assurance.compare_snapshots,
+        appeals.overrule_edits,
+        appeals.lift_rulings,
         exports.capture_export_edits,
         exports.penalty_round_trip,
         ingest.archive_inventory,

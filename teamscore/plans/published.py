@@ -9,7 +9,9 @@ has published, and the edits of all logs. It publishes the scores of whatever it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import Future
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from teamscore.operators.ledger import (
 )
 from teamscore.operators.matches import ruled_matches, updated_matches
 from teamscore.operators.paper import LINE_ORDER
+from teamscore.operators.rulings import apply_rulings
 from teamscore.operators.segments import score_tallies, segment_adjustments, segment_balances, team_balance
 from teamscore.operators.settings import usable_settings
 from teamscore.plans.export_base import record_batch_writes
@@ -48,6 +51,8 @@ from teamscore.plans.table_names import (
     LIVE_TABLES,
     OFFERED_SLOTS,
     REJECTED_TOURNAMENTS,
+    RULING_HISTORY,
+    RULINGS,
     SCALES,
     SCORES,
     TEAM_MATCHES,
@@ -144,8 +149,8 @@ def open_ledger(draft: Draft, tables: Tables, rescoring: Selection) -> DataFrame
 def current_ledger(snapshot: Snapshot, tables: Tables, changes: DataFrame) -> DataFrame:
     """The ledger as :func:`update_ledger` would leave it after these and the captured changes. Stores nothing."""
     stored = snapshot.read(LEDGER) if snapshot.has(LEDGER) else opening_in_both_modes(tables.opening_ledger)
-    amounts = accumulate_ledger(stored, _new_entries(snapshot, with_captured(snapshot, changes)), MODE_AMOUNTS)
-    return state_ledger(amounts, tables.tournament_settings)
+    entries = _as_ruled(snapshot, _new_entries(snapshot, with_captured(snapshot, changes)))
+    return state_ledger(accumulate_ledger(stored, entries, MODE_AMOUNTS), tables.tournament_settings)
 
 
 def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame:
@@ -158,7 +163,7 @@ def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame
     settings = tables.tournament_settings
     appending = draft.append(LEDGER_ENTRIES, _new_entries(draft, changes).sortWithinPartitions(MATCH))
     restated = adopt_rules(draft, LEDGER, settings)
-    entries = appending.result()
+    entries = _as_ruled(draft, appending.result())
 
     def with_entries(ledger: DataFrame) -> DataFrame:
         return state_ledger(accumulate_ledger(ledger, entries, MODE_AMOUNTS), settings)
@@ -173,6 +178,33 @@ def update_ledger(draft: Draft, tables: Tables, changes: DataFrame) -> DataFrame
     return draft.read(LEDGER)
 
 
+def rebuild_ledger(draft: Draft, tables: Tables, only: Selection) -> DataFrame:
+    """Add up the opening rows and the entries of some matches afresh, under the rulings, and return the new rows."""
+    opening = opening_in_both_modes(only.rows_of(tables.opening_ledger))
+    amounts = accumulate_ledger(opening, _as_ruled(draft, only.published(draft, LEDGER_ENTRIES)), MODE_AMOUNTS)
+    _fall_due(draft, only.keys)
+    return store(draft, LEDGER, state_ledger(amounts, tables.tournament_settings), only).result()
+
+
+def new_penalties(snapshot: Snapshot, name: str, keeper: Snapshot) -> DataFrame | None:
+    """The matches, if any, with an edit or a ruling in the keeper's folder since :func:`follow_penalties` last looked.
+
+    These tables are only appended to, so the newest parts tell, however large the ledger is.
+    """
+    folder, seen = snapshot.marks.get(f"{name}_penalties", (None, 0))
+    first = seen + 1 if folder == keeper.out and seen <= keeper.version else 1
+    appended = (keeper.appended_since(log, first) for log in (LEDGER_ENTRIES, CAPTURED_CHANGES, RULING_HISTORY))
+    matches = [rows.select(MATCH) for rows in appended if rows is not None]
+    return reduce(DataFrame.union, matches) if matches else None
+
+
+def follow_penalties(draft: Draft, name: str, keeper: Snapshot) -> None:
+    """Have a live job score those matches of its table afresh that have :func:`new_penalties`."""
+    if (matches := new_penalties(draft, name, keeper)) is not None:
+        _fall_due(draft, matches, [name])
+    draft.marks[f"{name}_penalties"] = (keeper.out, keeper.version)
+
+
 def withdrawn_sheets(snapshot: Snapshot) -> Selection | None:
     """The correction sheets, if any, that were taken back in this folder."""
     count = snapshot.layout(WITHDRAWN_SHEETS).bulk_rows if snapshot.has(WITHDRAWN_SHEETS) else 0
@@ -275,10 +307,10 @@ def upsert_results(draft: Draft, rescored: DataFrame) -> DataFrame:
     return _expect_in_export(draft, draft.upsert(TEAM_MATCHES, updated_matches(rescored), MATCH).result())
 
 
-def _fall_due(draft: Draft, slots: DataFrame) -> None:
-    """Have the live jobs score the matches of some slots afresh, without waiting for their next event."""
-    live_tables = list(filter(draft.has, LIVE_TABLES))
-    if live_tables and (changed := Selection.of(slots, MATCH)).count:
+def _fall_due(draft: Draft, rows: DataFrame, names: Sequence[str] = LIVE_TABLES) -> None:
+    """Have the live jobs score the matches of some rows afresh, without waiting for their next event."""
+    live_tables = list(filter(draft.has, names))
+    if live_tables and (changed := Selection.of(rows, MATCH)).count:
         for name in live_tables:
             Waiting(draft, name).update(changed.published(draft, name).select(MATCH))
 
@@ -294,3 +326,8 @@ def _part(snapshot: Snapshot, name: str, only: Selection | None) -> DataFrame:
 
 def _new_entries(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     return entries_in_both_modes(pending_edits(snapshot, changes))
+
+
+def _as_ruled(snapshot: Snapshot, entries: DataFrame) -> DataFrame:
+    count = snapshot.layout(RULINGS).bulk_rows if snapshot.has(RULINGS) else 0
+    return apply_rulings(entries, snapshot.read(RULINGS), count) if count else entries

@@ -188,16 +188,9 @@ def reapply_ledger(spark: SparkSession, source: Source, out: str | None = None)
     opening ledger and under the current one.
     """
     tables = load_tables(spark, source, *RESULT_TABLES)
-    settings = tables.tournament_settings
     with publishing(spark, out) as draft:
-        changes = with_captured(draft, tables.match_changes)
-        ledger = update_ledger(draft, tables, changes).where(F.col("manual_changes") > 0)
-        edited = restrict(tables.team_matches, ledger, MATCH)
-        _rescore_unscored(draft, tables, ruled_matches(edited, settings), ledger)
-        current = ruled_matches(draft.read(TEAM_MATCHES).join(edited, MATCH, "left_semi"), settings)
-        rescored = materialize(matches.apply_corrections(current, draft.read(ADJUSTMENTS), ledger))
-        unchanged = F.struct("corrh", "corrv").eqNullSafe(F.struct("stored.corrh", "stored.corrv"))
-        upsert_results(draft, rescored.where(~unchanged))
+        ledger = update_ledger(draft, tables, with_captured(draft, tables.match_changes))
+        rescored = publish_corrections(draft, tables, ledger.where(F.col("manual_changes") > 0))
 
     previous = [add_points(f"{side}_total", or_zero(f"{side}_adj")).alias(f"previous_corr{side}") for side in "hv"]
     return rescored.join(tables.opening_ledger.select(*MATCH, "h_adj", "v_adj"), MATCH, "left").select(
@@ -205,6 +198,17 @@ def reapply_ledger(spark: SparkSession, source: Source, out: str | None = None)
     )
 
 
+def publish_corrections(draft: Draft, tables: Tables, ledger: DataFrame) -> DataFrame:
+    """Bring some ledger rows into their matches' published corrections, and return those matches with both terms."""
+    settings, edited = tables.tournament_settings, restrict(tables.team_matches, ledger, MATCH)
+    _rescore_unscored(draft, tables, ruled_matches(edited, settings), ledger)
+    current = ruled_matches(draft.read(TEAM_MATCHES).join(edited, MATCH, "left_semi"), settings)
+    rescored = materialize(matches.apply_corrections(current, draft.read(ADJUSTMENTS), ledger))
+    unchanged = F.struct("corrh", "corrv").eqNullSafe(F.struct("stored.corrh", "stored.corrv"))
+    upsert_results(draft, rescored.where(~unchanged))
+    return rescored
+
+
 def match_result(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Publish the final victory points of every match in a usable tournament."""
     results = final_results(load_tables(spark, source, *RESULT_TABLES), out)

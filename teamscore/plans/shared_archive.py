@@ -68,11 +68,16 @@ def inspect_snapshot(spark: SparkSession, source: Source, out: str | None = None
     A folder that has results is only read. One that has none is first filled by a rescore of the archive
     and one of its pending tournaments.
     """
+    return trace_corrections(Snapshot(spark, folder_with_results(spark, source, out)))
+
+
+def folder_with_results(spark: SparkSession, source: Source, out: str | None) -> str:
+    """The folder, after a rescore of the archive and one of its pending tournaments if it had no results."""
     out = out or scratch_folder(spark)
     if not Snapshot(spark, out).has(TEAM_MATCHES):
         rescore_archive(spark, source, out)
         rescore_tournaments(spark, source, out)
-    return trace_corrections(Snapshot(spark, out))
+    return out
 
 
 def published_slots(snapshot: Snapshot) -> DataFrame:

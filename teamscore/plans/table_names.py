@@ -23,6 +23,10 @@ FEED_SCORES = "feed_scores"
 LEDGER = "ledger"
 LEDGER_ENTRIES = "ledger_entries"
 
+# The amounts that count in place of some of those changes, and the snapshots in which each was ruled or lifted.
+RULINGS = "rulings"
+RULING_HISTORY = "ruling_history"
+
 # The audit tables, one for each stage of a rescore. Every rescored match has its rows in them.
 COMPLETE_BOARDS = "complete_boards"
 BOARD_SCORES = "board_scores"

@@ -5,8 +5,9 @@ in a published table. Each batch looks up the matches that it touches, merges it
 and scores those matches afresh. A batch that is replayed therefore changes nothing.
 
 A match is also scored afresh, without a new event, when its fixture arrives after its events did, when the
-rules of its tournament are entered, mended or changed, and when a batch job publishes or withdraws a paper
-score in the same folder. No event replaces such a score, and the next batch rescore takes in the latest events.
+rules of its tournament are entered, mended or changed, when it gets a penalty or a ruling on one, and when a batch
+job publishes or withdraws a paper score in the same folder. No event replaces such a score, and the next batch
+rescore takes in the latest events.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from teamscore.plans.published import (
     changed_rules,
     current_ledger,
     follow_paper,
+    follow_penalties,
+    new_penalties,
     paper_may_differ,
     update_ledger,
 )
@@ -60,8 +63,8 @@ def rescore_stream(
 ) -> DataFrame:
     """Keep the victory points and corrections of matches current from the score feed.
 
-    A match is scored with the penalties that ``ledger_from``, by default ``out``, knows at that moment. That
-    folder's paper scores outrank the feed here too, and a match is scored afresh when they change. Each batch
+    A match is scored with the penalties that ``ledger_from``, by default ``out``, knows. That folder's paper
+    scores outrank the feed here too, and a match is scored afresh when either changes. Each batch
     records its writes, so that a comparison of exports does not take them for penalties.
     """
 
@@ -73,7 +76,7 @@ def rescore_stream(
         record_live_writes(touched.draft, written, touched.outdated)
 
     events = _events(spark, source, pace)
-    last = _follow(LIVE_MATCHES, LIVE_MATCHES, events, update, source, out, pace, paper_from=ledger_from)
+    last = _follow(LIVE_MATCHES, LIVE_MATCHES, events, update, source, out, pace, ledger_from=ledger_from)
     return last.read(LIVE_MATCHES)
 
 
@@ -158,7 +161,7 @@ class Touched:
 
     def ledger(self, ledger_from: str | None = None) -> DataFrame:
         """The ledger of another folder or of this one, with the edits captured there; else the opening ledger."""
-        keeper = Snapshot(self.draft.spark, ledger_from) if ledger_from else self.draft
+        keeper = _keeper(self.draft, ledger_from)
         if not keeper.has(LEDGER) and not keeper.has(CAPTURED_CHANGES):
             return self.ranges.narrow(self.tables.opening_ledger)
         return self.ranges.narrow(current_ledger(keeper, self.tables, empty_table(keeper.spark, "match_changes")))
@@ -185,25 +188,38 @@ def _follow(
     source: Source,
     out: str | None,
     pace: Pace,
-    logs: Sequence[str] = (),
-    paper_from: str | None = None,
+    logs: Sequence[str] | None = None,
+    ledger_from: str | None = None,
 ) -> Snapshot:
-    """Run a stream that keeps the table ``by_match``, with a row for each scored match."""
+    """Run a stream that keeps the table ``by_match``, with a row for each scored match.
+
+    One that reads ``logs`` keeps the ledger itself. Any other follows that of ``ledger_from``, or else of its folder.
+    """
     static = static_tables(stream.sparkSession, source, pace, *STATIC_TABLES)
 
     def update_touched(draft: Draft, batch: DataFrame) -> None:
-        if paper_from:
-            follow_paper(draft, Snapshot(draft.spark, paper_from))
+        keeper = _keeper(draft, ledger_from)
+        if ledger_from:
+            follow_paper(draft, keeper)
+        if logs is None:
+            follow_penalties(draft, by_match, keeper)
         update(Touched(draft, static(), by_match, batch), batch)
 
     def is_due(draft: Draft) -> bool:
-        if paper_from and paper_may_differ(draft, Snapshot(draft.spark, paper_from)):
+        keeper = _keeper(draft, ledger_from)
+        if ledger_from and paper_may_differ(draft, keeper):
+            return True
+        if logs is None and new_penalties(draft, by_match, keeper) is not None:
             return True
         tables = static()
         reruled = changed_rules(draft, by_match, tables.tournament_settings)
         return reruled is not None or Waiting(draft, by_match).ready(tables) is not None
 
-    return run_stream(name, stream, update_touched, out, pace, is_due, logs)
+    return run_stream(name, stream, update_touched, out, pace, is_due, logs or ())
+
+
+def _keeper(draft: Draft, ledger_from: str | None) -> Snapshot:
+    return Snapshot(draft.spark, ledger_from) if ledger_from else draft
 
 
 def _events(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:

@@ -17,6 +17,7 @@ WITHOUT_STATEMENT = {
     "capture_export_edits",
     "export_penalties_stream",
     "feed_delay_quantiles",
+    "lift_rulings",
     "live_win_probability",
     "match_forecast",
     "penalty_round_trip",
@@ -31,6 +32,7 @@ SPLITTING_GROUPS = [
     "apply_paper_sheets",
     "break_ties",
     "bucket_scores",
+    "compare_snapshots",
     "consolidate_scores",
     "decisive_boards",
     "exclude_scores",
@@ -41,6 +43,7 @@ SPLITTING_GROUPS = [
     "merge_score_events",
     "next_round_pairings",
     "orphan_matches",
+    "overrule_edits",
     "penalty_impact",
     "pending_rescores",
     "reapply_ledger",
