@@ -1,9 +1,9 @@
 """Finding the faults of chat conversations and repairing their structure with the cheapest edits.
 
 A conversation is shuffled once and edited by the dynamic program of :mod:`teamscore.llm.turn_edits`.
-One that is too long for a task is cut into stretches. Each reports the cost of its routes from state to
-state, the best chain of routes is chosen from those few numbers, and the stretches are then edited side
-by side. The edits are the same either way.
+One with too many turns or too much text for a task is cut into stretches. Each reports the cost of its routes
+from state to state, the best chain of routes is chosen from those few numbers, and the stretches are then
+edited side by side. The edits are the same either way.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from teamscore.llm import turn_edits
-from teamscore.llm.stored import store
 from teamscore.llm.turn_edits import BLANK, DELETE, DUPLICATE, END, FAULTS, INSERT, KEEP, NEXT_ROLE, START, TRUNCATED
 from teamscore.session import share_package
 from teamscore.skew.groups import find_large_groups, group_rows
@@ -36,6 +35,9 @@ _TURN = "struct<turn: long, role: string, text: string>"
 _REPAIR = ", ".join([*(f"{name} long" for name in COUNTS), "audit string", f"turns array<{_TURN}>"])
 _STRETCH = ["conversation", "part"]
 
+# Towards the size of a group, a turn counts once more for every so many bytes. By default a stretch has about 25 MB.
+BYTES_PER_ROW = 256
+
 Turn = dict[str, Any]
 
 
@@ -48,8 +50,8 @@ def repair_conversations(rows: DataFrame) -> DataFrame:
     Insert); and the repaired ``turns``, in which an inserted one has no number. Of the cheapest repairs,
     that with the least audit is made.
 
-    A conversation beyond ``spark.teamscore.maxGroupRows`` is ``split`` over several rows. Its counts add up,
-    and its audits and turns follow each other in the order of ``part``.
+    A conversation beyond ``spark.teamscore.maxGroupRows``, where a long turn counts as several rows, is ``split``
+    over several result rows. Its counts add up, and its audits and turns follow each other in the order of ``part``.
 
     A null role or text counts as one space, and texts of any length are read whole. Turns are taken by their
     number, nulls first, then by role and text. A repeated row is a duplicate turn, and null ids form one
@@ -58,13 +60,14 @@ def repair_conversations(rows: DataFrame) -> DataFrame:
     share_package(rows.sparkSession)
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit(" ")).alias(name) for name in ("role", "text"))
     turns = rows.select(F.struct("conv_id").alias("conversation"), F.col("turn").cast("long"), role, text)
-    large = find_large_groups(turns, ["conversation"])
+    large = find_large_groups(turns.select("conversation", F.explode(F.sequence(F.lit(1), _size()))), ["conversation"])
 
     whole = (turns if large is None else large.outside(turns)).groupBy("conversation").agg(_in_order())
-    repaired = _repaired(whole.withColumns({"part": F.lit(0), "entry": F.lit(START), "exit": F.lit(END)}), split=False)
+    only_part = {"part": F.lit(0).cast("long"), "entry": F.lit(START), "exit": F.lit(END)}
+    repaired = _repaired(whole.withColumns(only_part), split=False)
     if large is None:
         return repaired
-    return repaired.union(_repaired(_with_routes(_stretches(large.inside(turns))), split=True))
+    return repaired.union(_repaired(_with_routes(_stretches(large.inside(turns), large.rows)), split=True))
 
 
 def repaired_turns(repairs: DataFrame) -> DataFrame:
@@ -86,6 +89,10 @@ def repaired_turns(repairs: DataFrame) -> DataFrame:
     )
 
 
+def _size() -> Column:
+    return 1 + F.floor((F.octet_length("role") + F.octet_length("text")) / BYTES_PER_ROW)
+
+
 def _in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
 
@@ -96,13 +103,20 @@ def _repaired(stretches: DataFrame, split: bool) -> DataFrame:
     return repaired.select("conv_id", "repair.*", F.lit(split).alias("split"), "part")
 
 
-def _stretches(turns: DataFrame) -> DataFrame:
+def _stretches(turns: DataFrame, total_size: int) -> DataFrame:
     """Ranges of long conversations, with the ``turns`` of each and the places of those ``seen`` in an earlier one."""
     # The stored number lets even equal rows be parted, and the same way when a task is run again.
-    numbered = store(turns.withColumn("number", F.monotonically_increasing_id()))
-    ranges = max(math.ceil(numbered.count / group_rows(turns.sparkSession)), 1)
-    ranged = numbered.rows.repartitionByRange(ranges, *numbered.rows.columns).withColumn("part", F.spark_partition_id())
-    stretches = materialize(ranged.groupBy(_STRETCH).agg(_in_order()))
+    numbered = materialize(turns.withColumn("number", F.monotonically_increasing_id()))
+    limit, order = group_rows(turns.sparkSession), numbered.columns
+    ranges = math.ceil(total_size / limit)
+    ranged = numbered.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id())
+
+    # Ranges hold equal numbers of turns, so one with long turns is cut further.
+    earlier = Window.partitionBy("conversation", "range").orderBy(order[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    cut = ranged.withColumn("cut", F.floor(F.zeroifnull(F.sum(_size()).over(earlier)) / limit))
+    part = (F.shiftleft(F.col("range").cast("long"), 32) + F.col("cut")).alias("part")
+    grouped = cut.groupBy("conversation", "range", "cut").agg(_in_order())
+    stretches = materialize(grouped.select("conversation", part, "turns"))
 
     digests = F.transform("turns", lambda turn: F.unhex(F.sha2(F.concat(F.sha2(turn.role, 256), turn.text), 256)))
     seen = (

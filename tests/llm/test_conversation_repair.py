@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from teamscore.llm import audit_trail
 from teamscore.llm.audit_trail import Trail
-from teamscore.llm.conversation_repair import COUNTS, repair_conversations, repaired_turns
+from teamscore.llm.conversation_repair import BYTES_PER_ROW, COUNTS, repair_conversations, repaired_turns
 from teamscore.llm.turn_edits import END, best_itinerary, best_paths, routes
 from teamscore.skew.groups import GROUP_ROWS_SETTING
 from tests.llm.support import frame, tally, with_clashing_columns
@@ -141,10 +141,20 @@ def test_odd_and_long_conversations_match_the_search(spark, group_rows):
         repaired = repair_conversations(with_clashing_columns(frame(spark, rows, TURNS))).cache()
     ids, split = {row[0] for row in rows}, {row.conv_id for row in repaired.where("split").collect()}
     assert by_conversation(repaired) == {own: plain_repair(row[1:] for row in rows if row[0] == own) for own in ids}
-    assert split == ({101, 102, None} if group_rows == 25 else set())
+    assert split == ({100, 101, 102, None} if group_rows == 25 else set())
     assert max(len(row.audit.replace("I", "")) for row in repaired.collect()) <= 2 * group_rows
 
 
+def test_few_but_long_turns_are_split_by_their_bytes(spark):
+    texts = [f"Turn {number % 35}." * (1500 if number >= 30 else 1) for number in range(45)]
+    rows = [(1, number, ("user", "assistant", "user")[number % 3], text) for number, text in enumerate(texts)]
+    with session_settings(spark, {GROUP_ROWS_SETTING: "50"}):
+        repaired = repair_conversations(frame(spark, rows, TURNS)).cache()
+    assert by_conversation(repaired) == {1: plain_repair(row[1:] for row in rows)}
+    sizes = [sum(len(turn.text) for turn in row.turns) for row in repaired.collect()]
+    assert max(sizes) <= 50 * BYTES_PER_ROW + max(map(len, texts))
+
+
 def test_no_rows_give_no_conversations(spark):
     assert repair_conversations(frame(spark, [], TURNS)).collect() == []
 
