@@ -55,7 +55,8 @@ def cluster_vectors(
 
     The centroids start as the vectors with the least SHA-256 of ``<seed>:<vec_id>``; those also serve as
     ``pivots``, which affect only speed. A round moves each centroid to the floor of its members' mean.
-    A tie goes to the smaller cluster number, and a centroid without members stays.
+    A tie goes to the smaller cluster number, and a centroid without members stays. Once a round moves no centroid,
+    the remaining ones could not either, and are spared.
 
     Vectors that are null, of another length, or hold a null or non-finite component are left out. Each
     repeated row counts. Null ids seed last and equal ids in the order of their vectors. Fewer vectors than
@@ -73,7 +74,9 @@ def cluster_vectors(
     search = CentroidSearch(Simplex.spanned_by(seeds[:pivots]), seeds[:clusters])
     points = materialize(points.withColumn("to_pivots", search.pivot_distances(F.col("point"))))
     for _ in range(rounds):
-        search = search.moved_to_means(points)
+        before, search = search, search.moved_to_means(points)
+        if np.array_equal(search.centroids, before.centroids):
+            break
     members = points.select("vec_id", search.assignment().alias("nearest")).select("vec_id", "nearest.*")
     return Clustering(search.centroids.tolist(), materialize(members))
 
