@@ -4,18 +4,19 @@ Shipping every suffix would multiply the corpus by the length of a passage. Only
 are sorted, each with the bytes of the windows that it stands for (:mod:`teamscore.llm.anchors`), and only
 if its leading bytes occur twice, since otherwise it has no neighbour to match. Neither step loses a window.
 
-Sampled splitters cut the suffixes into ranges of equal size, and each bucket is sorted by multikey quicksort.
-Two windows are equal if their suffixes agree far enough both forwards and backwards from the anchor; bytes
-decide that, never hashes. Equal suffixes may fill many buckets, so no passage is too common. A bucket hands
-on one holder of each window that could continue across a boundary, and those are compared in the same way.
+Sampled splitters cut the suffixes into ranges of equal size by their leading bytes, and each bucket is sorted by
+multikey quicksort. Two windows are equal if their suffixes agree far enough both forwards and backwards from the
+anchor; bytes decide that, never hashes. Equal suffixes may fill many buckets, so no passage is too common. A bucket
+hands on one holder of each window that could continue across a boundary, and those are compared in the same way.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from enum import Enum, auto
 from functools import partial, reduce
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,17 @@ from teamscore.sources.scratch import materialize, materialize_measuring, own_sc
 # What is removed from a text depends on its bytes alone. The second digest takes in the id, which spreads copies.
 _TEXT = ["digest", "salted_digest"]
 
+# Spark picks the splitters on its driver, from up to three million sampled keys. These keep a key below 100 bytes.
+_LEADING_BYTES = 24
+
+
+class _Order(Enum):
+    """What the suffixes are ranged by, in the first three passes. Each pass gets only what the last handed on."""
+
+    LEADING_BYTES = auto()
+    FORWARDS = auto()
+    BACKWARDS = auto()
+
 
 def remove_repeats(docs: DataFrame, length: int = 400, bucket_rows: int = 50_000) -> DataFrame:
     """Remove from each ``text`` the bytes of every string of ``length`` bytes that also starts anywhere else.
@@ -107,17 +119,17 @@ def _shared_suffixes(texts: DataFrame, length: int) -> Stored:
 def _repeated_ranges(suffixes: Stored, length: int, bucket_rows: int) -> DataFrame:
     """The bytes ``first`` to ``end`` that repeated windows cover, in ranges that may overlap.
 
-    What the buckets hand on agrees forwards, so it is next ranged by its bytes backwards from the anchor.
-    What is handed on even then is cut into single windows, of which a bucket hands on at most two.
+    What the buckets hand on agrees in its leading bytes, so it is next ranged by all bytes from the anchor on, and
+    then by those before. What is left even then is cut into single windows, of which a bucket hands on at most two.
     """
     found = []
-    for level in count():
-        if level == 2 and suffixes.count > bucket_rows:
+    for level, order in enumerate(chain(_Order, repeat(_Order.FORWARDS))):
+        if level == len(_Order) and suffixes.count > bucket_rows:
             suffixes = store(_single_windows(suffixes.rows, length))
-        ranges, backwards = math.ceil(suffixes.count / bucket_rows), level == 1
-        buckets = _ranged(suffixes.rows, ranges, length, backwards) if ranges > 1 else suffixes.rows.coalesce(1)
+        ranges = math.ceil(suffixes.count / bucket_rows)
+        buckets = _ranged(suffixes.rows, ranges, length, order) if ranges > 1 else suffixes.rows.coalesce(1)
 
-        compare = partial(_compare_bucket, length=length, backwards=backwards)
+        compare = partial(_compare_bucket, length=length, order=order)
         schema = suffixes.rows.withColumns({"first": F.lit(None).cast("int"), "end": F.lit(None).cast("int")}).schema
         compared, left = materialize_measuring(buckets.mapInArrow(compare, schema.toNullable()), rows=F.count("piece"))
         found.append(compared.where(F.isnotnull("first")).select(*_TEXT, "first", "end"))
@@ -126,16 +138,25 @@ def _repeated_ranges(suffixes: Stored, length: int, bucket_rows: int) -> DataFra
         suffixes = Stored(compared.where(F.isnotnull("piece")).drop("first", "end"), left["rows"])
 
 
-def _ranged(runs: DataFrame, ranges: int, length: int, backwards: bool) -> DataFrame:
+def _ranged(runs: DataFrame, ranges: int, length: int, order: _Order) -> DataFrame:
     """Spark samples the splitters. The place of a suffix breaks ties, so a splitter can part equal ones."""
     piece, anchor, place = F.col("piece"), F.col("anchor"), [*_TEXT, "start"]
-    if not backwards:
+    if order is _Order.LEADING_BYTES:
+        # Equal pieces lie together, so that a bucket hands on few of them.
+        leading = F.substring(piece, anchor + 1, _leading_bytes(length))
+        return runs.repartitionByRange(ranges, leading, F.xxhash64(piece), F.xxhash64(*place))
+    if order is _Order.FORWARDS:
         return runs.repartitionByRange(ranges, F.substr(piece, anchor + 1), *place)
     behind = _mirrored(F.substring(piece, 1, anchor + lead_length(length)))
     return runs.withColumn("behind", behind).repartitionByRange(ranges, "behind", *place).drop("behind")
 
 
-def _compare_bucket(batches: Iterator[pa.RecordBatch], length: int, backwards: bool) -> Iterator[pa.RecordBatch]:
+def _leading_bytes(length: int) -> int:
+    """No more than the lead, which lies inside every window of a run."""
+    return min(_LEADING_BYTES, lead_length(length))
+
+
+def _compare_bucket(batches: Iterator[pa.RecordBatch], length: int, order: _Order) -> Iterator[pa.RecordBatch]:
     """The runs with a repeated window, and those to hand on. Only the latter keep their ``piece``."""
     if not (received := list(batches)):
         return
@@ -148,7 +169,7 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch], length: int, backwards: b
 
     # The windows of a run all overlap, so its first and last repeated one cover what lies between.
     first, last = np.where(copies > 1, 0, length), np.where(copies > 1, windows * copies - 1, -1)
-    handed_on = np.zeros(len(runs), bool)
+    handed_on, leading = np.zeros(len(runs), bool), ahead.classes(_leading_bytes(length))
     for before in range(anchor.max() + 1):
         holders = np.flatnonzero((before <= anchor) & (anchor - before < windows))
         forward, backward = ahead.classes(length - before), behind.classes(lead + before)
@@ -158,7 +179,8 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch], length: int, backwards: b
         repeated = holders[sizes[kinds] > 1]
         first[repeated] = np.minimum(first[repeated], anchor[repeated] - before)
         last[repeated] = np.maximum(last[repeated], anchor[repeated] - before)
-        ranged, examples = backward if backwards else forward, holders[examples]
+        ranged = {_Order.LEADING_BYTES: leading, _Order.FORWARDS: forward, _Order.BACKWARDS: backward}[order]
+        examples = holders[examples]
         handed_on[examples[(ranged[examples] == 1) | (ranged[examples] == ranged.max())]] = True
 
     result = {name: runs[name] for name in runs.column_names} | {

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -13,7 +14,8 @@ from teamscore.llm import anchors, reports, suffix_dedup
 from teamscore.llm.anchors import anchored_runs
 from teamscore.llm.multikey_sort import SortedStrings
 from teamscore.llm.suffix_dedup import kept_texts, remove_repeats
-from tests.llm.support import documents, odd_texts, prose, tally, with_clashing_columns
+from teamscore.sources.scratch import materialize_measuring
+from tests.llm.support import documents, odd_texts, plan_of, prose, tally, with_clashing_columns
 from tests.support.faults import losing_shuffle_output
 
 
@@ -91,8 +93,9 @@ def test_odd_rows_match_brute_force(spark):
     assert tally(remove_repeats(with_clashing_columns(documents(spark, rows)))) == Counter(brute_force(rows, 400))
 
 
-@pytest.mark.parametrize(("length", "bucket_rows"), [(24, 40), (7, 100)])
-def test_common_passages_are_split_over_buckets_and_compared_across_them(spark, monkeypatch, length, bucket_rows):
+# Five passes are needed only if the fourth had to cut the runs into single windows.
+@pytest.mark.parametrize(("length", "bucket_rows", "passes"), [(24, 40, 4), (24, 20, 5), (7, 100, 2)])
+def test_common_passages_are_compared_across_buckets(spark, monkeypatch, length, bucket_rows, passes):
     dice = random.Random(length)
     parts = ["".join(dice.choices("abc\0é", k=dice.randint(1, length))) for _ in range(25)]
     common = prose(10, "common")[: length - 3]
@@ -101,7 +104,17 @@ def test_common_passages_are_split_over_buckets_and_compared_across_them(spark,
     monkeypatch.setattr(suffix_dedup, "materialize_measuring", lambda *a, **k: levels.append(1) or measure(*a, **k))
 
     assert tally(remove_repeats(documents(spark, rows), length, bucket_rows)) == Counter(brute_force(rows, length))
-    assert len(levels) >= (4 if length == 24 else 2)
+    assert len(levels) >= passes
+
+
+def test_suffixes_that_part_only_after_their_leading_bytes_meet_across_buckets(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "materialize_measuring", recorded := Mock(wraps=materialize_measuring))
+    rule = "-" * 30
+    rows = [(n, rule.join(["", *prose(12, n % 70).split(), ""])) for n in range(100)]
+    assert tally(remove_repeats(documents(spark, rows), 200, 60)) == Counter(brute_force(rows, 200))
+
+    [first_key] = re.findall(r"rangepartitioning\((.*?) ASC", plan_of(recorded.call_args_list[0].args[0]))
+    assert first_key.endswith(", 24)") and recorded.call_count > 1
 
 
 def test_no_documents_give_no_rows(spark):
