@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from teamscore.plans import rescoring, table_names
+from teamscore.plans.appeals import overrule_edits
 from teamscore.plans.assurance import compare_snapshots, verify_snapshot
 from teamscore.sources.snapshots import Snapshot, publishing
 from tests.support.compare import values
@@ -44,6 +45,12 @@ def test_each_departure_is_traced_to_its_first_table(spark, root, out):
     assert latest.is_latest()
 
 
+def test_partial_rescores_and_rulings_leave_nothing_unexplained(spark, messy_archive, out):
+    for job in (rescoring.rescore_incremental, rescoring.rescore_bam, overrule_edits):
+        job(spark, messy_archive, out)
+    assert set(values(verify_snapshot(spark, messy_archive, out), "unexplained")) == {(None,)}
+
+
 def test_changes_are_split_into_those_of_scores_and_of_penalties(spark, tmp_path, out):
     def export(name, tables, scores, **others):
         fixtures = [match(tabl=tabl) for tabl in tables]
