@@ -60,11 +60,11 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: Any) -> DataFrame:
     """Write rows to a scratch table and read them back, to cut the lineage and share one computation."""
     spark = rows.sparkSession
     location = f"{_own_folder.get() or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(location)
+    rows.write.options(**write_options).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
