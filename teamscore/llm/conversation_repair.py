@@ -116,7 +116,7 @@ def _stretches(turns: DataFrame, total_size: int) -> DataFrame:
     cut = ranged.withColumn("cut", F.floor(F.zeroifnull(F.sum(_size()).over(earlier)) / limit))
     part = (F.shiftleft(F.col("range").cast("long"), 32) + F.col("cut")).alias("part")
     grouped = cut.groupBy("conversation", "range", "cut").agg(_in_order())
-    stretches = materialize(grouped.select("conversation", part, "turns"))
+    stretches = _stored_apart(grouped.select("conversation", part, "turns"))
 
     digests = F.transform("turns", lambda turn: F.unhex(F.sha2(F.concat(F.sha2(turn.role, 256), turn.text), 256)))
     seen = (
@@ -128,7 +128,12 @@ def _stretches(turns: DataFrame, total_size: int) -> DataFrame:
         .groupBy(_STRETCH)
         .agg(F.collect_list("place").alias("seen"))
     )
-    return materialize(stretches.join(never_broadcast(seen), _STRETCH, "left"))
+    return _stored_apart(stretches.join(never_broadcast(seen), _STRETCH, "left"))
+
+
+def _stored_apart(stretches: DataFrame) -> DataFrame:
+    """A reader loads thousands of a file's rows at once, so each stretch gets a file of its own."""
+    return materialize(stretches, maxRecordsPerFile=1)
 
 
 def _with_routes(stretches: DataFrame) -> DataFrame:
