@@ -102,15 +102,17 @@ KINDS = (
 KIND_NAMES = frozenset(kind.name for kind in KINDS)
 
 
-def secret_spans(text: Column) -> Column:
+def secret_spans(text: Column, whole_matches: bool = False) -> Column:
     """An array of the ``kind``, ``start`` and ``end`` of every secret; empty for a null or clean text.
 
-    Offsets count code points from 0, end exclusive. An assignment's span is its value. Matches of one
+    Offsets count code points from 0, end exclusive. An assignment's span is its value, or with
+    ``whole_matches`` all from its keyword to the end of the value. Matches of one
     kind are leftmost and do not overlap, even where one then fails its test; different kinds may
     overlap. Spans are ordered by start, and then as in :data:`KINDS`. Texts of any length are read whole.
     Each row is scanned on its own, so repeated rows, other columns and empty tables make no difference.
     """
-    return map_text(_spans, text, "array<struct<kind: string, start: long, end: long>>")
+    spans = partial(_spans, group=0 if whole_matches else "secret")
+    return map_text(spans, text, "array<struct<kind: string, start: long, end: long>>")
 
 
 def redact_secrets(text: Column, mask: str = "[REDACTED]", kinds: Collection[str] = KIND_NAMES) -> Column:
@@ -134,7 +136,7 @@ def _prefilter() -> ahocorasick.Automaton:
     return automaton
 
 
-def _spans(encoded: bytes) -> list[tuple[str, int, int]]:
+def _spans(encoded: bytes, group: int | str = "secret") -> list[tuple[str, int, int]]:
     text = encoded.decode(errors="replace")
     found, consumed = [], [0] * len(KINDS)
     for last, (rank, length) in _prefilter().iter(_fold(text)):
@@ -142,7 +144,7 @@ def _spans(encoded: bytes) -> list[tuple[str, int, int]]:
         if start >= consumed[rank] and (match := KINDS[rank].pattern.match(text, start)):
             consumed[rank] = match.end()
             if KINDS[rank].valid(match["secret"]):
-                found.append((match.start("secret"), rank, match.end("secret")))
+                found.append((match.start(group), rank, match.end(group)))
     return [(KINDS[rank].name, start, end) for start, rank, end in sorted(found)]
 
 
