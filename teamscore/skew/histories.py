@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from teamscore.skew.groups import find_large_groups, group_rows
+from teamscore.skew.groups import find_large_groups, group_rows, spread
 from teamscore.sources.scratch import materialize
 
 # Beyond this many stretches they grow longer instead, so that the summaries of a history fit one task.
@@ -28,16 +28,17 @@ def replay(log: DataFrame, key: list[str], step: Callable[[DataFrame], DataFrame
     """Apply ``step`` to a log with one row per key and ``seq``. Unless it is ``unique``, repeats are dropped.
 
     Ordinary histories need a single shuffle, for dropping repeats and for all windows and aggregations
-    over ``key`` or a finer key. ``log`` is read more than once and should be stored or cheap.
+    over ``key`` or a finer key. A longer log gets more tasks, not larger ones.
+    ``log`` is read more than once and should be stored or cheap.
     """
 
     def each_once(rows: DataFrame) -> DataFrame:
         return rows if unique else rows.dropDuplicates([*key, "seq"])
 
-    large = find_large_groups(log, key)
+    large, count = find_large_groups(log, key), log.count()
     if large is None:
-        return step(each_once(log.repartition(*key)))
-    ordinary = each_once(large.outside(log).repartition(*key))
+        return step(each_once(spread(log, key, count)))
+    ordinary = each_once(spread(large.outside(log), key, count))
     stretches = min(math.ceil(large.rows / group_rows(log.sparkSession)), MAX_STRETCHES)
     ranges = each_once(large.inside(log)).repartitionByRange(stretches, *key, F.asc_nulls_last("seq"))
     stretched = materialize(ranges.withColumn(_STRETCH, F.spark_partition_id()))
