@@ -54,13 +54,11 @@ def match_timeline(events: DataFrame, settings: DataFrame) -> DataFrame:
         before = {name: F.col(name) - F.col(f"{name}_change") for name in changes}
         rows = rows.withColumns({**_room_scores("new_", **after), **_room_scores("old_", **before)})
         rows = with_running_sums(rows, MATCH, **Tally.of_board("new_").minus(Tally.of_board("old_")).named())
-        return rows.select("seq", *MATCH, *Tally._fields)
+        margin = Tally.from_columns().margin(F.col("boardspersegment"))
+        return rows.select("seq", *MATCH, "paired_boards", "h_saldo", "v_saldo", margin.alias("margin"))
 
-    states = replay(counted_segment(events).select(*SLOT, "seq", "score"), MATCH, timeline)
-    margin = Tally.from_columns().margin(F.col("boardspersegment"))
-    return with_segment_size(states, settings).select(
-        "seq", *MATCH, "paired_boards", "h_saldo", "v_saldo", margin.alias("margin")
-    )
+    log = counted_segment(events).select(*SLOT, "seq", "score")
+    return replay(log, MATCH, timeline, prepare=lambda rows: with_segment_size(rows, settings).drop("scoring_mode"))
 
 
 def ledger_history(opening: DataFrame, changes: DataFrame, settings: DataFrame) -> DataFrame:

@@ -24,18 +24,26 @@ MAX_STRETCHES = 100_000
 _STRETCH = "_stretch"
 
 
-def replay(log: DataFrame, key: list[str], step: Callable[[DataFrame], DataFrame], unique: bool = False) -> DataFrame:
+def replay(
+    log: DataFrame,
+    key: list[str],
+    step: Callable[[DataFrame], DataFrame],
+    unique: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Apply ``step`` to a log with one row per key and ``seq``. Unless it is ``unique``, repeats are dropped.
 
     Ordinary histories need a single shuffle, for dropping repeats and for all windows and aggregations
     over ``key`` or a finer key. A longer log gets more tasks, not larger ones.
-    ``log`` is read more than once and should be stored or cheap.
+    ``log`` is read more than once and should be stored or cheap. What is not cheap, such as a join that adds
+    columns or drops histories, belongs in ``prepare``, which is applied after the log has been sized.
     """
 
     def each_once(rows: DataFrame) -> DataFrame:
         return rows if unique else rows.dropDuplicates([*key, "seq"])
 
     large, count = find_large_groups(log, key), log.count()
+    log = prepare(log)
     if large is None:
         return step(each_once(spread(log, key, count)))
     ordinary = each_once(spread(large.outside(log), key, count))

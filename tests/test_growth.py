@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from teamscore.operators import history
 from tests.support.faults import session_settings
+from tests.support.rows import frame, settings
 
 TASK_ROWS = 200
 
@@ -43,3 +44,12 @@ def test_score_versions_are_found_in_tasks_of_bounded_size(events):
     versions = history.score_versions(events)
     assert versions.count() == 3200
     assert largest_task(versions) <= 2 * TASK_ROWS
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_timelines_are_replayed_in_tasks_of_bounded_size_also_if_the_settings_are_not_broadcast(spark, events):
+    rules = frame(spark, "tournament_settings", [settings(tournament_id=number) for number in (1, 2, 3)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        timeline = history.match_timeline(events, rules)
+        assert timeline.count() == 2400
+        assert largest_task(timeline) <= 2 * TASK_ROWS
