@@ -13,8 +13,10 @@ from pyspark.sql.types import BooleanType, StructType
 from teamscore.keys import SLOT
 from teamscore.operators.feed import latest_scores
 from teamscore.operators.paper import LINE_ORDER, applied_lines, paper_files, paper_lines
+from teamscore.operators.slot_sets import BLOCK, is_in_mask, pack_slots, with_block, without_block
 from teamscore.operators.uploads import VALUE_FIELDS
-from teamscore.skew.groups import join_stored
+from teamscore.skew import groups
+from teamscore.skew.groups import join_stored, spread
 from teamscore.sources.schemas import BIGINT, INT, SCHEMAS, STRING, TIMESTAMP
 from teamscore.sources.scratch import materialize
 
@@ -46,18 +48,23 @@ def paper_amendments(score_uploads: DataFrame, correction_uploads: DataFrame) ->
     return as_amendments(applied_lines(lines), PAPER)
 
 
-def strongest(*tables: DataFrame) -> DataFrame:
-    """For each slot, the newest amendment of its most trusted source, from tables with one row per slot each."""
+def strongest(*tables: DataFrame, about_rows: int = 0) -> DataFrame:
+    """For each slot, the newest amendment of its most trusted source, from tables with one row per slot each.
+
+    ``about_rows``, an estimate for all tables together, only decides the number of tasks.
+    """
     if len(tables) == 1:
         return tables[0]
-    best_first = Window.partitionBy(SLOT).orderBy(F.desc(F.col("source") == PAPER), *map(F.desc, VERSION))
-    ranked = reduce(DataFrame.unionByName, tables).withColumn("_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    offers = spread(with_block(reduce(DataFrame.unionByName, tables)), BLOCK, about_rows)
+    slot = Window.partitionBy(*BLOCK, "board", "room")
+    best_first = slot.orderBy(F.desc(F.col("source") == PAPER), *map(F.desc, VERSION))
+    ranked = offers.withColumn("_rank", F.row_number().over(best_first))
+    return without_block(ranked.where(F.col("_rank") == 1).drop("_rank"))
 
 
 def amend(scores: DataFrame, amendments: DataFrame, most_amendments: int | None = None) -> DataFrame:
     """The scores with all rows of each amended slot replaced by one. Few amendments leave the scores unshuffled."""
-    kept = join_stored(scores, amendments.select(SLOT), SLOT, "left_anti", most_amendments)
+    kept = _unamended(scores, amendments, most_amendments)
     return kept.unionByName(amendments.select(*SLOT, *VALUE_FIELDS), allowMissingColumns=True)
 
 
@@ -77,3 +84,10 @@ def slot_sources(scores: DataFrame, amendments: DataFrame | None) -> DataFrame:
 def as_amendments(rows: DataFrame, source: str) -> DataFrame:
     """Rows with a slot, its values and the version columns of their source, as amendments."""
     return rows.withColumn("source", F.lit(source)).to(_SCHEMA)
+
+
+def _unamended(scores: DataFrame, amendments: DataFrame, most_amendments: int | None) -> DataFrame:
+    if most_amendments is None or most_amendments <= groups.MOST_BROADCAST_KEYS:
+        return join_stored(scores, amendments.select(SLOT), SLOT, "left_anti", most_amendments)
+    marked = join_stored(with_block(scores), pack_slots(amendments), BLOCK, "left", most_amendments)
+    return without_block(marked.where(~is_in_mask()))

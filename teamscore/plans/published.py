@@ -58,6 +58,7 @@ from teamscore.plans.table_names import (
     TEAM_MATCHES,
     WITHDRAWN_SHEETS,
 )
+from teamscore.skew import groups
 from teamscore.sources.archive import Tables
 from teamscore.sources.pruning import KeyRanges
 from teamscore.sources.scratch import materialize
@@ -226,11 +227,13 @@ def retract_slots(draft: Draft, only: Selection) -> None:
         _fall_due(draft, withdrawn.rows_of(known.where(is_sheet)))
 
 
-def amend_slots(draft: Draft, only: Selection | None = None, *offered: DataFrame) -> DataFrame | None:
+def amend_slots(
+    draft: Draft, only: Selection | None = None, *offered: DataFrame, about_offered: int = 0
+) -> DataFrame | None:
     """Store those amendments that beat the published ones, of the ``offered`` and of those that other jobs left.
 
     If there are any to consider, all amendments of the selection are returned. A match that gets a new paper
-    score falls due in the folder's live jobs.
+    score falls due in the folder's live jobs. ``about_offered`` estimates the offered rows, to size the tasks.
     """
     left = [_part(draft, OFFERED_SLOTS, only)] if draft.has(OFFERED_SLOTS) else []
     if draft.has(FEED_SCORES):
@@ -238,7 +241,8 @@ def amend_slots(draft: Draft, only: Selection | None = None, *offered: DataFrame
     if not offered and not left:
         return None
     known = [_part(draft, AMENDED_SLOTS, only)] if draft.has(AMENDED_SLOTS) else []
-    best = strongest(*offered, *left, *known)
+    stored = [*left, *known]
+    best = strongest(*offered, *stored, about_rows=about_offered + sum(table.count() for table in stored))
     written = (draft.upsert(AMENDED_SLOTS, best, MATCH) if only else draft.replace(AMENDED_SLOTS, best)).result()
     on_paper = written.where(F.col("source") == PAPER)
     _fall_due(draft, on_paper.join(known[0], [*SLOT, *LINE_ORDER], "left_anti") if known else on_paper)
@@ -267,19 +271,20 @@ def current_scores(snapshot: Snapshot, stored: DataFrame, only: Selection | None
     """The stored scores of a selection, or all, under the published amendments."""
     if not snapshot.has(AMENDED_SLOTS):
         return stored
-    layout = snapshot.layout(AMENDED_SLOTS)
-    return amend(stored, _part(snapshot, AMENDED_SLOTS, only), layout.bulk_rows + layout.later_rows)
+    return _amended(snapshot, stored, _part(snapshot, AMENDED_SLOTS, only), only)
 
 
 def publish_scores(
     draft: Draft, stored: DataFrame, settings: DataFrame, only: Selection | None = None, sizes: DataFrame | None = None
 ) -> DataFrame:
     """Store and return the :func:`current_scores`, uncounted in IMP mode. ``sizes`` counts the stored by tournament."""
+    current = stored
     if draft.has(AMENDED_SLOTS):
+        amendments = _part(draft, AMENDED_SLOTS, only)
+        current = _amended(draft, stored, amendments, only)
         # Counting both inputs finds the large tournaments without evaluating the join between them.
-        both = stored.select(TOURNAMENT).union(_part(draft, AMENDED_SLOTS, only).select(TOURNAMENT))
-        sizes = both.groupBy(TOURNAMENT).count()
-    return store(draft, SCORES, exclude_scores(current_scores(draft, stored, only), settings, sizes), only).result()
+        sizes = stored.select(TOURNAMENT).union(amendments.select(TOURNAMENT)).groupBy(TOURNAMENT).count()
+    return store(draft, SCORES, exclude_scores(current, settings, sizes), only).result()
 
 
 def publish_boards(draft: Draft, boards: DataFrame, only: Selection | None = None) -> DataFrame:
@@ -324,6 +329,13 @@ def _part(snapshot: Snapshot, name: str, only: Selection | None) -> DataFrame:
     return snapshot.read(name) if only is None else only.published(snapshot, name)
 
 
+def _amended(snapshot: Snapshot, stored: DataFrame, amendments: DataFrame, only: Selection | None) -> DataFrame:
+    """A selection's part of many amendments is counted, since it may be small."""
+    layout = snapshot.layout(AMENDED_SLOTS)
+    most = layout.bulk_rows + layout.later_rows
+    return amend(stored, amendments, amendments.count() if only and most > groups.MOST_BROADCAST_KEYS else most)
+
+
 def _new_entries(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     return entries_in_both_modes(pending_edits(snapshot, changes))
 

@@ -114,7 +114,8 @@ def rescore_tournaments(
         draft.alongside(_publish_scales, draft, tables.tabvp, settings, chosen)
 
         stored, events, files, sheets = (chosen.rows_of(getattr(tables, name)) for name in SCORE_SOURCES)
-        amend_slots(draft, chosen, feed_amendments(events), paper_amendments(files, standing_sheets(draft, sheets)))
+        on_paper = paper_amendments(files, standing_sheets(draft, sheets))
+        amend_slots(draft, chosen, feed_amendments(events), on_paper, about_offered=events.count())
         scores = publish_scores(draft, stored, settings, chosen)
         segments = publish_audit(draft, publish_boards(draft, complete_boards(scores), chosen), settings, chosen)
         ruled = ruled_matches(chosen.narrow(tables.team_matches), settings)

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from teamscore.operators import history
+from teamscore.keys import MATCH, SLOT
+from teamscore.operators import amendments, history
+from teamscore.skew import groups
+from tests.support.compare import assert_same_rows
 from tests.support.faults import session_settings
 from tests.support.rows import frame, settings
 
@@ -35,6 +38,20 @@ def events(spark):
     return rows.localCheckpoint()
 
 
+@pytest.fixture
+def few_broadcasts(monkeypatch):
+    monkeypatch.setattr(groups, "MOST_BROADCAST_KEYS", 3)
+
+
+@pytest.fixture
+def odd_scores(spark):
+    """Slots at the edges of blocks and of the integers, and with nulls in their keys."""
+    numbers = [None, -(2**31), -1, 0, 1, 3, 4, 16, 17, 2**31 - 1]
+    slots = [(1, 1, 1, table, board, room) for table in (None, 1) for board in numbers for room in numbers]
+    rows = [(*slot, number, 1) for number, slot in enumerate(slots)]
+    return spark.createDataFrame(rows, frame(spark, "scores", []).schema).coalesce(2)
+
+
 def largest_task(rows):
     return max(rows.rdd.glom().map(len).collect())
 
@@ -53,3 +70,21 @@ def test_timelines_are_replayed_in_tasks_of_bounded_size_also_if_the_settings_ar
         timeline = history.match_timeline(events, rules)
         assert timeline.count() == 2400
         assert largest_task(timeline) <= 2 * TASK_ROWS
+
+
+@pytest.mark.usefixtures("small_tasks", "few_broadcasts")
+def test_many_amendments_leave_the_scores_of_a_match_together(spark, events):
+    def places(rows):
+        return rows.select(*MATCH, F.spark_partition_id()).distinct().count()
+
+    offered = amendments.as_amendments(events.where("tabl < 50"), amendments.FEED)
+    at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, at_scale):
+        assert places(amendments.strongest(offered, offered)) == 200
+        assert places(amendments.amend(events.select(*SLOT, "score", "mecz"), offered, 1600)) == 400
+
+
+@pytest.mark.usefixtures("few_broadcasts")
+def test_many_amendments_replace_exactly_their_slots(odd_scores):
+    scores, changed = odd_scores.union(odd_scores), odd_scores.where("score % 3 = 0").withColumn("mecz", F.lit(0))
+    assert_same_rows(amendments.amend(scores, changed, 67), scores.join(changed, SLOT, "left_anti").union(changed))
