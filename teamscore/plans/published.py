@@ -73,8 +73,10 @@ def store(draft: Draft, name: str, rows: DataFrame, only: Selection | None = Non
     if only is None or not draft.has(name):
         return draft.replace(name, rows)
     key = TOURNAMENT if name in _KEYED_BY_TOURNAMENT else MATCH
-    outdated = only.keys if only.keys.columns == key else only.published(draft, name).select(key).distinct()
-    return draft.upsert(name, rows, key, replacing=outdated)
+    if only.keys.columns == key:
+        return draft.upsert(name, rows, key, replacing=only.keys)
+    outdated = only.published(draft, name).select(key).distinct()
+    return draft.upsert(name, rows, key, replacing=outdated, staying=only.rest_of)
 
 
 def changed_rules(snapshot: Snapshot, name: str, settings: DataFrame) -> Selection | None:

@@ -3,12 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from teamscore.keys import MATCH, SLOT
+from teamscore.keys import MATCH, SLOT, TOURNAMENT
 from teamscore.operators import amendments, history
+from teamscore.plans import published
 from teamscore.skew import groups
+from teamscore.sources.selection import Selection
+from teamscore.sources.snapshots import publish, publishing
 from tests.support.compare import assert_same_rows
 from tests.support.faults import session_settings
 from tests.support.rows import frame, settings
+from tests.support.work import written_plans
 
 TASK_ROWS = 200
 
@@ -88,3 +92,15 @@ def test_many_amendments_leave_the_scores_of_a_match_together(spark, events):
 def test_many_amendments_replace_exactly_their_slots(odd_scores):
     scores, changed = odd_scores.union(odd_scores), odd_scores.where("score % 3 = 0").withColumn("mecz", F.lit(0))
     assert_same_rows(amendments.amend(scores, changed, 67), scores.join(changed, SLOT, "left_anti").union(changed))
+
+
+def test_replacing_whole_tournaments_shuffles_none_of_the_published_scores(spark, events, out):
+    publish(events, out, "scores")
+    chosen = Selection.of(events.where("tournament_id > 2"), TOURNAMENT)
+    new = events.where("tournament_id > 2 AND tabl > 0").withColumn("score", F.lit(10))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        with publishing(spark, out) as draft:
+            published.store(draft, "scores", new, chosen)
+    assert "Exchange hashpartitioning" not in plans[-1]
+    assert len(draft.folders()["scores"]) == 1
+    assert_same_rows(draft.read("scores"), events.where("tournament_id <= 2").union(new))
