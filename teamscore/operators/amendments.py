@@ -13,12 +13,21 @@ from pyspark.sql.types import BooleanType, StructType
 from teamscore.keys import SLOT
 from teamscore.operators.feed import latest_scores
 from teamscore.operators.paper import LINE_ORDER, applied_lines, paper_files, paper_lines
-from teamscore.operators.slot_sets import BLOCK, is_in_mask, pack_slots, with_block, without_block
+from teamscore.operators.slot_sets import (
+    BLOCK,
+    MASK,
+    is_in_mask,
+    pack_slots,
+    unpack_slots,
+    unshared_slots,
+    with_block,
+    without_block,
+)
 from teamscore.operators.uploads import VALUE_FIELDS
 from teamscore.skew import groups
 from teamscore.skew.groups import join_stored, spread
 from teamscore.sources.schemas import BIGINT, INT, SCHEMAS, STRING, TIMESTAMP
-from teamscore.sources.scratch import materialize
+from teamscore.sources.scratch import materialize, materialize_measuring
 
 PAPER, FEED, STORED = SOURCES = ("paper", "feed", "stored")
 
@@ -76,9 +85,15 @@ def consolidate_scores(scores: DataFrame, amendments: DataFrame) -> DataFrame:
 
 def slot_sources(scores: DataFrame, amendments: DataFrame | None) -> DataFrame:
     """The source and version of each distinct slot of amended scores. A stored slot has no version."""
-    slots = scores.select(SLOT).distinct()
-    known = as_amendments(slots, STORED) if amendments is None else slots.join(amendments, SLOT, "left")
-    return known.select(*SLOT, F.coalesce("source", F.lit(STORED)).alias("source"), *VERSION)
+    columns = [*SLOT, "source", *VERSION]
+    if amendments is None:
+        return as_amendments(unpack_slots(pack_slots(scores)), STORED).select(columns)
+    amendments, is_unpublished = amendments.dropna(subset=SLOT), F.col("only_second") != 0
+    blocks, measured = materialize_measuring(unshared_slots(scores, amendments), unpublished=F.count_if(is_unpublished))
+    stored = as_amendments(unpack_slots(blocks.withColumnRenamed("only_first", MASK)), STORED)
+    unpublished = blocks.where(is_unpublished).select(*BLOCK, F.col("only_second").alias(MASK))
+    marked = join_stored(with_block(amendments), unpublished, BLOCK, "left", measured["unpublished"])
+    return stored.select(columns).union(marked.where(~is_in_mask()).select(columns))
 
 
 def as_amendments(rows: DataFrame, source: str) -> DataFrame:

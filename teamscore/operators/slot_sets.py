@@ -33,6 +33,30 @@ def pack_slots(slots: DataFrame) -> DataFrame:
     return with_block(slots).groupBy(BLOCK).agg(F.bit_or(own).alias(MASK))
 
 
+def unpack_slots(masks: DataFrame) -> DataFrame:
+    """Each slot of some masks once."""
+    bit = F.col("_bit")
+    board, room = F.col("_first_board") + F.floor(bit / BLOCK_ROOMS), F.col("_first_room") + bit % BLOCK_ROOMS
+    return (
+        masks.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_BOARDS * BLOCK_ROOMS - 1))))
+        .where(F.getbit(MASK, bit) == 1)
+        .select(*SEGMENT, board.cast("int").alias("board"), room.cast("int").alias("room"))
+    )
+
+
+def unshared_slots(first: DataFrame, second: DataFrame) -> DataFrame:
+    """For each block in which two tables differ, masks of the slots that are ``only_first`` and ``only_second``."""
+    sides = [pack_slots(rows).withColumnRenamed(MASK, name) for name, rows in (("first", first), ("second", second))]
+    one, other = (F.coalesce(F.bit_or(name), F.lit(0)) for name in ("first", "second"))
+    only_first, only_second = one.bitwiseAND(F.bitwise_not(other)), other.bitwiseAND(F.bitwise_not(one))
+    return (
+        DataFrame.unionByName(*sides, allowMissingColumns=True)
+        .groupBy(BLOCK)
+        .agg(only_first.alias("only_first"), only_second.alias("only_second"))
+        .where(F.col("only_first") != F.col("only_second"))
+    )
+
+
 def is_in_mask() -> Column:
     """Whether a row's slot is in the mask that was joined to it. A null mask is empty."""
     return F.getbit(MASK, _bit()).eqNullSafe(1)

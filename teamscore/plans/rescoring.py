@@ -160,7 +160,8 @@ def rescore_incremental(
     with short_lived_scratch(spark), publishing(spark, out) as draft:
         waiting, earlier_mark = Waiting(draft, LAST_INCREMENT), draft.marks.get(FEED_MARK)
         touched = _newly_touched(draft, tables.score_events, since, waiting.ready(tables))
-        amending = draft.alongside(amend_slots, draft, touched, feed_amendments(touched.rows_of(tables.score_events)))
+        events = touched.rows_of(tables.score_events.select(feed.EVENT_COLUMNS))
+        amending = draft.alongside(amend_slots, draft, touched, feed_amendments(events), about_offered=events.count())
         ledger = open_ledger(draft, tables, touched)
         settings = touched.narrow(tables.tournament_settings)
         ruled = ruled_matches(touched.rows_of(tables.team_matches), settings)

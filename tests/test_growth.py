@@ -1,5 +1,7 @@
 """Larger tables get more tasks instead of larger ones, and no row is shuffled or broadcast without need."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +106,16 @@ def test_replacing_whole_tournaments_shuffles_none_of_the_published_scores(spark
     assert "Exchange hashpartitioning" not in plans[-1]
     assert len(draft.folders()["scores"]) == 1
     assert_same_rows(draft.read("scores"), events.where("tournament_id <= 2").union(new))
+
+
+@pytest.mark.usefixtures("few_broadcasts")
+def test_the_sources_of_slots_are_told_without_a_shuffle_by_slot(odd_scores):
+    scores = odd_scores.union(odd_scores).where("score % 5 > 0")
+    fed = amendments.as_amendments(odd_scores.where("score % 3 = 0").withColumn("seq", F.col("score")), amendments.FEED)
+    sources = amendments.slot_sources(scores, fed)
+    with written_plans() as plans:
+        sources.write.save(format="noop", mode="append")
+    assert not re.search(r"hashpartitioning\(.* room#", plans[0])
+    expected = scores.select(SLOT).distinct().join(fed, SLOT, "left").fillna(amendments.STORED, "source")
+    assert_same_rows(sources, expected.select(sources.columns))
+    assert_same_rows(amendments.slot_sources(scores, None).select(SLOT), scores.select(SLOT).distinct())
