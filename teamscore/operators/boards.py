@@ -135,7 +135,7 @@ def pair_rooms(scores: DataFrame) -> DataFrame:
     return paired(complete_boards(scores))
 
 
-def board_scores(pairs: DataFrame, settings: DataFrame) -> DataFrame:
+def board_scores(pairs: DataFrame, settings: DataFrame, *further_columns: str) -> DataFrame:
     """Each paired board's part in the correction: a tie correction in BAM mode, its outcome in IMP mode."""
     difference = F.col("difference")
     home = (
@@ -150,4 +150,5 @@ def board_scores(pairs: DataFrame, settings: DataFrame) -> DataFrame:
         "closed_score",
         home.alias("h_bam"),
         mirror_visitor(home).alias("v_bam"),
+        *further_columns,
     )

@@ -7,15 +7,30 @@ from teamscore.functions.points import comparable, or_zero, subtract_points
 from teamscore.keys import MATCH, SLOT
 from teamscore.operators.boards import counted_segment
 from teamscore.operators.matches import STORED_VALUES
+from teamscore.skew.groups import aggregate_spread
 
 _TERMS = ("h_total", "v_total", "h_manual", "v_manual")
 
 
+def unbalanced_keys(signed: DataFrame, key: list[str], signs: list[str]) -> DataFrame:
+    """The keys with equal rows whose ``signs`` do not cancel out, and for each of those columns whether it is one.
+
+    Ordinary keys take one shuffle. Copies that make a key large collapse before it.
+    """
+    columns = [name for name in signed.columns if name not in signs]
+
+    def unbalanced(rows: DataFrame) -> DataFrame:
+        balances = rows.groupBy(columns).agg(*((F.sum(sign) != 0).alias(sign) for sign in signs))
+        faults = balances.where(F.array_contains(F.array(*signs), True))
+        return faults.groupBy(key).agg(*(F.bool_or(sign).alias(sign) for sign in signs))
+
+    return aggregate_spread(signed, key, unbalanced)
+
+
 def differing_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
-    """The keys of the rows that two tables do not hold equally often. Copies collapse before the shuffle."""
+    """The keys of the rows that two tables do not hold equally often. Both should be stored or cheap."""
     signed = rows.withColumn("_sign", F.lit(1)).union(others.select(*rows.columns, F.lit(-1)))
-    balances = signed.groupBy(rows.columns).agg(F.sum("_sign").alias("_surplus"))
-    return balances.where(F.col("_surplus") != 0).select(key).distinct()
+    return unbalanced_keys(signed, key, ["_sign"]).select(key)
 
 
 def changed_slots(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teamscore.functions.points import comparable
 from teamscore.keys import MATCH
 from teamscore.operators.boards import board_scores, complete_boards, paired
-from teamscore.operators.differences import changed_slots, differing_keys, result_changes, with_terms
+from teamscore.operators.differences import changed_slots, differing_keys, result_changes, unbalanced_keys, with_terms
 from teamscore.operators.ledger import state_ledger
 from teamscore.operators.matches import STORED_VALUES, rescore_segments, ruled_matches
 from teamscore.operators.segments import score_tallies, segment_adjustments, segment_balances, team_balance
+from teamscore.operators.settings import with_segment_size
 from teamscore.plans.shared_archive import folder_with_results
 from teamscore.plans.table_names import (
     ADJUSTMENTS,
@@ -46,13 +45,7 @@ def verify_snapshot(
     settings = load_table(spark, source, SETTINGS)
     boards = materialize(complete_boards(published.read(SCORES)))
     tallies = materialize(team_balance(boards))
-    segments = score_tallies(tallies, settings)
-    stages = {
-        COMPLETE_BOARDS: boards,
-        BOARD_SCORES: board_scores(paired(boards), settings),
-        BALANCES: segment_balances(segments),
-        ADJUSTMENTS: segment_adjustments(segments),
-    }
+    departures = _first_departures(published, boards, score_tallies(tallies, settings), settings)
 
     ruled = ruled_matches(published.read(TEAM_MATCHES).where(F.isnotnull("rescored_as")), settings, keep_rejected=True)
     rescored = rescore_segments(ruled, tallies, state_ledger(published.read(LEDGER), settings))
@@ -62,7 +55,7 @@ def verify_snapshot(
         "departing",
         F.when(stored != expected, TEAM_MATCHES),
     )
-    return rescored.join(_first_departures(published, stages), MATCH, "left").select(
+    return rescored.join(departures, MATCH, "left").select(
         *MATCH,
         unexplained.alias("unexplained"),
         "stored.corrh",
@@ -92,10 +85,32 @@ def compare_snapshots(
     return changes.join(changed_slots(*map(changed.rows_of, both(SCORES))), MATCH, "left").fillna(0, "changed_slots")
 
 
-def _first_departures(published: Snapshot, stages: dict[str, DataFrame]) -> DataFrame:
+def _first_departures(published: Snapshot, boards: DataFrame, segments: DataFrame, settings: DataFrame) -> DataFrame:
     """The matches whose published rows differ from those of some stage, with the first such table as ``departing``."""
-    faults = (
-        differing_keys(rows, published.read(name), MATCH).withColumns({"stage": F.lit(stage), "name": F.lit(name)})
-        for stage, (name, rows) in enumerate(stages.items())
-    )
-    return reduce(DataFrame.union, faults).groupBy(MATCH).agg(F.min_by("name", "stage").alias("departing"))
+    faults = _board_departures(published, boards, settings)
+    for name, rows in ((BALANCES, segment_balances(segments)), (ADJUSTMENTS, segment_adjustments(segments))):
+        faults = faults.union(differing_keys(rows, published.read(name), MATCH).withColumn("name", F.lit(name)))
+    stage = F.array_position(F.lit([COMPLETE_BOARDS, BOARD_SCORES, BALANCES, ADJUSTMENTS]), F.col("name"))
+    return faults.groupBy(MATCH).agg(F.min_by("name", stage).alias("departing"))
+
+
+def _board_departures(published: Snapshot, boards: DataFrame, settings: DataFrame) -> DataFrame:
+    """The matches that depart in one of the two tables by board, with its ``name``.
+
+    One shuffle shows whether both tables hold the right boards with the right scores. Whether a board's points
+    follow from its scores shows in its own row.
+    """
+    points, tables = published.read(BOARD_SCORES), [COMPLETE_BOARDS, BOARD_SCORES]
+
+    def signed(rows: DataFrame, *signs: Column | int) -> DataFrame:
+        return rows.select(*boards.columns, *(F.lit(sign).alias(name) for name, sign in zip(tables, signs)))
+
+    earns_points = F.isnotnull("open_score") & F.isnotnull("scoring_mode")
+    expected = signed(with_segment_size(boards, settings, keep_rejected=True), 1, earns_points.cast("int"))
+    held = signed(published.read(COMPLETE_BOARDS), -1, 0).union(signed(points, 0, -1))
+    first = F.when(F.col(COMPLETE_BOARDS), COMPLETE_BOARDS).otherwise(BOARD_SCORES)
+    misplaced = unbalanced_keys(expected.union(held), MATCH, tables).select(*MATCH, first.alias("name"))
+
+    earned = F.struct("scoring_mode", "h_bam", "v_bam")
+    afresh = board_scores(paired(points.select(*boards.columns, earned.alias("stored"))), settings, "stored")
+    return misplaced.union(afresh.where(~earned.eqNullSafe(F.col("stored"))).select(*MATCH, F.lit(BOARD_SCORES)))

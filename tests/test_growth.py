@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH, SLOT, TOURNAMENT
-from teamscore.operators import amendments, history
+from teamscore.operators import amendments, differences, history
 from teamscore.plans import published
 from teamscore.skew import groups
 from teamscore.sources.selection import Selection
 from teamscore.sources.snapshots import publish, publishing
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, values
 from tests.support.faults import session_settings
 from tests.support.rows import frame, settings
 from tests.support.work import written_plans
@@ -119,3 +119,15 @@ def test_the_sources_of_slots_are_told_without_a_shuffle_by_slot(odd_scores):
     expected = scores.select(SLOT).distinct().join(fed, SLOT, "left").fillna(amendments.STORED, "source")
     assert_same_rows(sources, expected.select(sources.columns))
     assert_same_rows(amendments.slot_sources(scores, None).select(SLOT), scores.select(SLOT).distinct())
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_tables_are_compared_in_tasks_of_bounded_size(spark, events):
+    differing = differences.differing_keys(events, events.withColumn("mecz", F.lit(0)), SLOT)
+    assert differing.count() == 3200
+    assert largest_task(differing) <= TASK_ROWS
+
+    copies = events.where("seq = 8").crossJoin(spark.range(500).select())
+    with session_settings(spark, {groups.GROUP_ROWS_SETTING: "100"}):
+        differing = differences.differing_keys(events.union(copies), events.where("seq > 0"), MATCH)
+        assert values(differing) == [(1, 1, 0), (1, 1, 1)]
