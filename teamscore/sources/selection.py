@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from teamscore.skew import groups
 from teamscore.skew.groups import join_stored
-from teamscore.skew.joins import restrict
+from teamscore.skew.joins import restrict, sieve
 from teamscore.sources.pruning import KeyRanges
-from teamscore.sources.scratch import materialize_measuring
+from teamscore.sources.scratch import materialize, materialize_measuring
 from teamscore.sources.snapshots import Snapshot
 
-# The size of the Bloom filter that stands in for keys that are too many to broadcast, in words of 64 bits.
-FILTER_WORDS = 1 << 20
-
 
 class Selection:
     """Stored, distinct ``keys`` and their ``count``, which decides whether they can be broadcast.
@@ -39,8 +36,14 @@ class Selection:
         return table if self.ranges is None else self.ranges.narrow(table)
 
     def rows_of(self, table: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
-        """Exactly the selected rows of a table. ``sizes`` are as for :func:`join_stored`."""
-        return join_stored(self.narrow(table), self.keys, self.keys.columns, "left_semi", self.count, sizes)
+        """Exactly the selected rows of a table. ``sizes`` are as for :func:`join_stored`.
+
+        Matches or slots that are too many to broadcast take a shuffle. Their rows are stored, so that it happens once
+        however often they are read.
+        """
+        key = self.keys.columns
+        rows = join_stored(self.narrow(table), self.keys, key, "left_semi", self.count, sizes)
+        return materialize(rows) if self.count > groups.MOST_BROADCAST_KEYS and len(key) > 1 else rows
 
     def reduce(self, table: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Aggregate the selected rows of a table, by a key that includes this one, without shuffling them for a join.
@@ -49,12 +52,7 @@ class Selection:
         """
         if self.count <= groups.MOST_BROADCAST_KEYS:
             return aggregate(self.rows_of(table))
-        digest = F.xxhash64(*self.keys.columns)
-        word, bit = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS)), digest.bitwiseAND(63).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-        bloom = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        passes = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-        likely = self.narrow(table).join(F.broadcast(bloom), passes, "left_semi")
+        likely, _ = sieve(self.narrow(table), self.keys)
         return restrict(aggregate(likely), self.keys, self.keys.columns)
 
     def rest_of(self, table: DataFrame) -> DataFrame:

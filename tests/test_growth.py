@@ -131,3 +131,14 @@ def test_tables_are_compared_in_tasks_of_bounded_size(spark, events):
     with session_settings(spark, {groups.GROUP_ROWS_SETTING: "100"}):
         differing = differences.differing_keys(events.union(copies), events.where("seq > 0"), MATCH)
         assert values(differing) == [(1, 1, 0), (1, 1, 1)]
+
+
+@pytest.mark.usefixtures("few_broadcasts")
+def test_rows_outside_many_selected_matches_are_dropped_before_the_shuffle(spark, events):
+    wanted = events.where("tabl % 9 = 0")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        selected = Selection.of(wanted, MATCH).rows_of(events)
+        selected.write.save(format="noop", mode="append")
+    [selecting] = [plan for plan in plans if "LeftSemi" in plan]
+    assert re.findall("Exchange|BroadcastHashJoin", selecting.partition("Scan ExistingRDD")[0])[-1] == "BroadcastHashJoin"
+    assert_same_rows(selected.select(events.columns), wanted)
