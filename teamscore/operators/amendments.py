@@ -77,9 +77,9 @@ def amend(scores: DataFrame, amendments: DataFrame, most_amendments: int | None
     return kept.unionByName(amendments.select(*SLOT, *VALUE_FIELDS), allowMissingColumns=True)
 
 
-def consolidate_scores(scores: DataFrame, amendments: DataFrame) -> DataFrame:
+def consolidate_scores(scores: DataFrame, amendments: DataFrame, most_amendments: int | None = None) -> DataFrame:
     """Like :func:`amend`, with each row's ``source``."""
-    kept = join_stored(scores, amendments.select(SLOT), SLOT, "left_anti").withColumn("source", F.lit(STORED))
+    kept = _unamended(scores, amendments, most_amendments).withColumn("source", F.lit(STORED))
     return kept.unionByName(amendments.select(*SLOT, *VALUE_FIELDS, "source"), allowMissingColumns=True)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH, SLOT, TOURNAMENT
 from teamscore.operators import amendments, differences, history
-from teamscore.plans import published
+from teamscore.plans import ingest, published
 from teamscore.skew import groups
 from teamscore.sources.selection import Selection
 from teamscore.sources.snapshots import publish, publishing
@@ -142,3 +142,13 @@ def test_rows_outside_many_selected_matches_are_dropped_before_the_shuffle(spark
     [selecting] = [plan for plan in plans if "LeftSemi" in plan]
     assert re.findall("Exchange|BroadcastHashJoin", selecting.partition("Scan ExistingRDD")[0])[-1] == "BroadcastHashJoin"
     assert_same_rows(selected.select(events.columns), wanted)
+
+
+@pytest.mark.usefixtures("few_broadcasts")
+@pytest.mark.parametrize("job", [ingest.apply_paper_sheets, ingest.consolidate_scores])
+def test_paper_and_feed_are_applied_without_sorting_the_stored_scores(spark, messy_archive, job):
+    at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    with session_settings(spark, at_scale), written_plans() as plans:
+        job(spark, messy_archive)
+    on_scores = [plan for plan in plans if "/scores.parquet" in plan]
+    assert on_scores and not any("Sort" in plan for plan in on_scores)
