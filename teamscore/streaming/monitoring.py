@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from teamscore.keys import BOARD, ROUND
 from teamscore.operators import monitoring
 from teamscore.operators.monitoring import ACTIVITY_KEY
+from teamscore.skew.groups import aggregate_spread
 from teamscore.skew.joins import restrict
 from teamscore.sources.archive import Source, stream_table
 from teamscore.sources.pruning import KeyRanges
@@ -45,21 +46,22 @@ def entry_activity_stream(
     """Keep a table of score entry per tournament and quarter hour. An event counts however late it is.
 
     Events are recognized by a table of those already counted, not by the stream's ``dropDuplicates``:
-    that would send all copies of an event to one task, where a batch merges them before its shuffle.
+    that would send all copies of an event to one task, where a batch merges many copies before its shuffle.
+    A long backlog gets more tasks, not larger ones.
     """
     events = monitoring.timed_events(stream_table(spark, source, "score_events", pace.files_per_batch))
     return run_stream(ENTRY_ACTIVITY, events, _update_activity, out, pace).read(ENTRY_ACTIVITY)
 
 
 def _update_activity(draft: Draft, batch: DataFrame) -> None:
-    events = batch.dropDuplicates(["seq"])
+    events = aggregate_spread(batch, ["seq"], lambda rows: rows.dropDuplicates(["seq"]))
     counted = draft.read(COUNTED_EVENTS, KeyRanges(batch, ACTIVITY_KEY)) if draft.has(COUNTED_EVENTS) else None
     if counted is not None:
         events = events.join(counted, "seq", "left_anti")
     events = draft.append(COUNTED_EVENTS, events.sortWithinPartitions(ACTIVITY_KEY)).result()
     if counted is not None:
         events = events.unionByName(restrict(counted, events.select(ACTIVITY_KEY).distinct(), ACTIVITY_KEY))
-    draft.upsert(ENTRY_ACTIVITY, monitoring.entry_activity(events), ACTIVITY_KEY)
+    draft.upsert(ENTRY_ACTIVITY, aggregate_spread(events, ACTIVITY_KEY, monitoring.entry_activity), ACTIVITY_KEY)
 
 
 def _update_alerts(draft: Draft, boards: DataFrame) -> None:

@@ -10,7 +10,8 @@ from teamscore.operators import amendments, differences, history
 from teamscore.plans import ingest, published
 from teamscore.skew import groups
 from teamscore.sources.selection import Selection
-from teamscore.sources.snapshots import publish, publishing
+from teamscore.sources.snapshots import Snapshot, publish, publishing
+from teamscore.streaming import monitoring
 from tests.support.compare import assert_same_rows, values
 from tests.support.faults import session_settings
 from tests.support.rows import frame, settings
@@ -152,3 +153,14 @@ def test_paper_and_feed_are_applied_without_sorting_the_stored_scores(spark, mes
         job(spark, messy_archive)
     on_scores = [plan for plan in plans if "/scores.parquet" in plan]
     assert on_scores and not any("Sort" in plan for plan in on_scores)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_backlog_of_entries_is_counted_in_tasks_of_bounded_size(spark, events, root, out):
+    events.union(events.where("seq < 100")).write.parquet(str(root / "score_events.parquet"))
+    activity = monitoring.entry_activity_stream(spark, str(root), out)
+    assert values(activity, "event_count") == [(10,)] * 320
+    counted = Snapshot(spark, out).read(monitoring.COUNTED_EVENTS).withColumn("event_count", F.lit(1))
+    for table in (counted, activity):
+        by_task = table.groupBy(F.input_file_name()).agg(F.sum("event_count").alias("events"))
+        assert max(values(by_task, "events")) <= (2 * TASK_ROWS,)
