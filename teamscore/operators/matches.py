@@ -10,6 +10,7 @@ from teamscore.operators.boards import complete_boards, counted_segment
 from teamscore.operators.feed import MERGED, STORED
 from teamscore.operators.segments import with_points
 from teamscore.operators.settings import with_segment_size
+from teamscore.skew.joins import never_broadcast
 
 # The columns of team_matches that a rescore overwrites, and those that say who plays when.
 STORED_VALUES = ["vph", "vpv", "corrh", "corrv"]
@@ -36,7 +37,7 @@ def draw_vp_matches(matches: DataFrame, played: Column) -> DataFrame:
 def apply_corrections(matches: DataFrame, adjustments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Overwrite the corrections of ruled matches with their counted adjustment plus their ledger amounts."""
     totals = counted_segment(adjustments).select(*MATCH, "h_total", "v_total")
-    adjusted = with_ledger(matches.join(totals, MATCH, "left"), ledger)
+    adjusted = with_ledger(matches.join(never_broadcast(totals), MATCH, "left"), never_broadcast(ledger))
     return _with_corrections(adjusted, F.isnotnull("h_total")).drop("h_adj", "v_adj")
 
 
@@ -54,7 +55,7 @@ def rescore_boards(matches: DataFrame, boards: DataFrame, ledger: DataFrame) ->
 def rescore_segments(matches: DataFrame, segments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rescore ruled matches from the tallies of all segments that have a complete board."""
     tallies = segments.groupBy(MATCH).agg(*match_tally(Tally.from_columns()))
-    return score_tallied(with_ledger(matches.join(tallies, MATCH, "left"), ledger))
+    return score_tallied(with_ledger(matches.join(never_broadcast(tallies), MATCH, "left"), never_broadcast(ledger)))
 
 
 def rescore_with_feed(matches: DataFrame, versions: DataFrame, ledger: DataFrame) -> DataFrame:

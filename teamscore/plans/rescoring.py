@@ -38,7 +38,7 @@ from teamscore.plans.published import (
 )
 from teamscore.plans.table_names import ADJUSTMENTS, AMENDED_SLOTS, REJECTED_TOURNAMENTS, SCALES, SCORES, TEAM_MATCHES
 from teamscore.skew.groups import join_stored
-from teamscore.skew.joins import restrict
+from teamscore.skew.joins import never_broadcast, restrict
 from teamscore.sources.archive import Source, Tables, load_table, load_tables
 from teamscore.sources.scratch import materialize, materialize_measuring, short_lived_scratch
 from teamscore.sources.selection import Selection
@@ -195,16 +195,15 @@ def reapply_ledger(spark: SparkSession, source: Source, out: str | None = None)
         rescored = publish_corrections(draft, tables, ledger.where(F.col("manual_changes") > 0))
 
     previous = [add_points(f"{side}_total", or_zero(f"{side}_adj")).alias(f"previous_corr{side}") for side in "hv"]
-    return rescored.join(tables.opening_ledger.select(*MATCH, "h_adj", "v_adj"), MATCH, "left").select(
-        *MATCH, "h_total", "v_total", *previous, "corrh", "corrv"
-    )
+    opening = never_broadcast(tables.opening_ledger.select(*MATCH, "h_adj", "v_adj"))
+    return rescored.join(opening, MATCH, "left").select(*MATCH, "h_total", "v_total", *previous, "corrh", "corrv")
 
 
 def publish_corrections(draft: Draft, tables: Tables, ledger: DataFrame) -> DataFrame:
     """Bring some ledger rows into their matches' published corrections, and return those matches with both terms."""
-    settings, edited = tables.tournament_settings, restrict(tables.team_matches, ledger, MATCH)
+    settings, edited = tables.tournament_settings, restrict(tables.team_matches, never_broadcast(ledger), MATCH)
     _rescore_unscored(draft, tables, ruled_matches(edited, settings), ledger)
-    current = ruled_matches(draft.read(TEAM_MATCHES).join(edited, MATCH, "left_semi"), settings)
+    current = ruled_matches(draft.read(TEAM_MATCHES).join(never_broadcast(edited), MATCH, "left_semi"), settings)
     rescored = materialize(matches.apply_corrections(current, draft.read(ADJUSTMENTS), ledger))
     unchanged = F.struct("corrh", "corrv").eqNullSafe(F.struct("stored.corrh", "stored.corrv"))
     upsert_results(draft, rescored.where(~unchanged))
@@ -334,11 +333,12 @@ def _rescore_unscored(draft: Draft, tables: Tables, ruled: DataFrame, ledger: Da
     is_first_run = not draft.has(TEAM_MATCHES)
     wanted = ruled.select(*MATCH, F.col("scoring_mode").alias("rescored_as"))
     if not is_first_run:
-        wanted = wanted.join(draft.read(TEAM_MATCHES), wanted.columns, "left_anti")
+        wanted = wanted.join(never_broadcast(draft.read(TEAM_MATCHES)), wanted.columns, "left_anti")
     unscored = Selection.of(wanted, MATCH)
     if is_first_run or unscored.count:
         amend_slots(draft, unscored)
         scores = publish_scores(draft, unscored.rows_of(tables.scores), tables.tournament_settings, unscored)
         boards = publish_boards(draft, complete_boards(scores), unscored)
         segments = publish_audit(draft, boards, tables.tournament_settings, unscored)
-        upsert_results(draft, matches.rescore_segments(unscored.rows_of(ruled), segments, ledger))
+        due = ruled.join(never_broadcast(unscored.keys), MATCH, "left_semi")
+        upsert_results(draft, matches.rescore_segments(due, segments, ledger))

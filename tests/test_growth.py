@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH, SLOT, TOURNAMENT
 from teamscore.operators import amendments, differences, history
-from teamscore.plans import ingest, published
+from teamscore.plans import ingest, published, rescoring
 from teamscore.skew import groups
 from teamscore.sources.selection import Selection
 from teamscore.sources.snapshots import Snapshot, publish, publishing
@@ -164,3 +164,10 @@ def test_a_backlog_of_entries_is_counted_in_tasks_of_bounded_size(spark, events,
     for table in (counted, activity):
         by_task = table.groupBy(F.input_file_name()).agg(F.sum("event_count").alias("events"))
         assert max(values(by_task, "events")) <= (2 * TASK_ROWS,)
+
+
+@pytest.mark.usefixtures("few_broadcasts")
+def test_many_penalties_are_reapplied_without_broadcasting_their_matches(spark, messy_archive):
+    with written_plans() as plans:
+        rescoring.reapply_ledger(spark, messy_archive).write.save(format="noop", mode="append")
+    assert not re.findall(r"BroadcastHashJoin \[tournament_id#\w+, rnd#.*", "\n".join(plans))
