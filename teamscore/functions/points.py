@@ -36,6 +36,11 @@ def comparable(points: Column | str) -> Column:
     return F.struct(exact(points).alias("exact"), oversized(points).alias("oversized"))
 
 
+def same_points(left: Column | str, right: Column | str) -> Column:
+    """Whether two values are equal as :func:`comparable`. Identical ones are spared the costly way through decimals."""
+    return _column(left).eqNullSafe(_column(right)) | (comparable(left) == comparable(right))
+
+
 def as_points(amount: Column | str) -> Column:
     """An exact amount as points."""
     return _column(amount).cast("double")

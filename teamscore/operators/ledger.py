@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teamscore.functions.points import comparable, or_zero, subtract_points, sum_points
+from teamscore.functions.points import comparable, or_zero, same_points, subtract_points, sum_points
 from teamscore.functions.scoring import BAM, IMP
 from teamscore.keys import MATCH
 from teamscore.operators.settings import with_segment_size
@@ -61,7 +61,7 @@ def export_differences(earlier: DataFrame, later: DataFrame) -> DataFrame:
         values = (F.col(f"corr{side}").alias(f"{age}_corr{side}") for side in "hv")
         return export.select(*MATCH, *values, F.lit(True).alias(age))
 
-    h_same, v_same = (comparable(f"old_corr{side}") == comparable(f"new_corr{side}") for side in "hv")
+    h_same, v_same = (same_points(f"old_corr{side}", f"new_corr{side}") for side in "hv")
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(~(h_same & v_same), "edited")
     is_edit = F.col("kind") == "edited"
     deltas = [F.when(is_edit, delta).otherwise(0.0).alias(name) for name, delta in deltas_in_both_modes().items()]

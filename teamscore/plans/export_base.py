@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from teamscore.keys import MATCH
 from teamscore.plans.table_names import EXPORT_BASE, LIVE_WRITES, TEAM_MATCHES
+from teamscore.skew.joins import never_broadcast
 from teamscore.sources import files
 from teamscore.sources.archive import empty_table
 from teamscore.sources.snapshots import Draft, Snapshot, SnapshotError
@@ -64,11 +65,17 @@ class ExportBase:
         self._draft.upsert(EXPORT_BASE, written.select(CORRECTIONS), MATCH)
         self._draft.marks[LIVE_MARK] = self._mark
 
+    def overwrite_all(self, written: DataFrame) -> None:
+        """The same for a rescore of all matches, in one write. Matches that only an export had stay in the base."""
+        others = self.corrections().join(never_broadcast(written.select(MATCH)), MATCH, "left_anti")
+        self.replace(written.select(CORRECTIONS).unionByName(others))
 
-def record_batch_writes(draft: Draft, written: DataFrame) -> None:
+
+def record_batch_writes(draft: Draft, written: DataFrame, all_matches: bool = False) -> None:
     """Keep exports from being blamed for a rescore's writes. Until anything else writes, the matches are the base."""
     if draft.has(EXPORT_BASE) or draft.has(LIVE_WRITES):
-        ExportBase(draft).overwrite(written)
+        base = ExportBase(draft)
+        (base.overwrite_all if all_matches else base.overwrite)(written)
 
 
 def record_live_writes(draft: Draft, written: DataFrame, outdated: DataFrame | None) -> None:

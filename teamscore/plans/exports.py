@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,13 +111,18 @@ def _compare(
     expected = base.corrections() if earlier is None else earlier
     comparing = draft.replace(EXPORT_DIFFERENCES, export_differences(expected, later))
 
+    @cache
+    def comparison() -> str:
+        return f"{_digest(expected)} {later_digest}"
+
     # An edit may be undone and made again, so only exports that the caller names can be a repeat.
-    comparison = f"{_digest(expected)} {later_digest}"
-    if earlier is None or not _was_logged(draft, comparison):
+    if earlier is None or not _was_logged(draft, comparison()):
         base.replace(later)
         draft.marks[EXPORT_MARK] = later_digest
         edits = comparing.result().where(F.col("kind") == "edited")
-        _log_edits(draft, edits if pending is None else unlogged_edits(edits, pending), comparison)
+        # Only logged rows carry the name of their comparison, and it takes a pass over all matches.
+        name = "" if edits.isEmpty() else comparison()
+        _log_edits(draft, edits if pending is None else unlogged_edits(edits, pending), name)
 
 
 def _corrections(spark: SparkSession, export: Export) -> DataFrame:

@@ -306,7 +306,8 @@ def publish_audit(draft: Draft, boards: DataFrame, settings: DataFrame, only: Se
 
 def publish_results(draft: Draft, rescored: DataFrame, only: Selection | None = None) -> DataFrame:
     """Store rescored matches with all their other columns, and return the rows written."""
-    return _expect_in_export(draft, store(draft, TEAM_MATCHES, updated_matches(rescored), only).result())
+    written = store(draft, TEAM_MATCHES, updated_matches(rescored), only).result()
+    return _expect_in_export(draft, written, all_matches=only is None)
 
 
 def upsert_results(draft: Draft, rescored: DataFrame) -> DataFrame:
@@ -322,8 +323,8 @@ def _fall_due(draft: Draft, rows: DataFrame, names: Sequence[str] = LIVE_TABLES)
             Waiting(draft, name).update(changed.published(draft, name).select(MATCH))
 
 
-def _expect_in_export(draft: Draft, written: DataFrame) -> DataFrame:
-    record_batch_writes(draft, written)
+def _expect_in_export(draft: Draft, written: DataFrame, all_matches: bool = False) -> DataFrame:
+    record_batch_writes(draft, written, all_matches)
     return written
 
 

@@ -1,11 +1,14 @@
 """Edits found between exports reach the ledger once, and a rescore's own writes never do."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 
-from teamscore.plans import rescoring
+from teamscore.plans import exports, rescoring
 from teamscore.plans.exports import capture_export_edits, penalty_round_trip
 from teamscore.plans.rescoring import rescore_archive
-from teamscore.plans.table_names import CAPTURED_CHANGES, TEAM_MATCHES
+from teamscore.plans.table_names import CAPTURED_CHANGES, EXPORT_BASE, TEAM_MATCHES
 from teamscore.sources.archive import Archive
 from teamscore.sources.snapshots import Snapshot
 from tests.support.compare import values
@@ -107,3 +110,22 @@ def test_an_edit_that_is_both_logged_and_exported_counts_once(spark, root, out):
 def test_an_edit_between_two_absurd_amounts_is_captured_as_it_is(spark):
     differences = capture_export_edits(spark, export(spark, t1=2e30), earlier=export(spark, t1=1e30))
     assert values(differences, "imp_h_delta") == [(1e30,)]
+
+
+def test_a_full_rescore_writes_the_next_base_once_and_keeps_the_matches_that_only_an_export_had(spark, root, out):
+    archive = write_archive(root, tournament_settings=[settings()], team_matches=[match()], scores=played((500, 450)))
+    capture_export_edits(spark, export(spark, t1=0.0, t2=7.0), out)
+    before = set(Path(out, EXPORT_BASE).iterdir())
+    rescore_archive(spark, archive, out)
+    assert len(set(Path(out, EXPORT_BASE).iterdir()) - before) == 1
+    assert values(Snapshot(spark, out).read(EXPORT_BASE), "tabl", "corrh") == [(1, 2), (2, 7)]
+
+
+def test_the_base_is_digested_only_for_a_comparison_that_logs_edits(spark, out):
+    with patch.object(exports, "_digest", wraps=exports._digest) as digest:
+        capture_export_edits(spark, export(spark, t1=0.0), out)
+    assert digest.call_count == 1
+
+    capture_export_edits(spark, export(spark, t1=-1.0), out)
+    capture_export_edits(spark, export(spark, t1=-1.0), out, earlier=export(spark, t1=0.0))
+    assert logged(spark, out) == [(0, -1)]
